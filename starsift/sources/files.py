@@ -1,0 +1,43 @@
+"""The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it doesn't exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
+def publish_folder(spark: SparkSession, finished: str, target: str) -> None:
+    """Give a finished folder its final name in one step. One never written is published empty."""
+    system, source = _locate(spark, finished)
+    _, destination = _locate(spark, target)
+    if system.exists(destination):
+        raise FileExistsError(f"{target} exists already; is another job writing to this table?")
+    system.mkdirs(source)
+    if not system.rename(source, destination):
+        raise OSError(f"Could not publish {finished} as {target}.")
+
+
+@contextmanager
+def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder, and remove that folder alone afterwards."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
