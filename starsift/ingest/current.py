@@ -47,7 +47,8 @@ class CurrentReviews:
         """Start over from each review's last stored row."""
         rows = stored.select("storage_id", *REVIEW_KEY, *_EDITABLE, *ENRICHMENT_COLUMNS)
         latest = last_per_key(rows, REVIEW_KEY, ["storage_id"])
-        self.table.replace(latest.withColumn("change_kind", F.lit("unchanged")))
+        kept = {name: F.when(is_low_score(F.col("score")), F.col(name)) for name in ENRICHMENT_COLUMNS}
+        self.table.replace(latest.withColumns({**kept, "change_kind": F.lit("unchanged")}))
 
     def merge(self, feed: DataFrame) -> None:
         """Apply each review's latest sighting, unless that one or a later one was merged before.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starsift.enrichment.enrich import enrich
 from starsift.enrichment.model import Model
 from starsift.functions.dates import time_literal
+from starsift.functions.labels import is_low_score
 from starsift.ingest.known import admit_by_id_or_name, fetch_times, unseen_reviews
 from starsift.ingest.sightings import as_reviews, latest_sightings
 from starsift.operators.lineage import checkpoint
@@ -77,5 +78,11 @@ class Ingest:
         return in_locale(feed, self.lang, self.country)
 
 
+def enrich_unseen_complaints(feed: DataFrame, stored: DataFrame, model: Model) -> DataFrame:
+    """Translate and label the fetched complaints that aren't stored, without storing anything."""
+    complaints = unseen_reviews(feed, stored).filter(is_low_score(F.col("score")))
+    return enrich(complaints.select("app_id", "review_id", "score", "content_original"), model)
+
+
 def _batch_name(fetch: datetime) -> str:
     return f"fetch-{fetch:%Y%m%d-%H%M%S-%f}"

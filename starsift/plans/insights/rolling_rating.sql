@@ -10,7 +10,7 @@ figures AS (
            sum(sum(score)) OVER recent / nullif(recent_count, 0) AS recent_rating,
            (sum(count(score)) OVER lifetime)::BIGINT AS lifetime_count,
            sum(sum(score)) OVER lifetime / lifetime_count AS lifetime_rating
-    FROM days LEFT JOIN scored USING (app_id, review_id)
+    FROM days LEFT JOIN scored USING (app_id, review_date)
     GROUP BY app_id, review_date
     WINDOW lifetime AS (PARTITION BY app_id ORDER BY review_date),
            recent AS (PARTITION BY app_id ORDER BY review_date RANGE INTERVAL 29 DAY PRECEDING)
