@@ -49,10 +49,9 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("bigint")
 
 
-def hour_number(moment: Column) -> Column:
-    """The number of the clock hour that holds the time, rising with it."""
-    day = F.to_date(moment)
-    return F.unix_date(day) * 24 + F.floor(seconds_between(midnight(day), moment) / 3600)
+def hour_start(moment: Column) -> Column:
+    """The first moment of the time's clock hour."""
+    return midnight(F.to_date(moment)) + F.make_dt_interval(hours=F.hour(moment))
 
 
 def midnight(day: Column) -> Column:

@@ -37,17 +37,24 @@ def text_key(text: Column) -> Column:
 def words(text: Column) -> Column:
     """The text's maximal runs of Unicode letters, lower-cased, in order."""
     # Lower-casing comes after the split because it can turn a letter into a letter and a mark.
-    spaced = F.lower(F.regexp_replace(text, r"\P{L}+", " "))
+    spaced = F.lower(F.regexp_replace(text, r"[^\p{L} ]+", " "))
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def phrases(tokens: Column, length: int) -> Column:
-    """Every run of `length` successive tokens, joined by spaces. Pass a plain array column."""
+def has_word(text: Column) -> Column:
+    """Whether the text holds a Unicode letter."""
+    return text.rlike(r"\p{L}")
+
+
+def word_runs(tokens: Column, length: int) -> Column:
+    """Every run of `length` successive tokens, as a struct. Pass a plain array column."""
     count = F.greatest(F.size(tokens) - (length - 1), F.lit(0))
-    return F.transform(
-        F.slice(tokens, 1, count),
-        lambda first, at: F.concat_ws(" ", first, *[tokens[at + i] for i in range(1, length)]),
-    )
+    return F.arrays_zip(*[F.slice(tokens, start + 1, count) for start in range(length)])
+
+
+def phrase(run: Column, length: int) -> Column:
+    """One of the `word_runs`, written with single spaces."""
+    return F.concat_ws(" ", *[run[str(place)] for place in range(length)])
 
 
 def version_order(version: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import time_literal
 from starsift.functions.missing import encode_missing
 from starsift.ingest.sightings import as_reviews, latest_sightings
-from starsift.operators.joins import flag_matching, keep_matching, lookup_side
+from starsift.operators.joins import drop_matching, flag_matching, keep_matching, lookup_side
 from starsift.operators.lineage import checkpoint, materialize, work_folder
 from starsift.vocabulary import REVIEW_KEY
 
@@ -56,27 +56,24 @@ def admit_by_id_or_name(
     and the feed are still read only once: the turns work on the distinct (review, name) pairs.
     """
     spark, named = feed.sparkSession, _with_match_name(feed)
-    turn = F.array_position(F.array(*map(time_literal, fetches)), F.col("fetched_at"))
-    sighted = named.select(*_PAIR_KEY, "fetched_at").distinct()
-    pairs = materialize(sighted.withColumn("turn", turn), partition_by=["turn"])
-
-    ledger = work_folder(spark, "admitted-pairs")
+    pairs = materialize(named.groupBy(*_PAIR_KEY).agg(F.collect_set("fetched_at").alias("fetches")))
     stored_pairs = _with_match_name(stored).select(*_PAIR_KEY)
-    keep_matching(stored_pairs, pairs, _PAIR_KEY).distinct().write.parquet(ledger)
-    for number in range(1, len(fetches) + 1):
-        known = spark.read.schema(sighted.schema).parquet(ledger)
-        fetch = pairs.filter(F.col("turn") == number).drop("turn")
-        _admit_fetch(fetch, known).write.mode("append").parquet(ledger)
-
-    admitted = spark.read.schema(sighted.schema).parquet(ledger)
-    return named.join(admitted, [*_PAIR_KEY, "fetched_at"], "left_semi").select(*feed.columns)
+    stored_pairs = stored_pairs.join(lookup_side(pairs.drop("fetches")), _PAIR_KEY, "left_semi")
+    at_start = pairs.join(stored_pairs.distinct(), _PAIR_KEY, "left_semi")
 
-
-def _admit_fetch(fetch: DataFrame, known: DataFrame) -> DataFrame:
-    matched = fetch.join(known, _PAIR_KEY, "left_semi")
-    return fetch.join(matched.select(*REVIEW_KEY), REVIEW_KEY, "left_anti").join(
-        matched.select(*_NAME_KEY), _NAME_KEY, "left_anti"
-    )
+    # The ledger lists the pairs that are stored so far, and the fetch that let each in, if any.
+    ledger = work_folder(spark, "admitted-pairs")
+    reader = spark.read.schema(at_start.withColumn("fetched_at", F.col("fetches")[0]).schema)
+    at_start.write.parquet(ledger)
+    for fetch in map(time_literal, fetches):
+        is_listed = F.array_contains("fetches", fetch)
+        matched = reader.parquet(ledger).filter(is_listed)
+        unmatched = pairs.filter(is_listed).join(matched, REVIEW_KEY, "left_anti")
+        admitted = drop_matching(unmatched, matched, _NAME_KEY)
+        admitted.withColumn("fetched_at", fetch).write.mode("append").parquet(ledger)
+
+    let_in = named.join(reader.parquet(ledger), [*_PAIR_KEY, "fetched_at"], "left_semi")
+    return let_in.select(*feed.columns)
 
 
 def explain_admission(feed: DataFrame, stored: DataFrame) -> DataFrame:

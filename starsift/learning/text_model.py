@@ -2,30 +2,30 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.text import phrases, words
+from starsift.functions.text import word_runs, words
 
-# The model keeps this many of the commonest terms, so its size doesn't grow with the store.
-VOCABULARY_SIZE = 2**18
+# Terms are hashed into this many features, so the model's size doesn't grow with the store.
+FEATURES = 2**18
+SMOOTHING = 0.5
 
 
 def train_text_model(examples: DataFrame, classes: int, path: str) -> None:
     """Fit to reviews with a `label` from 0 to `classes - 1`, and save the model to a new folder.
 
-    Fitting takes one pass for the vocabulary and one for the counts, however many reviews there
-    are. Word pairs let it tell "tidak bagus" from "bagus".
+    Fitting takes a single pass. Word pairs let the model tell "tidak bagus" from "bagus".
     """
     # One textless example per class keeps every class in the model, even without any review of it.
     prior = examples.sparkSession.range(classes, numPartitions=1).select(
-        F.array(F.lit("")).alias("terms"), F.col("id").alias("label")
+        F.array().cast("array<string>").alias("terms"), F.col("id").alias("label")
     )
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True),
+        NaiveBayes(smoothing=SMOOTHING),
     ]
     training = _with_terms(examples).select("terms", "label").unionByName(prior)
     Pipeline(stages=stages).fit(training).save(path)
@@ -40,5 +40,5 @@ def apply_text_model(reviews: DataFrame, path: str) -> DataFrame:
 def _with_terms(reviews: DataFrame) -> DataFrame:
     tokens = F.col("words")
     return reviews.withColumn("words", words(F.col("content_original"))).withColumn(
-        "terms", F.concat(tokens, phrases(tokens, 2))
+        "terms", F.concat(tokens, word_runs(tokens, 2).cast("array<string>"))
     )

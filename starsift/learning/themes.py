@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import is_low_score, known_topic
 from starsift.functions.numbers import percent
-from starsift.functions.text import words
+from starsift.functions.text import has_word, words
 from starsift.operators.lineage import materialize, save_table
 from starsift.vocabulary import TOPICS
 
@@ -21,8 +21,8 @@ MAX_WORD_SHARE = 0.1
 
 # Online inference takes this many steps, each on a random batch of at least about this many
 # complaints. In a large store the batches are sized to add up to one pass over it.
-STEPS = 30
-MIN_BATCH_ROWS = 4000
+STEPS = 24
+MIN_BATCH_ROWS = 2000
 
 LEADING_WORDS = 10
 
@@ -38,12 +38,15 @@ class Themes(NamedTuple):
 def discover_themes(reviews: DataFrame, path: str, count: int = len(TOPICS), seed: int = 1) -> Themes:
     """Learn `count` themes from the complaints' own texts and write the three tables under `path`."""
     complaints = materialize(
-        reviews.filter(is_low_score(F.col("score")) & F.col("content_original").rlike(r"\p{L}")).select(
+        reviews.filter(is_low_score(F.col("score")) & has_word(F.col("content_original"))).select(
             "storage_id",
             known_topic(F.col("topic")).alias("stored_topic"),
             words(F.col("content_original")).alias("words"),
         )
     )
+    cores = reviews.sparkSession.sparkContext.defaultParallelism
+    if len(complaints.inputFiles()) < cores:
+        complaints = complaints.repartition(cores, "storage_id")
     size = complaints.count()
     vocabulary = _vocabulary(complaints, MAX_WORD_SHARE * size)
     counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(complaints)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import is_low_score
-from starsift.functions.text import phrases, words
+from starsift.functions.text import phrase, word_runs, words
 
 # A frequent-items sketch that tracks m items overcounts by at most this many m-ths of all items.
 _SKETCH_ERROR_FACTOR = 3.5
@@ -28,7 +28,8 @@ def frequent_phrases(
     occurrences = (
         reviews.filter(is_low_score(F.col("score")))
         .select(words(F.col("content_original")).alias("words"))
-        .select(F.explode(phrases(F.col("words"), length)).alias("phrase"))
+        .select(F.explode(word_runs(F.col("words"), length)).alias("run"))
+        .select(phrase(F.col("run"), length).alias("phrase"))
     )
     sketches = occurrences.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))).agg(
         F.call_function("approx_top_k_accumulate", F.col("phrase"), tracked).alias("sketch"),

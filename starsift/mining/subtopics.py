@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import is_known_topic, is_low_score
 from starsift.functions.numbers import percent
-from starsift.functions.text import phrases, words
+from starsift.functions.text import phrase, word_runs, words
 from starsift.operators.joins import lookup_side
 from starsift.operators.lineage import materialize
 from starsift.vocabulary import CATCH_ALL_TOPIC
@@ -90,12 +90,11 @@ def _first_of(anchors: list[str]) -> Column:
 def _describe(themed: DataFrame) -> DataFrame:
     """Each anchor's theme name and size."""
     members = themed.filter(F.isnotnull("anchor"))
-    around_anchor = F.filter(
-        F.array_distinct(phrases(F.col("words"), 2)),
-        lambda pair: F.array_contains(F.split(pair, " "), F.col("anchor")),
-    )
+    pairs = F.explode(F.array_distinct(word_runs(F.col("words"), 2)))
     commonest_pairs = (
-        members.select("anchor", F.explode(around_anchor).alias("pair"))
+        members.select("anchor", pairs.alias("run"))
+        .select("anchor", phrase(F.col("run"), 2).alias("pair"))
+        .filter(F.array_contains(F.split("pair", " "), F.col("anchor")))
         .groupBy("anchor", "pair")
         .count()
         .groupBy("anchor")

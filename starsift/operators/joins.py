@@ -36,6 +36,13 @@ def keep_matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> Data
     return rows.join(keys, list(on), "left_semi").select(*rows.columns)
 
 
+def drop_matching(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key doesn't occur in `unwanted`, even if one key is hot on both sides."""
+    # Packing the distinct keys gives them a shuffle of their own, which lets hot keys be split.
+    keys = unwanted.select(*on).distinct().select(F.struct(*on).alias("unwanted_key"))
+    return rows.join(keys, F.struct(*on) == F.col("unwanted_key"), "left_anti")
+
+
 def flag_matching(rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Add a column that says whether the row's key occurs in `other`."""
     keys = lookup_side(other.select(*on).distinct().withColumn(flag, F.lit(True)))

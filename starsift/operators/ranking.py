@@ -21,19 +21,17 @@ def newest_first() -> list[Column]:
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest `order` columns. Copies are merged before the shuffle."""
-    return _one_per_key(rows, key, order, F.max_by)
+    """Each key's row with the greatest `order` columns."""
+    return first_per_key(rows, key, [F.desc(name) for name in order])
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the least `order` columns. Copies are merged before the shuffle."""
-    return _one_per_key(rows, key, order, F.min_by)
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each key's first row in `order`.
 
-
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
-    values = F.struct(*[name for name in rows.columns if name not in key])
-    picked = rows.groupBy(*key).agg(pick(values, F.struct(*order)).alias("picked"))
-    return picked.select(*key, "picked.*").select(*rows.columns)
+    Spark applies the limit on both sides of the shuffle, so a task sends on one row per key
+    however many copies it read.
+    """
+    return _best(rows, key, order, 1).drop("row_no")
 
 
 def top_per_group(
@@ -44,13 +42,16 @@ def top_per_group(
     Input partitions are dealt into lanes that each keep their own best rows, so the task that
     finishes a group sees at most `RANKING_LANES * limit` rows.
     """
+    dealt = rows.withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(RANKING_LANES)))
+    finalists = _best(dealt, [*by, "lane"], order, limit).drop("lane", "row_no")
+    return _best(finalists, by, order, limit)
 
-    def best(candidates: DataFrame, *group: str) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return candidates.withColumn("row_no", position).filter(F.col("row_no") <= limit)
 
-    dealt = rows.withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(RANKING_LANES)))
-    return best(best(dealt, *by, "lane").drop("lane", "row_no"), *by)
+def _best(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], limit: int | Column
+) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("row_no", position).filter(F.col("row_no") <= limit)
 
 
 def newest_per_group(reviews: DataFrame, by: Sequence[str], limit: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import buckets_between, shift_bucket
 from starsift.functions.numbers import growth_pct
+from starsift.operators.joins import lookup_side
 from starsift.operators.lineage import checkpoint
 
 
@@ -45,10 +46,10 @@ def running_totals(
 ) -> DataFrame:
     """Add sums over a group's rows up to each `order` value; `totals` maps new names to measures.
 
-    `block` must never fall as `order` rises, like the hour of a time. Each block is summed in a
+    `block` must never fall as `order` rises, like the date of a time. Each block is summed in a
     task of its own and starts from the total of the blocks before it.
     """
-    blocked = rows.withColumn("block", block)
+    blocked = checkpoint(rows).withColumn("block", block)
     across = Window.partitionBy(*by).orderBy("block")
     within = Window.partitionBy(*by, "block").orderBy(order)
     starts = (
@@ -56,7 +57,7 @@ def running_totals(
         .agg(*[F.sum(measure).alias(name) for name, measure in totals.items()])
         .withColumns({name: F.sum(name).over(across) - F.col(name) for name in totals})
     )
-    return blocked.join(starts, [*by, "block"]).select(
+    return blocked.join(lookup_side(starts), [*by, "block"]).select(
         *rows.columns,
         *[(F.col(name) + F.sum(of).over(within)).alias(name) for name, of in totals.items()],
     )

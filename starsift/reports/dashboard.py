@@ -1,9 +1,11 @@
 """The whole review report for every app: score cards, trends, shares and topic tables."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,14 @@ class Report:
 
     def publish(self, path: str) -> "Report":
         """Write each section to a new table under `path`, and return the report as written."""
-        return Report(**{name: save_table(rows, f"{path}/{name}") for name, rows in vars(self).items()})
+        spark = self.score_cards.sparkSession
+        # Most sections are too small to fill a cluster, so they are written side by side.
+        with ThreadPoolExecutor(len(vars(self))) as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(spark)(save_table), rows, f"{path}/{name}")
+                for name, rows in vars(self).items()
+            ]
+            return Report(*[write.result() for write in writes])
 
     def metrics(self) -> DataFrame:
         """Every figure of the report in one long table, for tools that take a single source."""

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.dates import hour_number
+from starsift.functions.dates import hour_start
 from starsift.functions.numbers import normalize_installs, parse_installs, ratio_order
-from starsift.operators.joins import union_all
+from starsift.operators.joins import flag_matching, union_all
 from starsift.operators.ranking import last_per_key
 from starsift.operators.series import running_totals
 from starsift.reports.tallies import dated, mean_score, roll_up, tally
@@ -62,13 +62,22 @@ def listed_versus_reviews(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each snapshot's listed rating and installs beside the reviews written up to that moment.
 
     Snapshots join their app's timeline of reviews as empty entries and read the running totals
-    there, so no snapshot is ever paired with single reviews.
+    there, so no snapshot is ever paired with single reviews. An hour without a snapshot is a
+    single entry.
     """
     tallies = ["review_count", "scored_count", "score_sum"]
+    snapshots = listings.select("app_id", F.col("fetched_at").alias("moment"))
+    written = flag_matching(
+        tally(dated(reviews)).withColumn("hour", hour_start(F.col("reviewed_at"))),
+        snapshots.withColumn("hour", hour_start(F.col("moment"))),
+        ["hour", "app_id"],
+        "near_snapshot",
+    )
+    moment = F.when(F.col("near_snapshot"), F.col("reviewed_at")).otherwise(F.col("hour"))
     entries = union_all(
         [
-            tally(dated(reviews)).select("app_id", F.col("reviewed_at").alias("moment"), *tallies),
-            listings.select("app_id", F.col("fetched_at").alias("moment"), F.lit(1).alias("snapshots")),
+            written.select("app_id", moment.alias("moment"), *tallies),
+            snapshots.withColumn("snapshots", F.lit(1)),
         ]
     )
     timeline = entries.groupBy("app_id", "moment").agg(
@@ -76,7 +85,7 @@ def listed_versus_reviews(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     totals = {f"{name}_so_far": name for name in tallies}
     readings = (
-        running_totals(timeline, ["app_id"], "moment", hour_number(F.col("moment")), totals)
+        running_totals(timeline, ["app_id"], "moment", F.to_date("moment"), totals)
         .filter(F.col("snapshots") > 0)
         .withColumnRenamed("moment", "fetched_at")
     )

@@ -152,7 +152,7 @@ def most_helpful(reviews: DataFrame, limit: int = 10) -> DataFrame:
         "reviewed_at",
         F.when(is_known_topic(F.col("topic")), F.col("content_original")).alias("review_text"),
     )
-    complaints = labelled(last_per_key(rows, REVIEW_KEY, ["storage_id"]))
+    complaints = checkpoint(labelled(last_per_key(rows, REVIEW_KEY, ["storage_id"])))
     totals = complaints.groupBy(*APP_TOPIC).agg(F.sum("votes").alias("all_votes"))
     order = [F.desc("votes"), F.desc_nulls_last("reviewed_at"), F.asc("review_id")]
     share = percent(F.col("votes"), F.col("all_votes")).alias("vote_share_pct")

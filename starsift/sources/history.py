@@ -25,37 +25,46 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_history(lines: DataFrame) -> DataFrame:
-    """Every line with its review columns, and the `reason` it is unusable, null for a good line.
-
-    Fields are read as variants, because reading straight into a string column would accept a
-    number or an object too. Spark also ignores whatever follows a JSON value, so each line is read
-    as a list with an end mark after it: only a line that is exactly one value leaves that second.
-    """
+    """Every line with its review columns, and the `reason` it is unusable, null for a good line."""
     payload = F.col("payload")
-    end_mark = F.xxhash64(payload)
-    listed = F.concat(F.lit("["), payload, F.lit(',{"endMark":'), end_mark.cast(TEXT), F.lit("}]"))
-    fields = schema(**dict.fromkeys([*EXPORT_FIELDS, "endMark"], VariantType()))
-    # Filters can't be pushed through a generator, where they would parse the line once per field.
-    values = F.explode(F.array(F.from_json(listed, ArrayType(fields), _STRICT_JSON)))
-
-    document, after = F.get("values", 0), F.get("values", 1)
-    is_one_object = document.isNotNull() & after["endMark"].try_cast("bigint").eqNullSafe(end_mark)
+    given = {field: F.col(f"json_{field}") for field in EXPORT_FIELDS}
     cells = {
-        column: _typed(document[field], REVIEW[column].dataType)
+        column: _typed(given[field], REVIEW[column].dataType)
         for field, column in EXPORT_FIELDS.items()
     }
     mistyped = [
-        F.when(F.isnull(column) & _is_given(document[field]), f"invalid {field}")
+        F.when(F.isnull(column) & _is_given(given[field]), f"invalid {field}")
         for field, column in EXPORT_FIELDS.items()
     ]
     reason = F.coalesce(
         F.when(payload.isNull() | ~payload.rlike(r"\S"), "blank line"),
-        F.when(~is_one_object, "not a JSON object"),
+        F.when(~F.col("is_object"), "not a JSON object"),
         *mistyped,
         F.when(F.isnull("review_id"), "missing reviewId"),
     )
-    parsed = lines.withColumn("values", values).withColumns(cells)
-    return parsed.withColumn("reason", reason).drop("values")
+    parsed = _with_json_fields(lines).withColumns(cells)
+    return parsed.select(*lines.columns, *cells, reason.alias("reason"))
+
+
+def _with_json_fields(lines: DataFrame) -> DataFrame:
+    """Add whether the line `is_object` and nothing else, and each known field as `json_<field>`.
+
+    Fields are read as variants, because reading straight into a string column would accept a
+    number or an object too. Spark also ignores whatever follows a JSON value, so each line is read
+    as a list with an end mark after it: only a line that is exactly one value leaves that second.
+    """
+    end_mark = F.xxhash64("payload")
+    listed = F.concat(F.lit("["), "payload", F.lit(',{"endMark":'), end_mark.cast(TEXT), F.lit("}]"))
+    fields = schema(**dict.fromkeys([*EXPORT_FIELDS, "endMark"], VariantType()))
+    # Filters can't be pushed through a generator, where they would parse the line once per field.
+    values = F.explode(F.array(F.from_json(listed, ArrayType(fields), _STRICT_JSON)))
+    document, after = F.get("values", 0), F.get("values", 1)
+    is_object = document.isNotNull() & after["endMark"].try_cast("bigint").eqNullSafe(end_mark)
+    return lines.withColumn("values", values).select(
+        *lines.columns,
+        is_object.alias("is_object"),
+        F.inline(F.array(document)).alias(*[f"json_{field}" for field in fields.names]),
+    )
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:

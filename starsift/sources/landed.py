@@ -38,7 +38,8 @@ def stream_landed(
     files_per_delivery: int | None = None,
 ) -> DataFrame:
     """The files under `path` as they land, oldest first."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    # By default Spark would pass over a file that lands with a date more than a week back.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_delivery:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)
     return reader.load(path, file_format, layout, mode="FAILFAST")

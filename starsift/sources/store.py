@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import day_bounds
+from starsift.sources.landed import stream_landed
 from starsift.sources.legacy import from_documents
-from starsift.sources.schemas import LONG, STORED_REVIEW, TEXT, conform, schema
+from starsift.sources.schemas import LONG, REVIEW, STORED_REVIEW, TEXT, conform, schema
 from starsift.sources.tables import BatchTable, KeyedTable, StagedBatches
 
 ENRICHMENT_COLUMNS = ("content_english", "topic")
@@ -60,6 +61,10 @@ class ReviewStore:
         """The rows of the given batches, or all but the legacy ones, as they were written."""
         return self.rows.read(batches).drop("batch")
 
+    def stream(self) -> DataFrame:
+        """The appended reviews as a stream, each batch once it is published."""
+        return stream_landed(self.spark, self.rows.path, REVIEW)
+
     def append(self, reviews: DataFrame) -> str:
         """Add the reviews, all or none, under new storage ids. Returns the batch's name."""
         return self.rows.append(self._as_rows(reviews))

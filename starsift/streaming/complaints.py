@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.dates import hour_number, seconds_between
+from starsift.functions.dates import hour_start, seconds_between
 from starsift.functions.labels import is_low_score
 from starsift.functions.numbers import rounded_ratio
 from starsift.ingest.sightings import SIGHTING_ORDER
@@ -126,7 +126,7 @@ class ComplaintBursts(LiveTable):
         return first_arrivals(labelled(dated(reviews)).select(*REVIEW_KEY, "topic", "reviewed_at"))
 
     def apply(self, delivery: DataFrame, number: int) -> None:
-        hours = delivery.groupBy(*APP_TOPIC, hour_number(F.col("reviewed_at")).alias("hour")).agg(
+        hours = delivery.groupBy(*APP_TOPIC, hour_start(F.col("reviewed_at")).alias("hour")).agg(
             F.min("reviewed_at").alias("started_at"),
             F.max("reviewed_at").alias("ended_at"),
             F.count("*").alias("complaint_count"),
