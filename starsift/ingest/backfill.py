@@ -42,14 +42,18 @@ def backfill(
 def import_documents(store: ReviewStore, *collections: DataFrame, batch: str = "import") -> None:
     """Copy legacy documents of either layout into a store as typed rows.
 
-    The rows are published only if as many were written as read. An import whose `batch` is in the
-    store already does nothing.
+    The rows get new ids in the order of their old ones, and are published only if as many were
+    written as read. An import whose `batch` is in the store already does nothing.
     """
     if batch in store.rows.batches():
         return
     reviews = from_documents(*collections)
-    with store.stage(reviews.withColumn("batch", F.lit(batch))) as staged:
-        read, written = reviews.count(), staged.read().count()
+    old_id = F.col("storage_id")
+    read, least, greatest = reviews.agg(F.count("*"), F.min(old_id), F.max(old_id)).first()
+    after_those = F.monotonically_increasing_id() + (greatest or 0) + 1
+    place = F.coalesce(old_id, after_those) - (least or 0)
+    with store.stage(reviews.withColumn("batch", F.lit(batch)), place) as staged:
+        written = staged.read().count()
         if written != read:
             raise RuntimeError(f"The import read {read} rows but wrote {written}.")
         staged.publish(batch)

@@ -40,15 +40,16 @@ class CurrentReviews:
         self.table = KeyedTable(spark, path, CURRENT_REVIEW, REVIEW_KEY)
 
     def read(self) -> DataFrame:
-        """The reviews as they are now."""
-        return self.table.read().drop(*SIGHTING_ORDER)
+        """The reviews as they are now. Only complaints show a translation and a topic."""
+        is_complaint = is_low_score(F.col("score"))
+        shown = {name: F.when(is_complaint, F.col(name)) for name in ENRICHMENT_COLUMNS}
+        return self.table.read().withColumns(shown).drop(*SIGHTING_ORDER)
 
     def seed(self, stored: DataFrame) -> None:
         """Start over from each review's last stored row."""
         rows = stored.select("storage_id", *REVIEW_KEY, *_EDITABLE, *ENRICHMENT_COLUMNS)
         latest = last_per_key(rows, REVIEW_KEY, ["storage_id"])
-        kept = {name: F.when(is_low_score(F.col("score")), F.col(name)) for name in ENRICHMENT_COLUMNS}
-        self.table.replace(latest.withColumns({**kept, "change_kind": F.lit("unchanged")}))
+        self.table.replace(latest.withColumn("change_kind", F.lit("unchanged")))
 
     def merge(self, feed: DataFrame) -> None:
         """Apply each review's latest sighting, unless that one or a later one was merged before.

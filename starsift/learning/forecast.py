@@ -18,6 +18,9 @@ from starsift.reports.tallies import dated
 PATTERN_DAYS = 182
 MAX_DAILY_GROWTH = 0.02
 
+# Days that miss the shared pattern by no more than this share all weigh the same in its fit.
+USUAL_MISS = 0.1
+
 # The days of history behind an app's level, and the age at which a day counts half.
 LEVEL_DAYS = 56
 HALF_LIFE_DAYS = 21
@@ -67,7 +70,7 @@ def _count_on(day: Column) -> Column:
 
 
 def _shared_pattern(apps: DataFrame) -> Column:
-    """The relative volume on `day`, by least squares on the logarithms of all apps' daily totals."""
+    """The relative volume on `day`, fitted to the logarithms of all apps' daily totals."""
     day = F.col("day")
     history = apps.select(F.explode("counts").alias("day", "count")).filter(day < 0)
     totals = dict(history.groupBy(day).sum("count").collect())
@@ -76,11 +79,20 @@ def _shared_pattern(apps: DataFrame) -> Column:
         return F.lit(1.0)
     weekdays = np.eye(7)[days % 7]
     observed = np.log1p([totals.get(number, 0) for number in days])
-    growth, *effects = np.linalg.lstsq(np.column_stack([days, weekdays]), observed)[0].tolist()
+    growth, *effects = _robust_fit(np.column_stack([days, weekdays]), observed).tolist()
     growth = min(max(growth, -MAX_DAILY_GROWTH), MAX_DAILY_GROWTH)
     return F.exp(day * growth + F.lit(effects)[F.pmod(day, F.lit(7))])
 
 
+def _robust_fit(factors: np.ndarray, observed: np.ndarray) -> np.ndarray:
+    """Least absolute deviations by reweighting, so that a surge or an outage barely counts."""
+    scale = np.ones(len(observed))
+    for _ in range(20):
+        fit = np.linalg.lstsq(factors * scale[:, None], observed * scale)[0]
+        scale = np.maximum(np.abs(observed - factors @ fit), USUAL_MISS) ** -0.5
+    return fit
+
+
 def _levels(apps: DataFrame, pattern: Column) -> DataFrame:
     """Each app's recent volume relative to the pattern, with surges cut back."""
     day = F.col("day")

@@ -38,7 +38,7 @@ def _with_parents(vocabulary: DataFrame) -> DataFrame:
     word, slot = F.col("word"), F.col("slot")
     kept = F.shiftright(slot, 1)
     pattern = F.concat(F.left(word, kept), F.lit("*"), F.substr(word, slot - kept + 1))
-    key = F.when(F.length(word) < _LONG_PATTERN, pattern).otherwise(F.sha2(pattern, 256))
+    key = F.when(F.length(pattern) <= _LONG_PATTERN, pattern).otherwise(F.sha2(pattern, 256))
     patterns = vocabulary.withColumn(
         "slot", F.explode(F.sequence(F.lit(0), 2 * F.length(word)))
     ).select("word", "review_count", key.alias("pattern"))

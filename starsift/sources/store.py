@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import day_bounds
@@ -69,9 +69,14 @@ class ReviewStore:
         """Add the reviews, all or none, under new storage ids. Returns the batch's name."""
         return self.rows.append(self._as_rows(reviews))
 
-    def stage(self, reviews: DataFrame) -> AbstractContextManager[StagedBatches]:
-        """Write reviews that name their `batch`, and leave it to the caller to publish each."""
-        return self.rows.stage(self._as_rows(reviews))
+    def stage(
+        self, reviews: DataFrame, place: Column | None = None
+    ) -> AbstractContextManager[StagedBatches]:
+        """Write reviews that name their `batch`, and leave it to the caller to publish each.
+
+        Their ids follow `place`, a distinct number from 0 up, or else the order of the rows.
+        """
+        return self.rows.stage(self._as_rows(reviews, place))
 
     def patch(self, enriched: DataFrame) -> None:
         """Set the translation and the topic of rows by `storage_id`, without rewriting the rest."""
@@ -87,11 +92,11 @@ class ReviewStore:
         joined = self.read_as_written().join(patches, "storage_id", how)
         return joined.withColumns(current).drop("patch")
 
-    def _as_rows(self, reviews: DataFrame) -> DataFrame:
+    def _as_rows(self, reviews: DataFrame, place: Column | None = None) -> DataFrame:
         """Give the reviews ids above all stored ones, so that a greater id means a later write."""
         greatest = self.read_as_written().agg(F.max("storage_id")).first()[0] or 0
-        new_id = F.monotonically_increasing_id() + greatest + 1
-        return _with_month(reviews).withColumn("storage_id", new_id)
+        place = F.monotonically_increasing_id() if place is None else place
+        return _with_month(reviews).withColumn("storage_id", place + greatest + 1)
 
 
 def _with_month(reviews: DataFrame) -> DataFrame:

@@ -1,21 +1,41 @@
 import os
+from pathlib import Path
 
 import pytest
 
 from starsift.session import build_session
+from tests.awkward import awkward_tables
+from tests.builders import write_folder
 
 pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # No result may depend on the zone, so the tests run in one that changes its clocks.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample data folders."""
-    return os.environ["TEST_DATA_DIR"]
+def sample_dir():
+    """A data folder of realistic size and content."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """A small data folder full of edge cases."""
+    return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """A data folder whose tables have no rows."""
+    return write_folder(tmp_path_factory.mktemp("empty"))

@@ -1,11 +1,16 @@
-"""Comparing results with each other and with their SQL statements."""
+"""Comparing results, looking at plans, and stopping jobs midway."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from starsift.plans.catalog import sql_statements
 from starsift.sources.landed import TABLES
@@ -53,6 +58,45 @@ def assert_matches_sql(frame: DataFrame, data_dir, name: str) -> None:
     assert_same_rows(frame.collect(), relation.fetchall())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Apply session settings that are otherwise unset."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(owner: type, method: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Stop the enclosed job just before, or `after`, the given call of a method."""
+    real, numbers = getattr(owner, method), count(1)
+
+    def stop(*args, **kwargs):
+        if next(numbers) != call:
+            return real(*args, **kwargs)
+        if after:
+            real(*args, **kwargs)
+        raise Stopped("stopped by the test")
+
+    with mock.patch.object(owner, method, stop), pytest.raises(Exception, match="stopped by"):
+        yield
+
+
 def _is_close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
