@@ -41,3 +41,12 @@ def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         yield folder
     finally:
         system.delete(location, True)
+
+
+def session_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, uniquely named folder, and have that folder alone removed when Spark exits."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder

@@ -13,16 +13,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from starsift.functions.dates import time_literal
 from starsift.functions.missing import encode_missing
 from starsift.ingest.sightings import as_reviews, latest_sightings
-from starsift.operators.joins import drop_matching, flag_matching, keep_matching, lookup_side
-from starsift.operators.lineage import checkpoint, materialize, work_folder
+from starsift.operators.joins import drop_matching, flag_matching, keep_matching
+from starsift.operators.lineage import checkpoint, materialize, scratch_folder
+from starsift.sources.schemas import TEXT, TIME, schema
 from starsift.vocabulary import REVIEW_KEY
 
 _NAME_KEY = ["match_name", "app_id"]
 _PAIR_KEY = [*REVIEW_KEY, "match_name"]
+_LEDGER_ENTRY = schema(**dict.fromkeys(_PAIR_KEY, TEXT), fetches=ArrayType(TIME), fetched_at=TIME)
 
 
 def fetch_times(feed: DataFrame) -> list[datetime]:
@@ -30,21 +33,25 @@ def fetch_times(feed: DataFrame) -> list[datetime]:
     return sorted(row.fetched_at for row in feed.select("fetched_at").distinct().collect())
 
 
-def stored_among(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    """The keys of the fetched reviews that are stored. A small fetch never shuffles the store."""
-    return keep_matching(stored.select(*REVIEW_KEY), fetched, REVIEW_KEY).distinct()
-
+def stored_among(
+    stored: DataFrame, fetched: DataFrame, key: Sequence[str] = REVIEW_KEY
+) -> DataFrame:
+    """The distinct keys that are both fetched and stored.
 
-def admit_by_id(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The feed rows whose review isn't stored."""
-    return feed.join(lookup_side(stored_among(stored, feed)), REVIEW_KEY, "left_anti")
+    A small fetch filters the store as it is scanned. With a large one, only the store's distinct
+    keys are shuffled.
+    """
+    return keep_matching(stored.select(*key).distinct(), fetched, key)
 
 
 def unseen_reviews(
     feed: DataFrame, stored: DataFrame, pick: Callable[[DataFrame], DataFrame] = latest_sightings
 ) -> DataFrame:
-    """Every fetched review that isn't stored, as of the one sighting that `pick` keeps."""
-    return pick(as_reviews(admit_by_id(feed, stored)))
+    """The id rule: each fetched review that isn't stored, as the sighting that `pick` keeps."""
+    known = stored_among(stored, feed).withColumn("is_stored", F.lit(True))
+    # An anti-join would be moved below the pick, and shuffle every sighting instead of one each.
+    looked_up = pick(as_reviews(feed)).join(known, REVIEW_KEY, "left")
+    return looked_up.filter(F.isnull("is_stored")).drop("is_stored")
 
 
 def admit_by_id_or_name(
@@ -57,14 +64,11 @@ def admit_by_id_or_name(
     """
     spark, named = feed.sparkSession, _with_match_name(feed)
     pairs = materialize(named.groupBy(*_PAIR_KEY).agg(F.collect_set("fetched_at").alias("fetches")))
-    stored_pairs = _with_match_name(stored).select(*_PAIR_KEY)
-    stored_pairs = stored_pairs.join(lookup_side(pairs.drop("fetches")), _PAIR_KEY, "left_semi")
-    at_start = pairs.join(stored_pairs.distinct(), _PAIR_KEY, "left_semi")
+    stored_pairs = stored_among(_with_match_name(stored), pairs, _PAIR_KEY)
 
     # The ledger lists the pairs that are stored so far, and the fetch that let each in, if any.
-    ledger = work_folder(spark, "admitted-pairs")
-    reader = spark.read.schema(at_start.withColumn("fetched_at", F.col("fetches")[0]).schema)
-    at_start.write.parquet(ledger)
+    ledger, reader = scratch_folder(spark), spark.read.schema(_LEDGER_ENTRY)
+    pairs.join(stored_pairs, _PAIR_KEY, "left_semi").write.parquet(ledger)
     for fetch in map(time_literal, fetches):
         is_listed = F.array_contains("fetches", fetch)
         matched = reader.parquet(ledger).filter(is_listed)
@@ -79,13 +83,9 @@ def admit_by_id_or_name(
 def explain_admission(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """A dry run: what both rules would do with each record, judged against the store alone."""
     records = _with_match_name(feed).select("record_id", *_PAIR_KEY, "fetched_at").distinct()
-    stored_pairs = _with_match_name(stored).select(*_PAIR_KEY)
-    known = checkpoint(keep_matching(stored_pairs, feed, REVIEW_KEY).distinct())
-    judged = checkpoint(
-        records.transform(flag_matching, known, _PAIR_KEY, "matched").transform(
-            flag_matching, known, REVIEW_KEY, "id_stored"
-        )
-    )
+    known_pairs = stored_among(_with_match_name(stored), _with_match_name(feed), _PAIR_KEY)
+    judged = flag_matching(records, known_pairs, _PAIR_KEY, "matched")
+    judged = checkpoint(flag_matching(judged, stored_among(stored, feed), REVIEW_KEY, "id_stored"))
     matched = judged.filter("matched")
     verdict = (
         F.when(F.col("matched"), "matched")

@@ -25,8 +25,8 @@ USUAL_MISS = 0.1
 LEVEL_DAYS = 56
 HALF_LIFE_DAYS = 21
 
-# A day counts for at most this many Poisson deviations above the app's usual, as surges pass.
-SURGE_DEVIATIONS = 3
+# Surges pass, so no day counts for more than this quantile of the app's days, plus counting noise.
+SURGE_QUANTILE = 0.9
 
 
 def forecast_complaints(reviews: DataFrame, first_day: date, horizon_days: int = 14) -> DataFrame:
@@ -97,11 +97,12 @@ def _levels(apps: DataFrame, pattern: Column) -> DataFrame:
     """Each app's recent volume relative to the pattern, with surges cut back."""
     day = F.col("day")
     recent_days = F.sequence(F.greatest("first_seen", F.lit(-LEVEL_DAYS)), F.lit(-1))
-    usual = F.median(_count_on(day) / pattern).over(Window.partitionBy("app_id")) * pattern
+    busy_level = F.percentile(_count_on(day) / pattern, SURGE_QUANTILE)
+    busy = busy_level.over(Window.partitionBy("app_id")) * pattern
     weight = F.pow(2, day / HALF_LIFE_DAYS)
     return (
         apps.withColumn("day", F.explode(recent_days))
-        .withColumn("calm", F.least(_count_on(day), usual + SURGE_DEVIATIONS * F.sqrt(usual + 1)))
+        .withColumn("calm", F.least(_count_on(day), busy + F.sqrt(busy + 1)))
         .groupBy("app_id")
         .agg((F.sum(F.col("calm") * weight) / F.sum(pattern * weight)).alias("level"))
     )

@@ -9,22 +9,25 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import word_runs, words
 
-# Terms are hashed into this many features, so the model's size doesn't grow with the store.
-FEATURES = 2**18
-SMOOTHING = 0.5
+# Terms are hashed into this many features per example, up to a fixed size. With far more features
+# than terms, smoothing would drown the counts of a small training set.
+FEATURES_PER_EXAMPLE = 16
+MAX_FEATURES = 2**18
+SMOOTHING = 0.2
 
 
 def train_text_model(examples: DataFrame, classes: int, path: str) -> None:
     """Fit to reviews with a `label` from 0 to `classes - 1`, and save the model to a new folder.
 
-    Fitting takes a single pass. Word pairs let the model tell "tidak bagus" from "bagus".
+    Fitting takes one pass over the texts. Word pairs let the model tell "tidak bagus" from "bagus".
     """
     # One textless example per class keeps every class in the model, even without any review of it.
     prior = examples.sparkSession.range(classes, numPartitions=1).select(
         F.array().cast("array<string>").alias("terms"), F.col("id").alias("label")
     )
+    features = min(MAX_FEATURES, FEATURES_PER_EXAMPLE * (examples.count() + classes))
     stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True),
         NaiveBayes(smoothing=SMOOTHING),
     ]
     training = _with_terms(examples).select("terms", "label").unionByName(prior)

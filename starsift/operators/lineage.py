@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -23,10 +25,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
+    """A new path in the shared folder, for results that are kept."""
     return f"{shared_folder(spark)}/starsift/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder, for rows that only this session needs."""
+    return files.session_folder(spark, f"{shared_folder(spark)}/starsift/scratch") + "/rows"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -39,7 +46,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     Meant for large results: readers skip columns and partitions, and joins are planned on the
     true size.
     """
-    return save_table(rows, work_folder(rows.sparkSession, "intermediate"), partition_by)
+    return save_table(rows, scratch_folder(rows.sparkSession), partition_by)
 
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.ingest.known import admit_by_id
+from starsift.ingest.known import unseen_reviews
 from starsift.ingest.sightings import SIGHTING_ORDER, first_sightings
 from starsift.reports.tallies import RATING_TALLIES, dated, rating_tallies, with_days
 from starsift.sources.schemas import DATE, INT, LONG, TEXT, TIME, conform, schema
@@ -38,7 +38,7 @@ class DailyRollup:
         self._totals.replace(_add_up(_as_totals(self._history)), version=0)
         counted = self._history.select(*REVIEW_KEY).union(self._counted.read().select(*REVIEW_KEY))
         sightings = feed.select(*REVIEW_KEY, *SIGHTING_ORDER, "reviewed_at", "score")
-        self._counted.append(first_sightings(admit_by_id(sightings, counted)))
+        self._counted.append(unseen_reviews(sightings, counted, first_sightings))
 
         logs = self._counted.batches()
         added = self._counted.read(logs[self._totals.version :])

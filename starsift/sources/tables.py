@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from starsift import files
 from starsift.operators.joins import lookup_side
 from starsift.operators.ranking import last_per_key
-from starsift.sources import files
 from starsift.sources.schemas import FLAG, TEXT, conform, empty_table
 
 
