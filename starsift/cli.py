@@ -152,7 +152,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *shared: Callable) -> Callable:
-        sub = commands.add_parser(run.__name__.strip("_"), help=run.__doc__, description=run.__doc__)
+        name, purpose = run.__name__.strip("_"), run.__doc__
+        sub = commands.add_parser(name, help=purpose, description=purpose)
         sub.set_defaults(run=run)
         for add_options in shared:
             add_options(sub)

@@ -1,57 +1,61 @@
 """Adding translations and topics to reviews."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.enrichment.dialogues import LABELLING, TRANSLATION, TRANSLATION_REPAIR
+from starsift.enrichment.dialogues import LABELLING, TRANSLATION, TRANSLATION_REPAIR, Dialogue
 from starsift.enrichment.model import Model, ask_model
-from starsift.enrichment.prompts import TOPIC, TRANSLATE
 from starsift.functions.labels import is_low_score, normalize_topic
 from starsift.functions.text import is_valid_translation
 
 
-def enrich(reviews: DataFrame, model: Model) -> DataFrame:
-    """Set `content_english` and `topic` on low-score reviews. The others pass with nulls."""
-    asked = ask_model(reviews, model, [TRANSLATION, LABELLING], only=is_low_score(F.col("score")))
-    return asked.withColumns(
-        {
-            "content_english": F.col(TRANSLATE)["reply"],
-            "topic": normalize_topic(F.col(TOPIC)["reply"]),
-        }
-    ).drop(TRANSLATE)
+def enrich(reviews: DataFrame, model: Model, skip: Column | None = None) -> DataFrame:
+    """Set `content_english` and `topic` on low-score reviews, except those that meet `skip`.
+
+    All other rows pass with nulls and never reach the model.
+    """
+    is_complaint = is_low_score(F.col("score"))
+    wanted = is_complaint if skip is None else is_complaint & ~skip
+    return (
+        ask_model(reviews, model, [TRANSLATION, LABELLING], only=wanted)
+        .withColumn("content_english", _outcome(TRANSLATION)["reply"])
+        .withColumn("topic", normalize_topic(_outcome(LABELLING)["reply"]))
+        .drop("outcomes")
+    )
 
 
 def translate(reviews: DataFrame, model: Model) -> DataFrame:
     """Set `content_english`, and say in `calls`, `repaired` and `is_valid` how that went."""
-    asked = ask_model(reviews, model, [TRANSLATION])
-    return _with_translation(asked.withColumn("repaired", F.col(TRANSLATE)["repaired"]))
+    return _translated(reviews, model, TRANSLATION)
 
 
 def repair_translations(reviews: DataFrame, model: Model) -> DataFrame:
     """The reviews whose translation is malformed, translated again; `old_english` keeps the old."""
     english = F.col("content_english")
     malformed = reviews.filter(~is_valid_translation(english)).withColumn("old_english", english)
-    return _with_translation(ask_model(malformed, model, [TRANSLATION_REPAIR]))
+    return _translated(malformed, model, TRANSLATION_REPAIR).drop("repaired")
 
 
 def classify(reviews: DataFrame, model: Model) -> DataFrame:
     """Set `topic`, along with the model's `raw_reply` and the `calls` it took."""
-    outcome = F.col(TOPIC)
-    return ask_model(reviews, model, [LABELLING]).withColumns(
-        {
-            "raw_reply": outcome["reply"],
-            "calls": outcome["calls"],
-            "topic": normalize_topic(outcome["reply"]),
-        }
+    return (
+        ask_model(reviews, model, [LABELLING])
+        .withColumn("raw_reply", _outcome(LABELLING)["reply"])
+        .withColumn("topic", normalize_topic(F.col("raw_reply")))
+        .withColumn("calls", _outcome(LABELLING)["calls"])
+        .drop("outcomes")
+    )
+
+
+def _translated(reviews: DataFrame, model: Model, dialogue: Dialogue) -> DataFrame:
+    return (
+        ask_model(reviews, model, [dialogue])
+        .withColumn("content_english", _outcome(dialogue)["reply"])
+        .withColumns({name: _outcome(dialogue)[name] for name in ("calls", "repaired")})
+        .withColumn("is_valid", is_valid_translation(F.col("content_english")))
+        .drop("outcomes")
     )
 
 
-def _with_translation(asked: DataFrame) -> DataFrame:
-    outcome = F.col(TRANSLATE)
-    return asked.withColumns(
-        {
-            "content_english": outcome["reply"],
-            "calls": outcome["calls"],
-            "is_valid": is_valid_translation(outcome["reply"]),
-        }
-    ).drop(TRANSLATE)
+def _outcome(dialogue: Dialogue) -> Column:
+    return F.col("outcomes")[dialogue.task]

@@ -39,9 +39,9 @@ def ask_model(
 ) -> DataFrame:
     """Hold the dialogues about each review's original text, in a single pass over the rows.
 
-    Adds one `Outcome` struct per dialogue, named after its task. Rows that don't meet `only` never
-    reach the model and get null. Like any DataFrame the result is computed by every action on it,
-    so write it out before using it twice.
+    Adds `outcomes`, a struct with each dialogue's `Outcome` under its task. Rows that don't meet
+    `only` never reach the model and get nulls there. Like any DataFrame the result is computed by
+    every action on it, so write it out before using it twice.
     """
     tasks = [dialogue.task for dialogue in dialogues]
     wanted = F.lit(True) if only is None else only
@@ -53,10 +53,8 @@ def ask_model(
         for task in tasks
     ]
     converse = _conversation_udf(model.opener(), model.threads, dialogues)
-    asked = model.prepare(reviews, tasks).withColumn("outcomes", converse(F.struct(*questions)))
-    return asked.withColumns({task: F.col("outcomes")[task] for task in tasks}).drop(
-        "outcomes", *[f"context_{task}" for task in tasks]
-    )
+    outcomes = converse(F.struct(*questions)).alias("outcomes")
+    return model.prepare(reviews, tasks).select(*reviews.columns, outcomes)
 
 
 def _conversation_udf(

@@ -26,7 +26,7 @@ MODEL_REQUEST = schema(app_id=TEXT, review_id=TEXT, task=TEXT, review_text=TEXT,
 
 
 def build_prompt(text: Column, task: str) -> Column:
-    """The task's instruction and the whole review in quotes. A missing text is still asked about."""
+    """The task's instruction and the whole review in quotes. A missing text is sent as `empty`."""
     opening = F.lit(f'{_INSTRUCTIONS[task]}\nReview: "')
     return F.concat(opening, encode_missing(text), F.lit('"'))
 

@@ -50,7 +50,7 @@ def daily_cost(calls: DataFrame, usd_per_1000_tokens: float = USD_PER_1000_TOKEN
 
 
 def retry_profile(calls: DataFrame) -> DataFrame:
-    """Per task and attempt number: how the calls ended, and the share of reviews resolved by then."""
+    """Per task and attempt: how the calls ended, and the share of reviews resolved by then."""
     log = [*REVIEW_KEY, "task"]
     usable, failed, attempt = F.col("usable"), F.col("failed"), F.col("attempt_no")
     outcomes = calls.select(
@@ -84,6 +84,7 @@ def retry_profile(calls: DataFrame) -> DataFrame:
     totals = {"resolved": "first_usable", "reviews": "first_calls"}
     return (
         running_totals(started, ["task"], "attempt_no", F.floor(attempt / 100_000), totals)
-        .select(*profile.columns, percent(F.col("resolved"), F.col("reviews")).alias("resolved_pct"))
+        .withColumn("resolved_pct", percent(F.col("resolved"), F.col("reviews")))
         .withColumn("attempt_no", attempt.cast("int"))
+        .select(*profile.columns, "resolved_pct")
     )

@@ -41,6 +41,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def distinct_words(text: Column) -> Column:
+    """The text's words, each once."""
+    return F.array_distinct(words(text))
+
+
 def has_word(text: Column) -> Column:
     """Whether the text holds a Unicode letter."""
     return text.rlike(r"\p{L}")

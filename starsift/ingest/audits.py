@@ -10,6 +10,7 @@ from starsift.functions.text import is_valid_translation
 from starsift.ingest.known import admit_by_id_or_name, fetch_times, stored_among
 from starsift.ingest.sightings import SIGHTING_ORDER, latest_sightings
 from starsift.operators.joins import keep_matching, lookup_side, union_all
+from starsift.operators.lineage import checkpoint
 from starsift.operators.ranking import last_per_key
 from starsift.sources.history import good_lines, parse_history
 from starsift.sources.legacy import decode_cells
@@ -54,6 +55,44 @@ def fetch_ledger(feed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def app_coverage(tracked: DataFrame, stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """Whether each tracked app is backfilled and in every run, and which untracked ones turn up."""
+    fetches = checkpoint(feed.select(*_FETCH_KEY).distinct())
+    run_count = fetches.agg(F.count_distinct("fetched_at")).scalar()
+    last_run = fetches.agg(F.max("fetched_at")).scalar()
+    evidence = union_all(
+        [
+            tracked.select("app_id", F.lit(True).alias("is_tracked")),
+            stored.select("app_id", "reviewed_at", F.lit(True).alias("is_stored")),
+            fetches,
+        ]
+    )
+    defect = (
+        F.when(F.count("is_tracked") == 0, "untracked")
+        .when(F.count("fetched_at") == 0, "never fetched")
+        .when(F.count("is_stored") == 0, "not backfilled")
+    )
+    is_behind = F.col("last_fetched_at") < last_run
+    return (
+        evidence.groupBy("app_id")
+        .agg(
+            defect.alias("defect"),
+            F.count("is_stored").alias("stored_rows"),
+            F.max("reviewed_at").alias("newest_stored_at"),
+            F.count("fetched_at").alias("runs"),
+            F.max("fetched_at").alias("last_fetched_at"),
+        )
+        .select(
+            "app_id",
+            F.coalesce("defect", F.when(is_behind, "behind").otherwise("current")).alias("status"),
+            "stored_rows",
+            "newest_stored_at",
+            (run_count - F.col("runs")).alias("missed_runs"),
+            "last_fetched_at",
+        )
+    )
+
+
 def vanished_reviews(feed: DataFrame) -> DataFrame:
     """Reviews missing from later fetches that reached back past them: probably deleted.
 
@@ -71,7 +110,8 @@ def vanished_reviews(feed: DataFrame) -> DataFrame:
         latest_sightings(feed.select(*REVIEW_KEY, *SIGHTING_ORDER, "score", "reviewed_at"))
         .join(fetches, _FETCH_KEY)
         .filter(F.col("later_reach") < F.col("reviewed_at"))
-        .select("app_id", "review_id", "score", "reviewed_at", F.col("fetched_at").alias("last_seen_at"))
+        .select("app_id", "review_id", "score", "reviewed_at", "fetched_at")
+        .withColumnRenamed("fetched_at", "last_seen_at")
     )
     missed = (F.col("fetched_at") > F.col("last_seen_at")) & (F.col("reach") < F.col("reviewed_at"))
     return (
@@ -109,7 +149,7 @@ def admission_losses(feed: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def reconcile(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """For the apps in a history export: the reviews that the store lacks, has extra or has stale."""
+    """For the apps in a history export: the reviews that the store lacks, has extra or stale."""
 
     def side(rows: DataFrame, order: str, name: str) -> DataFrame:
         compared = F.struct(

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from starsift.enrichment.enrich import enrich
 from starsift.enrichment.model import Model
 from starsift.functions.dates import time_literal
-from starsift.functions.labels import is_low_score
-from starsift.ingest.known import admit_by_id_or_name, fetch_times, unseen_reviews
+from starsift.ingest import known
 from starsift.ingest.sightings import as_reviews, latest_sightings
 from starsift.operators.lineage import checkpoint
 from starsift.sources.landed import in_locale
@@ -41,7 +40,7 @@ class Ingest:
         The append is all or nothing and the check covers the whole store, so running again, after
         a stop or not, adds nothing twice.
         """
-        unseen = unseen_reviews(self._own_rows(feed), self.store.read_as_written(), pick)
+        unseen = known.unseen_reviews(self._own_rows(feed), self.store.read_as_written(), pick)
         self.store.append(enrich(unseen, self.model))
         self.marker.stamp_latest_fetch(feed)
 
@@ -52,7 +51,7 @@ class Ingest:
         first fetch without one. When several are pending, up to `fetches_per_pass` of them share
         one scan of the store.
         """
-        fetches, done = fetch_times(feed), set(self.store.rows.batches())
+        fetches, done = known.fetch_times(feed), set(self.store.rows.batches())
         pending = [fetch for fetch in fetches if _batch_name(fetch) not in done]
         for group in batched(pending, fetches_per_pass):
             self._ingest_fetches(feed, group)
@@ -63,7 +62,7 @@ class Ingest:
     def _ingest_fetches(self, feed: DataFrame, fetches: Sequence[datetime]) -> None:
         times = [time_literal(fetch) for fetch in fetches]
         rows = self._own_rows(feed).filter(F.col("fetched_at").isin(times))
-        admitted = admit_by_id_or_name(rows, self.store.read_as_written(), fetches)
+        admitted = known.admit_by_id_or_name(rows, self.store.read_as_written(), fetches)
         # The sort gives later fetches greater storage ids. It reads its input twice, so the
         # replies are saved first.
         enriched = checkpoint(enrich(as_reviews(admitted), self.model))
@@ -79,9 +78,11 @@ class Ingest:
 
 
 def enrich_unseen_complaints(feed: DataFrame, stored: DataFrame, model: Model) -> DataFrame:
-    """Translate and label the fetched complaints that aren't stored, without storing anything."""
-    complaints = unseen_reviews(feed, stored).filter(is_low_score(F.col("score")))
-    return enrich(complaints.select("app_id", "review_id", "score", "content_original"), model)
+    """Translate and label the fetched complaints that aren't stored, leaving the store alone.
+
+    The replies are saved at once, so no use of the result pays for them again.
+    """
+    return checkpoint(enrich(known.unseen_complaints(feed, stored), model))
 
 
 def _batch_name(fetch: datetime) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from starsift.functions.dates import time_literal
+from starsift.functions.labels import is_low_score
 from starsift.functions.missing import encode_missing
 from starsift.ingest.sightings import as_reviews, latest_sightings
 from starsift.operators.joins import drop_matching, flag_matching, keep_matching
@@ -54,6 +55,12 @@ def unseen_reviews(
     return looked_up.filter(F.isnull("is_stored")).drop("is_stored")
 
 
+def unseen_complaints(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The score and text of the unseen reviews whose latest sighting has a low score."""
+    complaints = unseen_reviews(feed, stored).filter(is_low_score(F.col("score")))
+    return complaints.select("app_id", "review_id", "score", "content_original")
+
+
 def admit_by_id_or_name(
     feed: DataFrame, stored: DataFrame, fetches: Sequence[datetime]
 ) -> DataFrame:

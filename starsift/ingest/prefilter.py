@@ -1,7 +1,6 @@
 """A compact summary of the stored reviews that tells which fetched ones are surely new."""
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +33,7 @@ class KnownReviewFilter:
         self._save(_marks(stored, word_count))
 
     def add(self, reviews: DataFrame) -> None:
-        """Add newly stored reviews. Past its capacity the filter stays safe but alarms more often."""
+        """Add newly stored reviews. Past its capacity the filter stays safe but alarms more."""
         word_count = self._word_count()
         if word_count is None:
             self.build(reviews)
@@ -64,10 +63,11 @@ class KnownReviewFilter:
 
 def _place(word_count: int) -> tuple[Column, Column]:
     """A review's word, and the bits that it sets there."""
-    picks = F.xxhash64(F.lit("bits"), *REVIEW_KEY)
-    positions = [F.shiftright(picks, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_REVIEW)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast(LONG), position) for position in positions]
-    return F.pmod(F.xxhash64(*REVIEW_KEY), F.lit(word_count)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+    picks, one, bits = F.xxhash64(F.lit("bits"), *REVIEW_KEY), F.lit(1).cast(LONG), F.lit(0)
+    for number in range(BITS_PER_REVIEW):
+        position = F.shiftright(picks, 6 * number).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", one, position))
+    return F.pmod(F.xxhash64(*REVIEW_KEY), F.lit(word_count)), bits
 
 
 def _marks(reviews: DataFrame, word_count: int) -> DataFrame:

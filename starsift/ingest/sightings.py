@@ -45,7 +45,7 @@ def version_history(feed: DataFrame) -> DataFrame:
     """
     in_time = Window.partitionBy(*REVIEW_KEY).orderBy("fetched_at")
     values = F.struct(*VERSIONED_COLUMNS)
-    sightings = one_sighting_per_fetch(feed.select(*REVIEW_KEY, *SIGHTING_ORDER, *VERSIONED_COLUMNS))
+    sightings = one_sighting_per_fetch(feed)
     starts = sightings.withColumns(
         {
             "changed": ~values.eqNullSafe(F.lag(values).over(in_time)),

@@ -61,7 +61,7 @@ def repair_store(store: ReviewStore, model: Model) -> DataFrame:
 
 
 def distinct_rows(stored: DataFrame) -> DataFrame:
-    """One row for each set of rows that differ in `storage_id` only: the first, with its `copies`."""
+    """The first of each set of rows that differ in `storage_id` only, with its `copies`."""
     cells = [*REVIEW_KEY, *[c for c in stored.columns if c not in ("storage_id", *REVIEW_KEY)]]
     return (
         stored.groupBy(*cells)

@@ -21,7 +21,7 @@ MISMATCH_PROBABILITY = 0.2
 
 
 class Predictions(NamedTuple):
-    """A classifier's answers for the reviews it wasn't trained on, and how often they were right."""
+    """A classifier's answers for reviews it wasn't trained on, and how often they were right."""
 
     rows: DataFrame
     evaluation: DataFrame

@@ -42,12 +42,12 @@ def forecast_complaints(reviews: DataFrame, first_day: date, horizon_days: int =
         .groupBy("app_id", F.datediff(F.to_date("reviewed_at"), F.lit(first_day)).alias("day"))
         .count()
     )
-    in_view = day.between(-PATTERN_DAYS, horizon_days - 1)
+    in_view = F.when(day.between(-PATTERN_DAYS, horizon_days - 1), F.struct(day, count))
     apps = checkpoint(
         daily.groupBy("app_id")
         .agg(
             F.min(day).alias("first_seen"),
-            F.map_from_entries(F.collect_list(F.when(in_view, F.struct(day, count)))).alias("counts"),
+            F.map_from_entries(F.collect_list(in_view)).alias("counts"),
         )
         .filter(F.col("first_seen") < 0)
     )
@@ -77,11 +77,20 @@ def _shared_pattern(apps: DataFrame) -> Column:
     days = np.arange(min(totals, default=0), 0)
     if len(days) < 14:
         return F.lit(1.0)
-    weekdays = np.eye(7)[days % 7]
+    factors = np.column_stack([days, np.eye(7)[days % 7]])
     observed = np.log1p([totals.get(number, 0) for number in days])
-    growth, *effects = _robust_fit(np.column_stack([days, weekdays]), observed).tolist()
-    growth = min(max(growth, -MAX_DAILY_GROWTH), MAX_DAILY_GROWTH)
-    return F.exp(day * growth + F.lit(effects)[F.pmod(day, F.lit(7))])
+    fit = _robust_fit(factors, observed)
+    growth = float(np.clip(fit[0], -MAX_DAILY_GROWTH, MAX_DAILY_GROWTH))
+    weekdays = _pool_weekdays(fit[1:], observed - factors @ fit).tolist()
+    return F.exp(day * growth + F.lit(weekdays)[F.pmod(day, F.lit(7))])
+
+
+def _pool_weekdays(effects: np.ndarray, misses: np.ndarray) -> np.ndarray:
+    """Each weekday's lead over the typical one, faded out where noise could explain it."""
+    leads = effects - np.median(effects)
+    # About two standard errors of a weekday's mean, judged from the median miss.
+    noise = max(3 * np.median(np.abs(misses)) / np.sqrt(len(misses) / 7), 1e-9)
+    return leads**3 / (leads**2 + noise**2)
 
 
 def _robust_fit(factors: np.ndarray, observed: np.ndarray) -> np.ndarray:

@@ -37,7 +37,8 @@ def train_text_model(examples: DataFrame, classes: int, path: str) -> None:
 def apply_text_model(reviews: DataFrame, path: str) -> DataFrame:
     """Add the saved model's `probabilities`, one per class, which depend on the text alone."""
     scored = PipelineModel.load(path).transform(_with_terms(reviews))
-    return scored.select(*reviews.columns, vector_to_array(F.col("probability")).alias("probabilities"))
+    probabilities = vector_to_array(F.col("probability"))
+    return scored.select(*reviews.columns, probabilities.alias("probabilities"))
 
 
 def _with_terms(reviews: DataFrame) -> DataFrame:

@@ -35,39 +35,52 @@ class Themes(NamedTuple):
     against_topics: DataFrame
 
 
-def discover_themes(reviews: DataFrame, path: str, count: int = len(TOPICS), seed: int = 1) -> Themes:
-    """Learn `count` themes from the complaints' own texts and write the three tables under `path`."""
+def discover_themes(
+    reviews: DataFrame, path: str, theme_count: int = len(TOPICS), seed: int = 1
+) -> Themes:
+    """Learn themes from the complaints' own texts, and write the three tables under `path`."""
+    complaints = _complaint_words(reviews)
+    size = complaints.count()
+    vocabulary = _vocabulary(complaints, MAX_WORD_SHARE * size)
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    counted = vectorizer.transform(complaints)
+
+    share = min(1.0, max(1 / STEPS, MIN_BATCH_ROWS / max(size, 1)))
+    lda = LDA(k=theme_count, maxIter=STEPS, subsamplingRate=share, learningOffset=1, seed=seed)
+    model = lda.fit(counted.select("features").unionByName(_blank_document(reviews, vocabulary)))
+
+    rows = save_table(_theme_weights(model.transform(counted), theme_count), f"{path}/rows")
+    leading_words = _leading_words(model.describeTopics(LEADING_WORDS), vocabulary)
+    return Themes(
+        rows,
+        save_table(leading_words, f"{path}/leading_words"),
+        save_table(_against_topics(rows), f"{path}/against_topics"),
+    )
+
+
+def _complaint_words(reviews: DataFrame) -> DataFrame:
+    text = F.col("content_original")
     complaints = materialize(
-        reviews.filter(is_low_score(F.col("score")) & has_word(F.col("content_original"))).select(
+        reviews.filter(is_low_score(F.col("score")) & has_word(text)).select(
             "storage_id",
             known_topic(F.col("topic")).alias("stored_topic"),
-            words(F.col("content_original")).alias("words"),
+            words(text).alias("words"),
         )
     )
     cores = reviews.sparkSession.sparkContext.defaultParallelism
-    if len(complaints.inputFiles()) < cores:
-        complaints = complaints.repartition(cores, "storage_id")
-    size = complaints.count()
-    vocabulary = _vocabulary(complaints, MAX_WORD_SHARE * size)
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(complaints)
-    batch_share = min(1.0, max(1 / STEPS, MIN_BATCH_ROWS / max(size, 1)))
-    lda = LDA(k=count, maxIter=STEPS, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
-    model = lda.fit(counted.select("features").unionByName(_blank_document(reviews, vocabulary)))
+    fills_cores = len(complaints.inputFiles()) >= cores
+    return complaints if fills_cores else complaints.repartition(cores, "storage_id")
+
 
-    weights = F.col("theme_weights")
-    inferred = vector_to_array(F.col("topicDistribution"))
+def _theme_weights(inferred: DataFrame, theme_count: int) -> DataFrame:
+    weights, mixture = F.col("theme_weights"), vector_to_array(F.col("topicDistribution"))
     # A complaint with none of the vocabulary's words leans to no theme.
-    even = F.array_repeat(F.lit(1 / count), count)
-    weighted = (
-        model.transform(counted)
-        .withColumn("theme_weights", F.when(F.array_max(inferred) > 0, inferred).otherwise(even))
+    even = F.array_repeat(F.lit(1 / theme_count), theme_count)
+    return (
+        inferred.withColumn("theme_weights", mixture)
+        .withColumn("theme_weights", F.when(F.array_max(weights) > 0, weights).otherwise(even))
         .withColumn("theme_no", F.array_position(weights, F.array_max(weights)).cast("int"))
-    )
-    rows = save_table(weighted.select("storage_id", "stored_topic", "theme_no", weights), f"{path}/rows")
-    return Themes(
-        rows,
-        save_table(_leading_words(model.describeTopics(LEADING_WORDS), vocabulary), f"{path}/leading_words"),
-        save_table(_against_topics(rows), f"{path}/against_topics"),
+        .select("storage_id", "stored_topic", "theme_no", weights)
     )
 
 

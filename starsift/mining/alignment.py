@@ -1,0 +1,141 @@
+"""The array arithmetic that one task of the glossary job does on its shard or bucket.
+
+A link is a source word and an English word. The links that belong to one shard of sentences and
+one bucket travel between tasks as a single row, a parcel, which is far cheaper than a row each.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql.types import ArrayType
+
+from starsift.sources.schemas import DOUBLE, INT, TEXT, schema
+
+# About how many word pairs a task expands at a time.
+PAIRS_PER_STEP = 200_000
+
+# Weights this close to a source word's greatest count as tied with it.
+TIE_TOLERANCE = 1e-9
+
+LINK = schema(source_word=TEXT, english_word=TEXT, amount=DOUBLE)
+PARCEL = schema(shard=INT, bucket=INT, links=ArrayType(LINK))
+
+# A link to this stand-in English word carries the total of all its source word's links.
+_ANY_WORD = ""
+
+
+class Shard:
+    """A shard's sentences as flat arrays, in which each link is a single number."""
+
+    def __init__(self, sentences: pa.Table):
+        sources, targets = (sentences[side].combine_chunks() for side in ("sources", "targets"))
+        self._number = sentences["shard"][0]
+        self._source_at, self._source_words = _encode(sources.flatten())
+        english_at, english_words = _encode(targets.flatten())
+        self._english_at = english_at + 1
+        self._english_words = pa.concat_arrays([pa.array([_ANY_WORD]), english_words])
+        self._width = len(self._english_words)
+        # For each English word: how many source words its sentence has, where, and its copies.
+        sentence_at, lengths = _ints(targets.value_parent_indices()), _ints(sources.value_lengths())
+        self._fan_out = lengths[sentence_at]
+        self._first_source = (np.cumsum(lengths) - lengths)[sentence_at]
+        self._units = sentences["copies"].to_numpy()[sentence_at]
+
+    def share_out(self, sums: pa.Table, bucket_count: int) -> pa.Table:
+        """Parcels of what each link receives as English words split their unit among source words.
+
+        They split it by the weights that follow from the parcels in `sums`, or else evenly.
+        """
+        links, weights = self._known_links(sums) if sums.num_rows else self._even_links()
+        received = np.zeros(len(links))
+        for codes, owner, units in self._pairs():
+            link_at = links.get_indexer(codes)
+            claims = weights[link_at]
+            np.add.at(received, link_at, claims * (units / np.bincount(owner, claims))[owner])
+        return self._pack(links.to_numpy(), received, bucket_count)
+
+    def _known_links(self, sums: pa.Table) -> tuple[pd.Index, np.ndarray]:
+        weights = _weights(sums)
+        sources = _ints(pc.index_in(weights["source_word"], self._source_words))
+        targets = _ints(pc.index_in(weights["english_word"], self._english_words))
+        return pd.Index(sources * self._width + targets), weights["amount"].to_numpy()
+
+    def _even_links(self) -> tuple[pd.Index, np.ndarray]:
+        codes = pd.unique(np.concatenate([pd.unique(codes) for codes, *_ in self._pairs()]))
+        return pd.Index(codes), np.ones(len(codes))
+
+    def _pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For some English words at a time: their pairs' links, whose each is, and their units."""
+        cuts = np.flatnonzero(np.diff(np.cumsum(self._fan_out) // PAIRS_PER_STEP)) + 1
+        for part in np.split(np.arange(len(self._fan_out)), cuts):
+            fan_out = self._fan_out[part]
+            owner = np.repeat(np.arange(len(part)), fan_out)
+            shift = self._first_source[part] - (np.cumsum(fan_out) - fan_out)
+            sources = self._source_at[np.arange(len(owner)) + shift[owner]]
+            yield sources * self._width + self._english_at[part][owner], owner, self._units[part]
+
+    def _pack(self, codes: np.ndarray, received: np.ndarray, bucket_count: int) -> pa.Table:
+        """The links' amounts and the source words' totals, as one parcel per bucket."""
+        totals = np.bincount(codes // self._width, received)
+        amounts = np.concatenate([received, totals])
+        codes = np.concatenate([codes, np.arange(len(totals)) * self._width])
+        sources, targets = np.divmod(codes, self._width)
+        hashes = _hashes(self._source_words)[sources] * 31 + _hashes(self._english_words)[targets]
+        buckets = (hashes % bucket_count).astype(np.int32)
+
+        order = np.argsort(buckets)
+        filled, starts = np.unique(buckets[order], return_index=True)
+        cells = [self._source_words.take(sources[order]), self._english_words.take(targets[order])]
+        links = pa.StructArray.from_arrays([*cells, pa.array(amounts[order])], LINK.names)
+        parcels = pa.ListArray.from_arrays(np.append(starts, len(order)), links)
+        return pa.table([pa.repeat(self._number, len(filled)), filled, parcels], PARCEL.names)
+
+
+def add_up(bucket: pa.Table) -> pa.Table:
+    """The same parcels, with each link's amount replaced by its sum over all of them."""
+    sources, targets, amounts = _unpack(bucket).flatten()
+    english_at, english_words = _encode(targets)
+    link_at, _ = pd.factorize(_encode(sources)[0] * len(english_words) + english_at)
+    sums = pa.array(np.bincount(link_at, amounts)[link_at])
+    links = pa.StructArray.from_arrays([sources, targets, sums], LINK.names)
+    offsets = np.append(0, np.cumsum(_ints(pc.list_value_length(bucket["links"]))))
+    parcels = pa.ListArray.from_arrays(offsets, links)
+    return bucket.drop_columns("links").append_column("links", parcels)
+
+
+def front_runners(sums: pa.Table) -> pa.Table:
+    """The weights of those of a shard's links that could be their source word's best."""
+    links = _weights(sums)
+    weights = links["amount"].to_pandas()
+    tops = weights.groupby(_encode(links["source_word"].combine_chunks())[0]).transform("max")
+    return links.filter(pa.array(tops - weights <= TIE_TOLERANCE))
+
+
+def _weights(sums: pa.Table) -> pa.Table:
+    """A shard's real links, each with its amount as a share of its source word's total."""
+    table = pa.Table.from_struct_array(_unpack(sums))
+    is_total = pc.field("english_word") == _ANY_WORD
+    links, totals = table.filter(~is_total), table.filter(is_total)
+    total = totals["amount"].take(pc.index_in(links["source_word"], totals["source_word"]))
+    return links.drop_columns("amount").append_column("amount", pc.divide(links["amount"], total))
+
+
+def _unpack(parcels: pa.Table) -> pa.StructArray:
+    return parcels["links"].combine_chunks().flatten()
+
+
+def _encode(tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each token's position among the distinct tokens, and those in order of appearance."""
+    encoded = tokens.dictionary_encode()
+    return _ints(encoded.indices), encoded.dictionary
+
+
+def _hashes(tokens: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(tokens.to_numpy(zero_copy_only=False))
+
+
+def _ints(numbers) -> np.ndarray:
+    return np.asarray(numbers, dtype=np.int64)

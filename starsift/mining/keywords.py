@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import topic_counts
 from starsift.functions.numbers import percent, wide
-from starsift.functions.text import words
+from starsift.functions.text import distinct_words
 from starsift.operators.ranking import top_per_group
 from starsift.reports.lists import labelled
 from starsift.vocabulary import TOPICS
 
 
 def topic_keywords(reviews: DataFrame, limit: int = 25) -> DataFrame:
-    """Each topic's words, ranked by how much more of its reviews contain them than of the others."""
+    """Each topic's words, ranked by their share of its reviews minus that of all other topics'."""
     texts = labelled(reviews).filter(F.isnotnull("content_original"))
     per_topic = topic_counts(F.col("topic")).alias("per_topic")
     sizes = texts.agg(per_topic).first().per_topic
@@ -21,7 +21,7 @@ def topic_keywords(reviews: DataFrame, limit: int = 25) -> DataFrame:
     other_size = F.greatest(sum(sizes) - size, F.lit(1))
     other_count = sum(F.col("per_topic")[n] for n in range(len(TOPICS))) - count
     scored = (
-        texts.select("topic", F.explode(F.array_distinct(words(F.col("content_original")))).alias("word"))
+        texts.select("topic", F.explode(distinct_words(F.col("content_original"))).alias("word"))
         .groupBy("word")
         .agg(per_topic)
         .select("*", F.posexplode("per_topic").alias("position", "review_count"))

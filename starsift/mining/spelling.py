@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.text import words
+from starsift.functions.text import distinct_words
 from starsift.operators.lineage import checkpoint
 
 # Patterns longer than this are shuffled as digests, since a word has two for every letter.
@@ -16,7 +16,7 @@ def variant_groups(reviews: DataFrame, min_length: int = 4) -> DataFrame:
     A word only gets a parent that more reviews contain, so links never form a cycle.
     """
     vocabulary = checkpoint(
-        reviews.select(F.explode(F.array_distinct(words(F.col("content_original")))).alias("word"))
+        reviews.select(F.explode(distinct_words(F.col("content_original"))).alias("word"))
         .filter(F.length("word") >= min_length)
         .groupBy("word")
         .agg(F.count("*").alias("review_count"))

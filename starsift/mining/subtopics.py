@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.labels import is_known_topic, is_low_score
+from starsift.functions.labels import is_known_topic
 from starsift.functions.numbers import percent
 from starsift.functions.text import phrase, word_runs, words
 from starsift.operators.joins import lookup_side
@@ -19,8 +19,8 @@ MIN_THEME_SHARE = 0.01
 MIN_THEME_REVIEWS = 3
 
 
-def leftover_themes(reviews: DataFrame, max_themes: int = 50) -> DataFrame:
-    """Give each complaint under Others, or under an unrecognised topic, a named theme if it has one.
+def leftover_themes(reviews: DataFrame) -> DataFrame:
+    """Give each complaint under Others, or an unrecognised topic, a named theme if it has one.
 
     A theme is anchored by a word that is typical of these complaints and rare under the named
     topics. A complaint goes to the anchor that it mentions first, since people name their subject
@@ -29,7 +29,7 @@ def leftover_themes(reviews: DataFrame, max_themes: int = 50) -> DataFrame:
     is one. Complaints without a theme get nulls.
     """
     topic = F.col("topic")
-    complaints = reviews.filter(is_low_score(F.col("score")) & topic.isNotNull()).select(
+    complaints = reviews.filter(topic.isNotNull()).select(
         "storage_id",
         "app_id",
         topic.alias("stored_topic"),
@@ -40,13 +40,15 @@ def leftover_themes(reviews: DataFrame, max_themes: int = 50) -> DataFrame:
     min_reviews = max(MIN_THEME_REVIEWS, MIN_THEME_SHARE * sizes.leftover)
     leftovers = materialize(complaints.filter("is_leftover"))
     candidates = _typical_words(complaints, sizes.leftover / max(sizes.named, 1), min_reviews)
-    anchors = _anchors(leftovers, candidates, min_reviews, max_themes)
-    themed = leftovers.withColumn("anchor", _first_of(anchors))
-    return themed.join(lookup_side(_describe(themed)), "anchor", "left").select(
+    anchors = _anchors(leftovers, candidates, min_reviews)
+
+    first_anchor = F.get(F.filter("words", lambda word: word.isin(anchors)), 0)
+    themed = leftovers.withColumn("anchor_word", first_anchor)
+    return themed.join(lookup_side(_describe(themed)), "anchor_word", "left").select(
         "storage_id",
         "app_id",
         "stored_topic",
-        F.col("anchor").alias("anchor_word"),
+        "anchor_word",
         "theme_name",
         "theme_reviews",
         percent(F.col("theme_reviews"), F.lit(sizes.leftover)).alias("theme_share_pct"),
@@ -69,45 +71,37 @@ def _typical_words(complaints: DataFrame, size_ratio: float, min_reviews: float)
     )
 
 
-def _anchors(leftovers: DataFrame, candidates: DataFrame, min_reviews: float, limit: int) -> list[str]:
-    """The candidates that enough complaints mention before any other."""
+def _anchors(leftovers: DataFrame, candidates: DataFrame, min_reviews: float) -> list[str]:
+    """The candidates that enough complaints mention first: at most `1 / MIN_THEME_SHARE` words."""
     winners = (
         leftovers.select("storage_id", F.posexplode("words").alias("place", "word"))
         .join(lookup_side(candidates), "word")
         .groupBy("storage_id")
-        .agg(F.min_by("word", "place").alias("anchor"))
-        .groupBy("anchor")
+        .agg(F.min_by("word", "place").alias("word"))
+        .groupBy("word")
         .count()
         .filter(F.col("count") >= min_reviews)
     )
-    return [row.anchor for row in winners.orderBy(F.desc("count"), "anchor").take(limit)]
-
-
-def _first_of(anchors: list[str]) -> Column:
-    return F.get(F.filter("words", lambda word: word.isin(anchors)), 0)
+    return [row.word for row in winners.collect()]
 
 
 def _describe(themed: DataFrame) -> DataFrame:
     """Each anchor's theme name and size."""
-    members = themed.filter(F.isnotnull("anchor"))
-    pairs = F.explode(F.array_distinct(word_runs(F.col("words"), 2)))
+    anchor, size = F.col("anchor_word"), F.col("theme_reviews")
+    members = themed.filter(anchor.isNotNull())
     commonest_pairs = (
-        members.select("anchor", pairs.alias("run"))
-        .select("anchor", phrase(F.col("run"), 2).alias("pair"))
-        .filter(F.array_contains(F.split("pair", " "), F.col("anchor")))
-        .groupBy("anchor", "pair")
+        members.withColumn("run", F.explode(F.array_distinct(word_runs(F.col("words"), 2))))
+        .withColumn("pair", phrase(F.col("run"), 2))
+        .filter(F.array_contains(F.split("pair", " "), anchor))
+        .groupBy(anchor, "pair")
         .count()
-        .groupBy("anchor")
+        .groupBy(anchor)
         .agg(F.max(F.struct("count", "pair")).alias("best"))
     )
-    size = F.col("theme_reviews")
+    name = F.when(F.col("best.count") * 2 > size, F.col("best.pair")).otherwise(anchor)
     return (
-        members.groupBy("anchor")
+        members.groupBy(anchor)
         .agg(F.count("*").alias("theme_reviews"))
-        .join(commonest_pairs, "anchor", "left")
-        .select(
-            "anchor",
-            F.when(F.col("best.count") * 2 > size, F.col("best.pair")).otherwise(F.col("anchor")).alias("theme_name"),
-            size,
-        )
+        .join(commonest_pairs, "anchor_word", "left")
+        .select(anchor, name.alias("theme_name"), size)
     )

@@ -38,4 +38,8 @@ def sql_statements() -> dict[str, str]:
 
 def _sql_files(folder: str) -> dict[str, str]:
     entries = sorted((resources.files(__package__) / folder).iterdir(), key=str)
-    return {e.name.removesuffix(".sql"): e.read_text("utf-8") for e in entries if e.name.endswith(".sql")}
+    return {
+        entry.name.removesuffix(".sql"): entry.read_text("utf-8")
+        for entry in entries
+        if entry.name.endswith(".sql")
+    }

@@ -35,7 +35,8 @@ def dashboard_review_rows(
 def score_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each app's average rating, number of reviews and downloads."""
     data = DataFolder(spark, data_dir)
-    return listings.with_downloads(sections.score_cards(tally(data.reviews())), data.home_listings())
+    cards = sections.score_cards(tally(data.reviews()))
+    return listings.with_downloads(cards, data.home_listings())
 
 
 def rating_trend_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ WITH attempts AS (
     FROM (SELECT DISTINCT * FROM model_calls)
 ),
 marked AS (
-    SELECT *, min(attempt) FILTER (is_usable) OVER (PARTITION BY app_id, review_id, task) AS resolved_at
+    SELECT *, min(attempt) FILTER (is_usable) OVER (PARTITION BY app_id, review_id, task)
+               AS resolved_at
     FROM attempts
 ),
 profile AS (

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.enrichment import enrich, prompts, usage
-from starsift.ingest.known import unseen_reviews
+from starsift.enrichment import enrich, prompts, reuse, usage
+from starsift.ingest.known import unseen_complaints, unseen_reviews
 from starsift.ingest.sightings import latest_complaints
 from starsift.operators.lineage import work_folder
 from starsift.plans.workspace import recorded_model
@@ -14,15 +14,22 @@ from starsift.sources.landed import DataFolder
 def translate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate every fetched complaint, with retries, a format check and a repair pass."""
     data = DataFolder(spark, data_dir)
-    translated = enrich.translate(latest_complaints(data.table("review_feed")), recorded_model(data))
-    return translated.select("app_id", "review_id", "content_english", "calls", "repaired", "is_valid")
+    rows = enrich.translate(latest_complaints(data.table("review_feed")), recorded_model(data))
+    return rows.select("app_id", "review_id", "content_english", "calls", "repaired", "is_valid")
 
 
 def classify_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every fetched complaint a topic, with retries and a fallback."""
     data = DataFolder(spark, data_dir)
-    classified = enrich.classify(latest_complaints(data.table("review_feed")), recorded_model(data))
-    return classified.select("app_id", "review_id", "raw_reply", "topic", "calls")
+    rows = enrich.classify(latest_complaints(data.table("review_feed")), recorded_model(data))
+    return rows.select("app_id", "review_id", "raw_reply", "topic", "calls")
+
+
+def reuse_stored_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich unseen complaints, asking the model only about texts that the store can't answer."""
+    data = DataFolder(spark, data_dir)
+    complaints = unseen_complaints(data.home_feed(), data.reviews())
+    return reuse.enrich_reusing(complaints, data.reviews(), recorded_model(data))
 
 
 def model_request_files(spark: SparkSession, data_dir: str) -> DataFrame:

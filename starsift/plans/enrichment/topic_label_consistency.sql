@@ -1,6 +1,5 @@
 WITH keyed AS (
-    SELECT topic, topic_no,
-           trim(regexp_replace(lower(review_text), '[\t-\r\x{85}\pZ]+', ' ', 'g'), ' ') AS text_key
+    SELECT topic, topic_no, $text_key AS text_key
     FROM ($reviews) WHERE review_text IS NOT NULL AND topic_no IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY app_id, review_id ORDER BY storage_id DESC) = 1
 ),

@@ -4,7 +4,8 @@ records AS (
     FROM review_feed
 ),
 looked_up AS (
-    SELECT *, (app_id, review_id, name) IN (SELECT (app_id, review_id, name) FROM stored) AS is_matched,
+    SELECT *, (app_id, review_id, name) IN (SELECT (app_id, review_id, name) FROM stored)
+               AS is_matched,
            (app_id, review_id) IN (SELECT (app_id, review_id) FROM stored) AS id_stored
     FROM records
 ),

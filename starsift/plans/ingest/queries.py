@@ -55,8 +55,8 @@ def catch_up_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the feed as a stream, appending unseen reviews as first sighted, and return them."""
     data = DataFolder(spark, data_dir)
-    ingest = working_ingest(data)
-    follow_feed(ingest, data.stream("review_feed"), work_folder(spark, "progress")).awaitTermination()
+    ingest, progress = working_ingest(data), work_folder(spark, "progress")
+    follow_feed(ingest, data.stream("review_feed"), progress).awaitTermination()
     return _appended(ingest.store)
 
 
@@ -83,7 +83,7 @@ def known_review_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_sentinel_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export each fetched review's latest version as a legacy document, and return the documents."""
+    """Export each fetched review's latest version as a legacy document, and return those."""
     path = work_folder(spark, "documents")
     export_documents(latest_sightings(as_reviews(DataFolder(spark, data_dir).home_feed())), path)
     return read_exported_documents(spark, path)

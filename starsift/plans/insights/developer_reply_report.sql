@@ -1,5 +1,6 @@
 SELECT app_id, last_day(review_date) AS bucket, sentiment, count(*) AS review_count,
-       count(reply_content) AS answered_count, 100 * count(reply_content) / count(*) AS answered_pct,
+       count(reply_content) AS answered_count,
+       100 * count(reply_content) / count(*) AS answered_pct,
        count(delay) AS timed_count, quantile_cont(delay, 0.5) AS median_delay_seconds,
        max(delay) AS max_delay_seconds
 FROM (

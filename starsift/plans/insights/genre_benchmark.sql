@@ -9,7 +9,8 @@ months AS (
 SELECT app_id, bucket, genre, review_count, stars / review_count AS avg_score,
        (sum(stars) OVER peers - stars) / nullif(sum(review_count) OVER peers - review_count, 0)
            AS peer_avg_score,
-       rank() OVER (PARTITION BY genre, bucket ORDER BY stars / review_count DESC)::INTEGER AS genre_rank,
+       rank() OVER (PARTITION BY genre, bucket ORDER BY stars / review_count DESC)::INTEGER
+           AS genre_rank,
        (count(*) OVER peers)::INTEGER AS genre_apps
 FROM months JOIN genres USING (app_id)
 WINDOW peers AS (PARTITION BY genre, bucket)

@@ -4,7 +4,8 @@ WITH snapshots AS (
 ),
 figures AS (
     SELECT listing_id, s.app_id, fetched_at, s.score AS listed_score,
-           CASE WHEN regexp_full_match(digits, '[0-9]{1,18}') THEN digits::BIGINT END AS min_installs,
+           CASE WHEN regexp_full_match(digits, '[0-9]{1,18}') THEN digits::BIGINT END
+               AS min_installs,
            count(storage_id) AS reviews_so_far, avg(r.score) AS review_rating
     FROM snapshots AS s
     LEFT JOIN review_store AS r ON r.app_id = s.app_id AND reviewed_at <= fetched_at

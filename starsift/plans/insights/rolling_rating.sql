@@ -17,4 +17,5 @@ figures AS (
 )
 SELECT f.*, earlier.recent_rating AS rating_30_days_ago
 FROM figures AS f
-LEFT JOIN figures AS earlier ON earlier.app_id = f.app_id AND earlier.review_date = f.review_date - 30
+LEFT JOIN figures AS earlier
+    ON earlier.app_id = f.app_id AND earlier.review_date = f.review_date - 30

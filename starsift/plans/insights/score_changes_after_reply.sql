@@ -1,10 +1,12 @@
 WITH sightings AS (
     SELECT *, max(fetched_at) OVER (PARTITION BY app_id, review_id) AS last_fetch
     FROM review_feed WHERE score IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY app_id, review_id, fetched_at ORDER BY record_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY app_id, review_id, fetched_at ORDER BY record_id DESC) = 1
 ),
 reviews AS (
-    SELECT app_id, arg_min(score, fetched_at) AS first_score, arg_max(score, fetched_at) AS last_score,
+    SELECT app_id, arg_min(score, fetched_at) AS first_score,
+           arg_max(score, fetched_at) AS last_score,
            bool_or(reply_content IS NOT NULL AND fetched_at < last_fetch) AS answered
     FROM sightings GROUP BY app_id, review_id HAVING count(*) >= 2
 )

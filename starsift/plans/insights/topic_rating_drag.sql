@@ -8,6 +8,7 @@ figures AS (
     JOIN scored AS s USING (app_id) GROUP BY ALL
 )
 SELECT * EXCLUDE (topic_no),
-       row_number() OVER (PARTITION BY app_id ORDER BY rating_without DESC NULLS LAST, topic_no)::INTEGER
-           AS drag_rank
+       row_number() OVER (
+           PARTITION BY app_id ORDER BY rating_without DESC NULLS LAST, topic_no
+       )::INTEGER AS drag_rank
 FROM figures

@@ -14,7 +14,8 @@ counted AS (
     GROUP BY app_id, bucket, topic
 )
 SELECT app_id, bucket, topic, review_count,
-       100 * review_count / nullif(sum(review_count) OVER (PARTITION BY app_id, bucket), 0) AS share_pct,
+       100 * review_count / nullif(sum(review_count) OVER (PARTITION BY app_id, bucket), 0)
+           AS share_pct,
        CASE WHEN previous IS NULL OR previous = review_count THEN 0
             ELSE 100 * (review_count / previous - 1) END AS count_growth
 FROM counted

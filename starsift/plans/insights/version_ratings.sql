@@ -6,7 +6,8 @@ WITH versioned AS (
 versions AS (
     SELECT app_id, app_version, count(*) AS review_count, count(*) FILTER (score <= 3) AS low_count,
            avg(score) AS avg_score, min(reviewed_at) AS first_review_at,
-           first(topic ORDER BY topic_rows DESC, topic_no) FILTER (topic_no IS NOT NULL) AS top_topic
+           first(topic ORDER BY topic_rows DESC, topic_no) FILTER (topic_no IS NOT NULL)
+               AS top_topic
     FROM versioned GROUP BY ALL
 )
 SELECT app_id, app_version, (row_number() OVER releases)::INTEGER AS version_no,

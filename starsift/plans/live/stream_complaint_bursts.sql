@@ -8,7 +8,8 @@ gaps AS (
     FROM complaints
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY app_id, topic ORDER BY reviewed_at) AS burst
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY app_id, topic ORDER BY reviewed_at)
+               AS burst
     FROM gaps
 )
 SELECT app_id, topic, min(reviewed_at) AS started_at, max(reviewed_at) AS ended_at,

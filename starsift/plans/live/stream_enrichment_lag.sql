@@ -1,5 +1,6 @@
 WITH queued AS (
-    SELECT app_id, review_id, min(fetched_at) AS queued_at FROM review_feed WHERE score <= 3 GROUP BY ALL
+    SELECT app_id, review_id, min(fetched_at) AS queued_at
+    FROM review_feed WHERE score <= 3 GROUP BY ALL
 ),
 answered AS (
     SELECT q.*, min(called_at) FILTER (task = 'translate') AS translated_at,
@@ -11,5 +12,6 @@ answered AS (
     GROUP BY ALL
 )
 SELECT *, CASE WHEN translated_at IS NOT NULL AND labelled_at IS NOT NULL
-               THEN date_sub('second', queued_at, greatest(translated_at, labelled_at)) END AS lag_seconds
+               THEN date_sub('second', queued_at, greatest(translated_at, labelled_at)) END
+                   AS lag_seconds
 FROM answered

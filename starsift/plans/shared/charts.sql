@@ -7,7 +7,8 @@ FROM (
     SELECT *, [CASE WHEN previous IS NULL OR figures[i] = previous[i] THEN 0
                     ELSE 100 * (figures[i] / previous[i] - 1) END FOR i IN range(1, 6)] AS growths
     FROM (
-        SELECT *, [avg_score, review_count, positive_count, neutral_count, negative_count] AS figures,
+        SELECT *, [avg_score, review_count, positive_count, neutral_count, negative_count]
+                   AS figures,
                lag(figures) OVER (PARTITION BY series, report_period ORDER BY bucket) AS previous
         FROM ($buckets)
     )

@@ -19,7 +19,8 @@ repair_pass AS (
                AS last_reply
     FROM (
         SELECT * FROM repair_asks
-        QUALIFY ask <= min(ask) FILTER (failures = 5 OR regexp_full_match(reply, $valid_translation))
+        QUALIFY ask <= min(ask)
+            FILTER (failures = 5 OR regexp_full_match(reply, $valid_translation))
                        OVER (PARTITION BY app_id, review_id)
     )
     GROUP BY ALL

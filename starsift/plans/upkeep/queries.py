@@ -17,7 +17,8 @@ def enrich_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     store = working_store(data)
     upkeep.enrich_backlog(store, recorded_model(data))
-    return store.read_patched().select("storage_id", "app_id", "review_id", "score", *ENRICHMENT_COLUMNS)
+    patched = store.read_patched()
+    return patched.select("storage_id", "app_id", "review_id", "score", *ENRICHMENT_COLUMNS)
 
 
 def repair_stored_translations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +82,9 @@ def fetch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def vanished_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the reviews that later fetches should have shown but didn't."""
     return audits.vanished_reviews(DataFolder(spark, data_dir).home_feed())
+
+
+def tracked_app_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which tracked apps lack a backfill or miss runs, and which apps aren't tracked."""
+    data = DataFolder(spark, data_dir)
+    return audits.app_coverage(data.table("tracked_apps"), data.reviews(), data.home_feed())

@@ -1,6 +1,7 @@
 WITH sightings AS (
     SELECT *, (user_name, content, score, reply_content) AS state FROM review_feed
-    QUALIFY row_number() OVER (PARTITION BY app_id, review_id, fetched_at ORDER BY record_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY app_id, review_id, fetched_at ORDER BY record_id DESC) = 1
 ),
 changes AS (
     SELECT *, state IS DISTINCT FROM lag(state)

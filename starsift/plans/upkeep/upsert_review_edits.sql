@@ -18,7 +18,10 @@ fetched AS (
 merged AS (
     SELECT *, result.content_original IS NOT DISTINCT FROM held.content_original
               AND result.score <= 3 AS still_applies
-    FROM (SELECT *, coalesce(seen, held) AS result FROM stored FULL JOIN fetched USING (app_id, review_id))
+    FROM (
+        SELECT *, coalesce(seen, held) AS result
+        FROM stored FULL JOIN fetched USING (app_id, review_id)
+    )
 )
 SELECT app_id, review_id, result.*,
        CASE WHEN still_applies THEN content_english END AS content_english,

@@ -1,4 +1,6 @@
-WITH fetches AS (SELECT app_id, fetched_at, min(reviewed_at) AS reach FROM ($home_feed) GROUP BY ALL),
+WITH fetches AS (
+    SELECT app_id, fetched_at, min(reviewed_at) AS reach FROM ($home_feed) GROUP BY ALL
+),
 last_seen AS (
     SELECT * FROM ($home_feed)
     QUALIFY row_number() OVER (

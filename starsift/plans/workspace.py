@@ -15,7 +15,8 @@ def working_store(data: DataFolder) -> ReviewStore:
 
 def working_marker(data: DataFolder) -> RefreshMarker:
     """A new marker that starts out as the folder's."""
-    return RefreshMarker(data.spark, work_folder(data.spark, "marker"), data.table("refresh_marker"))
+    path = work_folder(data.spark, "marker")
+    return RefreshMarker(data.spark, path, initial=data.table("refresh_marker"))
 
 
 def recorded_model(data: DataFolder) -> RecordedModel:

@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.reports.tallies import dated
-from starsift.sources.schemas import BYTES, LONG, TEXT, schema
 from starsift.vocabulary import ALL
 
 # A sketch keeps about the 2**14 least name hashes: exact up to that many names, and beyond it a
 # standard error of 0.8%.
 SKETCH_SIZE_LOG2 = 14
 
-NAME_SUMMARY = schema(app_id=TEXT, review_month=TEXT, review_count=LONG, names=BYTES)
-
 
 def summarize_names(reviews: DataFrame) -> DataFrame:
     """Per app and month, the number of signed reviews and a theta sketch of their names."""

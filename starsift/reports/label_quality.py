@@ -15,7 +15,7 @@ CALLS_PER_REVIEW = 2
 
 
 def unrecognized_topics(reviews: DataFrame) -> DataFrame:
-    """The raw replies stored as topics, which no topic table shows, and what each may have meant."""
+    """The raw replies stored as topics, which no topic table shows, and what each may mean."""
     with_topic = reviews.filter(F.isnotnull("topic"))
     all_topics = with_topic.agg(F.count("*")).scalar()
     return (

@@ -103,7 +103,7 @@ def listed_versus_reviews(listings: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def genre_benchmark(reviews: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each app's monthly rating, its rank within its genre, and the rating of the genre's others."""
+    """Each app's monthly rating, its rank within its genre, and the rating of its peers."""
     genres = latest_listings(listings.filter(F.isnotnull("genre")), "genre")
     scored = tally(dated(reviews).filter(F.isnotnull("score")))
     months = roll_up(scored, "app_id", F.last_day("review_date").alias("bucket"))

@@ -62,7 +62,8 @@ def review_rows(
 
     `sentiment` and `topic` narrow the list to one label each.
     """
-    rows = in_report_range(reviews, start, end).withColumn("sentiment", label_sentiment(F.col("score")))
+    rows = in_report_range(reviews, start, end)
+    rows = rows.withColumn("sentiment", label_sentiment(F.col("score")))
     for column, label in (("sentiment", sentiment), ("topic", topic)):
         if label is not None:
             rows = rows.filter(F.col(column) == label)
@@ -74,7 +75,8 @@ def newest_reviews(reviews: DataFrame, limit: int = FETCH_SIZE) -> DataFrame:
     """Each app's newest reviews; a small `limit` gives a preview of the store."""
     shown = ["storage_id", "review_id", "reviewed_at", "score"]
     rows = reviews.select("app_id", *shown, F.col("content_original").alias("review_text"))
-    return newest_per_group(rows, ["app_id"], limit).select("app_id", "row_no", *shown, "review_text")
+    newest = newest_per_group(rows, ["app_id"], limit)
+    return newest.select("app_id", "row_no", *shown, "review_text")
 
 
 def topic_tables(
@@ -108,7 +110,8 @@ def topic_tables(
     )
 
     cell = [*DAY_KEY, "topic"]
-    depths = days.groupBy(*cell).agg(F.max(F.col("shown_rows") - F.col("rows_above")).alias("depth"))
+    rows_left = F.col("shown_rows") - F.col("rows_above")
+    depths = days.groupBy(*cell).agg(F.max(rows_left).alias("depth"))
     candidates = with_days(reviews).join(lookup_side(depths), cell)
     return (
         top_per_group(candidates, cell, newest_first(), F.col("depth"))
@@ -156,8 +159,7 @@ def most_helpful(reviews: DataFrame, limit: int = 10) -> DataFrame:
     totals = complaints.groupBy(*APP_TOPIC).agg(F.sum("votes").alias("all_votes"))
     order = [F.desc("votes"), F.desc_nulls_last("reviewed_at"), F.asc("review_id")]
     share = percent(F.col("votes"), F.col("all_votes")).alias("vote_share_pct")
-    return (
-        top_per_group(complaints, APP_TOPIC, order, limit)
-        .join(totals, APP_TOPIC)
-        .select(*APP_TOPIC, "row_no", "review_id", "votes", share, "score", "reviewed_at", "review_text")
+    leaders = top_per_group(complaints, APP_TOPIC, order, limit).join(totals, APP_TOPIC)
+    return leaders.select(
+        *APP_TOPIC, "row_no", "review_id", "votes", share, "score", "reviewed_at", "review_text"
     )

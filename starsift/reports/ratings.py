@@ -16,7 +16,12 @@ from starsift.reports.tallies import dated, roll_up, tally
 from starsift.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, schema
 
 RATING_SEGMENT = schema(
-    app_id=TEXT, segment_no=INT, first_date=DATE, last_date=DATE, review_count=LONG, avg_score=DOUBLE
+    app_id=TEXT,
+    segment_no=INT,
+    first_date=DATE,
+    last_date=DATE,
+    review_count=LONG,
+    avg_score=DOUBLE,
 )
 
 
@@ -30,7 +35,8 @@ def rolling_rating(reviews: DataFrame, days: int = 30) -> DataFrame:
     figures = []
     for name, span in spans.items():
         count, total = F.sum("scored_count").over(span), F.sum("score_sum").over(span)
-        figures += [count.alias(f"{name}_count"), F.try_divide(total, count).alias(f"{name}_rating")]
+        figures.append(count.alias(f"{name}_count"))
+        figures.append(F.try_divide(total, count).alias(f"{name}_rating"))
     return (
         calendar(_scored_tallies(reviews), F.lit("day"))
         .withColumnRenamed("bucket", "review_date")
@@ -52,7 +58,8 @@ def version_ratings(reviews: DataFrame) -> DataFrame:
             leading_topic(topic_counts(F.col("topic"))).alias("top_topic"),
         )
     )
-    releases = Window.partitionBy("app_id").orderBy(version_order(F.col("app_version")), "app_version")
+    version = F.col("app_version")
+    releases = Window.partitionBy("app_id").orderBy(version_order(version), version)
     key, figures = versions.columns[:2], versions.columns[2:]
     return versions.select(
         *key,

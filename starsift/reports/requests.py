@@ -60,7 +60,8 @@ def score_cards(requests: DataFrame, reviews: DataFrame) -> DataFrame:
 def rating_trends(requests: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every request's rating chart, in its own period."""
     covered = covered_days(requests, reviews)
-    return sections.rating_trend(covered, F.col("report_period"), _PER_REQUEST).drop("report_period")
+    trend = sections.rating_trend(covered, F.col("report_period"), _PER_REQUEST)
+    return trend.drop("report_period")
 
 
 def sentiment_trends(requests: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ DAY_KEY = ["app_id", "review_date", "closing_day"]
 
 def with_days(reviews: DataFrame) -> DataFrame:
     """Add each review's `review_date` and `closing_day`."""
-    moment = F.col("reviewed_at")
-    return reviews.withColumns({"review_date": F.to_date(moment), "closing_day": closing_day(moment)})
+    time = F.col("reviewed_at")
+    return reviews.withColumns({"review_date": F.to_date(time), "closing_day": closing_day(time)})
 
 
 def rating_tallies(score: Column) -> dict[str, Column]:

@@ -14,7 +14,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Return a session; without `master`, spark-submit or the Spark defaults choose the cluster."""
     builder = SparkSession.builder.appName("starsift").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -54,7 +54,7 @@ def _with_json_fields(lines: DataFrame) -> DataFrame:
     as a list with an end mark after it: only a line that is exactly one value leaves that second.
     """
     end_mark = F.xxhash64("payload")
-    listed = F.concat(F.lit("["), "payload", F.lit(',{"endMark":'), end_mark.cast(TEXT), F.lit("}]"))
+    listed = F.concat(F.lit("["), "payload", F.lit(',{"endMark":'), end_mark, F.lit("}]"))
     fields = schema(**dict.fromkeys([*EXPORT_FIELDS, "endMark"], VariantType()))
     # Filters can't be pushed through a generator, where they would parse the line once per field.
     values = F.explode(F.array(F.from_json(listed, ArrayType(fields), _STRICT_JSON)))

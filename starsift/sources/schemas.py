@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TEXT, FLAG, BYTES = T.StringType(), T.BooleanType(), T.BinaryType()
+TEXT, FLAG = T.StringType(), T.BooleanType()
 INT, LONG, DOUBLE = T.IntegerType(), T.LongType(), T.DoubleType()
 DATE, TIME = T.DateType(), T.TimestampNTZType()
 

@@ -83,8 +83,8 @@ class ReviewStore:
         self.patches.merge(enriched)
 
     def _with_patches(self, how: str) -> DataFrame:
-        patch = F.col("patch")
-        patches = self.patches.read().select("storage_id", F.struct(*ENRICHMENT_COLUMNS).alias("patch"))
+        patch, packed = F.col("patch"), F.struct(*ENRICHMENT_COLUMNS).alias("patch")
+        patches = self.patches.read().select("storage_id", packed)
         current = {
             name: F.when(patch.isNotNull(), patch[name]).otherwise(F.col(name))
             for name in ENRICHMENT_COLUMNS

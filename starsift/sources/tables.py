@@ -152,7 +152,7 @@ class KeyedTable:
         self._write(rows, "full")
 
     def merge(self, rows: DataFrame, remove_if: Column | None = None) -> None:
-        """Insert or update rows, one per key, and delete the keys of those that meet `remove_if`."""
+        """Insert or update rows, one per key, and delete those that meet `remove_if`."""
         removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
         self._write(rows.withColumn("removed", removed), "changes")
         if len(self._live_batches()[1]) >= self._max_pending:

@@ -26,7 +26,12 @@ _HEALTH_WINDOW = schema(
 
 _REPLY = schema(app_id=TEXT, review_id=TEXT, task=TEXT, called_at=TIME)
 REVIEW_LAG = schema(
-    app_id=TEXT, review_id=TEXT, queued_at=TIME, translated_at=TIME, labelled_at=TIME, lag_seconds=LONG
+    app_id=TEXT,
+    review_id=TEXT,
+    queued_at=TIME,
+    translated_at=TIME,
+    labelled_at=TIME,
+    lag_seconds=LONG,
 )
 
 
@@ -131,7 +136,10 @@ class EnrichmentLag(LiveTable):
         self._reviews.merge(
             union_all([queued, timely])
             .groupBy(*REVIEW_KEY, "queued_at")
-            .agg(first_reply(TRANSLATE).alias("translated_at"), first_reply(TOPIC).alias("labelled_at"))
+            .agg(
+                first_reply(TRANSLATE).alias("translated_at"),
+                first_reply(TOPIC).alias("labelled_at"),
+            )
             .withColumn("lag_seconds", lag)
         )
 

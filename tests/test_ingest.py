@@ -201,4 +201,5 @@ def test_prefilter_lists_each_fetched_review_once(spark, data):
     fetched = "SELECT app_id, review_id, count(DISTINCT record_id) FROM review_feed GROUP BY ALL"
     assert rows_of(screened.drop("maybe_known")) == sorted(run_sql(data.path, fetched).fetchall())
     surely_new = screened.filter(~F.col("maybe_known"))
-    assert surely_new.count() > 0 and surely_new.join(data.reviews(), ["app_id", "review_id"]).isEmpty()
+    assert surely_new.count() > 0
+    assert surely_new.join(data.reviews(), ["app_id", "review_id"]).isEmpty()

@@ -79,14 +79,16 @@ def glossary_by_brute_force(translations):
 @pytest.mark.parametrize("pairs_per_shard", [300, 10**6])
 def test_glossary_equals_plain_iteration(spark, pairs_per_shard):
     draw = random.Random(4)
-    meanings = {random_word(draw, "aiuks", 5, 7): random_word(draw, "eorst", 5, 7) for _ in range(25)}
+    meanings = {
+        random_word(draw, "aiuks", 5, 7): random_word(draw, "eorst", 5, 7) for _ in range(25)
+    }
     picks = [draw.choices(list(meanings), k=draw.randint(1, 5)) for _ in range(70)] + [meanings]
     translations = [(" ".join(p), f"[EN: {' '.join(map(meanings.get, p))} the]") for p in picks]
     translations += [("Selalu bersama", "[EN: alwEN:ays together]")] * 6
     translations += [("👍", "[EN: fine]"), (None, "[EN: x]"), ("a", None), ("a", "[EN: 1]")]
     translations += [("a", "[EN: Cannot be translated]")] * 5
 
-    rows = [review(content_original=text, content_english=english) for text, english in translations]
+    rows = [review(content_original=text, content_english=reply) for text, reply in translations]
     learned = learn_glossary(reviews_of(spark, *rows), pairs_per_shard=pairs_per_shard).collect()
     assert_same_rows(learned, glossary_by_brute_force(translations))
     assert ("bersama", 6, "always", 0.5) in learned

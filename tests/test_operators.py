@@ -42,7 +42,8 @@ def places(rows):
 @pytest.mark.parametrize("limit", [1, 15, 2000])
 def test_top_rows_equal_a_plain_window(skewed, limit):
     expected = places(numbered_plainly(skewed).filter(F.col("row_no") <= limit))
-    assert places(ranking.top_per_group(skewed, ["app_id"], ranking.newest_first(), limit)) == expected
+    in_lanes = ranking.top_per_group(skewed, ["app_id"], ranking.newest_first(), limit)
+    assert places(in_lanes) == expected
     assert places(ranking.newest_per_group(skewed, ["app_id"], limit)) == expected
 
 
@@ -61,8 +62,8 @@ def test_rows_are_thinned_before_the_shuffle(skewed):
 
 def test_running_totals_equal_a_plain_window(skewed):
     rows = skewed.filter(F.isnotnull("reviewed_at"))
-    totals = {"total": "storage_id"}
-    blocked = series.running_totals(rows, ["app_id"], "reviewed_at", F.to_date("reviewed_at"), totals)
+    day, totals = F.to_date("reviewed_at"), {"total": "storage_id"}
+    blocked = series.running_totals(rows, ["app_id"], "reviewed_at", day, totals)
     plain = F.sum("storage_id").over(Window.partitionBy("app_id").orderBy("reviewed_at"))
     assert rows_of(blocked) == rows_of(rows.withColumn("total", plain))
 

@@ -5,11 +5,11 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date, timedelta
 from fractions import Fraction
+from itertools import product
 from math import inf, sqrt
 from statistics import mean
 
 import pytest
-from pyspark.sql import functions as F
 
 from starsift.plans.insights import queries as insights
 from starsift.reports import audience, label_quality, lists, ratings, replies
@@ -86,11 +86,15 @@ def test_review_list_can_be_narrowed(example):
     assert lists.in_report_range(example, START, END, end_slack_days=0).count() == 6
 
 
+def scores_of(days):
+    return [score for _, scores in days for score in scores]
+
+
 def segments_by_brute_force(days):
     """The final segments of a list of (date, scores)."""
 
     def gain(cut):
-        left, right = ([s for _, scores in side for s in scores] for side in (days[:cut], days[cut:]))
+        left, right = scores_of(days[:cut]), scores_of(days[cut:])
         difference = Fraction(sum(left), len(left)) - Fraction(sum(right), len(right))
         return Fraction(len(left) * len(right), len(left) + len(right)) * difference**2
 
@@ -101,9 +105,9 @@ def segments_by_brute_force(days):
 
 
 def test_change_points_equal_a_brute_force_search(spark):
-    draw = random.Random(5)
+    draw, lowest = random.Random(5), [1] * 20 + [3] * 9 + [1] * 30
     history = {
-        "shifting": [[draw.randint(low, low + 2) for _ in range(6)] for low in [1] * 20 + [3] * 9 + [1] * 30],
+        "shifting": [[draw.randint(low, low + 2) for _ in range(6)] for low in lowest],
         "tied cuts": [[1] * 5] * 7 + [[3]] + [[5] * 5] * 7,
         "gain of exactly 30": [[1]] * 15 + [[3]] * 15,
         "too short": [[1] * 9] * 6 + [[5] * 9] * 7,
@@ -111,9 +115,10 @@ def test_change_points_equal_a_brute_force_search(spark):
     rows, expected = [review(score=None), review(score=1, reviewed_at=None)], []
     for app, daily_scores in history.items():
         days = [(at("2024-01-01") + timedelta(days=2 * n), s) for n, s in enumerate(daily_scores)]
-        rows += [review(app_id=app, reviewed_at=day, score=s) for day, scores in days for s in scores]
+        for day, scores in days:
+            rows += [review(app_id=app, reviewed_at=day, score=score) for score in scores]
         for number, part in enumerate(segments_by_brute_force(days), start=1):
-            scores = [score for _, scores in part for score in scores]
+            scores = scores_of(part)
             first, last = part[0][0].date(), part[-1][0].date()
             expected.append((app, number, first, last, len(scores), float(mean(scores))))
     assert len(expected) == 7
@@ -139,8 +144,8 @@ def test_audit_sample_is_even_and_repeatable(spark, sample_dir):
 
 
 def test_few_distinct_names_are_counted_exactly(spark, awkward_dir):
-    groups = defaultdict(list)
-    for row in DataFolder(spark, awkward_dir).reviews().dropna(subset=["reviewed_at", "user_name"]).collect():
+    reviews, groups = DataFolder(spark, awkward_dir).reviews(), defaultdict(list)
+    for row in reviews.dropna(subset=["reviewed_at", "user_name"]).collect():
         for app in (row.app_id, "*"):
             for month in (f"{row.reviewed_at:%Y-%m}", "*"):
                 groups[app, month].append(row.user_name)
@@ -176,7 +181,7 @@ def test_delay_quantiles_are_within_half_a_point(spark, awkward_dir):
                 delays[group].append((answered - written) // timedelta(seconds=1))
 
     quantiles = rows_of(replies.delay_quantiles(reviews))
-    assert [row[:2] for row in quantiles] == [(g, pct) for g in sorted(delays) for pct in (50, 90, 99)]
+    assert [row[:2] for row in quantiles] == sorted(product(delays, (50, 90, 99)))
     for group, pct, count, delay in quantiles:
         ranked = sorted(delays[group])
         assert count == len(ranked) and delay in ranked

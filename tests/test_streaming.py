@@ -72,8 +72,8 @@ def test_ingest_stream_survives_a_replayed_delivery(spark, awkward_dir, tmp_path
     run()
 
     assert ingest.store.rows.batches() == batches
-    appended = ingest.store.read_appended().select("record_id", "fetched_at", *schemas.REVIEW_COLUMNS)
-    assert_matches_sql(appended, awkward_dir, "ingest_stream")
+    columns = ["record_id", "fetched_at", *schemas.REVIEW_COLUMNS]
+    assert_matches_sql(ingest.store.read_appended().select(*columns), awkward_dir, "ingest_stream")
     assert_matches_sql(ingest.marker.read(), awkward_dir, "refresh_marker_upsert")
 
 
@@ -83,11 +83,12 @@ def test_views_follow_a_growing_store(spark, tmp_path):
     board = TopicBoard(spark, f"{tmp_path}/board", rows_per_topic=2)
 
     def complain(*times):
-        rows = [review(time, topic="Network", reviewed_at=at(f"2024-01-01 {time}")) for time in times]
+        rows = [review(t, topic="Network", reviewed_at=at(f"2024-01-01 {t}")) for t in times]
         store.append(reviews_of(spark, *rows))
         shown = rows_of(board.catch_up(store.stream()), "row_no", "reviewed_at", "topic_count")
         sizes = rows_of(bursts.catch_up(store.stream()), "complaint_count")
         return sizes, [(f"{time:%H:%M}", count) for _, time, count in shown]
 
-    assert complain("10:00", "10:30", "11:30", "11:45") == ([(2,), (2,)], [("11:45", 4), ("11:30", 4)])
+    an_hour_apart = complain("10:00", "10:30", "11:30", "11:45")
+    assert an_hour_apart == ([(2,), (2,)], [("11:45", 4), ("11:30", 4)])
     assert complain("11:00", "11:40") == ([(6,)], [("11:45", 6), ("11:40", 6)])
