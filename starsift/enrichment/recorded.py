@@ -1,21 +1,21 @@
 """A model that replays a call log, to rebuild or audit enrichment without paying for it again."""
 
 from collections.abc import Callable, Sequence
-from itertools import chain, repeat
+from itertools import repeat
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.enrichment.dialogues import MAX_FAILURES, Replies
 from starsift.enrichment.model import Model, Responder
 from starsift.enrichment.prompts import TRANSLATE
 from starsift.functions.text import is_valid_translation
-from starsift.operators.joins import lookup_side, split_crowded
-from starsift.operators.lineage import materialize
+from starsift.operators.joins import split_crowded
+from starsift.operators.lineage import checkpoint, materialize
 from starsift.operators.ranking import top_per_group
 from starsift.vocabulary import REVIEW_KEY
 
-# A review's log with more rows than this is cut to the calls that a dialogue can reach.
+# A review's log with more rows than this is condensed, so that no task has to gather it.
 LONG_LOG_ROWS = 1000
 
 _LOG_KEY = [*REVIEW_KEY, "task"]
@@ -41,40 +41,50 @@ class RecordedModel(Model):
         return lambda: _replay
 
 
-def _replay(_prompt: str, script: list[str | None] | None) -> Replies:
-    return chain(script or (), repeat(None))
+def _replay(_prompt: str, script: list[dict] | None) -> Replies:
+    for run in script or ():
+        yield from repeat(run["reply"], run["times"])
+    yield from repeat(None)
 
 
 def _scripts(calls: DataFrame, tasks: Sequence[str]) -> DataFrame:
-    """One row per review with the ordered replies of each task."""
+    """One row per review with each task's script: its replies in order, and the `times` of each."""
 
-    def script(task: str):
-        logged = F.collect_set(F.when(F.col("task") == task, F.struct("call_id", "reply")))
-        return F.sort_array(logged).getField("reply").alias(f"context_{task}")
+    def script(task: str) -> Column:
+        run = F.when(F.col("task") == task, F.struct("call_id", "reply", "times"))
+        return F.sort_array(F.collect_set(run)).alias(f"context_{task}")
 
-    reachable = _cut_long_logs(calls.filter(F.col("task").isin(*tasks)))
-    return reachable.groupBy(*REVIEW_KEY).agg(*map(script, tasks))
+    usual, long = split_crowded(calls.filter(F.col("task").isin(*tasks)), _LOG_KEY, LONG_LOG_ROWS)
+    runs = usual.withColumn("times", F.lit(1).cast("bigint"))
+    if long is not None:
+        runs = runs.unionByName(_condense(long))
+    # Every log is short by now, so gathering parts of it before the shuffle would save nothing.
+    return runs.repartition(*REVIEW_KEY).groupBy(*REVIEW_KEY).agg(*map(script, tasks))
 
 
-def _cut_long_logs(calls: DataFrame) -> DataFrame:
-    """Drop what no dialogue can reach from overlong logs, so that no task has to gather them.
+def _condense(calls: DataFrame) -> DataFrame:
+    """Reduce logs of any length to a few runs that every dialogue takes the same way.
 
-    Every dialogue is over at the first reply that it accepts, or after two passes of failures.
+    Failures and acceptable replies are a log's turning points, and no dialogue outlasts two passes
+    of them. Of the malformed replies between two turning points, only the last and their number
+    matter.
     """
-    usual, crowded = split_crowded(calls, _LOG_KEY, LONG_LOG_ROWS)
-    if crowded is None:
-        return usual
-    reply, ids = F.col("reply"), [*_LOG_KEY, "call_id"]
-    accepted = crowded.filter(
-        reply.isNotNull() & ((F.col("task") != TRANSLATE) | is_valid_translation(reply))
+    reply, call, turns = F.col("reply"), F.col("call_id"), F.col("turning_points")
+    is_turning_point = reply.isNull() | (F.col("task") != TRANSLATE) | is_valid_translation(reply)
+    candidates = calls.filter(is_turning_point).select(*_LOG_KEY, "call_id").distinct()
+    turning_points = (
+        top_per_group(candidates, _LOG_KEY, ["call_id"], 2 * MAX_FAILURES)
+        .groupBy(*_LOG_KEY)
+        .agg(F.collect_list("call_id").alias("turning_points"))
     )
-    failures = crowded.filter(reply.isNull()).select(*ids).distinct()
-    given_up = top_per_group(failures, _LOG_KEY, ["call_id"], 2 * MAX_FAILURES).filter(
-        F.col("row_no") == 2 * MAX_FAILURES
+    passed = F.size(F.filter(turns, lambda turn: turn < call))
+    return (
+        calls.join(checkpoint(turning_points), _LOG_KEY, "left")
+        .groupBy(*_LOG_KEY, passed, F.array_contains(turns, call))
+        .agg(
+            F.max(call).alias("call_id"),
+            F.max_by(reply, call).alias("reply"),
+            F.count_distinct(call).alias("times"),
+        )
+        .select(*calls.columns, "times")
     )
-    ends = accepted.select(*ids).unionByName(given_up.select(*ids))
-    last_calls = ends.groupBy(*_LOG_KEY).agg(F.min("call_id").alias("last_call"))
-    reachable = crowded.join(lookup_side(last_calls), _LOG_KEY, "left").filter(
-        F.isnull("last_call") | (F.col("call_id") <= F.col("last_call"))
-    )
-    return usual.unionByName(reachable.drop("last_call"))

@@ -4,11 +4,15 @@ Review times have no zone. Nothing here converts them to instants, so results ar
 any session time zone.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# "day", "week" or "month", or a column that holds one of them for each row.
+Period = str | Column
+
 # How far back a report reaches by default, per period.
 DEFAULT_DAYS, DEFAULT_WEEKS, DEFAULT_MONTHS = 30, 12, 6
 
@@ -27,6 +31,16 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def time_position(moment: Column, among: Sequence[datetime]) -> Column:
+    """The time's position among the given times, from 1; 0 if it isn't one of them."""
+    return F.array_position(time_list(among), moment).cast("int")
+
+
+def time_list(moments: Sequence[datetime]) -> Column:
+    """An array of zone-less literals."""
+    return F.lit([moment.isoformat() for moment in moments]).cast("array<timestamp_ntz>")
+
+
 def parse_time(text: Column) -> Column:
     """A real time written `YYYY-MM-DD HH:MM:SS`; anything else gives null."""
     return F.when(text.rlike(_WRITTEN_TIME), text.try_cast("timestamp_ntz"))
@@ -59,37 +73,34 @@ def midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")
 
 
-def by_period(period: Column, day: Column, week: Column, month: Column) -> Column:
-    """The value that belongs to the period's name."""
-    return F.when(period == "day", day).when(period == "week", week).otherwise(month)
-
-
-def bucket_of(day: Column, period: Column) -> Column:
+def bucket_of(day: Column, period: Period) -> Column:
     """The last date of the day's period: itself, its week's Sunday or its month's last day."""
-    return by_period(period, day, F.next_day(F.date_sub(day, 1), "SUN"), F.last_day(day))
+    return _by_period(period, day, F.next_day(day - 1, "SUN"), F.last_day(day))
 
 
-def buckets_between(earlier: Column, later: Column, period: Column) -> Column:
+def buckets_between(earlier: Column, later: Column, period: Period) -> Column:
     """How many periods one bucket lies after another."""
     days = F.datediff(later, earlier)
     months = (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
-    return by_period(period, days, (days / 7).cast("int"), months)
+    return _by_period(period, days, (days / 7).cast("int"), months)
 
 
-def shift_bucket(bucket: Column, steps: Column, period: Column) -> Column:
+def shift_bucket(bucket: Column, steps: Column, period: Period) -> Column:
     """The bucket that lies `steps` periods later."""
     month_end = F.last_day(F.add_months(bucket, steps))
-    return by_period(period, F.date_add(bucket, steps), F.date_add(bucket, steps * 7), month_end)
+    return _by_period(period, bucket + steps, bucket + steps * 7, month_end)
 
 
-def default_start(today: Column, period: Column) -> Column:
+def default_start(today: Column, period: Period) -> Column:
     """Where a report starts unless told otherwise."""
-    return by_period(
-        period,
-        F.date_sub(today, DEFAULT_DAYS),
-        F.date_sub(today, 7 * DEFAULT_WEEKS),
-        F.add_months(today, -DEFAULT_MONTHS),
-    )
+    months_back = F.add_months(today, -DEFAULT_MONTHS)
+    return _by_period(period, today - DEFAULT_DAYS, today - 7 * DEFAULT_WEEKS, months_back)
+
+
+def _by_period(period: Period, day: Column, week: Column, month: Column) -> Column:
+    if isinstance(period, str):
+        return {"day": day, "week": week, "month": month}[period]
+    return F.when(period == "day", day).when(period == "week", week).otherwise(month)
 
 
 def last_covered_day(end: Column) -> Column:

@@ -7,10 +7,12 @@ from starsift.functions.dates import parse_time
 from starsift.functions.labels import is_known_topic, is_low_score, is_valid_score
 from starsift.functions.missing import decode_missing
 from starsift.functions.text import is_valid_translation
-from starsift.ingest.known import admit_by_id_or_name, fetch_times, stored_among
-from starsift.ingest.sightings import SIGHTING_ORDER, latest_sightings
+from starsift.ingest.id_or_name import admitted_rows
+from starsift.ingest.known import stored_among
+from starsift.ingest.sightings import SIGHTING_ORDER, fetch_times, latest_sightings
 from starsift.operators.joins import keep_matching, lookup_side, union_all
 from starsift.operators.lineage import checkpoint
+from starsift.operators.parallelism import spread
 from starsift.operators.ranking import last_per_key
 from starsift.sources.history import good_lines, parse_history
 from starsift.sources.legacy import decode_cells
@@ -124,7 +126,7 @@ def vanished_reviews(feed: DataFrame) -> DataFrame:
 
 def admission_losses(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """The reviews that the id-or-name rule loses, stores twice or stores late."""
-    admitted = admit_by_id_or_name(feed, stored, fetch_times(feed))
+    admitted = admitted_rows(feed, stored, fetch_times(feed))
     events = union_all(
         [
             feed.select(*REVIEW_KEY, "fetched_at"),
@@ -160,7 +162,7 @@ def reconcile(lines: DataFrame, stored: DataFrame) -> DataFrame:
         versions = rows.select(*REVIEW_KEY, order, compared.alias(name))
         return last_per_key(versions, REVIEW_KEY, [order])
 
-    exported = side(good_lines(parse_history(lines)), "line_id", "export")
+    exported = side(good_lines(parse_history(spread(lines, "line_id"))), "line_id", "export")
     held = side(keep_matching(stored, lines, ["app_id"]), "storage_id", "store")
     export, store = F.col("export"), F.col("store")
 

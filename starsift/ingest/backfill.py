@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.lineage import materialize
+from starsift.operators.parallelism import spread
 from starsift.sources.history import good_lines, parse_history
 from starsift.sources.landed import read_landed
 from starsift.sources.legacy import from_documents
 from starsift.sources.schemas import HISTORY_LINE, LONG, TEXT, schema
-from starsift.sources.store import ReviewStore
+from starsift.sources.store import ReviewStore, by_month
 from starsift.sources.tables import BatchTable
 
 QUARANTINED_LINE = schema(line_id=LONG, app_id=TEXT, payload=TEXT, reason=TEXT)
@@ -31,7 +32,7 @@ def backfill(
     """
     store, quarantine = ReviewStore(spark, store_path), quarantine_of(spark, store_path)
     loaded = store.read_appended().select(*_LINE_KEY).union(quarantine.read().select(*_LINE_KEY))
-    lines = read_landed(spark, lines_path, HISTORY_LINE, file_format)
+    lines = spread(read_landed(spark, lines_path, HISTORY_LINE, file_format), "line_id")
     parsed = parse_history(lines.join(loaded, _LINE_KEY, "left_anti"))
     is_bad = F.isnotnull("reason")
     sorted_out = materialize(parsed.withColumn("payload", F.when(is_bad, F.col("payload"))))
@@ -52,7 +53,7 @@ def import_documents(store: ReviewStore, *collections: DataFrame, batch: str = "
     read, least, greatest = reviews.agg(F.count("*"), F.min(old_id), F.max(old_id)).first()
     after_those = F.monotonically_increasing_id() + (greatest or 0) + 1
     place = F.coalesce(old_id, after_those) - (least or 0)
-    with store.stage(reviews.withColumn("batch", F.lit(batch)), place) as staged:
+    with store.stage(by_month(reviews).withColumn("batch", F.lit(batch)), place) as staged:
         written = staged.read().count()
         if written != read:
             raise RuntimeError(f"The import read {read} rows but wrote {written}.")

@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 
 from starsift.enrichment.enrich import enrich
 from starsift.enrichment.model import Model
-from starsift.functions.dates import time_literal
+from starsift.functions.dates import time_position
 from starsift.ingest import known
-from starsift.ingest.sightings import as_reviews, latest_sightings
+from starsift.ingest.id_or_name import FETCHES_PER_PASS, admitted_rows
+from starsift.ingest.sightings import as_reviews, fetch_times, latest_sightings
 from starsift.operators.lineage import checkpoint
 from starsift.sources.landed import in_locale
 from starsift.sources.marker import RefreshMarker
 from starsift.sources.store import ReviewStore
 from starsift.vocabulary import HOME_COUNTRY, HOME_LANG
 
-FETCHES_PER_PASS = 31
-
 
 @dataclass(frozen=True)
 class Ingest:
@@ -51,7 +50,7 @@ class Ingest:
         first fetch without one. When several are pending, up to `fetches_per_pass` of them share
         one scan of the store.
         """
-        fetches, done = known.fetch_times(feed), set(self.store.rows.batches())
+        fetches, done = fetch_times(feed), set(self.store.rows.batches())
         pending = [fetch for fetch in fetches if _batch_name(fetch) not in done]
         for group in batched(pending, fetches_per_pass):
             self._ingest_fetches(feed, group)
@@ -60,18 +59,20 @@ class Ingest:
             self.marker.stamp(fetches[-1])
 
     def _ingest_fetches(self, feed: DataFrame, fetches: Sequence[datetime]) -> None:
-        times = [time_literal(fetch) for fetch in fetches]
-        rows = self._own_rows(feed).filter(F.col("fetched_at").isin(times))
-        admitted = known.admit_by_id_or_name(rows, self.store.read_as_written(), fetches)
+        admitted = admitted_rows(self._own_rows(feed), self.store.read_as_written(), fetches)
         # The sort gives later fetches greater storage ids. It reads its input twice, so the
         # replies are saved first.
         enriched = checkpoint(enrich(as_reviews(admitted), self.model))
         in_order = enriched.orderBy("fetched_at", "reviewed_at", F.spark_partition_id())
-        names = F.map_from_arrays(F.array(*times), F.lit([_batch_name(f) for f in fetches]))
-        with self.store.stage(in_order.withColumn("batch", names[F.col("fetched_at")])) as staged:
-            for fetch in fetches:
-                staged.publish(_batch_name(fetch))
-                self.marker.stamp(fetch)
+        names = [_batch_name(fetch) for fetch in fetches]
+        batch = F.element_at(F.lit(names), time_position(F.col("fetched_at"), fetches))
+        with (
+            self.store.stage(in_order.withColumn("batch", batch)) as staged,
+            self.marker.stage(fetches) as stamp_next,
+        ):
+            for name in names:
+                staged.publish(name)
+                stamp_next()
 
     def _own_rows(self, feed: DataFrame) -> DataFrame:
         return in_locale(feed, self.lang, self.country)

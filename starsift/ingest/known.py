@@ -1,38 +1,18 @@
-"""Telling new reviews from known ones, by either of two rules.
+"""Telling new reviews from known ones by id: a fetched row is dropped if its review is stored.
 
-The id rule drops a fetched row if its review is stored.
-
-The id-or-name rule calls a row matched if its review id and user name are stored together, and
-drops every row of the same fetch and app that shares its id or its name with a matched row. It
-stores a renamed review again and can lose a namesake's review. It is the rule that the legacy
-collection was built with; the id rule is the better choice for a new store.
+This is the rule for a new store. See `id_or_name` for the one the legacy collection was built with.
 """
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from starsift.functions.dates import time_literal
 from starsift.functions.labels import is_low_score
-from starsift.functions.missing import encode_missing
 from starsift.ingest.sightings import as_reviews, latest_sightings
-from starsift.operators.joins import drop_matching, flag_matching, keep_matching
-from starsift.operators.lineage import checkpoint, materialize, scratch_folder
-from starsift.sources.schemas import TEXT, TIME, schema
+from starsift.operators.joins import keep_matching
 from starsift.vocabulary import REVIEW_KEY
 
-_NAME_KEY = ["match_name", "app_id"]
-_PAIR_KEY = [*REVIEW_KEY, "match_name"]
-_LEDGER_ENTRY = schema(**dict.fromkeys(_PAIR_KEY, TEXT), fetches=ArrayType(TIME), fetched_at=TIME)
-
-
-def fetch_times(feed: DataFrame) -> list[datetime]:
-    """The times of the feed's fetches in order: one value per run of the collector."""
-    return sorted(row.fetched_at for row in feed.select("fetched_at").distinct().collect())
-
 
 def stored_among(
     stored: DataFrame, fetched: DataFrame, key: Sequence[str] = REVIEW_KEY
@@ -48,7 +28,7 @@ def stored_among(
 def unseen_reviews(
     feed: DataFrame, stored: DataFrame, pick: Callable[[DataFrame], DataFrame] = latest_sightings
 ) -> DataFrame:
-    """The id rule: each fetched review that isn't stored, as the sighting that `pick` keeps."""
+    """Each fetched review that isn't stored, as the sighting that `pick` keeps."""
     known = stored_among(stored, feed).withColumn("is_stored", F.lit(True))
     # An anti-join would be moved below the pick, and shuffle every sighting instead of one each.
     looked_up = pick(as_reviews(feed)).join(known, REVIEW_KEY, "left")
@@ -59,63 +39,3 @@ def unseen_complaints(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """The score and text of the unseen reviews whose latest sighting has a low score."""
     complaints = unseen_reviews(feed, stored).filter(is_low_score(F.col("score")))
     return complaints.select("app_id", "review_id", "score", "content_original")
-
-
-def admit_by_id_or_name(
-    feed: DataFrame, stored: DataFrame, fetches: Sequence[datetime]
-) -> DataFrame:
-    """The feed rows that the id-or-name rule lets in when the fetches are ingested in turn.
-
-    Each fetch depends on what the earlier ones let in, so they can't be judged at once. The store
-    and the feed are still read only once: the turns work on the distinct (review, name) pairs.
-    """
-    spark, named = feed.sparkSession, _with_match_name(feed)
-    pairs = materialize(named.groupBy(*_PAIR_KEY).agg(F.collect_set("fetched_at").alias("fetches")))
-    stored_pairs = stored_among(_with_match_name(stored), pairs, _PAIR_KEY)
-
-    # The ledger lists the pairs that are stored so far, and the fetch that let each in, if any.
-    ledger, reader = scratch_folder(spark), spark.read.schema(_LEDGER_ENTRY)
-    pairs.join(stored_pairs, _PAIR_KEY, "left_semi").write.parquet(ledger)
-    for fetch in map(time_literal, fetches):
-        is_listed = F.array_contains("fetches", fetch)
-        matched = reader.parquet(ledger).filter(is_listed)
-        unmatched = pairs.filter(is_listed).join(matched, REVIEW_KEY, "left_anti")
-        admitted = drop_matching(unmatched, matched, _NAME_KEY)
-        admitted.withColumn("fetched_at", fetch).write.mode("append").parquet(ledger)
-
-    let_in = named.join(reader.parquet(ledger), [*_PAIR_KEY, "fetched_at"], "left_semi")
-    return let_in.select(*feed.columns)
-
-
-def explain_admission(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """A dry run: what both rules would do with each record, judged against the store alone."""
-    records = _with_match_name(feed).select("record_id", *_PAIR_KEY, "fetched_at").distinct()
-    known_pairs = stored_among(_with_match_name(stored), _with_match_name(feed), _PAIR_KEY)
-    judged = flag_matching(records, known_pairs, _PAIR_KEY, "matched")
-    judged = checkpoint(flag_matching(judged, stored_among(stored, feed), REVIEW_KEY, "id_stored"))
-    matched = judged.filter("matched")
-    verdict = (
-        F.when(F.col("matched"), "matched")
-        .when(F.col("same_id"), "same_id")
-        .when(F.col("same_name"), "same_name")
-        .when(F.col("id_stored"), "renamed")
-        .otherwise("new")
-    )
-    return (
-        judged.transform(flag_matching, matched, [*REVIEW_KEY, "fetched_at"], "same_id")
-        .transform(flag_matching, matched, [*_NAME_KEY, "fetched_at"], "same_name")
-        .select(
-            "record_id",
-            "app_id",
-            "review_id",
-            "fetched_at",
-            verdict.alias("verdict"),
-            verdict.isin("renamed", "new").alias("kept_by_id_or_name"),
-            (~F.col("id_stored")).alias("id_is_new"),
-        )
-    )
-
-
-def _with_match_name(rows: DataFrame) -> DataFrame:
-    """Add the name as the rule compares it: all missing names are one name."""
-    return rows.withColumn("match_name", encode_missing(F.col("user_name")))

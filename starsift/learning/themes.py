@@ -60,16 +60,13 @@ def discover_themes(
 
 def _complaint_words(reviews: DataFrame) -> DataFrame:
     text = F.col("content_original")
-    complaints = materialize(
+    return materialize(
         reviews.filter(is_low_score(F.col("score")) & has_word(text)).select(
             "storage_id",
             known_topic(F.col("topic")).alias("stored_topic"),
             words(text).alias("words"),
         )
     )
-    cores = reviews.sparkSession.sparkContext.defaultParallelism
-    fills_cores = len(complaints.inputFiles()) >= cores
-    return complaints if fills_cores else complaints.repartition(cores, "storage_id")
 
 
 def _theme_weights(inferred: DataFrame, theme_count: int) -> DataFrame:

@@ -19,15 +19,19 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     broadcast, and the large side isn't shuffled at all. Beyond that both sides are shuffled, and
     adaptive execution splits hot keys, which it can't do while one side is a pending aggregation.
     """
-    saved = checkpoint(rows)
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return broadcast_if_small(checkpoint(rows))
+
+
+def broadcast_if_small(saved: DataFrame) -> DataFrame:
+    """Like `lookup_side`, for a table that is checkpointed or written already."""
+    limit = saved.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     return F.broadcast(saved) if _size_in_bytes(saved) <= int(limit) else saved
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    fixed_part = 8 * (len(rows.columns) + 1)
-    return rows.agg(F.sum(F.octet_length(F.concat_ws("", *texts)) + fixed_part)).first()[0] or 0
+    fixed_part = str(8 * (len(rows.columns) + 1))
+    texts = [f"zeroifnull(octet_length({name}))" for name, kind in rows.dtypes if kind == "string"]
+    return rows.selectExpr(f"sum({' + '.join([fixed_part, *texts])})").first()[0] or 0
 
 
 def keep_matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -36,17 +40,11 @@ def keep_matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> Data
     return rows.join(keys, list(on), "left_semi").select(*rows.columns)
 
 
-def drop_matching(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key doesn't occur in `unwanted`, even if one key is hot on both sides."""
-    # Packing the distinct keys gives them a shuffle of their own, which lets hot keys be split.
-    keys = unwanted.select(*on).distinct().select(F.struct(*on).alias("unwanted_key"))
-    return rows.join(keys, F.struct(*on) == F.col("unwanted_key"), "left_anti")
-
-
 def flag_matching(rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
-    """Add a column that says whether the row's key occurs in `other`."""
-    keys = lookup_side(other.select(*on).distinct().withColumn(flag, F.lit(True)))
-    return rows.join(keys, list(on), "left").select(*rows.columns, F.isnotnull(flag).alias(flag))
+    """Add whether the row's key occurs in `other`. One key may be hot on both sides."""
+    # Packing the distinct keys gives them a shuffle of their own, which lets hot keys be split.
+    keys = other.select(*on).distinct().select(F.struct(*on).alias(flag))
+    return rows.join(keys, F.struct(*on) == F.col(flag), "left").withColumn(flag, F.isnotnull(flag))
 
 
 def split_crowded(

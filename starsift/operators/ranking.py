@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import lookup_side, split_crowded
-from starsift.operators.lineage import materialize
+from starsift.operators.joins import broadcast_if_small, lookup_side, split_crowded
+from starsift.operators.lineage import checkpoint, materialize
 
 # How many tasks may share the first stage of ranking one group.
 RANKING_LANES = 256
@@ -60,20 +60,35 @@ def newest_per_group(reviews: DataFrame, by: Sequence[str], limit: int) -> DataF
     Daily counts show how far back each group's list reaches, so older reviews are dropped at the
     scan and never sorted or shuffled. The `by` columns must not be null.
     """
-    day = F.coalesce(F.unix_date(F.to_date("reviewed_at")), F.lit(-(2**31)))
-    newer_days = Window.partitionBy(*by).orderBy(F.desc("day"))
+    day, rows = F.col("day"), _with_day(reviews)
     reach = (
-        reviews.groupBy(*by, day.alias("day"))
-        .count()
-        .withColumn("newer_rows", F.sum("count").over(newer_days) - F.col("count"))
+        _day_counts(rows, by)
         .groupBy(*by)
         .agg(
-            F.min(F.when(F.col("newer_rows") < limit, F.col("day"))).alias("oldest_day"),
-            F.sum("count").alias("group_rows"),
+            F.min(F.when(F.col("newer_rows") < limit, day)).alias("oldest_day"),
+            F.sum("day_rows").alias("group_rows"),
         )
     )
-    recent = reviews.join(lookup_side(reach), list(by)).filter(day >= F.col("oldest_day"))
-    return top_per_group(recent.drop("oldest_day"), by, newest_first(), limit)
+    recent = rows.join(lookup_side(reach), list(by)).filter(day >= F.col("oldest_day"))
+    return top_per_group(recent.drop("day", "oldest_day"), by, newest_first(), limit)
+
+
+def number_newest_first(
+    reviews: DataFrame, by: Sequence[str], max_task_rows: int = MAX_TASK_ROWS
+) -> DataFrame:
+    """Number all reviews of each group from 1 in `row_no`. The `by` columns must not be null.
+
+    Each day is numbered on its own and starts from the count of the newer days, so a busy app is
+    spread over many tasks in a single shuffle. A day of over `max_task_rows` is split further.
+    """
+    rows, cell = _with_day(reviews), [*by, "day"]
+    days = checkpoint(_day_counts(rows, by))
+    placed = rows.join(broadcast_if_small(days), cell)
+    is_crowded = F.col("day_rows") > max_task_rows
+    crowded = None if days.filter(is_crowded).isEmpty() else placed.filter(is_crowded)
+    numbered = _number(placed.filter(~is_crowded), crowded, cell, newest_first())
+    position = F.col("newer_rows") + F.col("row_no")
+    return numbered.withColumn("row_no", position).drop("day", "day_rows", "newer_rows")
 
 
 def number_rows(
@@ -86,7 +101,25 @@ def number_rows(
 
     Groups of up to `max_task_rows` go through a window; larger ones are numbered by many tasks.
     """
-    usual, crowded = split_crowded(rows, by, max_task_rows)
+    return _number(*split_crowded(rows, by, max_task_rows), by, order)
+
+
+def _with_day(reviews: DataFrame) -> DataFrame:
+    """Add the `day` as a number, the least of all for undated reviews."""
+    day = F.coalesce(F.unix_date(F.to_date("reviewed_at")), F.lit(-(2**31)))
+    return reviews.withColumn("day", day)
+
+
+def _day_counts(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and day, its `day_rows` and the group's `newer_rows`."""
+    count, newer_days = F.col("day_rows"), Window.partitionBy(*by).orderBy(F.desc("day"))
+    days = rows.groupBy(*by, "day").agg(F.count("*").alias("day_rows"))
+    return days.withColumn("newer_rows", F.sum(count).over(newer_days) - count)
+
+
+def _number(
+    usual: DataFrame, crowded: DataFrame | None, by: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     numbered = usual.withColumn("row_no", position.cast("bigint"))
     if crowded is None:

@@ -5,13 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.dates import buckets_between, shift_bucket
+from starsift.functions.dates import Period, buckets_between, shift_bucket
 from starsift.functions.numbers import growth_pct
 from starsift.operators.joins import lookup_side
 from starsift.operators.lineage import checkpoint
 
 
-def fill_calendar_gaps(series: DataFrame, by: Sequence[str], period: Column) -> DataFrame:
+def fill_calendar_gaps(series: DataFrame, by: Sequence[str], period: Period) -> DataFrame:
     """Add a row of zeros for every `bucket` missing between a series' first and its last.
 
     `series` has one row per `by` and bucket, so a group is no longer than the calendar.

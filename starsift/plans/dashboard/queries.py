@@ -3,12 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starsift.operators.lineage import work_folder
 from starsift.reports import listings, lists, requests, sections
 from starsift.reports.dashboard import build_report
-from starsift.reports.tallies import dated, tally
+from starsift.reports.tallies import dated
 from starsift.sources.landed import DataFolder
 from starsift.sources.schemas import REVIEW_COLUMNS
 
@@ -35,39 +34,37 @@ def dashboard_review_rows(
 def score_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each app's average rating, number of reviews and downloads."""
     data = DataFolder(spark, data_dir)
-    cards = sections.score_cards(tally(data.reviews()))
-    return listings.with_downloads(cards, data.home_listings())
+    return listings.with_downloads(sections.score_cards(data.reviews()), data.home_listings())
 
 
 def rating_trend_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each app's review count and mean score per day, with their growth."""
-    return sections.rating_trend(_dated_tallies(spark, data_dir), F.lit("day"))
+    return sections.rating_trend(dated(DataFolder(spark, data_dir).reviews()), "day")
 
 
 def rating_trend_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each app's review count and mean score per week, with their growth."""
-    return sections.rating_trend(_dated_tallies(spark, data_dir), F.lit("week"))
+    return sections.rating_trend(dated(DataFolder(spark, data_dir).reviews()), "week")
 
 
 def rating_trend_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each app's review count and mean score per month, with their growth."""
-    return sections.rating_trend(_dated_tallies(spark, data_dir), F.lit("month"))
+    return sections.rating_trend(dated(DataFolder(spark, data_dir).reviews()), "month")
 
 
 def sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each app's counts per sentiment by day, week and month, with their growth."""
-    tallies = sections.for_every_period(_dated_tallies(spark, data_dir))
-    return sections.sentiment_trend(tallies, F.col("report_period"), ["app_id", "report_period"])
+    return sections.sentiment_trends(dated(DataFolder(spark, data_dir).reviews()))
 
 
 def sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each app's reviews into positive, neutral and negative."""
-    return sections.sentiment_share(tally(DataFolder(spark, data_dir).reviews()))
+    return sections.sentiment_share(DataFolder(spark, data_dir).reviews())
 
 
 def topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each app's labelled complaints by topic."""
-    return sections.topic_share(tally(DataFolder(spark, data_dir).reviews()))
+    return sections.topic_share(DataFolder(spark, data_dir).reviews())
 
 
 def latest_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +109,6 @@ def requested_topic_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.topic_reviews(*_requests_and_reviews(spark, data_dir))
 
 
-def _dated_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tally(dated(DataFolder(spark, data_dir).reviews()))
-
-
 def _requests_and_reviews(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     data = DataFolder(spark, data_dir)
     return data.table("report_requests"), data.reviews()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.ingest.backfill import backfill, import_documents, quarantine_of
-from starsift.ingest.known import explain_admission
+from starsift.ingest.id_or_name import explain_admission
 from starsift.ingest.prefilter import KnownReviewFilter
 from starsift.ingest.sightings import as_reviews, latest_sightings
 from starsift.operators.lineage import work_folder

@@ -8,6 +8,7 @@ from starsift.learning.classifiers import predict_sentiment, predict_topics
 from starsift.learning.themes import discover_themes
 from starsift.mining import glossary, keywords, phrases, spelling, subtopics
 from starsift.operators.lineage import work_folder
+from starsift.operators.parallelism import spread
 from starsift.sources.landed import DataFolder
 
 TRAIN_BEFORE = date(2024, 7, 1)
@@ -15,39 +16,39 @@ TRAIN_BEFORE = date(2024, 7, 1)
 
 def topic_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the words that most set each topic apart."""
-    return keywords.topic_keywords(DataFolder(spark, data_dir).reviews())
+    return keywords.topic_keywords(_reviews(spark, data_dir))
 
 
 def approx_complaint_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most frequent three-word phrases in complaints, with rough counts."""
-    return phrases.frequent_phrases(DataFolder(spark, data_dir).reviews())
+    return phrases.frequent_phrases(_reviews(spark, data_dir))
 
 
 def spelling_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map typos and stretched spellings to a common word."""
-    return spelling.variant_groups(DataFolder(spark, data_dir).reviews())
+    return spelling.variant_groups(_reviews(spark, data_dir))
 
 
 def translation_glossary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive an Indonesian-to-English glossary, slang included, from the stored translations."""
-    return glossary.learn_glossary(DataFolder(spark, data_dir).reviews())
+    return glossary.learn_glossary(_reviews(spark, data_dir))
 
 
 def others_subtopics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the complaints that fit no named topic into named, recurring themes."""
-    return subtopics.leftover_themes(DataFolder(spark, data_dir).reviews())
+    return subtopics.leftover_themes(_reviews(spark, data_dir))
 
 
 def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find six complaint themes without labels, and give each complaint's weights."""
-    return discover_themes(DataFolder(spark, data_dir).reviews(), work_folder(spark, "themes")).rows
+    return discover_themes(_reviews(spark, data_dir), work_folder(spark, "themes")).rows
 
 
 def topic_classifier(
     spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
 ) -> DataFrame:
     """Learn the topics from earlier labels, and label later and unlabelled complaints for free."""
-    reviews = DataFolder(spark, data_dir).reviews()
+    reviews = _reviews(spark, data_dir)
     return predict_topics(reviews, train_before, work_folder(spark, "topic-classifier")).rows
 
 
@@ -55,5 +56,9 @@ def text_sentiment_model(
     spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
 ) -> DataFrame:
     """Learn sentiment from earlier texts, and flag later reviews whose stars contradict theirs."""
-    reviews = DataFolder(spark, data_dir).reviews()
+    reviews = _reviews(spark, data_dir)
     return predict_sentiment(reviews, train_before, work_folder(spark, "text-sentiment")).rows
+
+
+def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(DataFolder(spark, data_dir).reviews(), "storage_id")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import default_start
@@ -16,7 +16,7 @@ from starsift.reports import sections
 from starsift.reports.listings import with_downloads
 from starsift.reports.lists import in_language, in_report_range, topic_tables
 from starsift.reports.requests import is_covered
-from starsift.reports.tallies import daily_tallies
+from starsift.reports.tallies import ALL_TALLIES, daily_tallies
 from starsift.vocabulary import LANGUAGES, PERIODS
 
 _PER_REPORT = ["app_id", "report_period"]
@@ -79,17 +79,17 @@ def build_report(
     if not periods or not set(periods) <= set(PERIODS) or language not in LANGUAGES:
         raise ValueError(f"A report needs periods from {PERIODS} and a language from {LANGUAGES}.")
     end = end or today
-    starts = _range_starts(reviews.sparkSession, today, periods, start)
-    in_range = in_report_range(reviews, min(starts), end)
-    ranges = F.create_map(*[F.lit(cell) for pair in starts.asDict().items() for cell in pair])
+    starts = {name: F.lit(start or default_start(F.lit(today), name)) for name in periods}
+    in_range = in_report_range(reviews, F.array_min(F.array(*starts.values())), end)
+    ranges = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
     covered = (
-        checkpoint(daily_tallies(in_range))
+        checkpoint(daily_tallies(in_range, ALL_TALLIES))
         .select("*", F.explode(ranges).alias("report_period", "range_start"))
         .withColumn("range_end", F.lit(end))
         .filter(is_covered())
     )
 
-    last_updated = F.lit(marker.agg(F.max("last_updated")).first()[0]).cast("string")
+    last_updated = marker.agg(F.max("last_updated")).scalar()
     cards = with_downloads(sections.score_cards(covered, _PER_REPORT), listings)
     tables = topic_tables(in_range, covered, _PER_REPORT, F.lit(row_limit))
     return Report(
@@ -102,17 +102,6 @@ def build_report(
     )
 
 
-def _range_starts(
-    spark: SparkSession, today: date, periods: Sequence[str], start: date | None
-) -> Row:
-    """Each period's first date, under the period's name."""
-
-    def first_date(period: str) -> Column:
-        return F.coalesce(F.lit(start), default_start(F.lit(today), F.lit(period))).alias(period)
-
-    return spark.range(1, numPartitions=1).select(*map(first_date, periods)).first()
-
-
 def _stack(name: str, section: DataFrame, item: str) -> DataFrame:
     metrics = [column for column in section.columns if column not in (*_PER_REPORT, item)]
     return section.select(

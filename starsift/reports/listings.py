@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import hour_start
 from starsift.functions.numbers import normalize_installs, parse_installs, ratio_order
-from starsift.operators.joins import flag_matching, union_all
+from starsift.operators.joins import lookup_side, union_all
 from starsift.operators.ranking import last_per_key
 from starsift.operators.series import running_totals
-from starsift.reports.tallies import dated, mean_score, roll_up, tally
+from starsift.reports.tallies import SCORE_TALLIES, contribution, dated, mean_score, roll_up
 from starsift.sources.landed import in_locale
 from starsift.vocabulary import HOME_COUNTRY, HOME_LANG
 
@@ -65,15 +65,15 @@ def listed_versus_reviews(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     there, so no snapshot is ever paired with single reviews. An hour without a snapshot is a
     single entry.
     """
-    tallies = ["review_count", "scored_count", "score_sum"]
+    tallies = [contribution(name).alias(name) for name in SCORE_TALLIES]
     snapshots = listings.select("app_id", F.col("fetched_at").alias("moment"))
-    written = flag_matching(
-        tally(dated(reviews)).withColumn("hour", hour_start(F.col("reviewed_at"))),
-        snapshots.withColumn("hour", hour_start(F.col("moment"))),
-        ["hour", "app_id"],
-        "near_snapshot",
+    snapshot_hours = snapshots.groupBy("app_id", hour_start(F.col("moment")).alias("hour")).count()
+    written = (
+        dated(reviews)
+        .withColumn("hour", hour_start(F.col("reviewed_at")))
+        .join(lookup_side(snapshot_hours), ["hour", "app_id"], "left")
     )
-    moment = F.when(F.col("near_snapshot"), F.col("reviewed_at")).otherwise(F.col("hour"))
+    moment = F.when(F.isnull("count"), F.col("hour")).otherwise(F.col("reviewed_at"))
     entries = union_all(
         [
             written.select("app_id", moment.alias("moment"), *tallies),
@@ -81,9 +81,9 @@ def listed_versus_reviews(listings: DataFrame, reviews: DataFrame) -> DataFrame:
         ]
     )
     timeline = entries.groupBy("app_id", "moment").agg(
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in [*tallies, "snapshots"]]
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in [*SCORE_TALLIES, "snapshots"]]
     )
-    totals = {f"{name}_so_far": name for name in tallies}
+    totals = {f"{name}_so_far": name for name in SCORE_TALLIES}
     readings = (
         running_totals(timeline, ["app_id"], "moment", F.to_date("moment"), totals)
         .filter(F.col("snapshots") > 0)
@@ -105,8 +105,8 @@ def listed_versus_reviews(listings: DataFrame, reviews: DataFrame) -> DataFrame:
 def genre_benchmark(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     """Each app's monthly rating, its rank within its genre, and the rating of its peers."""
     genres = latest_listings(listings.filter(F.isnotnull("genre")), "genre")
-    scored = tally(dated(reviews).filter(F.isnotnull("score")))
-    months = roll_up(scored, "app_id", F.last_day("review_date").alias("bucket"))
+    scored = dated(reviews).filter(F.isnotnull("score"))
+    months = roll_up(scored, ["app_id", F.last_day("review_date").alias("bucket")], SCORE_TALLIES)
     genre = Window.partitionBy("genre", "bucket")
     best_first = genre.orderBy(ratio_order(F.col("score_sum"), F.col("scored_count")).desc())
 

@@ -16,10 +16,16 @@ from starsift.operators.ranking import (
     last_per_key,
     newest_first,
     newest_per_group,
-    number_rows,
+    number_newest_first,
     top_per_group,
 )
-from starsift.reports.tallies import DAY_KEY, TOPIC_TALLIES, daily_tallies, row_per_label, with_days
+from starsift.reports.tallies import (
+    DAY_KEY,
+    TOPIC_TALLIES,
+    daily_tallies,
+    row_per_label,
+    with_day_key,
+)
 from starsift.sources.store import within_days
 from starsift.vocabulary import LANGUAGES, REVIEW_KEY, TOPICS
 
@@ -39,7 +45,7 @@ def labelled(reviews: DataFrame) -> DataFrame:
 
 
 def in_report_range(
-    reviews: DataFrame, start: date, end: date, end_slack_days: int = END_SLACK_DAYS
+    reviews: DataFrame, start: date | Column, end: date, end_slack_days: int = END_SLACK_DAYS
 ) -> DataFrame:
     """The reviews that a report from `start` to `end` covers: by default the day after, too."""
     return within_days(reviews, start, end + timedelta(days=end_slack_days))
@@ -67,7 +73,7 @@ def review_rows(
     for column, label in (("sentiment", sentiment), ("topic", topic)):
         if label is not None:
             rows = rows.filter(F.col(column) == label)
-    numbered = number_rows(rows, ["app_id"], newest_first())
+    numbered = number_newest_first(rows, ["app_id"])
     return numbered.withColumn("content_english", clean_translation(F.col("content_english")))
 
 
@@ -97,7 +103,8 @@ def topic_tables(
     """
     report = Window.partitionBy(*by)
     newer = Window.partitionBy(*by, "topic").orderBy(F.desc("review_date"), F.desc("closing_day"))
-    topic_totals = [F.sum(TOPIC_TALLIES[topic]).over(report) for topic in limiting_topics]
+    limiting = [name for name, topic in TOPIC_TALLIES.items() if topic in limiting_topics]
+    topic_totals = [F.sum(name).over(report) for name in limiting]
     shown_rows = F.least(F.coalesce(row_limit, F.lit(DEFAULT_ROW_LIMIT)), "max_rows").cast("int")
     day_columns = [*by, *[name for name in DAY_KEY if name not in by], "max_rows", "shown_rows"]
     days = checkpoint(
@@ -112,7 +119,7 @@ def topic_tables(
     cell = [*DAY_KEY, "topic"]
     rows_left = F.col("shown_rows") - F.col("rows_above")
     depths = days.groupBy(*cell).agg(F.max(rows_left).alias("depth"))
-    candidates = with_days(reviews).join(lookup_side(depths), cell)
+    candidates = with_day_key(reviews).join(lookup_side(depths), cell)
     return (
         top_per_group(candidates, cell, newest_first(), F.col("depth"))
         .join(days, cell)
@@ -125,7 +132,8 @@ def topic_tables(
 
 def latest_per_topic(reviews: DataFrame) -> DataFrame:
     """Each app's topic tables over its whole history, at the default limit, in both languages."""
-    return topic_tables(reviews, daily_tallies(reviews), ["app_id"], F.lit(None)).select(
+    days = daily_tallies(labelled(reviews), TOPIC_TALLIES)
+    return topic_tables(reviews, days, ["app_id"], F.lit(None)).select(
         *APP_TOPIC,
         "row_no",
         "storage_id",

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from starsift.functions.labels import is_low_score, leading_topic, topic_counts
 from starsift.functions.text import version_order
 from starsift.reports.sections import calendar
-from starsift.reports.tallies import dated, roll_up, tally
+from starsift.reports.tallies import dated, roll_up
 from starsift.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, schema
 
 RATING_SEGMENT = schema(
@@ -24,6 +24,8 @@ RATING_SEGMENT = schema(
     avg_score=DOUBLE,
 )
 
+_MEAN_TALLIES = ["scored_count", "score_sum"]
+
 
 def rolling_rating(reviews: DataFrame, days: int = 30) -> DataFrame:
     """Each app's trailing and lifetime rating on every day, and the trailing one `days` earlier."""
@@ -38,7 +40,7 @@ def rolling_rating(reviews: DataFrame, days: int = 30) -> DataFrame:
         figures.append(count.alias(f"{name}_count"))
         figures.append(F.try_divide(total, count).alias(f"{name}_rating"))
     return (
-        calendar(_scored_tallies(reviews), F.lit("day"))
+        calendar(_scored(reviews), "day", _MEAN_TALLIES)
         .withColumnRenamed("bucket", "review_date")
         .select("app_id", "review_date", *figures)
         .withColumn(f"rating_{days}_days_ago", F.lag("recent_rating", days).over(in_time))
@@ -82,7 +84,7 @@ def steady_stretches(reviews: DataFrame, min_days: int = 7, min_gain: int = 30)
     def segment(app_days: pa.Table) -> pa.Table:
         days = app_days.sort_by("review_date").to_pydict()
         dates = days["review_date"]
-        counts, sums = ([0, *accumulate(days[name])] for name in ("scored_count", "score_sum"))
+        counts, sums = ([0, *accumulate(days[name])] for name in _MEAN_TALLIES)
         rows = []
         for number, (lo, hi) in enumerate(_split(counts, sums, min_days, min_gain), start=1):
             count = counts[hi] - counts[lo]
@@ -91,8 +93,7 @@ def steady_stretches(reviews: DataFrame, min_days: int = 7, min_gain: int = 30)
         return pa.table(list(zip(*rows)), schema=layout)
 
     return (
-        roll_up(_scored_tallies(reviews), "app_id", "review_date")
-        .select("app_id", "review_date", "scored_count", "score_sum")
+        roll_up(_scored(reviews), ["app_id", "review_date"], _MEAN_TALLIES)
         .groupBy("app_id")
         .applyInArrow(segment, RATING_SEGMENT)
     )
@@ -119,5 +120,5 @@ def _split(
             yield lo, hi
 
 
-def _scored_tallies(reviews: DataFrame) -> DataFrame:
-    return tally(dated(reviews).filter(F.isnotnull("score")))
+def _scored(reviews: DataFrame) -> DataFrame:
+    return dated(reviews).filter(F.isnotnull("score"))

@@ -4,13 +4,22 @@ The store is reduced to daily tallies once and requests are matched with those,
 never copied for each request that covers it.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import default_start, last_covered_day
 from starsift.reports import sections
 from starsift.reports.lists import in_language, topic_tables
-from starsift.reports.tallies import SENTIMENT_TALLIES, daily_tallies, roll_up
+from starsift.reports.tallies import (
+    RATING_TALLIES,
+    SENTIMENT_TALLIES,
+    TOPIC_TALLIES,
+    TREND_TALLIES,
+    daily_tallies,
+    roll_up,
+)
 
 _PER_REQUEST = ["request_id", "report_period"]
 
@@ -32,18 +41,18 @@ def is_covered() -> Column:
     return (F.col("review_date") >= F.col("range_start")) & in_time
 
 
-def covered_days(requests: DataFrame, reviews: DataFrame) -> DataFrame:
+def covered_days(requests: DataFrame, reviews: DataFrame, tallies: Iterable[str]) -> DataFrame:
     """Each request beside the daily tallies of its app and range."""
-    return daily_tallies(reviews).join(resolve_ranges(requests), "app_id").filter(is_covered())
+    days = daily_tallies(reviews, tallies)
+    return days.join(resolve_ranges(requests), "app_id").filter(is_covered())
 
 
 def score_cards(requests: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every request's range, headline numbers and sentiment split, even if it covers nothing."""
-    totals = roll_up(covered_days(requests, reviews), "request_id")
-    counts = ["total_reviews", *SENTIMENT_TALLIES.values()]
+    covered = covered_days(requests, reviews, RATING_TALLIES)
     return (
         resolve_ranges(requests)
-        .join(totals, "request_id", "left")
+        .join(roll_up(covered, ["request_id"], RATING_TALLIES), "request_id", "left")
         .select(
             "request_id",
             "app_id",
@@ -51,33 +60,33 @@ def score_cards(requests: DataFrame, reviews: DataFrame) -> DataFrame:
             "range_end",
             F.col("review_count").alias("total_reviews"),
             sections.average_rating(),
-            *SENTIMENT_TALLIES.values(),
+            *SENTIMENT_TALLIES,
         )
-        .fillna(0, counts)
+        .fillna(0, ["total_reviews", *SENTIMENT_TALLIES])
     )
 
 
 def rating_trends(requests: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every request's rating chart, in its own period."""
-    covered = covered_days(requests, reviews)
+    covered = covered_days(requests, reviews, TREND_TALLIES)
     trend = sections.rating_trend(covered, F.col("report_period"), _PER_REQUEST)
     return trend.drop("report_period")
 
 
 def sentiment_trends(requests: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every request's sentiment chart, in its own period."""
-    covered = covered_days(requests, reviews)
+    covered = covered_days(requests, reviews, SENTIMENT_TALLIES)
     trend = sections.sentiment_trend(covered, F.col("report_period"), _PER_REQUEST)
     return trend.drop("report_period")
 
 
 def topic_shares(requests: DataFrame, reviews: DataFrame) -> DataFrame:
     """The topic percentages that head the topic tables of every request that covers any review."""
-    return sections.topic_share(covered_days(requests, reviews), ["request_id"])
+    return sections.topic_share(covered_days(requests, reviews, TOPIC_TALLIES), ["request_id"])
 
 
 def topic_reviews(requests: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every request's topic tables, in its own language and up to its own row limit."""
-    by = ["request_id", "report_language"]
-    tables = topic_tables(reviews, covered_days(requests, reviews), by, F.col("row_limit"))
+    covered = covered_days(requests, reviews, TOPIC_TALLIES)
+    tables = topic_tables(reviews, covered, ["request_id", "report_language"], F.col("row_limit"))
     return in_language(tables, ["request_id"], F.col("report_language"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.ingest.known import unseen_reviews
 from starsift.ingest.sightings import SIGHTING_ORDER, first_sightings
-from starsift.reports.tallies import RATING_TALLIES, dated, rating_tallies, with_days
+from starsift.reports.tallies import RATING_TALLIES, contribution, dated
 from starsift.sources.schemas import DATE, INT, LONG, TEXT, TIME, conform, schema
 from starsift.sources.tables import BatchTable, SnapshotTable
 from starsift.vocabulary import REVIEW_KEY
@@ -47,7 +47,7 @@ class DailyRollup:
 
 
 def _as_totals(reviews: DataFrame) -> DataFrame:
-    tallied = with_days(dated(reviews)).withColumns(rating_tallies(F.col("score")))
+    tallied = dated(reviews).withColumns({name: contribution(name) for name in RATING_TALLIES})
     return conform(tallied, DAILY_TOTALS)
 
 

@@ -1,16 +1,22 @@
-"""The sections of the review report. Each takes tallies and gives its figures per `by` group."""
+"""The sections of the review report.
 
-from collections.abc import Sequence
+Each takes reviews or their tallies, and gives its figures per `by` group. The trends need rows with
+a `review_date`.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.dates import bucket_of
+from starsift.functions.dates import Period, bucket_of
 from starsift.functions.numbers import format_count, percent, rounded_ratio
 from starsift.operators.series import fill_calendar_gaps, with_growth
 from starsift.reports.tallies import (
+    SCORE_TALLIES,
     SENTIMENT_TALLIES,
     TOPIC_TALLIES,
+    TREND_TALLIES,
     mean_score,
     roll_up,
     row_per_label,
@@ -26,63 +32,65 @@ def average_rating() -> Column:
     return rounded_ratio(F.col("score_sum"), F.col("scored_count")).alias("average_rating")
 
 
-def score_cards(tallies: DataFrame, by: Sequence[str] = PER_APP) -> DataFrame:
+def score_cards(rows: DataFrame, by: Sequence[str] = PER_APP) -> DataFrame:
     """The average rating and the number of reviews, with or without text."""
-    return roll_up(tallies, *by).select(
+    total = F.col("review_count")
+    return roll_up(rows, by, SCORE_TALLIES).select(
         *by,
         average_rating(),
-        F.col("review_count").alias("total_reviews"),
-        format_count(F.col("review_count")).alias("total_label"),
+        total.alias("total_reviews"),
+        format_count(total).alias("total_label"),
     )
 
 
-def for_every_period(tallies: DataFrame) -> DataFrame:
-    """Each app's daily tallies once per `report_period`, to chart all periods from one scan."""
-    days = roll_up(tallies, "app_id", "review_date").repartition("app_id")
-    return days.withColumn("report_period", F.explode(F.lit(list(PERIODS))))
-
-
-def calendar(tallies: DataFrame, period: Column, by: Sequence[str] = PER_APP) -> DataFrame:
-    """Dated tallies per `bucket`, from each group's first to its last, with zeros in the gaps."""
+def calendar(
+    rows: DataFrame, period: Period, tallies: Iterable[str], by: Sequence[str] = PER_APP
+) -> DataFrame:
+    """The tallies per `bucket`, from each group's first to its last, with zeros in the gaps."""
     bucket = bucket_of(F.col("review_date"), period).alias("bucket")
-    return fill_calendar_gaps(roll_up(tallies, *by, bucket), by, period)
+    return fill_calendar_gaps(roll_up(rows, [*by, bucket], tallies), by, period)
 
 
-def rating_trend(tallies: DataFrame, period: Column, by: Sequence[str] = PER_APP) -> DataFrame:
+def rating_trend(rows: DataFrame, period: Period, by: Sequence[str] = PER_APP) -> DataFrame:
     """The mean score and the number of reviews with text per bucket, and the growth of both."""
-    series = calendar(tallies, period, by).select(
+    series = calendar(rows, period, TREND_TALLIES, by).select(
         *by,
         "bucket",
-        F.coalesce(mean_score(), F.lit(0.0)).alias("avg_score"),
+        F.zeroifnull(mean_score()).alias("avg_score"),
         F.col("text_count").alias("review_count"),
     )
     return with_growth(series, by, {"count_growth": "review_count", "avg_growth": "avg_score"})
 
 
-def sentiment_trend(tallies: DataFrame, period: Column, by: Sequence[str] = PER_APP) -> DataFrame:
+def sentiment_trend(rows: DataFrame, period: Period, by: Sequence[str] = PER_APP) -> DataFrame:
     """Each sentiment's count and growth per bucket, on one shared calendar."""
-    series = calendar(tallies, period, by).select(*by, "bucket", *SENTIMENT_TALLIES.values())
-    growths = {f"{label.lower()}_growth": name for label, name in SENTIMENT_TALLIES.items()}
-    return with_growth(series, by, growths)
+    growths = {f"{label.lower()}_growth": name for name, label in SENTIMENT_TALLIES.items()}
+    return with_growth(calendar(rows, period, SENTIMENT_TALLIES, by), by, growths)
+
+
+def sentiment_trends(rows: DataFrame) -> DataFrame:
+    """Each app's `sentiment_trend` for every `report_period`, all from one scan."""
+    days = roll_up(rows, ["app_id", "review_date"], SENTIMENT_TALLIES).repartition("app_id")
+    per_period = days.withColumn("report_period", F.explode(F.lit(list(PERIODS))))
+    return sentiment_trend(per_period, F.col("report_period"), ["app_id", "report_period"])
 
 
-def sentiment_share(tallies: DataFrame, by: Sequence[str] = PER_APP) -> DataFrame:
+def sentiment_share(rows: DataFrame, by: Sequence[str] = PER_APP) -> DataFrame:
     """Each sentiment's count and unrounded percentage, also for those that don't occur."""
-    return (
-        roll_up(tallies, *by)
-        .withColumn("total", total_of(SENTIMENT_TALLIES))
-        .select(*by, "total", row_per_label(SENTIMENT_TALLIES, "sentiment"))
-        .withColumn("share_pct", percent(F.col("review_count"), F.col("total")))
-        .drop("total")
-    )
+    counts = label_counts(roll_up(rows, by, SENTIMENT_TALLIES), SENTIMENT_TALLIES, "sentiment")
+    share = percent(F.col("review_count"), F.col("total"))
+    return counts.withColumn("share_pct", share).drop("total")
 
 
-def topic_share(tallies: DataFrame, by: Sequence[str] = PER_APP) -> DataFrame:
+def topic_share(rows: DataFrame, by: Sequence[str] = PER_APP) -> DataFrame:
     """Each topic's count and its percentage, to two decimals, of the reviews that have a topic."""
-    return (
-        roll_up(tallies, *by)
-        .withColumn("total", total_of(TOPIC_TALLIES))
-        .select(*by, "total", row_per_label(TOPIC_TALLIES, "topic"))
-        .withColumn("share_pct", rounded_ratio(F.col("review_count") * 100, F.col("total")))
-        .drop("total")
-    )
+    counts = label_counts(roll_up(rows, by, TOPIC_TALLIES), TOPIC_TALLIES, "topic")
+    share = rounded_ratio(F.col("review_count") * 100, F.col("total"))
+    return counts.withColumn("share_pct", share).drop("total")
+
+
+def label_counts(totals: DataFrame, tallies: Mapping[str, str], label_column: str) -> DataFrame:
+    """A row per label in place of its tally, with `review_count` and the `total` of all labels."""
+    others = [name for name in totals.columns if name not in tallies]
+    total = total_of(tallies).alias("total")
+    return totals.select(*others, total, row_per_label(tallies, label_column))

@@ -1,11 +1,10 @@
 """The counts and sums behind the reports.
 
-Tallies add up, so a report section gives the same answer from one row per review, from daily
-totals or from a saved rollup. The optimizer drops the tallies that a section doesn't use, and with
-them the columns they are read from.
+Tallies add up, so a report section gives the same answer from single reviews, from daily totals or
+from a saved rollup.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,57 +13,61 @@ from starsift.functions.dates import closing_day
 from starsift.functions.labels import label_sentiment
 from starsift.vocabulary import SENTIMENTS, TOPICS
 
-SENTIMENT_TALLIES = {label: f"{label.lower()}_count" for label in SENTIMENTS}
-TOPIC_TALLIES = {label: f"{label.lower().replace(' ', '_')}_count" for label in TOPICS}
-RATING_TALLIES = ["review_count", "scored_count", "score_sum", *SENTIMENT_TALLIES.values()]
-TALLIES = [*RATING_TALLIES, "text_count", *TOPIC_TALLIES.values()]
+SCORE_TALLIES = ["review_count", "scored_count", "score_sum"]
+TREND_TALLIES = ["text_count", "scored_count", "score_sum"]
+
+# The tallies that count the reviews with one label, and that label.
+SENTIMENT_TALLIES = {f"{label.lower()}_count": label for label in SENTIMENTS}
+TOPIC_TALLIES = {f"{label.lower().replace(' ', '_')}_count": label for label in TOPICS}
+
+RATING_TALLIES = [*SCORE_TALLIES, *SENTIMENT_TALLIES]
+ALL_TALLIES = [*RATING_TALLIES, "text_count", *TOPIC_TALLIES]
 
 # The finest grain that report ranges tell apart.
 DAY_KEY = ["app_id", "review_date", "closing_day"]
 
 
-def with_days(reviews: DataFrame) -> DataFrame:
-    """Add each review's `review_date` and `closing_day`."""
+def dated(reviews: DataFrame) -> DataFrame:
+    """The reviews that can be placed on a calendar, with their `review_date`."""
     time = F.col("reviewed_at")
-    return reviews.withColumns({"review_date": F.to_date(time), "closing_day": closing_day(time)})
+    return reviews.filter(time.isNotNull()).withColumn("review_date", F.to_date(time))
 
 
-def rating_tallies(score: Column) -> dict[str, Column]:
-    """What one review adds to the tallies that depend on its score alone."""
-    sentiment = label_sentiment(score)
-    return {
-        "review_count": F.lit(1),
-        "scored_count": _one_if(score.isNotNull()),
-        "score_sum": F.coalesce(score, F.lit(0)).cast("bigint"),
-        **{name: _one_if(sentiment == label) for label, name in SENTIMENT_TALLIES.items()},
-    }
+def with_day_key(reviews: DataFrame) -> DataFrame:
+    """The dated reviews with all columns of `DAY_KEY`."""
+    return dated(reviews).withColumn("closing_day", closing_day(F.col("reviewed_at")))
 
 
-def tally(reviews: DataFrame) -> DataFrame:
-    """Add each review's days and what it adds to every tally."""
-    return with_days(reviews).withColumns(
-        {
-            **rating_tallies(F.col("score")),
-            "text_count": _one_if(F.isnotnull("content_original")),
-            **{name: _one_if(F.col("topic") == label) for label, name in TOPIC_TALLIES.items()},
-        }
-    )
+def contribution(tally: str) -> Column:
+    """What one review adds to the named tally."""
+    if tally in SENTIMENT_TALLIES:
+        return _one_if(label_sentiment(F.col("score")) == SENTIMENT_TALLIES[tally])
+    if tally in TOPIC_TALLIES:
+        return _one_if(F.col("topic") == TOPIC_TALLIES[tally])
+    match tally:
+        case "review_count":
+            return F.lit(1)
+        case "text_count":
+            return _one_if(F.col("content_original").isNotNull())
+        case "scored_count":
+            return _one_if(F.col("score").isNotNull())
+        case "score_sum":
+            return F.zeroifnull("score").cast("bigint")
+    raise ValueError(f"{tally!r} is not one of {ALL_TALLIES}.")
 
 
-def dated(reviews: DataFrame) -> DataFrame:
-    """The reviews that can be placed on a calendar."""
-    return reviews.filter(F.isnotnull("reviewed_at"))
+def roll_up(rows: DataFrame, by: Sequence[Column | str], tallies: Iterable[str]) -> DataFrame:
+    """The named tallies per group, from reviews or from the same tallies at a finer grain."""
 
+    def total(name: str) -> Column:
+        return F.sum(name if name in rows.columns else contribution(name)).alias(name)
 
-def roll_up(tallies: DataFrame, *keys: Column | str) -> DataFrame:
-    """The sums per key of whichever tallies are present."""
-    present = [name for name in tallies.columns if name in TALLIES]
-    return tallies.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in present])
+    return rows.groupBy(*by).agg(*map(total, tallies))
 
 
-def daily_tallies(reviews: DataFrame) -> DataFrame:
+def daily_tallies(reviews: DataFrame, tallies: Iterable[str]) -> DataFrame:
     """The dated reviews' tallies per `DAY_KEY`."""
-    return roll_up(tally(dated(reviews)), *DAY_KEY)
+    return roll_up(with_day_key(reviews), DAY_KEY, tallies)
 
 
 def mean_score() -> Column:
@@ -72,18 +75,15 @@ def mean_score() -> Column:
     return F.try_divide("score_sum", "scored_count")
 
 
-def total_of(tallies: Mapping[str, str]) -> Column:
-    """The sum over all labels of `SENTIMENT_TALLIES` or `TOPIC_TALLIES`."""
-    return sum(map(F.col, tallies.values()), F.lit(0))
+def total_of(tallies: Iterable[str]) -> Column:
+    """The sum of the named tallies."""
+    return F.expr(" + ".join(tallies))
 
 
 def row_per_label(tallies: Mapping[str, str], label_column: str) -> Column:
     """A generator of one row per label, with the label's tally in `review_count`."""
-    rows = [
-        F.struct(F.lit(label).alias(label_column), F.col(name).alias("review_count"))
-        for label, name in tallies.items()
-    ]
-    return F.inline(F.array(*rows))
+    cells = ", ".join(f"'{label}', {name}" for name, label in tallies.items())
+    return F.expr(f"stack({len(tallies)}, {cells})").alias(label_column, "review_count")
 
 
 def _one_if(condition: Column) -> Column:

@@ -7,24 +7,15 @@ from starsift.functions.labels import known_topic, topic_order
 from starsift.functions.numbers import percent, ratio_order, wide
 from starsift.operators.series import with_growth
 from starsift.reports.lists import APP_TOPIC, labelled
-from starsift.reports.sections import calendar
-from starsift.reports.tallies import (
-    TOPIC_TALLIES,
-    dated,
-    mean_score,
-    roll_up,
-    row_per_label,
-    tally,
-    total_of,
-)
+from starsift.reports.sections import calendar, label_counts
+from starsift.reports.tallies import SCORE_TALLIES, TOPIC_TALLIES, dated, mean_score, roll_up
 
 
 def topic_trend(reviews: DataFrame, period: str = "week") -> DataFrame:
     """Each topic's count, share and growth per app and bucket, on a gap-free calendar."""
     return (
-        calendar(tally(labelled(dated(reviews))), F.lit(period))
-        .withColumn("total", total_of(TOPIC_TALLIES))
-        .select("app_id", "bucket", "total", row_per_label(TOPIC_TALLIES, "topic"))
+        calendar(labelled(dated(reviews)), period, TOPIC_TALLIES)
+        .transform(label_counts, TOPIC_TALLIES, "topic")
         .withColumn("share_pct", percent(F.col("review_count"), F.col("total")))
         .drop("total")
         .transform(with_growth, APP_TOPIC, {"count_growth": "review_count"})
@@ -49,7 +40,7 @@ def complaint_spikes(
     has_baseline = day - F.min(day).over(Window.partitionBy("app_id")) >= baseline_days
     stands_out = (excess > 0) & (excess * excess > spread * deviations**2)
     return (
-        roll_up(tally(labelled(dated(reviews))), *APP_TOPIC, "review_date")
+        roll_up(labelled(dated(reviews)), [*APP_TOPIC, "review_date"], ["review_count"])
         .repartition("app_id")
         .select(
             *APP_TOPIC,
@@ -64,7 +55,7 @@ def complaint_spikes(
 
 def rating_drag(reviews: DataFrame) -> DataFrame:
     """Each app's rating with and without each topic's reviews, the costliest topic ranked first."""
-    scored = tally(reviews.filter(F.isnotnull("score")))
+    scored = reviews.filter(F.isnotnull("score"))
     app = Window.partitionBy("app_id")
     app_sum, app_count = F.col("app_sum"), F.col("app_count")
     rest_sum, rest_count = app_sum - F.col("score_sum"), app_count - F.col("scored_count")
@@ -72,7 +63,7 @@ def rating_drag(reviews: DataFrame) -> DataFrame:
         ratio_order(rest_sum, rest_count).desc_nulls_last(), topic_order(F.col("topic"))
     )
     return (
-        roll_up(scored, "app_id", known_topic(F.col("topic")).alias("topic"))
+        roll_up(scored, ["app_id", known_topic(F.col("topic")).alias("topic")], SCORE_TALLIES)
         .withColumns(
             {"app_sum": F.sum("score_sum").over(app), "app_count": F.sum("scored_count").over(app)}
         )

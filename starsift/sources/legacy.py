@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import format_time, parse_time
-from starsift.functions.missing import decode_missing, encode_missing
+from starsift.functions.missing import encode_missing
 from starsift.operators.joins import union_all
 from starsift.sources.schemas import LEGACY_DOCUMENT, REVIEW, TEXT, TIME, conform, schema
-from starsift.vocabulary import REVIEW_KEY
+from starsift.vocabulary import MISSING, REVIEW_KEY
 
 DOCUMENTS_PER_FILE = 1000
 
@@ -23,13 +23,13 @@ def from_documents(*collections: DataFrame) -> DataFrame:
             "content_original": F.coalesce("content_original", "content"),
             "replied_at": parse_time(F.col("replied_at")),
         }
-    ).select(*REVIEW.names)
+    ).drop("content")
 
 
 def decode_cells(documents: DataFrame) -> DataFrame:
     """The documents with null for the sentinel in every text column but the two ids."""
     texts = [name for name, kind in documents.dtypes if kind == "string" and name not in REVIEW_KEY]
-    return documents.withColumns({name: decode_missing(F.col(name)) for name in texts})
+    return documents.replace(MISSING, None, texts)
 
 
 def to_documents(reviews: DataFrame) -> DataFrame:

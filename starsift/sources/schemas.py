@@ -1,7 +1,6 @@
 """Declared schemas. No job infers one, so a drifting file can't change a table's layout."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 TEXT, FLAG = T.StringType(), T.BooleanType()
@@ -16,15 +15,13 @@ def schema(**columns: T.DataType) -> T.StructType:
 
 def conform(rows: DataFrame, layout: T.StructType) -> DataFrame:
     """Exactly the layout's columns, in its order and types; those the rows lack are null."""
-    present = {field.name: field.dataType for field in rows.schema}
-
-    def cell(field: T.StructField) -> Column | str:
-        if present.get(field.name) == field.dataType:
-            return field.name
-        value = F.col(field.name) if field.name in present else F.lit(None)
-        return value.cast(field.dataType).alias(field.name)
-
-    return rows.select(*map(cell, layout))
+    wanted = [(field.name, field.dataType.simpleString()) for field in layout]
+    if rows.dtypes == wanted:
+        return rows
+    cells = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
+        *[f"CAST({cells.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in wanted]
+    )
 
 
 def empty_table(spark: SparkSession, layout: T.StructType) -> DataFrame:

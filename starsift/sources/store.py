@@ -17,10 +17,10 @@ ENRICHMENT_COLUMNS = ("content_english", "topic")
 _PATCH = schema(storage_id=LONG, content_english=TEXT, topic=TEXT)
 
 
-def within_days(reviews: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def within_days(reviews: DataFrame, first_day: date | Column, last_day: date) -> DataFrame:
     """The reviews from the first day's midnight through 23:59:59 of the last.
 
-    The bounds reach the Parquet scan, and the folders of a store's other months aren't opened.
+    Constant bounds reach the Parquet scan, and the folders of a store's other months aren't opened.
     """
     first, last = F.lit(first_day), F.lit(last_day)
     if "review_month" in reviews.columns:
@@ -28,6 +28,14 @@ def within_days(reviews: DataFrame, first_day: date, last_day: date) -> DataFram
     return reviews.filter(F.col("reviewed_at").between(*day_bounds(first, last)))
 
 
+def by_month(reviews: DataFrame) -> DataFrame:
+    """The reviews arranged for writing: a month gets a few full files, not one from every task.
+
+    Adaptive execution splits a busy month over as many tasks as it needs.
+    """
+    return _with_month(reviews).hint("rebalance", "review_month")
+
+
 class ReviewStore:
     """An append-only table of reviews whose translations and topics can be filled in later.
 
@@ -39,7 +47,7 @@ class ReviewStore:
         self.spark = spark
         self.rows = BatchTable(spark, f"{path}/rows", STORED_REVIEW, ["review_month"])
         self.patches = KeyedTable(spark, f"{path}/patches", _PATCH, ["storage_id"])
-        self._legacy = None if legacy is None else _with_month(from_documents(legacy))
+        self._legacy = None if legacy is None else _legacy_rows(legacy)
 
     def read(self) -> DataFrame:
         """All rows with their current enrichment. Later writes don't change the result."""
@@ -53,9 +61,8 @@ class ReviewStore:
 
     def read_as_written(self) -> DataFrame:
         """All rows without later enrichment, which is cheaper when that isn't needed."""
-        if self._legacy is None:
-            return self.read_appended()
-        return conform(self._legacy, STORED_REVIEW).unionByName(self.read_appended())
+        appended = self.read_appended()
+        return appended if self._legacy is None else self._legacy.unionByName(appended)
 
     def read_appended(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches, or all but the legacy ones, as they were written."""
@@ -67,7 +74,7 @@ class ReviewStore:
 
     def append(self, reviews: DataFrame) -> str:
         """Add the reviews, all or none, under new storage ids. Returns the batch's name."""
-        return self.rows.append(self._as_rows(reviews))
+        return self.rows.append(self._as_rows(by_month(reviews)))
 
     def stage(
         self, reviews: DataFrame, place: Column | None = None
@@ -99,5 +106,9 @@ class ReviewStore:
         return _with_month(reviews).withColumn("storage_id", place + greatest + 1)
 
 
+def _legacy_rows(documents: DataFrame) -> DataFrame:
+    return conform(_with_month(from_documents(documents)), STORED_REVIEW)
+
+
 def _with_month(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn("review_month", F.trunc(F.to_date("reviewed_at"), "month"))

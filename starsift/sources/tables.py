@@ -5,9 +5,10 @@ takes one writer per table and a file system with atomic folder renames. Publish
 changed or deleted, so a reader keeps the state that it started with.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from starsift.operators.joins import lookup_side
 from starsift.operators.ranking import last_per_key
 from starsift.sources.schemas import FLAG, TEXT, conform, empty_table
 
+# Numbered batches are padded, so that their names sort like the numbers.
+_NUMBERED = "%010d"
+
 
 class BatchTable:
     """A table that grows by named batches, each of which appears whole or not at all."""
@@ -53,7 +57,7 @@ class BatchTable:
         A name that is taken is left alone, which makes a repeated append harmless.
         """
         published = self.batches()
-        batch = batch or f"{len(published):010d}"
+        batch = batch or _NUMBERED % len(published)
         if batch not in published:
             with self.stage(rows.withColumn("batch", F.lit(batch))) as staged:
                 staged.publish(batch)
@@ -106,7 +110,18 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Write the next version, or the given one unless it exists already."""
-        self._versions.append(rows, f"{self.version + 1 if version is None else version:010d}")
+        self._versions.append(rows, _NUMBERED % (self.version + 1 if version is None else version))
+
+    @contextmanager
+    def stage(self, rows: DataFrame) -> Iterator[Callable[[], None]]:
+        """Write several versions in one job, in the order of the rows' `step` from 0 up.
+
+        Each call of the result publishes the next of them.
+        """
+        first = self.version + 1
+        numbers, batch = count(first), F.format_string(_NUMBERED, F.col("step") + first)
+        with self._versions.stage(rows.withColumn("batch", batch)) as staged:
+            yield lambda: staged.publish(_NUMBERED % next(numbers))
 
     def superseded(self) -> list[str]:
         """The folders of older versions, for a retention policy to remove."""
@@ -165,7 +180,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         last = max((int(batch.split("-")[0]) for batch in self._log.batches()), default=-1)
-        self._log.append(rows, f"{last + 1:010d}-{kind}")
+        self._log.append(rows, f"{_NUMBERED % (last + 1)}-{kind}")
 
     def _live_batches(self) -> tuple[list[str], list[str]]:
         """The last full copy, if there is one, and the changes since."""

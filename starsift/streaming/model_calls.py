@@ -10,7 +10,7 @@ from starsift.functions.labels import is_low_score
 from starsift.functions.numbers import percent
 from starsift.operators.joins import lookup_side, union_all
 from starsift.operators.lineage import checkpoint
-from starsift.sources.schemas import INT, LONG, TEXT, TIME, schema
+from starsift.sources.schemas import DATE, INT, LONG, TEXT, TIME, schema
 from starsift.sources.tables import BatchTable, KeyedTable, SnapshotTable
 from starsift.streaming.deliveries import LiveTable, first_arrivals
 from starsift.vocabulary import REVIEW_KEY
@@ -24,7 +24,8 @@ _HEALTH_WINDOW = schema(
     max_latency_ms=INT,
 )
 
-_REPLY = schema(app_id=TEXT, review_id=TEXT, task=TEXT, called_at=TIME)
+_REPLY = schema(app_id=TEXT, review_id=TEXT, task=TEXT, called_at=TIME, call_date=DATE)
+_REPLY_TIMES = {TRANSLATE: "translated_at", TOPIC: "labelled_at"}
 REVIEW_LAG = schema(
     app_id=TEXT,
     review_id=TEXT,
@@ -100,12 +101,12 @@ class EnrichmentLag(LiveTable):
     """When each complaint in the feed was queued, and when its translation and topic came.
 
     Either stream may run ahead, and a late fetch can move a review's queue time back. So all reply
-    times are logged, and a delivery works out its own reviews afresh from that log.
+    times are logged by day, and a delivery reads back the days that its own fetches can reach.
     """
 
     def __init__(self, spark: SparkSession, path: str, patience_hours: int = 24):
         super().__init__(path)
-        self._replies = BatchTable(spark, f"{path}/replies", _REPLY)
+        self._replies = BatchTable(spark, f"{path}/replies", _REPLY, ["call_date"])
         self._reviews = KeyedTable(spark, f"{path}/reviews", REVIEW_LAG, REVIEW_KEY)
         self._patience = F.make_dt_interval(hours=F.lit(patience_hours))
 
@@ -113,35 +114,48 @@ class EnrichmentLag(LiveTable):
         queued = feed.filter(is_low_score(F.col("score"))).select(
             *REVIEW_KEY, F.col("fetched_at").alias("queued_at")
         )
-        replies = calls.filter(F.isnotnull("reply")).select(*_REPLY.names)
+        replies = calls.filter(F.isnotnull("reply")).select(*REVIEW_KEY, "task", "called_at")
         return union_all([queued, replies])
 
     def apply(self, delivery: DataFrame, number: int) -> None:
-        self._replies.append(delivery.filter(F.isnotnull("called_at")), f"{number:010d}")
+        start, called = F.col("queued_at"), F.col("called_at")
+        sighted, answered = (delivery.filter(time.isNotNull()) for time in (start, called))
+        previous = self._reviews.read(among=delivery)
         queued = lookup_side(
-            union_all([delivery, self._reviews.read(among=delivery)])
-            .filter(F.isnotnull("queued_at"))
-            .groupBy(*REVIEW_KEY)
-            .agg(F.min("queued_at").alias("queued_at"))
+            union_all([sighted, previous]).groupBy(*REVIEW_KEY).agg(F.min(start).alias("queued_at"))
         )
-        start = F.col("queued_at")
-        timely = self._replies.read().join(queued, REVIEW_KEY)
-        timely = timely.filter(F.col("called_at").between(start, start + self._patience))
-
-        def first_reply(task: str):
-            return F.min(F.when(F.col("task") == task, F.col("called_at")))
-
-        has_both = F.isnotnull("translated_at") & F.isnotnull("labelled_at")
-        lag = F.when(has_both, seconds_between(start, F.greatest("translated_at", "labelled_at")))
-        self._reviews.merge(
-            union_all([queued, timely])
-            .groupBy(*REVIEW_KEY, "queued_at")
-            .agg(
-                first_reply(TRANSLATE).alias("translated_at"),
-                first_reply(TOPIC).alias("labelled_at"),
-            )
-            .withColumn("lag_seconds", lag)
+        timely = (
+            union_all([answered, self._logged_for(sighted), _replies_of(previous)])
+            .drop("queued_at")
+            .join(queued, REVIEW_KEY)
+            .filter(called.between(start, start + self._patience))
         )
+        self._replies.append(answered.withColumn("call_date", F.to_date(called)), f"{number:010d}")
+        self._reviews.merge(_first_replies(union_all([queued, timely])))
 
     def read(self) -> DataFrame:
         return self._reviews.read()
+
+    def _logged_for(self, sighted: DataFrame) -> DataFrame:
+        """The earlier deliveries' replies from the days on which these sightings could get one."""
+        first, last = (sighted.agg(bound("queued_at")).scalar() for bound in (F.min, F.max))
+        in_reach = F.col("call_date").between(F.to_date(first), F.to_date(last + self._patience))
+        return self._replies.read().filter(in_reach)
+
+
+def _replies_of(lags: DataFrame) -> DataFrame:
+    """The reply times in rows of the lag table, as one row per task."""
+    times = [F.col(name).alias(task) for task, name in _REPLY_TIMES.items()]
+    return lags.select(*REVIEW_KEY, *times).unpivot(REVIEW_KEY, None, "task", "called_at")
+
+
+def _first_replies(rows: DataFrame) -> DataFrame:
+    """Rows of the lag table, from a mix of queued reviews and their timely replies."""
+    firsts = [
+        F.min(F.when(F.col("task") == task, F.col("called_at"))).alias(name)
+        for task, name in _REPLY_TIMES.items()
+    ]
+    has_both = F.isnotnull("translated_at") & F.isnotnull("labelled_at")
+    lag = seconds_between(F.col("queued_at"), F.greatest("translated_at", "labelled_at"))
+    lags = rows.groupBy(*REVIEW_KEY, "queued_at").agg(*firsts)
+    return lags.withColumn("lag_seconds", F.when(has_both, lag))

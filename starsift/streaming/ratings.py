@@ -9,11 +9,10 @@ from starsift.operators.lineage import checkpoint
 from starsift.reports.tallies import (
     RATING_TALLIES,
     SENTIMENT_TALLIES,
+    contribution,
     dated,
     mean_score,
-    rating_tallies,
     roll_up,
-    with_days,
 )
 from starsift.sources.schemas import DATE, INT, LONG, TEXT, TIME, schema
 from starsift.sources.tables import KeyedTable, SnapshotTable
@@ -44,9 +43,9 @@ class LiveDailyRatings(LiveTable):
         previous = checkpoint(self._counted.read(among=delivery))
         latest = checkpoint(latest_sightings(delivery.unionByName(previous)))
         entries = union_all([self._days.read(), _entries(latest, 1), _entries(previous, -1)])
-        days = roll_up(entries, "app_id", "review_date").filter(F.col("review_count") > 0)
+        days = roll_up(entries, ["app_id", "review_date"], RATING_TALLIES)
         # The totals go first: a replay skips their version, and merging again is harmless.
-        self._days.replace(days, version=number)
+        self._days.replace(days.filter(F.col("review_count") > 0), version=number)
         self._counted.merge(latest)
 
     def read(self) -> DataFrame:
@@ -55,10 +54,10 @@ class LiveDailyRatings(LiveTable):
             "review_date",
             "review_count",
             mean_score().alias("avg_score"),
-            *SENTIMENT_TALLIES.values(),
+            *SENTIMENT_TALLIES,
         )
 
 
 def _entries(sightings: DataFrame, sign: int) -> DataFrame:
-    signed = [(value * sign).alias(name) for name, value in rating_tallies(F.col("score")).items()]
-    return with_days(dated(sightings)).select("app_id", "review_date", *signed)
+    signed = [(contribution(name) * sign).alias(name) for name in RATING_TALLIES]
+    return dated(sightings).select("app_id", "review_date", *signed)

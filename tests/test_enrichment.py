@@ -53,16 +53,27 @@ def test_translation_ends_by_its_first_valid_reply_or_tenth_failure(script):
 
 
 @pytest.mark.parametrize("name", ["translate_reviews", "classify_topics"])
-def test_cutting_long_logs_changes_no_result(spark, awkward_dir, monkeypatch, name):
+def test_condensing_long_logs_changes_no_result(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(recorded, "LONG_LOG_ROWS", 3)
     assert_matches_sql(getattr(queries, name)(spark, awkward_dir), awkward_dir, name)
 
 
 def test_an_overlong_log_is_not_gathered(spark):
-    log = calls("r", "translate", *[None] * 2000) + calls("r", "topic", *["Network"] * 2000)
+    malformed = [f"bad {number}" for number in range(1000)]
+    log = calls("failing", "translate", *[None] * 2000)
+    log += calls("failing", "topic", *["Network"] * 2000)
+    log += calls("hopeless", "translate", *malformed) * 2
+    log += calls("slow", "translate", *malformed, None, *malformed, GOOD, *malformed)
     model = recorded.RecordedModel(frame(spark, MODEL_CALL, log))
-    prepared = model.prepare(reviews_of(spark, review()), ["translate", "topic"]).first()
-    assert (prepared.context_translate, prepared.context_topic) == ([None] * 10, ["Network"])
+    reviews = reviews_of(spark, *map(review, ["failing", "hopeless", "slow"]))
+
+    for row in model.prepare(reviews, ["translate", "topic"]).collect():
+        assert max(len(row.context_translate), len(row.context_topic)) <= 11
+    assert rows_of(enrich.translate(reviews, model), "review_id", "content_english", "calls") == [
+        ("failing", TRANSLATION_FALLBACK, 5),
+        ("hopeless", "bad 999", 1005),
+        ("slow", GOOD, 2002),
+    ]
 
 
 def test_a_live_model_is_asked_about_complaints_only(spark, tmp_path):

@@ -58,10 +58,13 @@ def test_the_two_rules_on_a_store_that_starts_empty(spark, ingest, rule, kept):
 
 def test_a_stopped_daily_job_resumes_without_losing_or_doubling_rows(data):
     ingest, feed = working_ingest(data), data.table("review_feed")
+    # A run publishes its rows and then its stamp: stop before the second rows and the last stamp.
     with stopping_at(StagedBatches, "publish", call=3):
         ingest.by_id_or_name(feed)
-    with stopping_at(RefreshMarker, "stamp", call=len(FETCHES) - 1):
+    assert rows_of(ingest.marker.read()) == [("Saturday, August 31 2024 at 00:00:00",)]
+    with stopping_at(StagedBatches, "publish", call=2 * (len(FETCHES) - 1)):
         ingest.by_id_or_name(feed, fetches_per_pass=3)
+    assert len(ingest.store.rows.batches()) == len(FETCHES)
     ingest.by_id_or_name(feed)
 
     appended = ingest.store.read_appended()

@@ -52,6 +52,8 @@ def test_numbering_in_slices_equals_a_plain_window(spark, skewed, max_task_rows)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = ranking.number_rows(skewed, ["app_id"], ranking.newest_first(), max_task_rows)
         assert places(numbered) == places(numbered_plainly(skewed))
+        by_day = ranking.number_newest_first(skewed, ["app_id"], max_task_rows)
+        assert places(by_day) == places(numbered_plainly(skewed))
 
 
 def test_rows_are_thinned_before_the_shuffle(skewed):
@@ -94,7 +96,8 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, limit, join)
     values = {joins.BROADCAST_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, values):
         kept = joins.keep_matching(skewed, wanted, ["review_id"])
-        dropped = joins.drop_matching(skewed, wanted, ["review_id"])
+        flagged = joins.flag_matching(skewed, wanted, ["review_id"], "is_wanted")
+        dropped = flagged.filter("NOT is_wanted").drop("is_wanted")
         assert join in plan_of(kept)
         ids = {row.review_id for row in wanted.collect()}
         assert rows_of(kept) == rows_of(skewed.filter(F.col("review_id").isin(ids)))

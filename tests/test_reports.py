@@ -17,7 +17,7 @@ from starsift.reports.dashboard import build_report
 from starsift.sources import schemas
 from starsift.sources.landed import DataFolder
 from tests.builders import at, frame, review, reviews_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 START, END = date(2024, 1, 6), date(2024, 1, 9)
 EXAMPLE = [
@@ -69,6 +69,12 @@ def test_report_for_chosen_dates(example, tmp_path):
     assert texts == [("Advertisement", "many ads"), ("Network", None), ("Others", None)]
 
 
+def test_report_reads_only_the_widest_default_range(spark, sample_dir):
+    reviews = DataFolder(spark, sample_dir).reviews()
+    report = report_on(reviews, today=date(2024, 8, 31), periods=["day", "week"])
+    assert "GreaterThanOrEqual(reviewed_at,2024-06-08T00:00)" in plan_of(report.topic_reviews)
+
+
 def test_report_on_an_empty_range(example):
     report = report_on(example, today=date(2030, 1, 1))
     assert report.metrics().isEmpty() and report.topic_reviews.isEmpty()
