@@ -11,21 +11,36 @@ from starsift.enrichment.model import Model
 from starsift.enrichment.recorded import RecordedModel
 from starsift.ingest import upkeep
 from starsift.ingest.backfill import backfill, import_documents
+from starsift.ingest.current import CurrentReviews
 from starsift.ingest.daily import Ingest
 from starsift.plans.catalog import all_queries
 from starsift.reports import listings, lists
 from starsift.reports.dashboard import build_report
+from starsift.reports.rollup import DailyRollup
 from starsift.session import build_session
 from starsift.sources import schemas
 from starsift.sources.landed import in_locale, read_landed, stream_landed
 from starsift.sources.legacy import DOCUMENTS_PER_FILE, export_documents
 from starsift.sources.marker import RefreshMarker
 from starsift.sources.store import ReviewStore
+from starsift.streaming.complaints import ComplaintBursts, TopicBoard, UnansweredComplaints
 from starsift.streaming.ingest import follow_feed
+from starsift.streaming.model_calls import EnrichmentLag, ModelHealth
+from starsift.streaming.ratings import LiveDailyRatings
 from starsift.vocabulary import HOME_COUNTRY, HOME_LANG, LANGUAGES, PERIODS, SENTIMENTS, TOPICS
 
 Options = argparse.Namespace
 
+# The tables that `watch` can keep, and the options that name their inputs.
+LIVE_TABLES = {
+    "daily-ratings": (LiveDailyRatings, ["feed"]),
+    "unanswered-complaints": (UnansweredComplaints, ["feed"]),
+    "topic-board": (TopicBoard, ["store"]),
+    "complaint-bursts": (ComplaintBursts, ["store"]),
+    "model-health": (ModelHealth, ["calls"]),
+    "enrichment-lag": (EnrichmentLag, ["feed", "calls"]),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -71,6 +86,50 @@ def _repair(spark: SparkSession, options: Options) -> None:
     _deliver(upkeep.repair_store(_store(spark, options), _model(spark, options)), options)
 
 
+def _reindex(spark: SparkSession, options: Options) -> None:
+    """Bucket a large store's review ids, so that ingests by id needn't shuffle its history."""
+    _store(spark, options).reindex(options.buckets)
+
+
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Copy a legacy document collection without the rows that were inserted twice."""
+    documents = read_landed(spark, options.documents, schemas.LEGACY_DOCUMENT)
+    _deliver(upkeep.compact(documents, options.table), options)
+
+
+def _current(spark: SparkSession, options: Options) -> None:
+    """Merge fetched edits and replies into a table of every review's current state."""
+    current = CurrentReviews(spark, options.table)
+    if not current.table.exists():
+        current.seed(_store(spark, options).read())
+    current.merge(_storefront_feed(spark, options))
+    _deliver(current.read(), options)
+
+
+def _rollup(spark: SparkSession, options: Options) -> None:
+    """Add newly fetched reviews to a table of daily rating totals."""
+    rollup = DailyRollup(spark, options.table)
+    rollup.refresh(_store(spark, options).read_as_written(), _storefront_feed(spark, options))
+    _deliver(rollup.read(), options)
+
+
+def _watch(spark: SparkSession, options: Options) -> None:
+    """Keep a live table up to date as files land, from where the last run left off."""
+    kind, inputs = LIVE_TABLES[options.name]
+    if missing := [f"--{name}" for name in inputs if getattr(options, name) is None]:
+        raise SystemExit(f"{options.name} needs {' and '.join(missing)}.")
+
+    def stream(name: str) -> DataFrame:
+        if name == "store":
+            return ReviewStore(spark, options.store).stream()
+        layout = schemas.FEED if name == "feed" else schemas.MODEL_CALL
+        return stream_landed(spark, getattr(options, name), layout, options.format)
+
+    table = kind(spark, options.table)
+    table.follow(*map(stream, inputs), every=options.every).awaitTermination()
+    _deliver(table.read(), options)
+
+
 def _report(spark: SparkSession, options: Options) -> None:
     """Write the sections of every app's review report as tables."""
     pages = read_landed(spark, options.listings, schemas.LISTING, options.format)
@@ -123,6 +182,11 @@ def _store(spark: SparkSession, options: Options) -> ReviewStore:
     return ReviewStore(spark, options.store, legacy)
 
 
+def _storefront_feed(spark: SparkSession, options: Options) -> DataFrame:
+    feed = read_landed(spark, options.feed, schemas.FEED, options.format)
+    return in_locale(feed, options.lang, options.country)
+
+
 def _marker(spark: SparkSession, options: Options) -> RefreshMarker:
     return RefreshMarker(spark, f"{options.store}/marker")
 
@@ -172,13 +236,28 @@ def _parser() -> argparse.ArgumentParser:
     add("--feed", required=True, help="the landed fetches")
     add("--rule", choices=["id", "id-or-name"], default="id", help="how to spot known reviews")
 
-    add = command(_follow, *ingest_options)
+    add = command(_follow, *ingest_options, _every_option)
     add("--feed", required=True, help="the folder that fetches land in")
-    add("--every", help="keep running, and look for files this often, e.g. '10 minutes'")
 
     command(_enrich, _store_options, _model_options)
     command(_repair, _store_options, _model_options, _output_option)
 
+    add = command(_reindex, _store_options)
+    add("--buckets", type=int, required=True, help="about one per ten million reviews")
+
+    add = command(_compact, _table_options)
+    add("--documents", required=True, help="a Parquet folder in either legacy layout")
+
+    for run in (_current, _rollup):
+        add = command(run, _table_options, _store_options, _locale_options, _format_option)
+        add("--feed", required=True, help="the landed fetches")
+
+    add = command(_watch, _table_options, _format_option, _every_option)
+    add("name", choices=list(LIVE_TABLES))
+    add("--feed", help="the folder that fetches land in")
+    add("--calls", help="the folder that the model's call logs land in")
+    add("--store", help="the store's folder")
+
     add = command(_report, _store_options, _locale_options, _format_option)
     add("--listings", required=True, help="the landed store-page snapshots")
     add("--output", required=True, help="a new folder for the sections")
@@ -235,5 +314,14 @@ def _format_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--format", choices=["parquet", "json"], default="parquet")
 
 
+def _every_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--every", help="keep running, looking for files this often: '10 minutes'")
+
+
+def _table_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--table", required=True, help="the table's folder, the same in every run")
+    _output_option(parser)
+
+
 def _output_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="a new Parquet folder; without it, some rows are shown")

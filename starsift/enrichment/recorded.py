@@ -10,8 +10,8 @@ from starsift.enrichment.dialogues import MAX_FAILURES, Replies
 from starsift.enrichment.model import Model, Responder
 from starsift.enrichment.prompts import TRANSLATE
 from starsift.functions.text import is_valid_translation
-from starsift.operators.joins import split_crowded
-from starsift.operators.lineage import checkpoint, materialize
+from starsift.operators.joins import skew_join, split_crowded
+from starsift.operators.lineage import materialize
 from starsift.operators.ranking import top_per_group
 from starsift.vocabulary import REVIEW_KEY
 
@@ -79,7 +79,7 @@ def _condense(calls: DataFrame) -> DataFrame:
     )
     passed = F.size(F.filter(turns, lambda turn: turn < call))
     return (
-        calls.join(checkpoint(turning_points), _LOG_KEY, "left")
+        skew_join(calls, turning_points, _LOG_KEY, "left")
         .groupBy(*_LOG_KEY, passed, F.array_contains(turns, call))
         .agg(
             F.max(call).alias("call_id"),

@@ -7,7 +7,7 @@ from starsift.enrichment.enrich import enrich
 from starsift.enrichment.model import Model
 from starsift.functions.labels import is_known_topic, is_low_score, leading_topic, topic_counts
 from starsift.functions.text import is_valid_translation, text_key
-from starsift.operators.joins import keep_matching, lookup_side
+from starsift.operators.joins import Lookup, keys_of
 from starsift.operators.lineage import checkpoint
 from starsift.vocabulary import UNTRANSLATABLE
 
@@ -23,14 +23,15 @@ def enrich_reusing(reviews: DataFrame, stored: DataFrame, model: Model) -> DataF
     translated = is_valid_translation(english) & ~english.contains(UNTRANSLATABLE)
     usable = stored.filter(translated & is_known_topic(F.col("topic"))).withColumn("text_key", key)
     answers = (
-        keep_matching(usable, keyed, ["text_key"])
+        keys_of(keyed, ["text_key"])
+        .join(usable, ["text_key"], "left_semi")
         .groupBy("text_key")
         .agg(
             F.max_by(english, "storage_id").alias("known_english"),
             leading_topic(topic_counts(F.col("topic"))).alias("known_topic"),
         )
     )
-    looked_up = keyed.join(lookup_side(answers), "text_key", "left")
+    looked_up = Lookup(answers).join(keyed, ["text_key"], "left")
     looked_up = looked_up.select(*reviews.columns, "known_english", "known_topic")
     return (
         enrich(looked_up, model, skip=F.isnotnull("known_topic"))

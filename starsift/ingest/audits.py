@@ -10,7 +10,7 @@ from starsift.functions.text import is_valid_translation
 from starsift.ingest.id_or_name import admitted_rows
 from starsift.ingest.known import stored_among
 from starsift.ingest.sightings import SIGHTING_ORDER, fetch_times, latest_sightings
-from starsift.operators.joins import keep_matching, lookup_side, union_all
+from starsift.operators.joins import Lookup, keys_of, union_all
 from starsift.operators.lineage import checkpoint
 from starsift.operators.parallelism import spread
 from starsift.operators.ranking import last_per_key
@@ -41,7 +41,7 @@ def fetch_ledger(feed: DataFrame, stored: DataFrame) -> DataFrame:
         )
         .withColumn("seen_before_at", F.lag("fetched_at").over(review_fetches))
         .join(known, REVIEW_KEY, "left")
-        .join(lookup_side(schedule), _FETCH_KEY)
+        .transform(Lookup(schedule).join, _FETCH_KEY)
     )
     is_new, previous = F.isnull("is_stored") & F.isnull("seen_before_at"), F.col("previous_fetch")
     return sightings.groupBy(*_FETCH_KEY, "previous_fetch").agg(
@@ -103,21 +103,21 @@ def vanished_reviews(feed: DataFrame) -> DataFrame:
     """
     later = Window.partitionBy("app_id").orderBy(F.desc("fetched_at"))
     later = later.rowsBetween(Window.unboundedPreceding, -1)
-    fetches = lookup_side(
+    fetches = Lookup(
         feed.groupBy(*_FETCH_KEY)
         .agg(F.min("reviewed_at").alias("reach"))
         .withColumn("later_reach", F.min("reach").over(later))
     )
     vanished = (
         latest_sightings(feed.select(*REVIEW_KEY, *SIGHTING_ORDER, "score", "reviewed_at"))
-        .join(fetches, _FETCH_KEY)
+        .transform(fetches.join, _FETCH_KEY)
         .filter(F.col("later_reach") < F.col("reviewed_at"))
         .select("app_id", "review_id", "score", "reviewed_at", "fetched_at")
         .withColumnRenamed("fetched_at", "last_seen_at")
     )
     missed = (F.col("fetched_at") > F.col("last_seen_at")) & (F.col("reach") < F.col("reviewed_at"))
     return (
-        vanished.join(fetches, "app_id")
+        fetches.join(vanished, ["app_id"])
         .filter(missed)
         .groupBy(*vanished.columns)
         .agg(F.min("fetched_at").alias("first_missed_at"), F.count("*").alias("missed_fetches"))
@@ -163,7 +163,8 @@ def reconcile(lines: DataFrame, stored: DataFrame) -> DataFrame:
         return last_per_key(versions, REVIEW_KEY, [order])
 
     exported = side(good_lines(parse_history(spread(lines, "line_id"))), "line_id", "export")
-    held = side(keep_matching(stored, lines, ["app_id"]), "storage_id", "store")
+    of_exported_apps = keys_of(lines, ["app_id"]).join(stored, ["app_id"], "left_semi")
+    held = side(of_exported_apps, "storage_id", "store")
     export, store = F.col("export"), F.col("store")
 
     def changed(field: str):

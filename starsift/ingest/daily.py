@@ -1,6 +1,6 @@
 """The recurring ingest: drop known reviews, enrich the complaints, append, stamp the marker."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import batched
@@ -31,15 +31,14 @@ class Ingest:
     lang: str = HOME_LANG
     country: str = HOME_COUNTRY
 
-    def by_id(
-        self, feed: DataFrame, pick: Callable[[DataFrame], DataFrame] = latest_sightings
-    ) -> None:
+    def by_id(self, feed: DataFrame, pick: known.Pick = latest_sightings) -> None:
         """Append one sighting of every review that the store lacks, in a single run.
 
         The append is all or nothing and the check covers the whole store, so running again, after
         a stop or not, adds nothing twice.
         """
-        unseen = known.unseen_reviews(self._own_rows(feed), self.store.read_as_written(), pick)
+        rows = self._own_rows(feed)
+        unseen = known.drop_known(rows, self.store.ids_among(rows), pick)
         self.store.append(enrich(unseen, self.model))
         self.marker.stamp_latest_fetch(feed)
 

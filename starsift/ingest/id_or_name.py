@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import time_literal, time_position
 from starsift.functions.missing import encode_missing
-from starsift.operators.joins import broadcast_if_small, flag_matching, keep_matching, union_all
+from starsift.operators.joins import Lookup, flag_matching, keys_of, skew_join, union_all
 from starsift.operators.lineage import checkpoint
 from starsift.vocabulary import REVIEW_KEY
 
@@ -41,7 +41,8 @@ def admitted_rows(feed: DataFrame, stored: DataFrame, fetches: Sequence[datetime
 def explain_admission(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """A dry run: what this rule and the id rule do with each record, given the store alone."""
     records = _with_match_name(feed).select("record_id", *_PAIR_KEY, "fetched_at").distinct()
-    held = checkpoint(keep_matching(_stored_pairs(stored), feed, REVIEW_KEY))
+    fetched = keys_of(feed, REVIEW_KEY)
+    held = checkpoint(fetched.join(_stored_pairs(stored), REVIEW_KEY, "left_semi"))
     judged = flag_matching(records, held, _PAIR_KEY, "matched")
     judged = checkpoint(flag_matching(judged, held, REVIEW_KEY, "id_stored"))
     matched = judged.filter("matched")
@@ -78,8 +79,8 @@ def _admit(feed: DataFrame, stored: DataFrame, fetches: Sequence[datetime]) -> D
     ids, names = _settle(_listed_pairs(rows, stored), len(fetches))
     closed = F.zeroifnull("id_closed").bitwiseOR(F.zeroifnull("name_closed"))
     return (
-        rows.join(broadcast_if_small(names), _NAME_KEY, "left")
-        .join(broadcast_if_small(ids), REVIEW_KEY, "left")
+        rows.transform(skew_join, names, _NAME_KEY, "left")
+        .transform(skew_join, ids, REVIEW_KEY, "left")
         .filter(F.getbit(closed, turn) == 0)
         .select(*feed.columns)
     )
@@ -89,10 +90,9 @@ def _listed_pairs(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Each fetched pair of an id and a name, with the turns in which it is `listed`."""
     listed = F.bit_or("listed").alias("listed")
     in_turn = rows.withColumn("listed", F.expr("shiftleft(1L, turn)"))
-    fetched = checkpoint(in_turn.groupBy(*_PAIR_KEY).agg(listed))
-    held = _stored_pairs(stored).join(broadcast_if_small(fetched), _PAIR_KEY, "left_semi")
-    in_store = held.withColumn("listed", F.lit(1))
-    return checkpoint(fetched.unionByName(in_store).groupBy(*_PAIR_KEY).agg(listed))
+    fetched = Lookup(in_turn.groupBy(*_PAIR_KEY).agg(listed))
+    in_store = fetched.keep_listed(_stored_pairs(stored), _PAIR_KEY).withColumn("listed", F.lit(1))
+    return checkpoint(fetched.table.unionByName(in_store).groupBy(*_PAIR_KEY).agg(listed))
 
 
 def _settle(pairs: DataFrame, last_turn: int) -> tuple[DataFrame, DataFrame]:

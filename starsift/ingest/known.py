@@ -3,33 +3,38 @@
 This is the rule for a new store. See `id_or_name` for the one the legacy collection was built with.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import is_low_score
 from starsift.ingest.sightings import as_reviews, latest_sightings
-from starsift.operators.joins import keep_matching
+from starsift.operators.joins import keys_of
 from starsift.vocabulary import REVIEW_KEY
 
+# Keeps one sighting of each review, such as its first or its latest.
+Pick = Callable[[DataFrame], DataFrame]
 
-def stored_among(
-    stored: DataFrame, fetched: DataFrame, key: Sequence[str] = REVIEW_KEY
-) -> DataFrame:
-    """The distinct keys that are both fetched and stored.
+
+def stored_among(stored: DataFrame, fetched: DataFrame) -> DataFrame:
+    """The distinct ids that are both fetched and stored.
 
     A small fetch filters the store as it is scanned. With a large one, only the store's distinct
-    keys are shuffled.
+    ids are shuffled; `ReviewStore.ids_among` can spare that too.
     """
-    return keep_matching(stored.select(*key).distinct(), fetched, key)
+    ids = stored.select(*REVIEW_KEY).distinct()
+    return keys_of(fetched, REVIEW_KEY).keep_listed(ids, REVIEW_KEY)
 
 
-def unseen_reviews(
-    feed: DataFrame, stored: DataFrame, pick: Callable[[DataFrame], DataFrame] = latest_sightings
-) -> DataFrame:
+def unseen_reviews(feed: DataFrame, stored: DataFrame, pick: Pick = latest_sightings) -> DataFrame:
     """Each fetched review that isn't stored, as the sighting that `pick` keeps."""
-    known = stored_among(stored, feed).withColumn("is_stored", F.lit(True))
+    return drop_known(feed, stored_among(stored, feed), pick)
+
+
+def drop_known(feed: DataFrame, known_ids: DataFrame, pick: Pick) -> DataFrame:
+    """Like `unseen_reviews`, given the distinct ids of the fetched reviews that are stored."""
+    known = known_ids.withColumn("is_stored", F.lit(True))
     # An anti-join would be moved below the pick, and shuffle every sighting instead of one each.
     looked_up = pick(as_reviews(feed)).join(known, REVIEW_KEY, "left")
     return looked_up.filter(F.isnull("is_stored")).drop("is_stored")

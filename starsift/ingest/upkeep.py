@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsift.enrichment.enrich import enrich, repair_translations
 from starsift.enrichment.model import Model
 from starsift.functions.labels import is_low_score
-from starsift.operators.joins import lookup_side
+from starsift.operators.joins import Lookup
 from starsift.operators.lineage import checkpoint, materialize
 from starsift.sources.store import ReviewStore
 from starsift.sources.tables import SnapshotTable
@@ -80,8 +80,8 @@ def compact(stored: DataFrame, path: str) -> DataFrame:
     table = SnapshotTable(stored.sparkSession, path, distinct.schema)
     table.replace(distinct)
     kept = table.read()
-    revised = kept.groupBy(*REVIEW_KEY).count().filter(F.col("count") > 1)
-    return kept.join(lookup_side(revised), REVIEW_KEY, "left").select(
+    revised = Lookup(kept.groupBy(*REVIEW_KEY).count().filter(F.col("count") > 1))
+    return revised.join(kept, REVIEW_KEY, "left").select(
         "storage_id",
         "app_id",
         "review_id",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import distinct_words
+from starsift.operators.joins import skew_join
 from starsift.operators.lineage import checkpoint
 
 # Patterns longer than this are shuffled as digests, since a word has two for every letter.
@@ -23,7 +24,7 @@ def variant_groups(reviews: DataFrame, min_length: int = 4) -> DataFrame:
     )
     linked = _follow_parents(_with_parents(vocabulary))
     sizes = linked.groupBy("canonical_word").agg(F.count("*").alias("group_size"))
-    return linked.join(checkpoint(sizes), "canonical_word").select(
+    return skew_join(linked, sizes, ["canonical_word"]).select(
         "word", "review_count", "parent_word", "canonical_word", "hops", "group_size"
     )
 

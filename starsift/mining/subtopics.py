@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starsift.functions.labels import is_known_topic
 from starsift.functions.numbers import percent
 from starsift.functions.text import phrase, word_runs, words
-from starsift.operators.joins import lookup_side
+from starsift.operators.joins import Lookup
 from starsift.operators.lineage import materialize
 from starsift.vocabulary import CATCH_ALL_TOPIC
 
@@ -44,7 +44,8 @@ def leftover_themes(reviews: DataFrame) -> DataFrame:
 
     first_anchor = F.get(F.filter("words", lambda word: word.isin(anchors)), 0)
     themed = leftovers.withColumn("anchor_word", first_anchor)
-    return themed.join(lookup_side(_describe(themed)), "anchor_word", "left").select(
+    themes = Lookup(_describe(themed))
+    return themes.join(themed, ["anchor_word"], "left").select(
         "storage_id",
         "app_id",
         "stored_topic",
@@ -75,7 +76,7 @@ def _anchors(leftovers: DataFrame, candidates: DataFrame, min_reviews: float) ->
     """The candidates that enough complaints mention first: at most `1 / MIN_THEME_SHARE` words."""
     winners = (
         leftovers.select("storage_id", F.posexplode("words").alias("place", "word"))
-        .join(lookup_side(candidates), "word")
+        .transform(Lookup(candidates).join, ["word"])
         .groupBy("storage_id")
         .agg(F.min_by("word", "place").alias("word"))
         .groupBy("word")

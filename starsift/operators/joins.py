@@ -1,4 +1,10 @@
-"""Joins against derived tables whose size is only known once they are computed."""
+"""Joins against derived tables whose size is only known once they are computed.
+
+Such a table is measured first. Within `spark.starsift.broadcastMaxBytes` it is broadcast, and the
+other side isn't shuffled at all. Beyond that both sides are shuffled, and adaptive execution splits
+hot keys. It only does so if each side has a shuffle of its own and no later step relies on the
+join's partitioning; joining on the key columns packed into one struct sees to both.
+"""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -12,39 +18,49 @@ BROADCAST_LIMIT_SETTING = "spark.starsift.broadcastMaxBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """Prepare a flat, derived table for a join with a far larger one.
+class Lookup:
+    """A flat, derived table that is computed and measured once, to be joined with larger ones."""
 
-    The table is computed and measured first. Within `spark.starsift.broadcastMaxBytes` it is
-    broadcast, and the large side isn't shuffled at all. Beyond that both sides are shuffled, and
-    adaptive execution splits hot keys, which it can't do while one side is a pending aggregation.
-    """
-    return broadcast_if_small(checkpoint(rows))
+    def __init__(self, table: DataFrame):
+        self.table = checkpoint(table)
+        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        size = _size_in_bytes(self.table)
+        self.is_empty = size == 0
+        self._is_small = size <= int(limit)
 
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner or left join of the rows with the table. Any key may be hot among the rows."""
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), list(on), how)
+        return skew_join(rows, self.table, on, how)
 
-def broadcast_if_small(saved: DataFrame) -> DataFrame:
-    """Like `lookup_side`, for a table that is checkpointed or written already."""
-    limit = saved.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return F.broadcast(saved) if _size_in_bytes(saved) <= int(limit) else saved
+    def keep_listed(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Those of the rows, one or a few per key, whose key is in the table.
 
+        With no key hot, rows that are bucketed or grouped by the key needn't be shuffled again.
+        """
+        table = F.broadcast(self.table) if self._is_small else self.table
+        return rows.join(table, list(on), "left_semi").select(*rows.columns)
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    fixed_part = str(8 * (len(rows.columns) + 1))
-    texts = [f"zeroifnull(octet_length({name}))" for name, kind in rows.dtypes if kind == "string"]
-    return rows.selectExpr(f"sum({' + '.join([fixed_part, *texts])})").first()[0] or 0
+
+def keys_of(rows: DataFrame, key: Sequence[str]) -> Lookup:
+    """The rows' distinct keys."""
+    return Lookup(rows.select(*key).distinct())
 
 
-def keep_matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `wanted`. A few wanted keys cost a scan and no shuffle."""
-    keys = lookup_side(wanted.select(*on).distinct())
-    return rows.join(keys, list(on), "left_semi").select(*rows.columns)
+def skew_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which a key that is hot among `rows` is split over many tasks."""
+    key = F.struct(*on)
+    packed = other.dropna(subset=list(on)).withColumn("join_key", key).drop(*on)
+    return rows.join(packed, key == F.col("join_key"), how).drop("join_key")
 
 
 def flag_matching(rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Add whether the row's key occurs in `other`. One key may be hot on both sides."""
-    # Packing the distinct keys gives them a shuffle of their own, which lets hot keys be split.
-    keys = other.select(*on).distinct().select(F.struct(*on).alias(flag))
-    return rows.join(keys, F.struct(*on) == F.col(flag), "left").withColumn(flag, F.isnotnull(flag))
+    keys = other.select(*on).distinct().withColumn(flag, F.lit(True))
+    return skew_join(rows, keys, on, "left").withColumn(flag, F.isnotnull(flag))
 
 
 def split_crowded(
@@ -54,15 +70,21 @@ def split_crowded(
 
     Groups are counted by a hash of their key, so now and then a small one may pass as crowded.
     """
+    group = ["group_hash"]
     hashed = rows.withColumn("group_hash", F.xxhash64(*by))
-    large = checkpoint(hashed.groupBy("group_hash").count().filter(F.col("count") > max_rows))
-    if large.isEmpty():
+    large = Lookup(hashed.groupBy(group).count().filter(F.col("count") > max_rows))
+    if large.is_empty:
         return rows, None
-    large = lookup_side(large)
-    usual, crowded = (hashed.join(large, "group_hash", how) for how in ("left_anti", "left_semi"))
-    return usual.drop("group_hash"), crowded.drop("group_hash")
+    usual, crowded = (large.join(hashed, group, how) for how in ("left_anti", "left_semi"))
+    return usual.drop(*group), crowded.drop(*group)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name, with nulls for columns that one lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    fixed_part = str(8 * (len(rows.columns) + 1))
+    texts = [f"zeroifnull(octet_length({name}))" for name, kind in rows.dtypes if kind == "string"]
+    return rows.selectExpr(f"sum({' + '.join([fixed_part, *texts])})").first()[0] or 0

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import broadcast_if_small, lookup_side, split_crowded
-from starsift.operators.lineage import checkpoint, materialize
+from starsift.operators.joins import Lookup, split_crowded
+from starsift.operators.lineage import materialize
 
 # How many tasks may share the first stage of ranking one group.
 RANKING_LANES = 256
@@ -35,7 +35,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 
 
 def top_per_group(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], limit: int | Column
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:
     """Each group's first `limit` rows, numbered from 1 in `row_no`.
 
@@ -48,7 +48,7 @@ def top_per_group(
 
 
 def _best(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], limit: int | Column
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("row_no", position).filter(F.col("row_no") <= limit)
@@ -69,7 +69,7 @@ def newest_per_group(reviews: DataFrame, by: Sequence[str], limit: int) -> DataF
             F.sum("day_rows").alias("group_rows"),
         )
     )
-    recent = rows.join(lookup_side(reach), list(by)).filter(day >= F.col("oldest_day"))
+    recent = Lookup(reach).join(rows, by).filter(day >= F.col("oldest_day"))
     return top_per_group(recent.drop("day", "oldest_day"), by, newest_first(), limit)
 
 
@@ -82,10 +82,9 @@ def number_newest_first(
     spread over many tasks in a single shuffle. A day of over `max_task_rows` is split further.
     """
     rows, cell = _with_day(reviews), [*by, "day"]
-    days = checkpoint(_day_counts(rows, by))
-    placed = rows.join(broadcast_if_small(days), cell)
-    is_crowded = F.col("day_rows") > max_task_rows
-    crowded = None if days.filter(is_crowded).isEmpty() else placed.filter(is_crowded)
+    days = Lookup(_day_counts(rows, by))
+    placed, is_crowded = days.join(rows, cell), F.col("day_rows") > max_task_rows
+    crowded = None if days.table.filter(is_crowded).isEmpty() else placed.filter(is_crowded)
     numbered = _number(placed.filter(~is_crowded), crowded, cell, newest_first())
     position = F.col("newer_rows") + F.col("row_no")
     return numbered.withColumn("row_no", position).drop("day", "day_rows", "newer_rows")
@@ -146,6 +145,5 @@ def _number_in_slices(
         .agg(F.count("*").alias("size"), F.min("place").alias("first_place"))
         .select(*by, "slice", (earlier_rows + 1 - F.col("first_place")).alias("offset"))
     )
-    return sliced.join(lookup_side(offsets), [*by, "slice"]).select(
-        *rows.columns, (F.col("place") + F.col("offset")).alias("row_no")
-    )
+    position = (F.col("place") + F.col("offset")).alias("row_no")
+    return Lookup(offsets).join(sliced, [*by, "slice"]).select(*rows.columns, position)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import Period, buckets_between, shift_bucket
 from starsift.functions.numbers import growth_pct
-from starsift.operators.joins import lookup_side
+from starsift.operators.joins import Lookup
 from starsift.operators.lineage import checkpoint
 
 
@@ -57,7 +57,8 @@ def running_totals(
         .agg(*[F.sum(measure).alias(name) for name, measure in totals.items()])
         .withColumns({name: F.sum(name).over(across) - F.col(name) for name in totals})
     )
-    return blocked.join(lookup_side(starts), [*by, "block"]).select(
+    started = Lookup(starts).join(blocked, [*by, "block"])
+    return started.select(
         *rows.columns,
         *[(F.col(name) + F.sum(of).over(within)).alias(name) for name, of in totals.items()],
     )

@@ -51,8 +51,8 @@ def review_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write daily totals from the store, add the feed's new reviews, and return the totals."""
     data = DataFolder(spark, data_dir)
-    rollup = DailyRollup(work_folder(spark, "daily-rollup"), data.reviews())
-    rollup.refresh(data.home_feed())
+    rollup = DailyRollup(spark, work_folder(spark, "daily-rollup"))
+    rollup.refresh(data.reviews(), data.home_feed())
     return rollup.read()
 
 

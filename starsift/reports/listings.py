@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import hour_start
 from starsift.functions.numbers import normalize_installs, parse_installs, ratio_order
-from starsift.operators.joins import lookup_side, union_all
+from starsift.operators.joins import Lookup, skew_join, union_all
 from starsift.operators.ranking import last_per_key
 from starsift.operators.series import running_totals
 from starsift.reports.tallies import SCORE_TALLIES, contribution, dated, mean_score, roll_up
@@ -68,11 +68,8 @@ def listed_versus_reviews(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     tallies = [contribution(name).alias(name) for name in SCORE_TALLIES]
     snapshots = listings.select("app_id", F.col("fetched_at").alias("moment"))
     snapshot_hours = snapshots.groupBy("app_id", hour_start(F.col("moment")).alias("hour")).count()
-    written = (
-        dated(reviews)
-        .withColumn("hour", hour_start(F.col("reviewed_at")))
-        .join(lookup_side(snapshot_hours), ["hour", "app_id"], "left")
-    )
+    written = dated(reviews).withColumn("hour", hour_start(F.col("reviewed_at")))
+    written = Lookup(snapshot_hours).join(written, ["hour", "app_id"], "left")
     moment = F.when(F.isnull("count"), F.col("hour")).otherwise(F.col("reviewed_at"))
     entries = union_all(
         [
@@ -90,7 +87,7 @@ def listed_versus_reviews(listings: DataFrame, reviews: DataFrame) -> DataFrame:
         .withColumnRenamed("moment", "fetched_at")
     )
     installs, so_far = parse_installs(F.col("installs")), F.col("review_count_so_far")
-    return listings.join(readings, ["app_id", "fetched_at"]).select(
+    return skew_join(listings, readings, ["app_id", "fetched_at"]).select(
         "listing_id",
         "app_id",
         "fetched_at",

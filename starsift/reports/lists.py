@@ -10,7 +10,7 @@ from starsift.functions.dates import END_SLACK_DAYS
 from starsift.functions.labels import is_known_topic, label_sentiment
 from starsift.functions.numbers import percent
 from starsift.functions.text import clean_translation
-from starsift.operators.joins import lookup_side
+from starsift.operators.joins import Lookup
 from starsift.operators.lineage import checkpoint
 from starsift.operators.ranking import (
     last_per_key,
@@ -117,11 +117,10 @@ def topic_tables(
     )
 
     cell = [*DAY_KEY, "topic"]
-    rows_left = F.col("shown_rows") - F.col("rows_above")
-    depths = days.groupBy(*cell).agg(F.max(rows_left).alias("depth"))
-    candidates = with_day_key(reviews).join(lookup_side(depths), cell)
+    depth = days.agg(F.max(F.col("shown_rows") - F.col("rows_above"))).first()[0] or 0
+    candidates = keys_of(days, cell).join(with_day_key(labelled(reviews)), cell)
     return (
-        top_per_group(candidates, cell, newest_first(), F.col("depth"))
+        top_per_group(candidates, cell, newest_first(), depth)
         .join(days, cell)
         .withColumn("row_no", F.col("rows_above") + F.col("row_no"))
         .filter(F.col("row_no") <= F.col("shown_rows"))

@@ -1,58 +1,66 @@
 """A table of daily rating totals that follows the feed, so reports needn't reread raw reviews."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.ingest.known import unseen_reviews
 from starsift.ingest.sightings import SIGHTING_ORDER, first_sightings
-from starsift.reports.tallies import RATING_TALLIES, contribution, dated
+from starsift.reports.tallies import RATING_TALLIES, contribution
 from starsift.sources.schemas import DATE, INT, LONG, TEXT, TIME, conform, schema
 from starsift.sources.tables import BatchTable, SnapshotTable
 from starsift.vocabulary import REVIEW_KEY
 
-DAILY_TOTALS = schema(
-    app_id=TEXT, review_date=DATE, **dict.fromkeys(RATING_TALLIES, LONG), last_fetch=TIME
+_DAILY_TOTALS = schema(
+    app_id=TEXT,
+    review_date=DATE,
+    **dict.fromkeys(RATING_TALLIES, LONG),
+    fetched_at=TIME,
+    storage_id=LONG,
 )
 _COUNTED_REVIEW = schema(app_id=TEXT, review_id=TEXT, fetched_at=TIME, reviewed_at=TIME, score=INT)
 
 
 class DailyRollup:
-    """Totals per app and day over `history` and every fetched review that isn't part of it.
+    """Totals per app and day: the store as it was at the first refresh, plus later fetched reviews.
 
-    `history` must stay the same between refreshes. Each refresh first logs the reviews it is about
-    to count, and version n of the totals includes the first n logs. So a refresh that stopped
-    between the two writes is completed by the next one, and no review is counted twice.
+    Each refresh first logs the reviews it is about to count, and version n of the totals includes
+    the first n logs. So a refresh that stopped between the two writes is completed by the next one,
+    and no review is counted twice, whether the ingest or the rollup sees it first.
     """
 
-    def __init__(self, path: str, history: DataFrame):
-        self._history = history
-        self._totals = SnapshotTable(history.sparkSession, f"{path}/totals", DAILY_TOTALS)
-        self._counted = BatchTable(history.sparkSession, f"{path}/counted", _COUNTED_REVIEW)
+    def __init__(self, spark: SparkSession, path: str):
+        self._totals = SnapshotTable(spark, f"{path}/totals", _DAILY_TOTALS)
+        self._counted = BatchTable(spark, f"{path}/counted", _COUNTED_REVIEW)
 
     def read(self) -> DataFrame:
-        """The totals, which the rating and sentiment sections of the report accept as tallies."""
-        return self._totals.read()
+        """The totals, which the report's score cards and sentiment sections accept as tallies."""
+        days = self._totals.read().filter(F.isnotnull("review_date"))
+        return days.drop("storage_id").withColumnRenamed("fetched_at", "last_fetch")
 
-    def refresh(self, feed: DataFrame) -> None:
+    def refresh(self, stored: DataFrame, feed: DataFrame) -> None:
         """Add the feed's uncounted reviews, each as first sighted and to the day it was written."""
-        self._totals.replace(_add_up(_as_totals(self._history)), version=0)
-        counted = self._history.select(*REVIEW_KEY).union(self._counted.read().select(*REVIEW_KEY))
+        if not self._totals.exists():
+            self._totals.replace(_add_up(_as_totals(stored.drop("fetched_at"))))
+        # Storage ids only grow, so the greatest in the totals marks the rows they started from.
+        last_seeded = self._totals.read().agg(F.max("storage_id")).scalar()
+        seeded = stored.filter(F.col("storage_id") <= last_seeded)
+        counted = seeded.select(*REVIEW_KEY).union(self._counted.read().select(*REVIEW_KEY))
         sightings = feed.select(*REVIEW_KEY, *SIGHTING_ORDER, "reviewed_at", "score")
         self._counted.append(unseen_reviews(sightings, counted, first_sightings))
 
         logs = self._counted.batches()
-        added = self._counted.read(logs[self._totals.version :])
-        additions = _as_totals(added.withColumnRenamed("fetched_at", "last_fetch"))
-        self._totals.replace(_add_up(self.read().unionByName(additions)), version=len(logs))
+        added = _as_totals(self._counted.read(logs[self._totals.version :]))
+        self._totals.replace(_add_up(self._totals.read().unionByName(added)), version=len(logs))
 
 
 def _as_totals(reviews: DataFrame) -> DataFrame:
-    tallied = dated(reviews).withColumns({name: contribution(name) for name in RATING_TALLIES})
-    return conform(tallied, DAILY_TOTALS)
+    tallies = {name: contribution(name) for name in RATING_TALLIES}
+    tallied = reviews.withColumns({"review_date": F.to_date("reviewed_at"), **tallies})
+    return conform(tallied, _DAILY_TOTALS)
 
 
 def _add_up(totals: DataFrame) -> DataFrame:
     return totals.groupBy("app_id", "review_date").agg(
         *[F.sum(name).alias(name) for name in RATING_TALLIES],
-        F.max("last_fetch").alias("last_fetch"),
+        *[F.max(name).alias(name) for name in ("fetched_at", "storage_id")],
     )

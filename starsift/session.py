@@ -4,8 +4,7 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even when the next step would have reused the join's partitioning.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Jobs add no per-session classes. Without isolation, generated code compiles faster and is
     # shared between a stream's deliveries.
     "spark.sql.artifact.isolation.enabled": "false",

@@ -8,14 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import day_bounds
+from starsift.operators.joins import keys_of
+from starsift.sources.index import ReviewIndex
 from starsift.sources.landed import stream_landed
 from starsift.sources.legacy import from_documents
 from starsift.sources.schemas import LONG, REVIEW, STORED_REVIEW, TEXT, conform, schema
 from starsift.sources.tables import BatchTable, KeyedTable, StagedBatches
+from starsift.vocabulary import REVIEW_KEY
 
 ENRICHMENT_COLUMNS = ("content_english", "topic")
 _PATCH = schema(storage_id=LONG, content_english=TEXT, topic=TEXT)
 
+# Stands for the legacy collection in a list of batches.
+_LEGACY_PART = "(legacy)"
+
 
 def within_days(reviews: DataFrame, first_day: date | Column, last_day: date) -> DataFrame:
     """The reviews from the first day's midnight through 23:59:59 of the last.
@@ -47,6 +53,7 @@ class ReviewStore:
         self.spark = spark
         self.rows = BatchTable(spark, f"{path}/rows", STORED_REVIEW, ["review_month"])
         self.patches = KeyedTable(spark, f"{path}/patches", _PATCH, ["storage_id"])
+        self._index = ReviewIndex(spark, f"{path}/index")
         self._legacy = None if legacy is None else _legacy_rows(legacy)
 
     def read(self) -> DataFrame:
@@ -61,13 +68,28 @@ class ReviewStore:
 
     def read_as_written(self) -> DataFrame:
         """All rows without later enrichment, which is cheaper when that isn't needed."""
-        appended = self.read_appended()
-        return appended if self._legacy is None else self._legacy.unionByName(appended)
+        return self._read_parts(skipping=())
 
     def read_appended(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches, or all but the legacy ones, as they were written."""
         return self.rows.read(batches).drop("batch")
 
+    def ids_among(self, fetched: DataFrame) -> DataFrame:
+        """The distinct ids of those fetched reviews that the store holds.
+
+        A small fetch filters the ids as they are scanned. A large one is shuffled to meet them, and
+        of the store's ids only those appended since the last `reindex` are shuffled too.
+        """
+        index = self._index.read()
+        ids = self._read_parts(skipping=index.batches if index else ()).select(*REVIEW_KEY)
+        ids = index.ids.unionByName(ids.distinct()) if index else ids.distinct()
+        return keys_of(fetched, REVIEW_KEY).keep_listed(ids, REVIEW_KEY).distinct()
+
+    def reindex(self, buckets: int) -> None:
+        """Bucket all stored ids for `ids_among`. An outdated index is slower, but never wrong."""
+        covered = self.rows.batches() + ([] if self._legacy is None else [_LEGACY_PART])
+        self._index.rebuild(self.read_as_written(), covered, buckets)
+
     def stream(self) -> DataFrame:
         """The appended reviews as a stream, each batch once it is published."""
         return stream_landed(self.spark, self.rows.path, REVIEW)
@@ -89,6 +111,12 @@ class ReviewStore:
         """Set the translation and the topic of rows by `storage_id`, without rewriting the rest."""
         self.patches.merge(enriched)
 
+    def _read_parts(self, skipping: Sequence[str]) -> DataFrame:
+        appended = self.read_appended(sorted(set(self.rows.batches()) - set(skipping)))
+        if self._legacy is None or _LEGACY_PART in skipping:
+            return appended
+        return self._legacy.unionByName(appended)
+
     def _with_patches(self, how: str) -> DataFrame:
         patch, packed = F.col("patch"), F.struct(*ENRICHMENT_COLUMNS).alias("patch")
         patches = self.patches.read().select("storage_id", packed)

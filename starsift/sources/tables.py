@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starsift import files
-from starsift.operators.joins import lookup_side
+from starsift.operators.joins import keys_of
 from starsift.operators.ranking import last_per_key
 from starsift.sources.schemas import FLAG, TEXT, conform, empty_table
 
@@ -156,8 +156,8 @@ class KeyedTable:
         """The current rows, or only those whose key occurs in `among`."""
         full, changes = map(self._log.read, self._live_batches())
         if among is not None and self.exists():
-            keys = lookup_side(among.select(*self._key).distinct())
-            full, changes = (part.join(keys, self._key, "left_semi") for part in (full, changes))
+            keys = keys_of(among, self._key)
+            full, changes = (keys.keep_listed(part, self._key) for part in (full, changes))
         latest = last_per_key(changes, self._key, ["batch"]).filter(~F.col("removed"))
         untouched = full.join(changes, self._key, "left_anti")
         return untouched.unionByName(latest).select(*self._columns)

@@ -8,7 +8,7 @@ from starsift.enrichment.usage import TOKEN_KINDS, billed_tokens
 from starsift.functions.dates import seconds_between
 from starsift.functions.labels import is_low_score
 from starsift.functions.numbers import percent
-from starsift.operators.joins import lookup_side, union_all
+from starsift.operators.joins import Lookup, union_all
 from starsift.operators.lineage import checkpoint
 from starsift.sources.schemas import DATE, INT, LONG, TEXT, TIME, schema
 from starsift.sources.tables import BatchTable, KeyedTable, SnapshotTable
@@ -121,17 +121,17 @@ class EnrichmentLag(LiveTable):
         start, called = F.col("queued_at"), F.col("called_at")
         sighted, answered = (delivery.filter(time.isNotNull()) for time in (start, called))
         previous = self._reviews.read(among=delivery)
-        queued = lookup_side(
+        queued = Lookup(
             union_all([sighted, previous]).groupBy(*REVIEW_KEY).agg(F.min(start).alias("queued_at"))
         )
         timely = (
             union_all([answered, self._logged_for(sighted), _replies_of(previous)])
             .drop("queued_at")
-            .join(queued, REVIEW_KEY)
+            .transform(queued.join, REVIEW_KEY)
             .filter(called.between(start, start + self._patience))
         )
         self._replies.append(answered.withColumn("call_date", F.to_date(called)), f"{number:010d}")
-        self._reviews.merge(_first_replies(union_all([queued, timely])))
+        self._reviews.merge(_first_replies(union_all([queued.table, timely])))
 
     def read(self) -> DataFrame:
         return self._reviews.read()

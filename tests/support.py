@@ -12,11 +12,15 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.operators.joins import BROADCAST_LIMIT_SETTING
 from starsift.plans.catalog import sql_statements
 from starsift.sources.landed import TABLES
 
 STATEMENTS = sql_statements()
 
+# Settings under which small tables are joined the way large ones would be.
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 

@@ -23,6 +23,7 @@ def test_from_landed_files_to_a_report(spark, awkward_dir, tmp_path, run):
     run(f"backfill {store} --lines {{data}}/history_lines.parquet")
     run(f"follow {store} {model} --feed {{out}}/feed --format json")
     followed = ReviewStore(spark, f"{tmp_path}/store").read().count()
+    run(f"reindex {store} --buckets 2")
     run(f"ingest {store} {model} --feed {{out}}/feed --format json")
     run(f"enrich {store} {model}")
     run(f"repair {store} {model}")
@@ -40,6 +41,31 @@ def test_from_landed_files_to_a_report(spark, awkward_dir, tmp_path, run):
     assert cards.first().last_updated == "Monday, September 02 2024 at 00:00:00"
 
 
+@pytest.mark.parametrize(
+    "command, name", [("current", "upsert_review_edits"), ("rollup", "daily_rollup_refresh")]
+)
+def test_a_table_carries_on_between_runs(spark, awkward_dir, tmp_path, run, command, name):
+    line = f"{command} --table {{out}}/table --feed {{data}}/review_feed.parquet"
+    line += " --store {out}/store --legacy {data}/review_store.parquet"
+    run(line)
+    run(f"{line} --output {{out}}/result")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), awkward_dir, name)
+
+
+def test_a_collection_can_be_compacted(spark, awkward_dir, tmp_path, run):
+    run("compact --documents {data}/review_store.parquet --table {out}/table --output {out}/kept")
+    kept = spark.read.parquet(f"{tmp_path}/kept")
+    assert_matches_sql(kept, awkward_dir, "compact_distinct_reviews")
+
+
+def test_a_live_table_needs_its_inputs(spark, awkward_dir, tmp_path, run):
+    line = "watch enrichment-lag --table {out}/live --feed {data}/review_feed.* --output {out}/lags"
+    with pytest.raises(SystemExit, match="needs --calls"):
+        run(line)
+    run(f"{line} --calls {{data}}/model_calls.*")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/lags"), awkward_dir, "stream_enrichment_lag")
+
+
 def test_a_query_can_be_written_to_a_table(spark, awkward_dir, tmp_path, run):
     run("query topic_share --data {data} --output {out}/shares")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/shares"), awkward_dir, "topic_share")

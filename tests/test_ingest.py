@@ -10,9 +10,12 @@ from starsift.ingest.backfill import backfill, import_documents, quarantine_of
 from starsift.ingest.current import CurrentReviews
 from starsift.ingest.daily import Ingest, enrich_unseen_complaints
 from starsift.ingest.prefilter import KnownReviewFilter
+from starsift.ingest.sightings import first_sightings
 from starsift.plans.ingest import queries
 from starsift.plans.workspace import recorded_model, working_ingest, working_store
+from starsift.reports import sections
 from starsift.reports.rollup import DailyRollup
+from starsift.reports.tallies import dated
 from starsift.sources import schemas
 from starsift.sources.landed import DataFolder
 from starsift.sources.marker import RefreshMarker
@@ -20,7 +23,15 @@ from starsift.sources.store import ReviewStore
 from starsift.sources.tables import SnapshotTable, StagedBatches
 from tests.awkward import FETCHES
 from tests.builders import calls, feed_of, frame, review, reviews_of, sighting
-from tests.support import STATEMENTS, assert_matches_sql, rows_of, run_sql, stopping_at
+from tests.support import (
+    NO_BROADCASTS,
+    STATEMENTS,
+    assert_matches_sql,
+    rows_of,
+    run_sql,
+    settings,
+    stopping_at,
+)
 
 APPENDED_COLUMNS = ["record_id", "fetched_at", *schemas.REVIEW_COLUMNS]
 
@@ -177,14 +188,38 @@ def test_merging_the_same_or_an_older_feed_changes_nothing(spark, data, tmp_path
     assert_matches_sql(current.read(), data.path, "upsert_review_edits")
 
 
-def test_a_rollup_refreshed_in_steps_equals_a_recount(data, tmp_path):
-    rollup, feed = DailyRollup(str(tmp_path), data.reviews()), data.home_feed()
-    rollup.refresh(up_to(feed, FETCHES[0]))
-    with stopping_at(SnapshotTable, "replace", call=2):
-        rollup.refresh(up_to(feed, FETCHES[2]))
-    rollup.refresh(feed)
-    rollup.refresh(feed)
+def test_a_rollup_refreshed_in_steps_equals_a_recount(spark, data, tmp_path):
+    rollup, stored, feed = DailyRollup(spark, str(tmp_path)), data.reviews(), data.home_feed()
+    rollup.refresh(stored, up_to(feed, FETCHES[0]))
+    with stopping_at(SnapshotTable, "replace"):
+        rollup.refresh(stored, up_to(feed, FETCHES[2]))
+    rollup.refresh(stored, feed)
+    rollup.refresh(stored, feed)
+    assert_matches_sql(rollup.read(), data.path, "daily_rollup_refresh")
+
+
+def test_a_rollup_counts_reviews_that_the_ingest_stored_first(spark, data, tmp_path):
+    rollup, ingest, feed = DailyRollup(spark, str(tmp_path)), working_ingest(data), data.home_feed()
+    rollup.refresh(ingest.store.read(), up_to(feed, FETCHES[0]))
+    ingest.by_id(feed, first_sightings)
+    rollup.refresh(ingest.store.read(), feed)
+
     assert_matches_sql(rollup.read(), data.path, "daily_rollup_refresh")
+    from_reviews = sections.sentiment_trends(dated(ingest.store.read()))
+    assert rows_of(sections.sentiment_trends(rollup.read())) == rows_of(from_reviews)
+
+
+def test_an_outdated_index_changes_no_result(data):
+    ingest, feed = working_ingest(data), data.table("review_feed")
+    ingest.by_id(up_to(feed, FETCHES[0]), first_sightings)
+    ingest.store.reindex(buckets=3)
+    ingest.by_id(up_to(feed, FETCHES[2]), first_sightings)
+    with stopping_at(SnapshotTable, "replace"):
+        ingest.store.reindex(buckets=5)
+    with settings(data.spark, NO_BROADCASTS):
+        ingest.by_id(feed, first_sightings)
+    appended = ingest.store.read_appended().select(*APPENDED_COLUMNS)
+    assert_matches_sql(appended, data.path, "ingest_stream")
 
 
 def test_prefilter_misses_no_stored_review_and_rarely_alarms(spark, tmp_path):

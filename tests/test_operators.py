@@ -9,8 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starsift.operators import joins, lineage, ranking, series
+from starsift.operators.parallelism import spread
 from tests.builders import at, review, reviews_of
-from tests.support import plan_of, rows_of, settings
+from tests.support import NO_BROADCASTS, plan_of, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -93,9 +94,8 @@ def test_month_gaps_are_filled_on_month_ends(spark):
 @pytest.mark.parametrize("limit, join", [("10000", "BroadcastHashJoin"), ("10", "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, limit, join):
     wanted = skewed.filter(F.col("app_id") == "a")
-    values = {joins.BROADCAST_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, values):
-        kept = joins.keep_matching(skewed, wanted, ["review_id"])
+    with settings(spark, NO_BROADCASTS | {joins.BROADCAST_LIMIT_SETTING: limit}):
+        kept = joins.keys_of(wanted, ["review_id"]).keep_listed(skewed, ["review_id"])
         flagged = joins.flag_matching(skewed, wanted, ["review_id"], "is_wanted")
         dropped = flagged.filter("NOT is_wanted").drop("is_wanted")
         assert join in plan_of(kept)
@@ -104,6 +104,36 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, limit, join)
         assert rows_of(kept.union(dropped)) == rows_of(skewed)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_skew_join_equals_a_plain_one_even_on_null_keys(skewed, how):
+    on = ["app_id", "thumbs_up_count"]
+    other = lineage.checkpoint(skewed.groupBy(on).count().filter("count > 1"))
+    joined = joins.skew_join(skewed, other, on, how)
+    assert rows_of(joined) == rows_of(skewed.join(other, on, how), *joined.columns)
+
+
+def test_a_hot_key_is_split_although_the_next_step_groups_by_it(spark):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    small_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, NO_BROADCASTS | small_partitions):
+        joined = joins.keys_of(rows, ["key"]).join(rows, ["key"])
+        tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key")
+        totals = tasks.agg(F.size(F.collect_set("task")), F.sum("id"))
+        _, hot_key_tasks, hot_key_total = min(totals.collect())
+    assert hot_key_tasks > 1 and hot_key_total == sum(range(0, 60_000, 3))
+
+
+def test_only_a_small_input_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    few, many = (spark.range(1000, numPartitions=count) for count in (1, 3 * cores))
+    assert spread(few, "id").rdd.getNumPartitions() == cores
+    assert spread(many, "id") is many
+
+
 def test_work_folders_lie_in_the_configured_folder(spark, tmp_path):
     session = mock.Mock(sparkContext=spark.sparkContext)
     session.conf.get.return_value = f"{tmp_path}/"

@@ -1,5 +1,6 @@
 """Tables, the review store, the marker, and the legacy and export formats."""
 
+import re
 from datetime import date
 
 import pytest
@@ -12,7 +13,7 @@ from starsift.sources.marker import RefreshMarker
 from starsift.sources.store import ReviewStore, within_days
 from starsift.sources.tables import BatchTable, KeyedTable, SnapshotTable, StagedBatches
 from tests.builders import at, feed_of, frame, review, reviews_of
-from tests.support import plan_of, rows_of, stopping_at
+from tests.support import NO_BROADCASTS, plan_of, rows_of, settings, stopping_at
 
 PAIR = schemas.schema(key=schemas.TEXT, value=schemas.INT)
 
@@ -86,6 +87,30 @@ def test_a_date_range_skips_other_months(spark, tmp_path):
     assert "GreaterThanOrEqual(reviewed_at" in plan_of(february)
 
 
+def test_an_indexed_history_is_not_shuffled(spark, tmp_path):
+    store = ReviewStore(spark, f"{tmp_path}/the team's store")
+    store.append(reviews_of(spark, *[review(f"r{number % 40}") for number in range(100)]))
+    fetched = reviews_of(spark, review("r1"), review("r2", app_id="other"), review("new"))
+
+    def shuffled_sides():
+        held = store.ids_among(fetched)
+        plan = plan_of(held)
+        assert rows_of(held) == [("r1", "app")]
+        return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
+
+    with settings(spark, NO_BROADCASTS):
+        assert shuffled_sides() == 2
+        store.reindex(buckets=4)
+        assert shuffled_sides() == 1
+    assert spark.catalog.listTables() == []
+
+
+def test_an_index_built_without_the_legacy_collection_does_not_hide_it(spark, tmp_path):
+    ReviewStore(spark, str(tmp_path)).reindex(buckets=2)
+    old = frame(spark, schemas.LEGACY_DOCUMENT, [review("old")])
+    assert rows_of(ReviewStore(spark, str(tmp_path), old).ids_among(old)) == [("old", "app")]
+
+
 def test_marker_keeps_one_record(spark, tmp_path):
     initial = frame(spark, schemas.REFRESH_MARKER, [{"last_updated": "long ago"}])
     marker = RefreshMarker(spark, str(tmp_path), initial)
