@@ -10,7 +10,7 @@ from starsift.enrichment.dialogues import MAX_FAILURES, Replies
 from starsift.enrichment.model import Model, Responder
 from starsift.enrichment.prompts import TRANSLATE
 from starsift.functions.text import is_valid_translation
-from starsift.operators.joins import skew_join, split_crowded
+from starsift.operators.joins import Lookup, split_crowded
 from starsift.operators.lineage import materialize
 from starsift.operators.ranking import top_per_group
 from starsift.vocabulary import REVIEW_KEY
@@ -72,14 +72,14 @@ def _condense(calls: DataFrame) -> DataFrame:
     reply, call, turns = F.col("reply"), F.col("call_id"), F.col("turning_points")
     is_turning_point = reply.isNull() | (F.col("task") != TRANSLATE) | is_valid_translation(reply)
     candidates = calls.filter(is_turning_point).select(*_LOG_KEY, "call_id").distinct()
-    turning_points = (
+    turning_points = Lookup(
         top_per_group(candidates, _LOG_KEY, ["call_id"], 2 * MAX_FAILURES)
         .groupBy(*_LOG_KEY)
         .agg(F.collect_list("call_id").alias("turning_points"))
     )
     passed = F.size(F.filter(turns, lambda turn: turn < call))
     return (
-        skew_join(calls, turning_points, _LOG_KEY, "left")
+        turning_points.join(calls, _LOG_KEY, "left")
         .groupBy(*_LOG_KEY, passed, F.array_contains(turns, call))
         .agg(
             F.max(call).alias("call_id"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import time_literal, time_position
 from starsift.functions.missing import encode_missing
-from starsift.operators.joins import Lookup, flag_matching, keys_of, skew_join, union_all
+from starsift.operators.joins import Lookup, flag_matching, keys_of, union_all
 from starsift.operators.lineage import checkpoint
 from starsift.vocabulary import REVIEW_KEY
 
@@ -79,8 +79,8 @@ def _admit(feed: DataFrame, stored: DataFrame, fetches: Sequence[datetime]) -> D
     ids, names = _settle(_listed_pairs(rows, stored), len(fetches))
     closed = F.zeroifnull("id_closed").bitwiseOR(F.zeroifnull("name_closed"))
     return (
-        rows.transform(skew_join, names, _NAME_KEY, "left")
-        .transform(skew_join, ids, REVIEW_KEY, "left")
+        rows.transform(names.join, _NAME_KEY, "left")
+        .transform(ids.join, REVIEW_KEY, "left")
         .filter(F.getbit(closed, turn) == 0)
         .select(*feed.columns)
     )
@@ -95,7 +95,7 @@ def _listed_pairs(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return checkpoint(fetched.table.unionByName(in_store).groupBy(*_PAIR_KEY).agg(listed))
 
 
-def _settle(pairs: DataFrame, last_turn: int) -> tuple[DataFrame, DataFrame]:
+def _settle(pairs: DataFrame, last_turn: int) -> tuple[Lookup, Lookup]:
     """The turns in which each renamed review is `id_closed` and each name is `name_closed`.
 
     A review that keeps its name is settled with that name. A renamed one ties several names
@@ -103,23 +103,23 @@ def _settle(pairs: DataFrame, last_turn: int) -> tuple[DataFrame, DataFrame]:
     least one more turn right, and a few steps usually settle them all.
     """
 
-    def closed_ids(rows: DataFrame, barred: Column, *kept: str) -> DataFrame:
+    def closed_ids(rows: DataFrame, barred: Column, *kept: str) -> Lookup:
         closed = _closed_turns(rows, [*REVIEW_KEY, *kept], barred, last_turn, "id_closed")
-        return checkpoint(closed.filter(F.col("pairs") > 1).drop("pairs"))
+        return Lookup(closed.filter(F.col("pairs") > 1).drop("pairs"))
 
-    def closed_names(rows: DataFrame) -> DataFrame:
+    def closed_names(rows: DataFrame) -> Lookup:
         closed = _closed_turns(rows, _NAME_KEY, F.col("id_closed"), last_turn, "name_closed")
-        return checkpoint(closed.filter(F.col("name_closed") != 0).drop("pairs"))
+        return Lookup(closed.filter(F.col("name_closed") != 0).drop("pairs"))
 
     ids = closed_ids(pairs, F.lit(0))
     while True:
-        names = closed_names(pairs.join(ids, REVIEW_KEY, "left"))
-        renamed = pairs.join(ids.withColumnRenamed("id_closed", "assumed"), REVIEW_KEY)
-        renamed = renamed.join(names, _NAME_KEY, "left")
-        revised = closed_ids(renamed, F.col("name_closed"), "assumed")
-        if revised.filter(F.col("id_closed") != F.col("assumed")).isEmpty():
+        assumed = pairs.join(ids.table.drop("assumed"), REVIEW_KEY, "left")
+        names = closed_names(assumed)
+        renamed = assumed.withColumnRenamed("id_closed", "assumed").filter(F.isnotnull("assumed"))
+        renamed = renamed.join(names.table, _NAME_KEY, "left")
+        ids = closed_ids(renamed, F.col("name_closed"), "assumed")
+        if ids.table.filter(F.col("id_closed") != F.col("assumed")).isEmpty():
             return ids, names
-        ids = revised.drop("assumed")
 
 
 def _closed_turns(

@@ -7,7 +7,7 @@ join's partitioning; joining on the key columns packed into one struct sees to b
 """
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +19,25 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 
 class Lookup:
-    """A flat, derived table that is computed and measured once, to be joined with larger ones."""
+    """A derived table that is computed and measured once, to be joined with far larger ones."""
 
     def __init__(self, table: DataFrame):
         self.table = checkpoint(table)
-        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        size = _size_in_bytes(self.table)
-        self.is_empty = size == 0
-        self._is_small = size <= int(limit)
+
+    @cached_property
+    def size(self) -> int:
+        """The table's size in bytes. Only its texts and its arrays of numbers may vary in size."""
+        parts = [str(8 * (len(self.table.columns) + 1))]
+        for name, kind in self.table.dtypes:
+            if kind == "string":
+                parts.append(f"zeroifnull(octet_length({name}))")
+            elif kind.startswith("array"):
+                parts.append(f"8 * zeroifnull(array_size({name}))")
+        return self.table.selectExpr(f"sum({' + '.join(parts)})").first()[0] or 0
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner or left join of the rows with the table. Any key may be hot among the rows."""
-        if self._is_small:
+        if self._fits_broadcast():
             return rows.join(F.broadcast(self.table), list(on), how)
         return skew_join(rows, self.table, on, how)
 
@@ -39,9 +46,13 @@ class Lookup:
 
         With no key hot, rows that are bucketed or grouped by the key needn't be shuffled again.
         """
-        table = F.broadcast(self.table) if self._is_small else self.table
+        table = F.broadcast(self.table) if self._fits_broadcast() else self.table
         return rows.join(table, list(on), "left_semi").select(*rows.columns)
 
+    def _fits_broadcast(self) -> bool:
+        settings = self.table.sparkSession.conf
+        return self.size <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
 
 def keys_of(rows: DataFrame, key: Sequence[str]) -> Lookup:
     """The rows' distinct keys."""
@@ -73,7 +84,7 @@ def split_crowded(
     group = ["group_hash"]
     hashed = rows.withColumn("group_hash", F.xxhash64(*by))
     large = Lookup(hashed.groupBy(group).count().filter(F.col("count") > max_rows))
-    if large.is_empty:
+    if large.size == 0:
         return rows, None
     usual, crowded = (large.join(hashed, group, how) for how in ("left_anti", "left_semi"))
     return usual.drop(*group), crowded.drop(*group)
@@ -82,9 +93,3 @@ def split_crowded(
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name, with nulls for columns that one lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-
-
-def _size_in_bytes(rows: DataFrame) -> int:
-    fixed_part = str(8 * (len(rows.columns) + 1))
-    texts = [f"zeroifnull(octet_length({name}))" for name, kind in rows.dtypes if kind == "string"]
-    return rows.selectExpr(f"sum({' + '.join([fixed_part, *texts])})").first()[0] or 0
