@@ -10,7 +10,7 @@ from starsift.enrichment.live import ChatEndpoint, LiveModel
 from starsift.enrichment.model import Model
 from starsift.enrichment.recorded import RecordedModel
 from starsift.ingest import upkeep
-from starsift.ingest.backfill import backfill, import_documents
+from starsift.ingest.backfill import backfill, import_documents, rewrite_store
 from starsift.ingest.current import CurrentReviews
 from starsift.ingest.daily import Ingest
 from starsift.plans.catalog import all_queries
@@ -91,6 +91,11 @@ def _reindex(spark: SparkSession, options: Options) -> None:
     _store(spark, options).reindex(options.buckets)
 
 
+def _rewrite(spark: SparkSession, options: Options) -> None:
+    """Copy a store into a new one, with its batches merged and later enrichment written in."""
+    rewrite_store(_store(spark, options), ReviewStore(spark, options.target))
+
+
 def _compact(spark: SparkSession, options: Options) -> None:
     """Copy a legacy document collection without the rows that were inserted twice."""
     documents = read_landed(spark, options.documents, schemas.LEGACY_DOCUMENT)
@@ -245,6 +250,9 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_reindex, _store_options)
     add("--buckets", type=int, required=True, help="about one per ten million reviews")
 
+    add = command(_rewrite, _store_options)
+    add("--target", required=True, help="the new store's folder")
+
     add = command(_compact, _table_options)
     add("--documents", required=True, help="a Parquet folder in either legacy layout")
 

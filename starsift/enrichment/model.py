@@ -65,18 +65,18 @@ def _conversation_udf(
     def converse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         respond = open_model()
         with ThreadPoolExecutor(threads) as pool:
-            spread = pool.map if threads > 1 else map
+            run = pool.map if threads > 1 else map
             for batch in batches:
-                outcomes = [_answer(d, batch.field(d.task), respond, spread) for d in dialogues]
+                outcomes = [_answer(d, batch.field(d.task), respond, run) for d in dialogues]
                 yield pa.StructArray.from_arrays(outcomes, tasks)
 
     # Marking it nondeterministic keeps the optimizer from evaluating the calls once per use.
     return F.arrow_udf(converse, schema(**dict.fromkeys(tasks, _OUTCOME))).asNondeterministic()
 
 
-def _answer(dialogue: Dialogue, questions: pa.Array, respond: Responder, spread) -> pa.Array:
+def _answer(dialogue: Dialogue, questions: pa.Array, respond: Responder, run: Callable) -> pa.Array:
     def hold(prompt: str | None, context: object):
         return None if prompt is None else dialogue.hold(respond(prompt, context))
 
-    prompts, contexts = (questions.field(name).to_pylist() for name in ("prompt", "context"))
-    return pa.array(list(spread(hold, prompts, contexts)), _ARROW_OUTCOME)
+    prompts, contexts = (cells.to_numpy(zero_copy_only=False) for cells in questions.flatten())
+    return pa.array(list(run(hold, prompts, contexts)), _ARROW_OUTCOME)

@@ -1,6 +1,6 @@
 """A model that replays a call log, to rebuild or audit enrichment without paying for it again."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import repeat
 
 from pyspark.sql import Column, DataFrame
@@ -41,8 +41,8 @@ class RecordedModel(Model):
         return lambda: _replay
 
 
-def _replay(_prompt: str, script: list[dict] | None) -> Replies:
-    for run in script or ():
+def _replay(_prompt: str, script: Iterable[dict] | None) -> Replies:
+    for run in () if script is None else script:
         yield from repeat(run["reply"], run["times"])
     yield from repeat(None)
 

@@ -1,4 +1,6 @@
-"""Bulk loads: an export of apps' full history, or the legacy collection."""
+"""Bulk loads: an export of apps' full history, the legacy collection, or another store."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,12 +45,28 @@ def backfill(
 def import_documents(store: ReviewStore, *collections: DataFrame, batch: str = "import") -> None:
     """Copy legacy documents of either layout into a store as typed rows.
 
-    The rows get new ids in the order of their old ones, and are published only if as many were
-    written as read. An import whose `batch` is in the store already does nothing.
+    An import whose `batch` is in the store already does nothing.
+    """
+    _copy_reviews(from_documents(*collections), store, batch)
+
+
+def rewrite_store(source: ReviewStore, target: ReviewStore) -> None:
+    """Copy a store into a new one as a single batch, with its later enrichment written in.
+
+    Reading the copy takes no join and far fewer files. The old batches' names are kept as empty
+    batches, so that no fetch or import is taken in a second time.
     """
-    if batch in store.rows.batches():
+    batches = source.rows.batches()
+    _copy_reviews(source.read(), target, f"rewrite-{len(batches)}", stands_for=batches)
+
+
+def _copy_reviews(
+    reviews: DataFrame, store: ReviewStore, batch: str, stands_for: Sequence[str] = ()
+) -> None:
+    """Append rows under new ids in the order of their old ones, if as many are written as read."""
+    published = store.rows.batches()
+    if batch in published:
         return
-    reviews = from_documents(*collections)
     old_id = F.col("storage_id")
     read, least, greatest = reviews.agg(F.count("*"), F.min(old_id), F.max(old_id)).first()
     after_those = F.monotonically_increasing_id() + (greatest or 0) + 1
@@ -56,5 +74,6 @@ def import_documents(store: ReviewStore, *collections: DataFrame, batch: str = "
     with store.stage(by_month(reviews).withColumn("batch", F.lit(batch)), place) as staged:
         written = staged.read().count()
         if written != read:
-            raise RuntimeError(f"The import read {read} rows but wrote {written}.")
-        staged.publish(batch)
+            raise RuntimeError(f"The copy read {read} rows but wrote {written}.")
+        for name in [*sorted(set(stands_for) - set(published)), batch]:
+            staged.publish(name)

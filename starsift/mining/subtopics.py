@@ -14,7 +14,11 @@ from starsift.vocabulary import CATCH_ALL_TOPIC
 # those with a named topic.
 MIN_LIFT = 3.0
 
-# A theme takes at least this share of the leftover complaints, and at least this many.
+# Only complaints of this many words have a say in what the themes are. Shorter ones are mostly a
+# bare verdict, which recurs without being a subject.
+MIN_TELLING_WORDS = 3
+
+# A theme takes at least this share of the leftover complaints that have a say, and this many.
 MIN_THEME_SHARE = 0.01
 MIN_THEME_REVIEWS = 3
 
@@ -29,18 +33,21 @@ def leftover_themes(reviews: DataFrame) -> DataFrame:
     is one. Complaints without a theme get nulls.
     """
     topic = F.col("topic")
-    complaints = reviews.filter(topic.isNotNull()).select(
-        "storage_id",
-        "app_id",
-        topic.alias("stored_topic"),
-        ((topic == CATCH_ALL_TOPIC) | ~is_known_topic(topic)).alias("is_leftover"),
-        words(F.col("content_original")).alias("words"),
+    complaints = materialize(
+        reviews.filter(topic.isNotNull()).select(
+            "storage_id",
+            "app_id",
+            topic.alias("stored_topic"),
+            ((topic == CATCH_ALL_TOPIC) | ~is_known_topic(topic)).alias("is_leftover"),
+            words(F.col("content_original")).alias("words"),
+        )
     )
-    sizes = complaints.agg(*_count_sides()).first()
+    is_telling = F.size("words") >= MIN_TELLING_WORDS
+    telling, leftovers = complaints.filter(is_telling), complaints.filter("is_leftover")
+    sizes = telling.agg(*_count_sides()).first()
     min_reviews = max(MIN_THEME_REVIEWS, MIN_THEME_SHARE * sizes.leftover)
-    leftovers = materialize(complaints.filter("is_leftover"))
-    candidates = _typical_words(complaints, sizes.leftover / max(sizes.named, 1), min_reviews)
-    anchors = _anchors(leftovers, candidates, min_reviews)
+    candidates = _typical_words(telling, sizes.leftover / max(sizes.named, 1), min_reviews)
+    anchors = _anchors(leftovers.filter(is_telling), candidates, min_reviews)
 
     first_anchor = F.get(F.filter("words", lambda word: word.isin(anchors)), 0)
     themed = leftovers.withColumn("anchor_word", first_anchor)
@@ -52,7 +59,7 @@ def leftover_themes(reviews: DataFrame) -> DataFrame:
         "anchor_word",
         "theme_name",
         "theme_reviews",
-        percent(F.col("theme_reviews"), F.lit(sizes.leftover)).alias("theme_share_pct"),
+        percent(F.col("theme_reviews"), F.lit(leftovers.count())).alias("theme_share_pct"),
     )
 
 

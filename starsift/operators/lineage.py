@@ -37,7 +37,8 @@ def scratch_folder(spark: SparkSession) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Fresh column ids let the result be joined with the rows that it was derived from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

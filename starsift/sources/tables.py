@@ -57,7 +57,8 @@ class BatchTable:
         A name that is taken is left alone, which makes a repeated append harmless.
         """
         published = self.batches()
-        batch = batch or _NUMBERED % len(published)
+        after_last = max((int(name) + 1 for name in published if name.isdigit()), default=0)
+        batch = batch or _NUMBERED % max(after_last, len(published))
         if batch not in published:
             with self.stage(rows.withColumn("batch", F.lit(batch))) as staged:
                 staged.publish(batch)

@@ -30,7 +30,8 @@ def test_from_landed_files_to_a_report(spark, awkward_dir, tmp_path, run):
     dates = "--start 2020-01-01 --end 2025-01-01"
     run(f"report {store} --listings {{data}}/app_listings.parquet {dates} --output {{out}}/report")
     run(f"reviews {store} {dates} --output {{out}}/reviews")
-    run(f"export {store} --output {{out}}/documents")
+    run(f"rewrite {store} --target {{out}}/rewritten")
+    run("export --store {out}/rewritten --output {out}/documents")
 
     stored = ReviewStore(spark, f"{tmp_path}/store").read()
     assert stored.count() == followed == spark.read.json(f"{tmp_path}/documents").count()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starsift.enrichment.live import LiveModel
 from starsift.enrichment.recorded import RecordedModel
 from starsift.ingest import upkeep
-from starsift.ingest.backfill import backfill, import_documents, quarantine_of
+from starsift.ingest.backfill import backfill, import_documents, quarantine_of, rewrite_store
 from starsift.ingest.current import CurrentReviews
 from starsift.ingest.daily import Ingest, enrich_unseen_complaints
 from starsift.ingest.prefilter import KnownReviewFilter
@@ -27,6 +27,7 @@ from tests.support import (
     NO_BROADCASTS,
     STATEMENTS,
     assert_matches_sql,
+    plan_of,
     rows_of,
     run_sql,
     settings,
@@ -140,6 +141,20 @@ def test_an_incomplete_import_is_not_published(spark, data, tmp_path, monkeypatc
     assert store.read().isEmpty()
 
 
+def test_a_rewritten_store_has_the_same_rows_and_needs_no_join(spark, data, tmp_path):
+    source, target = working_store(data), ReviewStore(spark, str(tmp_path))
+    appended = source.append(reviews_of(spark, review("late")))
+    source.patch(source.read().filter("score = 1").withColumn("topic", F.lit("Package")))
+    with stopping_at(StagedBatches, "publish", call=2):
+        rewrite_store(source, target)
+    for _ in range(2):
+        rewrite_store(source, target)
+
+    before, after = (store.read().orderBy("storage_id").collect() for store in (source, target))
+    assert [row[1:] for row in after] == [row[1:] for row in before]
+    assert appended in target.rows.batches() and "Join" not in plan_of(target.read())
+
+
 def test_a_restarted_backlog_job_does_not_ask_again(spark, tmp_path):
     journal = tmp_path / "asks"
 

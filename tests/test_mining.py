@@ -134,6 +134,13 @@ def test_leftover_complaints_are_grouped_by_their_subject(spark):
     }
 
 
+def test_a_bare_verdict_is_no_theme_however_common(spark):
+    texts = ["Payah!", "biasa saja", "notifikasi tidak muncul"] * 5
+    rows = [review(score=1, topic="Others", content_original=text) for text in texts]
+    themes = rows_of(leftover_themes(reviews_of(spark, *rows)), "anchor_word")
+    assert Counter(themes) == {(None,): 10, ("notifikasi",): 5}
+
+
 def test_realistic_leftovers_yield_several_themes(spark, sample_dir):
     themes = leftover_themes(DataFolder(spark, sample_dir).reviews()).dropna(subset="theme_name")
     sizes = rows_of(themes.groupBy("theme_name", "theme_reviews").count())

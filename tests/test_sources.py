@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,15 @@ def test_a_named_batch_is_appended_once(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 1
 
 
+def test_an_append_is_not_lost_after_an_old_batch_was_retired(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), PAIR)
+    empty = table.append(pairs(spark))
+    table.append(pairs(spark, a=1))
+    Path(table.folder(empty)).rmdir()
+    table.append(pairs(spark, b=2))
+    assert rows_of(table.read(), "key") == [("a",), ("b",)]
+
+
 def test_a_stopped_or_failed_write_leaves_the_previous_version(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), PAIR)
     table.replace(pairs(spark, a=1))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from starsift.plans.live import queries
 from starsift.plans.workspace import working_ingest
 from starsift.sources import schemas
 from starsift.sources.landed import TABLES, DataFolder, stream_landed
@@ -53,6 +54,13 @@ def test_shuffled_deliveries_and_restarts_change_nothing(spark, awkward_dir, tmp
     assert_matches_sql(run(), awkward_dir, name)
 
 
+@pytest.mark.parametrize("name", ["stream_topic_board", "stream_enrichment_lag"])
+def test_lookups_in_a_delivery_work_without_adaptive_execution(spark, awkward_dir, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    assert_matches_sql(getattr(queries, name)(session, awkward_dir), awkward_dir, name)
+
+
 def test_ingest_stream_survives_a_replayed_delivery(spark, awkward_dir, tmp_path):
     ingest, feed = working_ingest(DataFolder(spark, awkward_dir)), awkward_tables()["review_feed"]
 
