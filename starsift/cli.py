@@ -20,7 +20,7 @@ from starsift.reports.rollup import DailyRollup
 from starsift.session import build_session
 from starsift.sources import schemas
 from starsift.sources.landed import in_locale, read_landed, stream_landed
-from starsift.sources.legacy import DOCUMENTS_PER_FILE, export_documents
+from starsift.sources.legacy import DOCUMENTS_PER_FILE, export_documents, read_dump
 from starsift.sources.marker import RefreshMarker
 from starsift.sources.store import ReviewStore
 from starsift.streaming.complaints import ComplaintBursts, TopicBoard, UnansweredComplaints
@@ -55,8 +55,15 @@ def _backfill(spark: SparkSession, options: Options) -> None:
 
 def _import(spark: SparkSession, options: Options) -> None:
     """Copy a legacy document collection into a store."""
-    parts = [read_landed(spark, path, schemas.LEGACY_DOCUMENT) for path in options.documents]
-    import_documents(ReviewStore(spark, options.store), *parts)
+
+    def read(path: str) -> DataFrame:
+        if options.dump_of:
+            return read_dump(spark, path, options.dump_of)
+        return read_landed(spark, path, schemas.LEGACY_DOCUMENT)
+
+    batch = f"import-{options.dump_of}" if options.dump_of else "import"
+    store = ReviewStore(spark, options.store)
+    import_documents(store, *map(read, options.documents), batch=batch)
 
 
 def _ingest(spark: SparkSession, options: Options) -> None:
@@ -136,10 +143,10 @@ def _watch(spark: SparkSession, options: Options) -> None:
 
 
 def _report(spark: SparkSession, options: Options) -> None:
-    """Write the sections of every app's review report as tables."""
+    """Write the sections of the review report as tables."""
     pages = read_landed(spark, options.listings, schemas.LISTING, options.format)
     report = build_report(
-        _store(spark, options).read(),
+        _chosen_reviews(spark, options),
         in_locale(pages, options.lang, options.country),
         _marker(spark, options).read(),
         today=options.today,
@@ -154,14 +161,14 @@ def _report(spark: SparkSession, options: Options) -> None:
 
 def _reviews(spark: SparkSession, options: Options) -> None:
     """List the cleaned reviews of a date range, newest first."""
-    stored = _store(spark, options).read()
+    stored = _chosen_reviews(spark, options)
     rows = lists.review_rows(stored, options.start, options.end, options.sentiment, options.topic)
     _deliver(rows, options)
 
 
 def _preview(spark: SparkSession, options: Options) -> None:
     """List each app's newest stored reviews."""
-    _deliver(lists.newest_reviews(_store(spark, options).read_as_written(), options.rows), options)
+    _deliver(lists.newest_reviews(_chosen_reviews(spark, options), options.rows), options)
 
 
 def _apps(spark: SparkSession, options: Options) -> None:
@@ -187,6 +194,11 @@ def _store(spark: SparkSession, options: Options) -> ReviewStore:
     return ReviewStore(spark, options.store, legacy)
 
 
+def _chosen_reviews(spark: SparkSession, options: Options) -> DataFrame:
+    stored = _store(spark, options).read()
+    return stored.filter(stored.app_id.isin(options.app)) if options.app else stored
+
+
 def _storefront_feed(spark: SparkSession, options: Options) -> DataFrame:
     feed = read_landed(spark, options.feed, schemas.FEED, options.format)
     return in_locale(feed, options.lang, options.country)
@@ -234,6 +246,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command(_import)
     add("--documents", required=True, nargs="+", help="Parquet folders in either legacy layout")
+    add("--dump-of", metavar="APP", help="the documents are a raw JSON dump of this app's reviews")
     add("--store", required=True, help="the store's folder")
 
     ingest_options = _store_options, _model_options, _locale_options, _format_option
@@ -266,7 +279,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--calls", help="the folder that the model's call logs land in")
     add("--store", help="the store's folder")
 
-    add = command(_report, _store_options, _locale_options, _format_option)
+    add = command(_report, _store_options, _app_option, _locale_options, _format_option)
     add("--listings", required=True, help="the landed store-page snapshots")
     add("--output", required=True, help="a new folder for the sections")
     add("--today", type=date.fromisoformat, default=date.today())
@@ -276,13 +289,13 @@ def _parser() -> argparse.ArgumentParser:
     add("--end", type=date.fromisoformat, help="by default today")
     add("--row-limit", type=int, help="rows per topic table")
 
-    add = command(_reviews, _store_options, _output_option)
+    add = command(_reviews, _store_options, _app_option, _output_option)
     add("--start", type=date.fromisoformat, required=True)
     add("--end", type=date.fromisoformat, required=True)
     add("--sentiment", choices=SENTIMENTS)
     add("--topic", choices=TOPICS)
 
-    add = command(_preview, _store_options, _output_option)
+    add = command(_preview, _store_options, _app_option, _output_option)
     add("--rows", type=int, default=5, help="rows per app")
 
     add = command(_apps, _locale_options, _format_option, _output_option)
@@ -304,6 +317,10 @@ def _store_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--legacy", help="a document collection that the store continues")
 
 
+def _app_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--app", nargs="+", help="app ids; by default all")
+
+
 def _model_options(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--model", nargs=2, metavar=("URL", "NAME"), help="a chat endpoint")

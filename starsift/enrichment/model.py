@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.enrichment.dialogues import Dialogue, Replies
+from starsift.enrichment.dialogues import Dialogue, Outcome, Replies
 from starsift.enrichment.prompts import build_prompt
 from starsift.sources.schemas import FLAG, INT, TEXT, schema
 
@@ -75,7 +75,7 @@ def _conversation_udf(
 
 
 def _answer(dialogue: Dialogue, questions: pa.Array, respond: Responder, run: Callable) -> pa.Array:
-    def hold(prompt: str | None, context: object):
+    def hold(prompt: str | None, context: object) -> Outcome | None:
         return None if prompt is None else dialogue.hold(respond(prompt, context))
 
     prompts, contexts = (cells.to_numpy(zero_copy_only=False) for cells in questions.flatten())

@@ -1,6 +1,6 @@
 """Checks on the collection: what fetches brought, what was lost, and what is wrong in the store."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import parse_time
@@ -167,7 +167,7 @@ def reconcile(lines: DataFrame, stored: DataFrame) -> DataFrame:
     held = side(of_exported_apps, "storage_id", "store")
     export, store = F.col("export"), F.col("store")
 
-    def changed(field: str):
+    def changed(field: str) -> Column:
         in_both = export.isNotNull() & store.isNotNull()
         return F.when(in_both, ~export[field].eqNullSafe(store[field])).alias(f"{field}_changed")
 

@@ -1,6 +1,6 @@
 """The current state of every review. The store keeps a review as first seen; this follows edits."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import is_low_score
@@ -61,7 +61,7 @@ class CurrentReviews:
         sighted = latest_sightings(rows).withColumns(texts)
         before = self.table.read(among=feed).select(*REVIEW_KEY, F.struct("*").alias("old"))
 
-        def old(*names: str):
+        def old(*names: str) -> Column:
             return F.struct(*[F.col("old")[name].alias(name) for name in names])
 
         is_newer = F.isnull("old.fetched_at") | (F.struct(*SIGHTING_ORDER) > old(*SIGHTING_ORDER))

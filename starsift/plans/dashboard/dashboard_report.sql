@@ -1,9 +1,4 @@
-WITH charted AS (
-    SELECT *, app_id AS series FROM ($reviews)
-    JOIN (VALUES ('day', TIMESTAMP '2024-08-01'), ('week', TIMESTAMP '2024-06-08'),
-                 ('month', TIMESTAMP '2024-02-29')) AS periods (report_period, range_start)
-        ON reviewed_at BETWEEN range_start AND TIMESTAMP '2024-09-01 23:59:59'
-),
+WITH charted AS (SELECT *, app_id AS series FROM ($reported_reviews)),
 charts AS MATERIALIZED ($charts),
 totals AS (
     SELECT series, report_period, sum(score) AS dividend, count(score) AS divisor,

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.lineage import work_folder
 from starsift.reports import listings, lists, requests, sections
-from starsift.reports.dashboard import build_report
+from starsift.reports.dashboard import Report, build_report
 from starsift.reports.tallies import dated
 from starsift.sources.landed import DataFolder
 from starsift.sources.schemas import REVIEW_COLUMNS
+from starsift.vocabulary import LANGUAGES
 
 # The day the report is run for unless another is given, and where its monthly range then starts.
 REPORT_DAY = date(2024, 8, 31)
@@ -18,11 +19,17 @@ MONTHLY_START = date(2024, 2, 29)
 
 def dashboard_report(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
     """Publish every app's report for each period's default range, and return all its figures."""
-    data = DataFolder(spark, data_dir)
-    report = build_report(data.reviews(), data.home_listings(), data.table("refresh_marker"), today)
+    report = _report(DataFolder(spark, data_dir), today)
     return report.publish(work_folder(spark, "report")).metrics()
 
 
+def dashboard_topic_tables(
+    spark: SparkSession, data_dir: str, today: date = REPORT_DAY, language: str = "English"
+) -> DataFrame:
+    """List the newest complaints per topic that each app's report shows in each period."""
+    return _report(DataFolder(spark, data_dir), today, language).topic_reviews
+
+
 def dashboard_review_rows(
     spark: SparkSession, data_dir: str, start: date = MONTHLY_START, end: date = REPORT_DAY
 ) -> DataFrame:
@@ -109,6 +116,11 @@ def requested_topic_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.topic_reviews(*_requests_and_reviews(spark, data_dir))
 
 
+def _report(data: DataFolder, today: date, language: str = LANGUAGES[0]) -> Report:
+    marker = data.table("refresh_marker")
+    return build_report(data.reviews(), data.home_listings(), marker, today, language=language)
+
+
 def _requests_and_reviews(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     data = DataFolder(spark, data_dir)
     return data.table("report_requests"), data.reviews()

@@ -1,6 +1,6 @@
 """Apps' store pages: their current state, and how reviews compare with them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import hour_start
@@ -107,7 +107,7 @@ def genre_benchmark(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     genre = Window.partitionBy("genre", "bucket")
     best_first = genre.orderBy(ratio_order(F.col("score_sum"), F.col("scored_count")).desc())
 
-    def of_peers(name: str):
+    def of_peers(name: str) -> Column:
         return F.sum(name).over(genre) - F.col(name)
 
     return months.join(genres, "app_id").select(

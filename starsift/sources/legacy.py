@@ -1,11 +1,12 @@
 """The legacy document collection: two drifting layouts, and a sentinel in place of nulls."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import format_time, parse_time
 from starsift.functions.missing import encode_missing
 from starsift.operators.joins import union_all
+from starsift.sources.history import EXPORT_FIELDS
 from starsift.sources.schemas import LEGACY_DOCUMENT, REVIEW, TEXT, TIME, conform, schema
 from starsift.vocabulary import MISSING, REVIEW_KEY
 
@@ -14,6 +15,33 @@ DOCUMENTS_PER_FILE = 1000
 _NOT_EXPORTED = ("storage_id", "content_english", "topic")
 EXPORTED_DOCUMENT = schema(**{name: TEXT for name in REVIEW.names if name not in _NOT_EXPORTED})
 
+# The fields of a raw dump and the document columns that they fill.
+_DUMP_FIELDS = EXPORT_FIELDS | {
+    name: name for name in ("content", "content_original", "content_english", "topic")
+}
+
+
+def read_dump(spark: SparkSession, path: str, app_id: str) -> DataFrame:
+    """One app's documents from the JSON lines that the document database dumps.
+
+    There, fields have the app store's names, and a time may be wrapped as `{"$date": ...}`. The
+    database's `_id` is dropped; storage ids follow the order of a file's lines.
+    """
+    cells = spark.read.json(path, schema(**dict.fromkeys(_DUMP_FIELDS, TEXT)), mode="FAILFAST")
+
+    def unwrapped(name: str) -> Column:
+        return F.coalesce(F.get_json_object(name, "$['$date']"), name)
+
+    # A whole number was written with decimals if its column had gaps.
+    typed = {name: F.col(name).cast("decimal(19, 0)") for name in ("score", "thumbs_up_count")} | {
+        "storage_id": F.monotonically_increasing_id(),
+        "app_id": F.lit(app_id),
+        "reviewed_at": unwrapped("reviewed_at"),
+        "replied_at": format_time(unwrapped("replied_at").try_cast(TIME)),
+    }
+    documents = decode_cells(cells.toDF(*_DUMP_FIELDS.values()))
+    return conform(documents.withColumns(typed), LEGACY_DOCUMENT)
+
 
 def from_documents(*collections: DataFrame) -> DataFrame:
     """Typed reviews from documents in the backfill's layout, the daily job's, or a mix of both."""
@@ -35,7 +63,7 @@ def decode_cells(documents: DataFrame) -> DataFrame:
 def to_documents(reviews: DataFrame) -> DataFrame:
     """Reviews as flat documents: every cell is text, and a missing one is the sentinel."""
 
-    def cell(name: str):
+    def cell(name: str) -> Column:
         value = format_time(F.col(name)) if REVIEW[name].dataType == TIME else F.col(name)
         return encode_missing(value).alias(name)
 

@@ -37,9 +37,11 @@ def within_days(reviews: DataFrame, first_day: date | Column, last_day: date) ->
 def by_month(reviews: DataFrame) -> DataFrame:
     """The reviews arranged for writing: a month gets a few full files, not one from every task.
 
-    Adaptive execution splits a busy month over as many tasks as it needs.
+    Adaptive execution splits a busy month over as many tasks as it needs. Files are in time order,
+    so a date range also skips row groups within its first and last month.
     """
-    return _with_month(reviews).hint("rebalance", "review_month")
+    months = _with_month(reviews).hint("rebalance", "review_month")
+    return months.sortWithinPartitions("review_month", "reviewed_at")
 
 
 class ReviewStore:

@@ -155,13 +155,14 @@ class KeyedTable:
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in `among`."""
-        full, changes = map(self._log.read, self._live_batches())
-        if among is not None and self.exists():
+        full_copy, merges = self._live_batches()
+        full, changes = self._log.read(full_copy), self._log.read(merges)
+        if among is not None and (full_copy or merges):
             keys = keys_of(among, self._key)
             full, changes = (keys.keep_listed(part, self._key) for part in (full, changes))
-        latest = last_per_key(changes, self._key, ["batch"]).filter(~F.col("removed"))
+        latest = last_per_key(changes, self._key, ["batch"]) if len(merges) > 1 else changes
         untouched = full.join(changes, self._key, "left_anti")
-        return untouched.unionByName(latest).select(*self._columns)
+        return untouched.unionByName(latest.filter(~F.col("removed"))).select(*self._columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""

@@ -1,10 +1,13 @@
 """The commands, run one after the other as a team would."""
 
+import json
+
 import pytest
 
 from starsift.cli import main
 from starsift.sources.landed import DataFolder
 from starsift.sources.store import ReviewStore
+from tests.builders import at
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -53,6 +56,28 @@ def test_a_table_carries_on_between_runs(spark, awkward_dir, tmp_path, run, comm
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), awkward_dir, name)
 
 
+def test_raw_dumps_of_two_apps_are_imported(spark, tmp_path, run):
+    # Made-up documents: one in the backfill's layout and one in the daily job's.
+    shared = {"_id": {"$oid": "0" * 24}, "reviewId": "r", "userName": "empty"}
+    backfilled = {"content": "lama", "score": 4.0, "at": "2024-03-10 02:30:00", "repliedAt": "NaT"}
+    daily = {"content_original": "baru", "score": "empty", "topic": "Network"}
+    daily["at"] = {"$date": "2023-07-01T10:00:00Z"}
+    daily["repliedAt"] = {"$date": "2023-07-02T11:00:00.000Z"}
+    (tmp_path / "dump").write_text("\n".join(json.dumps(shared | d) for d in (backfilled, daily)))
+    for app in ("example.one", "example.two", "example.one"):
+        run(f"import --store {{out}}/store --documents {{out}}/dump --dump-of {app}")
+    dates = "--start 2020-01-01 --end 2025-01-01"
+    run(f"reviews --store {{out}}/store --app example.one {dates} --output {{out}}/reviews")
+
+    assert ReviewStore(spark, f"{tmp_path}/store").read().count() == 4
+    listed = spark.read.parquet(f"{tmp_path}/reviews").orderBy("storage_id")
+    cells = "user_name", "content_original", "score", "topic", "reviewed_at", "replied_at"
+    assert listed.select(*cells).collect() == [
+        (None, "lama", 4, None, at("2024-03-10 02:30"), None),
+        (None, "baru", None, "Network", at("2023-07-01 10:00"), at("2023-07-02 11:00")),
+    ]
+
+
 def test_a_collection_can_be_compacted(spark, awkward_dir, tmp_path, run):
     run("compact --documents {data}/review_store.parquet --table {out}/table --output {out}/kept")
     kept = spark.read.parquet(f"{tmp_path}/kept")

@@ -1,6 +1,7 @@
 """Loading and maintaining a store, including runs that are repeated or stopped midway."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starsift.enrichment.live import LiveModel
@@ -88,6 +89,20 @@ def test_a_stopped_daily_job_resumes_without_losing_or_doubling_rows(data):
     assert len(set(ids)) == len(ids) == data.reviews().count() + len(fetch_order)
 
 
+@pytest.mark.parametrize("rule", [Ingest.by_id, Ingest.by_id_or_name])
+def test_tasks_that_fail_once_lose_and_double_nothing(spark, ingest, rule):
+    def connect():
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a made-up loss of the task")
+        return lambda prompt: "[EN: Network]"
+
+    feed = feed_of(spark, *[sighting(f"r{n}", score=1, user_name=str(n)) for n in range(40)])
+    rule(Ingest(ingest.store, ingest.marker, LiveModel(connect, workers=2)), feed)
+    stored = ingest.store.read()
+    assert rows_of(stored.filter("topic = 'Network'"), "review_id") == rows_of(feed, "review_id")
+    assert stored.count() == stored.select("storage_id").distinct().count() == 40
+
+
 def test_only_unseen_complaints_are_enriched(spark):
     rows = [sighting("known", score=1), sighting("raised", 1, score=1), sighting("new", score=2)]
     feed = feed_of(spark, *rows, sighting("raised", 2, score=5))
