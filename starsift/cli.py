@@ -233,6 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *shared: Callable) -> Callable:
+        """Add a function as a command with some shared options, and return its `add_argument`."""
         name, purpose = run.__name__.strip("_"), run.__doc__
         sub = commands.add_parser(name, help=purpose, description=purpose)
         sub.set_defaults(run=run)
@@ -240,6 +241,12 @@ def _parser() -> argparse.ArgumentParser:
             add_options(sub)
         return sub.add_argument
 
+    for add_commands in (_loading_commands, _upkeep_commands, _table_commands, _reading_commands):
+        add_commands(command)
+    return parser
+
+
+def _loading_commands(command: Callable) -> None:
     add = command(_backfill, _format_option)
     add("--lines", required=True, help="the landed export lines")
     add("--store", required=True, help="the store's folder")
@@ -257,6 +264,8 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_follow, *ingest_options, _every_option)
     add("--feed", required=True, help="the folder that fetches land in")
 
+
+def _upkeep_commands(command: Callable) -> None:
     command(_enrich, _store_options, _model_options)
     command(_repair, _store_options, _model_options, _output_option)
 
@@ -269,6 +278,8 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_compact, _table_options)
     add("--documents", required=True, help="a Parquet folder in either legacy layout")
 
+
+def _table_commands(command: Callable) -> None:
     for run in (_current, _rollup):
         add = command(run, _table_options, _store_options, _locale_options, _format_option)
         add("--feed", required=True, help="the landed fetches")
@@ -279,6 +290,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--calls", help="the folder that the model's call logs land in")
     add("--store", help="the store's folder")
 
+
+def _reading_commands(command: Callable) -> None:
     add = command(_report, _store_options, _app_option, _locale_options, _format_option)
     add("--listings", required=True, help="the landed store-page snapshots")
     add("--output", required=True, help="a new folder for the sections")
@@ -309,7 +322,6 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_query, _output_option)
     add("name", choices=list(all_queries()), metavar="name", help="one of: %(choices)s")
     add("--data", required=True, help="the data folder")
-    return parser
 
 
 def _store_options(parser: argparse.ArgumentParser) -> None:

@@ -102,35 +102,38 @@ def _settle(pairs: DataFrame, last_turn: int) -> tuple[Lookup, Lookup]:
     together, so ids and names are worked out from each other until they agree. Each step puts at
     least one more turn right, and a few steps usually settle them all.
     """
+    is_renamed, closed = F.col("pairs") > 1, F.col("closed")
 
-    def closed_ids(rows: DataFrame, barred: Column, *kept: str) -> Lookup:
-        closed = _closed_turns(rows, [*REVIEW_KEY, *kept], barred, last_turn, "id_closed")
-        return Lookup(closed.filter(F.col("pairs") > 1).drop("pairs"))
+    def close_ids(rows: DataFrame) -> Lookup:
+        per_id = _closed_turns(rows, [*REVIEW_KEY, "id_closed"], "name_closed", last_turn)
+        figures = closed.alias("id_closed"), (closed != F.col("id_closed")).alias("revised")
+        return Lookup(per_id.filter(is_renamed).select(*REVIEW_KEY, *figures))
 
-    def closed_names(rows: DataFrame) -> Lookup:
-        closed = _closed_turns(rows, _NAME_KEY, F.col("id_closed"), last_turn, "name_closed")
-        return Lookup(closed.filter(F.col("name_closed") != 0).drop("pairs"))
+    def close_names(rows: DataFrame) -> Lookup:
+        per_name = _closed_turns(rows, _NAME_KEY, "id_closed", last_turn)
+        return Lookup(per_name.filter(closed != 0).select(*_NAME_KEY, closed.alias("name_closed")))
 
-    ids = closed_ids(pairs, F.lit(0))
+    ids = close_ids(pairs.withColumns({"id_closed": F.lit(0), "name_closed": F.lit(0)}))
     while True:
-        assumed = pairs.join(ids.table.drop("assumed"), REVIEW_KEY, "left")
-        names = closed_names(assumed)
-        renamed = assumed.withColumnRenamed("id_closed", "assumed").filter(F.isnotnull("assumed"))
-        renamed = renamed.join(names.table, _NAME_KEY, "left")
-        ids = closed_ids(renamed, F.col("name_closed"), "assumed")
-        if ids.table.filter(F.col("id_closed") != F.col("assumed")).isEmpty():
+        with_ids = pairs.join(ids.table, REVIEW_KEY, "left")
+        names = close_names(with_ids)
+        renamed = with_ids.filter(F.isnotnull("id_closed"))
+        ids = close_ids(renamed.join(names.table, _NAME_KEY, "left"))
+        if ids.table.filter("revised").isEmpty():
             return ids, names
 
 
-def _closed_turns(
-    pairs: DataFrame, key: Sequence[str], barred: Column, last_turn: int, name: str
-) -> DataFrame:
-    """Per key, its number of `pairs` and, under `name`, the turns in which it is closed.
+def _closed_turns(pairs: DataFrame, key: Sequence[str], barred: str, last_turn: int) -> DataFrame:
+    """Per key, its number of `pairs` and the turns in which it is `closed`.
 
     `barred` holds the turns in which a pair's other key is closed. If a turn finds the key open, it
     stores the pairs that it lists and that aren't barred, and those close the key in all later
     turns that list them. That is one mask per turn, which tasks combine before the shuffle.
+
+    Say one review under a name is listed in turns 1 and 2, and another in turns 2, 3 and 4. Turn 1
+    is open and closes turn 2, so the second review has to wait for turn 3, which closes turn 4.
     """
+    # `-2 << turn` has the bits of all later turns set.
     masks = [f"bit_or(getbit(free, {turn}) * (listed & {-2 << turn}))" for turn in range(last_turn)]
 
     def take_turn(closed: Column, turn: Column) -> Column:
@@ -142,8 +145,7 @@ def _closed_turns(
         pairs.withColumn("free", F.col("listed").bitwiseAND(F.bitwise_not(F.zeroifnull(barred))))
         .groupBy(*key)
         .agg(F.count("*").alias("pairs"), F.expr(f"array({', '.join(masks)}) AS closes"))
-        .withColumn(name, F.aggregate(turns, none, take_turn))
-        .drop("closes")
+        .select(*key, "pairs", F.aggregate(turns, none, take_turn).alias("closed"))
     )
 
 

@@ -28,7 +28,11 @@ _ANY_WORD = ""
 
 
 class Shard:
-    """A shard's sentences as flat arrays, in which each link is a single number."""
+    """A shard's sentences as flat arrays.
+
+    Words are numbered within the shard, and a link's code is its source word's number times the
+    count of English words, plus its English word's number. Arrays named `..._at` hold such numbers.
+    """
 
     def __init__(self, sentences: pa.Table):
         sources, targets = (sentences[side].combine_chunks() for side in ("sources", "targets"))
@@ -54,7 +58,8 @@ class Shard:
         for codes, owner, units in self._pairs():
             link_at = links.get_indexer(codes)
             claims = weights[link_at]
-            np.add.at(received, link_at, claims * (units / np.bincount(owner, claims))[owner])
+            units_per_claim = units / np.bincount(owner, claims)
+            np.add.at(received, link_at, claims * units_per_claim[owner])
         return self._pack(links.to_numpy(), received, bucket_count)
 
     def _known_links(self, sums: pa.Table) -> tuple[pd.Index, np.ndarray]:
@@ -68,7 +73,11 @@ class Shard:
         return pd.Index(codes), np.ones(len(codes))
 
     def _pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For some English words at a time: their pairs' links, whose each is, and their units."""
+        """Pair each English word with its sentence's source words, some thousands at a time.
+
+        Yields each pair's link code, which of the step's English words owns the pair, and how many
+        units each of those words has to give.
+        """
         cuts = np.flatnonzero(np.diff(np.cumsum(self._fan_out) // PAIRS_PER_STEP)) + 1
         for part in np.split(np.arange(len(self._fan_out)), cuts):
             fan_out = self._fan_out[part]

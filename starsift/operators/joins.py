@@ -30,9 +30,9 @@ class Lookup:
         parts = [str(8 * (len(self.table.columns) + 1))]
         for name, kind in self.table.dtypes:
             if kind == "string":
-                parts.append(f"zeroifnull(octet_length({name}))")
+                parts.append(f"zeroifnull(octet_length(`{name}`))")
             elif kind.startswith("array"):
-                parts.append(f"8 * zeroifnull(array_size({name}))")
+                parts.append(f"8 * zeroifnull(array_size(`{name}`))")
         return self.table.selectExpr(f"sum({' + '.join(parts)})").first()[0] or 0
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

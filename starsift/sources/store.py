@@ -82,9 +82,11 @@ class ReviewStore:
         A small fetch filters the ids as they are scanned. A large one is shuffled to meet them, and
         of the store's ids only those appended since the last `reindex` are shuffled too.
         """
-        index = self._index.read()
-        ids = self._read_parts(skipping=index.batches if index else ()).select(*REVIEW_KEY)
-        ids = index.ids.unionByName(ids.distinct()) if index else ids.distinct()
+        if index := self._index.read():
+            recent = self._read_parts(skipping=index.batches)
+            ids = index.ids.unionByName(recent.select(*REVIEW_KEY).distinct())
+        else:
+            ids = self.read_as_written().select(*REVIEW_KEY).distinct()
         return keys_of(fetched, REVIEW_KEY).keep_listed(ids, REVIEW_KEY).distinct()
 
     def reindex(self, buckets: int) -> None:
