@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.enrichment.prompts import is_usable_reply
+from starsift.enrichment.recorded import LONG_LOG_ROWS
 from starsift.functions.numbers import percent
 from starsift.operators.lineage import checkpoint
 from starsift.operators.ranking import number_rows
@@ -59,7 +60,7 @@ def retry_profile(calls: DataFrame) -> DataFrame:
         F.isnull("reply").alias("failed"),
         is_usable_reply(F.col("task"), F.col("reply")).alias("usable"),
     ).distinct()
-    numbered = number_rows(checkpoint(outcomes), log, ["call_id"])
+    numbered = number_rows(checkpoint(outcomes), log, ["call_id"], max_task_rows=LONG_LOG_ROWS)
     attempts = numbered.withColumnRenamed("row_no", "attempt_no")
     resolved = (
         attempts.filter(usable)

@@ -15,7 +15,7 @@ from starsift.enrichment.live import ChatEndpoint, LiveModel
 from starsift.plans.enrichment import queries
 from starsift.sources.schemas import MODEL_CALL
 from starsift.vocabulary import TOPICS, TRANSLATION_FALLBACK
-from tests.builders import calls, frame, review, reviews_of
+from tests.builders import calls, frame, review, reviews_of, write_folder
 from tests.support import STATEMENTS, assert_matches_sql, in_order, rows_of, run_sql
 
 GOOD = "[EN: fine]"
@@ -58,6 +58,12 @@ def test_condensing_long_logs_changes_no_result(spark, awkward_dir, monkeypatch,
     assert_matches_sql(getattr(queries, name)(spark, awkward_dir), awkward_dir, name)
 
 
+def test_attempts_of_an_overlong_log_are_numbered_right(spark, tmp_path):
+    log = calls("long", "translate", *[None, "bad"] * recorded.LONG_LOG_ROWS, GOOD, GOOD)
+    folder = write_folder(tmp_path, model_calls=log * 2 + calls("short", "translate", None, GOOD))
+    assert_matches_sql(queries.model_retry_profile(spark, folder), folder, "model_retry_profile")
+
+
 def test_an_overlong_log_is_not_gathered(spark):
     malformed = [f"bad {number}" for number in range(1000)]
     log = calls("failing", "translate", *[None] * 2000)
