@@ -29,16 +29,16 @@ def parts_for(rows: DataFrame, amount: int, per_part: int) -> int:
     return max(math.ceil(amount / per_part), rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def sample_texts(rows: DataFrame, label: str, max_bytes: int, balanced: bool = False) -> DataFrame:
+def sample_texts(rows: DataFrame, max_bytes: int, share_among: str | None = None) -> DataFrame:
     """A repeatable sample of whole rows whose `text`s hold at most `max_bytes`; all, if they fit.
 
     Rows fall into lots by a hash of `doc_id` and `text`, each lot a little smaller than the one
-    before. The lots are measured exactly, and taken from the smallest up while they fit. If
-    `balanced`, each value of `label` has an equal share of the bytes. Labels must not be null.
+    before. The lots are measured exactly, and taken from the smallest up while they fit. With
+    `share_among`, a column of a few labels and no nulls, each label has an equal share of the bytes.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) + 1) / float(1 << 53)
     lot = F.floor(-F.log2(uniform) * _STEPS_PER_HALVING)
-    stratum = F.col(label) if balanced else F.lit(0)
+    stratum = F.col(share_among) if share_among else F.lit(0)
     tag = F.xxhash64(stratum, lot)
     # An empty text still costs a row.
     size = F.sum(F.greatest(F.octet_length("text"), F.lit(64)))

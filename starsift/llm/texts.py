@@ -15,6 +15,9 @@ SPACE = ord(" ")
 # Working arrays are several times the size of their text, so tasks take it in slices of this size.
 SLICE_BYTES = 1 << 20
 
+# 2**64 divided by the golden ratio: an odd multiplier that spreads bits well.
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
 
 def folding(separators: Iterable[int], lower_case: bool = True) -> bytes:
     """A byte translation that turns the separators into spaces and, if asked, A-Z into a-z."""
@@ -61,12 +64,48 @@ class Words:
         """Each word's text."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
-    def distinct(self) -> tuple[pa.Array, np.ndarray]:
-        """The distinct words, without their spaces, and each word's place among them."""
-        coded = pack(self.data, self.offsets).dictionary_encode()
-        data, offsets = unpack(coded.dictionary)
-        bare = pack(data[data != SPACE], offsets - np.arange(len(offsets)))
-        return bare, coded.indices.to_numpy()
+    def spellings(self) -> pa.Array:
+        """Each word as a binary value."""
+        return pack(self.data[self.data != SPACE], self.offsets - np.arange(len(self.offsets)))
+
+    def phrases(self, firsts: np.ndarray, n_words: np.ndarray | int) -> pa.Array:
+        """The runs of words that start at the given words, with their spaces."""
+        starts = self.offsets[firsts]
+        lengths = self.offsets[firsts + n_words] - starts
+        return pack(self.data[ranges(starts, lengths)], offsets_of(lengths))
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word, summed over its chunks of eight bytes."""
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        eight_from = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+
+        def chunk_hashes(starts: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+            surplus_bits = (64 - 8 * np.minimum(bytes_left, 8)).view(np.uint64)
+            return mix((eight_from[starts] << surplus_bits) + bytes_left.view(np.uint64) * _ODD)
+
+        starts, lengths = self.offsets[:-1], np.diff(self.offsets) - 1
+        hashes = chunk_hashes(starts, lengths)
+        long = np.flatnonzero(lengths > 8)
+        further = (lengths[long] - 1) // 8
+        words, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(further), further)
+        np.add.at(hashes, words, chunk_hashes(starts[words] + skipped, lengths[words] - skipped))
+        return hashes
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit values, one to one."""
+    # The shifts and multipliers of the SplitMix64 generator's output function.
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)
+
+
+def run_hashes(hashes: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length from one to `longest`, a hash of the run that starts at every position."""
+    runs = hashes
+    for length in range(1, longest + 1):
+        yield length, runs
+        runs = runs[:-1] * _ODD + hashes[length:]
 
 
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -113,6 +152,17 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
 
 
+def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and how often each occurs."""
+    return np.unique(values, return_counts=True)
+
+
+def lists_of(values: pa.Array | np.ndarray, owners: np.ndarray, n_lists: int) -> pa.ListArray:
+    """The values dealt into lists, given each one's list in ascending order."""
+    offsets = np.searchsorted(owners, np.arange(n_lists + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values)
+
+
 def struct_of(**fields) -> pa.StructArray:
     """Equally long arrays as the fields of one struct array."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

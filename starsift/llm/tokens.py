@@ -1,11 +1,13 @@
 """Turning texts into token ids with a file of the `tokenizers` library."""
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ _SHARING_BYTES = 32 << 20
 # The library keeps a record of about a hundred bytes per token, so it gets little text at a time.
 _CALL_BYTES = 16 << 10
 
+_ASCII_NON_LETTER = np.array([byte < 0x80 and not chr(byte).isalpha() for byte in range(256)])
+_VISIBLE_ASCII = np.array([SPACE < byte < 0x7F for byte in range(256)])
+
 
 @dataclass(frozen=True)
 class TextEncoder:
@@ -50,18 +55,32 @@ class _TaskEncoder:
         self.tokenizer = Tokenizer.from_str(encoder.definition.value)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = _encodes_words_alone(self.tokenizer)
+        self.byte_level = _is_plain_byte_level(self.tokenizer)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         # A byte-level token is spelled with one character per byte.
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        encoded = []
-        for ids, bounds in self._word_by_word(texts) if self.by_word else self._whole(texts):
-            ended = np.insert(ids, bounds[1:], self.end_id)
-            encoded.append(pack(ended, bounds + np.arange(len(bounds))))
-        return pa.concat_arrays(encoded)
+        if not self.byte_level:
+            return self._ended(self._whole(texts))
+        encoded = self._ended(self._word_by_word(texts))
+        # An added token, such as the end-of-text mark, may reach across the cuts between words.
+        for token in self.added:
+            marked = pc.match_substring(texts, token).fill_null(False)
+            if marked.true_count:
+                whole = self._ended(self._whole(texts.filter(marked)))
+                encoded = pc.replace_with_mask(encoded, marked, whole)
+        return encoded
+
+    def _ended(self, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+        return pa.concat_arrays(
+            [
+                pack(np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds)))
+                for ids, bounds in parts
+            ]
+        )
 
     def _whole(self, texts: pa.Array):
         for part in slices(texts, _CALL_BYTES):
@@ -69,7 +88,7 @@ class _TaskEncoder:
             yield np.concatenate(ids), offsets_of([len(each) for each in ids])
 
     def _word_by_word(self, texts: pa.Array):
-        words, bounds = zip(*(_cut_before_spaces(texts[part]) for part in slices(texts)))
+        words, bounds = zip(*(_cut_into_words(texts[part]) for part in slices(texts)))
         coded = pa.chunked_array(words).dictionary_encode()
         distinct = coded.chunks[-1].dictionary.cast(pa.string())
         encoded = pa.concat_arrays(
@@ -89,29 +108,28 @@ class _TaskEncoder:
         return [np.array(encoding.ids, self.dtype) for encoding in encodings]
 
 
-def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    """Whether this is a plain byte-level tokenizer, which joins no word with the space after it."""
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
+        return False
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    return (
-        tokenizer.normalizer is None
-        and all(splitter.get(name) == value for name, value in plain.items())
-        and all(
-            token.content.isascii() and not (" " in token.content or token.lstrip or token.rstrip)
-            for token in tokenizer.get_added_tokens_decoder().values()
-        )
-    )
+    return plain.items() <= json.loads(tokenizer.pre_tokenizer.__getstate__()).items()
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts in pieces that can be encoded apart, and where each text's pieces start.
 
-    A cut is safe before a space that follows anything but white space. Printable ASCII and
-    two-byte characters from U+00C0 are certainly none; after other characters no cut is made.
+    The byte-level split pattern always breaks where a run of letters ends, and around a lone space
+    or line break. Only characters of one or two bytes are classed here; around others no cut is
+    made, which costs speed alone.
     """
     data, text_offsets = unpack(texts)
-    spaces = np.flatnonzero(data[2:] == SPACE) + 2
-    before = data[spaces - 1]
-    safe = ((before > SPACE) & (before < 0x80)) | (data[spaces - 2] >= 0xC3)
-    cuts = np.sort(np.concatenate([spaces[safe], text_offsets]), kind="stable")
+    cuts = np.flatnonzero(_ASCII_NON_LETTER[data[2:-1]]) + 2
+    lead, before, here, after = (data[cuts + step] for step in (-2, -1, 0, 1))
+    # From U+00C0 to U+027F there are only letters, but for the signs of times and division.
+    accented = (lead >= 0xC3) & (lead <= 0xC9) & (before != 0x97) & (before != 0xB7)
+    after_letter = accented | ((before < 0x80) & ~_ASCII_NON_LETTER[before])
+    after_visible = _VISIBLE_ASCII[before] | (lead >= 0xC3)
+    lone_break = after_visible & (here == ord("\n")) & (_VISIBLE_ASCII[after] | (after == 0xC3))
+    safe = after_letter | (after_visible & (here == SPACE))
+    cuts = np.sort(np.concatenate([cuts[safe], cuts[lone_break] + 1, text_offsets]), kind="stable")
     return pack(data, cuts), np.searchsorted(cuts, text_offsets)
