@@ -7,10 +7,11 @@ join's partitioning; joining on the key columns packed into one struct sees to b
 """
 
 from collections.abc import Iterable, Sequence
-from functools import cached_property, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from starsift.operators.lineage import checkpoint
 
@@ -22,18 +23,10 @@ class Lookup:
     """A derived table that is computed and measured once, to be joined with far larger ones."""
 
     def __init__(self, table: DataFrame):
-        self.table = checkpoint(table)
-
-    @cached_property
-    def size(self) -> int:
-        """The table's size in bytes. Only its texts and its arrays of numbers may vary in size."""
-        parts = [str(8 * (len(self.table.columns) + 1))]
-        for name, kind in self.table.dtypes:
-            if kind == "string":
-                parts.append(f"zeroifnull(octet_length(`{name}`))")
-            elif kind.startswith("array"):
-                parts.append(f"8 * zeroifnull(array_size(`{name}`))")
-        return self.table.selectExpr(f"sum({' + '.join(parts)})").first()[0] or 0
+        measured = Observation()
+        row_bytes = F.expr(_bytes_of(table.schema, ""))
+        self.table = checkpoint(table.observe(measured, F.sum(row_bytes).alias("size")))
+        self.size: int = measured.get["size"] or 0
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner or left join of the rows with the table. Any key may be hot among the rows."""
@@ -93,3 +86,16 @@ def split_crowded(
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name, with nulls for columns that one lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def _bytes_of(kind: DataType, value: str) -> str:
+    """SQL for the size of a value in memory. An empty `value` stands for the whole row."""
+    if isinstance(kind, StructType):
+        within = f"{value}." if value else ""
+        return " + ".join(["8", *(_bytes_of(f.dataType, f"{within}`{f.name}`") for f in kind)])
+    if isinstance(kind, ArrayType):
+        element = _bytes_of(kind.elementType, "element")
+        return f"16 + zeroifnull(aggregate({value}, 0L, (size, element) -> size + {element}))"
+    if isinstance(kind, StringType | BinaryType):
+        return f"8 + zeroifnull(octet_length({value}))"
+    return "8"
