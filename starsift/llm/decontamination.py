@@ -8,7 +8,6 @@ each match is verified byte for byte. The documents are never shuffled.
 
 import math
 import re
-import uuid
 from collections.abc import Iterator
 from typing import Tuple
 
@@ -19,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.tables import id_and_text
+from starsift.llm.tables import id_and_text, unused_name
 from starsift.llm.texts import (
     AT_PUNCTUATION,
     Words,
@@ -137,7 +136,7 @@ def _scan(
     docs: DataFrame, benchmark: DataFrame, window: int, bytes_per_pass: int, cut: bool
 ) -> tuple[DataFrame, Column]:
     """The documents with one more column, of their `_FINDINGS`, and that column."""
-    name = f"findings_{uuid.uuid4().hex}"
+    name = unused_name(docs, "findings")
     found, spans, item_ids = F.col(name), F.array().cast(_SPANS), F.array().cast("array<long>")
     for number, items in enumerate(_bounded_parts(benchmark, bytes_per_pass)):
         # Saving between passes keeps a task from holding more than one part.

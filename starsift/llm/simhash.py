@@ -7,7 +7,6 @@ Its first two steps make the shuffle key, and the rest prune a bucket's candidat
 Hamming check.
 """
 
-import uuid
 from itertools import repeat
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starsift.llm.components import connected_components, merge_sets
-from starsift.llm.tables import id_and_text, materialize_measured, parts_for
+from starsift.llm.tables import id_and_text, materialize_measured, parts_for, unused_name
 from starsift.llm.texts import AT_WHITE_SPACE, Words, ranges, text_function
 from starsift.operators.joins import Lookup, skew_join
 from starsift.operators.lineage import materialize
@@ -74,7 +73,7 @@ def drop_near_duplicates(
     The smallest `doc_id` stays, and null ids come last. Between equal ids a hash of the text decides,
     and between rows equal in both, any one stays.
     """
-    name, place = (f"{purpose}_{uuid.uuid4().hex}" for purpose in ("identity", "place"))
+    name, place = unused_name(docs, "identity"), unused_name(docs, "place")
     leaders = (
         _grouped(docs, shingle_words, max_distance, tile_rows)
         .filter(F.col("identity") == F.col("leader"))

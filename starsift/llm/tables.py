@@ -17,6 +17,14 @@ def id_and_text(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The name, lengthened until no column has it in any letter case."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Write the rows to the shared folder, and compute some aggregates of them on the way."""
     observation = Observation()
