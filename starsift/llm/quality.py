@@ -2,8 +2,8 @@
 
 One weight vector over hashed text features gives each document a latent score `s`, and ordered
 thresholds turn it into grades: `P(grade > k) = sigmoid(s - thresholds[k])`. This is the
-cumulative-logit model of McCullagh (1980). The features are which words occur, the shares of word
-shapes such as `Aa` and `a!`, and how much the text repeats itself.
+cumulative-logit model of McCullagh (1980). The features are the shares of words, of their stems
+and of word shapes such as `Aa` and `a!`, and how much the text repeats itself.
 """
 
 from dataclasses import dataclass
@@ -29,12 +29,13 @@ from starsift.llm.texts import (
     unpack,
 )
 
-# Words and shapes each have this many hashed weights. Two more weigh repetition.
+# Words, stems and shapes each have this many hashed weights. Two more weigh repetition.
 HASH_BITS = 18
-N_FEATURES = (2 << HASH_BITS) + 2
+N_FEATURES = (3 << HASH_BITS) + 2
 
-# Shares lie between 0 and 1. At this scale one of them can outweigh a handful of words.
-_SHARE_SCALE = 8.0
+# A feature's value is the root of its share of the text. Scaled so, one word in 256 counts as 1.
+_SCALE = 16.0
+_STEM_BYTES = 4
 _STEPS, _EXAMPLES_PER_STEP, _LEARNING_RATE = 600, 512, 0.2
 
 
@@ -72,7 +73,7 @@ def fit_quality_model(
     n_grades: int,
     max_examples: int = 20_000,
     max_training_bytes: int = 32 << 20,
-    sparsity: float = 0.05,
+    sparsity: float = 0.02,
 ) -> QualityModel:
     """Learn from `ratings`, which give a `doc_id` a `grade` from 0 to `n_grades - 1`.
 
@@ -138,20 +139,22 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts' features as a sparse matrix: each entry's text, feature and value."""
     words, shapes = Words.of(texts, AT_PUNCTUATION), _word_shapes(texts)
     owners, hashes = words.owners(), words.hashes()
-    word_rows, word_features, _ = _tally_by_text(owners, hashes, HASH_BITS)
-    shape_rows, shape_features, uses = _tally_by_text(shapes.owners(), shapes.hashes(), HASH_BITS)
-    rows = [word_rows, shape_rows]
-    features = [word_features, shape_features + (1 << HASH_BITS)]
-    values = [np.ones(len(word_rows)), _SHARE_SCALE * uses / shapes.counts[shape_rows]]
+    rows, features, values = [], [], []
+    kinds = [(words, hashes), (words, words.hashes(_STEM_BYTES)), (shapes, shapes.hashes())]
+    for kind, (units, unit_hashes) in enumerate(kinds):
+        row, feature, uses = _tally_by_text(units.owners(), unit_hashes, HASH_BITS)
+        rows.append(row)
+        features.append(feature + (kind << HASH_BITS))
+        values.append(_SCALE * np.sqrt(uses / units.counts[row]))
 
     pairs, inside = dict(run_hashes(hashes, 2))[2], owners[1:] == owners[:-1]
     pair_rows, _, uses = _tally_by_text(owners[1:][inside], pairs[inside], 32)
     repeated_pairs = np.bincount(pair_rows, uses - 1, len(texts))
     stutters = np.bincount(owners[1:], inside & (hashes[1:] == hashes[:-1]), len(texts))
-    for feature, amounts in enumerate((repeated_pairs, stutters), 2 << HASH_BITS):
+    for feature, amounts in enumerate((repeated_pairs, stutters), 3 << HASH_BITS):
         rows.append(np.arange(len(texts)))
         features.append(np.full(len(texts), feature))
-        values.append(_SHARE_SCALE * amounts / words.counts.clip(1))
+        values.append(_SCALE * amounts / words.counts.clip(1))
     return np.concatenate(rows), np.concatenate(features), np.concatenate(values)
 
 

@@ -74,8 +74,8 @@ class Words:
         lengths = self.offsets[firsts + n_words] - starts
         return pack(self.data[ranges(starts, lengths)], offsets_of(lengths))
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, summed over its chunks of eight bytes."""
+    def hashes(self, first_bytes: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each word, or of its `first_bytes`, summed over chunks of eight."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_from = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
 
@@ -83,7 +83,7 @@ class Words:
             surplus_bits = (64 - 8 * np.minimum(bytes_left, 8)).view(np.uint64)
             return mix((eight_from[starts] << surplus_bits) + bytes_left.view(np.uint64) * _ODD)
 
-        starts, lengths = self.offsets[:-1], np.diff(self.offsets) - 1
+        starts, lengths = self.offsets[:-1], (np.diff(self.offsets) - 1).clip(1, first_bytes)
         hashes = chunk_hashes(starts, lengths)
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
