@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starsift.llm.decontamination import find_contamination
 from starsift.llm.language_id import fit_language_identifier, identify_languages
 from starsift.llm.language_model import score_documents
+from starsift.llm.neighbours import build_graph, search
 from starsift.llm.packing import pack_documents
 from starsift.llm.quality import QualityModel, fit_quality_model, grade_documents
 from starsift.llm.simhash import near_duplicate_groups
@@ -89,6 +90,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the ten nearest to each whose id is a multiple of 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return search(build_graph(embeddings), embeddings.filter(F.col("vec_id") % 100 == 0), k=10)
+
+
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn grades from the labelled documents, and say of each document whether to keep it."""
     docs = read_table(spark, data_dir, "documents")
