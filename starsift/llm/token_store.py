@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from starsift import files
 from starsift.llm import perfect_hash
 from starsift.llm.tables import id_and_text, parts_for
-from starsift.llm.texts import offsets_of, pack, unpack
-from starsift.llm.tokens import TextEncoder
+from starsift.llm.texts import offsets_of, pack, slices, unpack
+from starsift.llm.tokens import SHARING_BYTES, TextEncoder
 from starsift.operators.lineage import save_table
 
 HEADER = np.dtype("<u8")
@@ -172,18 +172,16 @@ def write_token_store(
 
 def _write_shards(docs: DataFrame, encoder: TextEncoder, path: str, n_shards: int) -> DataFrame:
     """The documents' places. A shard's order is total, so every attempt writes the same bytes."""
-    dtype = encoder.dtype
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, written = TaskContext.get().partitionId(), 0
-        if (first := next(batches, None)) is None:
-            return
+        parts = (rows[part] for rows in batches for part in slices(rows["text"], SHARING_BYTES))
+        number, written, encode = TaskContext.get().partitionId(), 0, encoder.for_task()
         with _writing(_shard_path(path, number)) as shard:
-            for batch in chain([first], batches):
-                ids, bounds = unpack(batch["ids"], dtype)
+            for rows in parts:
+                ids, bounds = unpack(encode(rows["text"]), encoder.dtype)
                 shard.write(pa.py_buffer(ids))
-                place = [np.full(len(batch), number), written + bounds[:-1], np.diff(bounds)]
-                yield pa.record_batch([batch["doc_id"], *place], ["doc_id", *_PLACE_FIELDS])
+                place = [np.full(len(rows), number), written + bounds[:-1], np.diff(bounds)]
+                yield pa.record_batch([rows["doc_id"], *place], ["doc_id", *_PLACE_FIELDS])
                 written += len(ids)
 
     order = [F.asc_nulls_last("doc_id"), "text_hash"]
@@ -192,7 +190,7 @@ def _write_shards(docs: DataFrame, encoder: TextEncoder, path: str, n_shards: in
         docs.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
         .repartitionByRange(n_shards, *order, "origin")
         .sortWithinPartitions(*order)
-        .select("doc_id", encoder.ids("text").alias("ids"))
+        .select("doc_id", F.make_valid_utf8("text").alias("text"))
         .mapInArrow(write, _PLACES)
     )
 

@@ -1,7 +1,7 @@
 """Turning texts into token ids with a file of the `tokenizers` library."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from starsift.llm.texts import SPACE, offsets_of, pack, slices, text_function, unpack
 
 # Each distinct word in this much text is encoded only once.
-_SHARING_BYTES = 32 << 20
+SHARING_BYTES = 32 << 20
 # The library keeps a record of about a hundred bytes per token, so it gets little text at a time.
 _CALL_BYTES = 16 << 10
 
@@ -29,7 +29,7 @@ class TextEncoder:
     """A tokenizer that has been sent to the executors, and the id that ends every document."""
 
     definition: Broadcast
-    dtype: np.dtype
+    n_ids: int
     end_id: int
 
     @classmethod
@@ -37,16 +37,23 @@ class TextEncoder:
         """Load a tokenizer's JSON file, which only the submitting machine needs to have."""
         definition = Path(path).read_text("utf-8")
         greatest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        dtype = np.dtype("<u2" if greatest < 1 << 16 else "<u4")
-        return cls(spark.sparkContext.broadcast(definition), dtype, end_id)
+        return cls(spark.sparkContext.broadcast(definition), greatest + 1, end_id)
+
+    @property
+    def dtype(self) -> np.dtype:
+        """The narrowest little-endian type that holds every id."""
+        return np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
 
     def ids(self, text: Column | str) -> Column:
         """The whole text's ids and the end id, packed as `dtype`. A null text counts as empty.
 
         The ids are those of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated.
         """
-        encode = text_function(lambda: _TaskEncoder(self).encode, "binary", _SHARING_BYTES)
-        return encode(F.make_valid_utf8(text))
+        return text_function(self.for_task, "binary", SHARING_BYTES)(F.make_valid_utf8(text))
+
+    def for_task(self) -> Callable[[pa.Array], pa.Array]:
+        """The same as `ids`, for a task that has valid UTF-8 texts in Python already."""
+        return _TaskEncoder(self).encode
 
 
 class _TaskEncoder:
@@ -57,10 +64,9 @@ class _TaskEncoder:
         self.tokenizer.no_padding()
         self.byte_level = _is_plain_byte_level(self.tokenizer)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        vocabulary = self.tokenizer.get_vocab()
         # A byte-level token is spelled with one character per byte.
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        spellings = map(self.tokenizer.id_to_token, range(encoder.n_ids))
+        self.token_bytes = np.array([len(spelling or "") for spelling in spellings], np.int32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self.byte_level:
