@@ -53,4 +53,5 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows to a new Parquet folder and return them as read from there."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    saved = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return saved.select(*rows.columns) if partition_by else saved
