@@ -100,6 +100,7 @@ class LanguageIdentifier:
 
         means = totals / n_words[:, None]
         shares = 1 / (10 ** (means - means.max(axis=1, keepdims=True))).sum(axis=1)
+        shares *= 1 - np.bincount(owners[unseen[waiting]], minlength=len(texts)) / n_words
         lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         decided = lettered.to_numpy(zero_copy_only=False) & bool(self.languages)
         names = pa.array([*self.languages, UNDETERMINED])
@@ -144,9 +145,10 @@ def fit_language_identifier(
 def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
     """One row per document, from its whole text: `doc_id`, `lang_pred`, `score`, `known_share`.
 
-    `score`, from 0 to 1, is the language's share of all languages' per-word likelihoods. Ties go to
-    the first language in sort order. A text that is null or has no letter is `und` with score 0, as
-    is every text if no language was learned. Repeated rows each get their result.
+    `score`, from 0 to 1, is the language's share of all languages' per-word likelihoods, times the
+    share of words with any known letter; so a text in an unknown script scores 0. Ties go to the
+    first language in sort order. A text that is null or has no letter is `und` with score 0, as is
+    every text if no language was learned. Repeated rows each get their result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = "lang_pred string, score double, known_share double"

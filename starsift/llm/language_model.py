@@ -123,6 +123,7 @@ def score_documents(
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(count + 1)).alias("rare_shares"))
     )
     n_tokens, log_shares = F.col("n_tokens"), F.col("log_shares") + F.zeroifnull("rare_shares")
+    n_unknown = F.col("n_rare") - F.zeroifnull("rare_known") + int(seen["ends"] == 0)
     all_shares = seen["tokens"] + seen["distinct"] + 1
     return (
         encoded.withColumn("symbols", _log10_per_share(docs, network, vocabulary)("symbols"))
@@ -131,7 +132,7 @@ def score_documents(
         .select(
             "doc_id",
             n_tokens,
-            (n_tokens - F.col("n_rare") + F.zeroifnull("rare_known")).alias("n_known"),
+            (n_tokens - n_unknown).alias("n_known"),
             F.lit(seen["tokens"]).cast("long").alias("train_tokens"),
             (log_shares - n_tokens * float(np.log10(all_shares))).alias("base_score"),
             (log_shares + F.col("per_share")).alias("score"),
