@@ -35,10 +35,14 @@ def read_sql(name: str) -> str:
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")
 
 
-def corpus_encoder(spark: SparkSession, tokenizer_dir: str | None = None) -> TextEncoder:
-    """The byte-level tokenizer in the folder, by default `$TOKENIZER_DIR`, with 0 as the end id."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return TextEncoder.from_file(spark, f"{folder}/byte_bpe_50k.json", end_id=0)
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a tokenizer in the folder, by default `$TOKENIZER_DIR`."""
+    return f"{folder or os.environ['TOKENIZER_DIR']}/{name}"
+
+
+def corpus_encoder(spark: SparkSession, folder: str | None = None) -> TextEncoder:
+    """The byte-level tokenizer, with 0 as the end id."""
+    return TextEncoder.from_file(spark, tokenizer_file("byte_bpe_50k.json", folder), end_id=0)
 
 
 def corpus_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
