@@ -1,14 +1,13 @@
 """Grouping typos and stretched spellings under the word that was meant."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.text import distinct_words
 from starsift.operators.joins import skew_join
 from starsift.operators.lineage import checkpoint
 
-# Patterns longer than this are shuffled as digests, since a word has two for every letter.
-_LONG_PATTERN = 64
+_PATTERN = ["head", "tail"]
 
 
 def variant_groups(reviews: DataFrame, min_length: int = 4) -> DataFrame:
@@ -34,29 +33,50 @@ def _with_parents(vocabulary: DataFrame) -> DataFrame:
 
     A word's patterns have a wildcard in place of one letter or in one gap. Two words share a
     pattern exactly if they are one edit apart, so a word's best neighbour is the best word of one
-    of its patterns.
+    of its patterns. A word has two patterns per letter, so they carry only its `standing`: a number
+    that is lower the commoner the word is, and then the earlier it sorts.
     """
-    word, slot = F.col("word"), F.col("slot")
-    kept = F.shiftright(slot, 1)
-    pattern = F.concat(F.left(word, kept), F.lit("*"), F.substr(word, slot - kept + 1))
-    key = F.when(F.length(pattern) <= _LONG_PATTERN, pattern).otherwise(F.sha2(pattern, 256))
-    patterns = vocabulary.withColumn(
-        "slot", F.explode(F.sequence(F.lit(0), 2 * F.length(word)))
-    ).select("word", "review_count", key.alias("pattern"))
-
-    standing = F.struct((-F.col("review_count")).alias("rarity"), word)
+    word, count = F.col("word"), F.col("review_count")
+    in_order = vocabulary.orderBy(count.desc(), word)
+    ranked = checkpoint(in_order.withColumn("standing", F.monotonically_increasing_id()))
+    patterns = checkpoint(_patterns(ranked))
     shared = (
-        patterns.groupBy("pattern")
-        .agg(F.min(standing).alias("best"), F.count("*").alias("words"))
+        patterns.groupBy(*_PATTERN)
+        .agg(F.min("standing").alias("best"), F.count("*").alias("words"))
         .filter(F.col("words") > 1)
     )
-    parents = (
-        patterns.join(shared, "pattern")
-        .filter(-F.col("best.rarity") > F.col("review_count"))
-        .groupBy("word")
-        .agg(F.min("best")["word"].alias("parent_word"))
+    bests = patterns.join(shared, _PATTERN).groupBy("standing").agg(F.min("best").alias("best"))
+    named = ranked.select(F.col("standing").alias("best"), F.struct(word, count).alias("parent"))
+    parent_word = F.when(F.col("parent.review_count") > count, F.col("parent.word"))
+    with_best = ranked.join(skew_join(bests, named, ["best"]), "standing", "left")
+    return with_best.select(word, count, parent_word.alias("parent_word"))
+
+
+def _patterns(ranked: DataFrame) -> DataFrame:
+    """Each word's patterns, as 64-bit digests of the letters before and after the wildcard.
+
+    A letter's hash takes in its distance from that end of the word, and a digest is the running
+    exclusive or of such hashes. So a word costs time and space in proportion to its length.
+    """
+    letter, place, from_end = F.col("letter"), F.col("place"), F.col("from_end")
+    in_word = Window.partitionBy("standing").orderBy(place)
+    before = in_word.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    head = F.zeroifnull(F.bit_xor(F.xxhash64(letter, place)).over(before))
+    passed = F.zeroifnull(F.bit_xor(from_end).over(before))
+    tail = F.bit_xor(from_end).over(whole).bitwiseXOR(passed)
+    # The wildcard stands before the letter or in its place. A blank one marks the last gap.
+    tails = F.array("tail", F.when(letter != "", F.col("tail").bitwiseXOR(from_end)))
+    letters = F.posexplode(F.array_append(F.split("word", ""), "")).alias("place", "letter")
+    return (
+        ranked.withColumn("length", F.length("word"))
+        .repartition("standing")
+        .select("standing", "length", letters)
+        .withColumn("from_end", F.xxhash64(letter, F.col("length") - place))
+        .withColumns({"head": head, "tail": tail})
+        .withColumn("tail", F.explode(F.array_compact(tails)))
+        .select("standing", *_PATTERN)
     )
-    return vocabulary.join(parents, "word", "left")
 
 
 def _follow_parents(vocabulary: DataFrame) -> DataFrame:

@@ -9,24 +9,26 @@ join's partitioning; joining on the key columns packed into one struct sees to b
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from starsift.operators.lineage import checkpoint
+from starsift.operators.lineage import checkpoint, measure_while
 
 BROADCAST_LIMIT_SETTING = "spark.starsift.broadcastMaxBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 
 class Lookup:
-    """A derived table that is computed and measured once, to be joined with far larger ones."""
+    """A derived table that is computed and measured once, to be joined with far larger ones.
 
-    def __init__(self, table: DataFrame):
-        measured = Observation()
-        row_bytes = F.expr(_bytes_of(table.schema, ""))
-        self.table = checkpoint(table.observe(measured, F.sum(row_bytes).alias("size")))
-        self.size: int = measured.get["size"] or 0
+    Its `size` in bytes, and any further aggregates in `measured`, are taken while it is written.
+    """
+
+    def __init__(self, table: DataFrame, **measures: Column):
+        size = F.expr(f"sum({_bytes_of(table.schema, '')})")
+        self.table, self.measured = measure_while(checkpoint, table, size=size, **measures)
+        self.size: int = self.measured["size"] or 0
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner or left join of the rows with the table. Any key may be hot among the rows."""

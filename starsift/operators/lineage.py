@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starsift import files
 
@@ -12,13 +12,16 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave that unset."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may leave that unset. It gets a folder that is removed when Spark exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.split("[")[0] != "local":
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="starsift-")
+        folder = files.session_folder(spark, f"file:{tempfile.gettempdir()}")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -55,3 +58,12 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     rows.write.partitionBy(*partition_by).parquet(path)
     saved = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return saved.select(*rows.columns) if partition_by else saved
+
+
+def measure_while(
+    save: Callable[[DataFrame], DataFrame], rows: DataFrame, /, **measures: Column
+) -> tuple[DataFrame, dict]:
+    """Save the rows, as by `checkpoint`, and compute some aggregates of them in the same job."""
+    observation = Observation()
+    saved = save(rows.observe(observation, *[of.alias(name) for name, of in measures.items()]))
+    return saved, observation.get

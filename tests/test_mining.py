@@ -54,6 +54,14 @@ def test_spelling_groups_equal_a_comparison_of_all_pairs(spark):
     assert_same_rows(variant_groups(reviews).collect(), expected)
 
 
+def test_a_very_long_word_is_compared_whole(spark):
+    word = random_word(random.Random(3), "abc", 20_000, 20_000)
+    texts = [word, word, word[:-1] + "x", word[:-2] + "yy"]
+    groups = variant_groups(reviews_of(spark, *[review(content_original=text) for text in texts]))
+    parents = dict(rows_of(groups, "word", "parent_word"))
+    assert parents == {word: None, texts[2]: word, texts[3]: None}
+
+
 def glossary_by_brute_force(translations):
     sentences = [
         (set(words_of(source)), set(words_of(english.replace("EN:", ""))))
