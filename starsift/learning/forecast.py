@@ -1,7 +1,8 @@
 """A forecast of each app's daily number of complaints, for planning model spend and support work.
 
 A day's count is modelled as the app's own level times a pattern of growth and weekdays that all
-apps share. Small apps have too few reviews to show either pattern themselves.
+apps share. Small apps have too few reviews to show either pattern themselves. Every day of history
+counts: less as it ages, and less the further it lies from the fit, since surges and outages pass.
 """
 
 from datetime import date
@@ -12,21 +13,21 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import is_low_score
 from starsift.operators.lineage import checkpoint
+from starsift.operators.series import fill_calendar_gaps
 from starsift.reports.tallies import dated
 
-# The days of history behind the shared pattern, and the most it may grow or shrink per day.
-PATTERN_DAYS = 182
-MAX_DAILY_GROWTH = 0.02
+# The age at which a day counts half, for the shared pattern and for an app's level.
+PATTERN_HALF_LIFE_DAYS = 91
+LEVEL_HALF_LIFE_DAYS = 14
 
-# Days that miss the shared pattern by no more than this share all weigh the same in its fit.
+# How far all apps' daily total usually lies from the pattern, and how large its daily growth and a
+# weekday's lead are expected to be, all as logarithms. A short history is drawn towards no pattern.
 USUAL_MISS = 0.1
+USUAL_GROWTH = 0.002
+USUAL_LEAD = 0.1
 
-# The days of history behind an app's level, and the age at which a day counts half.
-LEVEL_DAYS = 56
-HALF_LIFE_DAYS = 21
-
-# Surges pass, so no day counts for more than this quantile of the app's days, plus counting noise.
-SURGE_QUANTILE = 0.9
+# How often each fit is repeated with less weight on the days that it missed.
+REFITS = 3
 
 
 def forecast_complaints(reviews: DataFrame, first_day: date, horizon_days: int = 14) -> DataFrame:
@@ -35,83 +36,85 @@ def forecast_complaints(reviews: DataFrame, first_day: date, horizon_days: int =
     For comparison each row has the day's actual count so far, and the naive forecast: the count on
     the same weekday of the last week before `first_day`.
     """
-    day, count = F.col("day"), F.col("count")
-    daily = (
-        dated(reviews)
-        .filter(is_low_score(F.col("score")))
-        .groupBy("app_id", F.datediff(F.to_date("reviewed_at"), F.lit(first_day)).alias("day"))
-        .count()
-    )
-    in_view = F.when(day.between(-PATTERN_DAYS, horizon_days - 1), F.struct(day, count))
-    apps = checkpoint(
-        daily.groupBy("app_id")
-        .agg(
-            F.min(day).alias("first_seen"),
-            F.map_from_entries(F.collect_list(in_view)).alias("counts"),
-        )
-        .filter(F.col("first_seen") < 0)
+    day, bucket = F.col("day"), F.col("bucket")
+    complaints = dated(reviews).filter(is_low_score(F.col("score")))
+    daily = checkpoint(complaints.groupBy("app_id", F.col("review_date").alias("bucket")).count())
+    past = daily.filter(bucket < first_day)
+    eves = past.select("app_id", F.date_sub(F.lit(first_day), 1), F.lit(0))
+    past = past.union(eves).groupBy("app_id", "bucket").agg(F.sum("count").alias("count"))
+    days_on = F.datediff(bucket, F.lit(first_day))
+    history = fill_calendar_gaps(past, ["app_id"], "day").withColumn("day", days_on)
+
+    def count_on(wanted: Column) -> Column:
+        return F.zeroifnull(F.try_element_at("counts", wanted))
+
+    compared = (
+        daily.filter(days_on.between(-7, horizon_days - 1))
+        .groupBy("app_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct(days_on, "count"))).alias("counts"))
     )
-    pattern = _shared_pattern(apps)
+    pattern = _shared_pattern(history)
     return (
-        apps.join(_levels(apps, pattern), "app_id")
+        _levels(history, pattern)
+        .join(compared, "app_id", "left")
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
         .select(
             "app_id",
             F.date_add(F.lit(first_day), day).alias("forecast_date"),
             (F.col("level") * pattern).alias("forecast_count"),
-            _count_on(day).alias("actual_count"),
-            _count_on(F.pmod(day, F.lit(7)) - 7).alias("naive_count"),
+            count_on(day).alias("actual_count"),
+            count_on(F.pmod(day, F.lit(7)) - 7).alias("naive_count"),
         )
     )
 
 
-def _count_on(day: Column) -> Column:
-    return F.coalesce(F.try_element_at("counts", day), F.lit(0))
-
-
-def _shared_pattern(apps: DataFrame) -> Column:
-    """The relative volume on `day`, fitted to the logarithms of all apps' daily totals."""
-    day = F.col("day")
-    history = apps.select(F.explode("counts").alias("day", "count")).filter(day < 0)
-    totals = dict(history.groupBy(day).sum("count").collect())
-    days = np.arange(min(totals, default=0), 0)
-    if len(days) < 14:
-        return F.lit(1.0)
-    factors = np.column_stack([days, np.eye(7)[days % 7]])
-    observed = np.log1p([totals.get(number, 0) for number in days])
-    fit = _robust_fit(factors, observed)
-    growth = float(np.clip(fit[0], -MAX_DAILY_GROWTH, MAX_DAILY_GROWTH))
-    weekdays = _pool_weekdays(fit[1:], observed - factors @ fit).tolist()
-    return F.exp(day * growth + F.lit(weekdays)[F.pmod(day, F.lit(7))])
-
-
-def _pool_weekdays(effects: np.ndarray, misses: np.ndarray) -> np.ndarray:
-    """Each weekday's lead over the typical one, faded out where noise could explain it."""
-    leads = effects - np.median(effects)
-    # About two standard errors of a weekday's mean, judged from the median miss.
-    noise = max(3 * np.median(np.abs(misses)) / np.sqrt(len(misses) / 7), 1e-9)
-    return leads**3 / (leads**2 + noise**2)
-
-
-def _robust_fit(factors: np.ndarray, observed: np.ndarray) -> np.ndarray:
-    """Least absolute deviations by reweighting, so that a surge or an outage barely counts."""
-    scale = np.ones(len(observed))
-    for _ in range(20):
-        fit = np.linalg.lstsq(factors * scale[:, None], observed * scale)[0]
-        scale = np.maximum(np.abs(observed - factors @ fit), USUAL_MISS) ** -0.5
-    return fit
-
-
-def _levels(apps: DataFrame, pattern: Column) -> DataFrame:
-    """Each app's recent volume relative to the pattern, with surges cut back."""
-    day = F.col("day")
-    recent_days = F.sequence(F.greatest("first_seen", F.lit(-LEVEL_DAYS)), F.lit(-1))
-    busy_level = F.percentile(_count_on(day) / pattern, SURGE_QUANTILE)
-    busy = busy_level.over(Window.partitionBy("app_id")) * pattern
-    weight = F.pow(2, day / HALF_LIFE_DAYS)
-    return (
-        apps.withColumn("day", F.explode(recent_days))
-        .withColumn("calm", F.least(_count_on(day), busy + F.sqrt(busy + 1)))
-        .groupBy("app_id")
-        .agg((F.sum(F.col("calm") * weight) / F.sum(pattern * weight)).alias("level"))
+def _shared_pattern(history: DataFrame) -> Column:
+    """The relative volume on `day`, by ridge regression on the logarithms of the daily totals.
+
+    A total is taken relative to the usual volume of the apps that had begun by then, so newly
+    tracked apps don't pass for growth. The coefficients are a constant, the growth, and seven
+    leads.
+    """
+    day, volume, usual = F.col("day").cast("double"), F.col("volume"), F.col("usual")
+    totals = checkpoint(
+        history.withColumn("usual", F.avg("count").over(Window.partitionBy("app_id")))
+        .groupBy("day")
+        .agg(F.sum("count").alias("count"), F.sum(usual).alias("usual"))
+        .withColumn("volume", F.log1p("count") - F.log1p(usual))
     )
+    weekday = F.pmod("day", F.lit(7))
+    # Days with few reviews also count less, as chance alone moves their totals.
+    recency = F.pow(2, day / PATTERN_HALF_LIFE_DAYS) * usual / (usual + USUAL_MISS**-2)
+    restraint = np.diag((USUAL_MISS / np.array([1e3, USUAL_GROWTH, *[USUAL_LEAD] * 7])) ** 2)
+    weight = recency
+    for _ in range(1 + REFITS):
+        sums = [F.sum(weight * term) for term in (1, day, day * day, volume, day * volume)]
+        products, moments = restraint.copy(), np.zeros(9)
+        for number, one, days, squares, *volumes in totals.groupBy(weekday).agg(*sums).collect():
+            uses = np.array([np.eye(9)[0] + np.eye(9)[2 + number], np.eye(9)[1]])
+            products += uses.T @ [[one, days], [days, squares]] @ uses
+            moments += uses.T @ volumes
+        constant, growth, *leads = np.linalg.solve(products, moments).tolist()
+        relative = day * growth + F.lit(leads)[weekday]
+        weight = recency * _trust(volume - constant - relative, USUAL_MISS)
+    return F.exp(relative)
+
+
+def _levels(history: DataFrame, pattern: Column) -> DataFrame:
+    """Each app's volume relative to the pattern."""
+    count, expected = F.col("count"), F.col("level") * F.col("pattern")
+    recency = F.pow(2, F.col("day") / LEVEL_HALF_LIFE_DAYS)
+    # After some decades the weight is zero in double precision, and the pattern may overflow.
+    days = history.withColumn("pattern", F.when(recency > 0, pattern)).withColumn("weight", recency)
+    seen, due = (F.sum(F.col("weight") * amount) for amount in (count, F.col("pattern")))
+    app = Window.partitionBy("app_id")
+    for _ in range(REFITS):
+        days = days.withColumn("level", F.try_divide(seen.over(app), due.over(app)))
+        usual_miss = expected + 2 * F.sqrt(expected + 1)
+        days = days.withColumn("weight", recency * _trust(count - expected, usual_miss))
+    return days.groupBy("app_id").agg(F.try_divide(seen, due).alias("level"))
+
+
+def _trust(miss: Column, usual_miss: Column | float) -> Column:
+    """Near 1 for a usual miss. Beyond that it falls so that no day pulls harder than such a one."""
+    return 1 / F.hypot(F.lit(1), miss / usual_miss)

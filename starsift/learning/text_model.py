@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import word_runs, words
 
-# Terms are hashed into this many features per example, up to a fixed size. With far more features
-# than terms, smoothing would drown the counts of a small training set.
-FEATURES_PER_EXAMPLE = 16
-MAX_FEATURES = 2**18
-SMOOTHING = 0.2
+# Terms are hashed into this many features. The smoothing of them all together weighs about as much
+# as a few hundred reviews, so it doesn't drown the counts of a small training set.
+FEATURES = 2**18
+SMOOTHING = 0.02
 
 
 def train_text_model(examples: DataFrame, classes: int, path: str) -> None:
@@ -25,9 +24,8 @@ def train_text_model(examples: DataFrame, classes: int, path: str) -> None:
     prior = examples.sparkSession.range(classes, numPartitions=1).select(
         F.array().cast("array<string>").alias("terms"), F.col("id").alias("label")
     )
-    features = min(MAX_FEATURES, FEATURES_PER_EXAMPLE * (examples.count() + classes))
     stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True),
         NaiveBayes(smoothing=SMOOTHING),
     ]
     training = _with_terms(examples).select("terms", "label").unionByName(prior)

@@ -3,8 +3,8 @@
 from typing import NamedTuple
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,15 +14,11 @@ from starsift.functions.text import has_word, words
 from starsift.operators.lineage import materialize, save_table
 from starsift.vocabulary import TOPICS
 
-# Themes are made of this many of the commonest words, leaving out those in more than this share of
-# the complaints: in any language such words say nothing about the subject.
-VOCABULARY_SIZE = 2000
-MAX_WORD_SHARE = 0.1
+# Every word counts, hashed into one of this many features and weighted down the commoner it is.
+FEATURES = 2**15
 
-# Online inference takes this many steps, each on a random batch of at least about this many
-# complaints. In a large store the batches are sized to add up to one pass over it.
-STEPS = 24
-MIN_BATCH_ROWS = 2000
+# Each step of the inference is a pass over all complaints.
+STEPS = 12
 
 LEADING_WORDS = 10
 
@@ -40,17 +36,18 @@ def discover_themes(
 ) -> Themes:
     """Learn themes from the complaints' own texts, and write the three tables under `path`."""
     complaints = _complaint_words(reviews)
-    size = complaints.count()
-    vocabulary = _vocabulary(complaints, MAX_WORD_SHARE * size)
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    counted = vectorizer.transform(complaints)
-
-    share = min(1.0, max(1 / STEPS, MIN_BATCH_ROWS / max(size, 1)))
-    lda = LDA(k=theme_count, maxIter=STEPS, subsamplingRate=share, learningOffset=1, seed=seed)
-    model = lda.fit(counted.select("features").unionByName(_blank_document(reviews, vocabulary)))
-
-    rows = save_table(_theme_weights(model.transform(counted), theme_count), f"{path}/rows")
-    leading_words = _leading_words(model.describeTopics(LEADING_WORDS), vocabulary)
+    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="hashed")
+    # A document without words teaches nothing, but lets the model fit without complaints.
+    blank = reviews.sparkSession.range(1, numPartitions=1).select(words(F.lit("")).alias("words"))
+    documents = hashing.transform(complaints.select("words").union(blank))
+    weighting = IDF(inputCol="hashed", outputCol="features").fit(documents)
+    lda = LDA(k=theme_count, maxIter=STEPS, subsamplingRate=1.0, learningOffset=0.01, seed=seed)
+    model = lda.fit(weighting.transform(documents))
+
+    inferred = model.transform(weighting.transform(hashing.transform(complaints)))
+    rows = save_table(_theme_weights(inferred, theme_count), f"{path}/rows")
+    names = _feature_names(complaints, hashing)
+    leading_words = _leading_words(model.describeTopics(LEADING_WORDS), names)
     return Themes(
         rows,
         save_table(leading_words, f"{path}/leading_words"),
@@ -71,7 +68,7 @@ def _complaint_words(reviews: DataFrame) -> DataFrame:
 
 def _theme_weights(inferred: DataFrame, theme_count: int) -> DataFrame:
     weights, mixture = F.col("theme_weights"), vector_to_array(F.col("topicDistribution"))
-    # A complaint with none of the vocabulary's words leans to no theme.
+    # A complaint whose words occur in all others too leans to no theme.
     even = F.array_repeat(F.lit(1 / theme_count), theme_count)
     return (
         inferred.withColumn("theme_weights", mixture)
@@ -81,36 +78,27 @@ def _theme_weights(inferred: DataFrame, theme_count: int) -> DataFrame:
     )
 
 
-def _vocabulary(complaints: DataFrame, max_reviews: float) -> list[str]:
-    """The theme words. The first is blank and never occurs, so that there always is one."""
-    commonest = (
-        complaints.select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .count()
-        .filter(F.col("count") <= max_reviews)
-        .orderBy(F.desc("count"), "word")
-        .take(VOCABULARY_SIZE)
+def _feature_names(complaints: DataFrame, hashing: HashingTF) -> DataFrame:
+    """The commonest `word` of each `feature`."""
+    counted = complaints.select(F.explode("words").alias("word")).groupBy("word").count()
+    return (
+        hashing.transform(counted.withColumn("words", F.array("word")))
+        .groupBy(F.unwrap_udt("hashed")["indices"][0].alias("feature"))
+        .agg(F.max(F.struct("count", "word"))["word"].alias("word"))
     )
-    return ["", *[row.word for row in commonest]]
-
-
-def _blank_document(reviews: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """A document without words. It teaches nothing, but lets the model fit without complaints."""
-    zeros = array_to_vector(F.array_repeat(F.lit(0.0), len(vocabulary)))
-    return reviews.sparkSession.range(1, numPartitions=1).select(zeros.alias("features"))
 
 
-def _leading_words(described: DataFrame, vocabulary: list[str]) -> DataFrame:
+def _leading_words(described: DataFrame, names: DataFrame) -> DataFrame:
     terms = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("place", "term")
     return (
         described.select("topic", terms)
+        .join(names, F.col("term.termIndices") == F.col("feature"))
         .select(
             (F.col("topic") + 1).alias("theme_no"),
             (F.col("place") + 1).alias("row_no"),
-            F.split(F.lit(" ".join(vocabulary)), " ")[F.col("term.termIndices")].alias("word"),
+            "word",
             F.col("term.termWeights").alias("weight"),
         )
-        .filter(F.col("word") != "")
     )
 
 

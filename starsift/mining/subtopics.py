@@ -7,50 +7,51 @@ from starsift.functions.labels import is_known_topic
 from starsift.functions.numbers import percent
 from starsift.functions.text import phrase, word_runs, words
 from starsift.operators.joins import Lookup
-from starsift.operators.lineage import materialize
+from starsift.operators.lineage import materialize, measure_while
 from starsift.vocabulary import CATCH_ALL_TOPIC
 
 # A word can anchor a theme if its share of the leftover complaints is this many times its share of
 # those with a named topic.
 MIN_LIFT = 3.0
 
-# Only complaints of this many words have a say in what the themes are. Shorter ones are mostly a
-# bare verdict, which recurs without being a subject.
-MIN_TELLING_WORDS = 3
+# A complaint of this many words has half a say in what the themes are, and a longer one more.
+# Short ones are mostly a bare verdict, which recurs without being a subject.
+HALF_SAY_WORDS = 2
+MIN_MEAN_SAY = 0.6
 
-# A theme takes at least this share of the leftover complaints that have a say, and this many.
-MIN_THEME_SHARE = 0.01
-MIN_THEME_REVIEWS = 3
 
-
-def leftover_themes(reviews: DataFrame) -> DataFrame:
+def leftover_themes(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
     """Give each complaint under Others, or an unrecognised topic, a named theme if it has one.
 
     A theme is anchored by a word that is typical of these complaints and rare under the named
     topics. A complaint goes to the anchor that it mentions first, since people name their subject
     before their grievance; words that only ever follow another anchor so win no theme of their own.
     A theme is named after the word pair around its anchor that most of its complaints use, if there
-    is one. Complaints without a theme get nulls.
+    is one. An anchor must come first in `min_reviews` complaints that have, on average,
+    `MIN_MEAN_SAY`. Complaints without a theme get nulls.
     """
-    topic = F.col("topic")
-    complaints = materialize(
-        reviews.filter(topic.isNotNull()).select(
-            "storage_id",
-            "app_id",
-            topic.alias("stored_topic"),
-            ((topic == CATCH_ALL_TOPIC) | ~is_known_topic(topic)).alias("is_leftover"),
-            words(F.col("content_original")).alias("words"),
-        )
+    topic, leftover = F.col("topic"), F.col("is_leftover")
+    complaints = reviews.filter(topic.isNotNull()).select(
+        "storage_id",
+        "app_id",
+        topic.alias("stored_topic"),
+        ((topic == CATCH_ALL_TOPIC) | ~is_known_topic(topic)).alias("is_leftover"),
+        words(F.col("content_original")).alias("words"),
     )
-    is_telling = F.size("words") >= MIN_TELLING_WORDS
-    telling, leftovers = complaints.filter(is_telling), complaints.filter("is_leftover")
-    sizes = telling.agg(*_count_sides()).first()
-    min_reviews = max(MIN_THEME_REVIEWS, MIN_THEME_SHARE * sizes.leftover)
-    candidates = _typical_words(telling, sizes.leftover / max(sizes.named, 1), min_reviews)
-    anchors = _anchors(leftovers.filter(is_telling), candidates, min_reviews)
-
-    first_anchor = F.get(F.filter("words", lambda word: word.isin(anchors)), 0)
-    themed = leftovers.withColumn("anchor_word", first_anchor)
+    say = 1 - HALF_SAY_WORDS**2 / (HALF_SAY_WORDS**2 + F.array_size("words") ** 2)
+    complaints, seen = measure_while(
+        materialize, complaints.withColumn("say", say), count=F.count_if(leftover), **_say_by_side()
+    )
+    leftovers = complaints.filter(leftover)
+    candidates = _typical_words(complaints, seen["leftover"] / (seen["named"] or 1), min_reviews)
+    anchors = (
+        _first_mentions(leftovers, candidates)
+        .groupBy(F.col("anchor_word").alias("word"))
+        .agg(((F.count("*") >= min_reviews) & (F.avg("say") >= MIN_MEAN_SAY)).alias("is_anchor"))
+        .filter("is_anchor")
+    )
+    mentions = _first_mentions(leftovers, anchors).drop("say")
+    themed = materialize(leftovers.join(mentions, "storage_id", "left"))
     themes = Lookup(_describe(themed))
     return themes.join(themed, ["anchor_word"], "left").select(
         "storage_id",
@@ -59,38 +60,34 @@ def leftover_themes(reviews: DataFrame) -> DataFrame:
         "anchor_word",
         "theme_name",
         "theme_reviews",
-        percent(F.col("theme_reviews"), F.lit(leftovers.count())).alias("theme_share_pct"),
+        percent(F.col("theme_reviews"), F.lit(seen["count"])).alias("theme_share_pct"),
     )
 
 
-def _count_sides() -> list[Column]:
-    leftover = F.col("is_leftover")
-    return [F.count_if(leftover).alias("leftover"), F.count_if(~leftover).alias("named")]
+def _say_by_side() -> dict[str, Column]:
+    sides = {"leftover": F.col("is_leftover"), "named": ~F.col("is_leftover")}
+    return {name: F.zeroifnull(F.sum(F.when(side, F.col("say")))) for name, side in sides.items()}
 
 
-def _typical_words(complaints: DataFrame, size_ratio: float, min_reviews: float) -> DataFrame:
-    expected = F.col("named") * size_ratio
+def _typical_words(complaints: DataFrame, size_ratio: float, min_reviews: int) -> DataFrame:
+    leftover, named = _say_by_side().values()
+    is_common = F.count_if("is_leftover") >= min_reviews
     return (
-        complaints.select("is_leftover", F.explode(F.array_distinct("words")).alias("word"))
+        complaints.withColumn("word", F.explode(F.array_distinct("words")))
         .groupBy("word")
-        .agg(*_count_sides())
-        .filter(F.col("leftover") >= F.greatest(F.lit(min_reviews), MIN_LIFT * expected))
-        .select("word")
+        .agg((is_common & (leftover >= MIN_LIFT * size_ratio * named)).alias("is_typical"))
+        .filter("is_typical")
     )
 
 
-def _anchors(leftovers: DataFrame, candidates: DataFrame, min_reviews: float) -> list[str]:
-    """The candidates that enough complaints mention first: at most `1 / MIN_THEME_SHARE` words."""
-    winners = (
-        leftovers.select("storage_id", F.posexplode("words").alias("place", "word"))
-        .transform(Lookup(candidates).join, ["word"])
-        .groupBy("storage_id")
-        .agg(F.min_by("word", "place").alias("word"))
-        .groupBy("word")
-        .count()
-        .filter(F.col("count") >= min_reviews)
+def _first_mentions(leftovers: DataFrame, listed: DataFrame) -> DataFrame:
+    """For each complaint with any listed `word`, the first of them as its `anchor_word`."""
+    return (
+        leftovers.select("storage_id", "say", F.posexplode("words").alias("place", "word"))
+        .transform(Lookup(listed.select("word")).join, ["word"])
+        .groupBy("storage_id", "say")
+        .agg(F.min_by("word", "place").alias("anchor_word"))
     )
-    return [row.word for row in winners.collect()]
 
 
 def _describe(themed: DataFrame) -> DataFrame:
