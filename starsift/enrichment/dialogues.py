@@ -19,11 +19,15 @@ _VALID_TRANSLATION = re.compile(TRANSLATION_FORMAT)
 
 
 class Outcome(NamedTuple):
-    """The reply that was kept, the asks it took, and whether a repair pass followed the first."""
+    """The reply that was kept, the asks it took, and whether a repair pass followed the first.
+
+    It is `cut_short` if the asks ran out before the dialogue came to its own end.
+    """
 
     reply: str
     calls: int
     repaired: bool = False
+    cut_short: bool = False
 
 
 class Dialogue(NamedTuple):
@@ -40,12 +44,12 @@ def _one_pass(replies: Replies, fallback: str, wanted: re.Pattern | None = None)
         if reply is None:
             failures += 1
             if failures == MAX_FAILURES:
-                break
+                return Outcome(kept, calls)
         elif wanted is None or wanted.fullmatch(reply):
             return Outcome(reply, calls)
         else:
             kept = reply
-    return Outcome(kept, calls)
+    return Outcome(kept, calls, cut_short=True)
 
 
 def _label(replies: Replies) -> Outcome:
@@ -61,7 +65,7 @@ def _translate(replies: Replies) -> Outcome:
     if _VALID_TRANSLATION.fullmatch(first.reply):
         return first
     second = _repair(replies)
-    return Outcome(second.reply, first.calls + second.calls, repaired=True)
+    return second._replace(calls=first.calls + second.calls, repaired=True)
 
 
 LABELLING = Dialogue(TOPIC, _label)

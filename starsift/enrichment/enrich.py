@@ -12,7 +12,8 @@ from starsift.functions.text import is_valid_translation
 def enrich(reviews: DataFrame, model: Model, skip: Column | None = None) -> DataFrame:
     """Set `content_english` and `topic` on low-score reviews, except those that meet `skip`.
 
-    All other rows pass with nulls and never reach the model.
+    `cut_short` marks those on which the model's limit on asks was reached. All other rows pass with
+    nulls and never reach the model.
     """
     is_complaint = is_low_score(F.col("score"))
     wanted = is_complaint if skip is None else is_complaint & ~skip
@@ -20,12 +21,13 @@ def enrich(reviews: DataFrame, model: Model, skip: Column | None = None) -> Data
         ask_model(reviews, model, [TRANSLATION, LABELLING], only=wanted)
         .withColumn("content_english", _outcome(TRANSLATION)["reply"])
         .withColumn("topic", normalize_topic(_outcome(LABELLING)["reply"]))
+        .withColumn("cut_short", _cut_short(TRANSLATION, LABELLING))
         .drop("outcomes")
     )
 
 
 def translate(reviews: DataFrame, model: Model) -> DataFrame:
-    """Set `content_english`, and say in `calls`, `repaired` and `is_valid` how that went."""
+    """Set `content_english`, and how that went: `calls`, `repaired`, `cut_short`, `is_valid`."""
     return _translated(reviews, model, TRANSLATION)
 
 
@@ -52,6 +54,7 @@ def _translated(reviews: DataFrame, model: Model, dialogue: Dialogue) -> DataFra
         ask_model(reviews, model, [dialogue])
         .withColumn("content_english", _outcome(dialogue)["reply"])
         .withColumns({name: _outcome(dialogue)[name] for name in ("calls", "repaired")})
+        .withColumn("cut_short", _cut_short(dialogue))
         .withColumn("is_valid", is_valid_translation(F.col("content_english")))
         .drop("outcomes")
     )
@@ -59,3 +62,8 @@ def _translated(reviews: DataFrame, model: Model, dialogue: Dialogue) -> DataFra
 
 def _outcome(dialogue: Dialogue) -> Column:
     return F.col("outcomes")[dialogue.task]
+
+
+def _cut_short(*dialogues: Dialogue) -> Column:
+    """True if any of the dialogues ran out of asks, and otherwise null."""
+    return F.coalesce(*[F.when(_outcome(dialogue)["cut_short"], True) for dialogue in dialogues])

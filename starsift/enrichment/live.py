@@ -8,6 +8,7 @@ import time
 import urllib.request
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,10 @@ class LiveModel(Model):
 
     At most `workers * threads` calls are under way, and at most `calls_per_second` start in all.
     After a failure the next ask waits `backoff_seconds`, doubled for each failure in a row.
-    `max_asks` bounds the spend on a prompt whose replies stay malformed.
+
+    A prompt whose replies stay malformed is asked again without end, unless `max_asks` limits the
+    spend on it. Rows that reach that limit are marked `cut_short`. Jobs save their replies about
+    every `rows_per_save` rows, which is the most that a stop makes them pay for twice.
     """
 
     connect: Callable[[], Client]
@@ -34,7 +38,8 @@ class LiveModel(Model):
     threads: int = 4
     calls_per_second: float | None = None
     backoff_seconds: float = 1.0
-    max_asks: int = 20
+    max_asks: int | None = None
+    rows_per_save: int = 10_000
 
     def prepare(self, reviews: DataFrame, tasks: Sequence[str]) -> DataFrame:
         no_context = {f"context_{task}": F.lit(None).cast("string") for task in tasks}
@@ -49,7 +54,7 @@ class LiveModel(Model):
 
         def replies(prompt: str, _context: object) -> Replies:
             backoff = 0.0
-            for _ in range(self.max_asks):
+            for _ in islice(count(), self.max_asks):
                 if backoff:
                     time.sleep(backoff)
                 pacer.wait()

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from starsift.enrichment.dialogues import Dialogue, Outcome, Replies
 from starsift.enrichment.prompts import build_prompt
@@ -15,8 +16,8 @@ from starsift.sources.schemas import FLAG, INT, TEXT, schema
 # Gives the successive replies to one prompt. The second argument is the row's `context_<task>`.
 Responder = Callable[[str, object], Replies]
 
-_OUTCOME = schema(reply=TEXT, calls=INT, repaired=FLAG)
-_ARROW_OUTCOME = pa.struct({"reply": pa.string(), "calls": pa.int32(), "repaired": pa.bool_()})
+_OUTCOME = schema(reply=TEXT, calls=INT, repaired=FLAG, cut_short=FLAG)
+_ARROW_OUTCOME = to_arrow_type(_OUTCOME)
 
 
 class Model(ABC):
@@ -25,6 +26,9 @@ class Model(ABC):
     # How many dialogues each task holds at once.
     threads: int = 1
 
+    # After about how many rows a job saves its replies; None if asking again costs nothing.
+    rows_per_save: int | None = None
+
     @abstractmethod
     def prepare(self, reviews: DataFrame, tasks: Sequence[str]) -> DataFrame:
         """Arrange the reviews for asking, and add a `context_<task>` column for each task."""
@@ -54,7 +58,11 @@ def ask_model(
     ]
     converse = _conversation_udf(model.opener(), model.threads, dialogues)
     outcomes = converse(F.struct(*questions)).alias("outcomes")
-    return model.prepare(reviews, tasks).select(*reviews.columns, outcomes)
+    if only is None or model.rows_per_save is None:
+        return model.prepare(reviews, tasks).select(*reviews.columns, outcomes)
+    # A paid model has few workers, which the other rows shouldn't have to queue for.
+    asked = model.prepare(reviews.filter(only), tasks).select(*reviews.columns, outcomes)
+    return asked.unionByName(reviews.filter(~only.eqNullSafe(True)), allowMissingColumns=True)
 
 
 def _conversation_udf(

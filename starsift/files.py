@@ -29,15 +29,42 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
-def publish_folder(spark: SparkSession, finished: str, target: str) -> None:
-    """Give a finished folder its final name in one step. One never written is published empty."""
-    system, source = _locate(spark, finished)
-    _, destination = _locate(spark, target)
-    if system.exists(destination):
-        raise FileExistsError(f"{target} exists already; is another job writing to this table?")
-    system.mkdirs(source)
-    if not system.rename(source, destination):
-        raise OSError(f"Could not publish {finished} as {target}.")
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files under a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and those above it, unless they exist."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
+class OwnFolders:
+    """Publishes folders and remembers them, so that it can never remove one made by anyone else."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._published: set[str] = set()
+
+    def publish(self, finished: str, target: str) -> None:
+        """Give a finished folder its final name in one step. One never written is left empty."""
+        system, source = _locate(self._spark, finished)
+        _, destination = _locate(self._spark, target)
+        if system.exists(destination):
+            raise FileExistsError(f"{target} exists already; is another job writing to this table?")
+        system.mkdirs(source)
+        if not system.rename(source, destination):
+            raise OSError(f"Could not publish {finished} as {target}.")
+        self._published.add(target)
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder if this object published it, or the folder directly above it."""
+        if {folder, folder.rpartition("/")[0]} & self._published:
+            system, location = _locate(self._spark, folder)
+            system.delete(location, True)
+            self._published.discard(folder)
 
 
 @contextmanager

@@ -16,7 +16,7 @@ Period = str | Column
 # How far back a report reaches by default, per period.
 DEFAULT_DAYS, DEFAULT_WEEKS, DEFAULT_MONTHS = 30, 12, 6
 
-# A report also takes in this many days after its end date.
+# Unless told otherwise, a report also takes in this many days after its end date.
 END_SLACK_DAYS = 1
 
 # The refresh marker's offset from the fetch clock, and the form of its date.
@@ -26,18 +26,8 @@ REFRESH_DATE_FORMAT = "EEEE, MMMM dd yyyy"
 _WRITTEN_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def time_literal(moment: datetime) -> Column:
-    """A zone-less literal; `F.lit` would read the value in the machine's zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-
-def time_position(moment: Column, among: Sequence[datetime]) -> Column:
-    """The time's position among the given times, from 1; 0 if it isn't one of them."""
-    return F.array_position(time_list(among), moment).cast("int")
-
-
 def time_list(moments: Sequence[datetime]) -> Column:
-    """An array of zone-less literals."""
+    """An array of zone-less literals; `F.lit` would read the values in the machine's zone."""
     return F.lit([moment.isoformat() for moment in moments]).cast("array<timestamp_ntz>")
 
 
@@ -73,6 +63,11 @@ def midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")
 
 
+def month_number(day: Column) -> Column:
+    """The month of a date or a time, counted on through the years."""
+    return F.year(day) * 12 + F.month(day)
+
+
 def bucket_of(day: Column, period: Period) -> Column:
     """The last date of the day's period: itself, its week's Sunday or its month's last day."""
     return _by_period(period, day, F.next_day(day - 1, "SUN"), F.last_day(day))
@@ -81,7 +76,7 @@ def bucket_of(day: Column, period: Period) -> Column:
 def buckets_between(earlier: Column, later: Column, period: Period) -> Column:
     """How many periods one bucket lies after another."""
     days = F.datediff(later, earlier)
-    months = (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
+    months = month_number(later) - month_number(earlier)
     return _by_period(period, days, (days / 7).cast("int"), months)
 
 
@@ -103,11 +98,6 @@ def _by_period(period: Period, day: Column, week: Column, month: Column) -> Colu
     return F.when(period == "day", day).when(period == "week", week).otherwise(month)
 
 
-def last_covered_day(end: Column) -> Column:
-    """The last day that a report with this end date takes in."""
-    return F.date_add(end, END_SLACK_DAYS)
-
-
 def day_bounds(first_day: Column, last_day: Column) -> tuple[Column, Column]:
     """The inclusive time bounds of a range of days: 00:00:00 of the first, 23:59:59 of the last."""
     return midnight(first_day), midnight(last_day) + F.expr("INTERVAL '23:59:59' HOUR TO SECOND")

@@ -9,8 +9,8 @@ from starsift.functions.missing import decode_missing
 from starsift.functions.text import is_valid_translation
 from starsift.ingest.id_or_name import admitted_rows
 from starsift.ingest.known import stored_among
-from starsift.ingest.sightings import SIGHTING_ORDER, fetch_times, latest_sightings
-from starsift.operators.joins import Lookup, keys_of, union_all
+from starsift.ingest.sightings import FETCH_KEY, SIGHTING_ORDER, latest_sightings
+from starsift.operators.joins import Lookup, keys_of, skew_join, union_all
 from starsift.operators.lineage import checkpoint
 from starsift.operators.parallelism import spread
 from starsift.operators.ranking import last_per_key
@@ -18,8 +18,6 @@ from starsift.sources.history import good_lines, parse_history
 from starsift.sources.legacy import decode_cells
 from starsift.vocabulary import REVIEW_KEY, TRANSLATION_FALLBACK
 
-_FETCH_KEY = ["app_id", "fetched_at"]
-
 
 def fetch_ledger(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Per app and fetch: how many reviews were new, carried over or late.
@@ -27,7 +25,7 @@ def fetch_ledger(feed: DataFrame, stored: DataFrame) -> DataFrame:
     A fetch without a single known review didn't reach back far enough, so it is a `possible_gap`.
     """
     app_fetches = Window.partitionBy("app_id").orderBy("fetched_at")
-    schedule = feed.select(*_FETCH_KEY).distinct()
+    schedule = feed.select(*FETCH_KEY).distinct()
     schedule = schedule.withColumn("previous_fetch", F.lag("fetched_at").over(app_fetches))
     known = stored_among(stored, feed).withColumn("is_stored", F.lit(True))
     review_fetches = Window.partitionBy(*REVIEW_KEY).orderBy("fetched_at")
@@ -41,10 +39,10 @@ def fetch_ledger(feed: DataFrame, stored: DataFrame) -> DataFrame:
         )
         .withColumn("seen_before_at", F.lag("fetched_at").over(review_fetches))
         .join(known, REVIEW_KEY, "left")
-        .transform(Lookup(schedule).join, _FETCH_KEY)
+        .transform(Lookup(schedule).join, FETCH_KEY)
     )
     is_new, previous = F.isnull("is_stored") & F.isnull("seen_before_at"), F.col("previous_fetch")
-    return sightings.groupBy(*_FETCH_KEY, "previous_fetch").agg(
+    return sightings.groupBy(*FETCH_KEY, "previous_fetch").agg(
         F.sum("landed_rows").alias("landed_rows"),
         F.sum("records").alias("records"),
         F.count("*").alias("reviews"),
@@ -57,16 +55,31 @@ def fetch_ledger(feed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def app_coverage(tracked: DataFrame, stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """Whether each tracked app is backfilled and in every run, and which untracked ones turn up."""
-    fetches = checkpoint(feed.select(*_FETCH_KEY).distinct())
-    run_count = fetches.agg(F.count_distinct("fetched_at")).scalar()
-    last_run = fetches.agg(F.max("fetched_at")).scalar()
+def app_coverage(
+    tracked: DataFrame, stored: DataFrame, feed: DataFrame, run_gap_minutes: int = 30
+) -> DataFrame:
+    """Whether each tracked app is backfilled and in every run, and which untracked ones turn up.
+
+    Apps needn't share fetch times: a run lasts until no fetch has begun for `run_gap_minutes`.
+    """
+    time, minute, run = F.col("fetched_at"), F.col("minute"), F.col("run")
+    its_hour = F.unix_date(F.to_date(time)).cast("long") * 24 + F.hour(time)
+    its_minute = its_hour * 60 + F.minute(time)
+    fetches = checkpoint(feed.select(*FETCH_KEY).distinct().withColumn("minute", its_minute))
+    # This window is over distinct minutes, whose number depends on the calendar alone.
+    in_time = Window.orderBy(minute)
+    runs = Lookup(
+        fetches.select(minute)
+        .distinct()
+        .withColumn("opens", minute - F.lag(minute).over(in_time) > run_gap_minutes)
+        .select(minute, (F.count_if("opens").over(in_time) + 1).alias("run")),
+        last=F.zeroifnull(F.max(run)),
+    )
     evidence = union_all(
         [
             tracked.select("app_id", F.lit(True).alias("is_tracked")),
             stored.select("app_id", "reviewed_at", F.lit(True).alias("is_stored")),
-            fetches,
+            runs.join(fetches, ["minute"]),
         ]
     )
     defect = (
@@ -74,14 +87,15 @@ def app_coverage(tracked: DataFrame, stored: DataFrame, feed: DataFrame) -> Data
         .when(F.count("fetched_at") == 0, "never fetched")
         .when(F.count("is_stored") == 0, "not backfilled")
     )
-    is_behind = F.col("last_fetched_at") < last_run
+    is_behind = F.col("last_run") < runs.measured["last"]
     return (
         evidence.groupBy("app_id")
         .agg(
             defect.alias("defect"),
             F.count("is_stored").alias("stored_rows"),
             F.max("reviewed_at").alias("newest_stored_at"),
-            F.count("fetched_at").alias("runs"),
+            F.count_distinct(run).alias("runs"),
+            F.max(run).alias("last_run"),
             F.max("fetched_at").alias("last_fetched_at"),
         )
         .select(
@@ -89,7 +103,7 @@ def app_coverage(tracked: DataFrame, stored: DataFrame, feed: DataFrame) -> Data
             F.coalesce("defect", F.when(is_behind, "behind").otherwise("current")).alias("status"),
             "stored_rows",
             "newest_stored_at",
-            (run_count - F.col("runs")).alias("missed_runs"),
+            (runs.measured["last"] - F.col("runs")).alias("missed_runs"),
             "last_fetched_at",
         )
     )
@@ -99,25 +113,41 @@ def vanished_reviews(feed: DataFrame) -> DataFrame:
     """Reviews missing from later fetches that reached back past them: probably deleted.
 
     Each fetch first learns how far back any later one reaches. That settles most reviews with one
-    lookup, and only those that did vanish are set against their app's fetches.
+    lookup. One that did vanish then meets its app's fetches week by week, from its last sighting to
+    the last fetch that still reaches back to its day.
     """
     later = Window.partitionBy("app_id").orderBy(F.desc("fetched_at"))
     later = later.rowsBetween(Window.unboundedPreceding, -1)
     fetches = Lookup(
-        feed.groupBy(*_FETCH_KEY)
+        feed.groupBy(*FETCH_KEY)
         .agg(F.min("reviewed_at").alias("reach"))
         .withColumn("later_reach", F.min("reach").over(later))
     )
-    vanished = (
+    vanished = checkpoint(
         latest_sightings(feed.select(*REVIEW_KEY, *SIGHTING_ORDER, "score", "reviewed_at"))
-        .transform(fetches.join, _FETCH_KEY)
+        .transform(fetches.join, FETCH_KEY)
         .filter(F.col("later_reach") < F.col("reviewed_at"))
         .select("app_id", "review_id", "score", "reviewed_at", "fetched_at")
         .withColumnRenamed("fetched_at", "last_seen_at")
     )
+    dated = vanished.withColumn("day", F.to_date("reviewed_at"))
+    reaches = fetches.table.dropna(subset="reach").withColumn("day", F.to_date("reach"))
+    up_to_day = Window.partitionBy("app_id").orderBy("day")
+    horizons = (
+        union_all([reaches.select(*FETCH_KEY, "day"), dated.select("app_id", "day")])
+        .groupBy("app_id", "day")
+        .agg(F.max("fetched_at").alias("last_fetch"))
+        .withColumn("last_fetch", F.max("last_fetch").over(up_to_day))
+    )
+
+    def week(time: str) -> Column:
+        return F.floor(F.unix_date(F.to_date(time)) / 7)
+
     missed = (F.col("fetched_at") > F.col("last_seen_at")) & (F.col("reach") < F.col("reviewed_at"))
     return (
-        fetches.join(vanished, ["app_id"])
+        skew_join(dated, horizons, ["app_id", "day"])
+        .withColumn("week", F.explode(F.sequence(week("last_seen_at"), week("last_fetch"))))
+        .join(fetches.table.withColumn("week", week("fetched_at")), ["app_id", "week"])
         .filter(missed)
         .groupBy(*vanished.columns)
         .agg(F.min("fetched_at").alias("first_missed_at"), F.count("*").alias("missed_fetches"))
@@ -126,7 +156,7 @@ def vanished_reviews(feed: DataFrame) -> DataFrame:
 
 def admission_losses(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """The reviews that the id-or-name rule loses, stores twice or stores late."""
-    admitted = admitted_rows(feed, stored, fetch_times(feed))
+    admitted = admitted_rows(feed, stored)
     events = union_all(
         [
             feed.select(*REVIEW_KEY, "fetched_at"),

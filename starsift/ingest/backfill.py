@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from starsift.operators.lineage import materialize
 from starsift.operators.parallelism import spread
+from starsift.operators.ranking import last_per_key
 from starsift.sources.history import good_lines, parse_history
 from starsift.sources.landed import read_landed
 from starsift.sources.legacy import from_documents
 from starsift.sources.schemas import HISTORY_LINE, LONG, TEXT, schema
 from starsift.sources.store import ReviewStore, by_month
 from starsift.sources.tables import BatchTable
+from starsift.vocabulary import REVIEW_KEY
 
 QUARANTINED_LINE = schema(line_id=LONG, app_id=TEXT, payload=TEXT, reason=TEXT)
 
-_LINE_KEY = ["line_id", "app_id"]
+_LINE_KEY = ["line_id", "app_id", "line_digest"]
 
 
 def quarantine_of(spark: SparkSession, store_path: str) -> BatchTable:
@@ -29,25 +31,28 @@ def backfill(
 ) -> None:
     """Append an export's good lines to a store as they are, and quarantine the others.
 
-    Nothing is deduplicated or enriched. Lines that either table already holds, by `line_id` and
-    app, are skipped, so a stopped load can simply be started again.
+    Nothing is deduplicated or enriched. A line that either table holds already, with the same
+    `line_id`, app and payload, is skipped. So a stopped load can simply be started again, and a
+    later export may number its lines afresh.
     """
-    store, quarantine = ReviewStore(spark, store_path), quarantine_of(spark, store_path)
-    loaded = store.read_appended().select(*_LINE_KEY).union(quarantine.read().select(*_LINE_KEY))
-    lines = spread(read_landed(spark, lines_path, HISTORY_LINE, file_format), "line_id")
-    parsed = parse_history(lines.join(loaded, _LINE_KEY, "left_anti"))
-    is_bad = F.isnotnull("reason")
-    sorted_out = materialize(parsed.withColumn("payload", F.when(is_bad, F.col("payload"))))
-    quarantine.append(sorted_out.filter(is_bad))
-    store.append(good_lines(sorted_out))
+    store = ReviewStore(spark, store_path)
+    good = _sort_out(read_landed(spark, lines_path, HISTORY_LINE, file_format), store)
+    store.append(good.join(store.read_appended(), _LINE_KEY, "left_anti"))
+
 
+def add_missing_reviews(lines: DataFrame, store: ReviewStore) -> None:
+    """Like `backfill`, but add only the reviews that the store lacks, each from its last line."""
+    latest = last_per_key(good := _sort_out(lines, store), REVIEW_KEY, ["line_id"])
+    store.append(latest.join(store.ids_among(good), REVIEW_KEY, "left_anti"))
 
-def import_documents(store: ReviewStore, *collections: DataFrame, batch: str = "import") -> None:
+
+def import_documents(store: ReviewStore, *collections: DataFrame) -> None:
     """Copy legacy documents of either layout into a store as typed rows.
 
-    An import whose `batch` is in the store already does nothing.
+    The batch is named after a digest of the documents. So importing the same ones again does
+    nothing, and any other set is stored whole, even where it overlaps an earlier one.
     """
-    _copy_reviews(from_documents(*collections), store, batch)
+    _copy_reviews(from_documents(*collections), store)
 
 
 def rewrite_store(source: ReviewStore, target: ReviewStore) -> None:
@@ -56,19 +61,30 @@ def rewrite_store(source: ReviewStore, target: ReviewStore) -> None:
     Reading the copy takes no join and far fewer files. The old batches' names are kept as empty
     batches, so that no fetch or import is taken in a second time.
     """
-    batches = source.rows.batches()
-    _copy_reviews(source.read(), target, f"rewrite-{len(batches)}", stands_for=batches)
+    target.fetches.append(source.ingested_fetches(), "rewritten")
+    _copy_reviews(source.read(), target, stands_for=source.rows.batches())
 
 
-def _copy_reviews(
-    reviews: DataFrame, store: ReviewStore, batch: str, stands_for: Sequence[str] = ()
-) -> None:
+def _sort_out(lines: DataFrame, store: ReviewStore) -> DataFrame:
+    """Quarantine the bad lines that aren't yet, and return the good ones as reviews."""
+    quarantine, is_bad = quarantine_of(store.spark, store.path), F.isnotnull("reason")
+    digest = {"line_digest": F.xxhash64("payload")}
+    parsed = parse_history(spread(lines, "line_id")).withColumns(digest)
+    sorted_out = materialize(parsed.withColumn("payload", F.when(is_bad, F.col("payload"))))
+    set_aside = quarantine.read().withColumns(digest)
+    quarantine.append(sorted_out.filter(is_bad).join(set_aside, _LINE_KEY, "left_anti"))
+    return good_lines(sorted_out)
+
+
+def _copy_reviews(reviews: DataFrame, store: ReviewStore, stands_for: Sequence[str] = ()) -> None:
     """Append rows under new ids in the order of their old ones, if as many are written as read."""
-    published = store.rows.batches()
+    old_id, cells = F.col("storage_id"), reviews.drop("storage_id").columns
+    content = F.xxhash64(F.sum(F.xxhash64(*cells).cast("decimal(28)")), F.min(old_id))
+    figures = F.count("*"), F.min(old_id), F.max(old_id), F.hex(content)
+    read, least, greatest, digest = reviews.agg(*figures).first()
+    batch, published = f"copy-{read}-{digest}", store.rows.batches()
     if batch in published:
         return
-    old_id = F.col("storage_id")
-    read, least, greatest = reviews.agg(F.count("*"), F.min(old_id), F.max(old_id)).first()
     after_those = F.monotonically_increasing_id() + (greatest or 0) + 1
     place = F.coalesce(old_id, after_those) - (least or 0)
     with store.stage(by_month(reviews).withColumn("batch", F.lit(batch)), place) as staged:

@@ -1,19 +1,18 @@
 """The recurring ingest: drop known reviews, enrich the complaints, append, stamp the marker."""
 
-from collections.abc import Sequence
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.enrichment.enrich import enrich
 from starsift.enrichment.model import Model
-from starsift.functions.dates import time_position
+from starsift.enrichment.saved import SavedReplies
 from starsift.ingest import known
-from starsift.ingest.id_or_name import FETCHES_PER_PASS, admitted_rows
-from starsift.ingest.sightings import as_reviews, fetch_times, latest_sightings
+from starsift.ingest.id_or_name import FETCHES_PER_PASS, admit_in_passes, number_turns
+from starsift.ingest.sightings import FETCH_KEY, as_reviews, latest_sightings
 from starsift.operators.lineage import checkpoint
 from starsift.sources.landed import in_locale
 from starsift.sources.marker import RefreshMarker
@@ -37,41 +36,47 @@ class Ingest:
         The append is all or nothing and the check covers the whole store, so running again, after
         a stop or not, adds nothing twice.
         """
-        rows = self._own_rows(feed)
+        rows, replies = self._own_rows(feed), self._replies()
         unseen = known.drop_known(rows, self.store.ids_among(rows), pick)
-        self.store.append(enrich(unseen, self.model))
+        self.store.append(replies.enrich(unseen))
         self.marker.stamp_latest_fetch(feed)
+        replies.clear()
+        self.store.refresh_index()
 
     def by_id_or_name(self, feed: DataFrame, fetches_per_pass: int = FETCHES_PER_PASS) -> None:
-        """Run once for every fetch that isn't ingested yet, oldest first.
+        """Run once for every fetch of an app that isn't ingested yet, oldest first.
 
-        Each run is one batch of the store, named after its fetch, so a stopped job resumes at the
-        first fetch without one. When several are pending, up to `fetches_per_pass` of them share
-        one scan of the store.
+        A run takes every app's next fetch and is one batch of the store. The store notes first
+        which batch is to take which fetch, so a fetch is done exactly when its batch is published.
+        A stopped job resumes from there, and an app that lands late is still taken in. A fetch that
+        has grown since its run is judged again, which never stores one of its rows twice.
         """
-        fetches, done = fetch_times(feed), set(self.store.rows.batches())
-        pending = [fetch for fetch in fetches if _batch_name(fetch) not in done]
-        for group in batched(pending, fetches_per_pass):
-            self._ingest_fetches(feed, group)
-        if fetches and fetches[-1] not in pending:
-            # An earlier job may have stopped between publishing that fetch and stamping it.
-            self.marker.stamp(fetches[-1])
-
-    def _ingest_fetches(self, feed: DataFrame, fetches: Sequence[datetime]) -> None:
-        admitted = admitted_rows(self._own_rows(feed), self.store.read_as_written(), fetches)
-        # The sort gives later fetches greater storage ids. It reads its input twice, so the
-        # replies are saved first.
-        enriched = checkpoint(enrich(as_reviews(admitted), self.model))
-        in_order = enriched.orderBy("fetched_at", "reviewed_at", F.spark_partition_id())
-        names = [_batch_name(fetch) for fetch in fetches]
-        batch = F.element_at(F.lit(names), time_position(F.col("fetched_at"), fetches))
-        with (
-            self.store.stage(in_order.withColumn("batch", batch)) as staged,
-            self.marker.stage(fetches) as stamp_next,
-        ):
-            for name in names:
-                staged.publish(name)
-                stamp_next()
+        rows, replies, job = self._own_rows(feed), self._replies(), uuid.uuid4().hex
+        landed = rows.groupBy(*FETCH_KEY).agg(F.count("*").alias("landed_rows"))
+        done = self.store.ingested_fetches()
+        turns = number_turns(landed.join(done, landed.columns, "left_anti"))
+        batch = F.concat(F.lit(f"run-{job}-"), F.col("turn"))
+        if turns.size:
+            self.store.fetches.append(turns.table.withColumn("taken_by", batch))
+
+        stored = self.store.read_as_written()
+        for group, admitted in admit_in_passes(rows, stored, turns, fetches_per_pass):
+            # The sort gives later runs greater storage ids. It reads its input twice, so that is
+            # saved first.
+            enriched = checkpoint(replies.enrich(as_reviews(admitted)))
+            in_order = enriched.orderBy("turn", "reviewed_at", F.spark_partition_id())
+            with (
+                self.store.stage(in_order.withColumn("batch", batch)) as staged,
+                self.marker.stage(_times_reached(turns.table, group)) as stamp_next,
+            ):
+                for turn in group:
+                    staged.publish(f"run-{job}-{turn}")
+                    stamp_next()
+        self.marker.stamp_latest_fetch(feed)
+        replies.clear()
+
+    def _replies(self) -> SavedReplies:
+        return SavedReplies(self.store.spark, f"{self.store.path}/replies", self.model)
 
     def _own_rows(self, feed: DataFrame) -> DataFrame:
         return in_locale(feed, self.lang, self.country)
@@ -85,5 +90,7 @@ def enrich_unseen_complaints(feed: DataFrame, stored: DataFrame, model: Model) -
     return checkpoint(enrich(known.unseen_complaints(feed, stored), model))
 
 
-def _batch_name(fetch: datetime) -> str:
-    return f"fetch-{fetch:%Y%m%d-%H%M%S-%f}"
+def _times_reached(turns: DataFrame, group: range) -> list[datetime]:
+    """For each of the turns, a time up to which all fetches are in once that turn is."""
+    in_group = turns.filter(F.col("turn").between(group[0], group[-1]))
+    return [time for _, time in sorted(in_group.groupBy("turn").agg(F.min("fetched_at")).collect())]

@@ -4,38 +4,59 @@ A fetched row is *matched* if its review id and user name are stored together. A
 *closed* in a fetch if a matched row of that fetch and app carries it, and a run drops every row
 whose id or name is closed. So the rule stores a renamed review again and can lose a namesake's.
 
-Every run depends on what the earlier ones stored, but a backlog needn't take a pass per fetch.
-The fetches are numbered as *turns* from 1, the store counts as turn 0, and a set of turns is a bit
-mask. One aggregation then gives all closed turns of each name, however many rows carry it.
+Every run depends on what the earlier ones stored, but a backlog needn't take a pass per fetch. Apps
+are independent, so each app's fetches are numbered as its *turns* from 1, whatever their times. The
+store counts as turn 0, and a set of turns is a bit mask. One aggregation then gives all closed
+turns of each name, however many rows carry it.
 """
 
-from collections.abc import Sequence
-from datetime import datetime
-from itertools import batched
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.dates import time_literal, time_position
 from starsift.functions.missing import encode_missing
+from starsift.ingest.sightings import FETCH_KEY
 from starsift.operators.joins import Lookup, flag_matching, keys_of, union_all
 from starsift.operators.lineage import checkpoint
 from starsift.vocabulary import REVIEW_KEY
 
-# How many fetches are judged together. A mask has room for 62.
+# How many fetches of each app are judged together. A mask has room for 62.
 FETCHES_PER_PASS = 31
 
 _NAME_KEY = ["match_name", "app_id"]
 _PAIR_KEY = [*REVIEW_KEY, "match_name"]
 
 
-def admitted_rows(feed: DataFrame, stored: DataFrame, fetches: Sequence[datetime]) -> DataFrame:
-    """The feed rows that the rule lets in when the given fetches are ingested, oldest first."""
-    admitted = []
-    for group in batched(sorted(fetches), FETCHES_PER_PASS):
-        held = union_all(part.select(*REVIEW_KEY, "user_name") for part in [stored, *admitted])
-        admitted.append(_admit(feed, held, group))
-    return union_all(admitted) if admitted else feed.limit(0)
+def number_turns(fetches: DataFrame) -> Lookup:
+    """Add each distinct fetch's `turn` in its app. The greatest is measured as `last_turn`."""
+    turn = F.row_number().over(Window.partitionBy("app_id").orderBy("fetched_at"))
+    return Lookup(fetches.withColumn("turn", turn), last_turn=F.zeroifnull(F.max("turn")))
+
+
+def admitted_rows(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The feed rows that the rule lets in when all its fetches are ingested, oldest first."""
+    passes = admit_in_passes(feed, stored, number_turns(feed.select(*FETCH_KEY).distinct()))
+    return union_all([rows.drop("turn") for _, rows in passes] or [feed.limit(0)])
+
+
+def admit_in_passes(
+    feed: DataFrame, stored: DataFrame, turns: Lookup, per_pass: int = FETCHES_PER_PASS
+) -> Iterator[tuple[range, DataFrame]]:
+    """Each successive range of the numbered `turns`, and the rows let in, with their `turn`.
+
+    The store is scanned once. Between passes, only the fetched pairs that it holds are carried on.
+    """
+    every_turn = range(1, turns.measured["last_turn"] + 1)
+    rows, held = turns.join(_with_match_name(feed), FETCH_KEY), _stored_pairs(stored)
+    if len(every_turn) > per_pass:
+        held = checkpoint(keys_of(rows, _PAIR_KEY).keep_listed(held, _PAIR_KEY))
+    for before in range(0, len(every_turn), per_pass):
+        group = every_turn[before : before + per_pass]
+        admitted = _admit(rows, held, group)
+        yield group, admitted.select(*feed.columns, "turn")
+        if group[-1] < every_turn[-1]:
+            held = checkpoint(held.union(admitted.select(*_PAIR_KEY)).distinct())
 
 
 def explain_admission(feed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -68,30 +89,25 @@ def explain_admission(feed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _admit(feed: DataFrame, stored: DataFrame, fetches: Sequence[datetime]) -> DataFrame:
-    time, turn = F.col("fetched_at"), F.col("turn")
-    rows = (
-        _with_match_name(feed)
-        .filter(time.between(time_literal(fetches[0]), time_literal(fetches[-1])))
-        .withColumn("turn", time_position(time, fetches))
-        .filter(turn > 0)
-    )
-    ids, names = _settle(_listed_pairs(rows, stored), len(fetches))
+def _admit(rows: DataFrame, held: DataFrame, group: range) -> DataFrame:
+    """The rows let in during some turns. Within the pass, they count from 1 in `bit`."""
+    rows = rows.withColumn("bit", F.col("turn") - group.start + 1)
+    rows = rows.filter(F.col("bit").between(1, len(group)))
+    ids, names = _settle(_listed_pairs(rows, held), len(group))
     closed = F.zeroifnull("id_closed").bitwiseOR(F.zeroifnull("name_closed"))
     return (
         rows.transform(names.join, _NAME_KEY, "left")
         .transform(ids.join, REVIEW_KEY, "left")
-        .filter(F.getbit(closed, turn) == 0)
-        .select(*feed.columns)
+        .filter(F.getbit(closed, "bit") == 0)
     )
 
 
-def _listed_pairs(rows: DataFrame, stored: DataFrame) -> DataFrame:
+def _listed_pairs(rows: DataFrame, held: DataFrame) -> DataFrame:
     """Each fetched pair of an id and a name, with the turns in which it is `listed`."""
     listed = F.bit_or("listed").alias("listed")
-    in_turn = rows.withColumn("listed", F.expr("shiftleft(1L, turn)"))
+    in_turn = rows.withColumn("listed", F.expr("shiftleft(1L, bit)"))
     fetched = Lookup(in_turn.groupBy(*_PAIR_KEY).agg(listed))
-    in_store = fetched.keep_listed(_stored_pairs(stored), _PAIR_KEY).withColumn("listed", F.lit(1))
+    in_store = fetched.keep_listed(held, _PAIR_KEY).withColumn("listed", F.lit(1))
     return checkpoint(fetched.table.unionByName(in_store).groupBy(*_PAIR_KEY).agg(listed))
 
 
@@ -107,7 +123,8 @@ def _settle(pairs: DataFrame, last_turn: int) -> tuple[Lookup, Lookup]:
     def close_ids(rows: DataFrame) -> Lookup:
         per_id = _closed_turns(rows, [*REVIEW_KEY, "id_closed"], "name_closed", last_turn)
         figures = closed.alias("id_closed"), (closed != F.col("id_closed")).alias("revised")
-        return Lookup(per_id.filter(is_renamed).select(*REVIEW_KEY, *figures))
+        renamed = per_id.filter(is_renamed).select(*REVIEW_KEY, *figures)
+        return Lookup(renamed, revised=F.count_if("revised"))
 
     def close_names(rows: DataFrame) -> Lookup:
         per_name = _closed_turns(rows, _NAME_KEY, "id_closed", last_turn)
@@ -119,7 +136,7 @@ def _settle(pairs: DataFrame, last_turn: int) -> tuple[Lookup, Lookup]:
         names = close_names(with_ids)
         renamed = with_ids.filter(F.isnotnull("id_closed"))
         ids = close_ids(renamed.join(names.table, _NAME_KEY, "left"))
-        if ids.table.filter("revised").isEmpty():
+        if not ids.measured["revised"]:
             return ids, names
 
 

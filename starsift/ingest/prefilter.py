@@ -1,76 +1,85 @@
 """A compact summary of the stored reviews that tells which fetched ones are surely new."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.sources.schemas import LONG, schema
-from starsift.sources.tables import SnapshotTable
+from starsift.sources.tables import PartedTable
 from starsift.vocabulary import REVIEW_KEY
 
-# At capacity a 64-bit word holds this many reviews of this many bits each, which gives about 0.4%
-# false alarms; at one and a half times its capacity the filter gives about 1.6%.
+# At capacity a 64-bit word of the first layer holds this many reviews of this many bits each, which
+# gives about 0.4% false alarms. Later layers are emptier, so that all together stay near 1%.
 REVIEWS_PER_WORD = 4
 BITS_PER_REVIEW = 6
 
-_FILTER_WORD = schema(word_no=LONG, bits=LONG, word_count=LONG)
+_FILTER_WORD = schema(word_no=LONG, bits=LONG, capacity=LONG, filled=LONG)
+
+
+class _Layer(NamedTuple):
+    part: int
+    capacity: int
+    filled: int
+
+    def place(self) -> list[Column]:
+        """This layer, a review's word in it, and the bits that the review sets there."""
+        words = math.ceil(max(1, self.capacity) * (1 + self.part / 4) / REVIEWS_PER_WORD)
+        word_no = F.pmod(F.xxhash64(F.lit(self.part), *REVIEW_KEY), F.lit(words))
+        picks, bits = F.xxhash64(F.lit(~self.part), *REVIEW_KEY), F.lit(0)
+        for number in range(BITS_PER_REVIEW):
+            position = F.shiftright(picks, 6 * number).bitwiseAND(63).cast("int")
+            bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast(LONG), position))
+        return [F.lit(self.part).alias("part"), word_no.alias("word_no"), bits.alias("marks")]
 
 
 class KnownReviewFilter:
-    """A blocked Bloom filter kept as a table of 64-bit words.
+    """A blocked Bloom filter that grows by layers, kept as a table of 64-bit words.
 
     All bits of a review lie in one word. So building is a single aggregation and screening a
     single join, and the filter never has to fit on one machine.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._words = SnapshotTable(spark, path, _FILTER_WORD)
+        self._words = PartedTable(spark, path, _FILTER_WORD)
 
-    def build(self, stored: DataFrame, capacity: int | None = None) -> None:
-        """Summarise the stored reviews anew, with room for `capacity` in all; by default, these."""
-        word_count = max(1, math.ceil((capacity or stored.count()) / REVIEWS_PER_WORD))
-        self._save(_marks(stored, word_count))
+    def build(self, stored: DataFrame) -> None:
+        """Summarise the stored reviews anew, in one layer with room for half as many again."""
+        count = stored.count()
+        layer = _Layer(0, count + count // 2, count)
+        self._save(layer, stored.select(layer.place()), {0, *self._words.parts()})
 
     def add(self, reviews: DataFrame) -> None:
-        """Add newly stored reviews. Past its capacity the filter stays safe but alarms more."""
-        word_count = self._word_count()
-        if word_count is None:
-            self.build(reviews)
-        else:
-            self._save(self._words.read().unionByName(_marks(reviews, word_count)))
+        """Add newly stored reviews to the last layer or, if they don't fit, to a larger one."""
+        if not (layers := self._layers()):
+            return self.build(reviews)
+        count, last = reviews.count(), layers[-1]
+        layer = last._replace(filled=last.filled + count)
+        if layer.filled > layer.capacity:
+            layer = _Layer(last.part + 1, 2 * max(count, last.capacity), count)
+        earlier = self._words.read([layer.part]).select("part", "word_no", "bits")
+        self._save(layer, reviews.select(layer.place()).union(earlier), {layer.part})
 
     def screen(self, feed: DataFrame) -> DataFrame:
         """One row per fetched review; where `maybe_known` is false, the store surely lacks it."""
-        word_no, bits = _place(self._word_count() or 1)
-        is_marked = F.col("bits").bitwiseAND(bits).eqNullSafe(bits)
+        places = [F.struct(layer.place()) for layer in self._layers() or [_Layer(0, 0, 0)]]
+        is_marked = F.col("bits").bitwiseAND(F.col("marks")).eqNullSafe(F.col("marks"))
         return (
             feed.groupBy("app_id", "review_id")
             .agg(F.count_distinct("record_id").alias("records"))
-            .withColumn("word_no", word_no)
-            .join(self._words.read(), "word_no", "left")
-            .select("app_id", "review_id", "records", is_marked.alias("maybe_known"))
+            .select("*", F.inline(F.array(places)))
+            .join(self._words.read(), ["part", "word_no"], "left")
+            .groupBy("app_id", "review_id", "records")
+            .agg(F.bool_or(is_marked).alias("maybe_known"))
         )
 
-    def _save(self, marks: DataFrame) -> None:
-        words = marks.groupBy("word_no", "word_count").agg(F.bit_or("bits").alias("bits"))
-        self._words.replace(words)
-
-    def _word_count(self) -> int | None:
-        any_word = self._words.read().select("word_count").first()
-        return any_word[0] if any_word else None
-
-
-def _place(word_count: int) -> tuple[Column, Column]:
-    """A review's word, and the bits that it sets there."""
-    picks, one, bits = F.xxhash64(F.lit("bits"), *REVIEW_KEY), F.lit(1).cast(LONG), F.lit(0)
-    for number in range(BITS_PER_REVIEW):
-        position = F.shiftright(picks, 6 * number).bitwiseAND(63).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", one, position))
-    return F.pmod(F.xxhash64(*REVIEW_KEY), F.lit(word_count)), bits
-
+    def _save(self, layer: _Layer, marks: DataFrame, replaced: set[int]) -> None:
+        words = marks.groupBy("part", "word_no").agg(F.bit_or("marks").alias("bits"))
+        counts = {"capacity": F.lit(layer.capacity), "filled": F.lit(layer.filled)}
+        self._words.replace(replaced, words.withColumns(counts))
 
-def _marks(reviews: DataFrame, word_count: int) -> DataFrame:
-    word_no, bits = _place(word_count)
-    size = F.lit(word_count).cast(LONG)
-    return reviews.select(word_no.alias("word_no"), bits.alias("bits"), size.alias("word_count"))
+    def _layers(self) -> list[_Layer]:
+        layers = (self._words.read([part]) for part in self._words.parts())
+        firsts = (words.select(*_Layer._fields).first() for words in layers)
+        return [_Layer(*first) for first in firsts if first]

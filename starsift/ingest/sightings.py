@@ -1,7 +1,5 @@
 """From sightings to reviews. Fetches overlap, so the feed lists most reviews many times."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,17 +7,13 @@ from starsift.functions.labels import is_low_score
 from starsift.operators.ranking import first_per_key, last_per_key
 from starsift.vocabulary import REVIEW_KEY
 
+FETCH_KEY = ["app_id", "fetched_at"]
 SIGHTING_ORDER = ["fetched_at", "record_id"]
 
 # What a user or a developer can change about a review.
 VERSIONED_COLUMNS = ["user_name", "content", "score", "reply_content"]
 
 
-def fetch_times(feed: DataFrame) -> list[datetime]:
-    """The times of the feed's fetches in order: one value per run of the collector."""
-    return sorted(row.fetched_at for row in feed.select("fetched_at").distinct().collect())
-
-
 def as_reviews(sightings: DataFrame) -> DataFrame:
     """Feed rows under the store's column names."""
     return sightings.drop("lang", "country").withColumnRenamed("content", "content_original")

@@ -1,63 +1,53 @@
 """Jobs that put stored rows right: missing enrichment, malformed translations, double inserts."""
 
-import math
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.enrichment.enrich import enrich, repair_translations
 from starsift.enrichment.model import Model
+from starsift.enrichment.saved import portions
 from starsift.functions.labels import is_low_score
+from starsift.functions.text import is_valid_translation
 from starsift.operators.joins import Lookup
-from starsift.operators.lineage import checkpoint, materialize
-from starsift.sources.store import ReviewStore
-from starsift.sources.tables import SnapshotTable
+from starsift.operators.lineage import checkpoint, scratch_folder
+from starsift.sources.schemas import FLAG, INT, LONG, TEXT, schema
+from starsift.sources.store import ENRICHMENT_COLUMNS, ReviewStore
+from starsift.sources.tables import BatchTable, SnapshotTable
 from starsift.vocabulary import REVIEW_KEY
 
-ROWS_PER_SAVE = 5_000_000
-
-_ASKED_COLUMNS = ["storage_id", *REVIEW_KEY, "score", "content_original"]
+_REPAIR = schema(
+    storage_id=LONG,
+    app_id=TEXT,
+    review_id=TEXT,
+    old_english=TEXT,
+    new_english=TEXT,
+    is_valid=FLAG,
+    calls=INT,
+    cut_short=FLAG,
+)
 
 
-def enrich_backlog(store: ReviewStore, model: Model, rows_per_save: int = ROWS_PER_SAVE) -> None:
+def enrich_backlog(store: ReviewStore, model: Model) -> None:
     """Translate and label the stored complaints that have neither a translation nor a topic.
 
-    Replies go into the store about every `rows_per_save` rows. Those rows then no longer count as
-    backlog, so a restart doesn't pay for them again.
+    Replies go into the store as often as the model wants them saved. Those rows then no longer
+    count as backlog, so a restart doesn't pay for them again.
     """
     unenriched = is_low_score(F.col("score")) & F.isnull("content_english") & F.isnull("topic")
-    backlog = store.read().filter(unenriched).select(*_ASKED_COLUMNS)
-    for portion in _portions(backlog, rows_per_save):
-        store.patch(enrich(portion, model))
-
-
-def _portions(rows: DataFrame, size: int) -> Iterator[DataFrame]:
-    """All the rows, in portions of about `size`."""
-    count = math.ceil(rows.count() / size)
-    if count == 1:
-        yield rows
-    elif count > 1:
-        portion = F.pmod(F.xxhash64("storage_id"), F.lit(count))
-        dealt = rows.withColumn("portion", portion).hint("rebalance", "portion")
-        saved = materialize(dealt, partition_by=["portion"])
-        yield from (saved.filter(F.col("portion") == number) for number in range(count))
+    for portion in portions(store.read().filter(unenriched), model.rows_per_save, "storage_id"):
+        store.patch(enrich(portion, model), first_topic=True)
 
 
 def repair_store(store: ReviewStore, model: Model) -> DataFrame:
     """Ask again for every malformed stored translation, patch the store and list the changes."""
-    stored = store.read().select(*_ASKED_COLUMNS, "content_english", "topic")
-    repaired = checkpoint(repair_translations(stored, model))
-    store.patch(repaired)
-    return repaired.select(
-        "storage_id",
-        "app_id",
-        "review_id",
-        "old_english",
-        F.col("content_english").alias("new_english"),
-        "is_valid",
-        "calls",
-    )
+    malformed = store.read().filter(~is_valid_translation(F.col("content_english")))
+    asked = malformed.select("storage_id", *REVIEW_KEY, "content_original", *ENRICHMENT_COLUMNS)
+    changes = BatchTable(store.spark, scratch_folder(store.spark), _REPAIR)
+    for portion in portions(asked, model.rows_per_save, "storage_id"):
+        repaired = checkpoint(repair_translations(portion, model))
+        store.patch(repaired)
+        changes.append(repaired.withColumnRenamed("content_english", "new_english"))
+    return changes.read().drop("batch")
 
 
 def distinct_rows(stored: DataFrame) -> DataFrame:

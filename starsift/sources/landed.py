@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starsift.functions.labels import is_known_topic
 from starsift.sources import schemas
 from starsift.sources.legacy import from_documents
 from starsift.vocabulary import HOME_COUNTRY, HOME_LANG
@@ -74,6 +75,10 @@ class DataFolder:
         """The stored reviews, typed and with real nulls."""
         return from_documents(self.table("review_store"))
 
+    def labelled_reviews(self) -> DataFrame:
+        """Those with one of the topics. Asked before decoding, the condition reaches the scan."""
+        return from_documents(self.table("review_store").filter(is_known_topic(F.col("topic"))))
+
     def home_feed(self) -> DataFrame:
         """The fetched reviews of the home storefront."""
         return in_locale(self.table("review_feed"))

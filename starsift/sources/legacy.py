@@ -1,6 +1,6 @@
 """The legacy document collection: two drifting layouts, and a sentinel in place of nulls."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import format_time, parse_time
@@ -20,6 +20,22 @@ _DUMP_FIELDS = EXPORT_FIELDS | {
     name: name for name in ("content", "content_original", "content_english", "topic")
 }
 
+# The fields of an enriched document, in their order.
+ENRICHED_FIELDS = (
+    "reviewId",
+    "userName",
+    "userImage",
+    "content_original",
+    "content_english",
+    "score",
+    "thumbsUpCount",
+    "reviewCreatedVersion",
+    "at",
+    "replyContent",
+    "repliedAt",
+    "topic",
+)
+
 
 def read_dump(spark: SparkSession, path: str, app_id: str) -> DataFrame:
     """One app's documents from the JSON lines that the document database dumps.
@@ -62,21 +78,44 @@ def decode_cells(documents: DataFrame) -> DataFrame:
 
 def to_documents(reviews: DataFrame) -> DataFrame:
     """Reviews as flat documents: every cell is text, and a missing one is the sentinel."""
-
-    def cell(name: str) -> Column:
-        value = format_time(F.col(name)) if REVIEW[name].dataType == TIME else F.col(name)
-        return encode_missing(value).alias(name)
-
-    return reviews.select(*map(cell, EXPORTED_DOCUMENT.names))
+    return reviews.select(*[_cell(name).alias(name) for name in EXPORTED_DOCUMENT.names])
 
 
 def export_documents(reviews: DataFrame, path: str, batch_size: int = DOCUMENTS_PER_FILE) -> None:
-    """Write reviews to a new folder as JSON documents, at most `batch_size` to a file."""
-    if batch_size < 1:
-        raise ValueError("batch_size must be at least 1.")
-    to_documents(reviews).write.option("maxRecordsPerFile", batch_size).json(path)
+    """Write fetched reviews to a new folder as JSON documents, at most `batch_size` to a file."""
+    _batched(to_documents(reviews), batch_size).json(path)
 
 
 def read_exported_documents(spark: SparkSession, path: str) -> DataFrame:
     """The documents that `export_documents` wrote."""
     return spark.read.schema(EXPORTED_DOCUMENT).json(path, mode="FAILFAST")
+
+
+def export_enriched(reviews: DataFrame, path: str, batch_size: int = DOCUMENTS_PER_FILE) -> None:
+    """Write stored reviews with their translations and topics, as the legacy collection has them.
+
+    Each app gets a folder, named by its URL-encoded id. A busy app is written by many tasks.
+    """
+    fields = [_cell(_DUMP_FIELDS[field]).alias(field) for field in ENRICHED_FIELDS]
+    documents = reviews.select(F.url_encode("app_id").alias("app"), *fields)
+    _batched(documents.hint("rebalance", "app"), batch_size).partitionBy("app").json(path)
+
+
+def read_enriched(spark: SparkSession, path: str) -> DataFrame:
+    """The documents that `export_enriched` wrote, with their app and the store's column names."""
+    layout = schema(**dict.fromkeys([*ENRICHED_FIELDS, "app"], TEXT))
+    return spark.read.json(path, layout, mode="FAILFAST").select(
+        F.url_decode(F.coalesce("app", F.lit(""))).alias("app_id"),
+        *[F.col(field).alias(_DUMP_FIELDS[field]) for field in ENRICHED_FIELDS],
+    )
+
+
+def _cell(name: str) -> Column:
+    value = F.col(name)
+    return encode_missing(format_time(value) if REVIEW[name].dataType == TIME else value)
+
+
+def _batched(documents: DataFrame, batch_size: int) -> DataFrameWriter:
+    if batch_size < 1:
+        raise ValueError("batch_size must be at least 1.")
+    return documents.write.option("maxRecordsPerFile", batch_size)

@@ -49,13 +49,16 @@ REVIEW_COLUMNS = list(_REVIEW_FIELDS)
 # A typed review, as every report takes it.
 REVIEW = schema(storage_id=LONG, **_REVIEW_FIELDS)
 
-# A row of the review store: the review, the fetch or export line it came from, and its partition.
+# A row of the review store: the review, the fetch or export line it came from, whether a limit on
+# asks cut its enrichment short, and its partition.
 STORED_REVIEW = schema(
     storage_id=LONG,
     **_REVIEW_FIELDS,
     record_id=LONG,
     fetched_at=TIME,
     line_id=LONG,
+    line_digest=LONG,
+    cut_short=FLAG,
     review_month=DATE,
 )
 

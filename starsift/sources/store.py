@@ -1,29 +1,38 @@
 """The review store: typed reviews in Parquet, partitioned by month."""
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starsift import files
 from starsift.functions.dates import day_bounds
 from starsift.operators.joins import keys_of
 from starsift.sources.index import ReviewIndex
 from starsift.sources.landed import stream_landed
 from starsift.sources.legacy import from_documents
-from starsift.sources.schemas import LONG, REVIEW, STORED_REVIEW, TEXT, conform, schema
+from starsift.sources.schemas import FLAG, LONG, REVIEW, STORED_REVIEW, TEXT, TIME, conform, schema
 from starsift.sources.tables import BatchTable, KeyedTable, StagedBatches
 from starsift.vocabulary import REVIEW_KEY
 
 ENRICHMENT_COLUMNS = ("content_english", "topic")
-_PATCH = schema(storage_id=LONG, content_english=TEXT, topic=TEXT)
+_PATCHED_COLUMNS = (*ENRICHMENT_COLUMNS, "cut_short")
+_PATCH = schema(storage_id=LONG, content_english=TEXT, topic=TEXT, cut_short=FLAG, labelled=REVIEW)
+
+# An app's fetch, how many of its rows had landed, and the batch of rows that is to take them in.
+_PLANNED_FETCH = schema(app_id=TEXT, fetched_at=TIME, landed_rows=LONG, taken_by=TEXT)
+
+# How many batches may lie outside the index before an ingest renews it, and a bucket's size.
+MAX_UNINDEXED_BATCHES = 32
+IDS_PER_BUCKET = 10_000_000
 
 # Stands for the legacy collection in a list of batches.
 _LEGACY_PART = "(legacy)"
 
 
-def within_days(reviews: DataFrame, first_day: date | Column, last_day: date) -> DataFrame:
+def within_days(reviews: DataFrame, first_day: date | Column, last_day: date | Column) -> DataFrame:
     """The reviews from the first day's midnight through 23:59:59 of the last.
 
     Constant bounds reach the Parquet scan, and the folders of a store's other months aren't opened.
@@ -52,9 +61,10 @@ class ReviewStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, legacy: DataFrame | None = None):
-        self.spark = spark
+        self.spark, self.path = spark, path
         self.rows = BatchTable(spark, f"{path}/rows", STORED_REVIEW, ["review_month"])
         self.patches = KeyedTable(spark, f"{path}/patches", _PATCH, ["storage_id"])
+        self.fetches = BatchTable(spark, f"{path}/fetches", _PLANNED_FETCH)
         self._index = ReviewIndex(spark, f"{path}/index")
         self._legacy = None if legacy is None else _legacy_rows(legacy)
 
@@ -82,39 +92,81 @@ class ReviewStore:
         A small fetch filters the ids as they are scanned. A large one is shuffled to meet them, and
         of the store's ids only those appended since the last `reindex` are shuffled too.
         """
-        if index := self._index.read():
-            recent = self._read_parts(skipping=index.batches)
-            ids = index.ids.unionByName(recent.select(*REVIEW_KEY).distinct())
-        else:
-            ids = self.read_as_written().select(*REVIEW_KEY).distinct()
-        return keys_of(fetched, REVIEW_KEY).keep_listed(ids, REVIEW_KEY).distinct()
-
-    def reindex(self, buckets: int) -> None:
+        return keys_of(fetched, REVIEW_KEY).keep_listed(self._ids(), REVIEW_KEY).distinct()
+
+    def reindex(self, buckets: int | None = None) -> None:
         """Bucket all stored ids for `ids_among`. An outdated index is slower, but never wrong."""
         covered = self.rows.batches() + ([] if self._legacy is None else [_LEGACY_PART])
-        self._index.rebuild(self.read_as_written(), covered, buckets)
+        ids = self._ids()
+        self._index.rebuild(ids, covered, buckets or ids.count() // IDS_PER_BUCKET + 1)
+
+    def refresh_index(self, max_unindexed: int = MAX_UNINDEXED_BATCHES) -> None:
+        """Take the recent batches into the index if there are many, so lookups open few folders."""
+        batches = set(self.rows.batches())
+        if len(batches) > max_unindexed:
+            index = self._index.read()
+            if len(batches - set(index.batches if index else ())) > max_unindexed:
+                self.reindex()
+
+    def ingested_fetches(self) -> DataFrame:
+        """The planned `fetches` whose batch of rows was published."""
+        return self.fetches.read().filter(F.col("taken_by").isin(self.rows.batches())).drop("batch")
 
     def stream(self) -> DataFrame:
-        """The appended reviews as a stream, each batch once it is published."""
-        return stream_landed(self.spark, self.rows.path, REVIEW)
+        """The appended reviews as a stream. One that gets its first topic later comes again."""
+        patches = stream_landed(self.spark, self.patches.merges_pattern, _PATCH)
+        labelled = patches.filter(F.isnotnull("labelled")).select("labelled.*")
+        return stream_landed(self.spark, self.rows.path, REVIEW).unionByName(labelled)
 
     def append(self, reviews: DataFrame) -> str:
         """Add the reviews, all or none, under new storage ids. Returns the batch's name."""
-        return self.rows.append(self._as_rows(by_month(reviews)))
+        batch = self.rows.next_name()
+        with self.stage(by_month(reviews).withColumn("batch", F.lit(batch))) as staged:
+            staged.publish(batch)
+        return batch
 
-    def stage(
-        self, reviews: DataFrame, place: Column | None = None
-    ) -> AbstractContextManager[StagedBatches]:
+    @contextmanager
+    def stage(self, reviews: DataFrame, place: Column | None = None) -> Iterator[StagedBatches]:
         """Write reviews that name their `batch`, and leave it to the caller to publish each.
 
-        Their ids follow `place`, a distinct number from 0 up, or else the order of the rows.
+        Their ids lie above all stored ones, so a greater id means a later write. They follow
+        `place`, a distinct number from 0 up, or else the order of the rows.
         """
-        return self.rows.stage(self._as_rows(reviews, place))
+        last_id, written = self._last_id(), Observation()
+        place = F.monotonically_increasing_id() if place is None else place
+        rows = _with_month(reviews).withColumn("storage_id", place + last_id + 1)
+        with self.rows.stage(rows.observe(written, F.max("storage_id").alias("id"))) as staged:
+            files.make_folder(self.spark, f"{self._id_notes}/{written.get['id'] or last_id}")
+            if self._legacy is not None:
+                files.make_folder(self.spark, f"{self._id_notes}/{_LEGACY_PART}")
+            yield staged
+
+    def patch(self, enriched: DataFrame, first_topic: bool = False) -> None:
+        """Set the translation and the topic of rows by `storage_id`, without rewriting the rest.
 
-    def patch(self, enriched: DataFrame) -> None:
-        """Set the translation and the topic of rows by `storage_id`, without rewriting the rest."""
+        With `first_topic`, they are whole rows that had no topic, and `stream` passes them on.
+        """
+        if first_topic:
+            enriched = enriched.withColumn("labelled", F.struct(*REVIEW.names))
         self.patches.merge(enriched)
 
+    @property
+    def _id_notes(self) -> str:
+        return f"{self.path}/last_ids"
+
+    def _last_id(self) -> int:
+        """The greatest id ever given out. Writes note theirs first, so it is searched for once."""
+        notes = files.list_names(self.spark, self._id_notes)
+        noted = [int(note) for note in notes if note != _LEGACY_PART]
+        if not noted or (self._legacy is not None and _LEGACY_PART not in notes):
+            noted.append(self.read_as_written().agg(F.max("storage_id")).first()[0] or 0)
+        return max(0, *noted)
+
+    def _ids(self) -> DataFrame:
+        index = self._index.read()
+        recent = self._read_parts(index.batches if index else ()).select(*REVIEW_KEY).distinct()
+        return index.ids.unionByName(recent) if index else recent
+
     def _read_parts(self, skipping: Sequence[str]) -> DataFrame:
         appended = self.read_appended(sorted(set(self.rows.batches()) - set(skipping)))
         if self._legacy is None or _LEGACY_PART in skipping:
@@ -122,21 +174,15 @@ class ReviewStore:
         return self._legacy.unionByName(appended)
 
     def _with_patches(self, how: str) -> DataFrame:
-        patch, packed = F.col("patch"), F.struct(*ENRICHMENT_COLUMNS).alias("patch")
+        patch, packed = F.col("patch"), F.struct(*_PATCHED_COLUMNS).alias("patch")
         patches = self.patches.read().select("storage_id", packed)
         current = {
             name: F.when(patch.isNotNull(), patch[name]).otherwise(F.col(name))
-            for name in ENRICHMENT_COLUMNS
+            for name in _PATCHED_COLUMNS
         }
         joined = self.read_as_written().join(patches, "storage_id", how)
         return joined.withColumns(current).drop("patch")
 
-    def _as_rows(self, reviews: DataFrame, place: Column | None = None) -> DataFrame:
-        """Give the reviews ids above all stored ones, so that a greater id means a later write."""
-        greatest = self.read_as_written().agg(F.max("storage_id")).first()[0] or 0
-        place = F.monotonically_increasing_id() if place is None else place
-        return _with_month(reviews).withColumn("storage_id", place + greatest + 1)
-
 
 def _legacy_rows(documents: DataFrame) -> DataFrame:
     return conform(_with_month(from_documents(documents)), STORED_REVIEW)

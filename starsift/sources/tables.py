@@ -2,10 +2,12 @@
 
 Rows are written under `_staging`, which Spark's readers ignore, and then renamed into place. That
 takes one writer per table and a file system with atomic folder renames. Published data is never
-changed or deleted, so a reader keeps the state that it started with.
+changed, so a reader keeps the state that it started with. `retire` removes superseded folders, but
+only those that the same run wrote, and only once they have been superseded for a few versions.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
@@ -17,11 +19,14 @@ from pyspark.sql.types import StructField, StructType
 from starsift import files
 from starsift.operators.joins import keys_of
 from starsift.operators.ranking import last_per_key
-from starsift.sources.schemas import FLAG, TEXT, conform, empty_table
+from starsift.sources.schemas import FLAG, INT, TEXT, conform, empty_table
 
 # Numbered batches are padded, so that their names sort like the numbers.
 _NUMBERED = "%010d"
 
+# A reader has this many further writes in which to finish before its files may be retired.
+GRACE_VERSIONS = 8
+
 
 class BatchTable:
     """A table that grows by named batches, each of which appears whole or not at all."""
@@ -33,12 +38,19 @@ class BatchTable:
         self.path = path
         self.layout = StructType([*layout, StructField("batch", TEXT)])
         self.partition_by = ["batch", *partition_by]
+        self.own_folders = files.OwnFolders(spark)
 
     def batches(self) -> list[str]:
         """The sorted names of the published batches."""
         names = files.list_names(self.spark, self.path)
         return [name.removeprefix("batch=") for name in names if name.startswith("batch=")]
 
+    def next_name(self) -> str:
+        """A number above those of all published batches."""
+        published = self.batches()
+        after_last = max((int(name) + 1 for name in published if name.isdigit()), default=0)
+        return _NUMBERED % max(after_last, len(published))
+
     def folder(self, batch: str) -> str:
         """Where a batch is published."""
         return f"{self.path}/batch={batch}"
@@ -46,20 +58,22 @@ class BatchTable:
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with the name of each in `batch`."""
         batches = self.batches() if batches is None else batches
-        if not batches:
+        return self.read_folders([self.folder(batch) for batch in batches])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's batch or partition folders."""
+        if not folders:
             return empty_table(self.spark, self.layout)
         reader = self.spark.read.schema(self.layout).option("basePath", self.path)
-        return reader.parquet(*map(self.folder, batches)).select(*self.layout.names)
+        return reader.parquet(*folders).select(*self.layout.names)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> str:
         """Publish the rows as one batch, by default the next numbered one, and return its name.
 
         A name that is taken is left alone, which makes a repeated append harmless.
         """
-        published = self.batches()
-        after_last = max((int(name) + 1 for name in published if name.isdigit()), default=0)
-        batch = batch or _NUMBERED % max(after_last, len(published))
-        if batch not in published:
+        batch = batch or self.next_name()
+        if batch not in self.batches():
             with self.stage(rows.withColumn("batch", F.lit(batch))) as staged:
                 staged.publish(batch)
         return batch
@@ -86,25 +100,45 @@ class StagedBatches:
 
     def publish(self, batch: str) -> None:
         """Make one batch visible, even if it has no rows."""
-        finished = f"{self.path}/batch={batch}"
-        files.publish_folder(self.table.spark, finished, self.table.folder(batch))
+        self.table.own_folders.publish(f"{self.path}/batch={batch}", self.table.folder(batch))
+
+
+class VersionedTable(ABC):
+    """A table whose later writes make some of its earlier folders needless."""
 
+    def __init__(self, versions: BatchTable):
+        self._versions = versions
+
+    def exists(self) -> bool:
+        """Whether the table has ever been written."""
+        return bool(self._versions.batches())
 
-class SnapshotTable:
+    def superseded(self, grace: int = 0) -> list[str]:
+        """The folders that were needless already before the last `grace` writes."""
+        batches = self._versions.batches()
+        return self._needless(batches[: max(0, len(batches) - grace)])
+
+    def retire(self, grace: int = GRACE_VERSIONS) -> None:
+        """Remove those `superseded` folders that this object wrote itself."""
+        for folder in self.superseded(grace):
+            self._versions.own_folders.remove(folder)
+
+    @abstractmethod
+    def _needless(self, batches: list[str]) -> list[str]:
+        """The folders that no read would open if these were all the batches."""
+
+
+class SnapshotTable(VersionedTable):
     """A table that is replaced as a whole. Readers get its newest finished version."""
 
     def __init__(self, spark: SparkSession, path: str, layout: StructType):
-        self._versions = BatchTable(spark, path, layout)
+        super().__init__(BatchTable(spark, path, layout))
 
     @property
     def version(self) -> int:
         """The newest version's number, or -1 if the table was never written."""
         return max(map(int, self._versions.batches()), default=-1)
 
-    def exists(self) -> bool:
-        """Whether any version has been written."""
-        return self.version >= 0
-
     def read(self) -> DataFrame:
         """The newest version; empty if there is none."""
         return self._versions.read(self._versions.batches()[-1:]).drop("batch")
@@ -124,16 +158,62 @@ class SnapshotTable:
         with self._versions.stage(rows.withColumn("batch", batch)) as staged:
             yield lambda: staged.publish(_NUMBERED % next(numbers))
 
-    def superseded(self) -> list[str]:
-        """The folders of older versions, for a retention policy to remove."""
-        return [self._versions.folder(batch) for batch in self._versions.batches()[:-1]]
+    def _needless(self, batches: list[str]) -> list[str]:
+        return [self._versions.folder(batch) for batch in batches[:-1]]
 
 
-class KeyedTable:
+class PartedTable(VersionedTable):
+    """A table in a few numbered parts, such as months. A version holds the changed parts only."""
+
+    def __init__(self, spark: SparkSession, path: str, layout: StructType):
+        layout = StructType([*layout, StructField("part", INT)])
+        super().__init__(BatchTable(spark, path, layout, ["part"]))
+        self._listings: dict[str, list[str]] = {}
+
+    def parts(self) -> list[int]:
+        """The parts that were ever written."""
+        return sorted(self._newest_folders(self._versions.batches()))
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows of the given parts, or of all, each with its `part`."""
+        newest = self._newest_folders(self._versions.batches())
+        folders = [folder for part, folder in newest.items() if parts is None or part in parts]
+        return self._versions.read_folders(folders).drop("batch")
+
+    def replace(self, parts: Collection[int], rows: DataFrame, version: int | None = None) -> None:
+        """Make the rows the whole content of these parts, unless that version exists already."""
+        batch = self._versions.next_name() if version is None else _NUMBERED % version
+        if batch in self._versions.batches():
+            return
+        with self._versions.stage(rows.withColumn("batch", F.lit(batch))) as staged:
+            # A part that lost all its rows needs a folder too, to hide its earlier ones.
+            for part in parts:
+                files.make_folder(rows.sparkSession, f"{staged.path}/batch={batch}/part={part}")
+            staged.publish(batch)
+
+    def _needless(self, batches: list[str]) -> list[str]:
+        needed, needless = set(self._newest_folders(batches).values()), []
+        for batch in batches[:-1]:
+            held = set(self._newest_folders([batch]).values())
+            needless += sorted(held - needed) if held & needed else [self._versions.folder(batch)]
+        return needless
+
+    def _newest_folders(self, batches: list[str]) -> dict[int, str]:
+        newest = {}
+        for folder in map(self._versions.folder, batches):
+            if folder not in self._listings:
+                self._listings[folder] = files.list_names(self._versions.spark, folder)
+            for name in self._listings[folder]:
+                newest[int(name.removeprefix("part="))] = f"{folder}/{name}"
+        return newest
+
+
+class KeyedTable(VersionedTable):
     """A table with one row per key, where a merge writes the changed rows only.
 
-    Reading lays the changes over the last full copy. After `max_pending` merges a new full copy is
-    written, so that reads stay cheap.
+    Reading lays the changes over the last full copy. Once `max_pending` batches of them have piled
+    up, the newest are folded into one, as far back as the first that is much larger than all those
+    after it. So a row is rewritten a few times in all, not every few merges.
     """
 
     def __init__(
@@ -144,20 +224,24 @@ class KeyedTable:
         key: Sequence[str],
         max_pending: int = 16,
     ):
-        self._log = BatchTable(spark, path, StructType([*layout, StructField("removed", FLAG)]))
+        logged = StructType([*layout, StructField("removed", FLAG)])
+        super().__init__(BatchTable(spark, path, logged))
         self._columns = layout.names
         self._key = list(key)
         self._max_pending = max_pending
 
-    def exists(self) -> bool:
-        """Whether the table has ever been written."""
-        return bool(self._log.batches())
+    @property
+    def merges_pattern(self) -> str:
+        """A path pattern that matches each merge's own rows, and no later copy of them."""
+        return self._versions.folder("*-changes")
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in `among`."""
-        full_copy, merges = self._live_batches()
-        full, changes = self._log.read(full_copy), self._log.read(merges)
-        if among is not None and (full_copy or merges):
+        live = self._live(self._versions.batches())
+        full_copy = [batch for batch in live if batch.endswith("-full")]
+        merges = live[len(full_copy) :]
+        full, changes = self._versions.read(full_copy), self._versions.read(merges)
+        if among is not None and live:
             keys = keys_of(among, self._key)
             full, changes = (keys.keep_listed(part, self._key) for part in (full, changes))
         latest = last_per_key(changes, self._key, ["batch"]) if len(merges) > 1 else changes
@@ -172,20 +256,38 @@ class KeyedTable:
         """Insert or update rows, one per key, and delete those that meet `remove_if`."""
         removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
         self._write(rows.withColumn("removed", removed), "changes")
-        if len(self._live_batches()[1]) >= self._max_pending:
+        live = self._live(self._versions.batches())
+        if sum(not batch.endswith("-full") for batch in live) >= self._max_pending:
+            self._fold(live)
+
+    def _fold(self, live: list[str]) -> None:
+        sizes = [files.size_of(self._versions.spark, self._versions.folder(b)) for b in live]
+        first = max(0, len(live) - 2)
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        if first:
+            latest = last_per_key(self._versions.read(live[first:]), self._key, ["batch"])
+            self._write(latest, f"since-{live[first].partition('-')[0]}")
+        else:
             self.replace(self.read())
 
-    def superseded(self) -> list[str]:
-        """The folders that the last full copy made needless, for a retention policy to remove."""
-        full, changes = self._live_batches()
-        return [self._log.folder(b) for b in self._log.batches() if b not in full + changes]
+    def _needless(self, batches: list[str]) -> list[str]:
+        live = self._live(batches)
+        return [self._versions.folder(batch) for batch in batches if batch not in live]
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        last = max((int(batch.split("-")[0]) for batch in self._log.batches()), default=-1)
-        self._log.append(rows, f"{_NUMBERED % (last + 1)}-{kind}")
-
-    def _live_batches(self) -> tuple[list[str], list[str]]:
-        """The last full copy, if there is one, and the changes since."""
-        batches = self._log.batches()
-        full = [batch for batch in batches if batch.endswith("-full")][-1:]
-        return full, batches[batches.index(full[0]) + 1 :] if full else batches
+        last = max((int(name.partition("-")[0]) for name in self._versions.batches()), default=-1)
+        self._versions.append(rows, f"{_NUMBERED % (last + 1)}-{kind}")
+
+    @staticmethod
+    def _live(batches: list[str]) -> list[str]:
+        """The batches that no later full copy or fold has taken in."""
+        live = []
+        for batch in batches:
+            match batch.split("-")[1:]:
+                case ["full"]:
+                    live = []
+                case ["since", first]:
+                    live = [earlier for earlier in live if earlier < first]
+            live.append(batch)
+        return live

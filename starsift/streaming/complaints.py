@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.dates import hour_start, seconds_between
+from starsift.functions.dates import hour_start, month_number, seconds_between
 from starsift.functions.labels import is_low_score
 from starsift.functions.numbers import rounded_ratio
 from starsift.ingest.sightings import SIGHTING_ORDER
-from starsift.operators.lineage import checkpoint
+from starsift.operators.lineage import checkpoint, measure_while
 from starsift.operators.ranking import newest_first, newest_per_group
 from starsift.reports.lists import APP_TOPIC, DEFAULT_ROW_LIMIT, labelled
 from starsift.reports.tallies import dated
 from starsift.sources.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema
-from starsift.sources.tables import KeyedTable, SnapshotTable
+from starsift.sources.tables import KeyedTable, PartedTable, SnapshotTable
 from starsift.streaming.deliveries import LiveTable, first_arrivals
 from starsift.vocabulary import REVIEW_KEY
 
@@ -48,8 +48,8 @@ class UnansweredComplaints(LiveTable):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(path)
         self._queue = KeyedTable(spark, f"{path}/queue", WAITING_COMPLAINT, REVIEW_KEY)
+        super().__init__(path, self._queue)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         waits = is_low_score(F.col("score")) & F.isnull("reply_content")
@@ -76,9 +76,9 @@ class TopicBoard(LiveTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, rows_per_topic: int = DEFAULT_ROW_LIMIT):
-        super().__init__(path)
         self._board = SnapshotTable(spark, f"{path}/board", BOARD_ROW)
         self._limit = rows_per_topic
+        super().__init__(path, self._board)
 
     def prepare(self, reviews: DataFrame) -> DataFrame:
         text = F.col("content_original").alias("review_text")
@@ -115,12 +115,14 @@ class ComplaintBursts(LiveTable):
     """Runs of complaints about one app and topic that follow each other within less than an hour.
 
     Complaints of the same clock hour always belong together, so a delivery is first reduced to one
-    span per hour. However busy an app is, only those spans are chained with the earlier bursts.
+    span per hour. However busy an app is, only those spans are chained with the earlier bursts, and
+    only in the months that they fall in. Bursts that cross into another month are joined on
+    reading.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(path)
-        self._spans = SnapshotTable(spark, f"{path}/bursts", BURST)
+        self._spans = PartedTable(spark, f"{path}/bursts", BURST)
+        super().__init__(path, self._spans)
 
     def prepare(self, reviews: DataFrame) -> DataFrame:
         return first_arrivals(labelled(dated(reviews)).select(*REVIEW_KEY, "topic", "reviewed_at"))
@@ -131,24 +133,30 @@ class ComplaintBursts(LiveTable):
             F.max("reviewed_at").alias("ended_at"),
             F.count("*").alias("complaint_count"),
         )
-        spans = self._spans.read().unionByName(checkpoint(hours.drop("hour")))
-        self._spans.replace(_chain(spans), version=number)
+        hours = hours.withColumn("part", month_number(F.col("hour"))).drop("hour")
+        hours, seen = measure_while(checkpoint, hours, months=F.collect_set("part"))
+        spans = self._spans.read(seen["months"]).unionByName(hours)
+        self._spans.replace(seen["months"], _chain(spans, [*APP_TOPIC, "part"]), version=number)
 
     def read(self) -> DataFrame:
         """Lone complaints are kept for late arrivals to join, but aren't bursts."""
-        return self._spans.read().filter(F.col("complaint_count") > 1)
+        spans, hour = self._spans.read().drop("part"), F.expr("INTERVAL 1 HOUR")
+        at_edge = month_number(F.col("started_at") - hour) < month_number(F.col("ended_at") + hour)
+        joined = spans.filter(~at_edge).unionByName(_chain(spans.filter(at_edge), APP_TOPIC))
+        return joined.filter(F.col("complaint_count") > 1)
 
 
-def _chain(spans: DataFrame) -> DataFrame:
-    in_time = Window.partitionBy(*APP_TOPIC).orderBy("started_at")
+def _chain(spans: DataFrame, by: list[str]) -> DataFrame:
+    in_time = Window.partitionBy(*by).orderBy("started_at")
     reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("opens", F.col("started_at") >= reached + F.expr("INTERVAL 1 HOUR"))
         .withColumn("burst", F.count_if("opens").over(in_time))
-        .groupBy(*APP_TOPIC, "burst")
+        .groupBy(*by, "burst")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.sum("complaint_count").alias("complaint_count"),
         )
+        .drop("burst")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.sources.schemas import empty_table
+from starsift.sources.tables import VersionedTable
 
 # State with one entry per review or call doesn't fit the heap. These apply unless they are set.
 STATE_SETTINGS = {
@@ -56,14 +57,23 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 class LiveTable(ABC):
-    """A written table that follows one or more streams. Its progress is kept beside it."""
+    """A written table that follows one or more streams. Its progress is kept beside it.
 
-    def __init__(self, path: str):
-        self._progress_path = f"{path}/progress"
+    While it runs, it retires the versions of its `tables` that it wrote and has long replaced.
+    """
+
+    def __init__(self, path: str, *tables: VersionedTable):
+        self._progress_path, self.tables = f"{path}/progress", tables
 
     def follow(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start updating the table, from where an earlier run left off."""
-        return for_each_delivery(self.prepare(*streams), self.apply, self._progress_path, every)
+
+        def take(delivery: DataFrame, number: int) -> None:
+            self.apply(delivery, number)
+            for table in self.tables:
+                table.retire()
+
+        return for_each_delivery(self.prepare(*streams), take, self._progress_path, every)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Take in everything that has landed so far, and return the table."""

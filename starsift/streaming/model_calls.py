@@ -42,9 +42,9 @@ class ModelHealth(LiveTable):
     def __init__(
         self, spark: SparkSession, path: str, length: str = "60 minutes", slide: str = "15 minutes"
     ):
-        super().__init__(path)
         self._windows = SnapshotTable(spark, f"{path}/windows", _HEALTH_WINDOW)
         self._window = F.window("called_at", length, slide)
+        super().__init__(path, self._windows)
 
     def prepare(self, calls: DataFrame) -> DataFrame:
         return first_arrivals(
@@ -105,10 +105,10 @@ class EnrichmentLag(LiveTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, patience_hours: int = 24):
-        super().__init__(path)
         self._replies = BatchTable(spark, f"{path}/replies", _REPLY, ["call_date"])
         self._reviews = KeyedTable(spark, f"{path}/reviews", REVIEW_LAG, REVIEW_KEY)
         self._patience = F.make_dt_interval(hours=F.lit(patience_hours))
+        super().__init__(path, self._reviews)
 
     def prepare(self, feed: DataFrame, calls: DataFrame) -> DataFrame:
         queued = feed.filter(is_low_score(F.col("score"))).select(

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.dates import month_number
 from starsift.ingest.sightings import SIGHTING_ORDER, latest_sightings
-from starsift.operators.joins import union_all
-from starsift.operators.lineage import checkpoint
+from starsift.operators.lineage import checkpoint, measure_while
 from starsift.reports.tallies import (
     RATING_TALLIES,
     SENTIMENT_TALLIES,
@@ -15,7 +15,7 @@ from starsift.reports.tallies import (
     roll_up,
 )
 from starsift.sources.schemas import DATE, INT, LONG, TEXT, TIME, schema
-from starsift.sources.tables import KeyedTable, SnapshotTable
+from starsift.sources.tables import KeyedTable, PartedTable
 from starsift.streaming.deliveries import LiveTable
 from starsift.vocabulary import REVIEW_KEY
 
@@ -23,18 +23,20 @@ _SIGHTING = schema(
     app_id=TEXT, review_id=TEXT, fetched_at=TIME, record_id=LONG, reviewed_at=TIME, score=INT
 )
 _DAY = schema(app_id=TEXT, review_date=DATE, **dict.fromkeys(RATING_TALLIES, LONG))
+_DAY_KEY = ["app_id", "review_date", "part"]
 
 
 class LiveDailyRatings(LiveTable):
     """Figures per app and day in which every review counts once, as last sighted in the feed.
 
-    A delivery takes its reviews' previous sightings out of the totals and puts the latest in.
+    A delivery takes its reviews' previous sightings out of the totals and puts the latest in. Only
+    the months in which that changes a figure are rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(path)
         self._counted = KeyedTable(spark, f"{path}/counted", _SIGHTING, REVIEW_KEY)
-        self._days = SnapshotTable(spark, f"{path}/days", _DAY)
+        self._days = PartedTable(spark, f"{path}/days", _DAY)
+        super().__init__(path, self._counted, self._days)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.select(*REVIEW_KEY, *SIGHTING_ORDER, "reviewed_at", "score")
@@ -42,10 +44,12 @@ class LiveDailyRatings(LiveTable):
     def apply(self, delivery: DataFrame, number: int) -> None:
         previous = checkpoint(self._counted.read(among=delivery))
         latest = checkpoint(latest_sightings(delivery.unionByName(previous)))
-        entries = union_all([self._days.read(), _entries(latest, 1), _entries(previous, -1)])
-        days = roll_up(entries, ["app_id", "review_date"], RATING_TALLIES)
+        net = roll_up(_entries(latest, 1).union(_entries(previous, -1)), _DAY_KEY, RATING_TALLIES)
+        net = net.filter(F.greatest(*map(F.abs, RATING_TALLIES)) > 0)
+        net, seen = measure_while(checkpoint, net, months=F.collect_set("part"))
+        days = roll_up(self._days.read(seen["months"]).unionByName(net), _DAY_KEY, RATING_TALLIES)
         # The totals go first: a replay skips their version, and merging again is harmless.
-        self._days.replace(days.filter(F.col("review_count") > 0), version=number)
+        self._days.replace(seen["months"], days.filter(F.col("review_count") > 0), version=number)
         self._counted.merge(latest)
 
     def read(self) -> DataFrame:
@@ -60,4 +64,5 @@ class LiveDailyRatings(LiveTable):
 
 def _entries(sightings: DataFrame, sign: int) -> DataFrame:
     signed = [(contribution(name) * sign).alias(name) for name in RATING_TALLIES]
-    return dated(sightings).select("app_id", "review_date", *signed)
+    month = month_number(F.col("review_date")).alias("part")
+    return dated(sightings).select("app_id", "review_date", month, *signed)

@@ -42,7 +42,7 @@ def then_failing(script):
     ],
 )
 def test_dialogues(dialogue, script, outcome):
-    assert dialogue.hold(then_failing(script)) == outcome
+    assert dialogue.hold(then_failing(script)) == (*outcome, False)
 
 
 @given(st.lists(st.sampled_from([None, "bad", GOOD])))
@@ -115,9 +115,27 @@ def test_a_live_model_is_asked_about_complaints_only(spark, tmp_path):
     assert len(journal.read_text().splitlines()) == 8
 
 
-def test_a_live_model_gives_up_on_endless_malformed_replies():
-    respond = LiveModel(lambda: lambda prompt: "bad \ud83d", max_asks=7).opener()()
-    assert TRANSLATION.hold(respond("prompt", None)) == ("bad ?", 7, True)
+def test_a_limit_on_asks_marks_the_rows_that_reach_it(spark):
+    model = LiveModel(lambda: lambda prompt: "bad \ud83d", max_asks=7)
+    assert TRANSLATION.hold(model.opener()()("prompt", None)) == ("bad ?", 7, True, True)
+    reviews = reviews_of(spark, review(score=1), review(score=5))
+    assert rows_of(enrich.enrich(reviews, model), "score", "cut_short") == [(1, True), (5, None)]
+
+
+def test_without_a_limit_a_repair_goes_on_until_a_valid_reply():
+    script = iter(["bad"] * 99 + [GOOD])
+    respond = LiveModel(lambda: lambda prompt: next(script)).opener()()
+    assert TRANSLATION.hold(respond("prompt", None)) == (GOOD, 100, True, False)
+
+
+def test_only_complaints_pass_through_the_limited_workers(spark):
+    class Watched(LiveModel):
+        def prepare(self, reviews, tasks):
+            assert rows_of(reviews, "score") == [(2,)]
+            return super().prepare(reviews, tasks)
+
+    reviews = reviews_of(spark, *[review(score=score) for score in (None, 2, 5)])
+    enrich.enrich(reviews, Watched(lambda: lambda prompt: GOOD))
 
 
 def test_a_live_model_backs_off_after_failures(monkeypatch):

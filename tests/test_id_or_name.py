@@ -6,9 +6,8 @@ from datetime import timedelta
 import pytest
 
 from starsift.ingest import id_or_name
-from starsift.ingest.sightings import fetch_times
 from tests.builders import at, feed_of, review, reviews_of, sighting
-from tests.support import rows_of
+from tests.support import count_jobs, rows_of
 
 
 def listed(turn, review_id, name, **cells):
@@ -33,7 +32,7 @@ def admitted_run_by_run(feed, stored):
 
 def admitted_at_once(spark, feed, stored):
     rows = feed_of(spark, *feed)
-    admitted = id_or_name.admitted_rows(rows, reviews_of(spark, *stored), fetch_times(rows))
+    admitted = id_or_name.admitted_rows(rows, reviews_of(spark, *stored))
     return rows_of(admitted, "record_id")
 
 
@@ -62,3 +61,17 @@ def test_a_chain_in_which_each_fetch_decides_the_next(spark):
     feed = [listed(turn, *pair) for turn in range(8) for pair in pairs[turn : turn + 2]]
     stored = [review("r1", user_name="user 0")]
     assert admitted_at_once(spark, feed, stored) == admitted_run_by_run(feed, stored)
+
+
+def test_apps_with_times_of_their_own_take_no_more_jobs(spark):
+    def jobs(hours_apart):
+        feed = [
+            listed(turn + app * hours_apart, f"r{turn + n}", str((turn + n) % 3), app_id=str(app))
+            for app in range(40)
+            for turn in range(4)
+            for n in range(2)
+        ]
+        assert admitted_at_once(spark, feed, []) == admitted_run_by_run(feed, [])
+        return count_jobs(spark, lambda: admitted_at_once(spark, feed, []))
+
+    assert jobs(0.01) <= jobs(0)

@@ -12,7 +12,13 @@ from starsift.sources.history import parse_history
 from starsift.sources.landed import DataFolder
 from starsift.sources.marker import RefreshMarker
 from starsift.sources.store import ReviewStore, within_days
-from starsift.sources.tables import BatchTable, KeyedTable, SnapshotTable, StagedBatches
+from starsift.sources.tables import (
+    BatchTable,
+    KeyedTable,
+    PartedTable,
+    SnapshotTable,
+    StagedBatches,
+)
 from tests.builders import at, feed_of, frame, review, reviews_of
 from tests.support import NO_BROADCASTS, plan_of, rows_of, settings, stopping_at
 
@@ -68,6 +74,56 @@ def test_keyed_table_inserts_updates_and_removes(spark, tmp_path, max_pending, s
     assert len(table.superseded()) == superseded
 
 
+def test_small_merges_leave_a_large_copy_alone_and_old_batches_are_retired(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], max_pending=3)
+    table.replace(spark.range(20_000).selectExpr("string(id) AS key", "0 AS value").coalesce(1))
+    for number in range(1, 8):
+        changes = pairs(spark, **{str(number): -1, "9": number}).coalesce(1)
+        table.merge(changes, remove_if=F.col("value") < 0)
+        table.retire(grace=0)
+    assert table.read().count() == 20_000 - 7
+    assert rows_of(table.read().filter("value > 0")) == [("9", 7)]
+    kept = sorted(folder.name for folder in tmp_path.glob("batch=*"))
+    assert kept[0] == "batch=0000000000-full" and len(kept) <= 3
+
+
+def test_a_parted_table_rewrites_changed_parts_and_retires_only_its_own(spark, tmp_path):
+    def write(table, parts, **values):
+        table.replace(parts, pairs(spark, **values).withColumn("part", F.col("value")))
+
+    write(PartedTable(spark, str(tmp_path), PAIR), [1, 2], a=1, b=2)
+    table = PartedTable(spark, str(tmp_path), PAIR)
+    write(table, [2, 3], c=2, d=3)
+    write(table, [2], e=2)
+    write(table, [2])
+    table.retire(grace=0)
+    assert rows_of(table.read(), "key") == [("a",), ("d",)]
+    folders = sorted((int(p.parent.name[6:]), p.name) for p in tmp_path.glob("batch=*/part=*"))
+    assert folders == [(0, "part=1"), (0, "part=2"), (1, "part=3"), (3, "part=2")]
+
+
+def test_appending_and_indexed_lookups_open_no_earlier_batch(spark, tmp_path):
+    store = ReviewStore(spark, str(tmp_path))
+    for review_id in "abc":
+        store.append(reviews_of(spark, review(review_id)))
+    store.refresh_index(max_unindexed=2)
+    (greatest,) = rows_of(store.read(), "storage_id")[-1]
+    # The stored files are corrupted on purpose: opening one would fail the job.
+    for path in tmp_path.glob("rows/*/*/*.parquet"):
+        path.write_bytes(b"corrupted")
+
+    batch = ReviewStore(spark, str(tmp_path)).append(reviews_of(spark, review("d")))
+    assert store.read_appended([batch]).first().storage_id > greatest
+    held = store.ids_among(reviews_of(spark, *map(review, "ade")))
+    assert rows_of(held, "review_id") == [("a",), ("d",)]
+
+
+def test_any_app_id_survives_an_export(spark, tmp_path):
+    apps = ["", "007", "a/b=c %41+", "café", "empty"]
+    legacy.export_enriched(reviews_of(spark, *[review(app_id=a) for a in apps]), f"{tmp_path}/out")
+    assert rows_of(legacy.read_enriched(spark, f"{tmp_path}/out"), "app_id") == [(a,) for a in apps]
+
+
 def test_store_continues_a_legacy_collection(spark, tmp_path):
     old = frame(spark, schemas.LEGACY_DOCUMENT, [review("old", content="lama", topic="empty")])
     store = ReviewStore(spark, str(tmp_path), legacy=old)

@@ -2,6 +2,8 @@
 
 import pytest
 
+from starsift.enrichment.recorded import RecordedModel
+from starsift.ingest.upkeep import enrich_backlog
 from starsift.plans.live import queries
 from starsift.plans.workspace import working_ingest
 from starsift.sources import schemas
@@ -15,7 +17,7 @@ from starsift.streaming.ingest import follow_feed
 from starsift.streaming.model_calls import EnrichmentLag, ModelHealth
 from starsift.streaming.ratings import LiveDailyRatings
 from tests.awkward import FETCHES, awkward_tables
-from tests.builders import at, land, review, reviews_of
+from tests.builders import at, frame, land, review, reviews_of
 from tests.support import assert_matches_sql, rows_of, stopping_at
 
 LIVE_TABLES = {
@@ -100,3 +102,18 @@ def test_views_follow_a_growing_store(spark, tmp_path):
     an_hour_apart = complain("10:00", "10:30", "11:30", "11:45")
     assert an_hour_apart == ([(2,), (2,)], [("11:45", 4), ("11:30", 4)])
     assert complain("11:00", "11:40") == ([(6,)], [("11:45", 6), ("11:40", 6)])
+
+
+def test_topics_that_are_filled_in_later_reach_the_views(spark, tmp_path):
+    store = ReviewStore(spark, f"{tmp_path}/store")
+    bursts = ComplaintBursts(spark, f"{tmp_path}/bursts")
+    topics = {"2024-01-05": "Others", "2024-02-29 23:40": "Others", "2024-03-01 00:20": None}
+    rows = [review(time, score=1, reviewed_at=at(time), topic=of) for time, of in topics.items()]
+    store.append(reviews_of(spark, *rows))
+    assert bursts.catch_up(store.stream()).isEmpty()
+
+    enrich_backlog(store, RecordedModel(frame(spark, schemas.MODEL_CALL, [])))
+    found = rows_of(bursts.catch_up(store.stream()), "started_at", "complaint_count")
+    assert found == [(at("2024-02-29 23:40"), 2)]
+    versions = sorted(tmp_path.glob("bursts/bursts/batch=*"))
+    assert [len(list(version.glob("part=*"))) for version in versions] == [2, 1]
