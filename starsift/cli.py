@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.enrichment.live import ChatEndpoint, LiveModel
 from starsift.enrichment.model import Model
 from starsift.enrichment.recorded import RecordedModel
+from starsift.functions.dates import END_SLACK_DAYS
 from starsift.ingest import upkeep
 from starsift.ingest.backfill import backfill, import_documents, rewrite_store
 from starsift.ingest.current import CurrentReviews
+from starsift.ingest.cycle import run_cycle
 from starsift.ingest.daily import Ingest
 from starsift.plans.catalog import all_queries
 from starsift.reports import listings, lists
@@ -20,7 +22,7 @@ from starsift.reports.rollup import DailyRollup
 from starsift.session import build_session
 from starsift.sources import schemas
 from starsift.sources.landed import in_locale, read_landed, stream_landed
-from starsift.sources.legacy import DOCUMENTS_PER_FILE, export_documents, read_dump
+from starsift.sources.legacy import DOCUMENTS_PER_FILE, export_enriched, read_dump
 from starsift.sources.marker import RefreshMarker
 from starsift.sources.store import ReviewStore
 from starsift.streaming.complaints import ComplaintBursts, TopicBoard, UnansweredComplaints
@@ -61,9 +63,7 @@ def _import(spark: SparkSession, options: Options) -> None:
             return read_dump(spark, path, options.dump_of)
         return read_landed(spark, path, schemas.LEGACY_DOCUMENT)
 
-    batch = f"import-{options.dump_of}" if options.dump_of else "import"
-    store = ReviewStore(spark, options.store)
-    import_documents(store, *map(read, options.documents), batch=batch)
+    import_documents(ReviewStore(spark, options.store), *map(read, options.documents))
 
 
 def _ingest(spark: SparkSession, options: Options) -> None:
@@ -76,6 +76,16 @@ def _ingest(spark: SparkSession, options: Options) -> None:
         ingest.by_id_or_name(feed)
 
 
+def _cycle(spark: SparkSession, options: Options) -> None:
+    """Fill in a store's history, ingest by the id-or-name rule, and write the report."""
+    layouts = {"lines": schemas.HISTORY_LINE, "feed": schemas.FEED, "listings": schemas.LISTING}
+    inputs = [
+        read_landed(spark, getattr(options, name), layout, options.format)
+        for name, layout in layouts.items()
+    ]
+    run_cycle(_ingest_job(spark, options), *inputs, options.today, options.output)
+
+
 def _follow(spark: SparkSession, options: Options) -> None:
     """Ingest by id as a restartable stream, which reads each landed file once."""
     feed = stream_landed(spark, options.feed, schemas.FEED, options.format)
@@ -155,15 +165,15 @@ def _report(spark: SparkSession, options: Options) -> None:
         start=options.start,
         end=options.end,
         row_limit=options.row_limit,
+        end_slack_days=options.end_slack_days,
     )
     report.publish(options.output)
 
 
 def _reviews(spark: SparkSession, options: Options) -> None:
     """List the cleaned reviews of a date range, newest first."""
-    stored = _chosen_reviews(spark, options)
-    rows = lists.review_rows(stored, options.start, options.end, options.sentiment, options.topic)
-    _deliver(rows, options)
+    choices = options.start, options.end, options.sentiment, options.topic, options.end_slack_days
+    _deliver(lists.review_rows(_chosen_reviews(spark, options), *choices), options)
 
 
 def _preview(spark: SparkSession, options: Options) -> None:
@@ -180,8 +190,8 @@ def _apps(spark: SparkSession, options: Options) -> None:
 
 
 def _export(spark: SparkSession, options: Options) -> None:
-    """Write a store's reviews as legacy JSON documents."""
-    export_documents(_store(spark, options).read_as_written(), options.output, options.batch_size)
+    """Write a store's reviews, with their translations and topics, as legacy JSON documents."""
+    export_enriched(_store(spark, options).read(), options.output, options.batch_size)
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -217,7 +227,8 @@ def _model(spark: SparkSession, options: Options) -> Model:
     if options.replay:
         return RecordedModel(read_landed(spark, options.replay, schemas.MODEL_CALL))
     endpoint = ChatEndpoint(*options.model, key_variable=options.key_variable)
-    return LiveModel(endpoint, options.workers, calls_per_second=options.calls_per_second)
+    limits = ("workers", "calls_per_second", "max_asks", "rows_per_save")
+    return LiveModel(endpoint, **{name: getattr(options, name) for name in limits})
 
 
 def _deliver(result: DataFrame, options: Options) -> None:
@@ -261,6 +272,13 @@ def _loading_commands(command: Callable) -> None:
     add("--feed", required=True, help="the landed fetches")
     add("--rule", choices=["id", "id-or-name"], default="id", help="how to spot known reviews")
 
+    add = command(_cycle, *ingest_options)
+    add("--lines", required=True, help="the landed export lines")
+    add("--feed", required=True, help="the landed fetches")
+    add("--listings", required=True, help="the landed store-page snapshots")
+    add("--output", required=True, help="a new folder for the report's sections")
+    add("--today", type=date.fromisoformat, default=date.today())
+
     add = command(_follow, *ingest_options, _every_option)
     add("--feed", required=True, help="the folder that fetches land in")
 
@@ -292,7 +310,8 @@ def _table_commands(command: Callable) -> None:
 
 
 def _reading_commands(command: Callable) -> None:
-    add = command(_report, _store_options, _app_option, _locale_options, _format_option)
+    range_options = _store_options, _app_option, _range_option
+    add = command(_report, *range_options, _locale_options, _format_option)
     add("--listings", required=True, help="the landed store-page snapshots")
     add("--output", required=True, help="a new folder for the sections")
     add("--today", type=date.fromisoformat, default=date.today())
@@ -302,7 +321,7 @@ def _reading_commands(command: Callable) -> None:
     add("--end", type=date.fromisoformat, help="by default today")
     add("--row-limit", type=int, help="rows per topic table")
 
-    add = command(_reviews, _store_options, _app_option, _output_option)
+    add = command(_reviews, *range_options, _output_option)
     add("--start", type=date.fromisoformat, required=True)
     add("--end", type=date.fromisoformat, required=True)
     add("--sentiment", choices=SENTIMENTS)
@@ -340,6 +359,14 @@ def _model_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--key-variable", help="the executors' variable that holds the access key")
     parser.add_argument("--workers", type=int, default=LiveModel.workers, help="tasks that call it")
     parser.add_argument("--calls-per-second", type=float, help="the limit for all tasks together")
+    parser.add_argument("--max-asks", type=int, help="stop repairing a reply after so many asks")
+    saving = {"default": LiveModel.rows_per_save, "help": "save paid replies this often"}
+    parser.add_argument("--rows-per-save", type=int, **saving)
+
+
+def _range_option(parser: argparse.ArgumentParser) -> None:
+    purpose = "days after the end date to take in; 0 stops on it"
+    parser.add_argument("--end-slack-days", type=int, default=END_SLACK_DAYS, help=purpose)
 
 
 def _locale_options(parser: argparse.ArgumentParser) -> None:

@@ -35,16 +35,25 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 
 
 def top_per_group(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], limit: int
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    limit: int,
+    own_limit: Column | None = None,
 ) -> DataFrame:
-    """Each group's first `limit` rows, numbered from 1 in `row_no`.
+    """Each group's first `limit` rows, or its `own_limit` if that is less, numbered in `row_no`.
 
     Input partitions are dealt into lanes that each keep their own best rows, so the task that
-    finishes a group sees at most `RANKING_LANES * limit` rows.
+    finishes a group sees at most `RANKING_LANES` times its limit. Where even that could be too
+    many for one task, the large groups are finished by many.
     """
+    wanted = F.col("row_no") <= (limit if own_limit is None else F.least(own_limit, F.lit(limit)))
     dealt = rows.withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(RANKING_LANES)))
-    finalists = _best(dealt, [*by, "lane"], order, limit).drop("lane", "row_no")
-    return _best(finalists, by, order, limit)
+    finalists = _best(dealt, [*by, "lane"], order, limit).filter(wanted).drop("lane", "row_no")
+    if RANKING_LANES * limit <= 2 * MAX_TASK_ROWS:
+        return _best(finalists, by, order, limit).filter(wanted)
+    numbered = number_rows(finalists, by, order).filter(wanted)
+    return numbered.withColumn("row_no", F.col("row_no").cast("int"))
 
 
 def _best(
@@ -82,9 +91,9 @@ def number_newest_first(
     spread over many tasks in a single shuffle. A day of over `max_task_rows` is split further.
     """
     rows, cell = _with_day(reviews), [*by, "day"]
-    days = Lookup(_day_counts(rows, by))
+    days = Lookup(_day_counts(rows, by), busiest=F.zeroifnull(F.max("day_rows")))
     placed, is_crowded = days.join(rows, cell), F.col("day_rows") > max_task_rows
-    crowded = None if days.table.filter(is_crowded).isEmpty() else placed.filter(is_crowded)
+    crowded = placed.filter(is_crowded) if days.measured["busiest"] > max_task_rows else None
     numbered = _number(placed.filter(~is_crowded), crowded, cell, newest_first())
     position = F.col("newer_rows") + F.col("row_no")
     return numbered.withColumn("row_no", position).drop("day", "day_rows", "newer_rows")

@@ -4,7 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.ingest.cycle import run_cycle
 from starsift.operators.lineage import work_folder
+from starsift.plans.workspace import working_ingest
 from starsift.reports import listings, lists, requests, sections
 from starsift.reports.dashboard import Report, build_report
 from starsift.reports.tallies import dated
@@ -16,6 +18,9 @@ from starsift.vocabulary import LANGUAGES
 REPORT_DAY = date(2024, 8, 31)
 MONTHLY_START = date(2024, 2, 29)
 
+# The day the whole cycle is run for unless another is given.
+CYCLE_DAY = date(2024, 9, 17)
+
 
 def dashboard_report(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
     """Publish every app's report for each period's default range, and return all its figures."""
@@ -76,7 +81,7 @@ def topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each app's newest complaints per topic in both languages, up to the default limit."""
-    return lists.latest_per_topic(DataFolder(spark, data_dir).reviews())
+    return lists.latest_per_topic(DataFolder(spark, data_dir).labelled_reviews())
 
 
 def newest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,12 +113,24 @@ def requested_sentiment_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requested_topic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the topic percentages that head every saved request's topic tables."""
-    return requests.topic_shares(*_requests_and_reviews(spark, data_dir))
+    return requests.topic_shares(*_requests_and_reviews(spark, data_dir, labelled=True))
 
 
 def requested_topic_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every saved request's newest complaints per topic, in its language and row limit."""
-    return requests.topic_reviews(*_requests_and_reviews(spark, data_dir))
+    return requests.topic_reviews(*_requests_and_reviews(spark, data_dir, labelled=True))
+
+
+def rating_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which topics moved each saved request's rating, against the range before it."""
+    return requests.rating_drivers(*_requests_and_reviews(spark, data_dir))
+
+
+def collect_and_report(spark: SparkSession, data_dir: str, today: date = CYCLE_DAY) -> DataFrame:
+    """Fill in the store's history, ingest every fetch, and return the figures of its report."""
+    data = DataFolder(spark, data_dir)
+    inputs = map(data.table, ("history_lines", "review_feed", "app_listings"))
+    return run_cycle(working_ingest(data), *inputs, today, work_folder(spark, "report")).metrics()
 
 
 def _report(data: DataFolder, today: date, language: str = LANGUAGES[0]) -> Report:
@@ -121,6 +138,9 @@ def _report(data: DataFolder, today: date, language: str = LANGUAGES[0]) -> Repo
     return build_report(data.reviews(), data.home_listings(), marker, today, language=language)
 
 
-def _requests_and_reviews(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _requests_and_reviews(
+    spark: SparkSession, data_dir: str, labelled: bool = False
+) -> tuple[DataFrame, DataFrame]:
     data = DataFolder(spark, data_dir)
-    return data.table("report_requests"), data.reviews()
+    reviews = data.labelled_reviews() if labelled else data.reviews()
+    return requests.resolve_ranges(data.table("report_requests")), reviews

@@ -29,7 +29,7 @@ def reuse_stored_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich unseen complaints, asking the model only about texts that the store can't answer."""
     data = DataFolder(spark, data_dir)
     complaints = unseen_complaints(data.home_feed(), data.reviews())
-    return reuse.enrich_reusing(complaints, data.reviews(), recorded_model(data))
+    return reuse.enrich_reusing(complaints, data.reviews(), recorded_model(data)).drop("cut_short")
 
 
 def model_request_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +56,9 @@ def unrecognized_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_label_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often the same text got different topics."""
-    return label_quality.label_consistency(DataFolder(spark, data_dir).reviews())
+    return label_quality.label_consistency(DataFolder(spark, data_dir).labelled_reviews())
 
 
 def topic_audit_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """Draw ten labelled reviews per app and topic for people to check."""
-    return label_quality.audit_sample(DataFolder(spark, data_dir).reviews(), seed)
+    return label_quality.audit_sample(DataFolder(spark, data_dir).labelled_reviews(), seed)

@@ -29,12 +29,12 @@ def rating_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give weekly complaint counts, shares and growth per app and topic."""
-    return topics.topic_trend(DataFolder(spark, data_dir).reviews())
+    return topics.topic_trend(DataFolder(spark, data_dir).labelled_reviews())
 
 
 def complaint_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which a topic's complaints jump far above their recent level."""
-    return topics.complaint_spikes(DataFolder(spark, data_dir).reviews())
+    return topics.complaint_spikes(DataFolder(spark, data_dir).labelled_reviews())
 
 
 def topic_rating_drag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.learning import aspects
 from starsift.learning.classifiers import predict_sentiment, predict_topics
+from starsift.learning.label_check import check_labels
 from starsift.learning.themes import discover_themes
-from starsift.mining import glossary, keywords, phrases, spelling, subtopics
+from starsift.mining import emerging, glossary, keywords, phrases, spelling, subtopics
 from starsift.operators.lineage import work_folder
 from starsift.operators.parallelism import spread
 from starsift.sources.landed import DataFolder
@@ -16,7 +18,7 @@ TRAIN_BEFORE = date(2024, 7, 1)
 
 def topic_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the words that most set each topic apart."""
-    return keywords.topic_keywords(_reviews(spark, data_dir))
+    return keywords.topic_keywords(_labelled_reviews(spark, data_dir))
 
 
 def approx_complaint_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +62,24 @@ def text_sentiment_model(
     return predict_sentiment(reviews, train_before, work_folder(spark, "text-sentiment")).rows
 
 
+def suspect_topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each stored topic against the other reviews' labels, and write out the suspects."""
+    return check_labels(_labelled_reviews(spark, data_dir), work_folder(spark, "label-check"))
+
+
+def emerging_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the words that are new or rising in each app's complaints, week by week."""
+    return emerging.emerging_terms(DataFolder(spark, data_dir).reviews())
+
+
+def review_aspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split every review into its points, each with its subject, its topic and its stance."""
+    return aspects.review_aspects(_reviews(spark, data_dir))
+
+
+def _labelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(DataFolder(spark, data_dir).labelled_reviews(), "storage_id")
+
+
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(DataFolder(spark, data_dir).reviews(), "storage_id")

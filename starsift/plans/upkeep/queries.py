@@ -9,6 +9,7 @@ from starsift.operators.lineage import save_table, work_folder
 from starsift.plans.workspace import recorded_model, working_store
 from starsift.reports.rollup import DailyRollup
 from starsift.sources.landed import DataFolder
+from starsift.sources.legacy import export_enriched, read_enriched
 from starsift.sources.store import ENRICHMENT_COLUMNS
 
 
@@ -24,7 +25,16 @@ def enrich_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_stored_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the store's malformed translations, and return each old one beside the new."""
     data = DataFolder(spark, data_dir)
-    return upkeep.repair_store(working_store(data), recorded_model(data))
+    return upkeep.repair_store(working_store(data), recorded_model(data)).drop("cut_short")
+
+
+def export_enriched_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the backlog, export the store with all its replies, and return the documents."""
+    data, path = DataFolder(spark, data_dir), work_folder(spark, "documents")
+    store = working_store(data)
+    upkeep.enrich_backlog(store, recorded_model(data))
+    export_enriched(store.read(), path)
+    return read_enriched(spark, path)
 
 
 def compact_distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

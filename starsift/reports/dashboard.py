@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.dates import default_start
+from starsift.functions.dates import END_SLACK_DAYS, default_start
 from starsift.operators.joins import union_all
 from starsift.operators.lineage import checkpoint, save_table
 from starsift.reports import sections
@@ -70,22 +70,24 @@ def build_report(
     start: date | None = None,
     end: date | None = None,
     row_limit: int | None = None,
+    end_slack_days: int = END_SLACK_DAYS,
 ) -> Report:
     """The report for each of the periods, over the given dates or each period's default range.
 
     Only the widest range is read. It is reduced to daily tallies once, and every section comes
-    from those, so they agree even if the store grows meanwhile.
+    from those, so they agree even if the store grows meanwhile. With `end_slack_days=0`, the report
+    stops on its end date.
     """
     if not periods or not set(periods) <= set(PERIODS) or language not in LANGUAGES:
         raise ValueError(f"A report needs periods from {PERIODS} and a language from {LANGUAGES}.")
     end = end or today
     starts = {name: F.lit(start or default_start(F.lit(today), name)) for name in periods}
-    in_range = in_report_range(reviews, F.array_min(F.array(*starts.values())), end)
+    in_range = in_report_range(reviews, F.array_min(F.array(*starts.values())), end, end_slack_days)
     ranges = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
     covered = (
         checkpoint(daily_tallies(in_range, ALL_TALLIES))
         .select("*", F.explode(ranges).alias("report_period", "range_start"))
-        .withColumn("range_end", F.lit(end))
+        .withColumn("last_day", F.date_add(F.lit(end), end_slack_days))
         .filter(is_covered())
     )
 

@@ -1,5 +1,7 @@
 """Apps' store pages: their current state, and how reviews compare with them."""
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,8 +56,16 @@ def profile_sheet(profiles: DataFrame) -> DataFrame:
 
 
 def side_by_side(sheet: DataFrame, app_ids: list[str]) -> DataFrame:
-    """A few apps of a `profile_sheet` as columns, with one row per attribute."""
-    return sheet.groupBy("attribute").pivot("app_id", app_ids).agg(F.max("attribute_value"))
+    """A few apps of a `profile_sheet` as columns, with one row per attribute.
+
+    A column is headed by its app's title, or by its id if the title is missing or shared.
+    """
+    chosen = sheet.filter(F.col("app_id").isin(app_ids))
+    titles = dict(chosen.select("app_id", "title").dropna().distinct().collect())
+    uses = Counter(["attribute", *app_ids, *titles.values()])
+    headings = [titles[app] if uses[titles.get(app)] == 1 else app for app in app_ids]
+    wide = chosen.groupBy("attribute").pivot("app_id", app_ids).agg(F.max("attribute_value"))
+    return wide.toDF("attribute", *headings)
 
 
 def listed_versus_reviews(listings: DataFrame, reviews: DataFrame) -> DataFrame:

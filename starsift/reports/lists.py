@@ -10,7 +10,7 @@ from starsift.functions.dates import END_SLACK_DAYS
 from starsift.functions.labels import is_known_topic, label_sentiment
 from starsift.functions.numbers import percent
 from starsift.functions.text import clean_translation
-from starsift.operators.joins import keys_of
+from starsift.operators.joins import Lookup
 from starsift.operators.lineage import checkpoint
 from starsift.operators.ranking import (
     last_per_key,
@@ -63,12 +63,13 @@ def review_rows(
     end: date,
     sentiment: str | None = None,
     topic: str | None = None,
+    end_slack_days: int = END_SLACK_DAYS,
 ) -> DataFrame:
     """A report range's reviews, cleaned for display and numbered per app from the newest.
 
     `sentiment` and `topic` narrow the list to one label each.
     """
-    rows = in_report_range(reviews, start, end)
+    rows = in_report_range(reviews, start, end, end_slack_days)
     rows = rows.withColumn("sentiment", label_sentiment(F.col("score")))
     for column, label in (("sentiment", sentiment), ("topic", topic)):
         if label is not None:
@@ -99,7 +100,7 @@ def topic_tables(
     limiting topic in `max_rows`, and the limit that applied in `shown_rows`.
 
     The tallies show which days can reach a table and at which row each starts. Only those days'
-    reviews are ranked, once each, however many reports share them.
+    reviews are ranked, once each and only as deep as needed, however many reports share them.
     """
     report = Window.partitionBy(*by)
     newer = Window.partitionBy(*by, "topic").orderBy(F.desc("review_date"), F.desc("closing_day"))
@@ -117,10 +118,12 @@ def topic_tables(
     )
 
     cell = [*DAY_KEY, "topic"]
-    depth = days.agg(F.max(F.col("shown_rows") - F.col("rows_above"))).first()[0] or 0
-    candidates = keys_of(days, cell).join(with_day_key(labelled(reviews)), cell)
+    needed = F.least(F.col("shown_rows") - F.col("rows_above"), "review_count")
+    depths = days.groupBy(*cell).agg(F.max(needed).alias("depth"))
+    depths = Lookup(depths, deepest=F.zeroifnull(F.max("depth")))
+    candidates = depths.join(with_day_key(labelled(reviews)), cell)
     return (
-        top_per_group(candidates, cell, newest_first(), depth)
+        top_per_group(candidates, cell, newest_first(), depths.measured["deepest"], F.col("depth"))
         .join(days, cell)
         .withColumn("row_no", F.col("rows_above") + F.col("row_no"))
         .filter(F.col("row_no") <= F.col("shown_rows"))

@@ -1,68 +1,105 @@
 """Answering all saved report requests together.
 
-The store is reduced to daily tallies once and requests are matched with those, so a review is
-never copied for each request that covers it.
+Only the apps and dates that were asked for are read, and reduced to daily tallies once. A range's
+totals are the difference of two running totals, and its charts meet the tallies month by month. So
+no review is copied for each request, and no request is set against all of its app's days.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.dates import default_start, last_covered_day
+from starsift.functions.dates import END_SLACK_DAYS, default_start, month_number
+from starsift.functions.labels import is_low_score, known_topic
+from starsift.operators.joins import Lookup, skew_join, union_all
+from starsift.operators.lineage import checkpoint, measure_while
 from starsift.reports import sections
 from starsift.reports.lists import in_language, topic_tables
 from starsift.reports.tallies import (
+    DAY_KEY,
     RATING_TALLIES,
     SENTIMENT_TALLIES,
     TOPIC_TALLIES,
     TREND_TALLIES,
     daily_tallies,
     roll_up,
+    total_of,
+    with_day_key,
 )
+from starsift.sources.store import within_days
+from starsift.vocabulary import MAX_SCORE, TOPICS
+
+# The groups of reviews among which a change in rating is shared out.
+SEGMENTS = ("Positive", *TOPICS, "Unlabelled")
 
 _PER_REQUEST = ["request_id", "report_period"]
 
 
-def resolve_ranges(requests: DataFrame) -> DataFrame:
-    """Add `range_start` and `range_end`: the dates asked for, or the period's defaults."""
+def resolve_ranges(requests: DataFrame, end_slack_days: int = END_SLACK_DAYS) -> DataFrame:
+    """Add `range_start` and `range_end`, as asked for or by default, and the `last_day` taken in.
+
+    The other functions here take requests that are resolved in this way.
+    """
     start = default_start(F.col("requested_on"), F.col("report_period"))
+    end = F.coalesce("end_date", "requested_on")
     return requests.withColumns(
         {
             "range_start": F.coalesce("start_date", start),
-            "range_end": F.coalesce("end_date", "requested_on"),
+            "range_end": end,
+            "last_day": F.date_add(end, end_slack_days),
         }
     )
 
 
 def is_covered() -> Column:
-    """Whether a day's tallies lie between `range_start` and `range_end`."""
-    in_time = F.col("closing_day") <= last_covered_day(F.col("range_end"))
+    """Whether a day's tallies lie between `range_start` and 23:59:59 of `last_day`."""
+    in_time = F.col("closing_day") <= F.col("last_day")
     return (F.col("review_date") >= F.col("range_start")) & in_time
 
 
 def covered_days(requests: DataFrame, reviews: DataFrame, tallies: Iterable[str]) -> DataFrame:
     """Each request beside the daily tallies of its app and range."""
-    days = daily_tallies(reviews, tallies)
-    return days.join(resolve_ranges(requests), "app_id").filter(is_covered())
+    days = daily_tallies(_asked_for(requests, reviews), tallies)
+    days = days.withColumn("month", month_number(F.col("review_date")))
+    days, seen = measure_while(checkpoint, days, first=F.min("month"), last=F.max("month"))
+    first = F.greatest(month_number(F.col("range_start")), F.lit(seen["first"] or 0))
+    last = F.least(month_number(F.col("last_day")), F.lit(seen["last"] or 0))
+    months = requests.withColumn("month", F.explode(F.when(first <= last, F.sequence(first, last))))
+    return months.join(days, ["app_id", "month"]).filter(is_covered())
+
+
+def range_totals(ranges: DataFrame, days: DataFrame) -> DataFrame:
+    """Add the sums of the daily tallies that each distinct range covers; zeros if it covers none.
+
+    A range's two ends join its app's timeline as empty entries, and read the running totals there.
+    """
+    tallies = [name for name in days.columns if name not in DAY_KEY]
+    # A day takes two steps: up to 23:59:59, and the fraction of a second after that.
+    steps = days.withColumn("step", F.unix_date("review_date") + F.unix_date("closing_day"))
+    before = 2 * F.unix_date("range_start") - 1
+    through = F.greatest(2 * F.unix_date("last_day"), before)
+    signed = F.create_map(F.lit(-1), before, F.lit(1), through)
+    ends = ranges.select("*", F.explode(signed).alias("sign", "step"))
+
+    key, so_far = ["app_id", "step"], Window.partitionBy("app_id").orderBy("step")
+    timeline = roll_up(union_all([steps, ends.select(*key)]), key, tallies)
+    running = timeline.select(*key, *[F.sum(name).over(so_far).alias(name) for name in tallies])
+    totals = [F.zeroifnull(F.sum(F.col("sign") * F.col(name))).alias(name) for name in tallies]
+    return skew_join(ends, running, key).groupBy(*ranges.columns).agg(*totals)
 
 
 def score_cards(requests: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every request's range, headline numbers and sentiment split, even if it covers nothing."""
-    covered = covered_days(requests, reviews, RATING_TALLIES)
-    return (
-        resolve_ranges(requests)
-        .join(roll_up(covered, ["request_id"], RATING_TALLIES), "request_id", "left")
-        .select(
-            "request_id",
-            "app_id",
-            "range_start",
-            "range_end",
-            F.col("review_count").alias("total_reviews"),
-            sections.average_rating(),
-            *SENTIMENT_TALLIES,
-        )
-        .fillna(0, ["total_reviews", *SENTIMENT_TALLIES])
+    return _totals(requests, reviews, RATING_TALLIES).select(
+        "request_id",
+        "app_id",
+        "range_start",
+        "range_end",
+        F.col("review_count").alias("total_reviews"),
+        sections.average_rating(),
+        *SENTIMENT_TALLIES,
     )
 
 
@@ -81,8 +118,8 @@ def sentiment_trends(requests: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def topic_shares(requests: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The topic percentages that head the topic tables of every request that covers any review."""
-    return sections.topic_share(covered_days(requests, reviews, TOPIC_TALLIES), ["request_id"])
+    """The six percentages that head every request's topic tables, even if it covers nothing."""
+    return sections.topic_share(_totals(requests, reviews, TOPIC_TALLIES), ["request_id"])
 
 
 def topic_reviews(requests: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -90,3 +127,63 @@ def topic_reviews(requests: DataFrame, reviews: DataFrame) -> DataFrame:
     covered = covered_days(requests, reviews, TOPIC_TALLIES)
     tables = topic_tables(reviews, covered, ["request_id", "report_language"], F.col("row_limit"))
     return in_language(tables, ["request_id"], F.col("report_language"))
+
+
+def rating_drivers(requests: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How much each of the `SEGMENTS` moved the rating, against the equally long range before.
+
+    Ranges here are whole days and stop on their end date. A segment's loss is the stars that its
+    reviews withheld, per review of the range. The effects add up to the change in rating.
+    """
+    start, end, score = F.col("range_start"), F.col("range_end"), F.col("score")
+    both = F.stack(
+        F.lit(2),
+        *(F.lit("current"), start, end),
+        *(F.lit("previous"), start - (F.datediff(end, start) + 1), start - 1),
+    )
+    ranges = requests.select("request_id", "app_id", both.alias("side", "range_start", "last_day"))
+
+    complaint = F.coalesce(known_topic(F.col("topic")), F.lit(SEGMENTS[-1]))
+    segment = F.when(is_low_score(score), complaint).otherwise(SEGMENTS[0])
+    counts, losses = ([f"{kind}_{n}" for n in range(len(SEGMENTS))] for kind in ("count", "loss"))
+    withheld = [F.when(segment == name, MAX_SCORE - score.cast("long")) for name in SEGMENTS]
+    days = (
+        with_day_key(_asked_for(ranges, reviews))
+        .withColumn("closing_day", F.col("review_date"))
+        .groupBy(*DAY_KEY)
+        .agg(*map(F.count, withheld), *map(F.sum, withheld))
+        .toDF(*DAY_KEY, *counts, *losses)
+    )
+
+    def per_review(stars: Column) -> Column:
+        return F.try_divide(stars, total_of(counts))
+
+    def of(side: str, figure: str) -> Column:
+        return F.max(F.when(F.col("side") == side, F.col(figure)))
+
+    cells = zip(map(F.lit, SEGMENTS), map(F.col, counts), map(per_review, map(F.col, losses)))
+    rows = F.stack(F.lit(len(SEGMENTS)), *[cell for row in cells for cell in row])
+    rating = per_review(MAX_SCORE * total_of(counts) - total_of(losses)).alias("rating")
+    figures = [(side, figure) for figure in ("count", "rating") for side in ("current", "previous")]
+    return (
+        range_totals(ranges, days)
+        .select("request_id", "side", rating, rows.alias("segment", "count", "loss"))
+        .groupBy("request_id", "segment")
+        .agg(
+            *[of(side, figure).alias(f"{side}_{figure}") for side, figure in figures],
+            (of("previous", "loss") - of("current", "loss")).alias("rating_effect"),
+        )
+    )
+
+
+def _totals(requests: DataFrame, reviews: DataFrame, tallies: Sequence[str]) -> DataFrame:
+    return range_totals(requests, daily_tallies(_asked_for(requests, reviews), tallies))
+
+
+def _asked_for(ranges: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The reviews of the ranges' apps, between their first day and the day after their last."""
+    first, last = F.min(F.unix_date("range_start")), F.max(F.unix_date("last_day"))
+    spans = ranges.groupBy("app_id").agg(first.alias("first"), (last + 1).alias("last"))
+    apps = Lookup(spans, first=F.zeroifnull(F.min("first")), last=F.zeroifnull(F.max("last")))
+    bounds = (F.date_add(F.lit(date(1970, 1, 1)), apps.measured[end]) for end in ("first", "last"))
+    return apps.join(within_days(reviews, *bounds), ["app_id"], "left_semi")

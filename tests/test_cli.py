@@ -6,6 +6,7 @@ import pytest
 
 from starsift.cli import main
 from starsift.sources.landed import DataFolder
+from starsift.sources.legacy import ENRICHED_FIELDS, read_enriched
 from starsift.sources.store import ReviewStore
 from tests.builders import at
 from tests.support import assert_matches_sql, rows_of
@@ -78,6 +79,17 @@ def test_raw_dumps_of_two_apps_are_imported(spark, tmp_path, run):
     ]
 
 
+def test_an_export_keeps_replies_that_were_patched_in(spark, awkward_dir, tmp_path, run):
+    store = "--store {out}/store --legacy {data}/review_store.parquet"
+    run(f"enrich {store} --replay {{data}}/model_calls.parquet")
+    run(f"export {store} --output {{out}}/documents --batch-size 50")
+    exported = read_enriched(spark, f"{tmp_path}/documents")
+    assert_matches_sql(exported, awkward_dir, "export_enriched_store")
+    for path in tmp_path.glob("documents/app=*/*.json"):
+        lines = path.read_bytes().splitlines()
+        assert len(lines) <= 50 and tuple(json.loads(lines[0])) == ENRICHED_FIELDS
+
+
 def test_a_collection_can_be_compacted(spark, awkward_dir, tmp_path, run):
     run("compact --documents {data}/review_store.parquet --table {out}/table --output {out}/kept")
     kept = spark.read.parquet(f"{tmp_path}/kept")

@@ -1,29 +1,46 @@
 """Loading and maintaining a store, including runs that are repeated or stopped midway."""
 
+import random
+from datetime import timedelta
+from itertools import pairwise
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starsift.enrichment.live import LiveModel
 from starsift.enrichment.recorded import RecordedModel
-from starsift.ingest import upkeep
+from starsift.ingest import audits, upkeep
 from starsift.ingest.backfill import backfill, import_documents, quarantine_of, rewrite_store
 from starsift.ingest.current import CurrentReviews
+from starsift.ingest.cycle import run_cycle
 from starsift.ingest.daily import Ingest, enrich_unseen_complaints
 from starsift.ingest.prefilter import KnownReviewFilter
 from starsift.ingest.sightings import first_sightings
+from starsift.plans.dashboard.queries import CYCLE_DAY
 from starsift.plans.ingest import queries
 from starsift.plans.workspace import recorded_model, working_ingest, working_store
 from starsift.reports import sections
+from starsift.reports.dashboard import Report
 from starsift.reports.rollup import DailyRollup
 from starsift.reports.tallies import dated
 from starsift.sources import schemas
 from starsift.sources.landed import DataFolder
 from starsift.sources.marker import RefreshMarker
 from starsift.sources.store import ReviewStore
-from starsift.sources.tables import SnapshotTable, StagedBatches
+from starsift.sources.tables import KeyedTable, SnapshotTable, StagedBatches
 from tests.awkward import FETCHES
-from tests.builders import calls, feed_of, frame, review, reviews_of, sighting
+from tests.builders import (
+    at,
+    calls,
+    feed_of,
+    frame,
+    land,
+    review,
+    reviews_of,
+    sighting,
+    write_folder,
+)
 from tests.support import (
     NO_BROADCASTS,
     STATEMENTS,
@@ -71,11 +88,12 @@ def test_the_two_rules_on_a_store_that_starts_empty(spark, ingest, rule, kept):
 
 def test_a_stopped_daily_job_resumes_without_losing_or_doubling_rows(data):
     ingest, feed = working_ingest(data), data.table("review_feed")
-    # A run publishes its rows and then its stamp: stop before the second rows and the last stamp.
-    with stopping_at(StagedBatches, "publish", call=3):
+    # A job publishes its plan, and then each run its rows and its stamp: stop before the second
+    # rows, and before the last stamp.
+    with stopping_at(StagedBatches, "publish", call=4):
         ingest.by_id_or_name(feed)
     assert rows_of(ingest.marker.read()) == [("Saturday, August 31 2024 at 00:00:00",)]
-    with stopping_at(StagedBatches, "publish", call=2 * (len(FETCHES) - 1)):
+    with stopping_at(StagedBatches, "publish", call=1 + 2 * (len(FETCHES) - 1)):
         ingest.by_id_or_name(feed, fetches_per_pass=3)
     assert len(ingest.store.rows.batches()) == len(FETCHES)
     ingest.by_id_or_name(feed)
@@ -103,6 +121,15 @@ def test_tasks_that_fail_once_lose_and_double_nothing(spark, ingest, rule):
     assert stored.count() == stored.select("storage_id").distinct().count() == 40
 
 
+def test_a_fetch_that_lands_in_parts_is_stored_whole(spark, ingest):
+    parts = [("a", "r1"), ("late app", "r1"), ("a", "r2")]
+    rows = [sighting(review_id, app_id=app, user_name=review_id) for app, review_id in parts]
+    for landed in (1, 2, 3, 3):
+        ingest.by_id_or_name(feed_of(spark, *rows[:landed]))
+    assert rows_of(ingest.store.read(), "app_id", "review_id") == sorted(parts)
+    assert len(ingest.store.rows.batches()) == 3
+
+
 def test_only_unseen_complaints_are_enriched(spark):
     rows = [sighting("known", score=1), sighting("raised", 1, score=1), sighting("new", score=2)]
     feed = feed_of(spark, *rows, sighting("raised", 2, score=5))
@@ -124,6 +151,70 @@ def test_a_restarted_backfill_loads_no_line_twice(spark, data, tmp_path):
     assert sorted(seen) == rows_of(data.table("history_lines"), "line_id")
 
 
+def test_a_second_export_may_reuse_line_ids(spark, tmp_path):
+    for export in ("first", "second", "second"):
+        payloads = [f'{{"reviewId": "{export} {n}"}}' for n in range(3)] + [f"broken {export}"]
+        if not (tmp_path / export).exists():
+            lines = [{"line_id": n, "app_id": "app", "payload": p} for n, p in enumerate(payloads)]
+            land(tmp_path / export, schemas.HISTORY_LINE, lines)
+        backfill(spark, f"{tmp_path}/{export}", f"{tmp_path}/store")
+    assert ReviewStore(spark, f"{tmp_path}/store").read().count() == 6
+    assert quarantine_of(spark, f"{tmp_path}/store").read().count() == 2
+
+
+def test_two_imports_in_turn_are_both_stored(spark, data, tmp_path):
+    store, documents = ReviewStore(spark, str(tmp_path)), data.table("review_store")
+    for half in (0, 1, 0):
+        import_documents(store, documents.filter(F.pmod("storage_id", F.lit(2)) == half))
+    imported = store.read().select(*schemas.REVIEW_COLUMNS, "review_month")
+    assert_matches_sql(imported, data.path, "import_legacy_store")
+
+
+def test_a_stopped_or_repeated_cycle_gives_the_same_report(data, tmp_path):
+    ingest = working_ingest(data)
+
+    def run(output):
+        inputs = map(data.table, ("history_lines", "review_feed", "app_listings"))
+        return run_cycle(ingest, *inputs, CYCLE_DAY, f"{tmp_path}/{output}")
+
+    with stopping_at(StagedBatches, "publish", call=6):
+        run("stopped")
+    with stopping_at(Report, "publish"):
+        run("unpublished")
+    stored = rows_of(ingest.store.read())
+    assert_matches_sql(run("again").metrics(), data.path, "collect_and_report")
+    assert rows_of(ingest.store.read()) == stored
+
+
+def test_small_offsets_between_apps_do_not_change_their_coverage(spark):
+    runs = {"always": (1, 2, 3), "gap": (1, 3), "stopped": (1, 2)}
+    feed = [
+        sighting(app_id=app, fetched_at=at(f"2024-09-0{day} 23:55") + timedelta(minutes=4) * place)
+        for place, (app, days) in enumerate(runs.items())
+        for day in days
+    ]
+    tracked = frame(spark, schemas.TRACKED_APP, [{"app_id": app} for app in [*runs, "absent"]])
+    stored = reviews_of(spark, *[review(app_id=app) for app in runs])
+    coverage = audits.app_coverage(tracked, stored, feed_of(spark, *feed))
+    assert rows_of(coverage, "app_id", "status", "missed_runs") == [
+        ("absent", "never fetched", 3),
+        ("always", "current", 0),
+        ("gap", "current", 1),
+        ("stopped", "behind", 1),
+    ]
+
+
+def test_vanished_reviews_of_one_app_over_many_weeks(spark, tmp_path):
+    draw, feed = random.Random(1), []
+    for day in range(0, 200, 3):
+        fetched_at = at("2024-01-01") + timedelta(days=day)
+        for number in draw.sample(range(day - draw.choice([4, 4, 4, 60]), day + 2), 4):
+            written = at("2024-01-01 06:00") + timedelta(days=number)
+            feed.append(sighting(f"r{number}", fetched_at=fetched_at, reviewed_at=written))
+    folder = write_folder(tmp_path, review_feed=feed)
+    assert_matches_sql(audits.vanished_reviews(feed_of(spark, *feed)), folder, "vanished_reviews")
+
+
 def test_the_quarantine_holds_every_other_line_unchanged(spark, data):
     quarantined = queries.backfill_quarantine(spark, data.path)
     others = f"FROM history_lines ANTI JOIN ({STATEMENTS['backfill_reviews']}) USING (line_id)"
@@ -170,19 +261,40 @@ def test_a_rewritten_store_has_the_same_rows_and_needs_no_join(spark, data, tmp_
     assert appended in target.rows.batches() and "Join" not in plan_of(target.read())
 
 
-def test_a_restarted_backlog_job_does_not_ask_again(spark, tmp_path):
-    journal = tmp_path / "asks"
+def counting_model(journal):
+    """A model that saves every ten rows, and marks each ask in a file."""
 
     def ask(prompt):
         with journal.open("a") as marks:
             marks.write(".")
         return "[EN: Network]"
 
+    return LiveModel(lambda: ask, workers=2, rows_per_save=10)
+
+
+@pytest.mark.parametrize("rule", [Ingest.by_id, Ingest.by_id_or_name])
+def test_a_stopped_ingest_does_not_ask_again_for_saved_replies(spark, ingest, tmp_path, rule):
+    journal = tmp_path / "asks"
+    paying = Ingest(ingest.store, ingest.marker, counting_model(journal))
+    rows = [sighting(f"r{n}", score=1 + n % 4, user_name=str(n)) for n in range(40)]
+    feed = feed_of(spark, *rows)
+    with stopping_at(KeyedTable, "merge", call=2):
+        rule(paying, feed)
+    assert 0 < len(journal.read_text()) < 2 * 30
+    with stopping_at(ReviewStore, "stage"):
+        rule(paying, feed)
+    rule(paying, feed)
+    assert len(journal.read_text()) == 2 * 30
+    assert rows_of(ingest.store.read(), "topic") == [(None,)] * 10 + [("Network",)] * 30
+
+
+def test_a_restarted_backlog_job_does_not_ask_again(spark, tmp_path):
+    journal = tmp_path / "asks"
     store = ReviewStore(spark, f"{tmp_path}/store")
     store.append(reviews_of(spark, review(score=5), *[review(score=1) for _ in range(30)]))
-    model = LiveModel(lambda: ask, workers=2)
+    model = counting_model(journal)
     with stopping_at(ReviewStore, "patch", call=2):
-        upkeep.enrich_backlog(store, model, rows_per_save=10)
+        upkeep.enrich_backlog(store, model)
     assert 0 < store.read_patched().count() < 30
 
     upkeep.enrich_backlog(store, model)
@@ -258,10 +370,10 @@ def test_prefilter_misses_no_stored_review_and_rarely_alarms(spark, tmp_path):
         return spark.range(start, end).toDF("record_id").withColumns(cells)
 
     summary = KnownReviewFilter(spark, str(tmp_path))
-    summary.add(numbered(0, 20_000))
-    summary.add(numbered(20_000, 25_000))
-    assert summary.screen(numbered(0, 25_000)).filter("maybe_known").count() == 25_000
-    assert summary.screen(numbered(25_000, 50_000)).filter("maybe_known").count() < 0.02 * 25_000
+    for start, end in pairwise([0, 20_000, 25_000, 40_000, 80_000, 150_000, 300_000, 420_000]):
+        summary.add(numbered(start, end))
+        assert summary.screen(numbered(-25_000, 0)).filter("maybe_known").count() < 0.02 * 25_000
+    assert summary.screen(numbered(0, 420_000)).filter("maybe_known").count() == 420_000
 
 
 def test_prefilter_lists_each_fetched_review_once(spark, data):

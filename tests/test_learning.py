@@ -3,13 +3,18 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.functions.labels import topic_order
+from starsift.learning.aspects import review_aspects
 from starsift.learning.classifiers import predict_sentiment, predict_topics
 from starsift.learning.forecast import forecast_complaints
+from starsift.learning.label_check import check_labels
 from starsift.learning.themes import discover_themes
+from starsift.reports.lists import labelled
 from starsift.sources.landed import DataFolder
 from starsift.vocabulary import TOPICS
 from tests.builders import at, review, reviews_of
@@ -86,6 +91,60 @@ def test_themes_cover_odd_texts(spark, awkward_dir, tmp_path):
     assert themes.rows.count() == sum(any(map(str.isalpha, text)) for text in texts)
 
 
+def test_a_word_outside_the_commonest_thousands_shapes_a_theme(spark, tmp_path):
+    # Made-up words: two vocabularies in four complaints each, and two words rarer than all those.
+    def vocabulary(initial):
+        return [initial + "".join(letters) for letters in product("abcdefghijk", repeat=3)]
+
+    texts = [" ".join(vocabulary(initial)) for initial in "xy" for _ in range(4)]
+    texts[0] += " langka"
+    texts[4] += " jarang"
+    rows = [review(score=1, content_original=text) for text in [*texts, "langka", "jarang"]]
+    themes = discover_themes(reviews_of(spark, *rows), str(tmp_path), theme_count=2)
+    found = [theme for _, theme in rows_of(themes.rows, "storage_id", "theme_no")]
+    assert found[-2] == found[0] != found[4] == found[-1]
+
+
+def test_planted_wrong_labels_are_suspected(reviews, tmp_path):
+    verdicts = check_labels(reviews, f"{tmp_path}/true")
+    (_, trusted, high), (_, suspects, low) = rows_of(
+        verdicts.groupBy("suspect").agg(F.count("*"), F.avg("label_support"))
+    )
+    assert suspects <= 0.25 * (suspects + trusted) and low < high
+    listed = reviews.sparkSession.read.parquet(f"{tmp_path}/true/suspects")
+    assert listed.dropna(subset="content_original").count() == suspects
+
+    draw = F.pmod(F.xxhash64("app_id", "review_id"), F.lit(100))
+    another = F.lit([*TOPICS, *TOPICS])[(topic_order(F.col("topic")) + draw).cast("int")]
+    planted = labelled(reviews).withColumn("topic", F.coalesce(F.when(draw < 5, another), "topic"))
+    caught = rows_of(check_labels(planted, f"{tmp_path}/planted").filter(draw < 5), "suspect")
+    assert caught.count((True,)) >= 0.8 * len(caught) > 0
+
+
+def test_a_reviews_own_label_never_sways_its_suggestion(spark, tmp_path):
+    others = [review(f"r{n}", topic="Network", content_original="sinyal hilang") for n in range(2)]
+    supports = []
+    for topic in TOPICS:
+        own = [review("own", topic=topic, content_original="sinyal unik") for _ in range(9)]
+        verdicts = check_labels(reviews_of(spark, *others, *own), f"{tmp_path}/{topic}")
+        (row,) = verdicts.filter("review_id = 'own'").collect()
+        assert row.suggested_topic == "Network"
+        supports.append(row.label_support)
+    assert sum(supports) == pytest.approx(1)
+
+
+def test_a_mixed_review_is_split_into_its_points(spark, reviews):
+    text = "Kuota data boros banget, tapi teks terjemahan mantap!! "
+    text += "iklan tidak bagus di versi 4.2 👍. 👍"
+    mixed = reviews_of(spark, review("mixed", storage_id=-1, score=3, content_original=text))
+    points = review_aspects(reviews.unionByName(mixed)).filter("review_id = 'mixed'")
+    assert rows_of(points, "point_no", "point_text", "subject", "topic", "stance") == [
+        (1, "Kuota data boros banget", "kuota data", "Network", "complaint"),
+        (2, "teks terjemahan mantap", "teks terjemahan", "Watching Experience", "praise"),
+        (3, "iklan tidak bagus di versi 4.2 👍", "iklan", "Advertisement", "complaint"),
+    ]
+
+
 def test_forecast_beats_last_week_and_ignores_the_future(spark):
     draw, first_day = random.Random(8), at("2024-08-19")
     counts = {("new", 3): 4, ("dormant", -300): 1}

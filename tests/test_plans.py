@@ -35,7 +35,19 @@ def test_one_narrow_scan_few_shuffles_and_no_python(spark, sample_dir, name):
         ("dashboard_review_rows", "LessThanOrEqual(reviewed_at,2024-09-01T23:59:59)"),
         ("app_profile_sheet", "EqualTo(country,id)"),
         ("approx_complaint_phrases", "LessThanOrEqual(score,3)"),
+        ("topic_trend", "In(topic, [Advertisement,"),
+        ("latest_per_topic", "In(topic, [Advertisement,"),
+        ("requested_score_cards", "GreaterThanOrEqual(reviewed_at,"),
     ],
 )
 def test_filters_reach_the_scan(spark, sample_dir, name, pushed):
     assert pushed in plan_of(all_queries()[name](spark, sample_dir))
+
+
+@pytest.mark.parametrize(
+    "name", ["vanished_reviews", *[name for name in all_queries() if name.startswith("requested_")]]
+)
+def test_nothing_is_paired_by_its_app_alone(spark, awkward_dir, name):
+    plan = plan_of(all_queries()[name](spark, awkward_dir))
+    keys = re.findall(r"Left keys \[\d+\]: \[(.*)\]\n.*\nJoin type: (?!LeftSemi)", plan)
+    assert keys and not any(re.fullmatch(r"app_id#\d+", key) for key in keys)

@@ -12,7 +12,7 @@ from statistics import mean
 import pytest
 
 from starsift.plans.insights import queries as insights
-from starsift.reports import audience, label_quality, lists, ratings, replies
+from starsift.reports import audience, label_quality, listings, lists, ratings, replies, requests
 from starsift.reports.dashboard import build_report
 from starsift.sources import schemas
 from starsift.sources.landed import DataFolder
@@ -92,6 +92,51 @@ def test_review_list_can_be_narrowed(example):
     assert lists.in_report_range(example, START, END, end_slack_days=0).count() == 6
 
 
+def test_a_report_can_stop_on_its_end_date(example):
+    report = report_on(example, today=END, periods=["day"], start=START, end_slack_days=0)
+    assert report.score_cards.first().total_reviews == 6
+    assert lists.review_rows(example, START, END, end_slack_days=0).count() == 6
+
+
+def saved_requests(spark, *ranges, **options):
+    rows = [
+        {"request_id": number, "app_id": app, "start_date": start, "end_date": end}
+        for number, (app, start, end) in enumerate(ranges)
+    ]
+    return requests.resolve_ranges(frame(spark, schemas.REPORT_REQUEST, rows), **options)
+
+
+def test_every_request_gets_six_topic_shares(spark, example):
+    ranges = ("app", START, END), ("app", END, START), ("unknown", START, END)
+    shares = requests.topic_shares(saved_requests(spark, *ranges, end_slack_days=0), example)
+    assert rows_of(shares.groupBy("request_id").count()) == [(0, 6), (1, 6), (2, 6)]
+    counted = rows_of(shares.filter("review_count > 0"))
+    assert counted == [(0, "Advertisement", 2, 66.67), (0, "Others", 1, 33.33)]
+
+
+def test_drivers_share_out_the_change_in_rating(spark, example):
+    saved = saved_requests(spark, ("app", date(2024, 1, 9), date(2024, 1, 11)))
+    drivers = requests.rating_drivers(saved, example)
+    assert set(rows_of(drivers, "previous_rating", "current_rating")) == {(2.75, 3.0)}
+    effects = dict(rows_of(drivers.filter("rating_effect <> 0"), "segment", "rating_effect"))
+    assert effects == {
+        "Advertisement": 1.75,
+        "Others": 0.5,
+        "Network": -0.75,
+        "Unlabelled": -1.0,
+        "Positive": -0.25,
+    }
+
+
+def test_the_wide_sheet_is_headed_by_titles_that_tell_apps_apart(spark):
+    titles = {"a": "Made-up Player", "b": "Twin", "c": "Twin", "d": None}
+    rows = [{"app_id": a, "title": t, "lang": "id", "country": "id"} for a, t in titles.items()]
+    pages = frame(spark, schemas.LISTING, rows)
+    sheet = listings.profile_sheet(listings.app_profiles(pages, pages.select("app_id")))
+    wide = listings.side_by_side(sheet, list(titles))
+    assert wide.columns == ["attribute", "Made-up Player", "b", "c", "d"]
+
+
 def scores_of(days):
     return [score for _, scores in days for score in scores]
 
