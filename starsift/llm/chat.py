@@ -1,8 +1,8 @@
 r"""Conversations as training text: turn-aligned windows within a token budget, with a loss mask.
 
-A turn is written as `### role: text</turn>` and a line break. Inside roles and texts, control strings
-become backslash codes, so no text can pass for a turn and every text can be read back exactly.
-Everything here is built from Spark's own functions.
+A turn is written as `### role: text</turn>` and a line break. Inside roles and texts, control
+strings become backslash codes, so no text can pass for a turn and every text can be read back
+exactly. Everything here is built from Spark's own functions.
 """
 
 from collections.abc import Callable
@@ -47,17 +47,17 @@ def format_windows(
     """Format rows of `conv_id`, `turn`, `role` and `text` as windows of at most `budget` tokens.
 
     A window has the conversation's opening system turn, if any; then as many of the preceding turns
-    as fit `history_tokens`; then its own turns. Each turn is the own turn of exactly one window, and
-    only there is an assistant's text under the loss mask.
+    as fit `history_tokens`; then its own turns. Each turn is the own turn of exactly one window,
+    and only there is an assistant's text under the loss mask.
 
     Returns `conv_id`, `first_turn` (the number of turns before its own), `n_context` (leading turns
-    that are repeats), `n_turns` (its own), `n_tokens`, `over_budget`, `text`, and `loss_spans`: each
-    target's `start` in the text, counted in code points from zero, and its `length`.
+    that are repeats), `n_turns` (its own), `n_tokens`, `over_budget`, `text`, and `loss_spans`:
+    each target's `start` in the text, counted in code points from zero, and its `length`.
 
     No turn is cut: one that can't fit gets a window to itself, marked `over_budget`. Null roles and
-    texts count as empty, and null `conv_id`s make one conversation. Turns are ordered by number, nulls
-    last, then by role and text; repeated rows are repeated turns. A long conversation is summed in
-    blocks of `block_turns` turn numbers, and is never gathered in one task.
+    texts count as empty, and null `conv_id`s make one conversation. Turns are ordered by number,
+    nulls last, then by role and text; repeated rows are repeated turns. A long conversation is
+    summed in blocks of `block_turns` turn numbers, and is never gathered in one task.
     """
     tokens, start, system = F.col("tokens"), F.col("start"), F.col("system")
     room = F.greatest(budget - F.zeroifnull(system["tokens"]), F.lit(1))
@@ -87,7 +87,7 @@ def format_windows(
     earliest = F.greatest(span[0]["start"] - history, _end(span) - room)
     repeated = F.filter(
         F.concat("offered", own),
-        lambda t: ~t["is_system"] & (t["start"] >= earliest) & (t["position"] < span[0]["position"]),
+        lambda t: ~t.is_system & (t.start >= earliest) & (t.position < span[0].position),
     )
     retained = F.filter(F.array(system), lambda t: t.isNotNull() & ~span[0]["is_system"])
     context = F.concat(retained, F.transform(repeated, _as_context))
@@ -133,7 +133,7 @@ def _rendered(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> Dat
 
 
 def _placed(rendered: DataFrame, block_turns: int) -> DataFrame:
-    """Add each turn's `position`, its conversation's `system` turn, and the tokens since: `start`."""
+    """Add each turn's `position`, the `system` turn, and in `start` the tokens since that."""
     number = F.coalesce("turn", F.lit((1 << 63) - 1))
     block = F.struct("conv_id", F.floor(number / block_turns).alias("number"))
     blocked = rendered.withColumns({"turn": number, "block": block})

@@ -66,8 +66,8 @@ def remove_contamination(
 ) -> DataFrame:
     """Drop documents with more than `max_hit_share` of their words hit; cut the spans from others.
 
-    By default any hit drops the document. Each cut span leaves a `GAP_MARK`. Documents without hits,
-    null and empty texts among them, pass unchanged, and so do all columns but `text`.
+    By default any hit drops the document. Each cut span leaves a `GAP_MARK`. Documents without
+    hits, null and empty texts among them, pass unchanged, and so do all columns but `text`.
     """
     scanned, found = _scan(docs, benchmark, window, bytes_per_pass, cut=max_hit_share > 0)
     return (

@@ -2,8 +2,8 @@
 
 A word that any language was seen to use is scored by its log relative frequency in each. Any other
 word is scored by the mean over its known n-grams, of the greatest length at which it has some. A
-language that lacks the word or n-gram gets a fixed floor. A text's score is the mean over its words.
-This is the method of Jauhiainen, Lindén and Jauhiainen (2016).
+language that lacks the word or n-gram gets a fixed floor. A text's score is the mean over its
+words. This is the method of Jauhiainen, Lindén and Jauhiainen (2016).
 """
 
 from collections.abc import Collection, Iterator
@@ -64,7 +64,7 @@ class Frequencies:
         return self.keys.get_indexer(hashes.view(np.int64))
 
     def add_to(self, totals: np.ndarray, rows: np.ndarray, entries: np.ndarray, weights) -> None:
-        """Add each entry's weighted gains to its row of `totals`, which has a column per language."""
+        """Add each entry's weighted gains to its row of `totals`, one column per language."""
         sizes = self.bounds[entries + 1] - self.bounds[entries]
         uses = ranges(self.bounds[entries], sizes)
         cells = np.repeat(rows * totals.shape[1], sizes) + self.languages[uses]

@@ -1,11 +1,14 @@
 """The log-likelihood of whole documents under a gated recurrent language model.
 
-Tokens are the words between ASCII white space, with A-Z in lower case, and then one end. Spark counts
-all training words, and every one of them is in the vocabulary. The output is factored by class:
+Tokens are the words between ASCII white space, with A-Z in lower case, and then one end. Spark
+counts all training words, and every one of them is in the vocabulary. The output is factored by
+class:
 
-- The commonest words are symbols of the network, in classes by rank, each with a softmax of its own.
-- All other words fall into classes by their last byte. The network predicts the class, and within it
-  a word has its count plus one as its share. Each such class keeps a share of one for unseen words.
+- The commonest words are symbols of the network, in classes by rank, each with a softmax of its
+  own.
+- All other words fall into classes by their last byte. The network predicts the class, and within
+  it a word has its count plus one as its share. Each such class keeps a share of one for unseen
+  words.
 
 Training is one pass over all training text. Tasks run truncated backpropagation on their own
 documents, and their weights are averaged several times along the way.
@@ -58,7 +61,7 @@ class Vocabulary:
         return np.append(by_rank, np.arange(self.n_head + 1, len(self.masses) + 1))
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's `symbols`, the `log_shares` of the tokens known here, and its `rare_words`."""
+        """Each text's `symbols`, the `log_shares` of tokens known here, and its `rare_words`."""
         words = Words.of(texts, AT_WHITE_SPACE)
         spellings = words.spellings()
         ranks = pc.index_in(spellings, self.words).fill_null(len(self.words)).to_numpy()
@@ -87,9 +90,9 @@ def score_documents(
     """Learn from the documents for which `training` is true, and score every whole document.
 
     Returns `doc_id`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens`, and two log10
-    probabilities: `base_score` under add-one word frequencies, and `score` under the network. A null
-    or empty text is its end token alone, a null `training` counts as false, and repeated rows are
-    counted and scored each time. With nothing to learn from, the network stays untrained.
+    probabilities: `base_score` under add-one word frequencies, and `score` under the network. A
+    null or empty text is its end token alone, a null `training` counts as false, and repeated rows
+    are counted and scored each time. With nothing to learn from, the network stays untrained.
 
     Only words that make up more than one in `max_shared_words` training tokens are broadcast, which
     bounds their number. The counts of all others are joined in, with the same result. `score` is
@@ -147,7 +150,8 @@ def _count_tokens(docs: DataFrame) -> DataFrame:
         for batch in batches:
             yield pa.record_batch({"word": [b""], "count": [len(batch)]})
             for texts in (batch["text"][part] for part in slices(batch["text"], _COUNTING_BYTES)):
-                words = [Words.of(texts[part], AT_WHITE_SPACE).spellings() for part in slices(texts)]
+                parts = (Words.of(texts[part], AT_WHITE_SPACE) for part in slices(texts))
+                words = [part.spellings() for part in parts]
                 tallied = pa.chunked_array(words).value_counts()
                 yield pa.record_batch(tallied.flatten(), ["word", "count"])
 
@@ -156,7 +160,8 @@ def _count_tokens(docs: DataFrame) -> DataFrame:
 
 
 def _vocabulary(counts: DataFrame, shared: Column, n_ends: int, head_words: int) -> Vocabulary:
-    listed = counts.filter(shared).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    commonest_first = [("count", "descending"), ("word", "ascending")]
+    listed = counts.filter(shared).toArrow().sort_by(commonest_first)
     words, frequencies = listed["word"].combine_chunks(), listed["count"].to_numpy()
     n_head = min(head_words, len(words))
     head_shares = frequencies[:n_head] + 1
@@ -214,7 +219,8 @@ def _train(share: DataFrame, network: Network, rate: float, window: int) -> Netw
 
 def _log10_per_share(docs: DataFrame, network: Network, vocabulary: Vocabulary):
     """A function of `symbols`: the sum of each one's log10 probability over its mass."""
-    shared, log_masses = docs.sparkSession.sparkContext.broadcast(network), np.log(vocabulary.masses)
+    shared = docs.sparkSession.sparkContext.broadcast(network)
+    log_masses = np.log(vocabulary.masses)
 
     def score(symbols: pa.Array) -> pa.Array:
         stream, bounds = unpack(symbols, "<u2")

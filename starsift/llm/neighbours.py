@@ -4,9 +4,9 @@ NN-descent (Dong, Charikar and Li, 2011) improves a rough graph on the principle
 a neighbour is likely a neighbour. Each turn joins every node's neighbours, in both directions, with
 their vectors, compares them among themselves, and proposes the closer ones to each other.
 
-The search keeps a beam of the nearest nodes found per query. Each hop joins the beam's new nodes with
-the graph, and their neighbours with the vectors, until no beam changes. Neither the graph nor the
-vectors are ever held whole by one machine.
+The search keeps a beam of the nearest nodes found per query. Each hop joins the beam's new nodes
+with the graph, and their neighbours with the vectors, until no beam changes. Neither the graph nor
+the vectors are ever held whole by one machine.
 """
 
 from dataclasses import dataclass
@@ -55,14 +55,15 @@ def build_graph(
 ) -> NeighbourGraph:
     """Index all `usable_vectors`. Turns go on until less than `settled_share` of the links change.
 
-    A node links to the `degree` nearest that were found, and back to at most as many that link to it.
-    Repeated rows count once, and an id with several vectors has the least of them. Vectors of
+    A node links to the `degree` nearest that were found, and back to at most as many that link to
+    it. Repeated rows count once, and an id with several vectors has the least of them. Vectors of
     differing lengths are compared as if padded with zeros.
     """
     usable = usable_vectors(rows).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     usable = materialize(usable.withColumn("digest", _digest("vector")))
+    smallest = F.min("vec_id").alias("node"), F.min("vector").alias("vector")
     vectors, seen = materialize_measured(
-        usable.groupBy("digest").agg(F.min("vec_id").alias("node"), F.min("vector").alias("vector")),
+        usable.groupBy("digest").agg(*smallest),
         nodes=F.count("*"),
         width=F.zeroifnull(F.max(F.size("vector"))),
     )
@@ -100,8 +101,8 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 1
     """The `k` nearest indexed rows found for each usable query row, other than that of its own id.
 
     Returns `query_id`, `rank` from 1, `vec_id`, and as `score` the Euclidean distance in double
-    precision. Ties go to the smaller `vec_id`. A query starts from the graph's entry points, and from
-    its own node if it is indexed. A wider `beam` finds more. Repeated queries count once.
+    precision. Ties go to the smaller `vec_id`. A query starts from the graph's entry points, and
+    from its own node if it is indexed. A wider `beam` finds more. Repeated queries count once.
     """
     asked = usable_vectors(queries).groupBy("vec_id").agg(F.min("vector"))
     asked = Lookup(asked.toDF("query_id", "wanted"))
@@ -113,7 +114,7 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 1
     found = queries.sparkSession.createDataFrame([], "query_id long, node long, distance double")
     while True:
         measured = asked.join(met.join(graph.vectors.hint("shuffle_hash"), "node"), ["query_id"])
-        measured = measured.select("query_id", "node", _distance("wanted", "vector").alias("distance"))
+        measured = measured.select("query_id", "node", _distance("wanted", "vector"))
         both = found.withColumn("new", F.lit(False)).union(measured.withColumn("new", F.lit(True)))
         nearest = _nearest(both, "query_id", "node", max(beam, k + 1))
         found, seen = materialize_measured(nearest, new=F.count_if("new"))
@@ -122,7 +123,8 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 1
         met = _next_nodes(found, graph.adjacency)
 
     # Of a node's equal vectors, only the smallest ids can be among any query's nearest.
-    first_members = _nearest(graph.members.withColumn("distance", F.lit(0)), "node", "vec_id", k + 1)
+    members = graph.members.withColumn("distance", F.lit(0))
+    first_members = _nearest(members, "node", "vec_id", k + 1)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     return (
         skew_join(found, first_members.drop("distance"), ["node"])
@@ -139,7 +141,8 @@ def _next_nodes(found: DataFrame, adjacency: DataFrame) -> DataFrame:
         .join(adjacency, "node")
         .select("query_id", F.explode("neighbours").alias("node"), F.lit(True).alias("outside"))
     )
-    pairs = reached.union(found.select("query_id", "node", F.lit(False))).groupBy("query_id", "node")
+    inside = found.select("query_id", "node", F.lit(False))
+    pairs = reached.union(inside).groupBy("query_id", "node")
     return pairs.agg(F.every("outside").alias("outside")).filter("outside").drop("outside")
 
 
@@ -171,7 +174,8 @@ def _random_circles(vectors: DataFrame, n_nodes: int, degree: int) -> DataFrame:
     """To start with, each node is in a few random circles, whose overlaps tie all together."""
     n_circles = n_nodes // (8 * degree) + 1
     draws = [F.pmod(F.xxhash64(F.lit(draw), "node"), F.lit(n_circles)) for draw in range(4)]
-    return vectors.select(F.explode(F.array(*draws)).alias("circle"), "node", F.lit(True).alias("new"))
+    circle = F.explode(F.array(*draws)).alias("circle")
+    return vectors.select(circle, "node", F.lit(True).alias("new"))
 
 
 def _compare_within(
@@ -184,7 +188,8 @@ def _compare_within(
     """
     full = F.count("*") >= degree
     radii = links.groupBy("node").agg(F.when(full, F.max("distance")).alias("radius"))
-    circles = materialize(circles.withColumn("block", F.pmod(F.xxhash64("circle"), F.lit(n_blocks))))
+    block = F.pmod(F.xxhash64("circle"), F.lit(n_blocks))
+    circles = materialize(circles.withColumn("block", block))
     needed = circles.toDF(*circles.columns).select("block", "node").distinct()
     points = needed.join(vectors.join(radii, "node", "left"), "node")
     return (
@@ -234,7 +239,7 @@ def _padded(values: np.ndarray, sizes: np.ndarray, filler) -> np.ndarray:
 
 
 class _Shortlist:
-    """The `degree` shortest distinct links offered for each point, whose radii shrink as they fill."""
+    """The `degree` shortest distinct links offered per point. Radii shrink as the lists fill."""
 
     def __init__(self, radii: np.ndarray, degree: int):
         self.radii, self.degree, self.pending = radii.copy(), degree, 0

@@ -18,8 +18,8 @@ from starsift.operators.lineage import materialize
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
     """The upper lengths of at most `n_buckets` buckets that need the least padding in all.
 
-    `histogram` gives the number of sequences of each length. After `k` turns, `cost[j]` is the least
-    padded size of the `j` shortest lengths in `k` buckets. Ties go to the lower boundary.
+    `histogram` gives the number of sequences of each length. After `k` turns, `cost[j]` is the
+    least padded size of the `j` shortest lengths in `k` buckets. Ties go to the lower boundary.
     """
     lengths = sorted(histogram)
     shorter = offsets_of([histogram[length] for length in lengths])
@@ -43,11 +43,12 @@ def pack_documents(
     batch_tokens: int = 65536,
     seed: int = 0,
 ) -> DataFrame:
-    """Encode whole documents and deal them into batches of at most `batch_tokens`, padding included.
+    """Encode whole documents, and deal them into batches of at most `batch_tokens` when padded.
 
     A document of more than `max_length` ids goes on in further sequences, so no id is lost. Returns
     a row per sequence: `doc_id`, `token_start` in the document, `n_tokens`, its `bucket` and that
-    one's `padded_length`, `batch_id`, `batch_row`, and its unpadded `ids` as the encoder packs them.
+    one's `padded_length`, `batch_id`, `batch_row`, and its unpadded `ids` as the encoder packs
+    them.
 
     Within a bucket, sequences are shuffled by `seed`, the same way under any partitioning, and only
     its last batch may be short. A null or empty text is the end id alone. Rows with a null or

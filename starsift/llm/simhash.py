@@ -56,9 +56,9 @@ def near_duplicate_groups(
     """One row per document: `doc_id`, `fingerprint` and `component_id`.
 
     Fingerprints link at `max_distance` or fewer differing bits, and `component_id` is the smallest
-    `doc_id` that links reach. Null and empty texts have fingerprint zero, which links like any other.
-    Rows without a `doc_id` link too, but name no component: a component of only those has a null id.
-    Repeated rows each get their result.
+    `doc_id` that links reach. Null and empty texts have fingerprint zero, which links like any
+    other. Rows without a `doc_id` link too, but name no component: a component of only those has a
+    null id. Repeated rows each get their result.
     """
     return _grouped(docs, shingle_words, max_distance, tile_rows).select(
         "doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
@@ -70,8 +70,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, with its own columns.
 
-    The smallest `doc_id` stays, and null ids come last. Between equal ids a hash of the text decides,
-    and between rows equal in both, any one stays.
+    The smallest `doc_id` stays, and null ids come last. Between equal ids a hash of the text
+    decides, and between rows equal in both, any one stays.
     """
     name, place = unused_name(docs, "identity"), unused_name(docs, "place")
     leaders = (
@@ -93,8 +93,9 @@ def link_fingerprints(
 ) -> DataFrame:
     """Links of a `node` and a smaller `root` that connect the same sets as all close pairs would.
 
-    `prints` has `n_prints` distinct values of `fingerprint`. A bucket of more than `tile_rows` is cut
-    into slices, and each two slices meet in a tile of their own. Tasks emit spanning trees, not pairs.
+    `prints` has `n_prints` distinct values of `fingerprint`. A bucket of more than `tile_rows` is
+    cut into slices, and each two slices meet in a tile of their own. Tasks emit spanning trees, not
+    pairs.
     """
     if not 0 <= max_distance < 64 // _PIECES:
         raise ValueError(f"max_distance must be from 0 to {64 // _PIECES - 1}.")
@@ -129,8 +130,8 @@ def link_fingerprints(
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
-    """Each row's `doc_id`, `fingerprint` and `identity`, and its group's least identity: `leader`."""
-    columns = [fingerprint("text", shingle_words).alias("fingerprint"), _identity().alias("identity")]
+    """Each row's `doc_id`, `fingerprint`, `identity`, and its group's least one: `leader`."""
+    columns = fingerprint("text", shingle_words).alias("fingerprint"), _identity().alias("identity")
     rows = materialize(id_and_text(docs).select("doc_id", *columns))
     prints, seen = materialize_measured(
         rows.groupBy("fingerprint").agg(F.min("identity").alias("first")), count=F.count("*")
@@ -164,7 +165,7 @@ def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _chain_masks(max_distance: int) -> np.ndarray:
-    """At `[start, n]`, the bits of the chain of `n + 1` segments from `start`. It may differ in `n`."""
+    """At `[start, n]`, the bits of the `n + 1` segments from `start`, which may differ in `n`."""
     bits = np.uint64(1) << np.arange(64, dtype=np.uint64)
     segments = np.array([part.sum() for part in np.array_split(bits, max_distance + 1)])
     return np.array([np.roll(segments, -start).cumsum() for start in range(len(segments))])
@@ -186,7 +187,7 @@ def _bucket(value: Column, start: int, mask: int) -> Column:
 
 
 def _link_tiles(rows: pa.Table, chains: np.ndarray) -> pa.Table:
-    """Walk each tile's pairs by their distance in the sorted rows, merging the sets of close ones."""
+    """Walk each tile's pairs by their gap in the sorted rows, merging the sets of close ones."""
     rows = rows.sort_by("tile")
     values, starts, tiles = (rows[name].to_numpy() for name in ("fingerprint", "start", "tile"))
     nodes, node_of = np.unique(values, return_inverse=True)

@@ -1,4 +1,4 @@
--- Each document's token counts and add-one score: all of `document_likelihoods` but the network's score.
+-- Each document's token counts and add-one score, as in `document_likelihoods`.
 -- `documents_in_folds` is the documents with their `held_out` flag.
 WITH tokens AS (
     SELECT row_no, doc_id, held_out,

@@ -3,10 +3,10 @@
 import math
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.lineage import materialize
+from starsift.operators.lineage import materialize, measure_while
 
 # Sampling rates come in steps of this many to a halving.
 _STEPS_PER_HALVING = 16
@@ -27,9 +27,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Write the rows to the shared folder, and compute some aggregates of them on the way."""
-    observation = Observation()
-    saved = materialize(rows.observe(observation, *[m.alias(n) for n, m in measures.items()]))
-    return saved, observation.get
+    return measure_while(materialize, rows, **measures)
 
 
 def parts_for(rows: DataFrame, amount: int, per_part: int) -> int:
@@ -42,7 +40,8 @@ def sample_texts(rows: DataFrame, max_bytes: int, share_among: str | None = None
 
     Rows fall into lots by a hash of `doc_id` and `text`, each lot a little smaller than the one
     before. The lots are measured exactly, and taken from the smallest up while they fit. With
-    `share_among`, a column of a few labels and no nulls, each label has an equal share of the bytes.
+    `share_among`, a column of a few labels and no nulls, each label has an equal share of the
+    bytes.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) + 1) / float(1 << 53)
     lot = F.floor(-F.log2(uniform) * _STEPS_PER_HALVING)

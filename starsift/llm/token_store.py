@@ -3,8 +3,8 @@
 A store is a folder that holds
 
 - `shards/N.ids`: nothing but little-endian ids. The shards in turn give all documents in order;
-- `index/N.mph`: one part of a minimal perfect hash of the `doc_id`s: the number of keys, the pilots,
-  and a `SLOT` per key with its fingerprint and the place of its ids. It holds no keys;
+- `index/N.mph`: one part of a minimal perfect hash of the `doc_id`s: the number of keys, the
+  pilots, and a `SLOT` per key with its fingerprint and the place of its ids. It holds no keys;
 - `catalog`: every document's place as a Parquet table, from which the index is built;
 - `manifest.json`: the id type and where each shard starts. It is written last, so a store without
   one is unfinished.
@@ -146,9 +146,9 @@ def write_token_store(
 ) -> TokenStore:
     """Encode every whole text and write a new store, in ascending order of `doc_id`.
 
-    A null or empty text is stored as the end id alone. Every row is stored, those without a `doc_id`
-    last. Rows that share one are ordered by a hash of their text, and the index points to the first.
-    An empty table makes an empty store. A path that holds anything is refused.
+    A null or empty text is stored as the end id alone. Every row is stored, those without a
+    `doc_id` last. Rows that share one are ordered by a hash of their text, and the index points to
+    the first. An empty table makes an empty store. A path that holds anything is refused.
     """
     spark, docs = docs.sparkSession, id_and_text(docs)
     if files.list_names(spark, path):
@@ -267,7 +267,7 @@ def _reading(uri: str) -> pa.NativeFile:
 
 @contextmanager
 def _writing(uri: str) -> Iterator[pa.NativeFile]:
-    """Write under a name of this attempt's own, and give the file its real name once it is whole."""
+    """Write under a name of this attempt's own, and rename the file once it is whole."""
     system, path = _resolve(uri)
     folder = path.rpartition("/")[0]
     system.create_dir(folder)

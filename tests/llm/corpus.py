@@ -50,7 +50,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
-    """The rows with further columns: one with a dotted name, and some that an operator might use."""
+    """The rows with more columns: one with a dotted name, and some that an operator might use."""
     return rows.withColumns({name: F.lit("mine") for name in (*names, "dotted.name")})
 
 

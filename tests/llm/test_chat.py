@@ -44,8 +44,10 @@ def test_every_turn_and_target_comes_back_once_within_the_budget(spark, budget,
     roles = ["user", "assistant"] * 4 + ["system", None, "### odd: </turn>\n"]
     rows = [(c, 2 * n - 9, draw.choice(roles), text()) for c in range(12) for n in range(5 * c + 1)]
     rows += [(c, -20, "system", text()) for c in range(0, 14, 2)] + rows[:20]
-    rows += [(None, 1, "user", None), (None, None, "assistant", "x" * 50_000), (3, None, None, None)]
-    turns = with_clashes(table(spark, TURNS, draw.sample(rows, len(rows))), "tokens", "start", "cell")
+    rows += [(None, 1, "user", None), (None, None, "assistant", "x" * 50_000)]
+    rows += [(3, None, None, None)]
+    draw.shuffle(rows)
+    turns = with_clashes(table(spark, TURNS, rows), "tokens", "start", "cell")
     windows = read_windows(format_windows(turns, budget, history, F.length, block_turns=16))
 
     expected, found = defaultdict(list), defaultdict(list)

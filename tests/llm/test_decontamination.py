@@ -38,7 +38,8 @@ def test_findings_equal_a_plain_search_in_one_pass_or_several(spark, bytes_per_p
     draw = random.Random(1)
 
     def text(n_words):
-        return "".join(draw.choice("aAbcé") + draw.choice([" ", ", ", "\n_"]) for _ in range(n_words))
+        gaps = draw.choices([" ", ", ", "\n_"], k=n_words)
+        return "".join(draw.choice("aAbcé") + gap for gap in gaps)
 
     items = [(n, text(draw.randint(3, 8))) for n in range(12)]
     items += [items[0], (20, items[1][1]), (21, None), (22, "?!"), (None, "id here"), (23, "ONE")]
@@ -61,14 +62,15 @@ def test_colliding_hashes_cause_no_false_hit(monkeypatch):
 
 def test_documents_are_dropped_or_have_their_spans_cut(spark):
     benchmark = benchmark_of(spark, [(1, "what is two plus two")])
-    rows = [(1, "Café: what is What is\ntwo, two? Ask me later on."), (2, "What is two?"), (3, None)]
-    rows += [(4, "what is"), (5, "two plus")]
+    rows = [(1, "Café: what is What is\ntwo, two? Ask me later on."), (2, "What is two?")]
+    rows += [(3, None), (4, "what is"), (5, "two plus")]
     docs = with_clashes(documents(spark, rows), "findings")
     assert rows_of(remove_contamination(docs, benchmark, 3)) == rows_of(docs.filter("doc_id > 2"))
 
     cut = remove_contamination(docs, benchmark, 3, max_hit_share=0.5)
     assert cut.columns == docs.columns
-    assert rows_of(cut, "doc_id", "text") == [(1, "Café: what is […], two? Ask me later on."), *rows[2:]]
+    shortened = (1, "Café: what is […], two? Ask me later on.")
+    assert rows_of(cut, "doc_id", "text") == [shortened, *rows[2:]]
     assert find_contamination(cut, benchmark, 3).filter("n_hit > 0").isEmpty()
 
 

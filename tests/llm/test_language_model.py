@@ -65,13 +65,13 @@ def test_gradient_equals_finite_differences(network):
 
 
 @pytest.mark.parametrize(
-    "training, max_shared_words", [("doc_id % 3 > 0", 1 << 22), ("doc_id % 3 > 0", 500), ("false", 9)]
+    "training, most", [("doc_id % 3 > 0", 1 << 22), ("doc_id % 3 > 0", 500), ("false", 9)]
 )
-def test_counts_of_odd_rows_equal_sql_however_few_words_are_shared(spark, training, max_shared_words):
+def test_counts_of_odd_rows_equal_sql_however_few_words_are_shared(spark, training, most):
     draw = random.Random(4)
     docs = documents(spark, [(n, prose(draw, 80)) for n in range(60)] + ODD_ROWS)
     clashing = with_clashes(docs, "training", "row", "count", "score")
-    scores = score_documents(clashing, F.expr(training), max_shared_words=max_shared_words).collect()
+    scores = score_documents(clashing, F.expr(training), max_shared_words=most).collect()
 
     folds = docs.withColumn("held_out", ~F.expr(training))
     expected = in_duckdb(read_sql("unigram_scores"), documents_in_folds=folds)

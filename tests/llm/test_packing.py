@@ -16,7 +16,10 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 from tests.support import NO_BROADCASTS, in_order, rows_of
 
 
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 50), min_size=1, max_size=9), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 40), st.integers(1, 50), min_size=1, max_size=9),
+    st.integers(1, 5),
+)
 @settings(deadline=None)
 def test_no_boundaries_need_less_padding(histogram, n_buckets):
     def padded_size(boundaries):

@@ -74,7 +74,8 @@ def test_without_ratings_all_grades_are_equally_likely(spark):
 def test_held_out_accuracy(spark, sample_dir):
     docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     model = corpus_quality_model(docs, labels.filter("doc_id % 4 > 0"))
-    rows = grade_documents(docs, model, GOOD).join(labels.filter("doc_id % 4 = 0"), "doc_id").collect()
+    held_out = labels.filter("doc_id % 4 = 0")
+    rows = grade_documents(docs, model, GOOD).join(held_out, "doc_id").collect()
     assert mean((row.expected_grade > 0.5) == row.quality for row in rows) >= 0.95
     assert mean(row.keep == (row.quality and not row.toxic) for row in rows) >= 0.9
     assert mean(row.keep for row in rows if row.quality and not row.toxic) >= 0.95

@@ -54,7 +54,8 @@ def rows():
 
 def test_groups_equal_a_comparison_of_all_pairs(spark, rows):
     found = near_duplicate_groups(with_clashes(documents(spark, rows), "fingerprint", "root"))
-    assert rows_of(found) == in_order((a, signed(value), b) for a, value, b in expected_groups(rows))
+    expected = [(doc_id, signed(value), group) for doc_id, value, group in expected_groups(rows)]
+    assert rows_of(found) == in_order(expected)
 
 
 def test_one_row_of_each_group_stays(spark, rows):

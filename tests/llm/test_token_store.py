@@ -36,12 +36,14 @@ def test_encoding_equals_the_library_text_by_text(spark, name):
     texts += [text for _, text in ODD_ROWS] + ["a<|endoftext|>b <|endoftext|>"]
     encoder = TextEncoder.from_file(spark, tokenizer_file(name), end_id=0)
     encoded = encoder.for_task()(pa.array(texts)).to_pylist()
-    assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == [*map(plainly(encoder), texts)]
+    expected = list(map(plainly(encoder), texts))
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == expected
 
 
 @pytest.mark.parametrize("n_keys", [1, 2, 3, 7, 64, 50_000])
 def test_the_hash_is_minimal_and_perfect(n_keys):
-    for keys in (np.arange(n_keys), np.random.default_rng(n_keys).integers(-(2**63), 2**63, n_keys)):
+    scattered = np.random.default_rng(n_keys).integers(-(2**63), 2**63, n_keys)
+    for keys in (np.arange(n_keys), scattered):
         pilots = perfect_hash.find_pilots(keys)[perfect_hash.bucket_of(keys, n_keys)]
         assert sorted(perfect_hash.slot_of(keys, pilots, n_keys)) == list(range(n_keys))
 
@@ -69,7 +71,8 @@ def test_round_trip_by_key_and_in_order(spark, encoder, tmp_path):
     assert all(store.get(doc_id).tolist() == encode(text) for doc_id, text in regular.items())
     assert store.get(9002).tolist() == ids[keys.index(9002)]
     assert all(store.get(7 * n + 1) is None for n in range(300))
-    wanted = table(spark, "doc_id long", [(14,), (14,), (None,), *[(7 * n + 1,) for n in range(99)]])
+    absent = [(7 * n + 1,) for n in range(99)]
+    wanted = table(spark, "doc_id long", [(14,), (14,), (None,), *absent])
     assert rows_of(store.fetch(wanted), "doc_id", "n_tokens") == [(14, len(encode(regular[14])))]
     with pytest.raises(FileExistsError):
         write_token_store(docs, encoder, path)

@@ -73,7 +73,7 @@ def test_verdicts_equal_a_replay_of_the_lists(spark, joins):
         host = draw.choice(["a.example", "b.a.example", "ba.example", "c.b.a.example", "d.example"])
         return host + draw.choice(["", "", "/x", "/x/y", "/xy", "/x/y/z.html"])
 
-    entries = [(draw.choice("pq"), address(), draw.choice(times), draw.choice(ACTIONS)) for _ in range(70)]
+    entries = [(name, address(), draw.choice(times), draw.choice(ACTIONS)) for name in "pq" * 35]
     entries = [entry for entry in entries if not entry[1].startswith("c") and "z" not in entry[1]]
     rows = [(n, f"https://{address()}", draw.choice(times)) for n in range(300)]
     rows += [rows[0], (None, rows[1][1], times[3]), (301, None, times[3]), (302, "", None)]
@@ -91,5 +91,6 @@ def test_verdicts_equal_a_replay_of_the_lists(spark, joins):
 def test_empty_tables(spark):
     captures = table(spark, CAPTURES, [(1, "a.example", None)])
     entries = table(spark, ENTRIES, [("p", "a.example", None, "block")])
-    assert rows_of(judge_captures(captures, entries.limit(0)), "blocked", "n_active") == [(False, 0)]
+    unlisted = judge_captures(captures, entries.limit(0))
+    assert rows_of(unlisted, "blocked", "n_active") == [(False, 0)]
     assert judge_captures(captures.limit(0), entries).isEmpty()
