@@ -36,7 +36,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten words in a row with a benchmark item, or hold a shorter item."""
+    """Drop documents that share ten words in a row with a benchmark item, or hold a shorter one."""
     return remove_contamination(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
