@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.tables import id_and_text, unused_name
+from starsift.llm.tables import broadcast_beside, id_and_text, unused_name
 from starsift.llm.texts import (
     AT_PUNCTUATION,
     Words,
@@ -141,7 +141,7 @@ def _scan(
     for number, items in enumerate(_bounded_parts(benchmark, bytes_per_pass)):
         # Saving between passes keeps a task from holding more than one part.
         docs = materialize(docs) if number else docs
-        windows = docs.sparkSession.sparkContext.broadcast(WindowSet(items, window))
+        windows = broadcast_beside(docs, WindowSet(items, window))
         latest = _scanner(windows, cut)(F.col("text").cast("string"), spans)
         docs = docs.withColumn(name, latest.withField("earlier_ids", item_ids))
         all_ids = F.array_compact(F.array_union(found["item_ids"], found["earlier_ids"]))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.tables import id_and_text, sample_texts
+from starsift.llm.tables import broadcast_beside, id_and_text, sample_texts
 from starsift.llm.texts import (
     SPACE,
     Words,
@@ -150,7 +150,7 @@ def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
     first language in sort order. A text that is null or has no letter is `und` with score 0, as is
     every text if no language was learned. Repeated rows each get their result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_beside(docs, model)
     fields = "lang_pred string, score double, known_share double"
     verdict = text_function(lambda: shared.value.identify, fields)(F.make_valid_utf8("text"))
     return id_and_text(docs, verdict.alias("verdict")).select("doc_id", "verdict.*")
@@ -160,11 +160,14 @@ def keep_languages(
     docs: DataFrame,
     model: LanguageIdentifier,
     wanted: Collection[str] | None = None,
-    min_score: float = 0.5,
+    min_score: float = 0.4,
 ) -> DataFrame:
-    """The rows in a `wanted` language, by default any learned one, with at least `min_score`."""
+    """The rows in a `wanted` language, by default any learned one, with at least `min_score`.
+
+    The default passes a text that is evenly in two languages. Texts without letters never pass.
+    """
     wanted = pa.array(model.languages if wanted is None else list(wanted), pa.string())
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_beside(docs, model)
 
     def is_kept(texts: pa.Array) -> pa.Array:
         lang, score, _ = shared.value.identify(texts).flatten()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.adam import Adam
 from starsift.llm.gru import END, Network
-from starsift.llm.tables import id_and_text, materialize_measured
+from starsift.llm.tables import broadcast_beside, id_and_text, materialize_measured
 from starsift.llm.texts import (
     AT_WHITE_SPACE,
     Words,
@@ -179,7 +179,7 @@ def _vocabulary(counts: DataFrame, shared: Column, n_ends: int, head_words: int)
 
 
 def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_beside(docs, vocabulary)
     fields = "symbols binary, log_shares double, rare_words array<binary>"
     encode = text_function(lambda: shared.value.encode, fields, _LOOKUP_BYTES)
     return docs.select("doc_id", "training", encode("text").alias("as")).select(
@@ -219,7 +219,7 @@ def _train(share: DataFrame, network: Network, rate: float, window: int) -> Netw
 
 def _log10_per_share(docs: DataFrame, network: Network, vocabulary: Vocabulary):
     """A function of `symbols`: the sum of each one's log10 probability over its mass."""
-    shared = docs.sparkSession.sparkContext.broadcast(network)
+    shared = broadcast_beside(docs, network)
     log_masses = np.log(vocabulary.masses)
 
     def score(symbols: pa.Array) -> pa.Array:

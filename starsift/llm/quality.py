@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.adam import Adam
-from starsift.llm.tables import id_and_text, sample_texts
+from starsift.llm.tables import broadcast_beside, id_and_text, sample_texts
 from starsift.llm.texts import (
     AT_PUNCTUATION,
     WHITE_SPACE,
@@ -109,7 +109,7 @@ def grade_documents(
     Returns `doc_id`, `expected_grade`, the `tail_probability` of `min_grade` or better, and whether
     to `keep` it: whether that reaches `min_probability`. A null or wordless text has grade 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_beside(docs, model)
 
     def grade(texts: pa.Array) -> pa.Array:
         tails = shared.value.tails(texts)
@@ -127,7 +127,7 @@ def keep_quality(
     docs: DataFrame, model: QualityModel, min_grade: int, min_probability: float = 0.5
 ) -> DataFrame:
     """The rows that `grade_documents` would keep, with their own columns."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_beside(docs, model)
 
     def is_kept(texts: pa.Array) -> pa.Array:
         return pa.array(shared.value.tails(texts)[:, min_grade] >= min_probability)

@@ -1,8 +1,10 @@
-"""Sizing, sampling and saving the tables that corpus operators work on."""
+"""Sizing, sampling, saving and sharing what corpus operators work on."""
 
 import math
+import pickle
 from collections import Counter
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,16 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return measure_while(materialize, rows, **measures)
 
 
+def broadcast_beside(rows: DataFrame, model: object) -> Broadcast:
+    """Send a bounded model to the rows' executors with its code, so they needn't install that."""
+
+    class WithCode:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return rows.sparkSession.sparkContext.broadcast(WithCode())
+
+
 def parts_for(rows: DataFrame, amount: int, per_part: int) -> int:
     """Into how many parts to cut an amount of work, so that none is large and no core is idle."""
     return max(math.ceil(amount / per_part), rows.sparkSession.sparkContext.defaultParallelism)
