@@ -23,7 +23,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that are clearly in one of the languages that `lang` names anywhere.
+    """Keep documents that are mostly in languages that `lang` names anywhere.
 
     A document is judged by its text alone, so its own `lang` may be null. Texts without letters go.
     """
