@@ -86,14 +86,16 @@ def build_graph(
         return materialize_measured(nearest, new=F.count_if("new"), all=F.count("*"))
 
     links = rows.sparkSession.createDataFrame([], _LINKS)
-    links, seen = improved(links, _random_circles(vectors, n_nodes, degree))
+    drawn = _random_circles(vectors, n_nodes, degree)
+    links, seen = improved(links, drawn)
     while seen["new"] > settled_share * seen["all"]:
         circles = _both_ways(links, degree).toDF("circle", "node", "new")
         links, seen = improved(links, circles)
 
     entries = vectors.select("node").orderBy(F.xxhash64("node")).limit(n_entry_points)
-    adjacency = _both_ways(links, degree).groupBy("node").agg(F.collect_set("neighbour"))
-    adjacency = materialize(adjacency.toDF("node", "neighbours"))
+    edges = _both_ways(links, degree).drop("new").union(_shortcuts(drawn))
+    neighbours = F.collect_set("neighbour").alias("neighbours")
+    adjacency = materialize(edges.groupBy("node").agg(neighbours))
     return NeighbourGraph(members, vectors, adjacency, [row.node for row in entries.collect()])
 
 
@@ -178,6 +180,12 @@ def _random_circles(vectors: DataFrame, n_nodes: int, degree: int) -> DataFrame:
     return vectors.select(circle, "node", F.lit(True).alias("new"))
 
 
+def _shortcuts(circles: DataFrame) -> DataFrame:
+    """A link to the next node of each random circle. These lead a search out of a cluster."""
+    around = Window.partitionBy("circle").orderBy(F.xxhash64("circle", "node"))
+    return circles.select("node", F.lead("node").over(around).alias("neighbour"))
+
+
 def _compare_within(
     circles: DataFrame, links: DataFrame, vectors: DataFrame, n_blocks: int, degree: int
 ) -> DataFrame:

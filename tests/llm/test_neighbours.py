@@ -42,6 +42,16 @@ def test_a_narrow_beam_finds_most_neighbours_of_indexed_and_other_vectors(spark)
     assert recall(links, brute_force(vectors, range(0, 3000, 100))) >= 0.9
 
 
+def test_a_search_reaches_clusters_that_have_no_entry_point(spark):
+    draw = np.random.default_rng(2)
+    points = np.tile(100 * draw.normal(size=(12, 4)), (61, 1)) + draw.normal(size=(732, 4))
+    vectors = dict(enumerate(points.astype(np.float32).tolist()))
+    embeddings = table(spark, VECTORS, vectors.items())
+    graph = build_graph(embeddings.filter("vec_id >= 12"), degree=12, n_entry_points=1)
+    found = search(graph, embeddings.filter("vec_id < 12"), beam=32).collect()
+    assert recall(found, brute_force(vectors, range(12))) >= 0.95
+
+
 def test_copies_ties_and_unusable_vectors(spark):
     usable = {n: [1.0, 1.0] for n in range(30)} | {40 + n: [float(n), 5.0] for n in range(-3, 4)}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
