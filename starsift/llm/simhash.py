@@ -43,7 +43,7 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
         counts = np.where(widths > 0, words.counts - widths + 1, 0)
         firsts = ranges(words.bounds[:-1], counts)
         starts, ends = words.offsets[firsts], words.offsets[firsts + np.repeat(widths, counts)] - 1
-        shingles = map(words.data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
+        shingles = map(words.data.tobytes().__getitem__, map(slice, starts.data, ends.data))
         hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8", len(firsts))
         return pa.array(_majority_bits(hashes, counts))
 

@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import lru_cache
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -94,23 +95,18 @@ class TokenStore:
         return self._read_places(indexed.unionByName(others))
 
     def _locate(self, wanted: DataFrame) -> DataFrame:
+        """The keys stream past one index part at a time, so any number may ask for the same one."""
         path = self.path
 
-        def probe(part: tuple, rows: pa.Table) -> pa.Table:
-            keys, slots = rows["doc_id"].to_numpy(), np.zeros(0, SLOT)
-            with _reading(_index_path(path, part[0].as_py())) as index:
-                if n_keys := int(_read(index, HEADER, 0)[0]):
-                    n_pilots = perfect_hash.bucket_count(n_keys)
-                    pilots = _read(index, perfect_hash.PILOT, 0, n_pilots, HEADER.itemsize)
-                    slots = _read(index, SLOT, 0, n_keys, _slots_start(n_keys))
-                    slots = slots[_positions(keys, pilots, n_keys)]
-            keys = keys[: len(slots)]
-            found = slots["fingerprint"] == perfect_hash.fingerprint_of(keys)
-            places = {name: slots[name][found].astype(np.int64) for name in _PLACE_FIELDS}
-            return pa.table({"doc_id": keys[found], **places})
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            load = lru_cache(maxsize=1)(lambda part: _load_index(_index_path(path, part)))
+            for batch in batches:
+                keys, parts = batch["doc_id"].to_numpy(), batch["part"].to_numpy()
+                yield from (_places_of(keys[parts == n], *load(n)) for n in np.unique(parts))
 
         keys = wanted.select(F.col("doc_id").cast("long")).dropna().distinct()
-        return _by_index_part(keys, self.index_parts).applyInArrow(probe, _PLACES)
+        dealt = _with_index_part(keys, self.index_parts).hint("rebalance", "part")
+        return dealt.sortWithinPartitions("part").mapInArrow(probe, _PLACES)
 
     def _read_places(self, places: DataFrame) -> DataFrame:
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,21 +193,26 @@ def _write_shards(docs: DataFrame, encoder: TextEncoder, path: str, n_shards: in
 
 def _write_index(catalog: DataFrame, path: str, n_parts: int) -> None:
     def build(part: tuple, rows: pa.Table) -> pa.Table:
-        keys = rows["doc_id"].to_numpy()
-        pilots, slots = perfect_hash.find_pilots(keys), np.zeros(len(keys), SLOT)
-        positions = _positions(keys, pilots, len(keys))
-        slots["fingerprint"][positions] = perfect_hash.fingerprint_of(keys)
-        for name in _PLACE_FIELDS:
-            slots[name][positions] = rows[name].to_numpy()
-        with _writing(_index_path(path, part[0].as_py())) as index:
-            for section in (np.array([len(keys)], HEADER), pilots, slots):
-                index.write(section.tobytes())
+        _write_index_part(rows, _index_path(path, part[0].as_py()))
         return rows.select(["part"])[:1]
 
-    built = _by_index_part(_first_places(catalog), n_parts).applyInArrow(build, "part long")
+    by_part = _with_index_part(_first_places(catalog), n_parts).groupBy("part")
+    built = by_part.applyInArrow(build, "part long")
     for part in set(range(n_parts)) - {row.part for row in built.collect()}:
-        with _writing(_index_path(path, part)) as index:
-            index.write(np.zeros(1, HEADER).tobytes())
+        nothing = pa.table(dict.fromkeys(catalog.columns, np.zeros(0, np.int64)))
+        _write_index_part(nothing, _index_path(path, part))
+
+
+def _write_index_part(places: pa.Table, uri: str) -> None:
+    keys = places["doc_id"].to_numpy()
+    pilots, slots = perfect_hash.find_pilots(keys), np.zeros(len(keys), SLOT)
+    positions = _positions(keys, pilots, len(keys))
+    slots["fingerprint"][positions] = perfect_hash.fingerprint_of(keys)
+    for name in _PLACE_FIELDS:
+        slots[name][positions] = places[name].to_numpy()
+    with _writing(uri) as index:
+        for section in (np.array([len(keys)], HEADER), pilots, slots):
+            index.write(section.tobytes())
 
 
 def _first_places(catalog: DataFrame) -> DataFrame:
@@ -219,12 +220,28 @@ def _first_places(catalog: DataFrame) -> DataFrame:
     return catalog.dropna(subset="doc_id").groupBy("doc_id").agg(first).select("doc_id", "place.*")
 
 
-def _by_index_part(rows: DataFrame, n_parts: int):
+def _with_index_part(rows: DataFrame, n_parts: int) -> DataFrame:
     @F.arrow_udf("long")
     def index_part(keys: pa.Array) -> pa.Array:
         return pa.array(perfect_hash.part_of(keys.to_numpy(), n_parts))
 
-    return rows.withColumn("part", index_part("doc_id")).groupBy("part")
+    return rows.withColumn("part", index_part("doc_id"))
+
+
+def _load_index(uri: str) -> tuple[np.ndarray, np.ndarray]:
+    with _reading(uri) as index:
+        n_keys = int(_read(index, HEADER, 0)[0])
+        n_pilots = perfect_hash.bucket_count(n_keys)
+        pilots = _read(index, perfect_hash.PILOT, 0, n_pilots, skip=HEADER.itemsize)
+        return pilots, _read(index, SLOT, 0, n_keys, skip=_slots_start(n_keys))
+
+
+def _places_of(keys: np.ndarray, pilots: np.ndarray, slots: np.ndarray) -> pa.RecordBatch:
+    keys = keys if len(slots) else keys[:0]
+    reached = slots[_positions(keys, pilots, len(slots))]
+    found = reached["fingerprint"] == perfect_hash.fingerprint_of(keys)
+    places = {name: reached[name][found].astype(np.int64) for name in _PLACE_FIELDS}
+    return pa.record_batch({"doc_id": keys[found], **places})
 
 
 def _positions(keys: np.ndarray, pilots: np.ndarray, n_keys: int) -> np.ndarray:
