@@ -36,7 +36,7 @@ from starsift.operators.lineage import materialize
 GAP_MARK = "[…]"
 
 _SPANS = "array<struct<first_word long, n_words long>>"
-_FINDINGS = f"n_words long, n_hit long, spans {_SPANS}, item_ids array<long>, cut_text binary"
+_FINDINGS = f"n_words long, n_hit long, spans {_SPANS}, item_ids array<string>, cut_text binary"
 _LOTS = 1 << 16
 
 
@@ -46,8 +46,9 @@ def find_contamination(
     """One row per document: `doc_id`, `n_words`, `n_hit`, the hit `spans` and the `item_ids` met.
 
     A word is hit if it lies in any occurrence of a window; spans count words from zero. `benchmark`
-    has a whole-number `item_id` and a `text`. It is measured first, and if it has more text than
-    `bytes_per_pass`, it is broadcast a part at a time, each with a pass over the documents.
+    has a `text` and an `item_id`, which is listed and sorted as a string. It is measured first, and
+    if it has more text than `bytes_per_pass`, it is broadcast a part at a time, each with a pass
+    over the documents.
 
     A null text has no words. Repeated documents each get their row, and repeated items count once.
     An item without an id marks words but isn't listed. With an empty benchmark nothing is hit.
@@ -137,7 +138,7 @@ def _scan(
 ) -> tuple[DataFrame, Column]:
     """The documents with one more column, of their `_FINDINGS`, and that column."""
     name = unused_name(docs, "findings")
-    found, spans, item_ids = F.col(name), F.array().cast(_SPANS), F.array().cast("array<long>")
+    found, spans, item_ids = F.col(name), F.array().cast(_SPANS), F.array().cast("array<string>")
     for number, items in enumerate(_bounded_parts(benchmark, bytes_per_pass)):
         # Saving between passes keeps a task from holding more than one part.
         docs = materialize(docs) if number else docs
@@ -152,7 +153,7 @@ def _scan(
 
 def _bounded_parts(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
     """The items in one or more parts, made of measured lots. Only a single lot may be too large."""
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
+    items = benchmark.select(*[F.col(n).cast("string") for n in ("item_id", "text")]).distinct()
     lot = F.pmod(F.xxhash64("item_id", "text"), F.lit(_LOTS))
     sizes = items.groupBy(lot).agg(F.sum(F.zeroifnull(F.octet_length("text")) + 8)).collect()
     first, filled = 0, 0

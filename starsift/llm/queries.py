@@ -83,13 +83,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in benchmark text, and the items that they are from."""
     tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    items = F.sort_array(F.col("item_ids").cast("array<string>"))
     return find_contamination(*tables).select(
         "doc_id",
         "n_words",
         "n_hit",
-        F.size(items).cast("long").alias("n_items"),
-        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
 

@@ -30,7 +30,7 @@ def position_by_position(text, items, size):
         for start in (i for i in range(len(words)) if words[i : i + n] in windows):
             hit.update(range(start, start + n))
             met.add(item_id)
-    return len(words), len(hit), sorted(hit), sorted(met - {None})
+    return len(words), len(hit), sorted(hit), sorted(map(str, met - {None}))
 
 
 @pytest.mark.parametrize("bytes_per_pass", [200, 1 << 20])

@@ -3,11 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starsift.llm.queries import read_table
 from starsift.operators.lineage import materialize
-from tests.llm.corpus import ODD_ROWS, prose, table, with_clashes
+from tests.llm.corpus import ODD_ROWS, documents, prose, table, with_clashes
 
 CLEAN = set(range(200))
 JUNK, TOXIC = set(range(300, 340)), set(range(400, 440))
@@ -42,16 +43,11 @@ def ids_of(rows):
     return {row.doc_id for row in rows.select("doc_id").collect()}
 
 
-def test_each_stage_removes_its_own_cases_and_survives_odd_rows(spark, folder):
-    docs = read_table(spark, folder, "documents")
-    planted = ids_of(docs)
-    odd = table(spark, docs.schema.toDDL(), [(*row, None) for row in ODD_ROWS])
-    docs = with_clashes(docs.union(odd), "grade", "score", "identity", "findings", "ids")
-    removed = []
-    for name, stage in corpus_pipeline.STAGES:
+def test_each_stage_removes_its_own_cases(spark, folder):
+    docs, removed = read_table(spark, folder, "documents"), []
+    for _, stage in corpus_pipeline.STAGES:
         kept = materialize(stage(spark, docs, folder))
-        assert name == "packing" or kept.dtypes == docs.dtypes
-        removed.append(planted & ids_of(docs) - ids_of(kept))
+        removed.append(ids_of(docs) - ids_of(kept))
         docs = kept
     assert removed == [JUNK | TOXIC, NO_LANGUAGE, COPIES, LEAKED, set()]
 
@@ -61,6 +57,17 @@ def test_a_run_packs_each_clean_document_once(spark, folder):
     assert sorted(row.doc_id for row in firsts.collect()) == sorted(CLEAN)
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_odd_rows_and_clashing_columns(spark, folder, name, stage):
+    docs = documents(spark, ODD_ROWS).withColumn("lang", F.when(F.col("doc_id") > 9001, "aa"))
+    docs = with_clashes(docs, "grade", "score", "identity", "findings", "ids")
+    kept = materialize(stage(spark, docs, folder))
+    assert name == "packing" or kept.dtypes == docs.dtypes
+    blank = {-3, -2, -1}
+    staying = {"quality": set(), "language": set(), "near_duplicates": {-3}}.get(name, blank)
+    assert ids_of(kept) & blank == staying
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_no_rows_give_no_rows(spark, folder, name, stage):
     assert stage(spark, read_table(spark, folder, "documents").limit(0), folder).isEmpty()
