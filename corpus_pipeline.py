@@ -5,6 +5,8 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the
 columns that they were given, whatever those are, and each gives no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.llm.decontamination import remove_contamination
@@ -14,6 +16,7 @@ from starsift.llm.quality import keep_quality
 from starsift.llm.queries import GOOD, corpus_encoder, corpus_quality_model, read_table
 from starsift.llm.simhash import drop_near_duplicates
 from starsift.operators.lineage import materialize
+from starsift.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,17 +34,26 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest `doc_id` of each group of near copies, and one of any repeated rows."""
+    """Keep the smallest `doc_id` of each group of near copies, and one of any repeated rows.
+
+    Null and empty texts make one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten words in a row with a benchmark item, or hold a shorter one."""
+    """Drop documents that share ten words in a row with a benchmark item, or hold a shorter one.
+
+    Null and empty texts stay.
+    """
     return remove_contamination(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents, and give each sequence of ids its place in a batch."""
+    """Encode the documents, and give each sequence of ids its place in a batch.
+
+    A null or empty text is the end id alone, and a long one fills several sequences.
+    """
     return pack_documents(docs, corpus_encoder(spark))
 
 
@@ -60,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or spark-submit."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training batches.")
+    parser.add_argument("data", help="the folder with the documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder for the packed sequences")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
