@@ -2,7 +2,6 @@
 
 import uuid
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,7 +89,8 @@ def enrich_unseen_complaints(feed: DataFrame, stored: DataFrame, model: Model) -
     return checkpoint(enrich(known.unseen_complaints(feed, stored), model))
 
 
-def _times_reached(turns: DataFrame, group: range) -> list[datetime]:
+def _times_reached(turns: DataFrame, group: range) -> DataFrame:
     """For each of the turns, a time up to which all fetches are in once that turn is."""
     in_group = turns.filter(F.col("turn").between(group[0], group[-1]))
-    return [time for _, time in sorted(in_group.groupBy("turn").agg(F.min("fetched_at")).collect())]
+    step = (F.col("turn") - group.start).alias("step")
+    return in_group.groupBy(step).agg(F.min("fetched_at").alias("run_time"))

@@ -61,8 +61,7 @@ def is_covered() -> Column:
 
 def covered_days(requests: DataFrame, reviews: DataFrame, tallies: Iterable[str]) -> DataFrame:
     """Each request beside the daily tallies of its app and range."""
-    days = daily_tallies(_asked_for(requests, reviews), tallies)
-    days = days.withColumn("month", month_number(F.col("review_date")))
+    days = daily_tallies(reviews, tallies).withColumn("month", month_number(F.col("review_date")))
     days, seen = measure_while(checkpoint, days, first=F.min("month"), last=F.max("month"))
     first = F.greatest(month_number(F.col("range_start")), F.lit(seen["first"] or 0))
     last = F.least(month_number(F.col("last_day")), F.lit(seen["last"] or 0))
@@ -105,14 +104,14 @@ def score_cards(requests: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def rating_trends(requests: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every request's rating chart, in its own period."""
-    covered = covered_days(requests, reviews, TREND_TALLIES)
+    covered = covered_days(requests, _asked_for(requests, reviews), TREND_TALLIES)
     trend = sections.rating_trend(covered, F.col("report_period"), _PER_REQUEST)
     return trend.drop("report_period")
 
 
 def sentiment_trends(requests: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every request's sentiment chart, in its own period."""
-    covered = covered_days(requests, reviews, SENTIMENT_TALLIES)
+    covered = covered_days(requests, _asked_for(requests, reviews), SENTIMENT_TALLIES)
     trend = sections.sentiment_trend(covered, F.col("report_period"), _PER_REQUEST)
     return trend.drop("report_period")
 
@@ -124,6 +123,7 @@ def topic_shares(requests: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def topic_reviews(requests: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every request's topic tables, in its own language and up to its own row limit."""
+    reviews = _asked_for(requests, reviews)
     covered = covered_days(requests, reviews, TOPIC_TALLIES)
     tables = topic_tables(reviews, covered, ["request_id", "report_language"], F.col("row_limit"))
     return in_language(tables, ["request_id"], F.col("report_language"))

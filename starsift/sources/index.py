@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
 from starsift import files
+from starsift.sources.app_lots import app_lot
 from starsift.sources.schemas import INT, TEXT, schema
 from starsift.sources.tables import SnapshotTable
 from starsift.vocabulary import REVIEW_KEY
@@ -17,7 +18,7 @@ _MANIFEST = schema(folder=TEXT, buckets=INT, batches=ArrayType(TEXT))
 
 
 class IndexedIds(NamedTuple):
-    """Distinct review ids, and the batches of the store that they cover."""
+    """Distinct review ids with their `app_lot`, and the batches of the store that they cover."""
 
     ids: DataFrame
     batches: list[str]
@@ -36,7 +37,8 @@ class ReviewIndex:
         # Copies are merged first, so a review that was stored countless times swells no bucket.
         ids = reviews.select(*REVIEW_KEY).distinct().repartition(buckets, *REVIEW_KEY)
         with self._catalog_entry() as name:
-            writer = ids.write.bucketBy(buckets, *REVIEW_KEY).sortBy(*REVIEW_KEY)
+            writer = ids.withColumn("app_lot", app_lot()).write
+            writer = writer.bucketBy(buckets, *REVIEW_KEY).sortBy("app_lot", *REVIEW_KEY)
             writer.saveAsTable(name, "parquet", path=self._location(name))
         manifest = self._spark.createDataFrame([(name, buckets, list(batches))], _MANIFEST)
         self._manifest.replace(manifest.coalesce(1))
@@ -48,7 +50,7 @@ class ReviewIndex:
             return None
         with self._catalog_entry() as name:
             self._spark.sql(
-                f"""CREATE TABLE {name} (review_id STRING, app_id STRING) USING parquet
+                f"""CREATE TABLE {name} (review_id STRING, app_id STRING, app_lot INT) USING parquet
                     CLUSTERED BY ({", ".join(REVIEW_KEY)}) INTO {manifest.buckets} BUCKETS
                     LOCATION {{location}}""",
                 location=self._location(manifest.folder),

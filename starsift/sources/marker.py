@@ -1,13 +1,13 @@
 """The single "last updated" record that the ingest writes and the report shows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.dates import format_refresh_time, time_list
+from starsift.functions.dates import format_refresh_time, time_literal
 from starsift.sources.schemas import REFRESH_MARKER
 from starsift.sources.tables import SnapshotTable
 
@@ -28,15 +28,17 @@ class RefreshMarker:
 
     def stamp(self, run_time: datetime) -> None:
         """Replace the marker, or create it, with the time of a run."""
-        with self.stage([run_time]) as stamp_next:
+        run = self._spark.range(1, numPartitions=1).toDF("step")
+        with self.stage(run.withColumn("run_time", time_literal(run_time))) as stamp_next:
             stamp_next()
 
-    def stage(self, run_times: Sequence[datetime]) -> AbstractContextManager[Callable[[], None]]:
-        """Write the stamps of successive runs in one job. Each call of the result sets the next."""
-        runs = F.posexplode(time_list(run_times)).alias("step", "run_time")
+    def stage(self, runs: DataFrame) -> AbstractContextManager[Callable[[], None]]:
+        """Write the stamps of successive runs in one job. Each call of the result sets the next.
+
+        `runs` has each one's `run_time`, and its `step` from 0 up.
+        """
         in_words = format_refresh_time(F.col("run_time"))
-        stamps = self._spark.range(1, numPartitions=1).select(runs)
-        return self._table.stage(stamps.withColumn("last_updated", in_words))
+        return self._table.stage(runs.withColumn("last_updated", in_words))
 
     def stamp_latest_fetch(self, feed: DataFrame) -> None:
         """Stamp the time of the feed's latest fetch. An empty feed changes nothing."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift import files
 from starsift.functions.dates import day_bounds
-from starsift.operators.joins import keys_of
+from starsift.sources.app_lots import WantedKeys, app_lot
 from starsift.sources.index import ReviewIndex
 from starsift.sources.landed import stream_landed
 from starsift.sources.legacy import from_documents
@@ -90,9 +90,10 @@ class ReviewStore:
         """The distinct ids of those fetched reviews that the store holds.
 
         A small fetch filters the ids as they are scanned. A large one is shuffled to meet them, and
-        of the store's ids only those appended since the last `reindex` are shuffled too.
+        of the store's ids only those appended since the last `reindex` are shuffled too. Of the
+        index, only the fetched apps' part is read.
         """
-        return keys_of(fetched, REVIEW_KEY).keep_listed(self._ids(), REVIEW_KEY).distinct()
+        return WantedKeys(fetched, REVIEW_KEY).pick(self._ids()).distinct()
 
     def reindex(self, buckets: int | None = None) -> None:
         """Bucket all stored ids for `ids_among`. An outdated index is slower, but never wrong."""
@@ -165,7 +166,7 @@ class ReviewStore:
     def _ids(self) -> DataFrame:
         index = self._index.read()
         recent = self._read_parts(index.batches if index else ()).select(*REVIEW_KEY).distinct()
-        return index.ids.unionByName(recent) if index else recent
+        return index.ids.unionByName(recent.withColumn("app_lot", app_lot())) if index else recent
 
     def _read_parts(self, skipping: Sequence[str]) -> DataFrame:
         appended = self.read_appended(sorted(set(self.rows.batches()) - set(skipping)))

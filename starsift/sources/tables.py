@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starsift import files
-from starsift.operators.joins import keys_of
 from starsift.operators.ranking import last_per_key
+from starsift.sources.app_lots import WantedKeys, app_lot
 from starsift.sources.schemas import FLAG, INT, TEXT, conform, empty_table
 
 # Numbered batches are padded, so that their names sort like the numbers.
@@ -74,16 +74,19 @@ class BatchTable:
         """
         batch = batch or self.next_name()
         if batch not in self.batches():
-            with self.stage(rows.withColumn("batch", F.lit(batch))) as staged:
+            with self.stage(rows, batch) as staged:
                 staged.publish(batch)
         return batch
 
     @contextmanager
-    def stage(self, rows: DataFrame) -> Iterator["StagedBatches"]:
-        """Write rows that name their `batch` in one job, to be checked or published one by one."""
+    def stage(self, rows: DataFrame, batch: str | None = None) -> Iterator["StagedBatches"]:
+        """Write one batch, or rows that name their `batch`, to be checked and then published."""
+        rows, target, folders = conform(rows, self.layout), "rows", self.partition_by
+        if batch is not None:
+            # Straight into its folder, since dealing rows into folders would reorder them.
+            rows, target, folders = rows.drop("batch"), f"rows/batch={batch}", folders[1:]
         with files.own_folder(self.spark, f"{self.path}/_staging") as folder:
-            writer = conform(rows, self.layout).write.partitionBy(*self.partition_by)
-            writer.parquet(f"{folder}/rows")
+            rows.write.partitionBy(*folders).parquet(f"{folder}/{target}")
             yield StagedBatches(self, f"{folder}/rows")
 
 
@@ -185,7 +188,7 @@ class PartedTable(VersionedTable):
         batch = self._versions.next_name() if version is None else _NUMBERED % version
         if batch in self._versions.batches():
             return
-        with self._versions.stage(rows.withColumn("batch", F.lit(batch))) as staged:
+        with self._versions.stage(rows, batch) as staged:
             # A part that lost all its rows needs a folder too, to hide its earlier ones.
             for part in parts:
                 files.make_folder(rows.sparkSession, f"{staged.path}/batch={batch}/part={part}")
@@ -202,7 +205,8 @@ class PartedTable(VersionedTable):
         newest = {}
         for folder in map(self._versions.folder, batches):
             if folder not in self._listings:
-                self._listings[folder] = files.list_names(self._versions.spark, folder)
+                names = files.list_names(self._versions.spark, folder)
+                self._listings[folder] = [name for name in names if name.startswith("part=")]
             for name in self._listings[folder]:
                 newest[int(name.removeprefix("part="))] = f"{folder}/{name}"
         return newest
@@ -213,7 +217,8 @@ class KeyedTable(VersionedTable):
 
     Reading lays the changes over the last full copy. Once `max_pending` batches of them have piled
     up, the newest are folded into one, as far back as the first that is much larger than all those
-    after it. So a row is rewritten a few times in all, not every few merges.
+    after it. So a row is rewritten a few times in all, not every few merges. If `app_id` is part of
+    the key, reading some keys skips the rows of other apps.
     """
 
     def __init__(
@@ -225,6 +230,8 @@ class KeyedTable(VersionedTable):
         max_pending: int = 16,
     ):
         logged = StructType([*layout, StructField("removed", FLAG)])
+        if "app_id" in key:
+            logged.add("app_lot", INT)
         super().__init__(BatchTable(spark, path, logged))
         self._columns = layout.names
         self._key = list(key)
@@ -242,8 +249,7 @@ class KeyedTable(VersionedTable):
         merges = live[len(full_copy) :]
         full, changes = self._versions.read(full_copy), self._versions.read(merges)
         if among is not None and live:
-            keys = keys_of(among, self._key)
-            full, changes = (keys.keep_listed(part, self._key) for part in (full, changes))
+            full, changes = map(WantedKeys(among, self._key).pick, (full, changes))
         latest = last_per_key(changes, self._key, ["batch"]) if len(merges) > 1 else changes
         untouched = full.join(changes, self._key, "left_anti")
         return untouched.unionByName(latest.filter(~F.col("removed"))).select(*self._columns)
@@ -277,6 +283,8 @@ class KeyedTable(VersionedTable):
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         last = max((int(name.partition("-")[0]) for name in self._versions.batches()), default=-1)
+        if "app_id" in self._key:
+            rows = rows.withColumn("app_lot", app_lot()).sortWithinPartitions("app_lot")
         self._versions.append(rows, f"{_NUMBERED % (last + 1)}-{kind}")
 
     @staticmethod

@@ -43,7 +43,7 @@ def test_an_append_is_not_lost_after_an_old_batch_was_retired(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), PAIR)
     empty = table.append(pairs(spark))
     table.append(pairs(spark, a=1))
-    Path(table.folder(empty)).rmdir()
+    Path(table.folder(empty)).rename(tmp_path / "_retired")
     table.append(pairs(spark, b=2))
     assert rows_of(table.read(), "key") == [("a",), ("b",)]
 
@@ -87,6 +87,16 @@ def test_small_merges_leave_a_large_copy_alone_and_old_batches_are_retired(spark
     assert kept[0] == "batch=0000000000-full" and len(kept) <= 3
 
 
+def test_a_lookup_reads_only_its_apps_rows(spark, tmp_path):
+    reviews = reviews_of(spark, *[review(str(n), app_id=str(n % 50)) for n in range(500)])
+    table = KeyedTable(spark, str(tmp_path), schemas.REVIEW, ["review_id", "app_id"])
+    table.replace(reviews.coalesce(1))
+    lots = [row.app_lot for row in spark.read.parquet(str(tmp_path)).collect()]
+    found = table.read(among=reviews.filter("app_id = '7'"))
+    assert lots == sorted(lots) and found.count() == 10
+    assert re.search(r"PushedFilters: .*EqualTo\(app_lot", plan_of(found))
+
+
 def test_a_parted_table_rewrites_changed_parts_and_retires_only_its_own(spark, tmp_path):
     def write(table, parts, **values):
         table.replace(parts, pairs(spark, **values).withColumn("part", F.col("value")))
