@@ -1,16 +1,17 @@
 """Judging captured URLs by block and allow lists as they stood when each page was fetched.
 
-A list's history is a table of dated entries: `list_name`, `pattern`, `effective_at`, and an `action`
-of `block`, `allow` or `remove`. An entry holds from its time until the list's next entry for that
-pattern. A pattern is a domain, which covers its subdomains, with an optional path, which covers
-everything below it. Scheme, user, port, query, fragment and letter case are ignored on both sides.
+A list's history is a table of dated entries: `list_name`, `pattern`, `effective_at`, and an
+`action` of `block`, `allow` or `remove`. An entry holds from its time until the list's next entry
+for that pattern. A pattern is a domain, which covers its subdomains, with an optional path, which
+covers everything below it. Scheme, user, port, query, fragment and letter case are ignored on both
+sides.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.tables import materialize_measured, unused_name
-from starsift.operators.joins import Lookup
+from starsift.operators.joins import Lookup, skew_join
 
 # Of entries with the same time, or rules that are equally specific, the later one here wins.
 ACTIONS = ("remove", "allow", "block")
@@ -21,7 +22,7 @@ _ADDRESS = rf"^\s*{_SCHEME_AND_USER}(\[[^/]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
 
 
 def canonical(url: Column | str) -> Column:
-    """A URL or pattern as `host/path`, in lower case and without empty parts. Null without a host."""
+    """A URL or pattern as `host/path`, in lower case, without empty parts; null without a host."""
     host, path = (F.regexp_extract(F.lower(url), _ADDRESS, group) for group in (1, 2))
     host = F.regexp_replace(host, r"^[*.]+|\.+$", "")
     path = F.regexp_replace(F.regexp_replace(path, "/+", "/"), r"/?\s*$", "")
@@ -71,7 +72,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Of the `n_active` rules that cover the URL at its fetch time, the most specific decides whether
     it is `blocked`: the deepest path, then the longest domain, then `block` over `allow`, then the
     last list by name. That rule's `list_name`, `pattern`, `valid_from` and `valid_to` are returned.
-    A capture without a time is judged by the lists' last state. One without a host is never blocked.
+    A capture without a time is judged by the lists' last state. One without a host is never
+    blocked.
     """
     judged, verdict = _with_verdict(captures.select("page_id", "url", "fetched_at"), entries)
     return judged.select(
@@ -114,7 +116,7 @@ def _with_verdict(captures: DataFrame, entries: DataFrame) -> tuple[DataFrame, C
         .agg(F.collect_set(rule).alias("rules"))
         .select(key, F.array_max("rules").withField("n_active", F.size("rules")).alias(name))
     )
-    judged = Lookup(verdicts).join(captures.withColumn(key, capture), [key], "left")
+    judged = skew_join(captures.withColumn(key, capture), verdicts, [key], "left")
     return judged.drop(key), F.col(name)
 
 
