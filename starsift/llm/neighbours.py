@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -154,11 +155,13 @@ def _digest(vector: str) -> Column:
 
 
 def _distance(left: str, right: str) -> Column:
-    def difference(a: Column, b: Column) -> Column:
-        return F.zeroifnull(a.cast("double")) - F.zeroifnull(b.cast("double"))
+    @F.arrow_udf("double")
+    def euclidean(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        width = max(pc.max(side.value_lengths()).as_py() for side in (firsts, seconds))
+        differences = _matrix(firsts, width).astype(np.float64) - _matrix(seconds, width)
+        return pa.array(np.sqrt(np.square(differences).sum(axis=1)))
 
-    differences = F.zip_with(left, right, difference)
-    return F.sqrt(F.aggregate(differences, F.lit(0.0), lambda total, each: total + each * each))
+    return euclidean(left, right)
 
 
 def _nearest(pairs: DataFrame, per: str, other: str, count: int) -> DataFrame:
@@ -196,22 +199,19 @@ def _compare_within(
     """
     full = F.count("*") >= degree
     radii = links.groupBy("node").agg(F.when(full, F.max("distance")).alias("radius"))
-    block = F.pmod(F.xxhash64("circle"), F.lit(n_blocks))
+    block = F.pmod(F.xxhash64("circle"), F.lit(n_blocks)).cast("int")
     circles = materialize(circles.withColumn("block", block))
     needed = circles.toDF(*circles.columns).select("block", "node").distinct()
     points = needed.join(vectors.join(radii, "node", "left"), "node")
-    return (
-        circles.groupBy("block")
-        .cogroup(points.groupBy("block"))
-        .applyInArrow(lambda rows, known: _propose(rows, known, degree // 2 + 1), _LINKS)
-    )
+    sides = [rows.repartitionById(n_blocks, "block").groupBy("block") for rows in (circles, points)]
+    best_few = degree // 2 + 1
+    return sides[0].cogroup(sides[1]).applyInArrow(lambda a, b: _propose(a, b, best_few), _LINKS)
 
 
 def _propose(circles: pa.Table, points: pa.Table, degree: int) -> pa.Table:
     points = points.sort_by("node")
     nodes, radii = points["node"].to_numpy(), points["radius"].fill_null(np.inf).to_numpy()
-    lists = points["vector"].combine_chunks()
-    vectors = _padded(lists.flatten().to_numpy(), lists.value_lengths().to_numpy(), 0)
+    vectors = _matrix(points["vector"].combine_chunks())
     distinct = circles.group_by(["circle", "node"]).aggregate([("new", "any")]).sort_by("circle")
     sizes = np.unique(distinct["circle"].to_numpy(), return_counts=True)[1]
     members = _padded(np.searchsorted(nodes, distinct["node"].to_numpy()), sizes, -1)
@@ -239,10 +239,17 @@ def _distances_within(groups: np.ndarray) -> np.ndarray:
     return np.sqrt(np.abs(lengths[:, :, None] + lengths[:, None, :] - 2 * products))
 
 
-def _padded(values: np.ndarray, sizes: np.ndarray, filler) -> np.ndarray:
-    """Runs of values of the given sizes as the rows of a matrix."""
-    matrix = np.full((len(sizes), sizes.max()), filler, values.dtype)
-    matrix[np.arange(sizes.max()) < sizes[:, None]] = values
+def _matrix(vectors: pa.ListArray, width: int = 0) -> np.ndarray:
+    return _padded(vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy(), 0, width)
+
+
+def _padded(values: np.ndarray, sizes: np.ndarray, filler, width: int = 0) -> np.ndarray:
+    """Runs of values of the given sizes as the rows of a matrix, which is at least `width` wide."""
+    width = max(width, sizes.max())
+    if sizes.min() == width:
+        return values.reshape(-1, width)
+    matrix = np.full((len(sizes), width), filler, values.dtype)
+    matrix[np.arange(width) < sizes[:, None]] = values
     return matrix
 
 
