@@ -1,5 +1,7 @@
 """The Adam update rule (Kingma and Ba, 2015)."""
 
+import math
+
 import numpy as np
 
 _MEAN_DECAY, _SQUARE_DECAY, _TINY = 0.9, 0.99, 1e-7
@@ -10,14 +12,22 @@ class Adam:
 
     def __init__(self, parameters: np.ndarray):
         self.parameters, self.steps = parameters, 0
-        self.mean, self.square = np.zeros_like(parameters), np.zeros_like(parameters)
+        self.sums, self.squares = np.zeros_like(parameters), np.zeros_like(parameters)
 
     def step(self, gradient: np.ndarray, rate: float, l1: float = 0.0) -> None:
-        """Take one step. An `l1` penalty then shrinks the parameters, small ones to exactly zero."""
+        """Take one step. An `l1` penalty then shrinks the parameters, small ones to zero."""
         self.steps += 1
-        self.mean += (1 - _MEAN_DECAY) * (gradient - self.mean)
-        self.square += (1 - _SQUARE_DECAY) * (gradient * gradient - self.square)
-        reach = rate / (np.sqrt(self.square / (1 - _SQUARE_DECAY**self.steps)) + _TINY)
-        self.parameters -= reach * self.mean / (1 - _MEAN_DECAY**self.steps)
+        self.sums *= _MEAN_DECAY
+        self.sums += gradient
+        self.squares *= _SQUARE_DECAY
+        self.squares += gradient * gradient
+        root = math.sqrt(_total_weight(_SQUARE_DECAY, self.steps))
+        reach = (rate * root) / (np.sqrt(self.squares) + _TINY * root)
+        self.parameters -= reach * self.sums * (1 / _total_weight(_MEAN_DECAY, self.steps))
         if l1:
             self.parameters -= self.parameters.clip(-l1 * reach, l1 * reach)
+
+
+def _total_weight(decay: float, steps: int) -> float:
+    """What turns a decaying sum of so many terms into their mean."""
+    return (1 - decay**steps) / (1 - decay)

@@ -5,6 +5,7 @@ those before it in its document, as `P(class) * P(symbol | class)`. Many stretch
 called lanes, advance side by side, a window of steps at a time, and hand their state to the next.
 """
 
+import math
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ from starsift.llm.adam import Adam
 END = 0
 
 _TRAINING_LANES, _SCORING_LANES, _SCORED_PER_WINDOW = 256, 512, 8192
+_LN2, _SAFE_LOGIT = math.log(2), 80
 
 
 class Layers(NamedTuple):
@@ -41,7 +43,7 @@ class Network:
     def __init__(self, class_bounds: np.ndarray, hidden: int, weights: np.ndarray):
         self.class_bounds, self.hidden, self.weights = class_bounds, hidden, weights
         sizes = np.diff(class_bounds)
-        self.class_of = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
+        self.class_of = np.repeat(np.arange(len(sizes)), sizes)
 
     @classmethod
     def untrained(cls, masses: np.ndarray, class_bounds: np.ndarray, hidden: int) -> "Network":
@@ -81,9 +83,9 @@ class Network:
             steps = min(_SCORED_PER_WINDOW // lanes, ends[0] - starts[0])
             positions = starts + np.arange(steps)[:, None]
             trace = _forward(layers, stream.take(positions - 1, mode="wrap"), state[:lanes])
-            valid = positions < ends
-            positions = positions[valid]
-            result[positions] = self._predict(layers, trace.after[valid], stream[positions])[0]
+            order, targets = self._by_target(stream.take(positions, mode="clip"), positions < ends)
+            states = trace.after.reshape(-1, self.hidden).take(order, axis=0)
+            result[positions.take(order)] = self._predict(layers, states, targets)[0]
             state, starts = trace.after[-1], starts + steps
         return result
 
@@ -101,25 +103,33 @@ class Network:
     def window_gradient(
         self, inputs: np.ndarray, targets: np.ndarray, valid: np.ndarray, state: np.ndarray
     ) -> tuple[float, np.ndarray, np.ndarray]:
-        """The loss of a window's valid targets (steps x lanes), its gradient, and the last state."""
+        """The loss of the valid targets (steps x lanes), its gradient, and the last state."""
         gradient = np.zeros_like(self.weights)
         layers, slopes = self.layers(self.weights), self.layers(gradient)
         trace = _forward(layers, inputs, state)
-        by_state = np.zeros_like(trace.after)
-        logs, by_state[valid] = self._predict(layers, trace.after[valid], targets[valid], slopes)
-        _backward(layers, slopes, inputs, trace, by_state)
+        order, targets = self._by_target(targets, valid)
+        states = trace.after.reshape(-1, self.hidden)
+        by_state = np.zeros_like(states)
+        logs, by_state[order] = self._predict(layers, states.take(order, axis=0), targets, slopes)
+        _backward(layers, slopes, inputs, trace, by_state.reshape(trace.after.shape))
         return -logs.sum(), gradient, trace.after[-1]
 
+    def _by_target(self, targets: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the valid targets and those targets, sorted so that classes adjoin."""
+        keys = np.where(valid, targets, len(self.class_of))
+        order = np.argsort(keys, axis=None, kind="stable")[: np.count_nonzero(valid)]
+        return order, targets.take(order).astype(np.int64)
+
     def _predict(
         self, layers: Layers, states: np.ndarray, targets: np.ndarray, slopes: Layers | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """Each target's log probability. With `slopes`, also the loss's slope in each state."""
-        order = np.argsort(targets, kind="stable")
-        targets, features = targets[order], np.ones((len(order), self.hidden + 1), states.dtype)
-        features[:, :-1] = states.take(order, axis=0)
+        """Each sorted target's log probability and, with `slopes`, the slope in its state."""
+        features = np.ones((len(states), self.hidden + 1), states.dtype)
+        features[:, :-1] = states
         logs, errors = _softmax(layers.classes, features, self.class_of[targets], bool(slopes))
+        by_state = errors.T @ layers.classes[:, :-1] if slopes else None
         if slopes:
-            slopes.classes[:], by_feature = errors @ features, errors.T @ layers.classes
+            slopes.classes[:] = errors @ features
         target_bounds = np.searchsorted(targets, self.class_bounds).tolist()
         for symbols, rows in zip(pairwise(self.class_bounds.tolist()), pairwise(target_bounds)):
             if symbols[1] - symbols[0] == 1 or rows[0] == rows[1]:
@@ -129,11 +139,9 @@ class Network:
             inside, errors = _softmax(members, features[rows], chosen, bool(slopes))
             logs[rows] += inside
             if slopes:
-                slopes.members[symbols] = errors @ features[rows]
-                by_feature[rows] += errors.T @ members
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        return logs[back], by_feature.take(back, axis=0)[:, :-1] if slopes else None
+                np.matmul(errors, features[rows], out=slopes.members[symbols])
+                by_state[rows] += errors.T @ members[:, :-1]
+        return logs, by_state
 
 
 def _shapes(class_bounds: np.ndarray, hidden: int) -> list[tuple[int, ...]]:
@@ -144,11 +152,13 @@ def _shapes(class_bounds: np.ndarray, hidden: int) -> list[tuple[int, ...]]:
 
 def _softmax(weights: np.ndarray, features: np.ndarray, chosen: np.ndarray, with_errors: bool):
     """The log probability of each row's choice and, if asked, the loss's slope in every logit."""
-    logits = weights @ features.T
-    logits -= logits.max(axis=0)
-    picks = chosen.astype(np.int64) * len(chosen) + np.arange(len(chosen))
-    picked = logits.take(picks)
-    odds = np.exp(logits, out=logits)
+    bits = (weights / _LN2) @ features.T
+    # States lie within -1 and 1, so only large weights could take a power of two out of range.
+    if np.abs(weights).sum(axis=1).max() > _SAFE_LOGIT:
+        bits -= bits.max(axis=0)
+    picks = chosen * len(chosen) + np.arange(len(chosen))
+    picked = bits.take(picks) * _LN2
+    odds = np.exp2(bits, out=bits)
     totals = odds.sum(axis=0)
     if with_errors:
         odds *= 1 / totals
@@ -159,7 +169,8 @@ def _softmax(weights: np.ndarray, features: np.ndarray, chosen: np.ndarray, with
 def _forward(layers: Layers, inputs: np.ndarray, state: np.ndarray) -> _Trace:
     """Run a window. The state is cleared where a document starts. A gate is `(1 + tanh) / 2`."""
     by_step, by_gate = (len(inputs), *state.shape), (len(inputs), 3, *state.shape)
-    trace = _Trace(*(np.empty(shape, state.dtype) for shape in (by_step, by_gate, by_gate, by_step)))
+    shapes = by_step, by_gate, by_gate, by_step
+    trace = _Trace(*(np.empty(shape, state.dtype) for shape in shapes))
     opening = inputs == END
     for symbols, fresh, before, recalled, gates, after in zip(inputs, opening, *trace):
         before[:] = state
@@ -198,7 +209,9 @@ def _backward(
         by_recalled[:2] *= 2
         by_input[:2, step] = by_recalled[:2]
         slopes.recurrent[:] += before.T @ by_recalled
-        carried = kept + (by_recalled @ transposed).sum(axis=0)
+        carried = kept
+        for through_gate in by_recalled @ transposed:
+            carried += through_gate
         carried[inputs[step] == END] = 0
     order = np.argsort(inputs, axis=None, kind="stable")
     symbols, firsts = np.unique(inputs.take(order), return_index=True)
