@@ -156,7 +156,8 @@ def write_token_store(
 
     shards = catalog.groupBy("shard").agg(F.sum("n_tokens"), F.count("doc_id")).collect()
     sizes = {shard: n_tokens for shard, n_tokens, _ in shards}
-    starts = list(accumulate((sizes.get(shard, 0) for shard in range(n_shards - 1)), initial=0))
+    before_last = [sizes.get(shard, 0) for shard in range(max(sizes, default=0))]
+    starts = list(accumulate(before_last, initial=0))
     n_parts = max(1, math.ceil(sum(n_keys for *_, n_keys in shards) / keys_per_index_part))
     _write_index(catalog, path, n_parts)
 
