@@ -74,13 +74,14 @@ def drop_near_duplicates(
     decides, and between rows equal in both, any one stays.
     """
     name, place = unused_name(docs, "identity"), unused_name(docs, "place")
+    # As a text, the key is the same to the window and the join, so the rows are shuffled once.
     leaders = (
         _grouped(docs, shingle_words, max_distance, tile_rows)
         .filter(F.col("identity") == F.col("leader"))
-        .select(F.col("identity").alias(name))
+        .select(F.col("identity").cast("string").alias(name))
     )
     return (
-        docs.withColumn(name, _identity())
+        docs.withColumn(name, _identity().cast("string"))
         .withColumn(place, F.row_number().over(Window.partitionBy(name).orderBy(name)))
         .filter(F.col(place) == 1)
         .join(leaders.distinct(), name, "left_semi")
