@@ -96,9 +96,8 @@ def fit_quality_model(
         sample_texts(examples, max_training_bytes)
         .select(F.xxhash64("text", "grade").alias("order"), "grade", sparse("text").alias("of"))
         .select("order", "grade", "of.*")
-        .toArrow()
     )
-    return _fit(sample.sort_by("order"), n_grades, sparsity)
+    return _fit(sample.toArrow().combine_chunks(), n_grades, sparsity)
 
 
 def grade_documents(
@@ -178,15 +177,15 @@ def _fit(sample: pa.Table, n_grades: int, sparsity: float) -> QualityModel:
     if len(grades) == 0:
         return QualityModel(all_weights, thresholds)
 
-    lists = sample["features"].combine_chunks()
-    offsets, values = lists.offsets.to_numpy(), sample["values"].combine_chunks().values.to_numpy()
+    lists, order = sample["features"].chunk(0), np.argsort(sample["order"].to_numpy())
+    offsets, values = lists.offsets.to_numpy(), sample["values"].chunk(0).values.to_numpy()
     coded = lists.values.dictionary_encode()
     features, weights = coded.indices.to_numpy(), np.zeros(len(coded.dictionary))
     weight_steps, threshold_steps = Adam(weights), Adam(thresholds)
     # Chance agreement between a feature and the grades shrinks with the root of their number.
     penalty, random = sparsity / np.sqrt(len(grades)), np.random.default_rng(0)
     for step in range(_STEPS):
-        batch = random.permutation(len(grades))[:_EXAMPLES_PER_STEP]
+        batch = random.permutation(order)[:_EXAMPLES_PER_STEP]
         sizes = offsets[batch + 1] - offsets[batch]
         entries, rows = ranges(offsets[batch], sizes), np.repeat(np.arange(len(batch)), sizes)
         used, amounts = features[entries], values[entries]
