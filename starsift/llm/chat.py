@@ -10,12 +10,18 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.operators.joins import split_crowded
+from starsift.operators.lineage import materialize
+
 OPENING, SEPARATOR, CLOSING = "### ", ": ", "</turn>\n"
 
 # Control strings and their codes. The backslash comes first, so all backslashes begin a code.
 _TEXT_CODES = {"\\": r"\b", "###": r"\h", "</turn>": r"\e"}
 _ROLE_CODES = _TEXT_CODES | {":": r"\c"}
 
+# A block with more rows than this per turn number is cut into slices by a range sort.
+_CROWDED_ROWS_PER_TURN = 64
+
 
 def escape(text: Column, codes: dict[str, str] = _TEXT_CODES) -> Column:
     """The text without control strings. Null counts as empty."""
@@ -134,14 +140,13 @@ def _rendered(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> Dat
 
 def _placed(rendered: DataFrame, block_turns: int) -> DataFrame:
     """Add each turn's `position`, the `system` turn, and in `start` the tokens since that."""
-    number = F.coalesce("turn", F.lit((1 << 63) - 1))
-    block = F.struct("conv_id", F.floor(number / block_turns).alias("number"))
-    blocked = rendered.withColumns({"turn": number, "block": block})
     spoken = unescape(F.substring_index(F.col("line"), CLOSING, 1))
+    order = ["turn", "role", spoken]
+    blocked = _in_blocks(rendered, order, block_turns)
     is_system = F.col("role") == "system"
     as_system = F.when(is_system, F.struct("tokens", "line")).alias("system")
 
-    across = Window.partitionBy("block.conv_id").orderBy("block.number")
+    across = Window.partitionBy("block.conv_id").orderBy("block.number", "block.slice")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     opener = F.min(F.struct("turn", "role", F.when(is_system, spoken), as_system))
     starts = (
@@ -155,7 +160,7 @@ def _placed(rendered: DataFrame, block_turns: int) -> DataFrame:
         )
     )
 
-    within = Window.partitionBy("block").orderBy("turn", "role", spoken)
+    within = Window.partitionBy("block").orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     position = F.col("turns_before") + F.row_number().over(so_far) - 1
     before = F.col("tokens_before") + F.sum("tokens").over(so_far) - F.col("tokens")
@@ -166,6 +171,19 @@ def _placed(rendered: DataFrame, block_turns: int) -> DataFrame:
     )
 
 
+def _in_blocks(rendered: DataFrame, order: list[Column | str], block_turns: int) -> DataFrame:
+    """Add a `block` that never falls along a conversation, and that one task can always sum."""
+    turn = F.coalesce("turn", F.lit((1 << 63) - 1))
+    rows = rendered.withColumns({"turn": turn, "number": F.floor(turn / block_turns)})
+    rows, crowded = split_crowded(rows, ["conv_id", "number"], _CROWDED_ROWS_PER_TURN * block_turns)
+    rows = rows.withColumn("slice", F.lit(0))
+    if crowded is not None:
+        # The sort's bounds are estimated, so its slices are saved before they are used twice.
+        in_order = crowded.orderBy("conv_id", *order, F.spark_partition_id())
+        rows = rows.unionByName(materialize(in_order.withColumn("slice", F.spark_partition_id())))
+    return rows.withColumn("block", F.struct("conv_id", "number", "slice"))
+
+
 def _end(turns: Column) -> Column:
     """Where the turns end on the token axis, on which the system turn takes no room."""
     last = F.element_at(turns, -1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.chat import CLOSING, format_windows, read_windows
 from tests.llm.corpus import table, with_clashes
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, settings
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -73,10 +73,13 @@ def test_every_turn_and_target_comes_back_once_within_the_budget(spark, budget,
             earlier += lines[window.n_context :]
 
 
-def test_blocks_do_not_change_the_windows(spark):
-    rows = [(1, n, ("user", "assistant")[n % 2], "word " * (n % 13)) for n in range(2000)]
+@pytest.mark.parametrize("distinct_turns", [2000, 10])
+def test_blocks_and_slices_do_not_change_the_windows(spark, distinct_turns):
+    roles = ("user", "assistant")
+    rows = [(1, n % distinct_turns, roles[n % 2], "word " * (n % 13)) for n in range(2000)]
     turns = table(spark, TURNS, [(1, -1, "system", "Be brief."), *rows])
-    assert rows_of(format_windows(turns, block_turns=7)) == rows_of(format_windows(turns))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_of(format_windows(turns, block_turns=7)) == rows_of(format_windows(turns))
 
 
 def test_an_empty_table_has_no_windows(spark):
