@@ -13,6 +13,7 @@ from starsift.llm.texts import offsets_of
 from starsift.llm.tokens import TextEncoder
 from starsift.operators.joins import Lookup
 from starsift.operators.lineage import materialize
+from starsift.operators.ranking import number_rows
 
 
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
@@ -110,16 +111,19 @@ def _sequences(docs: DataFrame, encoder: TextEncoder, max_length: int, seed: int
         .withColumn("ids", F.substring("ids", (start * width + 1).cast("int"), max_length * width))
         .withColumn("n_tokens", n_ids)
         .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", start, "ids"))
+        .withColumn("copy", F.monotonically_increasing_id())
     )
 
 
 def _rank_in_bucket(sequences: DataFrame) -> DataFrame:
-    """Number each bucket's rows in the order of their `draw`, one range of draws per task."""
+    """Number each bucket's rows in the order of their `draw`, one range of draws per task.
+
+    Copies of one row share their draw. If they crowd its range, many tasks number that range.
+    """
     tasks = int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = sequences.withColumn("range", F.shiftright("draw", 63 - math.ceil(math.log2(tasks))))
     key = ["bucket", "range"]
     before = F.sum("count").over(Window.partitionBy("bucket").orderBy("range")) - F.col("count")
     starts = Lookup(ranged.groupBy(key).count().select(*key, before.alias("before")))
-    within = Window.partitionBy(key).orderBy("draw", "doc_id", "token_start")
-    rank = F.col("before") + F.row_number().over(within) - 1
-    return starts.join(ranged, key).withColumn("rank", rank)
+    numbered = number_rows(starts.join(ranged, key), key, ["draw", "doc_id", "token_start", "copy"])
+    return numbered.withColumn("rank", F.col("before") + F.col("row_no") - 1)
