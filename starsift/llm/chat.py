@@ -7,10 +7,10 @@ exactly. Everything here is built from Spark's own functions.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import split_crowded
+from starsift.operators.joins import split_crowded, union_all
 from starsift.operators.lineage import materialize
 
 OPENING, SEPARATOR, CLOSING = "### ", ": ", "</turn>\n"
@@ -62,43 +62,17 @@ def format_windows(
 
     No turn is cut: one that can't fit gets a window to itself, marked `over_budget`. Null roles and
     texts count as empty, and null `conv_id`s make one conversation. Turns are ordered by number,
-    nulls last, then by role and text; repeated rows are repeated turns. A long conversation is
-    summed in blocks of `block_turns` turn numbers, and is never gathered in one task.
-    """
-    tokens, start, system = F.col("tokens"), F.col("start"), F.col("system")
-    room = F.greatest(budget - F.zeroifnull(system["tokens"]), F.lit(1))
-    history = F.least(F.lit(history_tokens), F.floor(room / 2))
-
-    # A turn belongs to the cell of the token axis in which it starts. One that starts near the end
-    # is also offered to the next cell, as history.
-    stride = room - history
-    own_cell, last_cell = (F.floor((start + reach) / stride) for reach in (0, history))
-    last_cell = F.when(tokens <= history, last_cell).otherwise(own_cell)
-    turn = F.struct("position", start, tokens, "is_system", "line", "target")
-    cells = (
-        _placed(_rendered(turns, count_tokens), block_turns)
-        .withColumn("cell", F.explode(F.sequence(own_cell, last_cell)))
-        .groupBy("conv_id", "cell", system)
-        .agg(
-            F.sort_array(F.collect_list(F.when(F.col("cell") == own_cell, turn))).alias("own"),
-            F.sort_array(F.collect_list(F.when(F.col("cell") > own_cell, turn))).alias("offered"),
-        )
-        .filter(F.size("own") > 0)
-    )
+    nulls last, then by role and text; repeated rows are repeated turns.
 
-    # Only a cell's last turn can reach beyond the room. If it does, it becomes a span by itself.
-    own, span = F.col("own"), F.col("span")
-    fits = (F.size(own) == 1) | (_end(own) - own[0]["start"] <= room)
-    parted = F.array(F.slice(own, 1, F.size(own) - 1), F.slice(own, -1, 1))
-    earliest = F.greatest(span[0]["start"] - history, _end(span) - room)
-    repeated = F.filter(
-        F.concat("offered", own),
-        lambda t: ~t.is_system & (t.start >= earliest) & (t.position < span[0].position),
-    )
-    retained = F.filter(F.array(system), lambda t: t.isNotNull() & ~span[0]["is_system"])
-    context = F.concat(retained, F.transform(repeated, _as_context))
-    spans = cells.withColumn("span", F.explode(F.when(fits, F.array(own)).otherwise(parted)))
-    return _assembled(spans.select("conv_id", span, context.alias("context")), budget)
+    A conversation of up to `block_turns` rows is shuffled once. A longer one is summed in blocks of
+    that many turn numbers, with the same result, and is never gathered in one task.
+    """
+    said = turns.select("conv_id", "turn", "role", "text")
+    short, long = split_crowded(said, ["conv_id"], block_turns)
+    placed = [_placed_whole(_rendered(short.repartition("conv_id"), count_tokens))]
+    if long is not None:
+        placed.append(_placed_by_block(_rendered(long, count_tokens), block_turns))
+    return _assembled(union_all(_spans(rows, budget, history_tokens) for rows in placed), budget)
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
@@ -128,8 +102,9 @@ def _rendered(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> Dat
     heading = len(f"{OPENING}assistant{SEPARATOR}")
     length = F.length("line") - heading - len(CLOSING)
     target = F.struct(F.lit(heading).alias("start"), length.alias("length"))
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1))
     return turns.select(
-        "conv_id", F.col("turn").cast("long"), role.alias("role"), line.alias("line")
+        "conv_id", turn.alias("turn"), role.alias("role"), line.alias("line")
     ).withColumns(
         {
             "tokens": F.greatest(count_tokens(F.col("line")), F.lit(1)).cast("long"),
@@ -138,17 +113,19 @@ def _rendered(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> Dat
     )
 
 
-def _placed(rendered: DataFrame, block_turns: int) -> DataFrame:
+def _placed_whole(rendered: DataFrame) -> DataFrame:
     """Add each turn's `position`, the `system` turn, and in `start` the tokens since that."""
-    spoken = unescape(F.substring_index(F.col("line"), CLOSING, 1))
-    order = ["turn", "role", spoken]
-    blocked = _in_blocks(rendered, order, block_turns)
-    is_system = F.col("role") == "system"
-    as_system = F.when(is_system, F.struct("tokens", "line")).alias("system")
+    opened = rendered.withColumn("system", F.first(_as_system()).over(_so_far("conv_id")))
+    return _placed(opened, "conv_id", F.lit(0).cast("long"), F.lit(0))
+
 
+def _placed_by_block(rendered: DataFrame, block_turns: int) -> DataFrame:
+    """The same as `_placed_whole`, from sums within blocks and the totals of earlier blocks."""
+    blocked = _in_blocks(rendered, block_turns)
     across = Window.partitionBy("block.conv_id").orderBy("block.number", "block.slice")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    opener = F.min(F.struct("turn", "role", F.when(is_system, spoken), as_system))
+    turn, role, spoken = _turn_order()
+    opener = F.min(F.struct(turn, role, F.when(role == "system", spoken), _as_system()))
     starts = (
         blocked.groupBy("block")
         .agg(F.count("*").alias("turns"), F.sum("tokens").alias("tokens"), opener.alias("opener"))
@@ -159,31 +136,80 @@ def _placed(rendered: DataFrame, block_turns: int) -> DataFrame:
             F.first("opener.system").over(across).alias("system"),
         )
     )
+    opened = blocked.join(starts, "block")
+    return _placed(opened, "block", F.col("turns_before"), F.col("tokens_before"))
 
-    within = Window.partitionBy("block").orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    position = F.col("turns_before") + F.row_number().over(so_far) - 1
-    before = F.col("tokens_before") + F.sum("tokens").over(so_far) - F.col("tokens")
-    return (
-        blocked.join(starts, "block")
-        .withColumns({"position": position, "start": before - F.zeroifnull("system.tokens")})
-        .withColumns({"is_system": F.col("start") < 0, "start": F.greatest("start", F.lit(0))})
-    )
+
+def _placed(rows: DataFrame, group: str, turns_before: Column, tokens_before: Column) -> DataFrame:
+    position = turns_before + F.row_number().over(_so_far(group)) - 1
+    before = tokens_before + F.sum("tokens").over(_so_far(group)) - F.col("tokens")
+    return rows.withColumns(
+        {"position": position, "start": before - F.zeroifnull("system.tokens")}
+    ).withColumns({"is_system": F.col("start") < 0, "start": F.greatest("start", F.lit(0))})
+
+
+def _turn_order() -> tuple[Column, Column, Column]:
+    return F.col("turn"), F.col("role"), unescape(F.substring_index(F.col("line"), CLOSING, 1))
 
 
-def _in_blocks(rendered: DataFrame, order: list[Column | str], block_turns: int) -> DataFrame:
+def _so_far(group: str) -> WindowSpec:
+    in_order = Window.partitionBy(group).orderBy(*_turn_order())
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _as_system() -> Column:
+    return F.when(F.col("role") == "system", F.struct("tokens", "line")).alias("system")
+
+
+def _in_blocks(rendered: DataFrame, block_turns: int) -> DataFrame:
     """Add a `block` that never falls along a conversation, and that one task can always sum."""
-    turn = F.coalesce("turn", F.lit((1 << 63) - 1))
-    rows = rendered.withColumns({"turn": turn, "number": F.floor(turn / block_turns)})
+    rows = rendered.withColumn("number", F.floor(F.col("turn") / block_turns))
     rows, crowded = split_crowded(rows, ["conv_id", "number"], _CROWDED_ROWS_PER_TURN * block_turns)
     rows = rows.withColumn("slice", F.lit(0))
     if crowded is not None:
         # The sort's bounds are estimated, so its slices are saved before they are used twice.
-        in_order = crowded.orderBy("conv_id", *order, F.spark_partition_id())
+        in_order = crowded.orderBy("conv_id", *_turn_order(), F.spark_partition_id())
         rows = rows.unionByName(materialize(in_order.withColumn("slice", F.spark_partition_id())))
     return rows.withColumn("block", F.struct("conv_id", "number", "slice"))
 
 
+def _spans(placed: DataFrame, budget: int, history_tokens: int) -> DataFrame:
+    """A row per window, with the `span` of its own turns and the `context` that it repeats."""
+    tokens, start, system = F.col("tokens"), F.col("start"), F.col("system")
+    room = F.greatest(budget - F.zeroifnull(system["tokens"]), F.lit(1))
+    history = F.least(F.lit(history_tokens), F.floor(room / 2))
+
+    # A turn belongs to the cell of the token axis in which it starts. One that starts near the end
+    # is also offered to the next cell, as history.
+    stride = room - history
+    own_cell, last_cell = (F.floor((start + reach) / stride) for reach in (0, history))
+    last_cell = F.when(tokens <= history, last_cell).otherwise(own_cell)
+    turn = F.struct("position", start, tokens, "is_system", "line", "target")
+    cells = (
+        placed.withColumn("cell", F.explode(F.sequence(own_cell, last_cell)))
+        .groupBy("conv_id", "cell", system)
+        .agg(
+            F.sort_array(F.collect_list(F.when(F.col("cell") == own_cell, turn))).alias("own"),
+            F.sort_array(F.collect_list(F.when(F.col("cell") > own_cell, turn))).alias("offered"),
+        )
+        .filter(F.size("own") > 0)
+    )
+
+    # Only a cell's last turn can reach beyond the room. If it does, it becomes a span by itself.
+    own, span = F.col("own"), F.col("span")
+    fits = (F.size(own) == 1) | (_end(own) - own[0]["start"] <= room)
+    parted = F.array(F.slice(own, 1, F.size(own) - 1), F.slice(own, -1, 1))
+    earliest = F.greatest(span[0]["start"] - history, _end(span) - room)
+    repeated = F.filter(
+        F.concat("offered", own),
+        lambda t: ~t.is_system & (t.start >= earliest) & (t.position < span[0].position),
+    )
+    retained = F.filter(F.array(system), lambda t: t.isNotNull() & ~span[0]["is_system"])
+    context = F.concat(retained, F.transform(repeated, _as_context))
+    spans = cells.withColumn("span", F.explode(F.when(fits, F.array(own)).otherwise(parted)))
+    return spans.select("conv_id", span, context.alias("context"))
+
+
 def _end(turns: Column) -> Column:
     """Where the turns end on the token axis, on which the system turn takes no room."""
     last = F.element_at(turns, -1)

@@ -79,7 +79,14 @@ def test_blocks_and_slices_do_not_change_the_windows(spark, distinct_turns):
     rows = [(1, n % distinct_turns, roles[n % 2], "word " * (n % 13)) for n in range(2000)]
     turns = table(spark, TURNS, [(1, -1, "system", "Be brief."), *rows])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert rows_of(format_windows(turns, block_turns=7)) == rows_of(format_windows(turns))
+        whole = rows_of(format_windows(turns, block_turns=4096))
+        assert rows_of(format_windows(turns, block_turns=7)) == whole
+        assert rows_of(format_windows(turns)) == whole
+
+
+def test_short_conversations_are_shuffled_once(spark):
+    turns = table(spark, TURNS, [(n % 5, n, "user", "hello") for n in range(20)])
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(format_windows(turns)))) == 1
 
 
 def test_an_empty_table_has_no_windows(spark):
