@@ -5,8 +5,8 @@ a neighbour is likely a neighbour. Each turn joins every node's neighbours, in b
 their vectors, compares them among themselves, and proposes the closer ones to each other.
 
 The search keeps a beam of the nearest nodes found per query. Each hop joins the beam's new nodes
-with the graph, and their neighbours with the vectors, until no beam changes. Neither the graph nor
-the vectors are ever held whole by one machine.
+with the graph, and their neighbours with the vectors, until no beam changes. Both are bucketed by
+node, so a hop shuffles only the part of them that it visits, and no machine holds either whole.
 """
 
 from dataclasses import dataclass
@@ -17,10 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.llm.tables import materialize_measured, parts_for
+from starsift.llm.tables import (
+    materialize_bucketed,
+    materialize_measured,
+    parts_for,
+    passing_tables,
+)
 from starsift.llm.texts import ranges
 from starsift.operators.joins import Lookup, skew_join
-from starsift.operators.lineage import materialize
+from starsift.operators.lineage import materialize, measure_while
 
 _LINKS = "node long, neighbour long, distance float"
 _BYTES_PER_BLOCK = 128 << 20
@@ -35,8 +40,15 @@ class NeighbourGraph:
     members: DataFrame  # vec_id, node
     vectors: DataFrame  # node, vector
     adjacency: DataFrame  # node, neighbours
+    n_buckets: int
     entry_points: list[int]
 
+    def visit(self, pairs: DataFrame, by_node: DataFrame) -> DataFrame:
+        """Join on `node` with the `vectors` or the `adjacency`. A node that many visit is split."""
+        wanted = pairs.select("node").distinct().repartition(self.n_buckets, "node")
+        visited = by_node.join(wanted.hint("shuffle_hash"), "node", "left_semi")
+        return skew_join(pairs, visited.hint("shuffle_hash"), ["node"])
+
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """The `vec_id` and, as `vector`, the `embedding` of rows that have an id and a usable vector.
@@ -60,44 +72,44 @@ def build_graph(
     it. Repeated rows count once, and an id with several vectors has the least of them. Vectors of
     differing lengths are compared as if padded with zeros.
     """
+    spark = rows.sparkSession
     usable = usable_vectors(rows).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    usable = materialize(usable.withColumn("digest", _digest("vector")))
-    smallest = F.min("vec_id").alias("node"), F.min("vector").alias("vector")
-    vectors, seen = materialize_measured(
-        usable.groupBy("digest").agg(*smallest),
-        nodes=F.count("*"),
-        width=F.zeroifnull(F.max(F.size("vector"))),
-    )
-    members = materialize(
-        skew_join(usable.drop("vector"), vectors.drop("vector"), ["digest"]).drop("digest")
-    )
-    vectors, n_nodes = vectors.drop("digest"), seen["nodes"]
-    n_blocks = parts_for(rows, n_nodes * 2 * degree * 4 * seen["width"], _BYTES_PER_BLOCK)
-
-    def improved(links: DataFrame, circles: DataFrame) -> tuple[DataFrame, dict]:
-        proposals = _compare_within(circles, links, vectors, n_blocks, degree)
-        merged = (
-            links.withColumn("new", F.lit(False))
-            .unionByName(proposals.withColumn("new", F.lit(True)))
-            .repartition("node")
-            .groupBy("node", "neighbour")
-            .agg(F.min("distance").alias("distance"), F.every("new").alias("new"))
+    with passing_tables(spark) as save:
+        usable, seen = measure_while(
+            save,
+            usable.withColumn("digest", _digest("vector")),
+            width=F.zeroifnull(F.max(F.size("vector"))),
         )
-        nearest = _nearest(merged, "node", "neighbour", degree)
-        return materialize_measured(nearest, new=F.count_if("new"), all=F.count("*"))
+        nodes = usable.groupBy("digest").agg(F.min("vec_id").alias("node"))
+        members, counted = materialize_measured(
+            skew_join(usable.drop("vector"), nodes, ["digest"]).drop("digest"),
+            nodes=F.count_if(F.col("vec_id") == F.col("node")),
+        )
+        n_nodes, n_bytes = counted["nodes"], counted["nodes"] * 4 * seen["width"]
+        n_buckets = parts_for(rows, n_bytes + n_nodes * 16 * degree, _BYTES_PER_BLOCK)
+        leaders = members.filter(F.col("vec_id") == F.col("node")).select("node")
+        vectors = usable.select(F.col("vec_id").alias("node"), "vector")
+        vectors = vectors.join(leaders, "node", "left_semi")
+        vectors = materialize_bucketed(vectors, "node", n_buckets)
 
-    links = rows.sparkSession.createDataFrame([], _LINKS)
     drawn = _random_circles(vectors, n_nodes, degree)
-    links, seen = improved(links, drawn)
-    while seen["new"] > settled_share * seen["all"]:
-        circles = _both_ways(links, degree).toDF("circle", "node", "new")
-        links, seen = improved(links, circles)
+    n_blocks = parts_for(rows, n_bytes * 2 * degree, _BYTES_PER_BLOCK)
+    with passing_tables(spark) as save_links, passing_tables(spark) as save_circles:
+        links, circles = spark.createDataFrame([], _LINKS), drawn
+        while True:
+            proposals = _compare_within(circles, links, vectors, n_blocks, degree)
+            links = _merged(links, proposals, degree)
+            links, seen = measure_while(save_links, links, new=F.count_if("new"), all=F.count("*"))
+            if seen["new"] <= settled_share * seen["all"]:
+                break
+            circles = save_circles(_both_ways(links, degree).toDF("circle", "node", "new"))
+        edges = _both_ways(links, degree).drop("new").union(_shortcuts(drawn))
+        adjacency = edges.groupBy("node").agg(F.collect_set("neighbour").alias("neighbours"))
+        adjacency = materialize_bucketed(adjacency, "node", n_buckets)
 
     entries = vectors.select("node").orderBy(F.xxhash64("node")).limit(n_entry_points)
-    edges = _both_ways(links, degree).drop("new").union(_shortcuts(drawn))
-    neighbours = F.collect_set("neighbour").alias("neighbours")
-    adjacency = materialize(edges.groupBy("node").agg(neighbours))
-    return NeighbourGraph(members, vectors, adjacency, [row.node for row in entries.collect()])
+    entry_points = [row.node for row in entries.collect()]
+    return NeighbourGraph(members, vectors, adjacency, n_buckets, entry_points)
 
 
 def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 192) -> DataFrame:
@@ -114,16 +126,7 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 1
     met = asked.table.join(own_nodes, "query_id", "left").select(
         "query_id", F.explode(F.array_distinct(F.array_compact(entries))).alias("node")
     )
-    found = queries.sparkSession.createDataFrame([], "query_id long, node long, distance double")
-    while True:
-        measured = asked.join(met.join(graph.vectors.hint("shuffle_hash"), "node"), ["query_id"])
-        measured = measured.select("query_id", "node", _distance("wanted", "vector"))
-        both = found.withColumn("new", F.lit(False)).union(measured.withColumn("new", F.lit(True)))
-        nearest = _nearest(both, "query_id", "node", max(beam, k + 1))
-        found, seen = materialize_measured(nearest, new=F.count_if("new"))
-        if not seen["new"]:
-            break
-        met = _next_nodes(found, graph.adjacency)
+    found = _walk(graph, asked, met, max(beam, k + 1), k + 1)
 
     # Of a node's equal vectors, only the smallest ids can be among any query's nearest.
     members = graph.members.withColumn("distance", F.lit(0))
@@ -137,12 +140,27 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 1
     )
 
 
-def _next_nodes(found: DataFrame, adjacency: DataFrame) -> DataFrame:
+def _walk(graph: NeighbourGraph, asked: Lookup, met: DataFrame, beam: int, count: int) -> DataFrame:
+    """Each query's `count` nearest nodes, by hops from those `met` until no beam changes."""
+    spark = met.sparkSession
+    found = spark.createDataFrame([], "query_id long, node long, distance double")
+    with passing_tables(spark) as save_met, passing_tables(spark) as save_found:
+        while True:
+            measured = asked.join(graph.visit(save_met(met), graph.vectors), ["query_id"]).select(
+                "query_id", "node", _distance("wanted", "vector"), F.lit(True)
+            )
+            both = found.withColumn("new", F.lit(False)).union(measured)
+            nearest = _nearest(both, "query_id", "node", beam)
+            found, seen = measure_while(save_found, nearest, new=F.count_if("new"))
+            if not seen["new"]:
+                return materialize(_nearest(found, "query_id", "node", count))
+            met = _next_nodes(graph, found)
+
+
+def _next_nodes(graph: NeighbourGraph, found: DataFrame) -> DataFrame:
     """For each query, the neighbours of its beam's new nodes that aren't in the beam."""
-    reached = (
-        found.filter("new")
-        .join(adjacency, "node")
-        .select("query_id", F.explode("neighbours").alias("node"), F.lit(True).alias("outside"))
+    reached = graph.visit(found.filter("new"), graph.adjacency).select(
+        "query_id", F.explode("neighbours").alias("node"), F.lit(True).alias("outside")
     )
     inside = found.select("query_id", "node", F.lit(False))
     pairs = reached.union(inside).groupBy("query_id", "node")
@@ -169,6 +187,18 @@ def _nearest(pairs: DataFrame, per: str, other: str, count: int) -> DataFrame:
     return pairs.withColumn("rank", rank).filter(F.col("rank") <= count).drop("rank")
 
 
+def _merged(links: DataFrame, proposals: DataFrame, degree: int) -> DataFrame:
+    """Each node's nearest links of both kinds. Those that it didn't have before are `new`."""
+    merged = (
+        links.withColumn("new", F.lit(False))
+        .unionByName(proposals.withColumn("new", F.lit(True)))
+        .repartition("node")
+        .groupBy("node", "neighbour")
+        .agg(F.min("distance").alias("distance"), F.every("new").alias("new"))
+    )
+    return _nearest(merged, "node", "neighbour", degree)
+
+
 def _both_ways(links: DataFrame, degree: int) -> DataFrame:
     """The links, and the nearest of them reversed. A hub's are thinned before they are shuffled."""
     turned = links.select("neighbour", "node", "distance", "new").toDF(*links.columns)
@@ -200,7 +230,7 @@ def _compare_within(
     full = F.count("*") >= degree
     radii = links.groupBy("node").agg(F.when(full, F.max("distance")).alias("radius"))
     block = F.pmod(F.xxhash64("circle"), F.lit(n_blocks)).cast("int")
-    circles = materialize(circles.withColumn("block", block))
+    circles = circles.withColumn("block", block)
     needed = circles.toDF(*circles.columns).select("block", "node").distinct()
     points = needed.join(vectors.join(radii, "node", "left"), "node")
     sides = [rows.repartitionById(n_blocks, "block").groupBy("block") for rows in (circles, points)]
@@ -225,12 +255,21 @@ def _propose(circles: pa.Table, points: pa.Table, degree: int) -> pa.Table:
         # Two old members have met in this circle before.
         worthwhile &= (fresh[:, :, None] | fresh[:, None, :]) & (group >= 0)[:, None, :]
         worthwhile &= ~np.eye(group.shape[1], dtype=bool)
+        _keep_nearest(worthwhile, distances, degree)
         circle, left, right = np.nonzero(worthwhile)
         best.offer(group[circle, left], group[circle, right], distances[circle, left, right])
     left, right, distances = best.trim()
     return pa.table({"node": nodes[left], "neighbour": nodes[right], "distance": distances})
 
 
+def _keep_nearest(chosen: np.ndarray, distances: np.ndarray, count: int) -> None:
+    """Narrow each member's `chosen` partners to the `count` nearest, and any that tie with them."""
+    crowded = np.count_nonzero(chosen, axis=2) > count
+    if crowded.any():
+        candidates = np.where(chosen[crowded], distances[crowded], np.inf)
+        chosen[crowded] = candidates <= np.partition(candidates, count - 1)[:, count - 1, None]
+
+
 def _distances_within(groups: np.ndarray) -> np.ndarray:
     # Measuring from a member keeps small distances between long vectors accurate.
     centred = (groups - groups[:, :1]).astype(np.float32, copy=False)

@@ -2,13 +2,17 @@
 
 import math
 import pickle
+import uuid
 from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.lineage import materialize, measure_while
+from starsift import files
+from starsift.operators.lineage import materialize, measure_while, save_table, scratch_folder
 
 # Sampling rates come in steps of this many to a halving.
 _STEPS_PER_HALVING = 16
@@ -32,6 +36,32 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return measure_while(materialize, rows, **measures)
 
 
+def materialize_bucketed(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Write the rows to the shared folder so that joins on the key read them without a shuffle."""
+    spark, name = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+    # Only catalog tables have buckets. The files, and a DataFrame of them, outlive the entry.
+    try:
+        writer.saveAsTable(name, "parquet", path=files.absolute(spark, scratch_folder(spark)))
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like `materialize`, for the turns of a loop: a table lasts until the next one is written."""
+    parent = scratch_folder(spark)
+    with ExitStack() as latest:
+
+        def save(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                folder = latest.enter_context(files.own_folder(spark, parent))
+                return save_table(rows, f"{folder}/rows")
+
+        yield save
+
+
 def broadcast_beside(rows: DataFrame, model: object) -> Broadcast:
     """Send a bounded model to the rows' executors with its code, so they needn't install that."""
 
