@@ -9,7 +9,7 @@ join's partitioning; joining on the key columns packed into one struct sees to b
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -45,8 +45,12 @@ class Lookup:
         return rows.join(table, list(on), "left_semi").select(*rows.columns)
 
     def _fits_broadcast(self) -> bool:
-        settings = self.table.sparkSession.conf
-        return self.size <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        return fits_broadcast(self.table.sparkSession, self.size)
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether a table of so many bytes may be broadcast."""
+    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def keys_of(rows: DataFrame, key: Sequence[str]) -> Lookup:
