@@ -24,11 +24,12 @@ from starsift.llm.tables import (
     passing_tables,
 )
 from starsift.llm.texts import ranges
-from starsift.operators.joins import Lookup, skew_join
+from starsift.operators.joins import Lookup, fits_broadcast, skew_join
 from starsift.operators.lineage import materialize, measure_while
 
 _LINKS = "node long, neighbour long, distance float"
 _BYTES_PER_BLOCK = 128 << 20
+_BYTES_PER_PAIR = 64
 _CELLS_PER_STEP = 1 << 19
 _PENDING_PROPOSALS = 1 << 20
 
@@ -40,15 +41,8 @@ class NeighbourGraph:
     members: DataFrame  # vec_id, node
     vectors: DataFrame  # node, vector
     adjacency: DataFrame  # node, neighbours
-    n_buckets: int
     entry_points: list[int]
 
-    def visit(self, pairs: DataFrame, by_node: DataFrame) -> DataFrame:
-        """Join on `node` with the `vectors` or the `adjacency`. A node that many visit is split."""
-        wanted = pairs.select("node").distinct().repartition(self.n_buckets, "node")
-        visited = by_node.join(wanted.hint("shuffle_hash"), "node", "left_semi")
-        return skew_join(pairs, visited.hint("shuffle_hash"), ["node"])
-
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """The `vec_id` and, as `vector`, the `embedding` of rows that have an id and a usable vector.
@@ -86,7 +80,9 @@ def build_graph(
             nodes=F.count_if(F.col("vec_id") == F.col("node")),
         )
         n_nodes, n_bytes = counted["nodes"], counted["nodes"] * 4 * seen["width"]
+        # With fewer buckets than shuffle partitions, a join would shuffle the buckets anew.
         n_buckets = parts_for(rows, n_bytes + n_nodes * 16 * degree, _BYTES_PER_BLOCK)
+        n_buckets = max(n_buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
         leaders = members.filter(F.col("vec_id") == F.col("node")).select("node")
         vectors = usable.select(F.col("vec_id").alias("node"), "vector")
         vectors = vectors.join(leaders, "node", "left_semi")
@@ -108,8 +104,7 @@ def build_graph(
         adjacency = materialize_bucketed(adjacency, "node", n_buckets)
 
     entries = vectors.select("node").orderBy(F.xxhash64("node")).limit(n_entry_points)
-    entry_points = [row.node for row in entries.collect()]
-    return NeighbourGraph(members, vectors, adjacency, n_buckets, entry_points)
+    return NeighbourGraph(members, vectors, adjacency, [row.node for row in entries.collect()])
 
 
 def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 192) -> DataFrame:
@@ -146,7 +141,8 @@ def _walk(graph: NeighbourGraph, asked: Lookup, met: DataFrame, beam: int, count
     found = spark.createDataFrame([], "query_id long, node long, distance double")
     with passing_tables(spark) as save_met, passing_tables(spark) as save_found:
         while True:
-            measured = asked.join(graph.visit(save_met(met), graph.vectors), ["query_id"]).select(
+            met, seen = measure_while(save_met, met, pairs=F.count("*"))
+            measured = asked.join(_visit(met, seen["pairs"], graph.vectors), ["query_id"]).select(
                 "query_id", "node", _distance("wanted", "vector"), F.lit(True)
             )
             both = found.withColumn("new", F.lit(False)).union(measured)
@@ -154,12 +150,25 @@ def _walk(graph: NeighbourGraph, asked: Lookup, met: DataFrame, beam: int, count
             found, seen = measure_while(save_found, nearest, new=F.count_if("new"))
             if not seen["new"]:
                 return materialize(_nearest(found, "query_id", "node", count))
-            met = _next_nodes(graph, found)
+            met = _next_nodes(found, seen["new"], graph.adjacency)
+
+
+def _visit(pairs: DataFrame, n_pairs: int, by_node: DataFrame) -> DataFrame:
+    """Join so many pairs of `query_id` and `node` with a table that is bucketed by node.
+
+    Few pairs are broadcast. Many are shuffled to meet the visited rows, and a busy node is split.
+    """
+    pairs = pairs.select("query_id", "node")
+    if fits_broadcast(pairs.sparkSession, n_pairs * _BYTES_PER_PAIR):
+        return by_node.join(F.broadcast(pairs), "node")
+    wanted = pairs.select("node").distinct()
+    visited = by_node.join(wanted.hint("shuffle_hash"), "node", "left_semi")
+    return skew_join(pairs, visited.hint("shuffle_hash"), ["node"])
 
 
-def _next_nodes(graph: NeighbourGraph, found: DataFrame) -> DataFrame:
+def _next_nodes(found: DataFrame, n_new: int, adjacency: DataFrame) -> DataFrame:
     """For each query, the neighbours of its beam's new nodes that aren't in the beam."""
-    reached = graph.visit(found.filter("new"), graph.adjacency).select(
+    reached = _visit(found.filter("new"), n_new, adjacency).select(
         "query_id", F.explode("neighbours").alias("node"), F.lit(True).alias("outside")
     )
     inside = found.select("query_id", "node", F.lit(False))
