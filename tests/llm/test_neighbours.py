@@ -1,14 +1,15 @@
 """Graph search against brute force."""
 
 import math
+import re
 
 import numpy as np
 import pytest
 
-from starsift.llm.neighbours import build_graph, search
+from starsift.llm.neighbours import _visit, build_graph, search
 from starsift.llm.queries import nearest_embeddings, read_table
 from tests.llm.corpus import table, with_clashes
-from tests.support import NO_BROADCASTS, assert_same_rows, rows_of, settings
+from tests.support import NO_BROADCASTS, assert_same_rows, plan_of, rows_of, settings
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -62,6 +63,20 @@ def test_copies_ties_and_unusable_vectors(spark):
     assert_same_rows(found.collect(), brute_force(usable, usable, k=4))
 
 
+def test_a_hop_shuffles_only_the_vectors_that_it_visits(spark):
+    graph = build_graph(table(spark, VECTORS, [(n, [1.0, float(n)]) for n in range(20)]))
+    pairs = table(spark, "query_id long, node long", [(1, 3), (2, 3), (2, 7)])
+    broadcast = _visit(pairs, 3, graph.vectors)
+    assert not re.search(r"\) Exchange", plan_of(broadcast))
+    with settings(spark, NO_BROADCASTS):
+        shuffled = _visit(pairs, 3, graph.vectors)
+        plan, expected = plan_of(shuffled), [(1, [1, 3]), (2, [1, 3]), (2, [1, 7])]
+        # The pairs, their distinct nodes, and the vectors of those nodes.
+        assert len(re.findall(r"\) Exchange", plan)) == 3 and "Bucketed: true" in plan
+        for visited in (broadcast, shuffled):
+            assert sorted(visited.select("query_id", "vector").collect()) == expected
+
+
 @pytest.mark.parametrize("n_rows", [0, 1])
 def test_too_few_rows_have_no_neighbours(spark, n_rows):
     embeddings = table(spark, VECTORS, [(0, [1.0])] * n_rows)
