@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.tables import broadcast_beside, id_and_text, unused_name
+from starsift.llm.tables import bounded_parts, broadcast_beside, id_and_text, unused_name
 from starsift.llm.texts import (
     AT_PUNCTUATION,
     Words,
@@ -37,7 +37,6 @@ GAP_MARK = "[…]"
 
 _SPANS = "array<struct<first_word long, n_words long>>"
 _FINDINGS = f"n_words long, n_hit long, spans {_SPANS}, item_ids array<string>, cut_text binary"
-_LOTS = 1 << 16
 
 
 def find_contamination(
@@ -139,7 +138,8 @@ def _scan(
     """The documents with one more column, of their `_FINDINGS`, and that column."""
     name = unused_name(docs, "findings")
     found, spans, item_ids = F.col(name), F.array().cast(_SPANS), F.array().cast("array<string>")
-    for number, items in enumerate(_bounded_parts(benchmark, bytes_per_pass)):
+    texts = benchmark.select(*[F.col(n).cast("string") for n in ("item_id", "text")]).distinct()
+    for number, items in enumerate(bounded_parts(texts, texts.columns, bytes_per_pass)):
         # Saving between passes keeps a task from holding more than one part.
         docs = materialize(docs) if number else docs
         windows = broadcast_beside(docs, WindowSet(items, window))
@@ -151,20 +151,6 @@ def _scan(
     return docs, found
 
 
-def _bounded_parts(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
-    """The items in one or more parts, made of measured lots. Only a single lot may be too large."""
-    items = benchmark.select(*[F.col(n).cast("string") for n in ("item_id", "text")]).distinct()
-    lot = F.pmod(F.xxhash64("item_id", "text"), F.lit(_LOTS))
-    sizes = items.groupBy(lot).agg(F.sum(F.zeroifnull(F.octet_length("text")) + 8)).collect()
-    first, filled = 0, 0
-    for number, size in sorted(sizes):
-        if filled and filled + size > max_bytes:
-            yield items.filter(lot.between(first, number - 1)).toArrow()
-            first, filled = number, 0
-        filled += size
-    yield items.filter(lot >= first).toArrow()
-
-
 def _scanner(windows: Broadcast, cut: bool):
     @F.arrow_udf(_FINDINGS)
     def scan(batches: Iterator[Tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

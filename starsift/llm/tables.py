@@ -4,9 +4,10 @@ import math
 import pickle
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from starsift.operators.lineage import materialize, measure_while, save_table, s
 
 # Sampling rates come in steps of this many to a halving.
 _STEPS_PER_HALVING = 16
+_LOTS = 1 << 16
 
 
 def id_and_text(docs: DataFrame, *others: Column) -> DataFrame:
@@ -77,6 +79,22 @@ def parts_for(rows: DataFrame, amount: int, per_part: int) -> int:
     return max(math.ceil(amount / per_part), rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def bounded_parts(rows: DataFrame, key: Sequence[str], max_bytes: int) -> Iterator[pa.Table]:
+    """All rows, fetched in one or more parts whose `text`s hold at most `max_bytes`.
+
+    Parts are made of measured lots, and a key stays in one lot. Only a single lot may be too large.
+    """
+    lot = F.pmod(F.xxhash64(*key), F.lit(_LOTS))
+    sizes = rows.groupBy(lot).agg(F.sum(F.zeroifnull(F.octet_length("text")) + 8)).collect()
+    first, filled = 0, 0
+    for number, size in sorted(sizes):
+        if filled and filled + size > max_bytes:
+            yield rows.filter(lot.between(first, number - 1)).toArrow()
+            first, filled = number, 0
+        filled += size
+    yield rows.filter(lot >= first).toArrow()
+
+
 def sample_texts(rows: DataFrame, max_bytes: int, share_among: str | None = None) -> DataFrame:
     """A repeatable sample of whole rows whose `text`s hold at most `max_bytes`; all, if they fit.
 

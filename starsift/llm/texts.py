@@ -152,6 +152,38 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
 
 
+def blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in runs of about `size` bytes of `text`, few enough to be numbered in 16 bits."""
+    for batch in batches:
+        for rows in (batch.slice(first, 1 << 16) for first in range(0, len(batch), 1 << 16)):
+            yield from (rows[part] for part in slices(rows["text"], size))
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, size: int
+) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by `key`, in runs of about `size` bytes that cut no group in two."""
+
+    def joined(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        return pa.Table.from_batches(parts).combine_chunks().to_batches() if parts else []
+
+    held = []
+    for batch in filter(len, batches):
+        last_group = pc.index(batch[key], batch[key][-1]).as_py()
+        if last_group and sum(part.nbytes for part in [*held, batch]) >= size:
+            yield from joined([*held, batch[:last_group]])
+            held, batch = [], batch[last_group:]
+        held.append(batch)
+    yield from joined(held)
+
+
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last one ends."""
+    is_bound = np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
+
+
 def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and how often each occurs."""
     return np.unique(values, return_counts=True)
