@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.decontamination import find_contamination
+from starsift.llm.jaccard import similar_groups
 from starsift.llm.language_id import fit_language_identifier, identify_languages
 from starsift.llm.language_model import score_documents
+from starsift.llm.lexical_search import build_index, rank_documents
 from starsift.llm.neighbours import build_graph, search
 from starsift.llm.packing import pack_documents
 from starsift.llm.quality import QualityModel, fit_quality_model, grade_documents
@@ -111,6 +113,17 @@ def length_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents"), corpus_encoder(spark))
 
 
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 80% of their five-word shingles."""
+    return similar_groups(read_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all documents, and find the ten that best match each benchmark item."""
+    index = build_index(read_table(spark, data_dir, "documents"))
+    return rank_documents(index, read_table(spark, data_dir, "benchmark"), k=10)
+
+
 def _held_out(folds: int) -> Column:
     """One of so many folds, by `doc_id`. It is null without an id, and such rows never train."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == 2
