@@ -59,8 +59,15 @@ class OwnFolders:
             raise OSError(f"Could not publish {finished} as {target}.")
         self._published.add(target)
 
+    def make(self, folder: str) -> None:
+        """Make an empty folder. One that exists already doesn't become this object's own."""
+        system, location = _locate(self._spark, folder)
+        if not system.exists(location):
+            system.mkdirs(location)
+            self._published.add(folder)
+
     def remove(self, folder: str) -> None:
-        """Remove a folder if this object published it, or the folder directly above it."""
+        """Remove a folder if this object made or published it, or the folder directly above it."""
         if {folder, folder.rpartition("/")[0]} & self._published:
             system, location = _locate(self._spark, folder)
             system.delete(location, True)

@@ -9,6 +9,8 @@ SETTINGS = {
     # shared between a stream's deliveries.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Lookups of up to a few thousand keys then read only the pages that can hold them.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "256",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,34 +1,77 @@
-"""Keeping each app's rows together in a file, so that a lookup for a few apps skips the others.
+"""Keeping saved keys in an order that lets a lookup skip most of them.
 
-Rows are sorted by `app_lot`, one of a fixed number of hash values of their app. The lots of any set
-of keys so make a short list, which Parquet checks against its row groups and pages.
+Rows are sorted by `key_place`: first by `app_lot`, one of a fixed number of hash values of their
+app, and then by a hash of their key. Parquet notes the least and greatest place of every page, so
+what a lookup reads follows the number of its own keys:
+
+- A few keys are turned into places, and only the pages around those are read.
+- Many keys meet the narrow column of places alone. An old file holds few of them, so its other
+  columns are again read only around those.
+- Where the hits are many too, only the lots of other apps are skipped.
 """
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import Lookup
+from starsift.operators.joins import Lookup, fits_broadcast
 
 LOTS = 1024
 
+# Parquet settings for files that are looked up by place, and so need no exact bounds on texts.
+SMALL_PAGES = {"parquet.page.row.count.limit": "512", "parquet.columnindex.truncate.length": "1"}
+
+# Files of up to this many bytes cost less to read than to search.
+SEARCH_FROM_BYTES = 1 << 20
+
+# Parquet skips pages by a list of values only up to this setting's length, so lookups use several.
+_LIST_LENGTH_SETTING, _MAX_LISTS = "spark.sql.parquet.pushdown.inFilterThreshold", 16
+_KEY_BITS, _BUCKET_BITS = 40, 13
+
 
 def app_lot() -> Column:
     """The lot of a row's `app_id`."""
     return F.pmod(F.xxhash64("app_id"), F.lit(LOTS)).cast("int")
 
 
+def key_place(key: Sequence[str], buckets: int = 1) -> Column:
+    """Where a row belongs. In a table bucketed by the key, each bucket has its own range."""
+    bucket = F.pmod(F.hash(*key), F.lit(buckets)).cast("long") % (1 << _BUCKET_BITS)
+    within_lot = F.shiftrightunsigned(F.xxhash64(*key), 64 - _KEY_BITS)
+    return F.shiftleft(bucket * LOTS + app_lot(), _KEY_BITS) + within_lot
+
+
+def with_places(rows: DataFrame, key: Sequence[str], buckets: int = 1) -> DataFrame:
+    """The rows with their `app_lot` and `key_place`."""
+    return rows.withColumns({"app_lot": app_lot(), "key_place": key_place(key, buckets)})
+
+
 class WantedKeys:
     """The distinct keys of some rows, to be looked up in far larger tables."""
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
-        self._key = key
+        self._key, self._spark = key, rows.sparkSession
         measures = {"lots": F.collect_set(app_lot())} if "app_id" in key else {}
-        self._keys = Lookup(rows.select(*key).distinct(), **measures)
+        self._keys = Lookup(rows.select(*key).distinct(), count=F.count("*"), **measures)
 
-    def pick(self, table: DataFrame) -> DataFrame:
-        """The table's rows with these keys. If it has an `app_lot`, only their lots are read."""
-        if "app_lot" in table.columns:
+    def pick(self, table: DataFrame, n_bytes: int = 0, buckets: int = 1) -> DataFrame:
+        """The rows with these keys, from a table of so many bytes. Its places are used, if any."""
+        if "key_place" in table.columns:
             table = table.filter(F.col("app_lot").isin(self._keys.measured["lots"]))
-        return self._keys.keep_listed(table, self._key).drop("app_lot")
+            if n_bytes > SEARCH_FROM_BYTES and fits_broadcast(self._spark, self._keys.size):
+                table = self._around_hits(table, buckets)
+        return self._keys.keep_listed(table.drop("app_lot", "key_place"), self._key)
+
+    def _around_hits(self, table: DataFrame, buckets: int) -> DataFrame:
+        per_list = int(self._spark.conf.get(_LIST_LENGTH_SETTING))
+        most = per_list * _MAX_LISTS
+        places = self._keys.table.select(key_place(self._key, buckets).alias("key_place"))
+        if self._keys.measured["count"] > most:
+            places = table.select("key_place").join(F.broadcast(places), "key_place", "left_semi")
+        hits = [f"{place}L" for (place,) in places.limit(most + 1).collect()]
+        if len(hits) > most:
+            return table
+        lists = [f"key_place IN ({', '.join(some)})" for some in batched(hits, max(per_list, 1))]
+        return table.filter(" OR ".join(lists) or "false")

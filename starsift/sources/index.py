@@ -1,65 +1,106 @@
-"""A store's review ids as a bucketed table, which joins on the id read without a shuffle."""
+"""A store's review ids in a few bucketed segments, which joins on the id read without a shuffle.
 
+New batches become a new segment. That takes in earlier segments only if they are of its own order
+of size, so the ids of a long history aren't rewritten for the sake of a few new ones.
+"""
+
+import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType
+from pyspark.sql import functions as F
 
 from starsift import files
-from starsift.sources.app_lots import app_lot
-from starsift.sources.schemas import INT, TEXT, schema
-from starsift.sources.tables import SnapshotTable
+from starsift.operators.joins import union_all
+from starsift.sources.app_lots import SMALL_PAGES, WantedKeys, with_places
+from starsift.sources.segments import first_to_merge, live_spans
 from starsift.vocabulary import REVIEW_KEY
 
-_MANIFEST = schema(folder=TEXT, buckets=INT, batches=ArrayType(TEXT))
+IDS_PER_BUCKET = 10_000_000
+
+_COLUMNS = "review_id STRING, app_id STRING, copies BIGINT, app_lot INT, key_place BIGINT"
 
 
-class IndexedIds(NamedTuple):
-    """Distinct review ids with their `app_lot`, and the batches of the store that they cover."""
+class IndexSegment(NamedTuple):
+    """The ids of the `n_rows` in batches `first` to `last`, whose storage ids end at `last_id`."""
 
-    ids: DataFrame
-    batches: list[str]
+    number: int
+    first: int
+    last: int
+    last_id: int
+    n_rows: int
+    buckets: int
 
 
 class ReviewIndex:
-    """The ids as of the last finished rebuild, which a small manifest points to."""
+    """Each stored review's number of `copies`. A segment's folder is named after its fields."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
-        self._manifest = SnapshotTable(spark, f"{path}/manifest", _MANIFEST)
-
-    def rebuild(self, reviews: DataFrame, batches: Sequence[str], buckets: int) -> None:
-        """Write the reviews' ids with one file per bucket, then note which batches they cover."""
-        # Copies are merged first, so a review that was stored countless times swells no bucket.
-        ids = reviews.select(*REVIEW_KEY).distinct().repartition(buckets, *REVIEW_KEY)
-        with self._catalog_entry() as name:
-            writer = ids.withColumn("app_lot", app_lot()).write
-            writer = writer.bucketBy(buckets, *REVIEW_KEY).sortBy("app_lot", *REVIEW_KEY)
-            writer.saveAsTable(name, "parquet", path=self._location(name))
-        manifest = self._spark.createDataFrame([(name, buckets, list(batches))], _MANIFEST)
-        self._manifest.replace(manifest.coalesce(1))
-
-    def read(self) -> IndexedIds | None:
-        """The index, if it was ever built."""
-        manifest = self._manifest.read().first() if self._manifest.exists() else None
-        if manifest is None:
-            return None
+        self._spark, self._path = spark, path
+
+    def segments(self) -> list[IndexSegment]:
+        """The segments in use, oldest first."""
+        return live_spans(self._written())
+
+    def superseded(self) -> list[str]:
+        """The folders of the others."""
+        written = self._written()
+        return list(map(self._folder, sorted(set(written) - set(live_spans(written)))))
+
+    def add(
+        self, rows: DataFrame, first: int, last: int, last_id: int, buckets: int | None = None
+    ) -> None:
+        """Take in the rows of some batches, in place of any segments from the `first` one on."""
+        earlier = [segment for segment in self.segments() if segment.last < first]
+        sizes = [*(segment.n_rows for segment in earlier), rows.count()]
+        merge_from = first_to_merge(sizes)
+        merged, n_rows = earlier[merge_from:], sum(sizes[merge_from:])
+        segment = IndexSegment(
+            number=max((segment.number for segment in self._written()), default=0) + 1,
+            first=merged[0].first if merged else first,
+            last=last,
+            last_id=last_id,
+            n_rows=n_rows,
+            buckets=buckets or max(1, math.ceil(n_rows / IDS_PER_BUCKET)),
+        )
+        # Copies are added up first, so a review that was stored countless times swells no bucket.
+        ids = total_copies(union_all([one_copy_each(rows), *map(self._table, merged)]))
+        self._write(segment, ids.repartition(segment.buckets, *REVIEW_KEY))
+
+    def look_up(self, segment: IndexSegment, wanted: WantedKeys) -> DataFrame:
+        """A segment's `copies` of the wanted reviews."""
+        n_bytes = files.size_of(self._spark, self._folder(segment))
+        return wanted.pick(self._table(segment), n_bytes, segment.buckets)
+
+    def _write(self, segment: IndexSegment, ids: DataFrame) -> None:
+        writer = with_places(ids, REVIEW_KEY, segment.buckets).write.options(**SMALL_PAGES)
+        writer = writer.bucketBy(segment.buckets, *REVIEW_KEY).sortBy("key_place")
+        with files.own_folder(self._spark, f"{self._path}/_staging") as staging:
+            staged = files.absolute(self._spark, f"{staging}/ids")
+            with self._catalog_entry() as name:
+                writer.saveAsTable(name, "parquet", path=staged)
+            files.OwnFolders(self._spark).publish(staged, self._folder(segment))
+
+    def _table(self, segment: IndexSegment) -> DataFrame:
         with self._catalog_entry() as name:
             self._spark.sql(
-                f"""CREATE TABLE {name} (review_id STRING, app_id STRING, app_lot INT) USING parquet
-                    CLUSTERED BY ({", ".join(REVIEW_KEY)}) INTO {manifest.buckets} BUCKETS
+                f"""CREATE TABLE {name} ({_COLUMNS}) USING parquet
+                    CLUSTERED BY ({", ".join(REVIEW_KEY)}) INTO {segment.buckets} BUCKETS
                     LOCATION {{location}}""",
-                location=self._location(manifest.folder),
+                # The catalog would take a relative path to lie in its warehouse.
+                location=files.absolute(self._spark, self._folder(segment)),
             )
-            return IndexedIds(self._spark.table(name), manifest.batches)
+            return self._spark.table(name)
 
-    def _location(self, folder: str) -> str:
-        # The catalog would take a relative path to lie in its warehouse.
-        return files.absolute(self._spark, f"{self._path}/{folder}")
+    def _written(self) -> list[IndexSegment]:
+        names = [name.split("-") for name in files.list_names(self._spark, self._path)]
+        return sorted(IndexSegment(*map(int, name[1:])) for name in names if name[0] == "ids")
+
+    def _folder(self, segment: IndexSegment) -> str:
+        return f"{self._path}/ids-{'-'.join(map(str, segment))}"
 
     @contextmanager
     def _catalog_entry(self) -> Iterator[str]:
@@ -69,3 +110,13 @@ class ReviewIndex:
             yield name
         finally:
             self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def one_copy_each(rows: DataFrame, sign: int = 1) -> DataFrame:
+    """The rows' review ids, each counting for one of that review's `copies`, or against one."""
+    return rows.select(*REVIEW_KEY, F.lit(sign).cast("long").alias("copies"))
+
+
+def total_copies(ids: DataFrame) -> DataFrame:
+    """One row per review, with the sum of its `copies`."""
+    return ids.groupBy(*REVIEW_KEY).agg(F.sum("copies").alias("copies"))

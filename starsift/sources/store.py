@@ -1,35 +1,51 @@
-"""The review store: typed reviews in Parquet, partitioned by month."""
+"""The review store: typed reviews in Parquet, partitioned by month and sorted by app and time."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import files
-from starsift.functions.dates import day_bounds
-from starsift.sources.app_lots import WantedKeys, app_lot
-from starsift.sources.index import ReviewIndex
+from starsift.functions.dates import day_bounds, time_literal
+from starsift.operators.joins import union_all
+from starsift.sources.app_lots import WantedKeys
+from starsift.sources.fetch_log import FetchLog
+from starsift.sources.index import IndexSegment, ReviewIndex, one_copy_each, total_copies
 from starsift.sources.landed import stream_landed
 from starsift.sources.legacy import from_documents
-from starsift.sources.schemas import FLAG, LONG, REVIEW, STORED_REVIEW, TEXT, TIME, conform, schema
-from starsift.sources.tables import BatchTable, KeyedTable, StagedBatches
+from starsift.sources.schemas import FLAG, LONG, REVIEW, STORED_REVIEW, TEXT, conform, schema
+from starsift.sources.segments import MergingTable
+from starsift.sources.tables import KeyedTable, StagedBatches
 from starsift.vocabulary import REVIEW_KEY
 
 ENRICHMENT_COLUMNS = ("content_english", "topic")
 _PATCHED_COLUMNS = (*ENRICHMENT_COLUMNS, "cut_short")
 _PATCH = schema(storage_id=LONG, content_english=TEXT, topic=TEXT, cut_short=FLAG, labelled=REVIEW)
+_WITHDRAWAL = schema(storage_id=LONG, review_id=TEXT, app_id=TEXT)
 
-# An app's fetch, how many of its rows had landed, and the batch of rows that is to take them in.
-_PLANNED_FETCH = schema(app_id=TEXT, fetched_at=TIME, landed_rows=LONG, taken_by=TEXT)
+# How many batches an ingest lets pile up before it indexes or merges them.
+MAX_LOOSE_BATCHES = 32
 
-# How many batches may lie outside the index before an ingest renews it, and a bucket's size.
-MAX_UNINDEXED_BATCHES = 32
-IDS_PER_BUCKET = 10_000_000
+# A merge takes in any part of up to this many bytes, and writes files of about this many.
+SMALL_BYTES, FILE_BYTES = 32 << 20, 128 << 20
 
-# Stands for the legacy collection in a list of batches.
-_LEGACY_PART = "(legacy)"
+# With rows in this order, small row groups and pages let a read of one app or week skip the rest.
+_FILE_ORDER = ("review_month", "app_id", "reviewed_at")
+_FILE_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.row.count.limit": "2048"}
+
+# The id note which says that the legacy collection's ids have been taken into account.
+_LEGACY_NOTE = "(legacy)"
+
+
+class Consolidation(NamedTuple):
+    """How many data files a read of a store's own rows opens, before and after a merge."""
+
+    files_before: int
+    files_after: int
 
 
 def within_days(reviews: DataFrame, first_day: date | Column, last_day: date | Column) -> DataFrame:
@@ -46,15 +62,18 @@ def within_days(reviews: DataFrame, first_day: date | Column, last_day: date | C
 def by_month(reviews: DataFrame) -> DataFrame:
     """The reviews arranged for writing: a month gets a few full files, not one from every task.
 
-    Adaptive execution splits a busy month over as many tasks as it needs. Files are in time order,
-    so a date range also skips row groups within its first and last month.
+    Adaptive execution splits a busy month over as many tasks as it needs.
     """
-    months = _with_month(reviews).hint("rebalance", "review_month")
-    return months.sortWithinPartitions("review_month", "reviewed_at")
+    return _with_month(reviews).hint("rebalance", "review_month").sortWithinPartitions(*_FILE_ORDER)
+
+
+def run_by_run(reviews: DataFrame, run: str) -> DataFrame:
+    """The reviews arranged so that later runs get greater storage ids. This reads them twice."""
+    return _with_month(reviews).orderBy(run, *_FILE_ORDER, F.spark_partition_id())
 
 
 class ReviewStore:
-    """An append-only table of reviews whose translations and topics can be filled in later.
+    """A table of reviews that grows by batches. Enrichment can be filled in, and rows withdrawn.
 
     `legacy` is a document collection that counts as the store's oldest rows. It is only ever read,
     so a store can take over from it without a copy. A store that was never written is empty.
@@ -62,11 +81,15 @@ class ReviewStore:
 
     def __init__(self, spark: SparkSession, path: str, legacy: DataFrame | None = None):
         self.spark, self.path = spark, path
-        self.rows = BatchTable(spark, f"{path}/rows", STORED_REVIEW, ["review_month"])
+        self.rows = MergingTable(
+            spark, f"{path}/rows", f"{path}/merged", STORED_REVIEW, ["review_month"], _FILE_OPTIONS
+        )
         self.patches = KeyedTable(spark, f"{path}/patches", _PATCH, ["storage_id"])
-        self.fetches = BatchTable(spark, f"{path}/fetches", _PLANNED_FETCH)
+        self.fetches = FetchLog(spark, f"{path}/fetches", self.rows)
+        self._withdrawn = KeyedTable(spark, f"{path}/withdrawn", _WITHDRAWAL, ["storage_id"])
         self._index = ReviewIndex(spark, f"{path}/index")
         self._legacy = None if legacy is None else _legacy_rows(legacy)
+        self._id_notes, self._own_notes = f"{path}/last_ids", files.OwnFolders(spark)
 
     def read(self) -> DataFrame:
         """All rows with their current enrichment. Later writes don't change the result."""
@@ -80,99 +103,193 @@ class ReviewStore:
 
     def read_as_written(self) -> DataFrame:
         """All rows without later enrichment, which is cheaper when that isn't needed."""
-        return self._read_parts(skipping=())
+        appended = self.read_appended()
+        return appended if self._legacy is None else self._legacy.unionByName(appended)
 
     def read_appended(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches, or all but the legacy ones, as they were written."""
-        return self.rows.read(batches).drop("batch")
+        if batches is None:
+            return self._standing(self.rows.read_parts(self.rows.parts()))
+        return self._standing(self.rows.read(batches).drop("batch"))
 
-    def ids_among(self, fetched: DataFrame) -> DataFrame:
-        """The distinct ids of those fetched reviews that the store holds.
+    def read_before(self, fetched_at: datetime) -> DataFrame:
+        """The rows that the store held before it took in the fetches from that time on.
 
-        A small fetch filters the ids as they are scanned. A large one is shuffled to meet them, and
-        of the store's ids only those appended since the last `reindex` are shuffled too. Of the
-        index, only the fetched apps' part is read.
+        These are the rows of all earlier fetches, however late a part of one landed, and those that
+        were loaded in bulk before. They have their current enrichment.
         """
-        return WantedKeys(fetched, REVIEW_KEY).pick(self._ids()).distinct()
+        is_earlier = F.col("fetched_at") < time_literal(fetched_at)
+        last_id = self.runs().filter(~is_earlier).agg(F.min("after_id")).first()[0]
+        was_loaded = F.lit(True) if last_id is None else F.col("storage_id") <= last_id
+        return self.read().filter(is_earlier | F.isnull("fetched_at") & was_loaded)
 
-    def reindex(self, buckets: int | None = None) -> None:
-        """Bucket all stored ids for `ids_among`. An outdated index is slower, but never wrong."""
-        covered = self.rows.batches() + ([] if self._legacy is None else [_LEGACY_PART])
-        ids = self._ids()
-        self._index.rebuild(ids, covered, buckets or ids.count() // IDS_PER_BUCKET + 1)
-
-    def refresh_index(self, max_unindexed: int = MAX_UNINDEXED_BATCHES) -> None:
-        """Take the recent batches into the index if there are many, so lookups open few folders."""
-        batches = set(self.rows.batches())
-        if len(batches) > max_unindexed:
-            index = self._index.read()
-            if len(batches - set(index.batches if index else ())) > max_unindexed:
-                self.reindex()
-
-    def ingested_fetches(self) -> DataFrame:
-        """The planned `fetches` whose batch of rows was published."""
-        return self.fetches.read().filter(F.col("taken_by").isin(self.rows.batches())).drop("batch")
-
-    def stream(self) -> DataFrame:
-        """The appended reviews as a stream. One that gets its first topic later comes again."""
+    def runs(self) -> DataFrame:
+        """Each `app_id` and `fetched_at` that was taken in, and the last id before: `after_id`.
+
+        Under the id rule, a fetch without a new review leaves no trace and isn't listed.
+        """
+        fetch = ["app_id", "fetched_at"]
+        logged = self.fetches.read().filter("is_done").select(*fetch, "after_id")
+        fetched = self.read_appended().filter(F.isnotnull("fetched_at"))
+        traces = logged.union(fetched.select(*fetch, F.col("storage_id") - 1))
+        return traces.groupBy(*fetch).agg(F.min("after_id").alias("after_id"))
+
+    def stream(self, start_note: str | None = None) -> DataFrame:
+        """The appended reviews as a stream. One that gets its first topic later comes again.
+
+        Merges don't disturb it; see `MergingTable.stream` for the `start_note`. A row that is
+        withdrawn after its delivery isn't taken back.
+        """
         patches = stream_landed(self.spark, self.patches.merges_pattern, _PATCH)
         labelled = patches.filter(F.isnotnull("labelled")).select("labelled.*")
-        return stream_landed(self.spark, self.rows.path, REVIEW).unionByName(labelled)
+        return self._standing(self.rows.stream(REVIEW, start_note).unionByName(labelled))
+
+    def ids_among(self, fetched: DataFrame) -> DataFrame:
+        """The distinct ids of those fetched reviews that the store holds.
+
+        The index is searched as `app_lots` describes, and never shuffled. Only the batches since
+        its last refresh are scanned.
+        """
+        wanted, segments = WantedKeys(fetched, REVIEW_KEY), self._index.segments()
+        recent = wanted.pick(total_copies(one_copy_each(self._outside(segments))))
+        found = union_all([recent, *(self._index.look_up(segment, wanted) for segment in segments)])
+        if self._withdrawn.exists():
+            taken_back = one_copy_each(self._withdrawn.read(), sign=-1)
+            found = total_copies(found.unionByName(taken_back)).filter(F.col("copies") > 0)
+        return found.select(*REVIEW_KEY).distinct()
 
     def append(self, reviews: DataFrame) -> str:
         """Add the reviews, all or none, under new storage ids. Returns the batch's name."""
-        batch = self.rows.next_name()
-        with self.stage(by_month(reviews).withColumn("batch", F.lit(batch))) as staged:
-            staged.publish(batch)
-        return batch
+        with self.stage(by_month(reviews), label="append") as staged:
+            return staged.publish("append")
 
-    @contextmanager
-    def stage(self, reviews: DataFrame, place: Column | None = None) -> Iterator[StagedBatches]:
-        """Write reviews that name their `batch`, and leave it to the caller to publish each.
+    def append_fetches(self, reviews: DataFrame) -> None:
+        """Add fetched reviews as one batch per `fetched_at`, oldest first, in a single job."""
+        digits = F.regexp_replace(F.col("fetched_at").cast("string"), r"\D", "")
+        with self.stage(run_by_run(reviews, "fetched_at").withColumn("batch", digits)) as staged:
+            for label in staged.batches():
+                staged.publish(label)
 
-        Their ids lie above all stored ones, so a greater id means a later write. They follow
-        `place`, a distinct number from 0 up, or else the order of the rows.
+    @contextmanager
+    def stage(
+        self, reviews: DataFrame, place: Column | None = None, label: str | None = None
+    ) -> Iterator[StagedBatches]:
+        """Write reviews under one label, or each under its `batch`, for the caller to publish.
+
+        They come arranged `by_month` or `run_by_run`. Their ids lie above all stored ones, so a
+        greater id means a later write, and follow `place`, a distinct number from 0 up, or else the
+        order of the rows.
         """
-        last_id, written = self._last_id(), Observation()
+        last_id, written = self.last_id(), Observation()
         place = F.monotonically_increasing_id() if place is None else place
-        rows = _with_month(reviews).withColumn("storage_id", place + last_id + 1)
-        with self.rows.stage(rows.observe(written, F.max("storage_id").alias("id"))) as staged:
-            files.make_folder(self.spark, f"{self._id_notes}/{written.get['id'] or last_id}")
-            if self._legacy is not None:
-                files.make_folder(self.spark, f"{self._id_notes}/{_LEGACY_PART}")
+        rows = reviews.withColumn("storage_id", place + last_id + 1)
+        rows = rows.observe(written, F.max("storage_id").alias("id"))
+        if label is None:
+            rows = rows.sortWithinPartitions("batch", *_FILE_ORDER)
+        with self.rows.stage(rows, label) as staged:
+            self._note_last_id(max(written.get["id"] or 0, last_id), in_place_of=last_id)
             yield staged
 
-    def patch(self, enriched: DataFrame, first_topic: bool = False) -> None:
+    def patch(self, enriched: DataFrame, first_topic: bool | Column = False) -> None:
         """Set the translation and the topic of rows by `storage_id`, without rewriting the rest.
 
-        With `first_topic`, they are whole rows that had no topic, and `stream` passes them on.
+        Those that meet `first_topic` are whole rows that had no topic, and `stream` passes them on.
         """
-        if first_topic:
-            enriched = enriched.withColumn("labelled", F.struct(*REVIEW.names))
+        if first_topic is not False:
+            labelled = F.when(F.lit(first_topic), F.struct(*REVIEW.names))
+            enriched = enriched.withColumn("labelled", labelled)
         self.patches.merge(enriched)
 
-    @property
-    def _id_notes(self) -> str:
-        return f"{self.path}/last_ids"
+    def withdraw(self, rows: DataFrame) -> None:
+        """Hide appended rows from all later reads, by their `storage_id` and review."""
+        self._withdrawn.merge(rows)
 
-    def _last_id(self) -> int:
+    def last_id(self) -> int:
         """The greatest id ever given out. Writes note theirs first, so it is searched for once."""
         notes = files.list_names(self.spark, self._id_notes)
-        noted = [int(note) for note in notes if note != _LEGACY_PART]
-        if not noted or (self._legacy is not None and _LEGACY_PART not in notes):
-            noted.append(self.read_as_written().agg(F.max("storage_id")).first()[0] or 0)
-        return max(0, *noted)
-
-    def _ids(self) -> DataFrame:
-        index = self._index.read()
-        recent = self._read_parts(index.batches if index else ()).select(*REVIEW_KEY).distinct()
-        return index.ids.unionByName(recent.withColumn("app_lot", app_lot())) if index else recent
-
-    def _read_parts(self, skipping: Sequence[str]) -> DataFrame:
-        appended = self.read_appended(sorted(set(self.rows.batches()) - set(skipping)))
-        if self._legacy is None or _LEGACY_PART in skipping:
-            return appended
-        return self._legacy.unionByName(appended)
+        last_id = max((int(note) for note in notes if note != _LEGACY_NOTE), default=0)
+        new_legacy = self._legacy is not None and _LEGACY_NOTE not in notes
+        if new_legacy or (not notes and self.rows.parts()):
+            last_id = max(last_id, self.read_as_written().agg(F.max("storage_id")).first()[0] or 0)
+            self._note_last_id(last_id)
+        if new_legacy:
+            files.make_folder(self.spark, f"{self._id_notes}/{_LEGACY_NOTE}")
+        return last_id
+
+    def consolidate(
+        self, small_bytes: int = SMALL_BYTES, file_bytes: int = FILE_BYTES
+    ) -> Consolidation:
+        """Merge the small batches in place. Rows and storage ids stay as they are.
+
+        Parts that are much larger than all later ones are left alone, and without a new batch
+        nothing is rewritten. A stop at any point leaves the store as it was or as it should be.
+        """
+        before = self._count_files()
+        if sizes := self.rows.mergeable(small_bytes):
+            n_tasks = max(1, math.ceil(sum(sizes.values()) / file_bytes))
+
+            def arrange(rows: DataFrame) -> DataFrame:
+                dealt = rows.repartitionByRange(n_tasks, *_FILE_ORDER, "storage_id")
+                return dealt.sortWithinPartitions(*_FILE_ORDER)
+
+            self.fetches.confirm()
+            self.rows.merge(list(sizes), arrange)
+        return Consolidation(before, self._count_files())
+
+    def limit_batches(self, max_unmerged: int = MAX_LOOSE_BATCHES) -> None:
+        """Consolidate the store if many batches have piled up, so that reads open few folders."""
+        if len(self.rows.unmerged_labels()) > max_unmerged:
+            self.consolidate()
+
+    def reindex(self, buckets: int | None = None) -> None:
+        """Bucket all stored ids afresh. An outdated index is slower, but never wrong."""
+        self._extend_index([], buckets)
+
+    def refresh_index(self, max_unindexed: int = MAX_LOOSE_BATCHES) -> None:
+        """Take the recent batches into the index if there are many, as a segment of their own."""
+        segments = self._index.segments()
+        if self._last_batch() - (segments[-1].last if segments else 0) > max_unindexed:
+            self._extend_index([] if self._lacks_legacy(segments) else segments)
+
+    def superseded(self) -> list[str]:
+        """The folders that may go once all running reads have ended and all streams caught up."""
+        notes = set(files.list_names(self.spark, self._id_notes)) - {_LEGACY_NOTE}
+        tables = self.rows, self._index, self.fetches.table, self._withdrawn
+        old_notes = [f"{self._id_notes}/{note}" for note in sorted(notes, key=int)[:-1]]
+        return [folder for table in tables for folder in table.superseded()] + old_notes
+
+    def _note_last_id(self, last_id: int, in_place_of: int | None = None) -> None:
+        self._own_notes.make(f"{self._id_notes}/{last_id}")
+        if in_place_of not in (None, last_id):
+            self._own_notes.remove(f"{self._id_notes}/{in_place_of}")
+
+    def _count_files(self) -> int:
+        return len(self.rows.read_parts(self.rows.parts()).inputFiles())
+
+    def _last_batch(self) -> int:
+        return max((part.last for part in self.rows.parts()), default=0)
+
+    def _extend_index(self, kept: list[IndexSegment], buckets: int | None = None) -> None:
+        # The legacy collection counts as batch 0.
+        first = kept[-1].last + 1 if kept else int(self._legacy is None)
+        self._index.add(self._outside(kept), first, self._last_batch(), self.last_id(), buckets)
+
+    def _lacks_legacy(self, segments: list[IndexSegment]) -> bool:
+        return self._legacy is not None and not (segments and segments[0].first == 0)
+
+    def _outside(self, segments: list[IndexSegment]) -> DataFrame:
+        """The rows that these index segments don't cover, withdrawn or not."""
+        last = segments[-1].last if segments else 0
+        parts = [part for part in self.rows.parts() if part.last > last]
+        rows = self.rows.read_parts(parts)
+        if parts and parts[0].first <= last:
+            rows = rows.filter(F.col("storage_id") > segments[-1].last_id)
+        return self._legacy.unionByName(rows) if self._lacks_legacy(segments) else rows
+
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        if not self._withdrawn.exists():
+            return rows
+        return rows.join(self._withdrawn.read(), "storage_id", "left_anti")
 
     def _with_patches(self, how: str) -> DataFrame:
         patch, packed = F.col("patch"), F.struct(*_PATCHED_COLUMNS).alias("patch")

@@ -7,7 +7,7 @@ only those that the same run wrote, and only once they have been superseded for
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starsift import files
+from starsift.operators.joins import union_all
 from starsift.operators.ranking import last_per_key
-from starsift.sources.app_lots import WantedKeys, app_lot
-from starsift.sources.schemas import FLAG, INT, TEXT, conform, empty_table
+from starsift.sources.app_lots import SEARCH_FROM_BYTES, SMALL_PAGES, WantedKeys, with_places
+from starsift.sources.schemas import FLAG, INT, LONG, TEXT, conform, empty_table
 
 # Numbered batches are padded, so that their names sort like the numbers.
-_NUMBERED = "%010d"
+NUMBERED = "%010d"
 
 # A reader has this many further writes in which to finish before its files may be retired.
 GRACE_VERSIONS = 8
@@ -32,24 +33,33 @@ class BatchTable:
     """A table that grows by named batches, each of which appears whole or not at all."""
 
     def __init__(
-        self, spark: SparkSession, path: str, layout: StructType, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: StructType,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.layout = StructType([*layout, StructField("batch", TEXT)])
         self.partition_by = ["batch", *partition_by]
         self.own_folders = files.OwnFolders(spark)
+        self._options = options or {}
 
     def batches(self) -> list[str]:
         """The sorted names of the published batches."""
-        names = files.list_names(self.spark, self.path)
-        return [name.removeprefix("batch=") for name in names if name.startswith("batch=")]
+        return _batches_in(self.spark, self.path)
+
+    def name_for(self, label: str) -> str:
+        """The name under which a batch that was staged under this label is published."""
+        return label
 
     def next_name(self) -> str:
         """A number above those of all published batches."""
         published = self.batches()
         after_last = max((int(name) + 1 for name in published if name.isdigit()), default=0)
-        return _NUMBERED % max(after_last, len(published))
+        return NUMBERED % max(after_last, len(published))
 
     def folder(self, batch: str) -> str:
         """Where a batch is published."""
@@ -86,7 +96,7 @@ class BatchTable:
             # Straight into its folder, since dealing rows into folders would reorder them.
             rows, target, folders = rows.drop("batch"), f"rows/batch={batch}", folders[1:]
         with files.own_folder(self.spark, f"{self.path}/_staging") as folder:
-            rows.write.partitionBy(*folders).parquet(f"{folder}/{target}")
+            rows.write.options(**self._options).partitionBy(*folders).parquet(f"{folder}/{target}")
             yield StagedBatches(self, f"{folder}/rows")
 
 
@@ -101,9 +111,20 @@ class StagedBatches:
         """The rows that await publishing."""
         return self.table.spark.read.schema(self.table.layout).parquet(self.path)
 
-    def publish(self, batch: str) -> None:
-        """Make one batch visible, even if it has no rows."""
-        self.table.own_folders.publish(f"{self.path}/batch={batch}", self.table.folder(batch))
+    def batches(self) -> list[str]:
+        """The sorted names of those that have rows."""
+        return _batches_in(self.table.spark, self.path)
+
+    def require_rows(self, expected: int) -> None:
+        """Raise an error unless so many rows can be read back."""
+        if (written := self.read().count()) != expected:
+            raise RuntimeError(f"The job read {expected} rows but wrote {written}.")
+
+    def publish(self, batch: str) -> str:
+        """Make one batch visible, even if it has no rows, and return its name in the table."""
+        name = self.table.name_for(batch)
+        self.table.own_folders.publish(f"{self.path}/batch={batch}", self.table.folder(name))
+        return name
 
 
 class VersionedTable(ABC):
@@ -148,7 +169,7 @@ class SnapshotTable(VersionedTable):
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Write the next version, or the given one unless it exists already."""
-        self._versions.append(rows, _NUMBERED % (self.version + 1 if version is None else version))
+        self._versions.append(rows, NUMBERED % (self.version + 1 if version is None else version))
 
     @contextmanager
     def stage(self, rows: DataFrame) -> Iterator[Callable[[], None]]:
@@ -157,9 +178,9 @@ class SnapshotTable(VersionedTable):
         Each call of the result publishes the next of them.
         """
         first = self.version + 1
-        numbers, batch = count(first), F.format_string(_NUMBERED, F.col("step") + first)
+        numbers, batch = count(first), F.format_string(NUMBERED, F.col("step") + first)
         with self._versions.stage(rows.withColumn("batch", batch)) as staged:
-            yield lambda: staged.publish(_NUMBERED % next(numbers))
+            yield lambda: staged.publish(NUMBERED % next(numbers))
 
     def _needless(self, batches: list[str]) -> list[str]:
         return [self._versions.folder(batch) for batch in batches[:-1]]
@@ -185,7 +206,7 @@ class PartedTable(VersionedTable):
 
     def replace(self, parts: Collection[int], rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the whole content of these parts, unless that version exists already."""
-        batch = self._versions.next_name() if version is None else _NUMBERED % version
+        batch = self._versions.next_name() if version is None else NUMBERED % version
         if batch in self._versions.batches():
             return
         with self._versions.stage(rows, batch) as staged:
@@ -218,7 +239,7 @@ class KeyedTable(VersionedTable):
     Reading lays the changes over the last full copy. Once `max_pending` batches of them have piled
     up, the newest are folded into one, as far back as the first that is much larger than all those
     after it. So a row is rewritten a few times in all, not every few merges. If `app_id` is part of
-    the key, reading some keys skips the rows of other apps.
+    the key, reading some keys skips most other rows, as `app_lots` describes.
     """
 
     def __init__(
@@ -230,9 +251,11 @@ class KeyedTable(VersionedTable):
         max_pending: int = 16,
     ):
         logged = StructType([*layout, StructField("removed", FLAG)])
-        if "app_id" in key:
-            logged.add("app_lot", INT)
-        super().__init__(BatchTable(spark, path, logged))
+        self._is_placed = "app_id" in key
+        if self._is_placed:
+            logged.add("app_lot", INT).add("key_place", LONG)
+        options = SMALL_PAGES if self._is_placed else None
+        super().__init__(BatchTable(spark, path, logged, options=options))
         self._columns = layout.names
         self._key = list(key)
         self._max_pending = max_pending
@@ -247,9 +270,11 @@ class KeyedTable(VersionedTable):
         live = self._live(self._versions.batches())
         full_copy = [batch for batch in live if batch.endswith("-full")]
         merges = live[len(full_copy) :]
-        full, changes = self._versions.read(full_copy), self._versions.read(merges)
-        if among is not None and live:
-            full, changes = map(WantedKeys(among, self._key).pick, (full, changes))
+        if among is None or not live:
+            full, changes = self._versions.read(full_copy), self._versions.read(merges)
+        else:
+            wanted = WantedKeys(conform(among.select(*self._key), self._versions.layout), self._key)
+            full, changes = self._pick(full_copy, wanted), self._pick(merges, wanted)
         latest = last_per_key(changes, self._key, ["batch"]) if len(merges) > 1 else changes
         untouched = full.join(changes, self._key, "left_anti")
         return untouched.unionByName(latest.filter(~F.col("removed"))).select(*self._columns)
@@ -266,8 +291,18 @@ class KeyedTable(VersionedTable):
         if sum(not batch.endswith("-full") for batch in live) >= self._max_pending:
             self._fold(live)
 
+    def _pick(self, batches: list[str], wanted: WantedKeys) -> DataFrame:
+        """The wanted rows of some batches. Large ones are searched one by one."""
+        large = {batch: n for batch in batches if (n := self._size(batch)) > SEARCH_FROM_BYTES}
+        small = wanted.pick(self._versions.read([b for b in batches if b not in large]))
+        searched = (wanted.pick(self._versions.read([batch]), n) for batch, n in large.items())
+        return union_all([small, *searched])
+
+    def _size(self, batch: str) -> int:
+        return files.size_of(self._versions.spark, self._versions.folder(batch))
+
     def _fold(self, live: list[str]) -> None:
-        sizes = [files.size_of(self._versions.spark, self._versions.folder(b)) for b in live]
+        sizes = list(map(self._size, live))
         first = max(0, len(live) - 2)
         while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1
@@ -283,9 +318,10 @@ class KeyedTable(VersionedTable):
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         last = max((int(name.partition("-")[0]) for name in self._versions.batches()), default=-1)
-        if "app_id" in self._key:
-            rows = rows.withColumn("app_lot", app_lot()).sortWithinPartitions("app_lot")
-        self._versions.append(rows, f"{_NUMBERED % (last + 1)}-{kind}")
+        if self._is_placed:
+            rows = with_places(conform(rows, self._versions.layout), self._key)
+            rows = rows.hint("rebalance", "app_lot").sortWithinPartitions("key_place")
+        self._versions.append(rows, f"{NUMBERED % (last + 1)}-{kind}")
 
     @staticmethod
     def _live(batches: list[str]) -> list[str]:
@@ -299,3 +335,8 @@ class KeyedTable(VersionedTable):
                     live = [earlier for earlier in live if earlier < first]
             live.append(batch)
         return live
+
+
+def _batches_in(spark: SparkSession, path: str) -> list[str]:
+    names = files.list_names(spark, path)
+    return [name.removeprefix("batch=") for name in names if name.startswith("batch=")]

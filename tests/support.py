@@ -22,6 +22,13 @@ STATEMENTS = sql_statements()
 # Settings under which small tables are joined the way large ones would be.
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# Vectored reads would bypass the file system's counters, and reading far ahead would swamp them.
+_EXACT_READS = {
+    "parquet.hadoop.vectored.io.enabled": "false",
+    "io.file.buffer.size": "512",
+    "fs.file.impl.disable.cache": "true",
+}
+
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -55,9 +62,9 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame: DataFrame, data_dir, name: str) -> None:
+def assert_matches_sql(frame: DataFrame, data_dir, name: str, statements=STATEMENTS) -> None:
     """The frame has the columns, types and rows of the named query's statement."""
-    relation = run_sql(data_dir, STATEMENTS[name])
+    relation = run_sql(data_dir, statements[name])
     types = [_SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in relation.types]
     assert frame.dtypes == list(zip(relation.columns, types))
     assert_same_rows(frame.collect(), relation.fetchall())
@@ -93,6 +100,20 @@ def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def file_traffic(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """How many bytes the action reads from files, and how many it writes."""
+    system = spark._jvm.org.apache.hadoop.fs.FileSystem
+
+    def so_far() -> tuple[int, int]:
+        counters = [(of.getBytesRead(), of.getBytesWritten()) for of in system.getAllStatistics()]
+        return tuple(map(sum, zip(*counters)))
+
+    with settings(spark, _EXACT_READS):
+        before = so_far()
+        action()
+    return tuple(now - then for now, then in zip(so_far(), before))
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
