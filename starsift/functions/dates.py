@@ -23,6 +23,7 @@ REFRESH_OFFSET_HOURS = 7
 REFRESH_DATE_FORMAT = "EEEE, MMMM dd yyyy"
 
 _WRITTEN_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_ISO_TIME = r"\A(?!0000)[0-9]{4}(-[0-9]{2}){2}[ T][0-9]{2}(:[0-9]{2}){2}(\.[0-9]{1,9})?\z"
 
 
 def time_literal(moment: datetime) -> Column:
@@ -35,6 +36,11 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_WRITTEN_TIME), text.try_cast("timestamp_ntz"))
 
 
+def parse_iso_time(text: Column) -> Column:
+    """Like `parse_time`, but a `T` may part the date from the time, and a fraction may follow."""
+    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+
+
 def format_time(moment: Column) -> Column:
     """The time as `YYYY-MM-DD HH:MM:SS`, with fractions of a second cut."""
     return F.substring_index(moment.cast("string"), ".", 1)

@@ -1,17 +1,17 @@
 """Bulk loads: an export of apps' full history, the legacy collection, or another store."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.lineage import materialize
+from starsift.operators.lineage import materialize, measure_while
+from starsift.operators.multisets import surplus
 from starsift.operators.parallelism import spread
 from starsift.operators.ranking import last_per_key
-from starsift.sources.history import good_lines, parse_history
+from starsift.sources.history import parse_history
+from starsift.sources.json_lines import good_lines
 from starsift.sources.landed import read_landed
 from starsift.sources.legacy import from_documents
-from starsift.sources.schemas import HISTORY_LINE, LONG, TEXT, schema
+from starsift.sources.schemas import HISTORY_LINE, LONG, REVIEW_COLUMNS, TEXT, schema
 from starsift.sources.store import ReviewStore, by_month
 from starsift.sources.tables import BatchTable
 from starsift.vocabulary import REVIEW_KEY
@@ -46,23 +46,54 @@ def add_missing_reviews(lines: DataFrame, store: ReviewStore) -> None:
     store.append(latest.join(store.ids_among(good), REVIEW_KEY, "left_anti"))
 
 
-def import_documents(store: ReviewStore, *collections: DataFrame) -> None:
-    """Copy legacy documents of either layout into a store as typed rows.
+def import_documents(store: ReviewStore, *parts: DataFrame) -> str | None:
+    """Add what a store lacks of one dump of legacy documents, whose parts may differ in layout.
+
+    Documents are equal if all their cells are, once typed. Of `n` equal ones, with `m` stored, the
+    last `n - m` are added. So dumps may overlap, a document that the collection really holds twice
+    is stored twice, and importing a dump again adds nothing, even if its rows were enriched since.
 
-    The batch is named after a digest of the documents. So importing the same ones again does
-    nothing, and any other set is stored whole, even where it overlaps an earlier one.
+    The documents keep their order and make one batch, whose name is returned if there are any.
     """
-    _copy_reviews(from_documents(*collections), store)
+    cells = F.struct(*[F.col(name).cast("string").alias(name) for name in REVIEW_COLUMNS])
+    digest, old_id = F.unhex(F.sha2(F.to_json(cells), 256)), F.col("storage_id")
+    documents = materialize(from_documents(*parts).withColumn("digest", digest))
+    stored = store.read_as_written().select(digest.alias("digest"))
+    lacking = surplus(documents, stored, ["digest"], ["storage_id"])
+    figures = {"count": F.count("*"), "least": F.min(old_id), "greatest": F.max(old_id)}
+    lacking, seen = measure_while(materialize, lacking.drop("digest"), **figures)
+    if not seen["count"]:
+        return None
+    after_those = F.monotonically_increasing_id() + (seen["greatest"] or 0) + 1
+    place = F.coalesce(old_id, after_those) - (seen["least"] or 0)
+    with store.stage(by_month(lacking), place, "import") as staged:
+        staged.require_rows(seen["count"])
+        return staged.publish("import")
+
+
+def seed_store(store: ReviewStore, reviews: DataFrame) -> None:
+    """Fill a new store with rows that keep their storage ids. Doing so again changes nothing."""
+    content = F.xxhash64(F.sum(F.xxhash64(*reviews.columns).cast("decimal(28)")))
+    count, digest = reviews.agg(F.count("*"), F.hex(content)).first()
+    label = f"copy-{count}-{digest}"
+    if label in store.rows.unmerged_labels():
+        return
+    if store.rows.parts():
+        raise FileExistsError(f"{store.path} already holds other rows.")
+    place = F.col("storage_id") - store.last_id() - 1
+    with store.stage(by_month(reviews), place, label) as staged:
+        staged.require_rows(count)
+        staged.publish(label)
 
 
 def rewrite_store(source: ReviewStore, target: ReviewStore) -> None:
     """Copy a store into a new one as a single batch, with its later enrichment written in.
 
-    Reading the copy takes no join and far fewer files. The old batches' names are kept as empty
-    batches, so that no fetch or import is taken in a second time.
+    Reading the copy takes no join. It has the same storage ids, and knows the same fetches as done.
     """
-    target.fetches.append(source.ingested_fetches(), "rewritten")
-    _copy_reviews(source.read(), target, stands_for=source.rows.batches())
+    seed_store(target, source.read())
+    if not target.fetches.table.exists():
+        target.fetches.table.replace(source.fetches.confirmed())
 
 
 def _sort_out(lines: DataFrame, store: ReviewStore) -> DataFrame:
@@ -74,22 +105,3 @@ def _sort_out(lines: DataFrame, store: ReviewStore) -> DataFrame:
     set_aside = quarantine.read().withColumns(digest)
     quarantine.append(sorted_out.filter(is_bad).join(set_aside, _LINE_KEY, "left_anti"))
     return good_lines(sorted_out)
-
-
-def _copy_reviews(reviews: DataFrame, store: ReviewStore, stands_for: Sequence[str] = ()) -> None:
-    """Append rows under new ids in the order of their old ones, if as many are written as read."""
-    old_id, cells = F.col("storage_id"), reviews.drop("storage_id").columns
-    content = F.xxhash64(F.sum(F.xxhash64(*cells).cast("decimal(28)")), F.min(old_id))
-    figures = F.count("*"), F.min(old_id), F.max(old_id), F.hex(content)
-    read, least, greatest, digest = reviews.agg(*figures).first()
-    batch, published = f"copy-{read}-{digest}", store.rows.batches()
-    if batch in published:
-        return
-    after_those = F.monotonically_increasing_id() + (greatest or 0) + 1
-    place = F.coalesce(old_id, after_those) - (least or 0)
-    with store.stage(by_month(reviews).withColumn("batch", F.lit(batch)), place) as staged:
-        written = staged.read().count()
-        if written != read:
-            raise RuntimeError(f"The copy read {read} rows but wrote {written}.")
-        for name in [*sorted(set(stands_for) - set(published)), batch]:
-            staged.publish(name)

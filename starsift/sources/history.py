@@ -1,11 +1,9 @@
 """Full-history exports: one JSON object per line, of which some are cut or mistyped."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, VariantType
+from pyspark.sql import DataFrame
 
-from starsift.functions.dates import parse_time
-from starsift.sources.schemas import REVIEW, TEXT, TIME, schema
+from starsift.sources.json_lines import parse_objects
+from starsift.sources.schemas import REVIEW
 
 # The export's fields and the review columns that they fill.
 EXPORT_FIELDS = {
@@ -21,64 +19,8 @@ EXPORT_FIELDS = {
     "repliedAt": "replied_at",
 }
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def parse_history(lines: DataFrame) -> DataFrame:
     """Every line with its review columns, and the `reason` it is unusable, null for a good line."""
-    payload = F.col("payload")
-    given = {field: F.col(f"json_{field}") for field in EXPORT_FIELDS}
-    cells = {
-        column: _typed(given[field], REVIEW[column].dataType)
-        for field, column in EXPORT_FIELDS.items()
-    }
-    mistyped = [
-        F.when(F.isnull(column) & _is_given(given[field]), f"invalid {field}")
-        for field, column in EXPORT_FIELDS.items()
-    ]
-    reason = F.coalesce(
-        F.when(payload.isNull() | ~payload.rlike(r"\S"), "blank line"),
-        F.when(~F.col("is_object"), "not a JSON object"),
-        *mistyped,
-        F.when(F.isnull("review_id"), "missing reviewId"),
-    )
-    parsed = _with_json_fields(lines).withColumns(cells)
-    return parsed.select(*lines.columns, *cells, reason.alias("reason"))
-
-
-def _with_json_fields(lines: DataFrame) -> DataFrame:
-    """Add whether the line `is_object` and nothing else, and each known field as `json_<field>`.
-
-    Fields are read as variants, because reading straight into a string column would accept a
-    number or an object too. Spark also ignores whatever follows a JSON value, so each line is read
-    as a list with an end mark after it: only a line that is exactly one value leaves that second.
-    """
-    end_mark = F.xxhash64("payload")
-    listed = F.concat(F.lit("["), "payload", F.lit(',{"endMark":'), end_mark, F.lit("}]"))
-    fields = schema(**dict.fromkeys([*EXPORT_FIELDS, "endMark"], VariantType()))
-    # Filters can't be pushed through a generator, where they would parse the line once per field.
-    values = F.explode(F.array(F.from_json(listed, ArrayType(fields), _STRICT_JSON)))
-    document, after = F.get("values", 0), F.get("values", 1)
-    is_object = document.isNotNull() & after["endMark"].try_cast("bigint").eqNullSafe(end_mark)
-    return lines.withColumn("values", values).select(
-        *lines.columns,
-        is_object.alias("is_object"),
-        F.inline(F.array(document)).alias(*[f"json_{field}" for field in fields.names]),
-    )
-
-
-def good_lines(parsed: DataFrame) -> DataFrame:
-    """The reviews among lines from `parse_history`."""
-    return parsed.filter(F.isnull("reason")).drop("payload", "reason")
-
-
-def _is_given(value: Column) -> Column:
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
-def _typed(value: Column, kind: DataType) -> Column:
-    """The value as `kind`, or null if JSON wrote it as something else or it doesn't fit."""
-    if kind == TIME:
-        return parse_time(_typed(value, TEXT))
-    written_as = "STRING" if kind == TEXT else "BIGINT"
-    return F.when(F.schema_of_variant(value) == written_as, value.try_cast(kind))
+    columns = {field: REVIEW[column] for field, column in EXPORT_FIELDS.items()}
+    return parse_objects(lines, columns, required=["reviewId"])

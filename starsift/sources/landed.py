@@ -37,10 +37,11 @@ def stream_landed(
     layout: StructType,
     file_format: str = "parquet",
     files_per_delivery: int | None = None,
+    **options: str,
 ) -> DataFrame:
     """The files under `path` as they land, oldest first."""
     # By default Spark would pass over a file that lands with a date more than a week back.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **options)
     if files_per_delivery:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)
     return reader.load(path, file_format, layout, mode="FAILFAST")

@@ -17,7 +17,7 @@ EXPORTED_DOCUMENT = schema(**{name: TEXT for name in REVIEW.names if name not in
 
 # The fields of a raw dump and the document columns that they fill.
 _DUMP_FIELDS = EXPORT_FIELDS | {
-    name: name for name in ("content", "content_original", "content_english", "topic")
+    name: name for name in ("app_id", "content", "content_original", "content_english", "topic")
 }
 
 # The fields of an enriched document, in their order.
@@ -37,23 +37,21 @@ ENRICHED_FIELDS = (
 )
 
 
-def read_dump(spark: SparkSession, path: str, app_id: str) -> DataFrame:
-    """One app's documents from the JSON lines that the document database dumps.
+def read_dump(spark: SparkSession, path: str, app_id: str | None = None) -> DataFrame:
+    """Documents of either layout, from the JSON lines that the document database dumps.
 
-    There, fields have the app store's names, and a time may be wrapped as `{"$date": ...}`. The
-    database's `_id` is dropped; storage ids follow the order of a file's lines.
+    There, fields have the app store's names, and a time may be wrapped as `{"$date": ...}`. Those
+    documents that name no `app_id` belong to the given one. The database's `_id` is dropped;
+    storage ids follow the order of a file's lines.
     """
     cells = spark.read.json(path, schema(**dict.fromkeys(_DUMP_FIELDS, TEXT)), mode="FAILFAST")
-
-    def unwrapped(name: str) -> Column:
-        return F.coalesce(F.get_json_object(name, "$['$date']"), name)
-
+    no_app = F.raise_error("A document has no app_id; say which app the dump is of.")
     # A whole number was written with decimals if its column had gaps.
     typed = {name: F.col(name).cast("decimal(19, 0)") for name in ("score", "thumbs_up_count")} | {
         "storage_id": F.monotonically_increasing_id(),
-        "app_id": F.lit(app_id),
-        "reviewed_at": unwrapped("reviewed_at"),
-        "replied_at": format_time(unwrapped("replied_at").try_cast(TIME)),
+        "app_id": F.coalesce("app_id", F.lit(app_id), no_app),
+        "reviewed_at": F.coalesce(_unwrapped("reviewed_at"), F.col("reviewed_at").try_cast(TIME)),
+        "replied_at": F.coalesce(format_time(_unwrapped("replied_at")), "replied_at"),
     }
     documents = decode_cells(cells.toDF(*_DUMP_FIELDS.values()))
     return conform(documents.withColumns(typed), LEGACY_DOCUMENT)
@@ -110,6 +108,14 @@ def read_enriched(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _unwrapped(name: str) -> Column:
+    """The time in a `$date` wrapper, which holds it as text or as milliseconds since 1970."""
+    inside = [F.get_json_object(name, f"$['$date']{more}") for more in ("['$numberLong']", "")]
+    millis = F.coalesce(*inside).try_cast("decimal(15, 0)")
+    counted = F.lit("1970-01-01").cast(TIME) + F.make_dt_interval(secs=millis / 1000)
+    return F.coalesce(counted, inside[1].try_cast(TIME))
+
+
 def _cell(name: str) -> Column:
     value = F.col(name)
     return encode_missing(format_time(value) if REVIEW[name].dataType == TIME else value)

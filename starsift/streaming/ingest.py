@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.ingest.daily import Ingest
 from starsift.ingest.sightings import first_sightings
+from starsift.sources.fetch_files import FetchQuarantine
 from starsift.streaming.deliveries import for_each_delivery
 
 
@@ -19,3 +20,15 @@ def follow_feed(
     return for_each_delivery(
         feed, lambda delivery, _: ingest.by_id(delivery, first_sightings), progress_path, every
     )
+
+
+def follow_lines(
+    ingest: Ingest, lines: DataFrame, progress_path: str, every: str | None = None
+) -> StreamingQuery:
+    """Like `follow_feed`, for `stream_lines` of JSON files. Bad lines are quarantined."""
+    quarantine = FetchQuarantine(ingest.store.spark, ingest.store.path)
+
+    def take(delivery: DataFrame, _number: int) -> None:
+        ingest.by_id(quarantine.sift(delivery), first_sightings)
+
+    return for_each_delivery(lines, take, progress_path, every)
