@@ -5,6 +5,7 @@ A dialogue pulls from an iterator in which every item is one more ask, and `None
 
 import re
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 from starsift.enrichment.prompts import TOPIC, TRANSLATE
@@ -24,7 +25,7 @@ class Outcome(NamedTuple):
     It is `cut_short` if the asks ran out before the dialogue came to its own end.
     """
 
-    reply: str
+    reply: str | None
     calls: int
     repaired: bool = False
     cut_short: bool = False
@@ -37,7 +38,7 @@ class Dialogue(NamedTuple):
     hold: Callable[[Replies], Outcome]
 
 
-def _one_pass(replies: Replies, fallback: str, wanted: re.Pattern | None = None) -> Outcome:
+def _one_pass(replies: Replies, fallback: str | None, wanted: re.Pattern | None = None) -> Outcome:
     """Ask until a reply of the wanted form, or too many failures, and keep the last reply."""
     kept, calls, failures = fallback, 0, 0
     for calls, reply in enumerate(replies, start=1):
@@ -52,22 +53,28 @@ def _one_pass(replies: Replies, fallback: str, wanted: re.Pattern | None = None)
     return Outcome(kept, calls, cut_short=True)
 
 
-def _label(replies: Replies) -> Outcome:
-    return _one_pass(replies, TOPIC_FALLBACK)
+def _label(replies: Replies, fallback: str | None = TOPIC_FALLBACK) -> Outcome:
+    return _one_pass(replies, fallback)
 
 
-def _repair(replies: Replies) -> Outcome:
-    return _one_pass(replies, TRANSLATION_FALLBACK, _VALID_TRANSLATION)
+def _repair(replies: Replies, fallback: str | None = TRANSLATION_FALLBACK) -> Outcome:
+    return _one_pass(replies, fallback, _VALID_TRANSLATION)
 
 
-def _translate(replies: Replies) -> Outcome:
-    first = _one_pass(replies, TRANSLATION_FALLBACK)
-    if _VALID_TRANSLATION.fullmatch(first.reply):
+def _translate(replies: Replies, fallback: str | None = TRANSLATION_FALLBACK) -> Outcome:
+    first = _one_pass(replies, fallback)
+    if first.reply is None or _VALID_TRANSLATION.fullmatch(first.reply):
         return first
-    second = _repair(replies)
+    second = _repair(replies, fallback)
     return second._replace(calls=first.calls + second.calls, repaired=True)
 
 
 LABELLING = Dialogue(TOPIC, _label)
 TRANSLATION = Dialogue(TRANSLATE, _translate)
 TRANSLATION_REPAIR = Dialogue(TRANSLATE, _repair)
+
+# Both tasks as above, but a pass that gets no reply ends with none.
+WITHOUT_FALLBACKS = (
+    Dialogue(TRANSLATE, partial(_translate, fallback=None)),
+    Dialogue(TOPIC, partial(_label, fallback=None)),
+)

@@ -1,7 +1,7 @@
 """What the jobs need from a language model, and how its calls are spread over the executors."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -17,7 +17,6 @@ from starsift.sources.schemas import FLAG, INT, TEXT, schema
 Responder = Callable[[str, object], Replies]
 
 _OUTCOME = schema(reply=TEXT, calls=INT, repaired=FLAG, cut_short=FLAG)
-_ARROW_OUTCOME = to_arrow_type(_OUTCOME)
 
 
 class Model(ABC):
@@ -38,20 +37,32 @@ class Model(ABC):
         """A picklable function that each Spark task calls once to reach the model."""
 
 
+def earlier_asks(reviews: DataFrame, tasks: Sequence[str]) -> dict[str, Column]:
+    """By task, how often earlier runs asked about each review, if its `asked_<task>` says so."""
+    return {task: F.col(f"asked_{task}") for task in tasks if f"asked_{task}" in reviews.columns}
+
+
 def ask_model(
-    reviews: DataFrame, model: Model, dialogues: Sequence[Dialogue], only: Column | None = None
+    reviews: DataFrame,
+    model: Model,
+    dialogues: Sequence[Dialogue],
+    only: Column | None = None,
+    answered: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Hold the dialogues about each review's original text, in a single pass over the rows.
 
     Adds `outcomes`, a struct with each dialogue's `Outcome` under its task. Rows that don't meet
-    `only` never reach the model and get nulls there. Like any DataFrame the result is computed by
-    every action on it, so write it out before using it twice.
+    `only` never reach the model and get nulls there, as do the tasks that a row has `answered`.
+    Like any DataFrame the result is computed by every action on it, so write it out before using it
+    twice.
     """
     tasks = [dialogue.task for dialogue in dialogues]
-    wanted = F.lit(True) if only is None else only
+    wanted = dict.fromkeys(tasks, F.lit(True) if only is None else only)
+    for task, is_answered in (answered or {}).items():
+        wanted[task] &= ~is_answered
     questions = [
         F.struct(
-            F.when(wanted, build_prompt(F.col("content_original"), task)).alias("prompt"),
+            F.when(wanted[task], build_prompt(F.col("content_original"), task)).alias("prompt"),
             F.col(f"context_{task}").alias("context"),
         ).alias(task)
         for task in tasks
@@ -68,23 +79,27 @@ def ask_model(
 def _conversation_udf(
     open_model: Callable[[], Responder], threads: int, dialogues: Sequence[Dialogue]
 ) -> Callable[[Column], Column]:
-    tasks = [dialogue.task for dialogue in dialogues]
+    outcomes = schema(**{dialogue.task: _OUTCOME for dialogue in dialogues})
+    arrow_outcomes = to_arrow_type(outcomes)
 
     def converse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         respond = open_model()
+
+        # A review's dialogues stay together, so a model that gives out leaves few half answered.
+        def hold(*questions: tuple[str | None, object]) -> tuple[Outcome | None, ...]:
+            return tuple(
+                None if prompt is None else dialogue.hold(respond(prompt, context))
+                for dialogue, (prompt, context) in zip(dialogues, questions)
+            )
+
         with ThreadPoolExecutor(threads) as pool:
             run = pool.map if threads > 1 else map
             for batch in batches:
-                outcomes = [_answer(d, batch.field(d.task), respond, run) for d in dialogues]
-                yield pa.StructArray.from_arrays(outcomes, tasks)
+                yield pa.array(list(run(hold, *map(_rows_of, batch.flatten()))), arrow_outcomes)
 
     # Marking it nondeterministic keeps the optimizer from evaluating the calls once per use.
-    return F.arrow_udf(converse, schema(**dict.fromkeys(tasks, _OUTCOME))).asNondeterministic()
-
+    return F.arrow_udf(converse, outcomes).asNondeterministic()
 
-def _answer(dialogue: Dialogue, questions: pa.Array, respond: Responder, run: Callable) -> pa.Array:
-    def hold(prompt: str | None, context: object) -> Outcome | None:
-        return None if prompt is None else dialogue.hold(respond(prompt, context))
 
-    prompts, contexts = (cells.to_numpy(zero_copy_only=False) for cells in questions.flatten())
-    return pa.array(list(run(hold, prompts, contexts)), _ARROW_OUTCOME)
+def _rows_of(structs: pa.Array) -> Iterator[tuple]:
+    return zip(*(cells.to_numpy(zero_copy_only=False) for cells in structs.flatten()))

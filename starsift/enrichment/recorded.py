@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.enrichment.dialogues import MAX_FAILURES, Replies
-from starsift.enrichment.model import Model, Responder
+from starsift.enrichment.model import Model, Responder, earlier_asks
 from starsift.enrichment.prompts import TRANSLATE
 from starsift.functions.text import is_valid_translation
 from starsift.operators.joins import Lookup, split_crowded
@@ -22,20 +22,25 @@ _LOG_KEY = [*REVIEW_KEY, "task"]
 
 
 class RecordedModel(Model):
-    """Answers with a review's logged replies in `call_id` order, from the start for every row.
+    """Answers with a review's logged replies in `call_id` order.
 
-    Asking beyond the last logged call fails. Rows with the same `call_id` count once.
+    Every row starts at the first call, or after as many as earlier runs asked about it. Asking
+    beyond the last logged call fails. Rows with the same `call_id` count once.
     """
 
     def __init__(self, calls: DataFrame):
         self._calls = calls.select(*_LOG_KEY, "call_id", "reply")
-        self._scripts: dict[tuple[str, ...], DataFrame] = {}
+        self._scripts: dict[tuple, DataFrame] = {}
 
     def prepare(self, reviews: DataFrame, tasks: Sequence[str]) -> DataFrame:
-        tasks = tuple(tasks)
-        if tasks not in self._scripts:
-            self._scripts[tasks] = materialize(_scripts(self._calls, tasks))
-        return reviews.join(self._scripts[tasks], REVIEW_KEY, "left")
+        asked = earlier_asks(reviews, tasks)
+        most_asked = reviews.agg(F.max(sum(asked.values()))).first()[0] if asked else 0
+        # Rounded up, so that successive runs mostly share their scripts.
+        wanted = tuple(tasks), 2 * MAX_FAILURES + (63 | (most_asked or 0) if asked else 0)
+        if wanted not in self._scripts:
+            self._scripts[wanted] = materialize(_scripts(self._calls, *wanted))
+        unused = {f"context_{t}": _after(F.col(f"context_{t}"), asks) for t, asks in asked.items()}
+        return reviews.join(self._scripts[wanted], REVIEW_KEY, "left").withColumns(unused)
 
     def opener(self) -> Callable[[], Responder]:
         return lambda: _replay
@@ -47,7 +52,18 @@ def _replay(_prompt: str, script: Iterable[dict] | None) -> Replies:
     yield from repeat(None)
 
 
-def _scripts(calls: DataFrame, tasks: Sequence[str]) -> DataFrame:
+def _after(script: Column, asks: Column) -> Column:
+    """What is left of a script after so many asks."""
+
+    def left(run: Column, place: Column) -> Column:
+        so_far = F.slice(script["times"], 1, place + 1)
+        beyond = F.aggregate(so_far, -asks.cast("long"), lambda total, times: total + times)
+        return run.withField("times", F.least(run["times"], F.greatest(beyond, F.lit(0))))
+
+    return F.transform(script, left)
+
+
+def _scripts(calls: DataFrame, tasks: Sequence[str], reach: int) -> DataFrame:
     """One row per review with each task's script: its replies in order, and the `times` of each."""
 
     def script(task: str) -> Column:
@@ -57,23 +73,23 @@ def _scripts(calls: DataFrame, tasks: Sequence[str]) -> DataFrame:
     usual, long = split_crowded(calls.filter(F.col("task").isin(*tasks)), _LOG_KEY, LONG_LOG_ROWS)
     runs = usual.withColumn("times", F.lit(1).cast("bigint"))
     if long is not None:
-        runs = runs.unionByName(_condense(long))
+        runs = runs.unionByName(_condense(long, reach))
     # Every log is short by now, so gathering parts of it before the shuffle would save nothing.
     return runs.repartition(*REVIEW_KEY).groupBy(*REVIEW_KEY).agg(*map(script, tasks))
 
 
-def _condense(calls: DataFrame) -> DataFrame:
+def _condense(calls: DataFrame, reach: int) -> DataFrame:
     """Reduce logs of any length to a few runs that every dialogue takes the same way.
 
     Failures and acceptable replies are a log's turning points, and no dialogue outlasts two passes
-    of them. Of the malformed replies between two turning points, only the last and their number
-    matter.
+    of them, so the first `reach` are enough. Of the malformed replies between two turning points,
+    only the last and their number matter.
     """
     reply, call, turns = F.col("reply"), F.col("call_id"), F.col("turning_points")
     is_turning_point = reply.isNull() | (F.col("task") != TRANSLATE) | is_valid_translation(reply)
     candidates = calls.filter(is_turning_point).select(*_LOG_KEY, "call_id").distinct()
     turning_points = Lookup(
-        top_per_group(candidates, _LOG_KEY, ["call_id"], 2 * MAX_FAILURES)
+        top_per_group(candidates, _LOG_KEY, ["call_id"], reach)
         .groupBy(*_LOG_KEY)
         .agg(F.collect_list("call_id").alias("turning_points"))
     )

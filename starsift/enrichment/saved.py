@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.enrichment.enrich import enrich
@@ -17,24 +17,33 @@ from starsift.vocabulary import REVIEW_KEY
 
 _SAVED_REPLY = schema(question=TEXT, content_english=TEXT, topic=TEXT, cut_short=FLAG)
 
+# Rows that agree in these put the same question to the model.
+QUESTION_PARTS = (*REVIEW_KEY, "content_original")
+
+
+def question_digest() -> Column:
+    """What identifies a complaint's question; null for any other review."""
+    return F.when(is_low_score(F.col("score")), F.sha2(F.to_json(F.struct(*QUESTION_PARTS)), 256))
+
 
 class SavedReplies:
-    """The replies about reviews that are on their way into a store."""
+    """The replies about reviews that are on their way into a store; none without a model."""
 
-    def __init__(self, spark: SparkSession, path: str, model: Model):
+    def __init__(self, spark: SparkSession, path: str, model: Model | None):
         self._spark, self._model = spark, model
         self._table = KeyedTable(spark, path, _SAVED_REPLY, ["question"])
 
     def enrich(self, reviews: DataFrame) -> DataFrame:
         """Like `enrich`, but a paid model is asked once per review and text, in saved portions."""
+        if self._model is None:
+            return reviews
         if self._model.rows_per_save is None:
             return enrich(reviews, self._model)
-        asked = [*REVIEW_KEY, "content_original"]
-        question = F.when(is_low_score(F.col("score")), F.sha2(F.to_json(F.struct(*asked)), 256))
-        reviews = materialize(reviews.drop(*_SAVED_REPLY.names).withColumn("question", question))
+        reviews = reviews.drop(*_SAVED_REPLY.names).withColumn("question", question_digest())
+        reviews = materialize(reviews)
         unanswered = (
             reviews.dropna(subset="question")
-            .groupBy("question", *asked)
+            .groupBy("question", *QUESTION_PARTS)
             .agg(F.min("score").alias("score"))
             .join(self._table.read(), "question", "left_anti")
         )
@@ -42,7 +51,7 @@ class SavedReplies:
             self._table.merge(enrich(portion, self._model))
         return skew_join(reviews, self._table.read(), ["question"], "left").drop("question")
 
-    def clear(self) -> None:
+    def finish(self) -> None:
         """Start afresh, once the reviews are stored with their replies."""
         if self._table.exists():
             self._table.replace(empty_table(self._spark, _SAVED_REPLY))
