@@ -10,24 +10,38 @@ from starsift.enrichment.enrich import enrich
 from starsift.enrichment.model import Model
 from starsift.enrichment.saved import SavedReplies
 from starsift.ingest import known
-from starsift.ingest.id_or_name import FETCHES_PER_PASS, admit_in_passes, number_turns
-from starsift.ingest.sightings import FETCH_KEY, as_reviews, latest_sightings
+from starsift.ingest.id_or_name import FETCHES_PER_PASS, admit_in_passes
+from starsift.ingest.late_parts import DueFetches
+from starsift.ingest.outages import DeferringRun
+from starsift.ingest.sightings import as_reviews, latest_sightings
 from starsift.operators.lineage import checkpoint
 from starsift.sources.landed import in_locale
 from starsift.sources.marker import RefreshMarker
-from starsift.sources.store import ReviewStore
+from starsift.sources.store import ReviewStore, run_by_run
 from starsift.vocabulary import HOME_COUNTRY, HOME_LANG
 
 
 @dataclass(frozen=True)
 class Ingest:
-    """Appends the new reviews of one storefront to a store."""
+    """Appends the new reviews of one storefront to a store, unenriched if there is no model.
+
+    What the model doesn't answer gets a fallback. With `defer`, it is left open for later runs
+    instead, and `max_failures` in a row stop a run's asking; see `DeferringRun`.
+    """
 
     store: ReviewStore
     marker: RefreshMarker
-    model: Model
+    model: Model | None
     lang: str = HOME_LANG
     country: str = HOME_COUNTRY
+    defer: bool = False
+    max_failures: int | None = None
+
+    def __post_init__(self):
+        if self.defer and self.model is None:
+            raise ValueError("Deferring takes a model.")
+        if self.max_failures is not None and not self.defer:
+            raise ValueError("A run can only stop asking if it may defer the rest.")
 
     def by_id(self, feed: DataFrame, pick: known.Pick = latest_sightings) -> None:
         """Append one sighting of every review that the store lacks, in a single run.
@@ -39,42 +53,43 @@ class Ingest:
         unseen = known.drop_known(rows, self.store.ids_among(rows), pick)
         self.store.append(replies.enrich(unseen))
         self.marker.stamp_latest_fetch(feed)
-        replies.clear()
+        replies.finish()
         self.store.refresh_index()
+        self.store.limit_batches()
 
     def by_id_or_name(self, feed: DataFrame, fetches_per_pass: int = FETCHES_PER_PASS) -> None:
         """Run once for every fetch of an app that isn't ingested yet, oldest first.
 
         A run takes every app's next fetch and is one batch of the store. The store notes first
         which batch is to take which fetch, so a fetch is done exactly when its batch is published.
-        A stopped job resumes from there, and an app that lands late is still taken in. A fetch that
-        has grown since its run is judged again, which never stores one of its rows twice.
+        A stopped job resumes from there, and an app that lands late is still taken in.
+
+        The feed should hold all that has landed of each of its fetches. One that has changed since
+        its run is then judged again with the app's later ones, as `late_parts` describes, and the
+        store ends up with the same rows as if everything had landed at once.
         """
         rows, replies, job = self._own_rows(feed), self._replies(), uuid.uuid4().hex
-        landed = rows.groupBy(*FETCH_KEY).agg(F.count("*").alias("landed_rows"))
-        done = self.store.ingested_fetches()
-        turns = number_turns(landed.join(done, landed.columns, "left_anti"))
-        batch = F.concat(F.lit(f"run-{job}-"), F.col("turn"))
+        due, batch = DueFetches(rows, self.store), F.concat(F.lit(f"run-{job}-"), F.col("turn"))
+        turns = due.turns
         if turns.size:
-            self.store.fetches.append(turns.table.withColumn("taken_by", batch))
-
-        stored = self.store.read_as_written()
-        for group, admitted in admit_in_passes(rows, stored, turns, fetches_per_pass):
-            # The sort gives later runs greater storage ids. It reads its input twice, so that is
-            # saved first.
-            enriched = checkpoint(replies.enrich(as_reviews(admitted)))
-            in_order = enriched.orderBy("turn", "reviewed_at", F.spark_partition_id())
+            self.store.fetches.plan(turns.table.withColumn("taken_by", batch))
+
+        for group, admitted in admit_in_passes(rows, due.store_before(), turns, fetches_per_pass):
+            enriched = checkpoint(replies.enrich(as_reviews(due.reconcile(admitted, group))))
             with (
-                self.store.stage(in_order.withColumn("batch", batch)) as staged,
+                self.store.stage(run_by_run(enriched, "turn").withColumn("batch", batch)) as staged,
                 self.marker.stage(_times_reached(turns.table, group)) as stamp_next,
             ):
                 for turn in group:
                     staged.publish(f"run-{job}-{turn}")
                     stamp_next()
         self.marker.stamp_latest_fetch(feed)
-        replies.clear()
+        replies.finish()
+        self.store.limit_batches()
 
-    def _replies(self) -> SavedReplies:
+    def _replies(self) -> SavedReplies | DeferringRun:
+        if self.defer:
+            return DeferringRun(self.store, self.model, self.max_failures)
         return SavedReplies(self.store.spark, f"{self.store.path}/replies", self.model)
 
     def _own_rows(self, feed: DataFrame) -> DataFrame:

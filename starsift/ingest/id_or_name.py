@@ -28,10 +28,11 @@ _NAME_KEY = ["match_name", "app_id"]
 _PAIR_KEY = [*REVIEW_KEY, "match_name"]
 
 
-def number_turns(fetches: DataFrame) -> Lookup:
+def number_turns(fetches: DataFrame, **measures: Column) -> Lookup:
     """Add each distinct fetch's `turn` in its app. The greatest is measured as `last_turn`."""
     turn = F.row_number().over(Window.partitionBy("app_id").orderBy("fetched_at"))
-    return Lookup(fetches.withColumn("turn", turn), last_turn=F.zeroifnull(F.max("turn")))
+    last_turn = F.zeroifnull(F.max("turn"))
+    return Lookup(fetches.withColumn("turn", turn), last_turn=last_turn, **measures)
 
 
 def admitted_rows(feed: DataFrame, stored: DataFrame) -> DataFrame:
