@@ -1,9 +1,11 @@
 """Checks on the collection: what fetches brought, what was lost, and what is wrong in the store."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.dates import parse_time
+from starsift.functions.dates import parse_time, time_literal
 from starsift.functions.labels import is_known_topic, is_low_score, is_valid_score
 from starsift.functions.missing import decode_missing
 from starsift.functions.text import is_valid_translation
@@ -11,10 +13,11 @@ from starsift.ingest.id_or_name import admitted_rows
 from starsift.ingest.known import stored_among
 from starsift.ingest.sightings import FETCH_KEY, SIGHTING_ORDER, latest_sightings
 from starsift.operators.joins import Lookup, keys_of, skew_join, union_all
-from starsift.operators.lineage import checkpoint
+from starsift.operators.lineage import checkpoint, measure_while
 from starsift.operators.parallelism import spread
 from starsift.operators.ranking import last_per_key
-from starsift.sources.history import good_lines, parse_history
+from starsift.sources.history import parse_history
+from starsift.sources.json_lines import good_lines
 from starsift.sources.legacy import decode_cells
 from starsift.vocabulary import REVIEW_KEY, TRANSLATION_FALLBACK
 
@@ -56,30 +59,28 @@ def fetch_ledger(feed: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def app_coverage(
-    tracked: DataFrame, stored: DataFrame, feed: DataFrame, run_gap_minutes: int = 30
+    tracked: DataFrame,
+    stored: DataFrame,
+    feed: DataFrame,
+    period: timedelta = timedelta(days=1),
+    start: datetime = datetime(2000, 1, 1),
 ) -> DataFrame:
     """Whether each tracked app is backfilled and in every run, and which untracked ones turn up.
 
-    Apps needn't share fetch times: a run lasts until no fetch has begun for `run_gap_minutes`.
+    A run is due in every `period`, counted from `start`, between the feed's first fetch and its
+    last. An app may be fetched at any time within a period.
     """
-    time, minute, run = F.col("fetched_at"), F.col("minute"), F.col("run")
-    its_hour = F.unix_date(F.to_date(time)).cast("long") * 24 + F.hour(time)
-    its_minute = its_hour * 60 + F.minute(time)
-    fetches = checkpoint(feed.select(*FETCH_KEY).distinct().withColumn("minute", its_minute))
-    # This window is over distinct minutes, whose number depends on the calendar alone.
-    in_time = Window.orderBy(minute)
-    runs = Lookup(
-        fetches.select(minute)
-        .distinct()
-        .withColumn("opens", minute - F.lag(minute).over(in_time) > run_gap_minutes)
-        .select(minute, (F.count_if("opens").over(in_time) + 1).alias("run")),
-        last=F.zeroifnull(F.max(run)),
+    since = (F.col("fetched_at") - time_literal(start)).cast("decimal(20, 6)")
+    number, run = F.floor(since / int(period.total_seconds())).cast("long"), F.col("run")
+    fetches = feed.select(*FETCH_KEY).distinct().withColumn("run", number)
+    fetches, runs = measure_while(
+        checkpoint, fetches, last=F.max(run), due=F.zeroifnull(F.max(run) - F.min(run) + 1)
     )
     evidence = union_all(
         [
             tracked.select("app_id", F.lit(True).alias("is_tracked")),
             stored.select("app_id", "reviewed_at", F.lit(True).alias("is_stored")),
-            runs.join(fetches, ["minute"]),
+            fetches,
         ]
     )
     defect = (
@@ -87,7 +88,7 @@ def app_coverage(
         .when(F.count("fetched_at") == 0, "never fetched")
         .when(F.count("is_stored") == 0, "not backfilled")
     )
-    is_behind = F.col("last_run") < runs.measured["last"]
+    is_behind = F.col("last_run") < runs["last"]
     return (
         evidence.groupBy("app_id")
         .agg(
@@ -103,7 +104,7 @@ def app_coverage(
             F.coalesce("defect", F.when(is_behind, "behind").otherwise("current")).alias("status"),
             "stored_rows",
             "newest_stored_at",
-            (runs.measured["last"] - F.col("runs")).alias("missed_runs"),
+            (runs["due"] - F.col("runs")).alias("missed_runs"),
             "last_fetched_at",
         )
     )

@@ -2,15 +2,11 @@ WITH stored AS (
     SELECT app_id, count(*) AS row_count, max(reviewed_at) AS newest_stored_at
     FROM review_store GROUP BY app_id
 ),
-runs AS (
-    SELECT minute, 1 + count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER (ORDER BY minute) AS run
-    FROM (SELECT minute, minute - lag(minute) OVER (ORDER BY minute) AS pause
-          FROM (SELECT DISTINCT date_trunc('minute', fetched_at) AS minute FROM ($home_feed)))
-),
+runs AS (SELECT app_id, fetched_at, fetched_at::DATE AS run FROM ($home_feed)),
 fetched AS (
     SELECT app_id, count(DISTINCT run) AS run_count, max(run) AS last_run,
            max(fetched_at) AS last_fetched_at
-    FROM ($home_feed) JOIN runs ON minute = date_trunc('minute', fetched_at) GROUP BY app_id
+    FROM runs GROUP BY app_id
 )
 SELECT app_id,
        CASE WHEN app_id NOT IN (SELECT app_id FROM tracked_apps) THEN 'untracked'
@@ -19,6 +15,7 @@ SELECT app_id,
             WHEN last_run < (SELECT max(run) FROM runs) THEN 'behind'
             ELSE 'current' END AS status,
        coalesce(row_count, 0) AS stored_rows, newest_stored_at,
-       (SELECT count(DISTINCT run) FROM runs) - coalesce(run_count, 0) AS missed_runs,
+       (SELECT coalesce(max(run) - min(run) + 1, 0) FROM runs) - coalesce(run_count, 0)
+           AS missed_runs,
        last_fetched_at
 FROM tracked_apps FULL JOIN stored USING (app_id) FULL JOIN fetched USING (app_id)

@@ -186,19 +186,24 @@ def test_a_stopped_or_repeated_cycle_gives_the_same_report(data, tmp_path):
     assert rows_of(ingest.store.read()) == stored
 
 
-def test_small_offsets_between_apps_do_not_change_their_coverage(spark):
+@pytest.mark.parametrize("apart", [timedelta(0), timedelta(minutes=4), timedelta(hours=11.9)])
+def test_offsets_between_apps_do_not_change_their_coverage(spark, apart):
     runs = {"always": (1, 2, 3), "gap": (1, 3), "stopped": (1, 2)}
     feed = [
-        sighting(app_id=app, fetched_at=at(f"2024-09-0{day} 23:55") + timedelta(minutes=4) * place)
+        sighting(app_id=app, fetched_at=at(f"2024-09-0{day} 23:55") + apart * place)
         for place, (app, days) in enumerate(runs.items())
         for day in days
     ]
+    without_a_gap = (at("2024-09-01 23:55") + timedelta(minutes=10 * n) for n in range(3 * 144))
+    feed += [sighting(app_id="busy", fetched_at=time) for time in without_a_gap]
     tracked = frame(spark, schemas.TRACKED_APP, [{"app_id": app} for app in [*runs, "absent"]])
     stored = reviews_of(spark, *[review(app_id=app) for app in runs])
-    coverage = audits.app_coverage(tracked, stored, feed_of(spark, *feed))
+    start = at("2024-01-01 23:55")
+    coverage = audits.app_coverage(tracked, stored, feed_of(spark, *feed), start=start)
     assert rows_of(coverage, "app_id", "status", "missed_runs") == [
         ("absent", "never fetched", 3),
         ("always", "current", 0),
+        ("busy", "untracked", 0),
         ("gap", "current", 1),
         ("stopped", "behind", 1),
     ]
@@ -248,8 +253,9 @@ def test_an_incomplete_import_is_not_published(spark, data, tmp_path, monkeypatc
 
 
 def test_a_rewritten_store_has_the_same_rows_and_needs_no_join(spark, data, tmp_path):
-    source, target = working_store(data), ReviewStore(spark, str(tmp_path))
-    appended = source.append(reviews_of(spark, review("late")))
+    ingest, feed = working_ingest(data), feed_of(spark, sighting("late"))
+    source, target = ingest.store, ReviewStore(spark, str(tmp_path))
+    ingest.by_id_or_name(feed)
     source.patch(source.read().filter("score = 1").withColumn("topic", F.lit("Package")))
     with stopping_at(StagedBatches, "publish", call=2):
         rewrite_store(source, target)
@@ -257,8 +263,10 @@ def test_a_rewritten_store_has_the_same_rows_and_needs_no_join(spark, data, tmp_
         rewrite_store(source, target)
 
     before, after = (store.read().orderBy("storage_id").collect() for store in (source, target))
-    assert [row[1:] for row in after] == [row[1:] for row in before]
-    assert appended in target.rows.batches() and "Join" not in plan_of(target.read())
+    assert after == before and "Join" not in plan_of(target.read())
+    assert rows_of(target.fetches.read(), "app_id", "is_done") == [("app", True)]
+    with pytest.raises(FileExistsError):
+        rewrite_store(working_store(data), target)
 
 
 def counting_model(journal):
