@@ -1,5 +1,6 @@
 """Tables that Structured Streaming keeps up to date as files land.
 
-None of them uses a watermark: reviews are edited, and calls logged, long after the fact, and no
-row is ever dropped for being late.
+Reviews are edited, and calls logged, long after the fact, and no row may be dropped for being late.
+So none of these streams has a watermark, or any state in Spark that would grow for want of one.
+What they must remember is in written tables, of which a delivery looks up only its own keys.
 """

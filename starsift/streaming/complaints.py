@@ -2,18 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from starsift.functions.dates import hour_start, month_number, seconds_between
 from starsift.functions.labels import is_low_score
 from starsift.functions.numbers import rounded_ratio
 from starsift.ingest.sightings import SIGHTING_ORDER
+from starsift.operators.joins import union_all
 from starsift.operators.lineage import checkpoint, measure_while
 from starsift.operators.ranking import newest_first, newest_per_group
 from starsift.reports.lists import APP_TOPIC, DEFAULT_ROW_LIMIT, labelled
 from starsift.reports.tallies import dated
-from starsift.sources.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema
-from starsift.sources.tables import KeyedTable, PartedTable, SnapshotTable
-from starsift.streaming.deliveries import LiveTable, first_arrivals
+from starsift.sources.schemas import INT, LONG, TEXT, TIME, schema
+from starsift.sources.tables import KeyedTable, PartedTable
+from starsift.streaming.deliveries import LiveTable, SeenRows
 from starsift.vocabulary import REVIEW_KEY
 
 WAITING_COMPLAINT = schema(
@@ -26,17 +28,18 @@ WAITING_COMPLAINT = schema(
     last_seen_at=TIME,
     waiting_seconds=LONG,
 )
-BOARD_ROW = schema(
+_SIGHTED_REVIEW = schema(
     app_id=TEXT,
-    topic=TEXT,
-    row_no=INT,
     review_id=TEXT,
-    storage_id=LONG,
-    reviewed_at=TIME,
-    score=INT,
-    review_text=TEXT,
-    topic_count=LONG,
-    share_pct=DOUBLE,
+    first_seen_at=TIME,
+    latest=schema(fetched_at=TIME, record_id=LONG),
+    complaint=schema(score=INT, content=TEXT, reviewed_at=TIME),
+)
+_BOARD_ENTRY = schema(
+    row_no=INT, review_id=TEXT, storage_id=LONG, reviewed_at=TIME, score=INT, review_text=TEXT
+)
+_BOARD_LIST = schema(
+    app_id=TEXT, topic=TEXT, topic_count=LONG, delivery=LONG, entries=ArrayType(_BOARD_ENTRY)
 )
 BURST = schema(app_id=TEXT, topic=TEXT, started_at=TIME, ended_at=TIME, complaint_count=LONG)
 
@@ -44,26 +47,37 @@ BURST = schema(app_id=TEXT, topic=TEXT, started_at=TIME, ended_at=TIME, complain
 class UnansweredComplaints(LiveTable):
     """The queue of reviews whose latest sighting in the feed has a low score and no reply.
 
-    Spark's state keeps every review's latest sighting, and passes on those a delivery touched.
+    A second table has every review's latest sighting, so that one which lands late undoes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._queue = KeyedTable(spark, f"{path}/queue", WAITING_COMPLAINT, REVIEW_KEY)
-        super().__init__(path, self._queue)
+        self._sighted = KeyedTable(spark, f"{path}/sighted", _SIGHTED_REVIEW, REVIEW_KEY)
+        super().__init__(path, self._queue, self._sighted)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         waits = is_low_score(F.col("score")) & F.isnull("reply_content")
-        complaint = F.when(waits, F.struct("score", "content", "reviewed_at"))
-        return feed.groupBy(*REVIEW_KEY).agg(
-            F.max_by(complaint, F.struct(*SIGHTING_ORDER)).alias("complaint"),
-            F.min("fetched_at").alias("first_seen_at"),
-            F.max("fetched_at").alias("last_seen_at"),
+        return feed.select(
+            *REVIEW_KEY,
+            F.col("fetched_at").alias("first_seen_at"),
+            F.struct(*SIGHTING_ORDER).alias("latest"),
+            F.when(waits, F.struct("score", "content", "reviewed_at")).alias("complaint"),
         )
 
     def apply(self, delivery: DataFrame, number: int) -> None:
+        sighted = checkpoint(
+            delivery.unionByName(self._sighted.read(among=delivery))
+            .groupBy(*REVIEW_KEY)
+            .agg(
+                F.min("first_seen_at").alias("first_seen_at"),
+                F.max("latest").alias("latest"),
+                F.max_by("complaint", "latest").alias("complaint"),
+            )
+        )
+        rows = sighted.select("*", "complaint.*", F.col("latest.fetched_at").alias("last_seen_at"))
         waited = seconds_between(F.col("reviewed_at"), F.greatest("reviewed_at", "last_seen_at"))
-        rows = delivery.select("*", "complaint.*").withColumn("waiting_seconds", waited)
-        self._queue.merge(rows, remove_if=F.isnull("complaint"))
+        self._queue.merge(rows.withColumn("waiting_seconds", waited), F.isnull("complaint"))
+        self._sighted.merge(sighted)
 
     def read(self) -> DataFrame:
         return self._queue.read()
@@ -72,11 +86,12 @@ class UnansweredComplaints(LiveTable):
 class TopicBoard(LiveTable):
     """Each app's topic shares and newest complaints per topic, from a stream of stored reviews.
 
-    The board is its own state: a review that has dropped off it can never return.
+    The board is its own state: a review that has dropped off it can never return. A delivery
+    rewrites only the lists that it adds to, and the shares are worked out on reading.
     """
 
     def __init__(self, spark: SparkSession, path: str, rows_per_topic: int = DEFAULT_ROW_LIMIT):
-        self._board = SnapshotTable(spark, f"{path}/board", BOARD_ROW)
+        self._board = KeyedTable(spark, f"{path}/board", _BOARD_LIST, APP_TOPIC)
         self._limit = rows_per_topic
         super().__init__(path, self._board)
 
@@ -89,26 +104,28 @@ class TopicBoard(LiveTable):
     def apply(self, delivery: DataFrame, number: int) -> None:
         newest = newest_per_group(delivery, APP_TOPIC, self._limit)
         additions = newest.withColumnRenamed("group_rows", "topic_count")
-        app, topic = Window.partitionBy("app_id"), Window.partitionBy(*APP_TOPIC)
+        shown = self._board.read(among=delivery).select("*", F.inline("entries")).drop("entries")
         # Every row repeats its list's count, so only each list's first row is added up.
-        total = F.sum(F.when(F.col("row_no") == 1, F.col("topic_count")))
-        board = (
-            additions.unionByName(self._board.read().drop("share_pct"))
-            .repartition("app_id")
-            .withColumns(
-                {
-                    "topic_count": total.over(topic),
-                    "app_count": total.over(app),
-                    "row_no": F.row_number().over(topic.orderBy(*newest_first())),
-                }
+        count = F.when(F.col("row_no") == 1, F.col("topic_count"))
+        place = F.row_number().over(Window.partitionBy(*APP_TOPIC).orderBy(*newest_first()))
+        entry = F.when(F.col("row_no") <= self._limit, F.struct(*_BOARD_ENTRY.names))
+        lists = (
+            union_all([additions, shown])
+            .withColumns({"topic_count": count, "row_no": place})
+            .groupBy(*APP_TOPIC)
+            .agg(
+                F.sum("topic_count").alias("topic_count"),
+                F.collect_list(entry).alias("entries"),
+                F.max("delivery").eqNullSafe(number).alias("is_replay"),
             )
-            .filter(F.col("row_no") <= self._limit)
-            .withColumn("share_pct", rounded_ratio(F.col("topic_count") * 100, F.col("app_count")))
         )
-        self._board.replace(board, version=number)
+        self._board.merge(lists.filter(~F.col("is_replay")).withColumn("delivery", F.lit(number)))
 
     def read(self) -> DataFrame:
-        return self._board.read().drop("review_id")
+        count = F.col("topic_count")
+        share = rounded_ratio(count * 100, F.sum(count).over(Window.partitionBy("app_id")))
+        lists = self._board.read().withColumn("share_pct", share)
+        return lists.select(*APP_TOPIC, F.inline("entries"), count, "share_pct").drop("review_id")
 
 
 class ComplaintBursts(LiveTable):
@@ -122,13 +139,16 @@ class ComplaintBursts(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str):
         self._spans = PartedTable(spark, f"{path}/bursts", BURST)
-        super().__init__(path, self._spans)
+        complaint = {"review_id": TEXT, "app_id": TEXT, "topic": TEXT, "reviewed_at": TIME}
+        self._seen = SeenRows(spark, f"{path}/seen", **complaint)
+        super().__init__(path, self._spans, self._seen.table)
 
     def prepare(self, reviews: DataFrame) -> DataFrame:
-        return first_arrivals(labelled(dated(reviews)).select(*REVIEW_KEY, "topic", "reviewed_at"))
+        return labelled(dated(reviews)).select(*REVIEW_KEY, "topic", "reviewed_at")
 
     def apply(self, delivery: DataFrame, number: int) -> None:
-        hours = delivery.groupBy(*APP_TOPIC, hour_start(F.col("reviewed_at")).alias("hour")).agg(
+        new = self._seen.first_arrivals(delivery, number)
+        hours = new.groupBy(*APP_TOPIC, hour_start(F.col("reviewed_at")).alias("hour")).agg(
             F.min("reviewed_at").alias("started_at"),
             F.max("reviewed_at").alias("ended_at"),
             F.count("*").alias("complaint_count"),

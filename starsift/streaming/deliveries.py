@@ -1,24 +1,16 @@
 """Running a stream one delivery of files at a time, so that a restart loses and repeats nothing."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DataType
 
-from starsift.sources.schemas import empty_table
-from starsift.sources.tables import VersionedTable
-
-# State with one entry per review or call doesn't fit the heap. These apply unless they are set.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from starsift.operators.lineage import checkpoint
+from starsift.sources.schemas import LONG, empty_table, schema
+from starsift.sources.tables import BatchTable, KeyedTable, VersionedTable
 
 
 def for_each_delivery(
@@ -27,7 +19,7 @@ def for_each_delivery(
     progress_path: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start passing each delivery's new or changed rows, and its number, to `handle`.
+    """Start passing each delivery's rows, and its number, to `handle`.
 
     With `every`, such as "5 minutes", the stream keeps running; otherwise it ends once it has
     caught up. After a stop the last delivery may come again under the same number.
@@ -38,32 +30,38 @@ def for_each_delivery(
         # The stream's own session may have adaptive execution off, and with it skew handling.
         handle(empty_table(spark, delivery.schema).union(delivery), number)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_in_session)
+    writer = stream.writeStream.foreachBatch(handle_in_session)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _default_settings(spark, STATE_SETTINGS):
-        return writer.option("checkpointLocation", progress_path).start()
+    return writer.option("checkpointLocation", progress_path).start()
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the delivery that first brings it.
+class SeenRows:
+    """The keys that a stream has delivered, each with the number of its first delivery."""
 
-    Unlike a stream's `dropDuplicates`, this merges copies before the shuffle, so a row that comes
-    millions of times doesn't hold up one task.
-    """
-    delivered = stream.withColumn("delivered_at", F.current_timestamp())
-    in_one_delivery = F.min("delivered_at") == F.max("delivered_at")
-    seen = delivered.groupBy(*stream.columns).agg(in_one_delivery.alias("is_new"))
-    return seen.filter("is_new").drop("is_new")
+    def __init__(self, spark: SparkSession, path: str, **key: DataType):
+        self._key = list(key)
+        self.table = KeyedTable(spark, path, schema(**key, delivery=LONG), self._key)
+
+    def first_arrivals(self, delivery: DataFrame, number: int) -> DataFrame:
+        """The distinct rows whose key no earlier delivery had. A replay gets the same again."""
+        earlier = self.table.read(among=delivery).filter(F.col("delivery") < number)
+        # An anti-join would be moved below the merging of copies, and shuffle every one of them.
+        looked_up = delivery.distinct().join(earlier, self._key, "left")
+        new = checkpoint(looked_up.filter(F.isnull("delivery")).drop("delivery"))
+        self.table.merge(new.withColumn("delivery", F.lit(number)))
+        return new
 
 
 class LiveTable(ABC):
     """A written table that follows one or more streams. Its progress is kept beside it.
 
-    While it runs, it retires the versions of its `tables` that it wrote and has long replaced.
+    While it runs, it retires the versions of its `tables` that it wrote and has long replaced. A
+    stream of a store can keep its `start_note` there too.
     """
 
     def __init__(self, path: str, *tables: VersionedTable):
         self._progress_path, self.tables = f"{path}/progress", tables
+        self.start_note = f"{path}/start"
 
     def follow(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start updating the table, from where an earlier run left off."""
@@ -93,13 +91,18 @@ class LiveTable(ABC):
         """The table as of the last finished delivery."""
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+class DeliveryCounts(LiveTable):
+    """How often a store's stream has delivered each `storage_id`, to audit what followers get."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._ids = BatchTable(spark, f"{path}/ids", schema(storage_id=LONG))
+        super().__init__(path)
+
+    def prepare(self, reviews: DataFrame) -> DataFrame:
+        return reviews.select("storage_id")
+
+    def apply(self, delivery: DataFrame, number: int) -> None:
+        self._ids.append(delivery, str(number))
+
+    def read(self) -> DataFrame:
+        return self._ids.read().groupBy("storage_id").count()

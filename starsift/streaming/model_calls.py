@@ -9,10 +9,9 @@ from starsift.functions.dates import seconds_between
 from starsift.functions.labels import is_low_score
 from starsift.functions.numbers import percent
 from starsift.operators.joins import Lookup, union_all
-from starsift.operators.lineage import checkpoint
 from starsift.sources.schemas import DATE, INT, LONG, TEXT, TIME, schema
 from starsift.sources.tables import BatchTable, KeyedTable, SnapshotTable
-from starsift.streaming.deliveries import LiveTable, first_arrivals
+from starsift.streaming.deliveries import LiveTable, SeenRows
 from starsift.vocabulary import REVIEW_KEY
 
 _HEALTH_SUMS = ["calls", "failed_calls", "timed_calls", "latency_sum", "tokens"]
@@ -44,23 +43,24 @@ class ModelHealth(LiveTable):
     ):
         self._windows = SnapshotTable(spark, f"{path}/windows", _HEALTH_WINDOW)
         self._window = F.window("called_at", length, slide)
-        super().__init__(path, self._windows)
+        self._seen = SeenRows(spark, f"{path}/seen", call_id=LONG, app_id=TEXT)
+        super().__init__(path, self._windows, self._seen.table)
 
     def prepare(self, calls: DataFrame) -> DataFrame:
-        return first_arrivals(
-            calls.select(
-                "call_id",
-                "task",
-                "called_at",
-                F.isnull("reply").alias("failed"),
-                F.when(F.isnotnull("reply"), F.col("latency_ms")).alias("latency_ms"),
-                sum(map(billed_tokens, TOKEN_KINDS)).alias("tokens"),
-            )
+        return calls.select(
+            "call_id",
+            "app_id",
+            "task",
+            "called_at",
+            F.isnull("reply").alias("failed"),
+            F.when(F.isnotnull("reply"), F.col("latency_ms")).alias("latency_ms"),
+            sum(map(billed_tokens, TOKEN_KINDS)).alias("tokens"),
         )
 
     def apply(self, delivery: DataFrame, number: int) -> None:
         additions = (
-            delivery.groupBy("task", self._window)
+            self._seen.first_arrivals(delivery, number)
+            .groupBy("task", self._window)
             .agg(
                 F.count("*").alias("calls"),
                 F.count_if("failed").alias("failed_calls"),
@@ -74,7 +74,7 @@ class ModelHealth(LiveTable):
         )
         windows = (
             self._windows.read()
-            .unionByName(checkpoint(additions))
+            .unionByName(additions)
             .groupBy("task", "window_start", "window_end")
             .agg(
                 *[F.sum(name).alias(name) for name in _HEALTH_SUMS],
