@@ -1,6 +1,6 @@
 """Recurring subjects among the complaints that fit none of the named topics."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import is_known_topic
@@ -10,14 +10,12 @@ from starsift.operators.joins import Lookup
 from starsift.operators.lineage import materialize, measure_while
 from starsift.vocabulary import CATCH_ALL_TOPIC
 
-# A word can anchor a theme if its share of the leftover complaints is this many times its share of
+# A word can anchor a theme if its share of the leftover wordings is this many times its share of
 # those with a named topic.
 MIN_LIFT = 3.0
 
-# A complaint of this many words has half a say in what the themes are, and a longer one more.
-# Short ones are mostly a bare verdict, which recurs without being a subject.
-HALF_SAY_WORDS = 2
-MIN_MEAN_SAY = 0.6
+# A complaint makes a statement about a word if it goes on for this many words after it.
+STATEMENT_WORDS = 2
 
 
 def leftover_themes(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
@@ -27,8 +25,11 @@ def leftover_themes(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
     topics. A complaint goes to the anchor that it mentions first, since people name their subject
     before their grievance; words that only ever follow another anchor so win no theme of their own.
     A theme is named after the word pair around its anchor that most of its complaints use, if there
-    is one. An anchor must come first in `min_reviews` complaints that have, on average,
-    `MIN_MEAN_SAY`. Complaints without a theme get nulls.
+    is one. Complaints without a theme get nulls.
+
+    A bare verdict recurs too, but only as a set phrase. So an anchor must be used as a subject: it
+    must come first in `min_reviews` different wordings, however short, or in as many complaints
+    that make a statement about it. Both are counts, which further complaints can only raise.
     """
     topic, leftover = F.col("topic"), F.col("is_leftover")
     complaints = reviews.filter(topic.isNotNull()).select(
@@ -38,19 +39,9 @@ def leftover_themes(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
         ((topic == CATCH_ALL_TOPIC) | ~is_known_topic(topic)).alias("is_leftover"),
         words(F.col("content_original")).alias("words"),
     )
-    say = 1 - HALF_SAY_WORDS**2 / (HALF_SAY_WORDS**2 + F.array_size("words") ** 2)
-    complaints, seen = measure_while(
-        materialize, complaints.withColumn("say", say), count=F.count_if(leftover), **_say_by_side()
-    )
+    complaints, seen = measure_while(materialize, complaints, count=F.count_if(leftover))
     leftovers = complaints.filter(leftover)
-    candidates = _typical_words(complaints, seen["leftover"] / (seen["named"] or 1), min_reviews)
-    anchors = (
-        _first_mentions(leftovers, candidates)
-        .groupBy(F.col("anchor_word").alias("word"))
-        .agg(((F.count("*") >= min_reviews) & (F.avg("say") >= MIN_MEAN_SAY)).alias("is_anchor"))
-        .filter("is_anchor")
-    )
-    mentions = _first_mentions(leftovers, anchors).drop("say")
+    mentions = _first_mentions(leftovers, _anchors(complaints, min_reviews)).drop("words_after")
     themed = materialize(leftovers.join(mentions, "storage_id", "left"))
     themes = Lookup(_describe(themed))
     return themes.join(themed, ["anchor_word"], "left").select(
@@ -64,29 +55,43 @@ def leftover_themes(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
     )
 
 
-def _say_by_side() -> dict[str, Column]:
-    sides = {"leftover": F.col("is_leftover"), "named": ~F.col("is_leftover")}
-    return {name: F.zeroifnull(F.sum(F.when(side, F.col("say")))) for name, side in sides.items()}
-
-
-def _typical_words(complaints: DataFrame, size_ratio: float, min_reviews: int) -> DataFrame:
-    leftover, named = _say_by_side().values()
-    is_common = F.count_if("is_leftover") >= min_reviews
-    return (
-        complaints.withColumn("word", F.explode(F.array_distinct("words")))
+def _anchors(complaints: DataFrame, min_reviews: int) -> DataFrame:
+    """Each `word` that is typical of the leftover complaints, and used as a subject in them."""
+    leftover, copies = F.col("is_leftover"), F.col("copies")
+    wordings = complaints.groupBy(leftover, "words").agg(
+        F.min("storage_id").alias("storage_id"), F.count("*").alias("copies")
+    )
+    # The two sides are sized by their statements, so that no flood of verdicts dilutes a theme.
+    states = F.array_size("words") > STATEMENT_WORDS
+    sides = {"leftover": F.count_if(states & leftover), "named": F.count_if(states & ~leftover)}
+    wordings, sizes = measure_while(materialize, wordings, **sides)
+    least_ratio = MIN_LIFT * sizes["leftover"] / (sizes["named"] or 1)
+    is_common = F.sum(F.when(leftover, copies)) >= min_reviews
+    stands_out = F.count_if(leftover) >= least_ratio * F.count_if(~leftover)
+    candidates = (
+        wordings.withColumn("word", F.explode(F.array_distinct("words")))
         .groupBy("word")
-        .agg((is_common & (leftover >= MIN_LIFT * size_ratio * named)).alias("is_typical"))
+        .agg((is_common & stands_out).alias("is_typical"))
         .filter("is_typical")
     )
+    statements = F.sum(F.when(F.col("words_after") >= STATEMENT_WORDS, copies))
+    return (
+        _first_mentions(wordings.filter(leftover), candidates, "copies")
+        .groupBy(F.col("anchor_word").alias("word"))
+        .agg((F.greatest(F.count("*"), statements) >= min_reviews).alias("is_subject"))
+        .filter("is_subject")
+    )
 
 
-def _first_mentions(leftovers: DataFrame, listed: DataFrame) -> DataFrame:
-    """For each complaint with any listed `word`, the first of them as its `anchor_word`."""
+def _first_mentions(leftovers: DataFrame, listed: DataFrame, *kept: str) -> DataFrame:
+    """For each complaint with any listed `word`, the first as `anchor_word`, and `words_after`."""
+    after = F.col("words_after")
     return (
-        leftovers.select("storage_id", "say", F.posexplode("words").alias("place", "word"))
+        leftovers.select("storage_id", *kept, F.posexplode(F.reverse("words")))
+        .toDF("storage_id", *kept, "words_after", "word")
         .transform(Lookup(listed.select("word")).join, ["word"])
-        .groupBy("storage_id", "say")
-        .agg(F.min_by("word", "place").alias("anchor_word"))
+        .groupBy("storage_id", *kept)
+        .agg(F.max_by("word", after).alias("anchor_word"), F.max(after).alias("words_after"))
     )
 
 

@@ -149,6 +149,17 @@ def test_a_bare_verdict_is_no_theme_however_common(spark):
     assert Counter(themes) == {(None,): 10, ("notifikasi",): 5}
 
 
+def test_short_complaints_join_a_theme_and_never_remove_one(spark):
+    texts = ["subtitle tidak muncul di episode terbaru"] * 50 + ["subtitle hilang", "payah"] * 1000
+    texts += [f"ikon {state}" for state in ("hilang", "buram", "kecil", "aneh", "kuno")]
+    texts += [random_word(random.Random(n), "qwxz", 9, 9) for n in range(1000)]
+    rows = [review(topic="Others", content_original=text) for text in texts]
+    named = [f"iklan {word} terus" for word in ("subtitle", "muncul", "lewat", "datang")]
+    rows += [review(topic="Advertisement", content_original=text) for text in named]
+    themes = rows_of(leftover_themes(reviews_of(spark, *rows)), "anchor_word")
+    assert Counter(themes) == {("subtitle",): 1050, ("ikon",): 5, (None,): 2000}
+
+
 def test_realistic_leftovers_yield_several_themes(spark, sample_dir):
     themes = leftover_themes(DataFolder(spark, sample_dir).reviews()).dropna(subset="theme_name")
     sizes = rows_of(themes.groupBy("theme_name", "theme_reviews").count())
