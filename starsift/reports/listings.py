@@ -1,6 +1,7 @@
 """Apps' store pages: their current state, and how reviews compare with them."""
 
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,18 +42,23 @@ def with_downloads(per_app: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def app_profiles(
-    listings: DataFrame, apps: DataFrame, lang: str = HOME_LANG, country: str = HOME_COUNTRY
+    listings: DataFrame,
+    apps: DataFrame,
+    lang: str = HOME_LANG,
+    country: str = HOME_COUNTRY,
+    attributes: Sequence[str] = PROFILE_ATTRIBUTES,
 ) -> DataFrame:
     """The title and attributes, all as text, of the latest page of each `app_id` in `apps`."""
-    latest = latest_listings(in_locale(listings, lang, country), "title", *PROFILE_ATTRIBUTES)
-    as_text = {name: F.col(name).cast("string") for name in PROFILE_ATTRIBUTES}
-    as_text["score"] = F.when(F.isnotnull("score"), F.format_string("%.6f", "score"))
+    latest = latest_listings(in_locale(listings, lang, country), "title", *attributes)
+    as_text = {name: F.col(name).cast("string") for name in attributes}
+    if "score" in attributes:
+        as_text["score"] = F.when(F.isnotnull("score"), F.format_string("%.6f", "score"))
     return latest.join(apps, "app_id", "left_semi").withColumns(as_text)
 
 
 def profile_sheet(profiles: DataFrame) -> DataFrame:
     """The attribute-by-app sheet in long form, which suits any number of apps."""
-    return profiles.unpivot(["app_id", "title"], PROFILE_ATTRIBUTES, "attribute", "attribute_value")
+    return profiles.unpivot(["app_id", "title"], None, "attribute", "attribute_value")
 
 
 def side_by_side(sheet: DataFrame, app_ids: list[str]) -> DataFrame:

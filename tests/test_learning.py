@@ -145,6 +145,19 @@ def test_a_mixed_review_is_split_into_its_points(spark, reviews):
     ]
 
 
+def test_points_agree_with_topics_and_stars_that_were_hidden(spark, reviews):
+    is_held_out = F.pmod(F.xxhash64("review_id"), F.lit(4)) == 0
+    hidden = {name: F.when(~is_held_out, F.col(name)) for name in ("topic", "score")}
+    truth = reviews.filter(is_held_out).select("storage_id", "score", reviews.topic.alias("stored"))
+    points = review_aspects(reviews.withColumns(hidden)).join(truth, "storage_id").collect()
+
+    topics = [p.topic == p.stored for p in points if p.point_no == 1 and p.stored in TOPICS]
+    extremes = {1: "complaint", 5: "praise"}
+    stances = [p.stance == extremes[p.score] for p in points if p.score in extremes]
+    assert len(topics) > 300 and sum(topics) / len(topics) >= 0.7
+    assert len(stances) > 1000 and sum(stances) / len(stances) >= 0.7
+
+
 def test_forecast_beats_last_week_and_ignores_the_future(spark):
     draw, first_day = random.Random(8), at("2024-08-19")
     counts = {("new", 3): 4, ("dormant", -300): 1}
