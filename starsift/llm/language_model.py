@@ -1,20 +1,21 @@
 """The log-likelihood of whole documents under a gated recurrent language model.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and then one end. Spark
-counts all training words, and every one of them is in the vocabulary. The output is factored by
-class:
+counts all training words, and every word reaches the network as a symbol of the whole word:
 
-- The commonest words are symbols of the network, in classes by rank, each with a softmax of its
-  own.
-- All other words fall into classes by their last byte. The network predicts the class, and within
-  it a word has its count plus one as its share. Each such class keeps a share of one for unseen
-  words.
+- The commonest words, whatever their length, each have a symbol of their own.
+- Any other word gets one by its hash. Among the words of that symbol, it has its count plus one as
+  its share, and a share of one is kept for unseen words.
 
-Training is one pass over all training text. Tasks run truncated backpropagation on their own
-documents, and their weights are averaged several times along the way.
+The output is factored by class. Symbols fall into classes by frequency, each with its own softmax.
+
+Training is one pass over all training text. Documents are dealt into shards by a hash, each shard
+runs truncated backpropagation, and their weights are averaged several times along the way.
 """
 
-from collections.abc import Iterator
+import hashlib
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,42 +32,46 @@ from starsift.llm.texts import (
     Words,
     lists_of,
     pack,
-    slices,
     struct_of,
     sum_between,
     text_function,
     unpack,
 )
+from starsift.llm.word_counts import count_words
+from starsift.operators.joins import skew_join
 from starsift.operators.lineage import materialize
 
-_ENDING_CLASSES = 16
-_LONGEST_SHARED_WORD = 32
-# Bytes of text per round of counting, per lookup of words, and of symbols per run of the network.
-_COUNTING_BYTES, _LOOKUP_BYTES, _STREAM_BYTES = 32 << 20, 4 << 20, 16 << 20
+# A longer word goes by its SHA-256, so that the size of a vocabulary follows its number of words.
+_LONGEST_SPELLING = 32
+# Bytes of text per lookup of words, and of symbols per run of the network.
+_LOOKUP_BYTES, _STREAM_BYTES = 4 << 20, 16 << 20
+# Weights are averaged as whole multiples of this, since such sums are the same in any order.
+_WEIGHT_UNIT = 2.0**-10
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """What tasks know of the words. The counts of rarer words stay in a table on the cluster."""
 
-    words: pa.Array  # commonest first; the first `n_head` are the symbols from 1 up
+    words: pa.Array  # commonest first
     counts: np.ndarray
-    n_head: int
-    ending_symbols: np.ndarray  # for each last byte, the symbol of any other word
-    masses: np.ndarray  # for each symbol, the sum of its words' shares
+    own_symbols: np.ndarray  # those of the first words
+    hashed_symbols: np.ndarray  # those of all other words, by the remainder of their hash
+    masses: np.ndarray  # for each symbol, the sum of its words' shares; heaviest first after `END`
 
     def class_bounds(self) -> np.ndarray:
-        """Common symbols form small classes, and each ending is a class by itself."""
-        by_rank = 4 * np.arange(np.ceil(np.sqrt((self.n_head + 1) / 4)), dtype=np.int64) ** 2
-        return np.append(by_rank, np.arange(self.n_head + 1, len(self.masses) + 1))
+        """Common symbols form small classes, and rarer ones ever larger classes."""
+        by_rank = 2 * np.arange(math.ceil(math.sqrt(len(self.masses) / 2))) ** 2
+        return np.append(by_rank, len(self.masses))
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         """Each text's `symbols`, the `log_shares` of tokens known here, and its `rare_words`."""
-        words = Words.of(texts, AT_WHITE_SPACE)
+        words = _words_of(texts)
         spellings = words.spellings()
         ranks = pc.index_in(spellings, self.words).fill_null(len(self.words)).to_numpy()
-        by_ending = self.ending_symbols[words.data[words.offsets[1:] - 2]]
-        symbols = np.where(ranks < self.n_head, ranks + 1, by_ending).astype("<u2")
+        symbols = self.hashed_symbols[words.hashes() % len(self.hashed_symbols)]
+        has_own = np.flatnonzero(ranks < len(self.own_symbols))
+        symbols[has_own] = self.own_symbols[ranks[has_own]]
         ended = np.insert(symbols, words.bounds[1:], END)
         log_shares = np.log10(np.append(self.counts, 0) + 1)[ranks]
         rare = ranks == len(self.words)
@@ -77,58 +82,75 @@ class Vocabulary:
         )
 
 
-def score_documents(
+@dataclass(frozen=True)
+class ModelledCorpus:
+    """What was learned from a corpus, and the scores of its documents."""
+
+    vocabulary: Vocabulary
+    network: Network
+    scores: DataFrame
+
+
+def score_documents(docs: DataFrame, training: Column, **settings: float) -> DataFrame:
+    """The `scores` of `model_corpus`."""
+    return model_corpus(docs, training, **settings).scores
+
+
+def model_corpus(
     docs: DataFrame,
     training: Column,
     hidden: int = 16,
-    head_words: int = 1023,
+    own_symbols: int = 1023,
+    hashed_symbols: int = 2048,
     window: int = 16,
     averagings: int = 4,
+    shard_tokens: int = 1 << 20,
     learning_rate: float = 0.04,
     max_shared_words: int = 1 << 22,
-) -> DataFrame:
+) -> ModelledCorpus:
     """Learn from the documents for which `training` is true, and score every whole document.
 
-    Returns `doc_id`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens`, and two log10
-    probabilities: `base_score` under add-one word frequencies, and `score` under the network. A
-    null or empty text is its end token alone, a null `training` counts as false, and repeated rows
-    are counted and scored each time. With nothing to learn from, the network stays untrained.
+    The scores are `doc_id`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens`, and
+    two log10 probabilities: `base_score` under add-one word frequencies, and `score` under the
+    network. A null or empty text is its end token alone, a null `training` counts as false, and
+    repeated rows are counted and scored each time. With nothing to learn from, the network stays
+    untrained.
 
-    Only words that make up more than one in `max_shared_words` training tokens are broadcast, which
-    bounds their number. The counts of all others are joined in, with the same result. `score` is
-    repeatable for one partitioning of the input, and varies a little between partitionings.
+    Words that make up more than one in `max_shared_words` training tokens are broadcast, which
+    bounds their number, and the counts of the others are joined in. Neither that bound nor the
+    input's partitioning changes the model.
     """
-    if head_words + _ENDING_CLASSES >= 1 << 16:
-        raise ValueError("Symbols must fit 16 bits; lower head_words.")
+    if hashed_symbols < 1 or own_symbols + hashed_symbols >= (1 << 16) - 1:
+        raise ValueError("Some symbols must be hashed, and all together must fit 16 bits.")
     docs = id_and_text(docs, F.coalesce(training, F.lit(False)).alias("training"))
     count = F.col("count")
     counts, seen = materialize_measured(
-        _count_tokens(docs.filter("training")),
+        count_words(docs.filter("training"), _tokens_of),
         tokens=F.zeroifnull(F.sum(count)),
         distinct=F.count("*"),
         ends=F.zeroifnull(F.sum(F.when(F.length("word") == 0, count))),
     )
     counts = counts.filter(F.length("word") > 0)
-    common = count > seen["tokens"] // max_shared_words
-    shared = common & (F.length("word") <= _LONGEST_SHARED_WORD)
-    vocabulary = _vocabulary(counts, shared, seen["ends"], head_words)
+    is_common = count > seen["tokens"] // max_shared_words
+    vocabulary = _vocabulary(counts, is_common, seen["ends"], own_symbols, hashed_symbols)
     encoded = materialize(_encode(docs, vocabulary))
 
     network = Network.untrained(vocabulary.masses, vocabulary.class_bounds(), hidden)
-    for turn in range(averagings):
-        share = encoded.filter(F.col("training") & (F.col("row") % averagings == turn))
-        network = _train(share, network, learning_rate * (1 - turn / averagings), window)
+    n_shards = math.ceil(seen["tokens"] / (averagings * shard_tokens))
+    for turn in range(averagings if n_shards else 0):
+        share = encoded.filter(F.col("training") & (F.pmod("draw", F.lit(averagings)) == turn))
+        network = _train(share, n_shards, network, learning_rate * (1 - turn / averagings), window)
 
     rare = (
         encoded.select("row", F.explode("rare_words").alias("word"))
-        .join(counts.filter(~shared), "word")
+        .transform(skew_join, counts.filter(~is_common), ["word"])
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(count + 1)).alias("rare_shares"))
     )
     n_tokens, log_shares = F.col("n_tokens"), F.col("log_shares") + F.zeroifnull("rare_shares")
     n_unknown = F.col("n_rare") - F.zeroifnull("rare_known") + int(seen["ends"] == 0)
     all_shares = seen["tokens"] + seen["distinct"] + 1
-    return (
+    scores = (
         encoded.withColumn("symbols", _log10_per_share(docs, network, vocabulary)("symbols"))
         .withColumnRenamed("symbols", "per_share")
         .join(rare, "row", "left")
@@ -141,41 +163,48 @@ def score_documents(
             (log_shares + F.col("per_share")).alias("score"),
         )
     )
+    return ModelledCorpus(vocabulary, network, scores)
 
 
-def _count_tokens(docs: DataFrame) -> DataFrame:
-    """Each `word` and its `count`. The empty word stands for the end token."""
+def _words_of(texts: pa.Array) -> Words:
+    """The texts' words, with a digest, which is longer than any other word, for each long one."""
+    words = Words.of(texts, AT_WHITE_SPACE)
+    is_long = np.diff(words.offsets) > _LONGEST_SPELLING + 1
+    if not is_long.any():
+        return words
+    spaced = pack(words.data, words.offsets)
+    digests = [f"{hashlib.sha256(word).hexdigest()} " for word in spaced.filter(is_long).tolist()]
+    respelled = pc.replace_with_mask(spaced, is_long, pa.array(digests, pa.binary()))
+    return Words(*unpack(respelled), words.bounds)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"word": [b""], "count": [len(batch)]})
-            for texts in (batch["text"][part] for part in slices(batch["text"], _COUNTING_BYTES)):
-                parts = (Words.of(texts[part], AT_WHITE_SPACE) for part in slices(texts))
-                words = [part.spellings() for part in parts]
-                tallied = pa.chunked_array(words).value_counts()
-                yield pa.record_batch(tallied.flatten(), ["word", "count"])
 
-    partial = docs.select("text").mapInArrow(count, "word binary, count long")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
+def _tokens_of(texts: pa.Array) -> pa.Array:
+    """The empty word stands for the end token."""
+    return pa.concat_arrays([_words_of(texts).spellings(), pa.repeat(b"", len(texts))])
 
 
-def _vocabulary(counts: DataFrame, shared: Column, n_ends: int, head_words: int) -> Vocabulary:
-    commonest_first = [("count", "descending"), ("word", "ascending")]
-    listed = counts.filter(shared).toArrow().sort_by(commonest_first)
+def _vocabulary(
+    counts: DataFrame, is_common: Column, n_ends: int, n_own: int, n_hashed: int
+) -> Vocabulary:
+    listed = counts.filter(is_common).toArrow()
+    if len(listed) < n_own:
+        listed = counts.orderBy(F.desc("count"), "word").limit(n_own).toArrow()
+    listed = listed.sort_by([("count", "descending"), ("word", "ascending")])
     words, frequencies = listed["word"].combine_chunks(), listed["count"].to_numpy()
-    n_head = min(head_words, len(words))
-    head_shares = frequencies[:n_head] + 1
+    own_shares, hashed_shares = frequencies[:n_own] + 1, np.ones(n_hashed, np.int64)
+
+    def remainders(spellings: pa.Array) -> pa.Array:
+        return pa.array(Words.of(spellings, AT_WHITE_SPACE).hashes() % n_hashed, pa.int64())
+
+    by_hash = counts.withColumn("hash", text_function(lambda: remainders, "long")("word"))
+    for remainder, shares in by_hash.groupBy("hash").agg(F.sum(F.col("count") + 1)).collect():
+        hashed_shares[remainder] += shares
+    np.subtract.at(hashed_shares, remainders(words[:n_own]).to_numpy(), own_shares)
 
-    by_ending = np.zeros(256, np.int64)
-    endings = counts.groupBy(F.substring("word", -1, 1)).agg(F.sum(F.col("count") + 1))
-    for ending, shares in endings.collect():
-        by_ending[ending[0]] = shares
-    data, offsets = unpack(words[:n_head])
-    np.subtract.at(by_ending, data[offsets[1:] - 1], head_shares)
-    # The heaviest endings each have a class, and the others share the last.
-    classes = np.argsort(np.argsort(-by_ending, kind="stable")).clip(max=_ENDING_CLASSES - 1)
-    masses = np.concatenate([[n_ends + 1], head_shares, np.bincount(classes, by_ending) + 1])
-    return Vocabulary(words, frequencies, n_head, n_head + 1 + classes, masses)
+    shares = np.concatenate([own_shares, hashed_shares])
+    heaviest_first = np.argsort(-shares, kind="stable")
+    symbols = np.split((np.argsort(heaviest_first) + 1).astype("<u2"), [len(own_shares)])
+    return Vocabulary(words, frequencies, *symbols, np.append(n_ends + 1, shares[heaviest_first]))
 
 
 def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -184,6 +213,7 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     encode = text_function(lambda: shared.value.encode, fields, _LOOKUP_BYTES)
     return docs.select("doc_id", "training", encode("text").alias("as")).select(
         F.monotonically_increasing_id().alias("row"),
+        F.xxhash64("doc_id", "as.symbols").alias("draw"),
         "doc_id",
         "training",
         "as.*",
@@ -192,32 +222,36 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def _train(share: DataFrame, network: Network, rate: float, window: int) -> Network:
-    """Train a copy of the network in each task, and average the copies by their tokens."""
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        copy, n_tokens = network.with_weights(network.weights.copy()), 0
-        optimizer = Adam(copy.weights)
-        for batch in batches:
-            stream, _ = unpack(batch["symbols"], "<u2")
-            copy.train(stream, optimizer, rate, window)
-            n_tokens += len(stream)
-        if n_tokens:
-            yield pa.record_batch({"n_tokens": [n_tokens], "weights": [copy.weights]})
-
-    averaged = (
-        share.select("symbols")
-        .mapInArrow(train, "n_tokens long, weights array<float>")
-        .select("n_tokens", F.posexplode("weights").alias("position", "weight"))
+def _train(share: DataFrame, n_shards: int, network: Network, rate: float, window: int) -> Network:
+    """Train a copy of the network on each shard, and average the copies by their tokens."""
+
+    def train(shard: pa.Table) -> pa.Table:
+        stream, _ = unpack(shard.sort_by("place")["symbols"].combine_chunks(), "<u2")
+        copy = network.with_weights(network.weights.copy())
+        copy.train(stream, Adam(copy.weights), rate, window)
+        units = np.rint(copy.weights.astype(float) * len(stream) / _WEIGHT_UNIT).astype(np.int64)
+        return pa.table({"sums": [np.append(units, len(stream))]})
+
+    # Repeats of a row are numbered, so that they go to different shards.
+    rows = share.groupBy("draw", "symbols").count()
+    copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    totals = (
+        copies.select(F.xxhash64("draw", "copy").alias("place"), "symbols")
+        .withColumn("shard", F.pmod("place", F.lit(n_shards)))
+        .groupBy("shard")
+        .applyInArrow(train, "sums array<long>")
+        .select(F.posexplode("sums").alias("position", "sum"))
         .groupBy("position")
-        .agg((F.sum(F.col("weight") * F.col("n_tokens")) / F.sum("n_tokens")).alias("weight"))
+        .agg(F.sum("sum").alias("sum"))
         .toArrow()
     )
-    weights = averaged.sort_by("position")["weight"].to_numpy().astype(np.float32)
-    return network.with_weights(weights) if len(weights) else network
+    if not len(totals):
+        return network
+    sums = totals.sort_by("position")["sum"].to_numpy()
+    return network.with_weights((sums[:-1] * _WEIGHT_UNIT / sums[-1]).astype(np.float32))
 
 
-def _log10_per_share(docs: DataFrame, network: Network, vocabulary: Vocabulary):
+def _log10_per_share(docs: DataFrame, network: Network, vocabulary: Vocabulary) -> Callable:
     """A function of `symbols`: the sum of each one's log10 probability over its mass."""
     shared = broadcast_beside(docs, network)
     log_masses = np.log(vocabulary.masses)

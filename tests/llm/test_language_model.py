@@ -2,16 +2,18 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starsift.llm.gru import END, Network
-from starsift.llm.language_model import score_documents
+from starsift.llm.language_model import model_corpus, score_documents
 from starsift.llm.queries import document_likelihoods, read_sql, read_table
-from tests.llm.corpus import ODD_ROWS, documents, in_duckdb, prose, with_clashes
-from tests.support import assert_same_rows
+from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, in_duckdb, prose, with_clashes
+from tests.support import assert_same_rows, in_order, rows_of
 
 
 @pytest.fixture
@@ -79,11 +81,45 @@ def test_counts_of_odd_rows_equal_sql_however_few_words_are_shared(spark, traini
     assert all(-math.inf < row.score < 0 for row in scores)
 
 
-def test_word_order_is_learned(spark):
-    words = [f"w{number}" for number in range(12)]
+def test_scores_equal_a_token_by_token_version_in_any_layout(spark):
+    draw = random.Random(5)
+    rows = [(n, prose(draw, 200) + " " + "y" * (30 + n % 6)) for n in range(90)] + ODD_ROWS[:-2]
+    docs, training = documents(spark, rows), F.expr("doc_id % 3 > 0")
+    shape = {"own_symbols": 40, "hashed_symbols": 50, "shard_tokens": 1000}
+    model = model_corpus(docs, training, **shape)
+    learned = [text for doc_id, text in rows if doc_id and doc_id > 0 and doc_id % 3]
+    counts = Counter(word for text in learned for word in ascii_lower(text).split())
+
+    def symbol_of(word):
+        encoded = model.vocabulary.encode(pa.array([word])).field("symbols")[0].as_py()
+        return int.from_bytes(encoded[:2], "little")
+
+    symbols = {word: None for _, text in rows for word in ascii_lower(text).split()}
+    symbols = {word: symbol_of(word) for word in symbols}
+    masses = Counter(model.vocabulary.hashed_symbols.tolist())
+    for word, count in counts.items():
+        masses[symbols[word]] += count + 1
+
+    def log10_probability(text):
+        words = ascii_lower(text).split()
+        logs = symbol_by_symbol(model.network, [*map(symbols.get, words), END])
+        shares = (math.log((counts[word] + 1) / masses[symbols[word]]) for word in words)
+        return (sum(logs) + sum(shares)) / math.log(10)
+
+    expected = in_order((doc_id, log10_probability(text)) for doc_id, text in rows)
+    other = model_corpus(docs.repartition(7), training, max_shared_words=20, **shape)
+    assert np.array_equal(other.network.weights, model.network.weights)
+    for scores in (model.scores, other.scores):
+        found = [score for _, score in rows_of(scores, "doc_id", "score")]
+        assert found == pytest.approx([score for _, score in expected], rel=1e-5)
+
+
+@pytest.mark.parametrize("length, own_symbols", [(3, 1023), (33, 1023), (3, 0)])
+def test_word_order_is_learned(spark, length, own_symbols):
+    words = [str(number).ljust(length, "w") for number in range(12)]
     rows = [(n, " ".join(words * 10)) for n in range(1500)]
     rows += [(-1, " ".join(words * 10)), (-2, " ".join(words[::-1] * 10))]
-    scores = score_documents(documents(spark, rows), F.col("doc_id") >= 0)
+    scores = score_documents(documents(spark, rows), F.col("doc_id") >= 0, own_symbols=own_symbols)
     backward, forward = scores.filter("doc_id < 0").orderBy("doc_id").collect()
     assert forward.base_score == pytest.approx(backward.base_score)
     assert backward.score < forward.base_score < 2 * forward.score
