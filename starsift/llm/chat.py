@@ -22,6 +22,9 @@ _ROLE_CODES = _TEXT_CODES | {":": r"\c"}
 # A block with more rows than this per turn number is cut into slices by a range sort.
 _CROWDED_ROWS_PER_TURN = 64
 
+# A conversation is filled in sections of this many budgets, so no task holds all of a long one.
+SECTION_BUDGETS = 64
+
 
 def escape(text: Column, codes: dict[str, str] = _TEXT_CODES) -> Column:
     """The text without control strings. Null counts as empty."""
@@ -38,23 +41,31 @@ def unescape(text: Column) -> Column:
     return text
 
 
-def estimate_tokens(text: Column) -> Column:
-    """One token for every four letters of a word, three digits, or other visible character."""
-    return F.regexp_count(text, F.lit(r"\p{L}{1,4}|\p{N}{1,3}|\S"))
+def render_turn(role: Column, text: Column) -> Column:
+    """A turn as it stands in a window."""
+    return F.concat(
+        F.lit(OPENING), escape(role, _ROLE_CODES), F.lit(SEPARATOR), escape(text), F.lit(CLOSING)
+    )
 
 
 def format_windows(
     turns: DataFrame,
     budget: int = 2048,
     history_tokens: int = 512,
-    count_tokens: Callable[[Column], Column] = estimate_tokens,
+    count_tokens: Callable[[Column], Column] | str = F.octet_length,
     block_turns: int = 1024,
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text` as windows of at most `budget` tokens.
 
     A window has the conversation's opening system turn, if any; then as many of the preceding turns
-    as fit `history_tokens`; then its own turns. Each turn is the own turn of exactly one window,
-    and only there is an assistant's text under the loss mask.
+    as fit `history_tokens` and half the room; then as many turns of its own as fit. So a
+    conversation that fits is one window. An answer that opens a window always comes with the turn
+    before it, if both fit. Each turn is the own turn of exactly one window, and only there is an
+    assistant's text under the loss mask. Every `SECTION_BUDGETS` budgets, a new window begins.
+
+    By default, a turn counts as many tokens as it has bytes, which no byte-level tokenizer exceeds.
+    For fuller windows, let `count_tokens` name a column with the true count of each `render_turn`,
+    where null falls back to the bytes, or pass a function of that text.
 
     Returns `conv_id`, `first_turn` (the number of turns before its own), `n_context` (leading turns
     that are repeats), `n_turns` (its own), `n_tokens`, `over_budget`, `text`, and `loss_spans`:
@@ -67,7 +78,9 @@ def format_windows(
     A conversation of up to `block_turns` rows is shuffled once. A longer one is summed in blocks of
     that many turn numbers, with the same result, and is never gathered in one task.
     """
-    said = turns.select("conv_id", "turn", "role", "text")
+    given = F.col(count_tokens) if isinstance(count_tokens, str) else F.lit(None)
+    count_tokens = F.octet_length if isinstance(count_tokens, str) else count_tokens
+    said = turns.select("conv_id", "turn", "role", "text", given.cast("long").alias("tokens"))
     short, long = split_crowded(said, ["conv_id"], block_turns)
     placed = [_placed_whole(_rendered(short.repartition("conv_id"), count_tokens))]
     if long is not None:
@@ -93,21 +106,45 @@ def read_windows(windows: DataFrame) -> DataFrame:
     )
 
 
+def conversation_digests(windows: DataFrame) -> DataFrame:
+    """Per conversation, the count and SHA-256 of the turns and of the masked text in its windows.
+
+    They show whether anything was lost or doubled. A SHA-256 can't be merged from parts, so this
+    audit, unlike the formatting, brings each conversation together in one task.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("first_turn", "turns", "targets")))
+    all_turns = F.flatten("windows.turns")
+    said = F.transform(all_turns, lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
+    learned = F.array_join(F.flatten("windows.targets"), "")
+    return (
+        read_windows(windows)
+        .groupBy("conv_id")
+        .agg(in_order.alias("windows"), F.sum(F.length("text")).alias("formatted_chars"))
+        .select(
+            "conv_id",
+            F.size(all_turns).cast("long").alias("n_turns"),
+            F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+            F.length(learned).cast("long").alias("loss_chars"),
+            F.sha2(learned, 256).alias("loss_sha256"),
+            "formatted_chars",
+            F.size("windows").cast("long").alias("n_windows"),
+        )
+    )
+
+
 def _rendered(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
     """Each turn's `line`, its `tokens`, and where in the line its `target` lies, if it has one."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    line = F.concat(
-        F.lit(OPENING), escape(role, _ROLE_CODES), F.lit(SEPARATOR), escape(text), F.lit(CLOSING)
-    )
+    line, counted = render_turn(role, text), F.coalesce("tokens", count_tokens(F.col("line")))
     heading = len(f"{OPENING}assistant{SEPARATOR}")
     length = F.length("line") - heading - len(CLOSING)
     target = F.struct(F.lit(heading).alias("start"), length.alias("length"))
     turn = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1))
     return turns.select(
-        "conv_id", turn.alias("turn"), role.alias("role"), line.alias("line")
+        "conv_id", turn.alias("turn"), role.alias("role"), line.alias("line"), "tokens"
     ).withColumns(
         {
-            "tokens": F.greatest(count_tokens(F.col("line")), F.lit(1)).cast("long"),
+            "tokens": F.greatest(counted, F.lit(1)).cast("long"),
             "target": F.when(F.col("role") == "assistant", target),
         }
     )
@@ -179,41 +216,52 @@ def _spans(placed: DataFrame, budget: int, history_tokens: int) -> DataFrame:
     room = F.greatest(budget - F.zeroifnull(system["tokens"]), F.lit(1))
     history = F.least(F.lit(history_tokens), F.floor(room / 2))
 
-    # A turn belongs to the cell of the token axis in which it starts. One that starts near the end
-    # is also offered to the next cell, as history.
-    stride = room - history
-    own_cell, last_cell = (F.floor((start + reach) / stride) for reach in (0, history))
-    last_cell = F.when(tokens <= history, last_cell).otherwise(own_cell)
-    turn = F.struct("position", start, tokens, "is_system", "line", "target")
-    cells = (
-        placed.withColumn("cell", F.explode(F.sequence(own_cell, last_cell)))
-        .groupBy("conv_id", "cell", system)
-        .agg(
-            F.sort_array(F.collect_list(F.when(F.col("cell") == own_cell, turn))).alias("own"),
-            F.sort_array(F.collect_list(F.when(F.col("cell") > own_cell, turn))).alias("offered"),
-        )
-        .filter(F.size("own") > 0)
+    # A turn belongs to the section of the token axis in which it starts. One that starts near the
+    # end is also offered to the next section, as history.
+    section, stride = F.col("section"), SECTION_BUDGETS * max(budget, 1)
+    own_section, last_section = (F.floor((start + reach) / stride) for reach in (0, room))
+    is_own = (section == own_section).alias("is_own")
+    turn = F.struct("position", start, tokens, "is_system", is_own, "line", "target")
+    sections = (
+        placed.withColumn("section", F.explode(F.sequence(own_section, last_section)))
+        .groupBy("conv_id", section, system)
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )
+    turns, openings = F.col("turns"), F.col("openings")
+
+    def window(opening: Column, number: Column) -> Column:
+        first = opening["position"]
+        end = F.coalesce(F.get(openings, number + 1)["position"], F.lit((1 << 63) - 1))
+        span = F.filter(turns, lambda t: (t.position >= first) & (t.position < end))
+        repeated = F.filter(
+            turns, lambda t: ~t.is_system & (t.start >= opening["origin"]) & (t.position < first)
+        )
+        retained = F.filter(F.array(system), lambda t: t.isNotNull() & (first > 0))
+        context = F.concat(retained, F.transform(repeated, _as_context))
+        return F.struct(span.alias("span"), context.alias("context"))
 
-    # Only a cell's last turn can reach beyond the room. If it does, it becomes a span by itself.
-    own, span = F.col("own"), F.col("span")
-    fits = (F.size(own) == 1) | (_end(own) - own[0]["start"] <= room)
-    parted = F.array(F.slice(own, 1, F.size(own) - 1), F.slice(own, -1, 1))
-    earliest = F.greatest(span[0]["start"] - history, _end(span) - room)
-    repeated = F.filter(
-        F.concat("offered", own),
-        lambda t: ~t.is_system & (t.start >= earliest) & (t.position < span[0].position),
-    )
-    retained = F.filter(F.array(system), lambda t: t.isNotNull() & ~span[0]["is_system"])
-    context = F.concat(retained, F.transform(repeated, _as_context))
-    spans = cells.withColumn("span", F.explode(F.when(fits, F.array(own)).otherwise(parted)))
-    return spans.select("conv_id", span, context.alias("context"))
+    opened = sections.withColumn("openings", _openings(turns, room, history))
+    return opened.select("conv_id", F.inline(F.transform(openings, window)))
+
+
+def _openings(turns: Column, room: Column, history: Column) -> Column:
+    """The `position` of each window's first own turn, and the `origin` of its history."""
+
+    def opening(turn: Column) -> Column:
+        def is_repeated(earlier: Column) -> Column:
+            is_question = turn.target.isNotNull() & (earlier.position == turn.position - 1)
+            repeats = turn.start - earlier.start
+            return (repeats + turn.tokens <= room) & (is_question | (repeats <= history))
+
+        origin = F.least(F.get(F.filter(turns, is_repeated), 0)["start"], turn.start)
+        return F.struct(turn.position.alias("position"), origin.alias("origin"))
 
+    def advance(found: Column, turn: Column) -> Column:
+        filled = turn.start + turn.tokens - F.get(found, F.size(found) - 1)["origin"]
+        opens = (F.size(found) == 0) | (turn.start > 0) & (filled > room)
+        return F.when(turn.is_own & opens, F.array_append(found, opening(turn))).otherwise(found)
 
-def _end(turns: Column) -> Column:
-    """Where the turns end on the token axis, on which the system turn takes no room."""
-    last = F.element_at(turns, -1)
-    return F.when(last["is_system"], 0).otherwise(last["start"] + last["tokens"])
+    return F.aggregate(turns, F.array().cast("array<struct<position long, origin long>>"), advance)
 
 
 def _as_context(turn: Column) -> Column:

@@ -3,13 +3,23 @@
 import random
 import re
 from collections import defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
-
-from starsift.llm.chat import CLOSING, format_windows, read_windows
-from tests.llm.corpus import table, with_clashes
-from tests.support import plan_of, rows_of, settings
+from tokenizers import Tokenizer
+
+from starsift.llm.chat import (
+    CLOSING,
+    SECTION_BUDGETS,
+    conversation_digests,
+    format_windows,
+    read_windows,
+    render_turn,
+)
+from starsift.llm.queries import read_sql, read_table, tokenizer_file
+from tests.llm.corpus import in_duckdb, table, with_clashes
+from tests.support import assert_same_rows, plan_of, rows_of, settings
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -18,13 +28,13 @@ def test_a_window_repeats_the_system_turn_and_some_history_without_loss(spark):
     said = ["S", "q1", "a1", "q2", "a2", "q3", "a###3"]
     roles = ["system", *["user", "assistant"] * 3]
     turns = table(spark, TURNS, [(1, n, *turn) for n, turn in enumerate(zip(roles, said))])
-    windows = format_windows(turns, 70, 20, count_tokens=lambda line: F.lit(10))
+    assert format_windows(turns, 70, 20, count_tokens=lambda line: F.lit(10)).count() == 1
+    windows = format_windows(turns, 60, 20, count_tokens=lambda line: F.lit(10))
     first, second = read_windows(windows).orderBy("first_turn").collect()
-    assert (first.n_context, first.n_turns, first.targets) == (0, 5, ["a1", "a2"])
-    assert (second.n_context, second.n_turns, second.targets) == (3, 2, ["a###3"])
+    assert (first.n_context, first.n_turns, first.targets) == (0, 6, ["a1", "a2"])
+    assert (second.n_context, second.n_turns, second.targets) == (3, 1, ["a###3"])
     assert second.text.split(CLOSING) == [
         "### system: S",
-        "### user: q2",
         "### assistant: a2",
         "### user: q3",
         r"### assistant: a\h3",
@@ -33,6 +43,55 @@ def test_a_window_repeats_the_system_turn_and_some_history_without_loss(spark):
     assert not re.search("Python|Arrow|Pandas", plan_of(read_windows(windows)))
 
 
+def turn_by_turn(roles, sizes, budget, history):
+    """Each window's first turn, and its numbers of repeated turns, own turns and tokens."""
+    system = int(roles[0] == "system")
+    room = max(budget - sum(sizes[:system]), 1)
+    starts, first = [0] * system + list(accumulate(sizes[system:], initial=0)), 0
+    sections = [start // (SECTION_BUDGETS * budget) for start in starts]
+    while first < len(sizes):
+        origin, end = max(first, system), min(max(first, system) + 1, len(sizes))
+        while origin > system and sum(sizes[origin - 1 : end]) <= room:
+            is_question = origin == first and roles[first] == "assistant"
+            if not is_question and sum(sizes[origin - 1 : first]) > min(history, room // 2):
+                break
+            origin -= 1
+        while end < len(sizes) and sections[end] == sections[first]:
+            if sum(sizes[origin : end + 1]) > room:
+                break
+            end += 1
+        repeats = system + first - origin
+        yield first, repeats, end - first, sum(sizes[:system]) + sum(sizes[origin:end])
+        first = end
+
+
+@pytest.mark.parametrize("budget, history", [(50, 12), (30, 0)])
+def test_spans_equal_filling_turn_by_turn(spark, budget, history):
+    draw, rows, expected = random.Random(budget), [], []
+    for conv_id, n_turns in enumerate([1, 1, 2, 2, 3, 3, 5, 5, 40, 40, 900, 900]):
+        roles = ["system"][: conv_id % 2] + draw.choices(["user", "assistant"], k=n_turns)
+        sizes = draw.choices([1, 2, 5, 5, 9, 14, 25, 45, 60], k=n_turns)
+        rows += [(conv_id, n, roles[n], "", size) for n, size in enumerate(sizes)]
+        expected += [(conv_id, *span) for span in turn_by_turn(roles, sizes, budget, history)]
+    turns = table(spark, f"{TURNS}, size int", rows)
+    windows = format_windows(turns, budget, history, count_tokens="size", block_turns=100)
+    assert [row[:5] for row in rows_of(windows)] == expected
+
+
+def test_the_sample_comes_back_whole_and_within_the_real_budget(spark, sample_dir):
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    turns = read_table(spark, sample_dir, "conversations").select("conv_id", "turn", "role", "text")
+    windows = format_windows(turns)
+    expected = in_duckdb(read_sql("conversation_digests"), conversations=turns)
+    assert_same_rows([row[:5] for row in conversation_digests(windows).collect()], expected)
+    assert all(len(tokenizer.encode(row.text)) <= row.n_tokens for row in windows.collect())
+
+    lines = turns.withColumn("line", render_turn(turns.role, turns.text)).collect()
+    counted = [(*row[:4], len(tokenizer.encode(row.line))) for row in lines]
+    exact = format_windows(table(spark, f"{TURNS}, size int", counted), count_tokens="size")
+    assert all(len(tokenizer.encode(row.text)) == row.n_tokens for row in exact.collect())
+
+
 @pytest.mark.parametrize("budget, history", [(200, 70), (120, 0), (10, 500)])
 def test_every_turn_and_target_comes_back_once_within_the_budget(spark, budget, history):
     draw = random.Random(budget)
@@ -67,7 +126,11 @@ def test_every_turn_and_target_comes_back_once_within_the_budget(spark, budget,
             repeats = lines[len(system) : window.n_context]
             assert window.first_turn == len(earlier) and lines[: len(system)] == system
             assert repeats == earlier[len(earlier) - len(repeats) :]
-            assert len("".join(repeats)) <= history and window.n_tokens == len(window.text)
+            question = earlier[len(system) :][-1:] if window.turns[0].role == "assistant" else []
+            if question and len("".join([*system, *question, lines[window.n_context]])) <= budget:
+                assert repeats[-1:] == question
+            assert len("".join(repeats)) <= history or repeats == question
+            assert window.n_tokens == len(window.text)
             assert window.over_budget == (window.n_tokens > budget)
             assert not window.over_budget or len(lines) <= 1 + (in_turn[0][0] == "system")
             earlier += lines[window.n_context :]
