@@ -4,7 +4,7 @@ A list's history is a table of dated entries: `list_name`, `pattern`, `effective
 `action` of `block`, `allow` or `remove`. An entry holds from its time until the list's next entry
 for that pattern. A pattern is a domain, which covers its subdomains, with an optional path, which
 covers everything below it. Scheme, user, port, query, fragment and letter case are ignored on both
-sides.
+sides, percent escapes are decoded, and `.` and `..` in a path are resolved.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,14 +19,24 @@ ACTIONS = ("remove", "allow", "block")
 _RULE = ["list_name", "pattern"]
 _SCHEME_AND_USER = r"(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
 _ADDRESS = rf"^\s*{_SCHEME_AND_USER}(\[[^/]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+# A percent sign that begins no escape, or the escape of a delimiter or of a percent sign.
+_LITERAL_PERCENT = r"%(?![0-9a-f]{2})|%(?=2[35f]|3f)"
 
 
 def canonical(url: Column | str) -> Column:
     """A URL or pattern as `host/path`, in lower case, without empty parts; null without a host."""
-    host, path = (F.regexp_extract(F.lower(url), _ADDRESS, group) for group in (1, 2))
+
+    def step(kept: Column, segment: Column) -> Column:
+        return (
+            F.when(segment.isin("", "."), kept)
+            .when(segment == "..", F.regexp_replace(kept, r"/[^/]*\z", ""))
+            .otherwise(F.concat(kept, F.lit("/"), segment))
+        )
+
+    host, path = (_decoded(F.regexp_extract(F.lower(url), _ADDRESS, group)) for group in (1, 2))
     host = F.regexp_replace(host, r"^[*.]+|\.+$", "")
-    path = F.regexp_replace(F.regexp_replace(path, "/+", "/"), r"/?\s*$", "")
-    return F.when(host != "", F.concat(host, path))
+    segments = F.split(F.regexp_replace(path, r"\s+$", ""), "/")
+    return F.when(host != "", F.concat(host, F.aggregate(segments, F.lit(""), step)))
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -151,6 +161,11 @@ def _covering(address: Column, max_labels: int, max_depth: int) -> Column:
     return F.explode(F.when(address.isNotNull(), patterns))
 
 
+def _decoded(part: Column) -> Column:
+    protected = F.replace(F.regexp_replace(part, _LITERAL_PERCENT, "%25"), F.lit("+"), F.lit("%2b"))
+    return F.lower(F.url_decode(protected))
+
+
 def _month(time: Column) -> Column:
     return F.zeroifnull(F.year(time) * 12 + F.month(time))
 

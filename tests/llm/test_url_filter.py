@@ -27,6 +27,9 @@ def test_addresses_are_evened_out(spark):
         "site.example:80/a b ": "site.example/a b",
         "http://site.example?to=me@other.example": "site.example",
         "//[::1]:8/x": "[::1]/x",
+        "http://site.%65xample/%42ad": "site.example/bad",
+        "site.example/ok/.././%2e%2E/bad/x/..": "site.example/bad",
+        "site.example/a+b/100%/%zz/..%2F%25/caf%C3%89": "site.example/a+b/100%/%zz/..%2f%25/café",
         "/only/a/path": None,
         "": None,
         None: None,
