@@ -117,7 +117,8 @@ def fit_language_identifier(
     """Learn from the documents that have both a `text` and a `lang`.
 
     They are sampled, whole, to at most `max_training_bytes`, shared equally among the languages.
-    That also bounds the model, which has at most `longest_gram + 1` entries per byte.
+    That also bounds the model, which has at most `longest_gram + 1` entries per byte. Every
+    labelled language is learned: one whose texts all exceed its share, from the shortest of them.
     """
     examples = id_and_text(labelled, F.col("lang").cast("string")).dropna(subset=["text", "lang"])
     sample = sample_texts(examples, max_training_bytes, share_among="lang")

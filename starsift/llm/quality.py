@@ -53,10 +53,11 @@ _SHAPES = "".join(map(_shape_of, range(256))).encode()
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The shared weights, and one threshold between each grade and the next."""
+    """The shared weights, a threshold between each grade and the next, and the sample's size."""
 
     weights: np.ndarray
     thresholds: np.ndarray
+    n_examples: int
 
     def tails(self, texts: pa.Array) -> np.ndarray:
         """`P(grade >= k)` per text and grade. A text without words has the lowest grade."""
@@ -175,7 +176,7 @@ def _fit(sample: pa.Table, n_grades: int, sparsity: float) -> QualityModel:
     shares = np.cumsum(np.bincount(grades, minlength=n_grades) + 1) / (len(grades) + n_grades)
     thresholds = np.log(shares[:-1] / (1 - shares[:-1]))
     if len(grades) == 0:
-        return QualityModel(all_weights, thresholds)
+        return QualityModel(all_weights, thresholds, len(grades))
 
     lists, order = sample["features"].chunk(0), np.argsort(sample["order"].to_numpy())
     offsets, values = lists.offsets.to_numpy(), sample["values"].chunk(0).values.to_numpy()
@@ -198,7 +199,7 @@ def _fit(sample: pa.Table, n_grades: int, sparsity: float) -> QualityModel:
         least_gaps = 0.01 * np.arange(len(thresholds))
         thresholds[:] = np.maximum.accumulate(thresholds - least_gaps) + least_gaps
     all_weights[coded.dictionary.to_numpy()] = weights
-    return QualityModel(all_weights, thresholds)
+    return QualityModel(all_weights, thresholds, len(grades))
 
 
 def _feature_lists(texts: pa.Array) -> pa.Array:

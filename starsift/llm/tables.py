@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starsift import files
 from starsift.operators.lineage import materialize, measure_while, save_table, scratch_folder
+from starsift.operators.ranking import first_per_key
 
 # Sampling rates come in steps of this many to a halving.
 _STEPS_PER_HALVING = 16
@@ -79,13 +80,16 @@ def parts_for(rows: DataFrame, amount: int, per_part: int) -> int:
     return max(math.ceil(amount / per_part), rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def bounded_parts(rows: DataFrame, key: Sequence[str], max_bytes: int) -> Iterator[pa.Table]:
-    """All rows, fetched in one or more parts whose `text`s hold at most `max_bytes`.
+def bounded_parts(
+    rows: DataFrame, key: Sequence[str], max_bytes: int, row_bytes: Column | None = None
+) -> Iterator[pa.Table]:
+    """All rows, fetched in one or more parts of at most `max_bytes`, by default those of `text`.
 
     Parts are made of measured lots, and a key stays in one lot. Only a single lot may be too large.
     """
     lot = F.pmod(F.xxhash64(*key), F.lit(_LOTS))
-    sizes = rows.groupBy(lot).agg(F.sum(F.zeroifnull(F.octet_length("text")) + 8)).collect()
+    row_bytes = F.octet_length("text") if row_bytes is None else row_bytes
+    sizes = rows.groupBy(lot).agg(F.sum(F.zeroifnull(row_bytes) + 8)).collect()
     first, filled = 0, 0
     for number, size in sorted(sizes):
         if filled and filled + size > max_bytes:
@@ -101,7 +105,7 @@ def sample_texts(rows: DataFrame, max_bytes: int, share_among: str | None = None
     Rows fall into lots by a hash of `doc_id` and `text`, each lot a little smaller than the one
     before. The lots are measured exactly, and taken from the smallest up while they fit. With
     `share_among`, a column of a few labels and no nulls, each label has an equal share of the
-    bytes.
+    bytes. If none of a label's lots fits, its shortest text is taken all the same.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) + 1) / float(1 << 53)
     lot = F.floor(-F.log2(uniform) * _STEPS_PER_HALVING)
@@ -117,4 +121,11 @@ def sample_texts(rows: DataFrame, max_bytes: int, share_among: str | None = None
         if used[row.stratum] + row.size <= share:
             used[row.stratum] += row.size
             taken.append(row.tag)
-    return rows if len(taken) == len(lots) else rows.filter(tag.isin(taken))
+    if len(taken) == len(lots):
+        return rows
+    sample = rows.filter(tag.isin(taken))
+    if left_out := {row.stratum for row in lots if not used[row.stratum]}:
+        shortest_first = [F.octet_length("text"), F.xxhash64(*rows.columns)]
+        others = rows.filter(stratum.isin(*left_out))
+        sample = sample.union(first_per_key(others, [stratum], shortest_first))
+    return sample

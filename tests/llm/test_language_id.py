@@ -87,6 +87,14 @@ def test_without_examples_every_text_is_undetermined(spark):
     assert identify_languages(documents(spark, []), model).isEmpty()
 
 
+def test_a_language_whose_texts_all_exceed_its_share_is_still_learned(spark):
+    draw = random.Random(3)
+    rows = [(n, prose(draw, 50), "aa") for n in range(100)] + [(100, prose(draw, 9000, "bb"), "bb")]
+    docs = table(spark, LABELLED, rows)
+    model = fit_language_identifier(docs, max_training_bytes=20_000)
+    assert model.languages == ["aa", "bb"] and keep_languages(docs, model).count() == 101
+
+
 def test_held_out_accuracy(spark, sample_dir):
     named = document_languages(spark, sample_dir).filter("held_out")
     pairs = named.join(read_table(spark, sample_dir, "documents"), "doc_id")

@@ -8,6 +8,7 @@ import pytest
 
 from starsift.llm.neighbours import _visit, build_graph, search
 from starsift.llm.queries import nearest_embeddings, read_table
+from starsift.llm.recall import exact_search, measure_recall
 from tests.llm.corpus import table, with_clashes
 from tests.support import NO_BROADCASTS, assert_same_rows, plan_of, rows_of, settings
 
@@ -61,6 +62,18 @@ def test_copies_ties_and_unusable_vectors(spark):
     found = search(build_graph(embeddings), embeddings, k=4)
     usable[50] = [2.0, 0.0]
     assert_same_rows(found.collect(), brute_force(usable, usable, k=4))
+    exact = exact_search(embeddings, embeddings, k=4, bytes_per_pass=400)
+    assert_same_rows(exact.collect(), brute_force(usable, usable, k=4))
+    assert measure_recall(found.filter("rank < 4"), exact) == 0.75
+
+
+def test_recall_on_wide_vectors_of_which_few_pairs_meet_by_chance(spark):
+    draw, n_rows = np.random.default_rng(3), 10_000
+    points = draw.normal(size=(10, 64))[np.arange(n_rows) % 10] + draw.normal(size=(n_rows, 64))
+    embeddings = table(spark, VECTORS, enumerate(points.astype(np.float32).tolist()))
+    queries = embeddings.filter("vec_id % 333 = 0")
+    found = search(build_graph(embeddings), queries)
+    assert measure_recall(found, exact_search(embeddings, queries)) >= 0.9
 
 
 def test_a_hop_shuffles_only_the_vectors_that_it_visits(spark):

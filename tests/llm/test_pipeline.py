@@ -71,3 +71,12 @@ def test_odd_rows_and_clashing_columns(spark, folder, name, stage):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_no_rows_give_no_rows(spark, folder, name, stage):
     assert stage(spark, read_table(spark, folder, "documents").limit(0), folder).isEmpty()
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.filter_quality, corpus_pipeline.filter_language])
+def test_with_nothing_to_learn_from_documents_pass_with_a_warning(spark, tmp_path, caplog, stage):
+    no_labels = table(spark, "doc_id long, quality int, toxic int", [])
+    no_labels.write.parquet(f"{tmp_path}/labels.parquet")
+    docs = documents(spark, [(1, "kamina tiku"), (2, "жало"), (3, "?!"), (4, None)])
+    kept = stage(spark, docs.withColumn("lang", F.lit(None).cast("string")), str(tmp_path))
+    assert ids_of(kept) == {1, 2} and "none is judged" in caplog.text

@@ -1,15 +1,28 @@
 """The ordinal model's arithmetic, and its grades for documents that it never saw."""
 
+import math
 import random
+import re
+from collections import Counter
+from itertools import pairwise
 from statistics import mean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starsift.llm.quality import fit_quality_model, grade_documents, keep_quality, loss_gradients
+from starsift.llm.quality import (
+    HASH_BITS,
+    fit_quality_model,
+    grade_documents,
+    keep_quality,
+    loss_gradients,
+    text_features,
+)
 from starsift.llm.queries import GOOD, corpus_quality_model, read_table
-from tests.llm.corpus import ODD_ROWS, documents, prose, table, with_clashes
-from tests.support import in_order, rows_of
+from starsift.llm.texts import Words, folding
+from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, table, with_clashes
+from tests.support import assert_same_rows, in_order, rows_of
 
 RATINGS = "doc_id long, grade long"
 
@@ -44,6 +57,38 @@ def test_gradients_equal_finite_differences():
     assert np.allclose(np.concatenate(loss_gradients(point[:12], grades, point[12:])), expected)
 
 
+def word_by_word(text):
+    """A text's features and their values. Only the hash of a single word is the library's own."""
+    words, shapes = re.findall(rb"[0-9a-z\x80-\xff]+", ascii_lower(text)), (text or "").encode()
+    for run, mark in [(rb"[a-z\x80-\xff]", b"a"), (b"[A-Z]", b"A"), (b"[0-9]", b"0")]:
+        shapes = re.sub(run, mark, shapes)
+    kinds = words, [word[:4] for word in words], re.sub(rb"(.)\1+", rb"\1", shapes).split()
+    values = {}
+    for kind, units in enumerate(kinds):
+        hashes = Words.of(pa.array(units, pa.binary()), folding(b"", lower_case=False)).hashes()
+        for slot, uses in Counter(value >> (64 - HASH_BITS) for value in hashes.tolist()).items():
+            values[(kind << HASH_BITS) + slot] = 16 * math.sqrt(uses / len(units))
+    pairs = list(pairwise(words))
+    repetitions = len(pairs) - len(set(pairs)), sum(one == other for one, other in pairs)
+    for feature, amount in enumerate(repetitions, 3 << HASH_BITS):
+        values[feature] = 16 * amount / max(len(words), 1)
+    return values, bool(words)
+
+
+def test_features_grades_and_tails_equal_a_word_by_word_version(spark, model):
+    draw, expected = random.Random(3), []
+    rows = [(n, graded_text(draw, n % 3)[: 20 * n]) for n in range(30)] + ODD_ROWS
+    owners, features, values = text_features(pa.array([text for _, text in rows]))
+    for place, (doc_id, text) in enumerate(rows):
+        plain, has_words = word_by_word(text)
+        assert dict(zip(features[owners == place], values[owners == place])) == pytest.approx(plain)
+        score = sum(float(model.weights[feature]) * value for feature, value in plain.items())
+        up_to = [1 / (1 + math.exp(score - threshold)) for threshold in model.thresholds]
+        chances = np.diff([0, *up_to, 1]).tolist() if has_words else [1.0, 0.0, 0.0]
+        expected.append((doc_id, chances[1] + 2 * chances[2], chances[2], chances[2] >= 0.5))
+    assert_same_rows(grade_documents(documents(spark, rows), model, 2).collect(), expected)
+
+
 def test_unseen_texts_get_their_grades(spark, model):
     draw = random.Random(2)
     docs = documents(spark, [(n, graded_text(draw, n % 3)) for n in range(90)])
