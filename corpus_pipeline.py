@@ -6,8 +6,10 @@ columns that they were given, whatever those are, and each gives no rows for no
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.llm.decontamination import remove_contamination
 from starsift.llm.language_id import fit_language_identifier, keep_languages
@@ -18,19 +20,33 @@ from starsift.llm.simhash import drop_near_duplicates
 from starsift.operators.lineage import materialize
 from starsift.session import build_session
 
+log = logging.getLogger(__name__)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that are more likely good than junk or toxic. Null and wordless texts go."""
+    """Keep documents that are more likely good than junk or toxic. Null and wordless texts go.
+
+    If `labels` rates none of the documents, nothing can be learned. All that have words are then
+    passed on, with a warning.
+    """
     model = corpus_quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return keep_quality(docs, model, min_grade=GOOD)
+    if model.n_examples:
+        return keep_quality(docs, model, min_grade=GOOD)
+    log.warning("No document has a usable label, so none is judged by its quality.")
+    return docs.filter(F.col("text").rlike(r"[0-9A-Za-z\P{ASCII}]"))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are mostly in languages that `lang` names anywhere.
 
     A document is judged by its text alone, so its own `lang` may be null. Texts without letters go.
+    If `lang` is null throughout, all the others are passed on, with a warning.
     """
-    return keep_languages(docs, fit_language_identifier(docs))
+    model = fit_language_identifier(docs)
+    if model.languages:
+        return keep_languages(docs, model)
+    log.warning("No document names its language, so none is judged by its language.")
+    return docs.filter(F.col("text").rlike(r"\p{L}"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
