@@ -2,7 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,18 +15,21 @@ from starsift.ingest.backfill import backfill, import_documents, rewrite_store
 from starsift.ingest.current import CurrentReviews
 from starsift.ingest.cycle import run_cycle
 from starsift.ingest.daily import Ingest
+from starsift.ingest.outages import DeferringRun, read_tasks
 from starsift.plans.catalog import all_queries
 from starsift.reports import listings, lists
 from starsift.reports.dashboard import build_report
+from starsift.reports.restatements import restatements
 from starsift.reports.rollup import DailyRollup
 from starsift.session import build_session
 from starsift.sources import schemas
+from starsift.sources.fetch_files import FetchQuarantine, read_lines, readable_records, stream_lines
 from starsift.sources.landed import in_locale, read_landed, stream_landed
 from starsift.sources.legacy import DOCUMENTS_PER_FILE, export_enriched, read_dump
 from starsift.sources.marker import RefreshMarker
 from starsift.sources.store import ReviewStore
 from starsift.streaming.complaints import ComplaintBursts, TopicBoard, UnansweredComplaints
-from starsift.streaming.ingest import follow_feed
+from starsift.streaming.ingest import follow_feed, follow_lines
 from starsift.streaming.model_calls import EnrichmentLag, ModelHealth
 from starsift.streaming.ratings import LiveDailyRatings
 from starsift.vocabulary import HOME_COUNTRY, HOME_LANG, LANGUAGES, PERIODS, SENTIMENTS, TOPICS
@@ -56,10 +59,10 @@ def _backfill(spark: SparkSession, options: Options) -> None:
 
 
 def _import(spark: SparkSession, options: Options) -> None:
-    """Copy a legacy document collection into a store."""
+    """Add the documents that a store lacks from a legacy collection, or from a dump of it."""
 
     def read(path: str) -> DataFrame:
-        if options.dump_of:
+        if options.format == "json" or options.dump_of:
             return read_dump(spark, path, options.dump_of)
         return read_landed(spark, path, schemas.LEGACY_DOCUMENT)
 
@@ -68,8 +71,7 @@ def _import(spark: SparkSession, options: Options) -> None:
 
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Append the new reviews of landed fetches to a store, translated and labelled."""
-    ingest = _ingest_job(spark, options)
-    feed = read_landed(spark, options.feed, schemas.FEED, options.format)
+    ingest, feed = _ingest_job(spark, options), _sifted_feed(spark, options)
     if options.rule == "id":
         ingest.by_id(feed)
     else:
@@ -78,19 +80,32 @@ def _ingest(spark: SparkSession, options: Options) -> None:
 
 def _cycle(spark: SparkSession, options: Options) -> None:
     """Fill in a store's history, ingest by the id-or-name rule, and write the report."""
-    layouts = {"lines": schemas.HISTORY_LINE, "feed": schemas.FEED, "listings": schemas.LISTING}
-    inputs = [
-        read_landed(spark, getattr(options, name), layout, options.format)
-        for name, layout in layouts.items()
-    ]
-    run_cycle(_ingest_job(spark, options), *inputs, options.today, options.output)
+    lines = read_landed(spark, options.lines, schemas.HISTORY_LINE, options.format)
+    pages = read_landed(spark, options.listings, schemas.LISTING, options.format)
+    ingest, feed = _ingest_job(spark, options), _sifted_feed(spark, options)
+    run_cycle(ingest, lines, feed, pages, options.today, options.output)
 
 
 def _follow(spark: SparkSession, options: Options) -> None:
     """Ingest by id as a restartable stream, which reads each landed file once."""
-    feed = stream_landed(spark, options.feed, schemas.FEED, options.format)
-    progress = f"{options.store}/progress"
-    follow_feed(_ingest_job(spark, options), feed, progress, options.every).awaitTermination()
+    ingest, progress = _ingest_job(spark, options), f"{options.store}/progress"
+    if options.format == "json":
+        follow, feed = follow_lines, stream_lines(spark, options.feed)
+    else:
+        follow, feed = follow_feed, stream_landed(spark, options.feed, schemas.FEED)
+    follow(ingest, feed, progress, options.every).awaitTermination()
+
+
+def _damaged(spark: SparkSession, options: Options) -> None:
+    """List the lines of fetch files that the ingest set aside, with their files and reasons."""
+    _deliver(FetchQuarantine(spark, options.store).read(), options)
+
+
+def _resume(spark: SparkSession, options: Options) -> None:
+    """Ask again about the tasks that ingests deferred, and list those that are still open."""
+    store = _store(spark, options)
+    DeferringRun(store, _model(spark, options), options.max_failures).finish()
+    _deliver(read_tasks(store).filter("status = 'deferred'"), options)
 
 
 def _enrich(spark: SparkSession, options: Options) -> None:
@@ -108,6 +123,18 @@ def _reindex(spark: SparkSession, options: Options) -> None:
     _store(spark, options).reindex(options.buckets)
 
 
+def _consolidate(spark: SparkSession, options: Options) -> None:
+    """Merge a store's small batches in place."""
+    before, after = _store(spark, options).consolidate()
+    print(f"Files that a read opens: {before} before, {after} now.")
+
+
+def _superseded(spark: SparkSession, options: Options) -> None:
+    """List a store's folders that may go once running reads have ended and streams caught up."""
+    for folder in _store(spark, options).superseded():
+        print(folder)
+
+
 def _rewrite(spark: SparkSession, options: Options) -> None:
     """Copy a store into a new one, with its batches merged and later enrichment written in."""
     rewrite_store(_store(spark, options), ReviewStore(spark, options.target))
@@ -140,14 +167,16 @@ def _watch(spark: SparkSession, options: Options) -> None:
     kind, inputs = LIVE_TABLES[options.name]
     if missing := [f"--{name}" for name in inputs if getattr(options, name) is None]:
         raise SystemExit(f"{options.name} needs {' and '.join(missing)}.")
+    table = kind(spark, options.table)
 
     def stream(name: str) -> DataFrame:
         if name == "store":
-            return ReviewStore(spark, options.store).stream()
+            return ReviewStore(spark, options.store).stream(table.start_note)
+        if name == "feed" and options.format == "json":
+            return readable_records(stream_lines(spark, options.feed))
         layout = schemas.FEED if name == "feed" else schemas.MODEL_CALL
         return stream_landed(spark, getattr(options, name), layout, options.format)
 
-    table = kind(spark, options.table)
     table.follow(*map(stream, inputs), every=options.every).awaitTermination()
     _deliver(table.read(), options)
 
@@ -170,6 +199,11 @@ def _report(spark: SparkSession, options: Options) -> None:
     report.publish(options.output)
 
 
+def _restatements(spark: SparkSession, options: Options) -> None:
+    """Show how each run of the ingest changed the daily counts and ratings."""
+    _deliver(restatements(_store(spark, options)), options)
+
+
 def _reviews(spark: SparkSession, options: Options) -> None:
     """List the cleaned reviews of a date range, newest first."""
     choices = options.start, options.end, options.sentiment, options.topic, options.end_slack_days
@@ -205,13 +239,23 @@ def _store(spark: SparkSession, options: Options) -> ReviewStore:
 
 
 def _chosen_reviews(spark: SparkSession, options: Options) -> DataFrame:
-    stored = _store(spark, options).read()
+    store = _store(spark, options)
+    stored = store.read_before(options.before) if options.before else store.read()
     return stored.filter(stored.app_id.isin(options.app)) if options.app else stored
 
 
+def _feed(spark: SparkSession, options: Options, take_lines: Callable) -> DataFrame:
+    if options.format == "json":
+        return take_lines(read_lines(spark, options.feed))
+    return read_landed(spark, options.feed, schemas.FEED)
+
+
+def _sifted_feed(spark: SparkSession, options: Options) -> DataFrame:
+    return _feed(spark, options, FetchQuarantine(spark, options.store).sift)
+
+
 def _storefront_feed(spark: SparkSession, options: Options) -> DataFrame:
-    feed = read_landed(spark, options.feed, schemas.FEED, options.format)
-    return in_locale(feed, options.lang, options.country)
+    return in_locale(_feed(spark, options, readable_records), options.lang, options.country)
 
 
 def _marker(spark: SparkSession, options: Options) -> RefreshMarker:
@@ -220,7 +264,7 @@ def _marker(spark: SparkSession, options: Options) -> RefreshMarker:
 
 def _ingest_job(spark: SparkSession, options: Options) -> Ingest:
     parts = _store(spark, options), _marker(spark, options), _model(spark, options)
-    return Ingest(*parts, options.lang, options.country)
+    return Ingest(*parts, options.lang, options.country, options.defer, options.max_failures)
 
 
 def _model(spark: SparkSession, options: Options) -> Model:
@@ -262,12 +306,12 @@ def _loading_commands(command: Callable) -> None:
     add("--lines", required=True, help="the landed export lines")
     add("--store", required=True, help="the store's folder")
 
-    add = command(_import)
-    add("--documents", required=True, nargs="+", help="Parquet folders in either legacy layout")
-    add("--dump-of", metavar="APP", help="the documents are a raw JSON dump of this app's reviews")
+    add = command(_import, _format_option)
+    add("--documents", required=True, nargs="+", help="the parts of one dump, in either layout")
+    add("--dump-of", metavar="APP", help="the dump is raw JSON, of this app unless it names one")
     add("--store", required=True, help="the store's folder")
 
-    ingest_options = _store_options, _model_options, _locale_options, _format_option
+    ingest_options = _store_options, _deferral_options, _locale_options, _format_option
     add = command(_ingest, *ingest_options)
     add("--feed", required=True, help="the landed fetches")
     add("--rule", choices=["id", "id-or-name"], default="id", help="how to spot known reviews")
@@ -286,6 +330,9 @@ def _loading_commands(command: Callable) -> None:
 def _upkeep_commands(command: Callable) -> None:
     command(_enrich, _store_options, _model_options)
     command(_repair, _store_options, _model_options, _output_option)
+    command(_resume, _store_options, _model_options, _breaker_option, _output_option)
+    command(_consolidate, _store_options)
+    command(_superseded, _store_options)
 
     add = command(_reindex, _store_options)
     add("--buckets", type=int, required=True, help="about one per ten million reviews")
@@ -310,7 +357,7 @@ def _table_commands(command: Callable) -> None:
 
 
 def _reading_commands(command: Callable) -> None:
-    range_options = _store_options, _app_option, _range_option
+    range_options = _store_options, _choice_options, _range_option
     add = command(_report, *range_options, _locale_options, _format_option)
     add("--listings", required=True, help="the landed store-page snapshots")
     add("--output", required=True, help="a new folder for the sections")
@@ -327,7 +374,10 @@ def _reading_commands(command: Callable) -> None:
     add("--sentiment", choices=SENTIMENTS)
     add("--topic", choices=TOPICS)
 
-    add = command(_preview, _store_options, _app_option, _output_option)
+    command(_restatements, _store_options, _output_option)
+    command(_damaged, _store_options, _output_option)
+
+    add = command(_preview, _store_options, _choice_options, _output_option)
     add("--rows", type=int, default=5, help="rows per app")
 
     add = command(_apps, _locale_options, _format_option, _output_option)
@@ -348,8 +398,10 @@ def _store_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--legacy", help="a document collection that the store continues")
 
 
-def _app_option(parser: argparse.ArgumentParser) -> None:
+def _choice_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--app", nargs="+", help="app ids; by default all")
+    purpose = "read the store as it stood before the fetch of this time"
+    parser.add_argument("--before", type=datetime.fromisoformat, help=purpose)
 
 
 def _model_options(parser: argparse.ArgumentParser) -> None:
@@ -364,6 +416,18 @@ def _model_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--rows-per-save", type=int, **saving)
 
 
+def _deferral_options(parser: argparse.ArgumentParser) -> None:
+    _model_options(parser)
+    purpose = "leave what the model doesn't answer to later runs, instead of storing fallbacks"
+    parser.add_argument("--defer", action="store_true", help=purpose)
+    _breaker_option(parser)
+
+
+def _breaker_option(parser: argparse.ArgumentParser) -> None:
+    purpose = "defer the rest unasked after so many failed calls in a row"
+    parser.add_argument("--max-failures", type=int, help=purpose)
+
+
 def _range_option(parser: argparse.ArgumentParser) -> None:
     purpose = "days after the end date to take in; 0 stops on it"
     parser.add_argument("--end-slack-days", type=int, default=END_SLACK_DAYS, help=purpose)

@@ -3,6 +3,7 @@
 import inspect
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,18 +25,16 @@ def all_queries() -> dict[str, Query]:
 
 
 def sql_statements() -> dict[str, str]:
-    """DuckDB SQL over the data folder's tables, for each query whose result SQL can state.
+    """DuckDB SQL over the data folder's tables, for each query whose result SQL can state."""
+    return {name: expand_sql(text) for area in AREAS for name, text in _sql_files(area).items()}
 
-    `$name` in a statement stands for the text of `shared/name.sql`.
-    """
-    shared = _sql_files("shared")
 
-    def expand(text: str) -> str:
-        return re.sub(r"\$(\w+)", lambda match: expand(shared[match[1]]).rstrip(), text)
-
-    return {name: expand(text) for area in AREAS for name, text in _sql_files(area).items()}
+def expand_sql(text: str) -> str:
+    """The statement with the text of `shared/name.sql` in place of each `$name`."""
+    return re.sub(r"\$(\w+)", lambda name: expand_sql(_sql_files("shared")[name[1]]).rstrip(), text)
 
 
+@cache
 def _sql_files(folder: str) -> dict[str, str]:
     entries = sorted((resources.files(__package__) / folder).iterdir(), key=str)
     return {

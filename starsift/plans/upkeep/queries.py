@@ -1,16 +1,29 @@
 """Maintaining the store and its derived tables, and auditing what was collected."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starsift.functions.dates import time_literal
+from starsift.functions.missing import decode_missing
 from starsift.ingest import audits, upkeep
+from starsift.ingest.backfill import seed_store
 from starsift.ingest.current import CurrentReviews
-from starsift.ingest.sightings import version_history
-from starsift.operators.lineage import save_table, work_folder
-from starsift.plans.workspace import recorded_model, working_store
+from starsift.ingest.daily import Ingest
+from starsift.ingest.known import unseen_reviews
+from starsift.ingest.sightings import first_sightings, version_history
+from starsift.operators.lineage import materialize, save_table, work_folder
+from starsift.plans.workspace import recorded_model, working_marker, working_store
+from starsift.reports.restatements import restatements
 from starsift.reports.rollup import DailyRollup
 from starsift.sources.landed import DataFolder
 from starsift.sources.legacy import export_enriched, read_enriched
-from starsift.sources.store import ENRICHMENT_COLUMNS
+from starsift.sources.store import ENRICHMENT_COLUMNS, ReviewStore
+from starsift.streaming.deliveries import DeliveryCounts
+
+# The sample fetches are consolidated twice: those before this time, and then all.
+MIDWAY = datetime(2024, 9, 11)
 
 
 def enrich_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +56,52 @@ def compact_distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.compact(stored, work_folder(spark, "compacted"))
 
 
+def consolidate_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append fetch by fetch, merge the batches under a following stream, and list every row."""
+    data, store = DataFolder(spark, data_dir), ReviewStore(spark, work_folder(spark, "store"))
+    follower = DeliveryCounts(spark, work_folder(spark, "follower"))
+    new = materialize(unseen_reviews(data.home_feed(), data.reviews(), first_sightings))
+    is_early = F.col("fetched_at") < time_literal(MIDWAY)
+
+    seed_store(store, data.reviews())
+    store.append_fetches(new.filter(is_early))
+    follower.catch_up(store.stream(follower.start_note))
+    store.consolidate()
+    store.append_fetches(new.filter(~is_early))
+    store.consolidate()
+    deliveries = follower.catch_up(store.stream(follower.start_note))
+
+    origin = {
+        "origin": F.when(F.isnull("record_id"), "store").otherwise("feed"),
+        "origin_id": F.coalesce("record_id", "storage_id"),
+    }
+    as_appended = store.read_appended(store.rows.batches()).withColumns(origin)
+    return (
+        store.read()
+        .withColumns(origin)
+        .join(as_appended.selectExpr(*origin, "storage_id AS first_id"), list(origin), "left")
+        .join(deliveries, "storage_id", "left")
+        .select(
+            *origin,
+            "app_id",
+            "review_id",
+            decode_missing(F.col("content_original")).alias("review_text"),
+            "score",
+            "reviewed_at",
+            F.col("storage_id").eqNullSafe(F.col("first_id")).alias("id_kept"),
+            F.zeroifnull("count").cast("int").alias("times_streamed"),
+        )
+    )
+
+
+def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every fetch, and show how each run changed the figures of the days it added to."""
+    data = DataFolder(spark, data_dir)
+    ingest = Ingest(working_store(data), working_marker(data), model=None)
+    ingest.by_id_or_name(data.table("review_feed"))
+    return restatements(ingest.store)
+
+
 def upsert_review_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the current-state table from the store, merge the feed into it, and return it."""
     data = DataFolder(spark, data_dir)

@@ -5,10 +5,11 @@ import json
 import pytest
 
 from starsift.cli import main
+from starsift.sources import schemas
 from starsift.sources.landed import DataFolder
 from starsift.sources.legacy import ENRICHED_FIELDS, read_enriched
 from starsift.sources.store import ReviewStore
-from tests.builders import at
+from tests.builders import at, calls, land, sighting
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -115,3 +116,28 @@ def test_preview_and_app_sheet_are_shown(run, capsys):
     run("apps --listings {data}/app_listings.parquet --app hot b")
     header = capsys.readouterr().out.splitlines()[1]
     assert header.replace("|", " ").split() == ["attribute", "hot", "b"]
+
+
+def test_a_damaged_fetch_is_ingested_during_an_outage(spark, tmp_path, run, capsys):
+    # The lines are made up, and the last is cut on purpose. An empty call log answers nothing.
+    rows = [sighting(f"r{day}", day, score=1, reviewed_at="2024-08-01 10:00:00") for day in (1, 2)]
+    lines = [json.dumps(row, default=str) for row in rows]
+    (tmp_path / "feed").write_text("\n".join([*lines, lines[0][:30]]))
+    land(tmp_path / "down", schemas.MODEL_CALL, [])
+    land(tmp_path / "up", schemas.MODEL_CALL, calls("r1", "topic", *[None] * 5, "Package"))
+    store, feed = "--store {out}/store", "--feed {out}/feed --format json"
+    run(f"ingest {store} {feed} --rule id-or-name --replay {{out}}/down --defer")
+    run(f"resume {store} --replay {{out}}/up --max-failures 99 --output {{out}}/deferred")
+    for command in ("consolidate", "superseded", "damaged"):
+        run(f"{command} {store}")
+    run(f"restatements {store} --output {{out}}/changes")
+    dates = "--start 2024-08-01 --end 2024-08-01"
+    run(f"reviews {store} {dates} --before 2024-09-02T02:00 --output {{out}}/earlier")
+
+    printed = capsys.readouterr().out
+    assert "2 before, 1 now" in printed and "not a JSON object" in printed
+    assert printed.count("/rows/batch=") == 2
+    assert spark.read.parquet(f"{tmp_path}/deferred").count() == 3
+    changes = rows_of(spark.read.parquet(f"{tmp_path}/changes"), "total_after", "is_restated")
+    assert changes == [(1, False), (2, True)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/earlier"), "topic") == [("Package",)]
