@@ -22,7 +22,7 @@ from starsift.enrichment.prompts import TOPIC, TRANSLATE
 from starsift.enrichment.saved import QUESTION_PARTS, portions, question_digest
 from starsift.functions.labels import normalize_topic
 from starsift.functions.text import is_valid_translation
-from starsift.operators.joins import Lookup, skew_join
+from starsift.operators.joins import Lookup, flag_matching, skew_join
 from starsift.operators.lineage import checkpoint, materialize, measure_while
 from starsift.sources.schemas import FLAG, INT, LONG, TEXT, schema
 from starsift.sources.store import ReviewStore
@@ -63,6 +63,24 @@ def read_tasks(store: ReviewStore) -> DataFrame:
     )
 
 
+def without_open_questions(reviews: DataFrame, store: ReviewStore) -> DataFrame:
+    """The reviews that aren't waiting for a deferring run, and that other jobs may so enrich."""
+    opened = _questions(store, "open")
+    if not opened.exists():
+        return reviews
+    asked = reviews.withColumn("question", question_digest())
+    flagged = flag_matching(asked, opened.read(), ["question"], "is_open")
+    return flagged.filter(~F.col("is_open")).select(*reviews.columns)
+
+
+def copy_tasks(source: ReviewStore, target: ReviewStore) -> None:
+    """Give a copy of a store the tasks of the original, unless it has some already."""
+    for state in ("open", "closed"):
+        original, copy = _questions(source, state), _questions(target, state)
+        if original.exists() and not copy.exists():
+            copy.replace(original.read())
+
+
 class DeferringRun:
     """One run's dealings with the model, in which each task is tried once at most.
 
@@ -88,10 +106,17 @@ class DeferringRun:
         answers = self._open.read().select("question", *values)
         return skew_join(reviews, answers, ["question"], "left").drop("question")
 
+    def adopt(self, stored: DataFrame) -> None:
+        """Open the questions of complaints that are stored already, for `finish` to try."""
+        new = without_open_questions(stored, self._store).withColumn("question", question_digest())
+        raised = new.dropna(subset="question").groupBy("question", *QUESTION_PARTS)
+        self._open.merge(raised.agg((F.min("storage_id") - 1).alias("after_id")))
+
     def finish(self) -> None:
-        """Try the tasks that other runs deferred, and bring all settled ones into the store."""
+        """Try the tasks that this run hasn't tried, and bring all settled ones into the store."""
         if self._open.exists():
-            self._try(self._open.read().filter(_is_deferred() & (F.col("tried_by") != self._name)))
+            is_untried = ~F.col("tried_by").eqNullSafe(self._name)
+            self._try(self._open.read().filter(_is_deferred() & is_untried))
             self._save()
             self._open.retire()
 

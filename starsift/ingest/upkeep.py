@@ -8,6 +8,7 @@ from starsift.enrichment.model import Model
 from starsift.enrichment.saved import portions
 from starsift.functions.labels import is_low_score
 from starsift.functions.text import is_valid_translation
+from starsift.ingest.outages import DeferringRun, without_open_questions
 from starsift.operators.joins import Lookup
 from starsift.operators.lineage import checkpoint, scratch_folder
 from starsift.sources.schemas import FLAG, INT, LONG, TEXT, schema
@@ -31,13 +32,21 @@ def enrich_backlog(store: ReviewStore, model: Model) -> None:
     """Translate and label the stored complaints that have neither a translation nor a topic.
 
     Replies go into the store as often as the model wants them saved. Those rows then no longer
-    count as backlog, so a restart doesn't pay for them again.
+    count as backlog, so a restart doesn't pay for them again. Rows with deferred tasks are left to
+    the runs that finish those.
     """
-    unenriched = is_low_score(F.col("score")) & F.isnull("content_english") & F.isnull("topic")
-    for portion in portions(store.read().filter(unenriched), model.rows_per_save, "storage_id"):
+    backlog = without_open_questions(_backlog(store), store)
+    for portion in portions(backlog, model.rows_per_save, "storage_id"):
         store.patch(enrich(portion, model), first_topic=True)
 
 
+def enrich_or_defer_backlog(store: ReviewStore, model: Model, max_failures: int | None) -> None:
+    """Like `enrich_backlog`, but what the model doesn't answer is deferred, without a fallback."""
+    run = DeferringRun(store, model, max_failures)
+    run.adopt(_backlog(store))
+    run.finish()
+
+
 def repair_store(store: ReviewStore, model: Model) -> DataFrame:
     """Ask again for every malformed stored translation, patch the store and list the changes."""
     malformed = store.read().filter(~is_valid_translation(F.col("content_english")))
@@ -78,3 +87,8 @@ def compact(stored: DataFrame, path: str) -> DataFrame:
         "copies",
         F.coalesce("count", F.lit(1)).alias("review_versions"),
     )
+
+
+def _backlog(store: ReviewStore) -> DataFrame:
+    unenriched = is_low_score(F.col("score")) & F.isnull("content_english") & F.isnull("topic")
+    return store.read().filter(unenriched)
