@@ -11,7 +11,7 @@ from starsift.enrichment.model import Model
 from starsift.enrichment.recorded import RecordedModel
 from starsift.functions.dates import END_SLACK_DAYS
 from starsift.ingest import upkeep
-from starsift.ingest.backfill import backfill, import_documents, rewrite_store
+from starsift.ingest.backfill import backfill, import_documents, merge_dump, rewrite_store
 from starsift.ingest.current import CurrentReviews
 from starsift.ingest.cycle import run_cycle
 from starsift.ingest.daily import Ingest
@@ -66,7 +66,8 @@ def _import(spark: SparkSession, options: Options) -> None:
             return read_dump(spark, path, options.dump_of)
         return read_landed(spark, path, schemas.LEGACY_DOCUMENT)
 
-    import_documents(ReviewStore(spark, options.store), *map(read, options.documents))
+    load = import_documents if options.whole else merge_dump
+    load(ReviewStore(spark, options.store), *map(read, options.documents))
 
 
 def _ingest(spark: SparkSession, options: Options) -> None:
@@ -110,7 +111,11 @@ def _resume(spark: SparkSession, options: Options) -> None:
 
 def _enrich(spark: SparkSession, options: Options) -> None:
     """Translate and label the stored complaints that never were."""
-    upkeep.enrich_backlog(_store(spark, options), _model(spark, options))
+    store, model = _store(spark, options), _model(spark, options)
+    if _defers(options):
+        upkeep.enrich_or_defer_backlog(store, model, options.max_failures)
+    else:
+        upkeep.enrich_backlog(store, model)
 
 
 def _repair(spark: SparkSession, options: Options) -> None:
@@ -264,7 +269,11 @@ def _marker(spark: SparkSession, options: Options) -> RefreshMarker:
 
 def _ingest_job(spark: SparkSession, options: Options) -> Ingest:
     parts = _store(spark, options), _marker(spark, options), _model(spark, options)
-    return Ingest(*parts, options.lang, options.country, options.defer, options.max_failures)
+    return Ingest(*parts, options.lang, options.country, _defers(options), options.max_failures)
+
+
+def _defers(options: Options) -> bool:
+    return options.defer or options.max_failures is not None
 
 
 def _model(spark: SparkSession, options: Options) -> Model:
@@ -309,6 +318,7 @@ def _loading_commands(command: Callable) -> None:
     add = command(_import, _format_option)
     add("--documents", required=True, nargs="+", help="the parts of one dump, in either layout")
     add("--dump-of", metavar="APP", help="the dump is raw JSON, of this app unless it names one")
+    add("--whole", action="store_true", help="a separate collection: equal documents count anew")
     add("--store", required=True, help="the store's folder")
 
     ingest_options = _store_options, _deferral_options, _locale_options, _format_option
@@ -328,7 +338,7 @@ def _loading_commands(command: Callable) -> None:
 
 
 def _upkeep_commands(command: Callable) -> None:
-    command(_enrich, _store_options, _model_options)
+    command(_enrich, _store_options, _deferral_options)
     command(_repair, _store_options, _model_options, _output_option)
     command(_resume, _store_options, _model_options, _breaker_option, _output_option)
     command(_consolidate, _store_options)

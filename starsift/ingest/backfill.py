@@ -1,9 +1,12 @@
 """Bulk loads: an export of apps' full history, the legacy collection, or another store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.lineage import materialize, measure_while
+from starsift.ingest.outages import copy_tasks
+from starsift.operators.lineage import materialize
 from starsift.operators.multisets import surplus
 from starsift.operators.parallelism import spread
 from starsift.operators.ranking import last_per_key
@@ -46,29 +49,26 @@ def add_missing_reviews(lines: DataFrame, store: ReviewStore) -> None:
     store.append(latest.join(store.ids_among(good), REVIEW_KEY, "left_anti"))
 
 
-def import_documents(store: ReviewStore, *parts: DataFrame) -> str | None:
+def merge_dump(store: ReviewStore, *parts: DataFrame) -> str | None:
     """Add what a store lacks of one dump of legacy documents, whose parts may differ in layout.
 
     Documents are equal if all their cells are, once typed. Of `n` equal ones, with `m` stored, the
     last `n - m` are added. So dumps may overlap, a document that the collection really holds twice
-    is stored twice, and importing a dump again adds nothing, even if its rows were enriched since.
+    is stored twice, and merging a dump again adds nothing, even if its rows were enriched since.
 
     The documents keep their order and make one batch, whose name is returned if there are any.
     """
-    cells = F.struct(*[F.col(name).cast("string").alias(name) for name in REVIEW_COLUMNS])
-    digest, old_id = F.unhex(F.sha2(F.to_json(cells), 256)), F.col("storage_id")
-    documents = materialize(from_documents(*parts).withColumn("digest", digest))
-    stored = store.read_as_written().select(digest.alias("digest"))
-    lacking = surplus(documents, stored, ["digest"], ["storage_id"])
-    figures = {"count": F.count("*"), "least": F.min(old_id), "greatest": F.max(old_id)}
-    lacking, seen = measure_while(materialize, lacking.drop("digest"), **figures)
-    if not seen["count"]:
-        return None
-    after_those = F.monotonically_increasing_id() + (seen["greatest"] or 0) + 1
-    place = F.coalesce(old_id, after_those) - (seen["least"] or 0)
-    with store.stage(by_month(lacking), place, "import") as staged:
-        staged.require_rows(seen["count"])
-        return staged.publish("import")
+    return _append_in_order(_lacking(_typed_documents(parts), store), store)
+
+
+def import_documents(store: ReviewStore, *parts: DataFrame) -> None:
+    """Store a separate collection whole, even those of its documents that equal stored ones.
+
+    Only if the store lacks none of them is nothing added, so an import can be repeated.
+    """
+    documents = _typed_documents(parts)
+    if not _lacking(documents, store).isEmpty():
+        _append_in_order(documents, store)
 
 
 def seed_store(store: ReviewStore, reviews: DataFrame) -> None:
@@ -89,11 +89,12 @@ def seed_store(store: ReviewStore, reviews: DataFrame) -> None:
 def rewrite_store(source: ReviewStore, target: ReviewStore) -> None:
     """Copy a store into a new one as a single batch, with its later enrichment written in.
 
-    Reading the copy takes no join. It has the same storage ids, and knows the same fetches as done.
+    Reading the copy takes no join. It has the same storage ids, done fetches and deferred tasks.
     """
     seed_store(target, source.read())
     if not target.fetches.table.exists():
         target.fetches.table.replace(source.fetches.confirmed())
+    copy_tasks(source, target)
 
 
 def _sort_out(lines: DataFrame, store: ReviewStore) -> DataFrame:
@@ -105,3 +106,29 @@ def _sort_out(lines: DataFrame, store: ReviewStore) -> DataFrame:
     set_aside = quarantine.read().withColumns(digest)
     quarantine.append(sorted_out.filter(is_bad).join(set_aside, _LINE_KEY, "left_anti"))
     return good_lines(sorted_out)
+
+
+def _digest() -> Column:
+    cells = F.struct(*[F.col(name).cast("string").alias(name) for name in REVIEW_COLUMNS])
+    return F.unhex(F.sha2(F.to_json(cells), 256)).alias("digest")
+
+
+def _typed_documents(parts: Sequence[DataFrame]) -> DataFrame:
+    return materialize(from_documents(*parts).select("*", _digest()))
+
+
+def _lacking(documents: DataFrame, store: ReviewStore) -> DataFrame:
+    return surplus(documents, store.read_as_written().select(_digest()), ["digest"], ["storage_id"])
+
+
+def _append_in_order(documents: DataFrame, store: ReviewStore) -> str | None:
+    """Append rows under new ids in the order of their old ones, if as many are written as read."""
+    old_id = F.col("storage_id")
+    count, least, greatest = documents.agg(F.count("*"), F.min(old_id), F.max(old_id)).first()
+    if not count:
+        return None
+    after_those = F.monotonically_increasing_id() + (greatest or 0) + 1
+    place = F.coalesce(old_id, after_those) - (least or 0)
+    with store.stage(by_month(documents), place, "import") as staged:
+        staged.require_rows(count)
+        return staged.publish("import")

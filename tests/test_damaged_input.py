@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.ingest.backfill import import_documents
+from starsift.ingest.backfill import merge_dump
 from starsift.ingest.daily import Ingest
 from starsift.sources.fetch_files import FetchQuarantine, read_lines, stream_lines
 from starsift.sources.legacy import read_dump
@@ -81,7 +81,7 @@ def test_a_dump_adds_only_what_the_store_lacks_and_true_repeats_survive(spark, t
     def load(name, *documents):
         lines = [{"_id": f"{name}{n}", "app_id": "app"} | own for n, own in enumerate(documents)]
         (tmp_path / name).write_text("\n".join(map(json.dumps, lines)))
-        return import_documents(store, read_dump(spark, f"{tmp_path}/{name}"))
+        return merge_dump(store, read_dump(spark, f"{tmp_path}/{name}"))
 
     old = {"reviewId": "a", "content": "x", "userName": "empty", "at": "1970-01-02 00:00:00.5"}
     same = {"reviewId": "a", "content_original": "x", "at": {"$date": {"$numberLong": "86400500"}}}

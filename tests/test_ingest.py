@@ -8,8 +8,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from starsift.enrichment import saved
 from starsift.enrichment.live import LiveModel
 from starsift.enrichment.recorded import RecordedModel
+from starsift.files import OwnFolders
 from starsift.ingest import audits, upkeep
 from starsift.ingest.backfill import backfill, import_documents, quarantine_of, rewrite_store
 from starsift.ingest.current import CurrentReviews
@@ -28,7 +30,7 @@ from starsift.sources import schemas
 from starsift.sources.landed import DataFolder
 from starsift.sources.marker import RefreshMarker
 from starsift.sources.store import ReviewStore
-from starsift.sources.tables import KeyedTable, SnapshotTable, StagedBatches
+from starsift.sources.tables import SnapshotTable, StagedBatches
 from tests.awkward import FETCHES
 from tests.builders import (
     at,
@@ -286,7 +288,7 @@ def test_a_stopped_ingest_does_not_ask_again_for_saved_replies(spark, ingest, tm
     paying = Ingest(ingest.store, ingest.marker, counting_model(journal))
     rows = [sighting(f"r{n}", score=1 + n % 4, user_name=str(n)) for n in range(40)]
     feed = feed_of(spark, *rows)
-    with stopping_at(KeyedTable, "merge", call=2):
+    with stopping_at(saved, "enrich", call=2):
         rule(paying, feed)
     assert 0 < len(journal.read_text()) < 2 * 30
     with stopping_at(ReviewStore, "stage"):
@@ -364,7 +366,7 @@ def test_an_outdated_index_changes_no_result(data):
     ingest.by_id(up_to(feed, FETCHES[0]), first_sightings)
     ingest.store.reindex(buckets=3)
     ingest.by_id(up_to(feed, FETCHES[2]), first_sightings)
-    with stopping_at(SnapshotTable, "replace"):
+    with stopping_at(OwnFolders, "publish"):
         ingest.store.reindex(buckets=5)
     with settings(data.spark, NO_BROADCASTS):
         ingest.by_id(feed, first_sightings)

@@ -6,8 +6,11 @@ import pytest
 
 from starsift.enrichment.live import LiveModel
 from starsift.enrichment.recorded import LONG_LOG_ROWS, RecordedModel
+from starsift.ingest.backfill import rewrite_store
 from starsift.ingest.daily import Ingest
 from starsift.ingest.outages import DeferringRun, read_tasks
+from starsift.ingest.sightings import as_reviews
+from starsift.ingest.upkeep import enrich_backlog, enrich_or_defer_backlog
 from starsift.sources import schemas
 from starsift.sources.marker import RefreshMarker
 from starsift.sources.store import ReviewStore
@@ -117,6 +120,18 @@ def test_stops_lose_no_saved_reply(spark, store, journal):
     assert rows_of(read_tasks(store), "status") == [("settled",)] * 24
 
 
+def test_a_deferred_backlog_gets_no_fallback_and_survives_a_rewrite(spark, store, journal):
+    store.append(as_reviews(complaints(spark, 3)))
+    dead, copy = scripted(journal, lambda *ask: True), ReviewStore(spark, f"{store.path}-copy")
+    enrich_or_defer_backlog(store, dead, max_failures=2)
+    enrich_backlog(store, dead)
+    assert taken_from(journal).total() == 2
+
+    rewrite_store(store, copy)
+    DeferringRun(copy, scripted(journal)).finish()
+    assert rows_of(copy.read(), "content_english") == [(f"[EN: t{n}]",) for n in range(3)]
+
+
 def test_a_replay_goes_on_at_the_first_unused_call(spark, store):
     scripts = {
         "own words": ["[EN: Cannot be translated]"],
