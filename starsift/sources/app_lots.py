@@ -74,4 +74,4 @@ class WantedKeys:
         if len(hits) > most:
             return table
         lists = [f"key_place IN ({', '.join(some)})" for some in batched(hits, max(per_list, 1))]
-        return table.filter(" OR ".join(lists) or "false")
+        return table.filter(" OR ".join([*lists, "key_place IS NULL"]))

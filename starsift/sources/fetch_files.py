@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import parse_iso_time
-from starsift.operators.lineage import materialize, measure_while
+from starsift.operators.lineage import checkpoint, measure_while
 from starsift.sources.json_lines import good_lines, parse_objects
 from starsift.sources.landed import stream_landed
 from starsift.sources.schemas import FEED, LONG, TEXT, schema
@@ -48,7 +48,7 @@ class FetchQuarantine:
         """
         payload, is_bad = F.col("payload"), F.isnotnull("reason")
         parsed = _parsed(lines).withColumn("payload", F.when(is_bad, payload))
-        parsed, seen = measure_while(materialize, parsed, bad=F.count("reason"))
+        parsed, seen = measure_while(checkpoint, parsed, bad=F.count("reason"))
         if seen["bad"]:
             bad = parsed.filter(is_bad).groupBy("file", payload, "reason")
             noted = bad.agg(F.count("*").alias("copies")).withColumn("digest", F.sha2(payload, 256))

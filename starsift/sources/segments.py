@@ -131,8 +131,7 @@ class MergingTable(BatchTable):
         return list(map(_segment_span, files.list_names(self.spark, f"{note}/segments")))
 
     def _spans(self) -> list[Span]:
-        numbers = {name: int(name.partition("-")[0]) for name in self.batches()}
-        batches = [Span(number, number, name) for name, number in numbers.items()]
+        batches = map(_batch_span, self.batches())
         segments = map(_segment_span, self._segments.batches())
         return sorted([*batches, *segments], key=lambda span: (span.last, -span.first))
 
@@ -140,5 +139,12 @@ class MergingTable(BatchTable):
         return (self if span.first == span.last else self._segments).folder(span.name)
 
 
+def _batch_span(name: str) -> Span:
+    number, _, label = name.partition("-")
+    if not (number.isdigit() and label):
+        raise ValueError(f"Batch {name} is in an earlier layout; copy the rows into a new table.")
+    return Span(int(number), int(number), name)
+
+
 def _segment_span(name: str) -> Span:
     return Span(*map(int, name.split("-")), name)

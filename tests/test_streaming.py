@@ -1,5 +1,7 @@
 """Streams give the batch result however the rows arrive and wherever a run is stopped."""
 
+import os
+
 import pytest
 
 from starsift.enrichment.recorded import RecordedModel
@@ -54,6 +56,7 @@ def test_shuffled_deliveries_and_restarts_change_nothing(spark, awkward_dir, tmp
         run()
     deliver(2)
     assert_matches_sql(run(), awkward_dir, name)
+    assert {"commits", "state"} & set(os.listdir(tmp_path / "live/progress")) == {"commits"}
 
 
 @pytest.mark.parametrize("name", ["stream_topic_board", "stream_enrichment_lag"])
@@ -103,6 +106,11 @@ def test_views_follow_a_growing_store(spark, tmp_path):
     assert an_hour_apart == ([(2,), (2,)], [("11:45", 4), ("11:30", 4)])
     assert complain("11:00", "11:40") == ([(6,)], [("11:45", 6), ("11:40", 6)])
 
+    store.append(reviews_of(spark, review(app_id="another", topic="Network")))
+    assert board.catch_up(store.stream()).count() == 3
+    last_write = spark.read.parquet(str(max(tmp_path.glob("board/board/batch=*"))))
+    assert rows_of(last_write, "app_id") == [("another",)]
+
 
 def test_topics_that_are_filled_in_later_reach_the_views(spark, tmp_path):
     store = ReviewStore(spark, f"{tmp_path}/store")
