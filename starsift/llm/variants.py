@@ -22,7 +22,7 @@ from starsift.llm.word_counts import count_words
 from starsift.operators.joins import skew_join, split_crowded, union_all
 from starsift.operators.lineage import materialize
 
-# In UTF-8, this byte and any one after it spell the code points U+00C0 to U+00FF.
+# In UTF-8, this byte and a continuation byte spell the code points U+00C0 to U+00FF.
 _LATIN_LEAD = 0xC3
 _BYTES_PER_STEP = 4 << 20
 
@@ -30,7 +30,7 @@ _BYTES_PER_STEP = 4 << 20
 def latin_words(texts: pa.Array) -> Words:
     """The runs of A-Z, a-z and U+00C0 to U+00FF, with A-Z in lower case."""
     data, offsets = unpack(texts)
-    leads, lowered = data == _LATIN_LEAD, data | 0x20
+    leads, lowered = (data == _LATIN_LEAD) & (np.roll(data, -1) >> 6 == 0b10), data | 0x20
     is_letter = leads | np.roll(leads, 1) | (lowered >= ord("a")) & (lowered <= ord("z"))
     return Words.of(pack(np.where(is_letter, data, np.uint8(SPACE)), offsets), AT_WHITE_SPACE)
 
@@ -49,8 +49,8 @@ def group_variants(
     if that is at least `min_ratio` times as common; otherwise null. The root is where following the
     forms ends.
 
-    Null and empty texts have no words, and repeated rows count each time. `max_list_words` bounds
-    the lists that a task scans, and changes no result.
+    Null and empty texts have no words, bytes that aren't UTF-8 end a word, and repeated rows count
+    each time. `max_list_words` bounds the lists that a task scans, and changes no result.
     """
     if min_ratio <= 1:
         raise ValueError("min_ratio must be above 1, or two words could be each other's form.")

@@ -85,6 +85,12 @@ def test_odd_rows_equal_sql(spark):
     assert_same_rows(found, in_duckdb(read_sql("spelling_forms"), documents=docs))
 
 
+def test_half_a_character_is_no_letter():
+    # The first text is cut on purpose, twice.
+    words = variants.latin_words(pa.array([b"caf\xc3!caf\xc3\xa9 x\xc3", b"7up"]))
+    assert words.spellings().cast(pa.string()).to_pylist() == ["caf", "café", "x", "up"]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, "tiny tiny tiny")]])
 def test_without_words_there_are_no_rows(spark, rows):
     assert group_variants(documents(spark, rows)).isEmpty()
