@@ -1,5 +1,7 @@
 """Live views of the model's call log: its health, and how soon reviews get their replies."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,27 +122,30 @@ class EnrichmentLag(LiveTable):
     def apply(self, delivery: DataFrame, number: int) -> None:
         start, called = F.col("queued_at"), F.col("called_at")
         sighted, answered = (delivery.filter(time.isNotNull()) for time in (start, called))
+        edges = F.min(start), F.max(start) + self._patience, F.max(called)
+        first_day, last_day, last_call = delivery.agg(*map(F.to_date, edges)).first()
         previous = self._reviews.read(among=delivery)
         queued = Lookup(
             union_all([sighted, previous]).groupBy(*REVIEW_KEY).agg(F.min(start).alias("queued_at"))
         )
         timely = (
-            union_all([answered, self._logged_for(sighted), _replies_of(previous)])
+            union_all([answered, self._logged(first_day, last_day), _replies_of(previous)])
             .drop("queued_at")
             .transform(queued.join, REVIEW_KEY)
             .filter(called.between(start, start + self._patience))
         )
-        self._replies.append(answered.withColumn("call_date", F.to_date(called)), f"{number:010d}")
+        if last_call:
+            by_day = answered.withColumn("call_date", F.to_date(called))
+            self._replies.append(by_day, f"{last_call}-{number}")
         self._reviews.merge(_first_replies(union_all([queued.table, timely])))
 
     def read(self) -> DataFrame:
         return self._reviews.read()
 
-    def _logged_for(self, sighted: DataFrame) -> DataFrame:
-        """The earlier deliveries' replies from the days on which these sightings could get one."""
-        first, last = (sighted.agg(bound("queued_at")).scalar() for bound in (F.min, F.max))
-        in_reach = F.col("call_date").between(F.to_date(first), F.to_date(last + self._patience))
-        return self._replies.read().filter(in_reach)
+    def _logged(self, first_day: date | None, last_day: date | None) -> DataFrame:
+        """The earlier deliveries' replies of some days. A batch's name begins with its last day."""
+        batches = [name for name in self._replies.batches() if first_day and name >= str(first_day)]
+        return self._replies.read(batches).filter(F.col("call_date").between(first_day, last_day))
 
 
 def _replies_of(lags: DataFrame) -> DataFrame:
