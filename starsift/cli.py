@@ -124,7 +124,7 @@ def _repair(spark: SparkSession, options: Options) -> None:
 
 
 def _reindex(spark: SparkSession, options: Options) -> None:
-    """Bucket a large store's review ids, so that ingests by id needn't shuffle its history."""
+    """Bucket a large store's review ids, so that ingests needn't scan or shuffle its history."""
     _store(spark, options).reindex(options.buckets)
 
 

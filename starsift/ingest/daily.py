@@ -74,7 +74,7 @@ class Ingest:
         if turns.size:
             self.store.fetches.plan(turns.table.withColumn("taken_by", batch))
 
-        for group, admitted in admit_in_passes(rows, due.store_before(), turns, fetches_per_pass):
+        for group, admitted in admit_in_passes(rows, due.held_before(), turns, fetches_per_pass):
             enriched = checkpoint(replies.enrich(as_reviews(due.reconcile(admitted, group))))
             with (
                 self.store.stage(run_by_run(enriched, "turn").withColumn("batch", batch)) as staged,
@@ -85,6 +85,7 @@ class Ingest:
                     stamp_next()
         self.marker.stamp_latest_fetch(feed)
         replies.finish()
+        self.store.refresh_index()
         self.store.limit_batches()
 
     def _replies(self) -> SavedReplies | DeferringRun:

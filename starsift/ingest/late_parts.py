@@ -26,18 +26,21 @@ class DueFetches:
     """
 
     def __init__(self, feed: DataFrame, store: ReviewStore):
-        self._store = store
+        self._feed, self._store = feed, store
         self.turns = number_turns(_due(feed, store), first_rerun=F.min("logged.after_id"))
         self._earlier = None
         if self.turns.measured["first_rerun"] is not None:
             self._earlier = Lookup(self._stored_by_earlier_runs(feed))
 
-    def store_before(self) -> DataFrame:
-        """The stored rows, without those that are about to be judged again."""
-        stored = self._store.read_as_written()
-        if self._earlier is None:
-            return stored
-        return self._earlier.join(stored, ["storage_id"], "left_anti")
+    def held_before(self) -> DataFrame:
+        """The stored names of these fetches' reviews, but for rows that are to be judged again.
+
+        They are looked up in the store's index, so the cost follows the fetches, not the history.
+        """
+        if not self.turns.size:
+            return self._feed.limit(0)
+        fetched = self.turns.join(self._feed, FETCH_KEY, "left_semi")
+        return self._store.names_among(fetched, self._earlier and self._earlier.table)
 
     def reconcile(self, admitted: DataFrame, turns: range) -> DataFrame:
         """Withdraw what these turns stored but no longer admit, and return what they lack."""
@@ -56,7 +59,7 @@ class DueFetches:
         storage_id = F.col("storage_id")
         recent = self._store.read_appended().filter(storage_id > self.turns.measured["first_rerun"])
         own = self.turns.join(recent, FETCH_KEY).filter(storage_id > F.col("after_id"))
-        own = own.select(storage_id, "review_id", *_RECORD_KEY, "turn")
+        own = own.select(storage_id, "review_id", "user_name", *_RECORD_KEY, "turn")
         return flag_matching(own, feed, _RECORD_KEY, "is_landed").filter("is_landed")
 
 

@@ -2,11 +2,13 @@
 
 New batches become a new segment. That takes in earlier segments only if they are of its own order
 of size, so the ids of a long history aren't rewritten for the sake of a few new ones.
+
+A review has a row for each user name that it is stored under, as the id-or-name rule needs.
 """
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -21,7 +23,11 @@ from starsift.vocabulary import REVIEW_KEY
 
 IDS_PER_BUCKET = 10_000_000
 
-_COLUMNS = "review_id STRING, app_id STRING, copies BIGINT, app_lot INT, key_place BIGINT"
+NAMED_REVIEW = [*REVIEW_KEY, "user_name"]
+
+_COLUMNS = (
+    "review_id STRING, app_id STRING, user_name STRING, copies LONG, app_lot INT, key_place LONG"
+)
 
 
 class IndexSegment(NamedTuple):
@@ -36,7 +42,7 @@ class IndexSegment(NamedTuple):
 
 
 class ReviewIndex:
-    """Each stored review's number of `copies`. A segment's folder is named after its fields."""
+    """Each review's number of `copies` per name. A segment's folder is named after its fields."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path
@@ -96,11 +102,13 @@ class ReviewIndex:
             return self._spark.table(name)
 
     def _written(self) -> list[IndexSegment]:
+        """Segments from before the index held names count as missing."""
         names = [name.split("-") for name in files.list_names(self._spark, self._path)]
-        return sorted(IndexSegment(*map(int, name[1:])) for name in names if name[0] == "ids")
+        fields = [name[2:] for name in names if name[:2] == ["ids", "named"]]
+        return sorted(IndexSegment(*map(int, numbers)) for numbers in fields)
 
     def _folder(self, segment: IndexSegment) -> str:
-        return f"{self._path}/ids-{'-'.join(map(str, segment))}"
+        return f"{self._path}/ids-named-{'-'.join(map(str, segment))}"
 
     @contextmanager
     def _catalog_entry(self) -> Iterator[str]:
@@ -112,11 +120,11 @@ class ReviewIndex:
             self._spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def one_copy_each(rows: DataFrame, sign: int = 1) -> DataFrame:
-    """The rows' review ids, each counting for one of that review's `copies`, or against one."""
-    return rows.select(*REVIEW_KEY, F.lit(sign).cast("long").alias("copies"))
+def one_copy_each(rows: DataFrame, key: Sequence[str] = NAMED_REVIEW, sign: int = 1) -> DataFrame:
+    """The rows' keys, each counting for one of that key's `copies`, or against one."""
+    return rows.select(*key, F.lit(sign).cast("long").alias("copies"))
 
 
-def total_copies(ids: DataFrame) -> DataFrame:
-    """One row per review, with the sum of its `copies`."""
-    return ids.groupBy(*REVIEW_KEY).agg(F.sum("copies").alias("copies"))
+def total_copies(ids: DataFrame, key: Sequence[str] = NAMED_REVIEW) -> DataFrame:
+    """One row per key, with the sum of its `copies`."""
+    return ids.groupBy(*key).agg(F.sum("copies").alias("copies"))

@@ -14,7 +14,13 @@ from starsift.functions.dates import day_bounds, time_literal
 from starsift.operators.joins import union_all
 from starsift.sources.app_lots import WantedKeys
 from starsift.sources.fetch_log import FetchLog
-from starsift.sources.index import IndexSegment, ReviewIndex, one_copy_each, total_copies
+from starsift.sources.index import (
+    NAMED_REVIEW,
+    IndexSegment,
+    ReviewIndex,
+    one_copy_each,
+    total_copies,
+)
 from starsift.sources.landed import stream_landed
 from starsift.sources.legacy import from_documents
 from starsift.sources.schemas import FLAG, LONG, REVIEW, STORED_REVIEW, TEXT, conform, schema
@@ -25,7 +31,7 @@ from starsift.vocabulary import REVIEW_KEY
 ENRICHMENT_COLUMNS = ("content_english", "topic")
 _PATCHED_COLUMNS = (*ENRICHMENT_COLUMNS, "cut_short")
 _PATCH = schema(storage_id=LONG, content_english=TEXT, topic=TEXT, cut_short=FLAG, labelled=REVIEW)
-_WITHDRAWAL = schema(storage_id=LONG, review_id=TEXT, app_id=TEXT)
+_WITHDRAWAL = schema(storage_id=LONG, review_id=TEXT, app_id=TEXT, user_name=TEXT)
 
 # How many batches an ingest lets pile up before it indexes or merges them.
 MAX_LOOSE_BATCHES = 32
@@ -150,13 +156,14 @@ class ReviewStore:
         The index is searched as `app_lots` describes, and never shuffled. Only the batches since
         its last refresh are scanned.
         """
-        wanted, segments = WantedKeys(fetched, REVIEW_KEY), self._index.segments()
-        recent = wanted.pick(total_copies(one_copy_each(self._outside(segments))))
-        found = union_all([recent, *(self._index.look_up(segment, wanted) for segment in segments)])
-        if self._withdrawn.exists():
-            taken_back = one_copy_each(self._withdrawn.read(), sign=-1)
-            found = total_copies(found.unionByName(taken_back)).filter(F.col("copies") > 0)
-        return found.select(*REVIEW_KEY).distinct()
+        return self._held_among(fetched, REVIEW_KEY)
+
+    def names_among(self, fetched: DataFrame, without: DataFrame | None = None) -> DataFrame:
+        """Like `ids_among`, with a row for each `user_name` that the review is stored under.
+
+        `without` lists stored rows, each once, that are to count as absent.
+        """
+        return self._held_among(fetched, NAMED_REVIEW, without)
 
     def append(self, reviews: DataFrame) -> str:
         """Add the reviews, all or none, under new storage ids. Returns the batch's name."""
@@ -201,8 +208,8 @@ class ReviewStore:
         self.patches.merge(enriched)
 
     def withdraw(self, rows: DataFrame) -> None:
-        """Hide appended rows from all later reads, by their `storage_id` and review."""
-        self._withdrawn.merge(rows)
+        """Hide appended rows from all later reads, by their `storage_id`, review and name."""
+        self._withdrawn.merge(rows.select(*_WITHDRAWAL.names))
 
     def last_id(self) -> int:
         """The greatest id ever given out. Writes note theirs first, so it is searched for once."""
@@ -258,6 +265,17 @@ class ReviewStore:
         old_notes = [f"{self._id_notes}/{note}" for note in sorted(notes, key=int)[:-1]]
         return [folder for table in tables for folder in table.superseded()] + old_notes
 
+    def _held_among(
+        self, fetched: DataFrame, key: Sequence[str], without: DataFrame | None = None
+    ) -> DataFrame:
+        wanted, segments = WantedKeys(fetched, REVIEW_KEY), self._index.segments()
+        recent = wanted.pick(total_copies(one_copy_each(self._outside(segments), key), key))
+        found = union_all([recent, *(self._index.look_up(segment, wanted) for segment in segments)])
+        absent = [self._withdrawn.read() if self._withdrawn.exists() else None, without]
+        if taken_back := [one_copy_each(rows, key, -1) for rows in absent if rows is not None]:
+            found = total_copies(union_all([found, *taken_back]), key).filter(F.col("copies") > 0)
+        return found.select(*key).distinct()
+
     def _note_last_id(self, last_id: int, in_place_of: int | None = None) -> None:
         self._own_notes.make(f"{self._id_notes}/{last_id}")
         if in_place_of not in (None, last_id):

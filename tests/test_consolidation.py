@@ -6,12 +6,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.ingest.daily import Ingest
 from starsift.sources import schemas
+from starsift.sources.marker import RefreshMarker
 from starsift.sources.segments import first_to_merge
 from starsift.sources.store import ReviewStore, within_days
 from starsift.sources.tables import KeyedTable, StagedBatches
 from starsift.streaming.deliveries import DeliveryCounts
 from starsift.vocabulary import REVIEW_KEY
+from tests.builders import feed_of, review, reviews_of, sighting
 from tests.support import file_traffic, rows_of, stopping_at
 
 
@@ -131,6 +134,40 @@ def test_a_lookup_in_the_index_follows_the_fetch_and_not_the_history(spark, tmp_
     assert bytes_read(1_000_000) < 1.5 * bytes_read(100_000)
 
 
+def test_a_whole_run_by_id_or_name_follows_the_fetch_and_not_the_history(spark, tmp_path):
+    def bytes_read(history):
+        store = ReviewStore(spark, f"{tmp_path}/{history}")
+        stored = numbered(spark, 0, history).drop("content_original")
+        store.append(stored.withColumn("user_name", F.substring("review_id", 1, 8)))
+        store.reindex(buckets=2)
+        fetched = rows_of(numbered(spark, -20, 20), *REVIEW_KEY)
+        rows = [sighting(id_, app_id=app, user_name=id_[:8]) for id_, app in fetched]
+        ingest = Ingest(store, RefreshMarker(spark, f"{store.path}/marker"), model=None)
+        read, _ = file_traffic(spark, lambda: ingest.by_id_or_name(feed_of(spark, *rows)))
+        assert store.read().count() == history + 20
+        return read
+
+    assert bytes_read(1_000_000) < 1.5 * bytes_read(100_000)
+
+
+def test_names_are_found_in_the_index_and_in_later_batches_alike(spark, store):
+    def held(without=None):
+        found = store.names_among(reviews_of(spark, review("a"), review("new")), without)
+        return [name for (name,) in rows_of(found, "user_name")]
+
+    names = [None, "ana", "ana", "budi"]
+    store.append(reviews_of(spark, review("b"), *[review("a", user_name=name) for name in names]))
+    store.reindex()
+    store.append(reviews_of(spark, review("a", user_name="citra")))
+    assert held() == [None, "ana", "budi", "citra"]
+
+    store.withdraw(store.read().filter("user_name = 'ana'").limit(1))
+    store.withdraw(store.read().filter("user_name IS NULL"))
+    store.refresh_index(max_unindexed=0)
+    assert held() == ["ana", "budi", "citra"]
+    assert held(without=store.read().filter("user_name != 'budi'")) == ["budi"]
+
+
 def test_many_keys_read_little_more_than_the_places_of_an_old_batch(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), schemas.REVIEW, REVIEW_KEY)
     table.replace(numbered(spark, 0, 300_000))

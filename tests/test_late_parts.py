@@ -38,6 +38,9 @@ def test_any_split_of_the_fetches_stores_the_rows_of_one_delivery(spark, ingest,
         for landed in (rows[:50], rows[:110], rows):
             ingest.by_id_or_name(feed_of(spark, *landed), fetches_per_pass=3 if joins else 31)
             assert rows_of(ingest.store.read(), "record_id") == admitted_run_by_run(landed, [])
+            # From here on, the rule finds the first part in the index and the others outside it.
+            if len(landed) == 50:
+                ingest.store.reindex()
     assert ingest.store.rows.read().count() > ingest.store.read().count()
 
 
