@@ -32,6 +32,7 @@ from starsift.streaming.complaints import ComplaintBursts, TopicBoard, Unanswere
 from starsift.streaming.ingest import follow_feed, follow_lines
 from starsift.streaming.model_calls import EnrichmentLag, ModelHealth
 from starsift.streaming.ratings import LiveDailyRatings
+from starsift.streaming.withdrawals import RevisableView, TakingBack
 from starsift.vocabulary import HOME_COUNTRY, HOME_LANG, LANGUAGES, PERIODS, SENTIMENTS, TOPICS
 
 Options = argparse.Namespace
@@ -172,9 +173,18 @@ def _watch(spark: SparkSession, options: Options) -> None:
     kind, inputs = LIVE_TABLES[options.name]
     if missing := [f"--{name}" for name in inputs if getattr(options, name) is None]:
         raise SystemExit(f"{options.name} needs {' and '.join(missing)}.")
-    table = kind(spark, options.table)
+    if not options.take_back:
+        table = kind(spark, options.table)
+    elif issubclass(kind, RevisableView):
+        # In a folder of its own, as it can't go on from a table that was kept without a ledger.
+        path = f"{options.table}/revised"
+        table, inputs = TakingBack(spark, path, kind(spark, path)), [*inputs, "withdrawals"]
+    else:
+        raise SystemExit(f"{options.name} doesn't follow a store, and has nothing to take back.")
 
     def stream(name: str) -> DataFrame:
+        if name == "withdrawals":
+            return ReviewStore(spark, options.store).withdrawals()
         if name == "store":
             return ReviewStore(spark, options.store).stream(table.start_note)
         if name == "feed" and options.format == "json":
@@ -364,6 +374,7 @@ def _table_commands(command: Callable) -> None:
     add("--feed", help="the folder that fetches land in")
     add("--calls", help="the folder that the model's call logs land in")
     add("--store", help="the store's folder")
+    add("--take-back", action="store_true", help="drop rows that the store withdraws later")
 
 
 def _reading_commands(command: Callable) -> None:

@@ -144,12 +144,16 @@ class ReviewStore:
         """The appended reviews as a stream. One that gets its first topic later comes again.
 
         Merges don't disturb it; see `MergingTable.stream` for the `start_note`. A row that is
-        withdrawn after its delivery isn't taken back.
+        withdrawn after its delivery is named in `withdrawals`.
         """
         patches = stream_landed(self.spark, self.patches.merges_pattern, _PATCH)
         labelled = patches.filter(F.isnotnull("labelled")).select("labelled.*")
         return self._standing(self.rows.stream(REVIEW, start_note).unionByName(labelled))
 
+    def withdrawals(self) -> DataFrame:
+        """The `storage_id` and review of each withdrawn row, as a stream."""
+        return stream_landed(self.spark, self._withdrawn.merges_pattern, _WITHDRAWAL)
+
     def ids_among(self, fetched: DataFrame) -> DataFrame:
         """The distinct ids of those fetched reviews that the store holds.
 

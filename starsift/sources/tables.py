@@ -267,17 +267,15 @@ class KeyedTable(VersionedTable):
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in `among`."""
-        live = self._live(self._versions.batches())
-        full_copy = [batch for batch in live if batch.endswith("-full")]
-        merges = live[len(full_copy) :]
-        if among is None or not live:
-            full, changes = self._versions.read(full_copy), self._versions.read(merges)
-        else:
-            wanted = WantedKeys(conform(among.select(*self._key), self._versions.layout), self._key)
-            full, changes = self._pick(full_copy, wanted), self._pick(merges, wanted)
-        latest = last_per_key(changes, self._key, ["batch"]) if len(merges) > 1 else changes
-        untouched = full.join(changes, self._key, "left_anti")
-        return untouched.unionByName(latest.filter(~F.col("removed"))).select(*self._columns)
+        if among is None or not self.exists():
+            return self._current(self._versions.read)
+        wanted = WantedKeys(conform(among.select(*self._key), self._versions.layout), self._key)
+        return self._current(lambda batches: self._pick(batches, wanted))
+
+    def read_lots(self, lots: Collection[int]) -> DataFrame:
+        """The current rows of all apps in some lots, if `app_id` is part of the key."""
+        is_wanted = F.col("app_lot").isin(*lots)
+        return self._current(lambda batches: self._versions.read(batches).filter(is_wanted))
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
@@ -291,6 +289,16 @@ class KeyedTable(VersionedTable):
         if sum(not batch.endswith("-full") for batch in live) >= self._max_pending:
             self._fold(live)
 
+    def _current(self, read: Callable[[list[str]], DataFrame]) -> DataFrame:
+        """The changes laid over the full copy, as far as `read` gives the rows of their batches."""
+        live = self._live(self._versions.batches())
+        full_copy = [batch for batch in live if batch.endswith("-full")]
+        merges = live[len(full_copy) :]
+        full, changes = read(full_copy), read(merges)
+        latest = last_per_key(changes, self._key, ["batch"]) if len(merges) > 1 else changes
+        untouched = full.join(changes, self._key, "left_anti")
+        return untouched.unionByName(latest.filter(~F.col("removed"))).select(*self._columns)
+
     def _pick(self, batches: list[str], wanted: WantedKeys) -> DataFrame:
         """The wanted rows of some batches. Large ones are searched one by one."""
         large = {batch: n for batch in batches if (n := self._size(batch)) > SEARCH_FROM_BYTES}

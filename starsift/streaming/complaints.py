@@ -8,7 +8,7 @@ from starsift.functions.dates import hour_start, month_number, seconds_between
 from starsift.functions.labels import is_low_score
 from starsift.functions.numbers import rounded_ratio
 from starsift.ingest.sightings import SIGHTING_ORDER
-from starsift.operators.joins import union_all
+from starsift.operators.joins import flag_matching, union_all
 from starsift.operators.lineage import checkpoint, measure_while
 from starsift.operators.ranking import newest_first, newest_per_group
 from starsift.reports.lists import APP_TOPIC, DEFAULT_ROW_LIMIT, labelled
@@ -16,6 +16,7 @@ from starsift.reports.tallies import dated
 from starsift.sources.schemas import INT, LONG, TEXT, TIME, schema
 from starsift.sources.tables import KeyedTable, PartedTable
 from starsift.streaming.deliveries import LiveTable, SeenRows
+from starsift.streaming.withdrawals import RevisableView
 from starsift.vocabulary import REVIEW_KEY
 
 WAITING_COMPLAINT = schema(
@@ -83,10 +84,10 @@ class UnansweredComplaints(LiveTable):
         return self._queue.read()
 
 
-class TopicBoard(LiveTable):
+class TopicBoard(RevisableView):
     """Each app's topic shares and newest complaints per topic, from a stream of stored reviews.
 
-    The board is its own state: a review that has dropped off it can never return. A delivery
+    The board is its own state: only a revision brings back a review that dropped off. A delivery
     rewrites only the lists that it adds to, and the shares are worked out on reading.
     """
 
@@ -116,11 +117,20 @@ class TopicBoard(LiveTable):
             .agg(
                 F.sum("topic_count").alias("topic_count"),
                 F.collect_list(entry).alias("entries"),
-                F.max("delivery").eqNullSafe(number).alias("is_replay"),
+                (F.max("delivery") >= number).eqNullSafe(True).alias("is_replay"),
             )
         )
         self._board.merge(lists.filter(~F.col("is_replay")).withColumn("delivery", F.lit(number)))
 
+    def revise(self, gone: DataFrame, standing: DataFrame, number: int) -> None:
+        lists = (
+            newest_per_group(standing, APP_TOPIC, self._limit)
+            .groupBy(*APP_TOPIC, F.col("group_rows").alias("topic_count"))
+            .agg(F.collect_list(F.struct(*_BOARD_ENTRY.names)).alias("entries"))
+        )
+        revised = gone.select(*APP_TOPIC).distinct().join(lists, APP_TOPIC, "left")
+        self._board.merge(revised.withColumn("delivery", F.lit(number)), F.isnull("entries"))
+
     def read(self) -> DataFrame:
         count = F.col("topic_count")
         share = rounded_ratio(count * 100, F.sum(count).over(Window.partitionBy("app_id")))
@@ -128,7 +138,7 @@ class TopicBoard(LiveTable):
         return lists.select(*APP_TOPIC, F.inline("entries"), count, "share_pct").drop("review_id")
 
 
-class ComplaintBursts(LiveTable):
+class ComplaintBursts(RevisableView):
     """Runs of complaints about one app and topic that follow each other within less than an hour.
 
     Complaints of the same clock hour always belong together, so a delivery is first reduced to one
@@ -147,17 +157,23 @@ class ComplaintBursts(LiveTable):
         return labelled(dated(reviews)).select(*REVIEW_KEY, "topic", "reviewed_at")
 
     def apply(self, delivery: DataFrame, number: int) -> None:
-        new = self._seen.first_arrivals(delivery, number)
-        hours = new.groupBy(*APP_TOPIC, hour_start(F.col("reviewed_at")).alias("hour")).agg(
-            F.min("reviewed_at").alias("started_at"),
-            F.max("reviewed_at").alias("ended_at"),
-            F.count("*").alias("complaint_count"),
-        )
-        hours = hours.withColumn("part", month_number(F.col("hour"))).drop("hour")
+        hours = _hourly_spans(self._seen.first_arrivals(delivery, number))
         hours, seen = measure_while(checkpoint, hours, months=F.collect_set("part"))
         spans = self._spans.read(seen["months"]).unionByName(hours)
         self._spans.replace(seen["months"], _chain(spans, [*APP_TOPIC, "part"]), version=number)
 
+    def revise(self, gone: DataFrame, standing: DataFrame, number: int) -> None:
+        """A complaint that is stored more than once counts until its last copy is gone."""
+        month = month_number(F.col("reviewed_at"))
+        gone, seen = measure_while(checkpoint, gone.distinct(), months=F.collect_set(month))
+        standing = standing.filter(month.isin(seen["months"])).distinct()
+        judged = flag_matching(gone, standing, gone.columns, "stands")
+        self._seen.table.merge(judged.filter(~F.col("stands")), remove_if=F.lit(True))
+        spans = flag_matching(self._spans.read(seen["months"]), gone, APP_TOPIC, "is_stale")
+        redone = _chain(_hourly_spans(standing), [*APP_TOPIC, "part"])
+        spans = union_all([spans.filter(~F.col("is_stale")), redone])
+        self._spans.replace(seen["months"], spans, version=number)
+
     def read(self) -> DataFrame:
         """Lone complaints are kept for late arrivals to join, but aren't bursts."""
         spans, hour = self._spans.read().drop("part"), F.expr("INTERVAL 1 HOUR")
@@ -166,6 +182,15 @@ class ComplaintBursts(LiveTable):
         return joined.filter(F.col("complaint_count") > 1)
 
 
+def _hourly_spans(complaints: DataFrame) -> DataFrame:
+    hours = complaints.groupBy(*APP_TOPIC, hour_start(F.col("reviewed_at")).alias("hour")).agg(
+        F.min("reviewed_at").alias("started_at"),
+        F.max("reviewed_at").alias("ended_at"),
+        F.count("*").alias("complaint_count"),
+    )
+    return hours.withColumn("part", month_number(F.col("hour"))).drop("hour")
+
+
 def _chain(spans: DataFrame, by: list[str]) -> DataFrame:
     in_time = Window.partitionBy(*by).orderBy("started_at")
     reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
