@@ -7,6 +7,7 @@ bound of summed coordinate minima. The surviving pairs are verified on their shi
 Tasks emit spanning trees, and skip pairs that are connected already. So a cell that is crowded with
 near copies costs about as much as its sets do, not their pairs: it is first linked within small
 random pages, and only the sets left outside its largest component then meet all the others.
+`link_counts` verifies the skipped pairs too, to tell each document's number of partners.
 """
 
 from collections.abc import Iterator
@@ -44,27 +45,68 @@ def similar_groups(
     Rows without a `doc_id` link too, but name no component. Repeated rows each get their result.
     A task indexes up to about twice `page_sets` sets at a time; that changes no result.
     """
-    if not 0 < min_percent <= 100:
-        raise ValueError("min_percent must be from 1 to 100.")
-    texts = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
-    rows = materialize(meeting_cells(texts, shingle_words, min_percent))
-    sets = materialize(
-        rows.filter(F.size("cells") > 0)
-        .groupBy("digest")
-        .agg(
-            F.min("doc_id").alias("first_id"),
-            F.min(F.struct(_source(), "n_shingles", "cells")).alias("any"),
+    sets = DistinctSets(docs, shingle_words, min_percent)
+    return sets.documents(_link_sets(sets, min_percent, page_sets)).drop("digest")
+
+
+class DistinctSets:
+    """The distinct shingle sets that may have a partner, as a `table` of numbered nodes.
+
+    Each has its `digest`, its `cells` and its number of `copies` among the documents.
+    """
+
+    def __init__(self, docs: DataFrame, shingle_words: int, min_percent: int):
+        if not 0 < min_percent <= 100:
+            raise ValueError("min_percent must be from 1 to 100.")
+        self._shingle_words = shingle_words
+        self._texts = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
+        self._rows = materialize(meeting_cells(self._texts, shingle_words, min_percent))
+        node = F.monotonically_increasing_id().alias("node")
+        self.table = materialize(
+            self._rows.filter(F.size("cells") > 0)
+            .groupBy("digest")
+            .agg(
+                F.min("doc_id").alias("first_id"),
+                F.count("*").alias("copies"),
+                F.min(F.struct(_source(), "n_shingles", "cells")).alias("any"),
+            )
+            .select(node, "digest", "first_id", "copies", "any.*")
+        )
+
+    def members(self, page_sets: int) -> tuple[DataFrame, int]:
+        """Each `node` in each `cell` that it shares, with the cell's `pages`; and their maximum."""
+        places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
+        members = self.table.select("node", "source", places, F.explode("cells").alias("cell"))
+        cells = (
+            members.groupBy("cell")
+            .agg(F.count("*").alias("sets"), F.ceil(F.sum("places") / page_sets).alias("pages"))
+            .filter(F.col("sets") > 1)
+        )
+        members, seen = materialize_measured(
+            skew_join(members, cells, ["cell"]), pages=F.zeroifnull(F.max("pages"))
+        )
+        return members, seen["pages"]
+
+    def shingles_of(self, members: DataFrame) -> DataFrame:
+        """The packed `shingles` of each `node` among the members."""
+        width = self._shingle_words
+        shingles = text_function(lambda: lambda part: shingle_sets(part, width), "binary")
+        wanted = Lookup(members.select("source", "node").distinct()).join(
+            self._texts.select(_source(), "text"), ["source"]
+        )
+        distinct = first_per_key(wanted.select("node", "text"), ["node"], ["node"])
+        return materialize(distinct.select("node", shingles("text").alias("shingles")))
+
+    def documents(self, roots: DataFrame) -> DataFrame:
+        """Each `doc_id` with its `n_shingles`, `component_id` and `digest`, given nodes' roots."""
+        rooted = self.table.join(roots, "node", "left")
+        root = F.coalesce("root", "node").alias("root")
+        rooted = materialize(rooted.select("digest", "first_id", root))
+        leaders = rooted.groupBy("root").agg(F.min("first_id").alias("leader"))
+        led = skew_join(rooted, leaders, ["root"]).select("digest", "leader")
+        return skew_join(self._rows, led, ["digest"], "left").select(
+            "doc_id", "n_shingles", F.coalesce("leader", "doc_id").alias("component_id"), "digest"
         )
-        .select(F.monotonically_increasing_id().alias("node"), "digest", "first_id", "any.*")
-    )
-    roots = _link_sets(sets, texts, shingle_words, min_percent, page_sets)
-    rooted = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rooted = materialize(rooted.select("digest", "first_id", "root"))
-    leaders = rooted.groupBy("root").agg(F.min("first_id").alias("leader"))
-    led = skew_join(rooted, leaders, ["root"]).select("digest", "leader")
-    return skew_join(rows, led, ["digest"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("leader", "doc_id").alias("component_id")
-    )
 
 
 def _source() -> Column:
@@ -72,32 +114,14 @@ def _source() -> Column:
     return F.struct(F.zeroifnull("doc_id").alias("doc_id"), "text_hash").alias("source")
 
 
-def _link_sets(
-    sets: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int, page_sets: int
-) -> DataFrame:
+def _link_sets(sets: DistinctSets, min_percent: int, page_sets: int) -> DataFrame:
     """The smallest reachable `root` of each set's `node` that isn't its component's smallest."""
-    places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
-    members = sets.select("node", "source", places, F.explode("cells").alias("cell"))
-    cells = (
-        members.groupBy("cell")
-        .agg(F.count("*").alias("sets"), F.ceil(F.sum("places") / page_sets).alias("pages"))
-        .filter(F.col("sets") > 1)
-    )
-    members, seen = materialize_measured(
-        skew_join(members, cells, ["cell"]), pages=F.zeroifnull(F.max("pages"))
-    )
-    if not seen["pages"]:
+    members, most_pages = sets.members(page_sets)
+    if not most_pages:
         return members.select("node", F.col("node").alias("root"))
-
-    shingles = text_function(lambda: lambda part: shingle_sets(part, shingle_words), "binary")
-    wanted = Lookup(members.select("source", "node").distinct()).join(
-        texts.select(_source(), "text"), ["source"]
-    )
-    distinct = first_per_key(wanted.select("node", "text"), ["node"], ["node"])
-    shingled = materialize(distinct.select("node", shingles("text").alias("shingles")))
-
+    shingled = sets.shingles_of(members)
     roots = connected_components(_link_tiles(_own_pages(members), shingled, min_percent))
-    if seen["pages"] == 1:
+    if most_pages == 1:
         return roots
     strays = _stray_tiles(members.filter(F.col("pages") > 1), roots, page_sets)
     return connected_components(roots.union(_link_tiles(strays, shingled, min_percent)))
