@@ -1,4 +1,4 @@
-"""Fetches that land as JSON lines, of which some may be cut off or mistyped."""
+"""Fetches that land as JSON lines or Parquet files, of which some may be cut off or mistyped."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from starsift.functions.dates import parse_iso_time
 from starsift.operators.lineage import checkpoint, measure_while
 from starsift.sources.json_lines import good_lines, parse_objects
 from starsift.sources.landed import stream_landed
+from starsift.sources.parquet_files import read_sound_files
 from starsift.sources.schemas import FEED, LONG, TEXT, schema
 from starsift.sources.tables import KeyedTable
 
@@ -35,7 +36,7 @@ def readable_records(lines: DataFrame) -> DataFrame:
 
 
 class FetchQuarantine:
-    """The lines of fetch files that the ingests into a store have set aside."""
+    """The lines of fetch files, and whole files, that the ingests into a store have set aside."""
 
     def __init__(self, spark: SparkSession, store_path: str):
         self._table = KeyedTable(spark, f"{store_path}/damaged", _BAD_LINE, ["file", "digest"])
@@ -55,6 +56,17 @@ class FetchQuarantine:
             self._table.merge(noted)
         return good_lines(parsed).select(*FEED.names)
 
+    def sift_files(self, listed: DataFrame) -> DataFrame:
+        """Note the broken ones of some listed Parquet files, and return the others' feed rows.
+
+        Such a file stays where it landed, and counts as one line without a `payload`. Once it is
+        mended there, a batch ingest of the folder takes it in.
+        """
+        records, damaged = read_sound_files(listed, FEED)
+        if damaged.size:
+            self._table.merge(damaged.table.withColumns({"digest": F.lit(""), "copies": F.lit(1)}))
+        return records
+
     def read(self) -> DataFrame:
         """One row per bad line: its `file`, its `payload` byte for byte, and the `reason`."""
         each_copy = F.explode(F.sequence(F.lit(1), "copies"))

@@ -32,3 +32,15 @@ def follow_lines(
         ingest.by_id(quarantine.sift(delivery), first_sightings)
 
     return for_each_delivery(lines, take, progress_path, every)
+
+
+def follow_files(
+    ingest: Ingest, listed: DataFrame, progress_path: str, every: str | None = None
+) -> StreamingQuery:
+    """Like `follow_feed`, for `stream_files` in Parquet. Broken files are quarantined."""
+    quarantine = FetchQuarantine(ingest.store.spark, ingest.store.path)
+
+    def take(delivery: DataFrame, _number: int) -> None:
+        ingest.by_id(quarantine.sift_files(delivery), first_sightings)
+
+    return for_each_delivery(listed, take, progress_path, every)
