@@ -73,7 +73,8 @@ LABELLING = Dialogue(TOPIC, _label)
 TRANSLATION = Dialogue(TRANSLATE, _translate)
 TRANSLATION_REPAIR = Dialogue(TRANSLATE, _repair)
 
-# Both tasks as above, but a pass that gets no reply ends with none.
+# As above, but a pass that gets no reply ends with none.
+REPAIR_WITHOUT_FALLBACK = Dialogue(TRANSLATE, partial(_repair, fallback=None))
 WITHOUT_FALLBACKS = (
     Dialogue(TRANSLATE, partial(_translate, fallback=None)),
     Dialogue(TOPIC, partial(_label, fallback=None)),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.ingest.outages import copy_tasks
+from starsift.ingest.repairs import DeferringRepair
 from starsift.operators.lineage import materialize
 from starsift.operators.multisets import surplus
 from starsift.operators.parallelism import spread
@@ -95,6 +96,7 @@ def rewrite_store(source: ReviewStore, target: ReviewStore) -> None:
     if not target.fetches.table.exists():
         target.fetches.table.replace(source.fetches.confirmed())
     copy_tasks(source, target)
+    DeferringRepair(source).copy_to(target)
 
 
 def _sort_out(lines: DataFrame, store: ReviewStore) -> DataFrame:
