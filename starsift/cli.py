@@ -16,6 +16,7 @@ from starsift.ingest.current import CurrentReviews
 from starsift.ingest.cycle import run_cycle
 from starsift.ingest.daily import Ingest
 from starsift.ingest.outages import DeferringRun, read_tasks
+from starsift.ingest.repairs import DeferringRepair
 from starsift.plans.catalog import all_queries
 from starsift.reports import listings, lists
 from starsift.reports.dashboard import build_report
@@ -27,9 +28,10 @@ from starsift.sources.fetch_files import FetchQuarantine, read_lines, readable_r
 from starsift.sources.landed import in_locale, read_landed, stream_landed
 from starsift.sources.legacy import DOCUMENTS_PER_FILE, export_enriched, read_dump
 from starsift.sources.marker import RefreshMarker
+from starsift.sources.parquet_files import list_files, stream_files
 from starsift.sources.store import ReviewStore
 from starsift.streaming.complaints import ComplaintBursts, TopicBoard, UnansweredComplaints
-from starsift.streaming.ingest import follow_feed, follow_lines
+from starsift.streaming.ingest import follow_feed, follow_files, follow_lines
 from starsift.streaming.model_calls import EnrichmentLag, ModelHealth
 from starsift.streaming.ratings import LiveDailyRatings
 from starsift.streaming.withdrawals import RevisableView, TakingBack
@@ -93,13 +95,15 @@ def _follow(spark: SparkSession, options: Options) -> None:
     ingest, progress = _ingest_job(spark, options), f"{options.store}/progress"
     if options.format == "json":
         follow, feed = follow_lines, stream_lines(spark, options.feed)
+    elif options.skip_damaged:
+        follow, feed = follow_files, stream_files(spark, options.feed)
     else:
         follow, feed = follow_feed, stream_landed(spark, options.feed, schemas.FEED)
     follow(ingest, feed, progress, options.every).awaitTermination()
 
 
 def _damaged(spark: SparkSession, options: Options) -> None:
-    """List the lines of fetch files that the ingest set aside, with their files and reasons."""
+    """List the lines and files of fetches that the ingest set aside, with the reasons."""
     _deliver(FetchQuarantine(spark, options.store).read(), options)
 
 
@@ -121,7 +125,13 @@ def _enrich(spark: SparkSession, options: Options) -> None:
 
 def _repair(spark: SparkSession, options: Options) -> None:
     """Replace a store's malformed translations."""
-    _deliver(upkeep.repair_store(_store(spark, options), _model(spark, options)), options)
+    store, model = _store(spark, options), _model(spark, options)
+    if _defers(options) or options.fallbacks:
+        repair = DeferringRepair(store, options.fallbacks)
+        repair.run(model, options.max_failures)
+        _deliver(repair.read(), options)
+    else:
+        _deliver(upkeep.repair_store(store, model), options)
 
 
 def _reindex(spark: SparkSession, options: Options) -> None:
@@ -266,7 +276,10 @@ def _feed(spark: SparkSession, options: Options, take_lines: Callable) -> DataFr
 
 
 def _sifted_feed(spark: SparkSession, options: Options) -> DataFrame:
-    return _feed(spark, options, FetchQuarantine(spark, options.store).sift)
+    quarantine = FetchQuarantine(spark, options.store)
+    if options.skip_damaged and options.format == "parquet":
+        return quarantine.sift_files(list_files(spark, options.feed))
+    return _feed(spark, options, quarantine.sift)
 
 
 def _storefront_feed(spark: SparkSession, options: Options) -> DataFrame:
@@ -331,7 +344,7 @@ def _loading_commands(command: Callable) -> None:
     add("--whole", action="store_true", help="a separate collection: equal documents count anew")
     add("--store", required=True, help="the store's folder")
 
-    ingest_options = _store_options, _deferral_options, _locale_options, _format_option
+    ingest_options = _store_options, _deferral_options, _locale_options, _fetch_options
     add = command(_ingest, *ingest_options)
     add("--feed", required=True, help="the landed fetches")
     add("--rule", choices=["id", "id-or-name"], default="id", help="how to spot known reviews")
@@ -349,11 +362,13 @@ def _loading_commands(command: Callable) -> None:
 
 def _upkeep_commands(command: Callable) -> None:
     command(_enrich, _store_options, _deferral_options)
-    command(_repair, _store_options, _model_options, _output_option)
     command(_resume, _store_options, _model_options, _breaker_option, _output_option)
     command(_consolidate, _store_options)
     command(_superseded, _store_options)
 
+    add = command(_repair, _store_options, _deferral_options, _output_option)
+    add("--fallbacks", action="store_true", help="also replace stored fallbacks; implies --defer")
+
     add = command(_reindex, _store_options)
     add("--buckets", type=int, required=True, help="about one per ten million reviews")
 
@@ -463,6 +478,12 @@ def _format_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--format", choices=["parquet", "json"], default="parquet")
 
 
+def _fetch_options(parser: argparse.ArgumentParser) -> None:
+    _format_option(parser)
+    purpose = "set broken Parquet fetch files aside, as is always done with broken JSON lines"
+    parser.add_argument("--skip-damaged", action="store_true", help=purpose)
+
+
 def _every_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--every", help="keep running, looking for files this often: '10 minutes'")
 

@@ -1,17 +1,5 @@
 WITH complaints AS (
     SELECT DISTINCT app_id, review_id, topic, reviewed_at
     FROM ($reviews) WHERE reviewed_at IS NOT NULL AND topic_no IS NOT NULL
-),
-gaps AS (
-    SELECT *, reviewed_at >= lag(reviewed_at) OVER (PARTITION BY app_id, topic ORDER BY reviewed_at)
-                             + INTERVAL 60 MINUTE AS opens
-    FROM complaints
-),
-numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY app_id, topic ORDER BY reviewed_at)
-               AS burst
-    FROM gaps
 )
-SELECT app_id, topic, min(reviewed_at) AS started_at, max(reviewed_at) AS ended_at,
-       count(*) AS complaint_count
-FROM numbered GROUP BY app_id, topic, burst HAVING count(*) >= 2
+SELECT * FROM ($bursts)

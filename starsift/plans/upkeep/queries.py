@@ -12,6 +12,7 @@ from starsift.ingest.backfill import seed_store
 from starsift.ingest.current import CurrentReviews
 from starsift.ingest.daily import Ingest
 from starsift.ingest.known import unseen_reviews
+from starsift.ingest.repairs import DeferringRepair
 from starsift.ingest.sightings import first_sightings, version_history
 from starsift.operators.lineage import materialize, save_table, work_folder
 from starsift.plans.workspace import recorded_model, working_marker, working_store
@@ -41,6 +42,15 @@ def repair_stored_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.repair_store(working_store(data), recorded_model(data)).drop("cut_short")
 
 
+def repair_without_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask in two runs about malformed and fallback translations, and return each row's attempts."""
+    data = DataFolder(spark, data_dir)
+    repair, model = DeferringRepair(working_store(data), fallbacks=True), recorded_model(data)
+    repair.run(model)
+    repair.run(model)
+    return repair.read()
+
+
 def export_enriched_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the backlog, export the store with all its replies, and return the documents."""
     data, path = DataFolder(spark, data_dir), work_folder(spark, "documents")
