@@ -111,7 +111,9 @@ class MergingTable(BatchTable):
         With a folder of its own for a `start_note`, a new stream begins with the segments of that
         moment, so their batches needn't exist any more. Without one, it begins with the batches.
         """
-        appended = stream_landed(self.spark, self.path, layout)
+        parent, _, name = self.path.rpartition("/")
+        # As a pattern, the folder needn't exist before the first batch.
+        appended = stream_landed(self.spark, f"{parent}/{{{name}}}", layout)
         number = F.regexp_extract("_metadata.file_path", r".*/batch=(\d+)", 1).cast("long")
         merged = []
         for span in [] if start_note is None else self._starting_segments(start_note):

@@ -76,6 +76,7 @@ def test_the_command_line_takes_rows_back(spark, store, tmp_path):
         main(f"watch topic-board --take-back {folders}".split())
         return rows_of(spark.read.parquet(f"{tmp_path}/{output}"), "row_no", F.hour("reviewed_at"))
 
+    assert watch("unwritten") == []
     store.append(reviews_of(spark, complaint("10:00"), complaint("11:00")))
     assert watch("before") == [(1, 11), (2, 10)]
     store.withdraw(store.read().filter("review_id = '11:00'"))
