@@ -25,13 +25,14 @@ from starsift.reports.rollup import DailyRollup
 from starsift.session import build_session
 from starsift.sources import schemas
 from starsift.sources.fetch_files import FetchQuarantine, read_lines, readable_records, stream_lines
+from starsift.sources.held_parts import HeldParts
 from starsift.sources.landed import in_locale, read_landed, stream_landed
 from starsift.sources.legacy import DOCUMENTS_PER_FILE, export_enriched, read_dump
 from starsift.sources.marker import RefreshMarker
 from starsift.sources.parquet_files import list_files, stream_files
 from starsift.sources.store import ReviewStore
 from starsift.streaming.complaints import ComplaintBursts, TopicBoard, UnansweredComplaints
-from starsift.streaming.ingest import follow_feed, follow_files, follow_lines
+from starsift.streaming.ingest import follow_feed, follow_files, follow_lines, follow_parts
 from starsift.streaming.model_calls import EnrichmentLag, ModelHealth
 from starsift.streaming.ratings import LiveDailyRatings
 from starsift.streaming.withdrawals import RevisableView, TakingBack
@@ -91,15 +92,19 @@ def _cycle(spark: SparkSession, options: Options) -> None:
 
 
 def _follow(spark: SparkSession, options: Options) -> None:
-    """Ingest by id as a restartable stream, which reads each landed file once."""
-    ingest, progress = _ingest_job(spark, options), f"{options.store}/progress"
+    """Ingest as a restartable stream, which reads each landed file once."""
+    ingest, quarantine = _ingest_job(spark, options), FetchQuarantine(spark, options.store)
     if options.format == "json":
-        follow, feed = follow_lines, stream_lines(spark, options.feed)
+        follow, sift, feed = follow_lines, quarantine.sift, stream_lines(spark, options.feed)
     elif options.skip_damaged:
-        follow, feed = follow_files, stream_files(spark, options.feed)
+        follow, sift, feed = follow_files, quarantine.sift_files, stream_files(spark, options.feed)
     else:
-        follow, feed = follow_feed, stream_landed(spark, options.feed, schemas.FEED)
-    follow(ingest, feed, progress, options.every).awaitTermination()
+        follow, sift, feed = follow_feed, None, stream_landed(spark, options.feed, schemas.FEED)
+    if options.rule == "id":
+        query = follow(ingest, feed, f"{options.store}/progress", options.every)
+    else:
+        query = follow_parts(ingest, feed, f"{options.store}/parts", options.every, sift)
+    query.awaitTermination()
 
 
 def _damaged(spark: SparkSession, options: Options) -> None:
@@ -147,7 +152,8 @@ def _consolidate(spark: SparkSession, options: Options) -> None:
 
 def _superseded(spark: SparkSession, options: Options) -> None:
     """List a store's folders that may go once running reads have ended and streams caught up."""
-    for folder in _store(spark, options).superseded():
+    parts = HeldParts(spark, f"{options.store}/parts").superseded(options.complete_before)
+    for folder in _store(spark, options).superseded() + parts:
         print(folder)
 
 
@@ -345,9 +351,8 @@ def _loading_commands(command: Callable) -> None:
     add("--store", required=True, help="the store's folder")
 
     ingest_options = _store_options, _deferral_options, _locale_options, _fetch_options
-    add = command(_ingest, *ingest_options)
+    add = command(_ingest, *ingest_options, _rule_option)
     add("--feed", required=True, help="the landed fetches")
-    add("--rule", choices=["id", "id-or-name"], default="id", help="how to spot known reviews")
 
     add = command(_cycle, *ingest_options)
     add("--lines", required=True, help="the landed export lines")
@@ -356,7 +361,7 @@ def _loading_commands(command: Callable) -> None:
     add("--output", required=True, help="a new folder for the report's sections")
     add("--today", type=date.fromisoformat, default=date.today())
 
-    add = command(_follow, *ingest_options, _every_option)
+    add = command(_follow, *ingest_options, _rule_option, _every_option)
     add("--feed", required=True, help="the folder that fetches land in")
 
 
@@ -364,7 +369,10 @@ def _upkeep_commands(command: Callable) -> None:
     command(_enrich, _store_options, _deferral_options)
     command(_resume, _store_options, _model_options, _breaker_option, _output_option)
     command(_consolidate, _store_options)
-    command(_superseded, _store_options)
+
+    add = command(_superseded, _store_options)
+    purpose = "no more parts will land of fetches from before this day"
+    add("--complete-before", type=date.fromisoformat, default=date.min, help=purpose)
 
     add = command(_repair, _store_options, _deferral_options, _output_option)
     add("--fallbacks", action="store_true", help="also replace stored fallbacks; implies --defer")
@@ -484,6 +492,11 @@ def _fetch_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--skip-damaged", action="store_true", help=purpose)
 
 
+def _rule_option(parser: argparse.ArgumentParser) -> None:
+    purpose = "how to spot known reviews"
+    parser.add_argument("--rule", choices=["id", "id-or-name"], default="id", help=purpose)
+
+
 def _every_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--every", help="keep running, looking for files this often: '10 minutes'")
 

@@ -53,6 +53,13 @@ def format_refresh_time(moment: Column, offset_hours: int = REFRESH_OFFSET_HOURS
     return F.concat(day, F.lit(" at "), F.substring_index(format_time(local), " ", -1))
 
 
+def parse_refresh_time(text: Column, offset_hours: int = REFRESH_OFFSET_HOURS) -> Column:
+    """The reverse of `format_refresh_time`, to the second; any other text gives null."""
+    day = F.try_to_date(F.regexp_extract(text, r", (\w+ \d\d \d{4}) at ", 1), "MMMM dd yyyy")
+    local = parse_time(F.concat(day.cast("string"), F.lit(" "), F.substring_index(text, " ", -1)))
+    return local - F.make_dt_interval(hours=F.lit(offset_hours))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The whole seconds from `start` to `end`."""
     return (end - start).cast("bigint")

@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 from contextlib import AbstractContextManager
+from copy import copy
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.dates import format_refresh_time, time_literal
+from starsift.functions.dates import format_refresh_time, parse_refresh_time, time_literal
 from starsift.sources.schemas import REFRESH_MARKER
 from starsift.sources.tables import SnapshotTable
 
@@ -19,6 +20,13 @@ class RefreshMarker:
         self._spark = spark
         self._table = SnapshotTable(spark, path, REFRESH_MARKER)
         self._initial = initial
+        self._is_forward_only = False
+
+    def forward_only(self) -> "RefreshMarker":
+        """The same marker for jobs that take in old fetches: no stamp of theirs sets it back."""
+        marker = copy(self)
+        marker._is_forward_only = True
+        return marker
 
     def read(self) -> DataFrame:
         """The marker's `last_updated`."""
@@ -26,6 +34,10 @@ class RefreshMarker:
             return self._initial
         return self._table.read()
 
+    def time(self) -> datetime | None:
+        """The time of the run that the marker shows, if it shows one."""
+        return self.read().agg(F.max(parse_refresh_time(F.col("last_updated")))).first()[0]
+
     def stamp(self, run_time: datetime) -> None:
         """Replace the marker, or create it, with the time of a run."""
         run = self._spark.range(1, numPartitions=1).toDF("step")
@@ -37,6 +49,8 @@ class RefreshMarker:
 
         `runs` has each one's `run_time`, and its `step` from 0 up.
         """
+        if self._is_forward_only and (shown := self.time()):
+            runs = runs.withColumn("run_time", F.greatest("run_time", time_literal(shown)))
         in_words = format_refresh_time(F.col("run_time"))
         return self._table.stage(runs.withColumn("last_updated", in_words))
 

@@ -1,11 +1,15 @@
 """The recurring ingest as a stream."""
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.ingest.daily import Ingest
 from starsift.ingest.sightings import first_sightings
 from starsift.sources.fetch_files import FetchQuarantine
+from starsift.sources.held_parts import HeldParts
 from starsift.streaming.deliveries import for_each_delivery
 
 
@@ -44,3 +48,27 @@ def follow_files(
         ingest.by_id(quarantine.sift_files(delivery), first_sightings)
 
     return for_each_delivery(listed, take, progress_path, every)
+
+
+def follow_parts(
+    ingest: Ingest,
+    landed: DataFrame,
+    path: str,
+    every: str | None = None,
+    sift: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
+    """Start ingesting by the id-or-name rule, however the fetches are split over the files.
+
+    After each delivery, the store has the rows that one batch job over all files so far would give.
+    The `HeldParts` that this takes lie under `path`, beside the stream's progress. `sift`, a method
+    of a `FetchQuarantine`, turns a delivery of lines or files into feed rows.
+    """
+    parts = HeldParts(ingest.store.spark, path)
+    ingest = replace(ingest, marker=ingest.marker.forward_only())
+
+    def take(delivery: DataFrame, number: int) -> None:
+        parts.add(sift(delivery) if sift else delivery, str(number))
+        with parts.changed_fetches() as feed:
+            ingest.by_id_or_name(feed)
+
+    return for_each_delivery(landed, take, f"{path}/progress", every)
