@@ -2,20 +2,21 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.enrichment.live import ChatEndpoint, LiveModel
 from starsift.enrichment.model import Model
 from starsift.enrichment.recorded import RecordedModel
+from starsift.enrichment.schedule import RetrySchedule
 from starsift.functions.dates import END_SLACK_DAYS
 from starsift.ingest import upkeep
 from starsift.ingest.backfill import backfill, import_documents, merge_dump, rewrite_store
 from starsift.ingest.current import CurrentReviews
 from starsift.ingest.cycle import run_cycle
 from starsift.ingest.daily import Ingest
-from starsift.ingest.outages import DeferringRun, read_tasks
+from starsift.ingest.outages import DeferringRun, read_postponed, read_tasks
 from starsift.ingest.repairs import DeferringRepair
 from starsift.plans.catalog import all_queries
 from starsift.reports import listings, lists
@@ -115,15 +116,20 @@ def _damaged(spark: SparkSession, options: Options) -> None:
 def _resume(spark: SparkSession, options: Options) -> None:
     """Ask again about the tasks that ingests deferred, and list those that are still open."""
     store = _store(spark, options)
-    DeferringRun(store, _model(spark, options), options.max_failures).finish()
+    DeferringRun(store, _model(spark, options), *_patience(options)).finish()
     _deliver(read_tasks(store).filter("status = 'deferred'"), options)
 
 
+def _postponed(spark: SparkSession, options: Options) -> None:
+    """List the complaints that a working model left open, and when each is next asked about."""
+    _deliver(read_postponed(_store(spark, options)), options)
+
+
 def _enrich(spark: SparkSession, options: Options) -> None:
     """Translate and label the stored complaints that never were."""
     store, model = _store(spark, options), _model(spark, options)
     if _defers(options):
-        upkeep.enrich_or_defer_backlog(store, model, options.max_failures)
+        upkeep.enrich_or_defer_backlog(store, model, *_patience(options))
     else:
         upkeep.enrich_backlog(store, model)
 
@@ -133,7 +139,7 @@ def _repair(spark: SparkSession, options: Options) -> None:
     store, model = _store(spark, options), _model(spark, options)
     if _defers(options) or options.fallbacks:
         repair = DeferringRepair(store, options.fallbacks)
-        repair.run(model, options.max_failures)
+        repair.run(model, *_patience(options))
         _deliver(repair.read(), options)
     else:
         _deliver(upkeep.repair_store(store, model), options)
@@ -298,11 +304,16 @@ def _marker(spark: SparkSession, options: Options) -> RefreshMarker:
 
 def _ingest_job(spark: SparkSession, options: Options) -> Ingest:
     parts = _store(spark, options), _marker(spark, options), _model(spark, options)
-    return Ingest(*parts, options.lang, options.country, _defers(options), options.max_failures)
+    return Ingest(*parts, options.lang, options.country, _defers(options), *_patience(options))
 
 
 def _defers(options: Options) -> bool:
-    return options.defer or options.max_failures is not None
+    return options.defer or _patience(options) != (None, None)
+
+
+def _patience(options: Options) -> tuple[int | None, RetrySchedule | None]:
+    hours = options.retry_after
+    return options.max_failures, None if hours is None else RetrySchedule(timedelta(hours=hours))
 
 
 def _model(spark: SparkSession, options: Options) -> Model:
@@ -367,7 +378,8 @@ def _loading_commands(command: Callable) -> None:
 
 def _upkeep_commands(command: Callable) -> None:
     command(_enrich, _store_options, _deferral_options)
-    command(_resume, _store_options, _model_options, _breaker_option, _output_option)
+    command(_resume, _store_options, _model_options, _patience_options, _output_option)
+    command(_postponed, _store_options, _output_option)
     command(_consolidate, _store_options)
 
     add = command(_superseded, _store_options)
@@ -464,12 +476,14 @@ def _deferral_options(parser: argparse.ArgumentParser) -> None:
     _model_options(parser)
     purpose = "leave what the model doesn't answer to later runs, instead of storing fallbacks"
     parser.add_argument("--defer", action="store_true", help=purpose)
-    _breaker_option(parser)
+    _patience_options(parser)
 
 
-def _breaker_option(parser: argparse.ArgumentParser) -> None:
+def _patience_options(parser: argparse.ArgumentParser) -> None:
     purpose = "defer the rest unasked after so many failed calls in a row"
     parser.add_argument("--max-failures", type=int, help=purpose)
+    purpose = "let what a working model leaves open wait so long, and twice as long each time"
+    parser.add_argument("--retry-after", type=float, metavar="HOURS", help=purpose)
 
 
 def _range_option(parser: argparse.ArgumentParser) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starsift.enrichment.enrich import enrich
 from starsift.enrichment.model import Model
 from starsift.enrichment.saved import SavedReplies
+from starsift.enrichment.schedule import RetrySchedule
 from starsift.ingest import known
 from starsift.ingest.id_or_name import FETCHES_PER_PASS, admit_in_passes
 from starsift.ingest.late_parts import DueFetches
@@ -26,7 +27,8 @@ class Ingest:
     """Appends the new reviews of one storefront to a store, unenriched if there is no model.
 
     What the model doesn't answer gets a fallback. With `defer`, it is left open for later runs
-    instead, and `max_failures` in a row stop a run's asking; see `DeferringRun`.
+    instead. Then `max_failures` in a row stop a run's asking, and a `schedule` spaces out the tries
+    of what keeps failing; see `DeferringRun`.
     """
 
     store: ReviewStore
@@ -36,11 +38,12 @@ class Ingest:
     country: str = HOME_COUNTRY
     defer: bool = False
     max_failures: int | None = None
+    schedule: RetrySchedule | None = None
 
     def __post_init__(self):
         if self.defer and self.model is None:
             raise ValueError("Deferring takes a model.")
-        if self.max_failures is not None and not self.defer:
+        if (self.max_failures is not None or self.schedule) and not self.defer:
             raise ValueError("A run can only stop asking if it may defer the rest.")
 
     def by_id(self, feed: DataFrame, pick: known.Pick = latest_sightings) -> None:
@@ -90,7 +93,7 @@ class Ingest:
 
     def _replies(self) -> SavedReplies | DeferringRun:
         if self.defer:
-            return DeferringRun(self.store, self.model, self.max_failures)
+            return DeferringRun(self.store, self.model, self.max_failures, self.schedule)
         return SavedReplies(self.store.spark, f"{self.store.path}/replies", self.model)
 
     def _own_rows(self, feed: DataFrame) -> DataFrame:

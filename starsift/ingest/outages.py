@@ -20,6 +20,7 @@ from starsift.enrichment.dialogues import WITHOUT_FALLBACKS
 from starsift.enrichment.model import Model, ask_model
 from starsift.enrichment.prompts import TOPIC, TRANSLATE
 from starsift.enrichment.saved import QUESTION_PARTS, portions, question_digest
+from starsift.enrichment.schedule import SCHEDULE_FIELDS, RetrySchedule
 from starsift.functions.labels import normalize_topic
 from starsift.functions.text import is_valid_translation
 from starsift.operators.joins import Lookup, flag_matching, skew_join
@@ -41,6 +42,7 @@ _QUESTION = schema(
     after_id=LONG,
     unsaved=FLAG,
     tried_by=TEXT,
+    **SCHEDULE_FIELDS,
 )
 
 
@@ -63,6 +65,12 @@ def read_tasks(store: ReviewStore) -> DataFrame:
     )
 
 
+def read_postponed(store: ReviewStore) -> DataFrame:
+    """The complaints that a working model left open, with their `misses` and next `due_at`."""
+    missed = _questions(store, "open").read().filter(_is_deferred() & (F.col("misses") > 0))
+    return missed.select(*QUESTION_PARTS, "misses", F.timestamp_seconds("due_at").alias("due_at"))
+
+
 def without_open_questions(reviews: DataFrame, store: ReviewStore) -> DataFrame:
     """The reviews that aren't waiting for a deferring run, and that other jobs may so enrich."""
     opened = _questions(store, "open")
@@ -86,10 +94,19 @@ class DeferringRun:
 
     With `max_failures`, a Spark task stops asking after so many failed calls in a row. Once that
     has happened in a portion that settled nothing, the run defers all the rest unasked.
+
+    With a `schedule`, questions that a working model leaves open sit out ever more runs.
     """
 
-    def __init__(self, store: ReviewStore, model: Model, max_failures: int | None = None):
-        self._store, self._name, self._model_is_down = store, uuid.uuid4().hex, False
+    def __init__(
+        self,
+        store: ReviewStore,
+        model: Model,
+        max_failures: int | None = None,
+        schedule: RetrySchedule | None = None,
+    ):
+        self._store, self._name, self._schedule = store, uuid.uuid4().hex, schedule
+        self._model_is_down = self._model_has_replied = False
         self._model = model if max_failures is None else CircuitBreaker(model, max_failures)
         self._open, self._closed = _questions(store, "open"), _questions(store, "closed")
 
@@ -121,18 +138,23 @@ class DeferringRun:
             self._open.retire()
 
     def _try(self, questions: DataFrame) -> None:
+        if self._schedule:
+            questions = self._schedule.due(questions)
         if self._model_is_down or (questions := checkpoint(questions)).isEmpty():
             return
         for portion in portions(questions, self._model.rows_per_save, "question"):
-            counts = {name: F.count_if(name) for name in ("progressed", "unasked")}
+            counts = {name: F.count_if(name) for name in ("replied", "progressed", "unasked")}
             tried, seen = measure_while(checkpoint, self._ask(portion), **counts)
+            self._model_has_replied |= bool(seen["replied"])
+            if self._schedule and self._model_has_replied:
+                tried = self._schedule.postpone(tried, _is_deferred() & F.col("asked"))
             self._open.merge(tried)
             self._model_is_down = bool(seen["unasked"] and not seen["progressed"])
             if self._model_is_down:
                 return
 
     def _ask(self, questions: DataFrame) -> DataFrame:
-        """The questions after one more try, and whether that `progressed` or left any `unasked`."""
+        """The questions after one more try, with flags that tell how it went for any task."""
         spent = {task: F.zeroifnull(f"tasks.{task}.calls") for task in _COLUMNS}
         calls = {task: F.col(f"outcomes.{task}.calls") for task in _COLUMNS}
         translation, label = (F.col(f"outcomes.{task}.reply") for task in (TRANSLATE, TOPIC))
@@ -157,7 +179,9 @@ class DeferringRun:
                 "tasks": F.struct(*map(after, _COLUMNS)),
                 "unsaved": progressed | F.col("unsaved"),
                 "tried_by": F.lit(self._name),
+                "replied": F.coalesce(translation, label).isNotNull(),
                 "progressed": progressed,
+                "asked": F.greatest(*calls.values()) > 0,
                 "unasked": F.least(*calls.values()) == 0,
             }
         )

@@ -13,6 +13,7 @@ from starsift.enrichment.dialogues import REPAIR_WITHOUT_FALLBACK
 from starsift.enrichment.model import Model, ask_model
 from starsift.enrichment.prompts import TRANSLATE
 from starsift.enrichment.saved import QUESTION_PARTS, portions
+from starsift.enrichment.schedule import SCHEDULE_FIELDS, RetrySchedule
 from starsift.functions.text import is_valid_translation
 from starsift.operators.lineage import checkpoint, measure_while
 from starsift.sources.schemas import INT, LONG, TEXT, schema
@@ -29,6 +30,7 @@ _ATTEMPT = schema(
     new_english=TEXT,
     runs=INT,
     calls=INT,
+    **SCHEDULE_FIELDS,
 )
 
 
@@ -43,8 +45,10 @@ class DeferringRepair:
         self._store, self._fallbacks = store, fallbacks
         self._attempts = KeyedTable(store.spark, f"{store.path}/repairs", _ATTEMPT, ["storage_id"])
 
-    def run(self, model: Model, max_failures: int | None = None) -> None:
-        """Try each open row once. `max_failures` ends the asking as in a `DeferringRun`.
+    def run(
+        self, model: Model, max_failures: int | None = None, schedule: RetrySchedule | None = None
+    ) -> None:
+        """Try each open row once. `max_failures` and `schedule` work as in a `DeferringRun`.
 
         Replies are noted before the store is patched, so a stop loses none of them.
         """
@@ -53,9 +57,14 @@ class DeferringRepair:
         faulty = self._store.read().filter(self._is_faulty(F.col("content_english")))
         faulty = checkpoint(faulty.select("storage_id", *QUESTION_PARTS, *ENRICHMENT_COLUMNS))
         unsettled = self._with_attempts(faulty).filter(F.isnull("new_english"))
-        counts = {"settled": F.count("new_english"), "unasked": F.count_if("unasked")}
+        unsettled, has_replied = schedule.due(unsettled) if schedule else unsettled, False
+        counts = {name: F.count_if(name) for name in ("replied", "unasked")}
+        counts["settled"] = F.count("new_english")
         for portion in portions(unsettled, model.rows_per_save, "storage_id"):
             tried, seen = measure_while(checkpoint, _ask(portion, model), **counts)
+            has_replied |= bool(seen["replied"])
+            if schedule and has_replied:
+                tried = schedule.postpone(tried, F.isnull("new_english"))
             self._attempts.merge(tried.filter(~F.col("unasked")))
             if seen["unasked"] and not seen["settled"]:
                 break
@@ -65,25 +74,25 @@ class DeferringRepair:
 
     def read(self) -> DataFrame:
         """Each row that was asked about: its old and new translation, `runs` and `calls`."""
-        return self._attempts.read()
+        return self._attempts.read().drop(*SCHEDULE_FIELDS)
 
     def copy_to(self, target: ReviewStore) -> None:
         """Give a copy of the store these attempts, unless it has some already."""
         attempts = DeferringRepair(target)._attempts
         if self._attempts.exists() and not attempts.exists():
-            attempts.replace(self.read())
+            attempts.replace(self._attempts.read())
 
     def _is_faulty(self, english: Column) -> Column:
         is_malformed = ~is_valid_translation(english)
         return is_malformed | (english == TRANSLATION_FALLBACK) if self._fallbacks else is_malformed
 
     def _with_attempts(self, faulty: DataFrame) -> DataFrame:
-        attempts = self.read().select("storage_id", "new_english", "runs", "calls")
+        attempts = self._attempts.read().drop("app_id", "review_id", "old_english")
         return faulty.join(attempts, "storage_id", "left").fillna(0, ["runs", "calls"])
 
 
 def _ask(rows: DataFrame, model: Model) -> DataFrame:
-    """The rows' attempts after one more try, and whether the breaker left them `unasked`."""
+    """The rows' attempts after one more try; whether the model `replied`, or was `unasked`."""
     reply, asks = (F.col(f"outcomes.{TRANSLATE}.{name}") for name in ("reply", "calls"))
     resumed = rows.withColumn(f"asked_{TRANSLATE}", F.col("calls"))
     return ask_model(resumed, model, [REPAIR_WITHOUT_FALLBACK]).withColumns(
@@ -92,6 +101,7 @@ def _ask(rows: DataFrame, model: Model) -> DataFrame:
             "new_english": F.when(is_valid_translation(reply), reply),
             "runs": F.col("runs") + (asks > 0).cast("int"),
             "calls": F.col("calls") + asks,
+            "replied": reply.isNotNull(),
             "unasked": asks == 0,
         }
     )

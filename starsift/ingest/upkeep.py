@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starsift.enrichment.enrich import enrich, repair_translations
 from starsift.enrichment.model import Model
 from starsift.enrichment.saved import portions
+from starsift.enrichment.schedule import RetrySchedule
 from starsift.functions.labels import is_low_score
 from starsift.functions.text import is_valid_translation
 from starsift.ingest.outages import DeferringRun, without_open_questions
@@ -40,9 +41,14 @@ def enrich_backlog(store: ReviewStore, model: Model) -> None:
         store.patch(enrich(portion, model), first_topic=True)
 
 
-def enrich_or_defer_backlog(store: ReviewStore, model: Model, max_failures: int | None) -> None:
+def enrich_or_defer_backlog(
+    store: ReviewStore,
+    model: Model,
+    max_failures: int | None,
+    schedule: RetrySchedule | None = None,
+) -> None:
     """Like `enrich_backlog`, but what the model doesn't answer is deferred, without a fallback."""
-    run = DeferringRun(store, model, max_failures)
+    run = DeferringRun(store, model, max_failures, schedule)
     run.adopt(_backlog(store))
     run.finish()
 
