@@ -16,6 +16,7 @@ from starsift.ingest.backfill import backfill, import_documents, merge_dump, rew
 from starsift.ingest.current import CurrentReviews
 from starsift.ingest.cycle import run_cycle
 from starsift.ingest.daily import Ingest
+from starsift.ingest.mended import ingest_mended
 from starsift.ingest.outages import DeferringRun, read_postponed, read_tasks
 from starsift.ingest.repairs import DeferringRepair
 from starsift.plans.catalog import all_queries
@@ -25,6 +26,7 @@ from starsift.reports.restatements import restatements
 from starsift.reports.rollup import DailyRollup
 from starsift.session import build_session
 from starsift.sources import schemas
+from starsift.sources.call_logs import broken_calls, readable_calls
 from starsift.sources.fetch_files import FetchQuarantine, read_lines, readable_records, stream_lines
 from starsift.sources.held_parts import HeldParts
 from starsift.sources.landed import in_locale, read_landed, stream_landed
@@ -109,8 +111,16 @@ def _follow(spark: SparkSession, options: Options) -> None:
 
 
 def _damaged(spark: SparkSession, options: Options) -> None:
-    """List the lines and files of fetches that the ingest set aside, with the reasons."""
-    _deliver(FetchQuarantine(spark, options.store).read(), options)
+    """List what a store's ingest set aside, or the broken lines of call logs, with the reasons."""
+    if options.calls:
+        _deliver(broken_calls(read_lines(spark, options.calls)), options)
+    else:
+        _deliver(FetchQuarantine(spark, options.store).read(options.mended), options)
+
+
+def _readmit(spark: SparkSession, options: Options) -> None:
+    """Read the fetch files with damage again, and append by id what they now hold."""
+    ingest_mended(_ingest_job(spark, options))
 
 
 def _resume(spark: SparkSession, options: Options) -> None:
@@ -195,6 +205,8 @@ def _watch(spark: SparkSession, options: Options) -> None:
     kind, inputs = LIVE_TABLES[options.name]
     if missing := [f"--{name}" for name in inputs if getattr(options, name) is None]:
         raise SystemExit(f"{options.name} needs {' and '.join(missing)}.")
+    if options.skip_damaged and options.format != "json":
+        raise SystemExit("Live tables can pass over broken JSON lines only.")
     if not options.take_back:
         table = kind(spark, options.table)
     elif issubclass(kind, RevisableView):
@@ -211,6 +223,8 @@ def _watch(spark: SparkSession, options: Options) -> None:
             return ReviewStore(spark, options.store).stream(table.start_note)
         if name == "feed" and options.format == "json":
             return readable_records(stream_lines(spark, options.feed))
+        if options.skip_damaged:
+            return readable_calls(stream_lines(spark, options.calls))
         layout = schemas.FEED if name == "feed" else schemas.MODEL_CALL
         return stream_landed(spark, getattr(options, name), layout, options.format)
 
@@ -377,6 +391,7 @@ def _loading_commands(command: Callable) -> None:
 
 
 def _upkeep_commands(command: Callable) -> None:
+    command(_readmit, _store_options, _deferral_options, _locale_options)
     command(_enrich, _store_options, _deferral_options)
     command(_resume, _store_options, _model_options, _patience_options, _output_option)
     command(_postponed, _store_options, _output_option)
@@ -409,6 +424,7 @@ def _table_commands(command: Callable) -> None:
     add("--feed", help="the folder that fetches land in")
     add("--calls", help="the folder that the model's call logs land in")
     add("--store", help="the store's folder")
+    add("--skip-damaged", action="store_true", help="pass over broken lines of JSON call logs")
     add("--take-back", action="store_true", help="drop rows that the store withdraws later")
 
 
@@ -431,7 +447,9 @@ def _reading_commands(command: Callable) -> None:
     add("--topic", choices=TOPICS)
 
     command(_restatements, _store_options, _output_option)
-    command(_damaged, _store_options, _output_option)
+
+    add = command(_damaged, _damage_options, _output_option)
+    add("--mended", action="store_true", help="list what readmit found mended instead")
 
     add = command(_preview, _store_options, _choice_options, _output_option)
     add("--rows", type=int, default=5, help="rows per app")
@@ -454,6 +472,12 @@ def _store_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--legacy", help="a document collection that the store continues")
 
 
+def _damage_options(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--store", help="the store's folder")
+    source.add_argument("--calls", help="a folder of call logs in JSON lines")
+
+
 def _choice_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--app", nargs="+", help="app ids; by default all")
     purpose = "read the store as it stood before the fetch of this time"

@@ -1,24 +1,28 @@
 """Fetches that land as JSON lines or Parquet files, of which some may be cut off or mistyped."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.dates import parse_iso_time
+from starsift.operators.joins import union_all
 from starsift.operators.lineage import checkpoint, measure_while
-from starsift.sources.json_lines import good_lines, parse_objects
+from starsift.sources.json_lines import good_lines, parse_records
 from starsift.sources.landed import stream_landed
-from starsift.sources.parquet_files import read_sound_files
-from starsift.sources.schemas import FEED, LONG, TEXT, schema
+from starsift.sources.parquet_files import list_files, read_sound_files, still_present
+from starsift.sources.schemas import FEED, FLAG, LONG, TEXT, empty_table, schema
 from starsift.sources.tables import KeyedTable
 
 # Without these, a record can't be placed.
 _REQUIRED = ("record_id", "app_id", "lang", "country", "fetched_at", "review_id")
 
 _LINE = schema(payload=TEXT)
-_BAD_LINE = schema(file=TEXT, digest=TEXT, payload=TEXT, reason=TEXT, copies=LONG)
+_BAD_LINE = schema(file=TEXT, digest=TEXT, payload=TEXT, reason=TEXT, copies=LONG, mended=FLAG)
+_LINE_KEY = ["file", "digest"]
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Each line under `path` as its `payload`, with its `file`. Only a line feed ends a line."""
     return _with_file(spark.read.load(path, "text", _LINE, lineSep="\n", recursiveFileLookup=True))
 
@@ -32,14 +36,15 @@ def stream_lines(
 
 def readable_records(lines: DataFrame) -> DataFrame:
     """The feed rows among the lines, for jobs that leave the others to the ingest's quarantine."""
-    return good_lines(_parsed(lines)).select(*FEED.names)
+    return good_lines(parse_records(lines, FEED, _REQUIRED)).select(*FEED.names)
 
 
 class FetchQuarantine:
     """The lines of fetch files, and whole files, that the ingests into a store have set aside."""
 
     def __init__(self, spark: SparkSession, store_path: str):
-        self._table = KeyedTable(spark, f"{store_path}/damaged", _BAD_LINE, ["file", "digest"])
+        self._spark = spark
+        self._table = KeyedTable(spark, f"{store_path}/damaged", _BAD_LINE, _LINE_KEY)
 
     def sift(self, lines: DataFrame) -> DataFrame:
         """Set the bad lines of some whole files aside, and return the others as feed rows.
@@ -47,37 +52,72 @@ class FetchQuarantine:
         A bad line is noted with its number of copies in its file, so sifting a file again, in a
         batch or in a stream, changes nothing.
         """
-        payload, is_bad = F.col("payload"), F.isnotnull("reason")
-        parsed = _parsed(lines).withColumn("payload", F.when(is_bad, payload))
-        parsed, seen = measure_while(checkpoint, parsed, bad=F.count("reason"))
-        if seen["bad"]:
-            bad = parsed.filter(is_bad).groupBy("file", payload, "reason")
-            noted = bad.agg(F.count("*").alias("copies")).withColumn("digest", F.sha2(payload, 256))
-            self._table.merge(noted)
-        return good_lines(parsed).select(*FEED.names)
+        return self._set_aside(*_split_lines(lines))
 
     def sift_files(self, listed: DataFrame) -> DataFrame:
         """Note the broken ones of some listed Parquet files, and return the others' feed rows.
 
         Such a file stays where it landed, and counts as one line without a `payload`. Once it is
-        mended there, a batch ingest of the folder takes it in.
+        mended there, `reread` gives its rows, as does a batch ingest of the folder.
+        """
+        return self._set_aside(*_split_files(listed))
+
+    @contextmanager
+    def reread(self) -> Iterator[DataFrame]:
+        """All feed rows that the files with damage hold by now.
+
+        If the block ends without an error, the damage that they no longer have counts as mended,
+        and any new damage is noted. A file that was removed stays listed.
+        """
+        held, is_whole = checkpoint(self._entries(mended=False)), F.isnull("payload")
+        nothing = empty_table(self._spark, _BAD_LINE)
+        found, listings = [(empty_table(self._spark, FEED), nothing)], [nothing]
+        if paths := still_present(held.filter(~is_whole)):
+            listings.append(checkpoint(list_files(self._spark, paths)))
+            found.append(_split_lines(read_lines(self._spark, paths)))
+        if paths := still_present(held.filter(is_whole)):
+            listings.append(checkpoint(list_files(self._spark, paths)))
+            found.append(_split_files(listings[-1]))
+        yield union_all(records for records, _ in found)
+
+        damage = union_all(bad for _, bad in found if bad is not None)
+        looked_at = held.join(union_all(listings), "file", "left_semi")
+        mended = looked_at.join(damage, _LINE_KEY, "left_anti").withColumn("mended", F.lit(True))
+        self._table.merge(union_all([damage, mended]))
+
+    def read(self, mended: bool = False) -> DataFrame:
+        """One row per bad line: its `file`, its `payload` byte for byte, and the `reason`.
+
+        With `mended`, those that `reread` no longer found are listed instead.
         """
-        records, damaged = read_sound_files(listed, FEED)
-        if damaged.size:
-            self._table.merge(damaged.table.withColumns({"digest": F.lit(""), "copies": F.lit(1)}))
+        lines = self._entries(mended).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        return lines.select("file", "payload", "reason")
+
+    def _entries(self, mended: bool) -> DataFrame:
+        return self._table.read().filter(F.isnotnull("mended") == mended)
+
+    def _set_aside(self, records: DataFrame, damage: DataFrame | None) -> DataFrame:
+        if damage is not None:
+            self._table.merge(damage)
         return records
 
-    def read(self) -> DataFrame:
-        """One row per bad line: its `file`, its `payload` byte for byte, and the `reason`."""
-        each_copy = F.explode(F.sequence(F.lit(1), "copies"))
-        return self._table.read().withColumn("copy", each_copy).select("file", "payload", "reason")
 
+def _split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The feed rows among the lines, and the quarantine's entries for the others, if any."""
+    payload, is_bad = F.col("payload"), F.isnotnull("reason")
+    parsed = parse_records(lines, FEED, _REQUIRED).withColumn("payload", F.when(is_bad, payload))
+    parsed, seen = measure_while(checkpoint, parsed, bad=F.count("reason"))
+    bad = parsed.filter(is_bad).groupBy("file", payload, "reason")
+    noted = bad.agg(F.count("*").alias("copies")).withColumn("digest", F.sha2(payload, 256))
+    return good_lines(parsed).select(*FEED.names), noted if seen["bad"] else None
 
-def _with_file(lines: DataFrame) -> DataFrame:
-    return lines.select(F.col("_metadata.file_path").alias("file"), "payload")
 
+def _split_files(listed: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Like `_split_lines`, for Parquet files."""
+    records, damaged = read_sound_files(listed, FEED)
+    noted = damaged.table.withColumns({"digest": F.lit(""), "copies": F.lit(1)})
+    return records, noted if damaged.size else None
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    parsed = parse_objects(lines, dict(zip(FEED.names, FEED)), _REQUIRED, parse_iso_time)
-    garbled = F.when(~F.is_valid_utf8("payload"), "not UTF-8")
-    return parsed.withColumn("reason", F.coalesce(garbled, "reason"))
+
+def _with_file(lines: DataFrame) -> DataFrame:
+    return lines.select(F.col("_metadata.file_path").alias("file"), "payload")

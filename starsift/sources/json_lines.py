@@ -1,12 +1,14 @@
 """Reading one JSON object per line strictly, so that a bad line is named and stops nothing."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
-from starsift.functions.dates import parse_time
+from starsift.functions.dates import parse_iso_time, parse_time
 from starsift.sources.schemas import TEXT, TIME, schema
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -20,9 +22,9 @@ def parse_objects(
 ) -> DataFrame:
     """Every line with the cells of its `payload`, and the `reason` it is unusable, if it is.
 
-    `columns` maps JSON fields to the columns of text, whole numbers or times that they fill. A good
-    line is one whole object in which each of those is null, absent or of its type, and in which the
-    `required` ones have a value. Other fields are ignored.
+    `columns` maps JSON fields to the columns that they fill: text, whole numbers, times, or structs
+    of those. A good line is one whole object in which each is null, absent or of its type, and in
+    which the `required` ones have a value. Other fields are ignored.
     """
     payload, given = F.col("payload"), {field: F.col(f"json_{field}") for field in columns}
     cells = {c.name: _typed(given[field], c.dataType, read_time) for field, c in columns.items()}
@@ -40,6 +42,13 @@ def parse_objects(
     return parsed.select(*lines.columns, *cells, reason.alias("reason"))
 
 
+def parse_records(lines: DataFrame, layout: StructType, required: Sequence[str]) -> DataFrame:
+    """Like `parse_objects`, for UTF-8 lines whose fields are named after the layout's columns."""
+    parsed = parse_objects(lines, dict(zip(layout.names, layout)), required, parse_iso_time)
+    garbled = F.when(~F.is_valid_utf8("payload"), "not UTF-8")
+    return parsed.withColumn("reason", F.coalesce(garbled, "reason"))
+
+
 def good_lines(parsed: DataFrame) -> DataFrame:
     """The usable ones among lines from `parse_objects`."""
     return parsed.filter(F.isnull("reason")).drop("payload", "reason")
@@ -74,5 +83,11 @@ def _typed(value: Column, kind: DataType, read_time: Callable[[Column], Column])
     """The value as `kind`, or null if JSON wrote it as something else or it doesn't fit."""
     if kind == TIME:
         return read_time(_typed(value, TEXT, read_time))
+    if isinstance(kind, StructType):
+        given = [F.variant_get(value, f"$.{name}", "variant") for name in kind.names]
+        cells = [_typed(member, field.dataType, read_time) for member, field in zip(given, kind)]
+        fit = [cell.isNotNull() | ~_is_given(member) for member, cell in zip(given, cells)]
+        is_object = F.schema_of_variant(value).startswith("OBJECT")
+        return F.when(reduce(and_, fit, is_object), F.struct(*cells).cast(kind))
     written_as = "STRING" if kind == TEXT else "BIGINT"
     return F.when(F.schema_of_variant(value) == written_as, value.try_cast(kind))

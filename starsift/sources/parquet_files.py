@@ -5,6 +5,7 @@ So the rows that each file gives are counted against those that its footer promi
 """
 
 import re
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starsift import files
 from starsift.operators.joins import Lookup
 from starsift.operators.lineage import checkpoint, materialize
 from starsift.sources.landed import stream_landed
@@ -23,7 +25,7 @@ _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content b
 _MAX_EMPTY_BYTES = 1 << 20
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
+def list_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The files under `path`, without opening any: each one's `path`, and as a URL in `file`."""
     return _names(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
 
@@ -36,6 +38,12 @@ def stream_files(
     return _names(stream_landed(spark, path, layout, "binaryFile", files_per_delivery))
 
 
+def still_present(named: DataFrame) -> list[str]:
+    """What to give a reader for each distinct `file`, a URL, that hasn't been removed since."""
+    paths = [unquote(file) for (file,) in named.select("file").distinct().collect()]
+    return [_pattern(path) for path in paths if files.exists(named.sparkSession, path)]
+
+
 def read_sound_files(listed: DataFrame, layout: StructType) -> tuple[DataFrame, Lookup]:
     """The rows of those listed files that can be read whole, and each other `file`'s `reason`.
 
@@ -84,5 +92,9 @@ def _names(found: DataFrame) -> DataFrame:
 
 
 def _patterns(listed: DataFrame) -> list[str]:
+    return [_pattern(path) for (path,) in listed.select("path").collect()]
+
+
+def _pattern(path: str) -> str:
     """Spark takes paths as patterns, so their special characters are escaped."""
-    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in listed.select("path").collect()]
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
