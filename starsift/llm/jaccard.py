@@ -49,6 +49,22 @@ def similar_groups(
     return sets.documents(_link_sets(sets, min_percent, page_sets)).drop("digest")
 
 
+def drop_similar(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, page_sets: int = 1024
+) -> DataFrame:
+    """Exactly one row of each of the `similar_groups`, with its own columns.
+
+    The smallest `doc_id` stays, and null ids come last. Between equal ids a hash of the text
+    decides, and between rows equal in both, any one stays. Rows without words all stay.
+    """
+    sets = DistinctSets(docs, shingle_words, min_percent)
+    linked = Lookup(sets.linked_rows(_link_sets(sets, min_percent, page_sets)))
+    identity = _identity(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")))
+    judged = linked.join(docs.select(identity, F.struct("*").alias("row")), ["identity"], "left")
+    leaders = judged.filter("leads").dropDuplicates(["identity"])
+    return judged.filter(F.isnull("leads")).unionByName(leaders).select("row.*")
+
+
 class DistinctSets:
     """The distinct shingle sets that may have a partner, as a `table` of numbered nodes.
 
@@ -108,6 +124,22 @@ class DistinctSets:
             "doc_id", "n_shingles", F.coalesce("leader", "doc_id").alias("component_id"), "digest"
         )
 
+    def linked_rows(self, roots: DataFrame) -> DataFrame:
+        """The `identity` of each row that has a partner, and whether it `leads` its component."""
+        identity, root = F.col("identity"), F.coalesce("root", "node").alias("root")
+        rooted = self.table.join(roots, "node", "left").select("digest", root)
+        rows = self._rows.groupBy("digest", _identity(F.col("doc_id"), F.col("text_hash"))).count()
+        rows = materialize(skew_join(rows, rooted, ["digest"]).drop("digest"))
+        groups = rows.groupBy("root").agg(F.min(identity).alias("first"), F.sum("count").alias("n"))
+        linked = skew_join(rows, groups.filter(F.col("n") > 1), ["root"])
+        return linked.select(identity, (identity == F.col("first")).alias("leads"))
+
+
+def _identity(doc_id: Column, text_hash: Column) -> Column:
+    """What tells rows apart, and puts those without an id last."""
+    parts = doc_id.isNull().alias("no_id"), F.zeroifnull(doc_id).alias("id")
+    return F.struct(*parts, text_hash.alias("text_hash")).alias("identity")
+
 
 def _source() -> Column:
     """What finds a row's text again."""

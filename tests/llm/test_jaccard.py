@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm import jaccard, shingles
 from starsift.llm.count_tree import Boxes, CountTree
-from starsift.llm.jaccard import similar_groups
+from starsift.llm.jaccard import drop_similar, similar_groups
 from starsift.llm.queries import read_sql, read_table, shingle_components
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, in_duckdb, prose, with_clashes
 from tests.support import NO_BROADCASTS, assert_same_rows, rows_of, settings
@@ -59,6 +59,24 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, width, percent,
     assert_same_rows(found, by_all_pairs(rows, width, percent))
 
 
+@pytest.mark.parametrize("joins", [{}, NO_BROADCASTS])
+def test_one_row_of_each_component_stays(spark, joins):
+    rows = families(random.Random(7)) + ODD_ROWS + [(9006, "NO  id\there"), (-2, "")]
+    rows += [(None, "only rows without an id")] * 2
+    rows.sort(key=lambda row: (row[0] is None, row[0] or 0))
+    numbered = by_all_pairs([(place, text) for place, (_, text) in enumerate(rows)])
+    docs = with_clashes(documents(spark, rows), "row", "identity", "leads", "join_key")
+    with settings(spark, joins):
+        kept = drop_similar(docs)
+        found = rows_of(kept, "doc_id", "text")
+    assert_same_rows(found, [rows[place] for place, _, first in numbered if place == first])
+    assert kept.dtypes == docs.dtypes
+
+
+def test_nothing_is_dropped_from_an_empty_table(spark):
+    assert drop_similar(documents(spark, [])).isEmpty()
+
+
 def test_exactly_the_threshold_links_and_chains_are_followed(spark):
     words = [f"w{number}" for number in range(200)]
     lengths = {1: 100, 2: 80, 3: 64, 4: 51}
