@@ -32,10 +32,11 @@ from starsift.llm.texts import (
     ranges,
     run_bounds,
     slices,
+    sum_between,
     tally,
     unpack,
 )
-from starsift.operators.joins import union_all
+from starsift.operators.joins import Lookup, keys_of, union_all
 from starsift.operators.lineage import scratch_folder
 from starsift.operators.ranking import top_per_group
 
@@ -80,6 +81,34 @@ def build_index(
     return LexicalIndex.open(docs.sparkSession, path)
 
 
+def combine_indexes(*indexes: LexicalIndex) -> LexicalIndex:
+    """Indexes that were built apart, such as one per crawl, ranking exactly as one of them all."""
+    totals = sum(index.n_documents for index in indexes), sum(index.n_terms for index in indexes)
+    return LexicalIndex(union_all(index.shards for index in indexes), *totals)
+
+
+def remove_documents(
+    index: LexicalIndex, removed: DataFrame, path: str | None = None
+) -> LexicalIndex:
+    """A copy of the index as if it had been built without each `doc_id` in `removed`.
+
+    No text is read, and a shard meets only its own removed ids. Unknown, repeated and null ids do
+    no harm, and documents without an id stay. The copy is written as by `build_index`.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        thinned = (_shard_without(shard, shard["gone"].flatten()) for shard in _shards_in(batches))
+        return (shard for shard in thinned if shard["n_terms"][0].as_py())
+
+    path = path or scratch_folder(removed.sparkSession)
+    ids = keys_of(removed.select(F.col("doc_id").cast("long")), ["doc_id"])
+    shards = index.shards.withColumn("shard", F.xxhash64("doc_ids"))
+    hits = ids.join(shards.select("shard", F.explode("doc_ids").alias("doc_id")), ["doc_id"])
+    gone = Lookup(hits.groupBy("shard").agg(F.collect_set("doc_id").alias("gone")))
+    gone.join(shards, ["shard"], "left").mapInArrow(thin, _SHARD).write.parquet(path)
+    return LexicalIndex.open(removed.sparkSession, path)
+
+
 def rank_documents(
     index: LexicalIndex,
     queries: DataFrame,
@@ -176,10 +205,26 @@ def _shard_of(rows: pa.RecordBatch) -> pa.RecordBatch:
     runs = run_bounds(occurrences)
     postings = occurrences[runs[:-1]]
     arrays = lengths, np.bincount(postings >> 16), postings, np.diff(runs)
+    return _packed(rows["doc_id"], terms, *arrays)
+
+
+def _shard_without(shard: pa.RecordBatch, gone: pa.Array) -> pa.RecordBatch:
+    lengths, sizes, postings, frequencies = (_array(shard, name) for name in _ARRAYS)
+    doc_ids, terms = shard["doc_ids"].flatten(), pc.split_pattern(shard["terms"], b" ").flatten()
+    stays = ~pc.is_in(doc_ids, gone).to_numpy(zero_copy_only=False)
+    kept, places = stays[postings], np.cumsum(stays) - 1
+    sizes = sum_between(kept, offsets_of(sizes))
+    arrays = lengths[stays], sizes[sizes > 0], places[postings[kept]], frequencies[kept]
+    return _packed(doc_ids.filter(stays), terms.take(np.flatnonzero(sizes)), *arrays)
+
+
+def _packed(doc_ids: pa.Array, terms: pa.Array, *arrays: np.ndarray) -> pa.RecordBatch:
+    """A shard, from the `_ARRAYS` in their order."""
+    lengths = arrays[0]
     cells = {
         "n_documents": [int(np.count_nonzero(lengths))],
-        "n_terms": [len(numbers)],
-        "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
+        "n_terms": [int(lengths.sum())],
+        "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
         "terms": pc.binary_join(pa.ListArray.from_arrays([0, len(terms)], terms), b" "),
     }
     for (name, kind), values in zip(_ARRAYS.items(), arrays):

@@ -8,11 +8,17 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from starsift.llm import posting_lists
-from starsift.llm.lexical_search import LexicalIndex, build_index, rank_documents
+from starsift.llm.lexical_search import (
+    LexicalIndex,
+    build_index,
+    combine_indexes,
+    rank_documents,
+    remove_documents,
+)
 from starsift.llm.posting_lists import PostingList, best_documents
 from starsift.llm.queries import ranked_documents, read_sql, read_table
 from tests.llm.corpus import ODD_ROWS, documents, in_duckdb, prose, table, with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.support import NO_BROADCASTS, assert_same_rows, rows_of, settings
 
 ITEMS = "item_id long, text string"
 
@@ -57,6 +63,30 @@ def test_odd_rows_equal_sql_in_any_shards_and_passes(spark, shard_bytes, share,
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("joins, shard_bytes", [({}, 10**7), (NO_BROADCASTS, 300)])
+def test_a_grown_and_thinned_index_ranks_like_a_new_one(spark, joins, shard_bytes):
+    draw = random.Random(4)
+    rows = [(n, prose(draw, draw.choice([1, 5, 80]))) for n in range(120)] + ODD_ROWS
+    gone = [*draw.choices(range(120), k=70), -3, 9002, 9005, 777, None]
+    items = table(spark, ITEMS, [(n, prose(draw, 6)) for n in range(20)] + ODD_ROWS[:-2])
+    crawls = rows[:50], rows[50:], [(778, None)], []
+    built = [build_index(documents(spark, crawl), shard_bytes=shard_bytes) for crawl in crawls]
+    removed = with_clashes(table(spark, "doc_id long", zip(gone)), "shard", "gone")
+    with settings(spark, joins):
+        index = remove_documents(combine_indexes(*built), removed)
+
+    left = documents(spark, [row for row in rows if row[0] is None or row[0] not in gone])
+    expected = in_duckdb(read_sql("ranked_documents"), documents=left, benchmark=items)
+    assert_same_rows(rank_documents(index, items).collect(), expected)
+    assert not any(b"twice" in terms for (terms,) in index.shards.select("terms").collect())
+
+
+def test_removing_every_document_leaves_an_empty_index(spark):
+    docs = documents(spark, [(1, "a b"), (2, "c")])
+    index = remove_documents(build_index(docs), docs)
+    assert index.n_terms == 0 and rank_documents(index, table(spark, ITEMS, [(1, "a")])).isEmpty()
+
+
 def test_a_term_in_every_document_of_a_large_corpus_finds_nothing(spark, tmp_path):
     build_index(documents(spark, [(n, f"the w{n}") for n in range(600)]), f"{tmp_path}/index")
     items = table(spark, "item_id string, text string", [("all", "the"), ("one", "the w7")])
