@@ -1,7 +1,7 @@
 """Keeping the parts of fetches that were delivered one by one, to put the fetches together again.
 
-The id-or-name rule needs all that has landed of a fetch, and of the app's later ones. A stream gives
-each file once, and the landing folder may have been cleared by the time that a late part comes.
+The id-or-name rule needs all that has landed of a fetch, and of the app's later ones. A stream
+gives each file once, and the landing folder may have been cleared by the time a late part comes.
 
 Each delivery is a batch whose name holds the day of its latest fetch. So a usual delivery opens the
 batches of its own day only, and a late part those since the day of its fetch.
