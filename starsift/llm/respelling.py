@@ -1,20 +1,22 @@
 """Rewriting texts so that each group of spelling variants is spelt in one way.
 
-The variants grow with the corpus, so no task need hold them all. Each text's distinct words are
-joined with them, and a text then meets only the replacements that it needs itself.
+The variants grow with the corpus, and so are measured. If they fit a broadcast, the texts are
+rewritten where they are read. Otherwise each text's distinct words are joined with them, and a text
+then meets only the replacements that it needs itself.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.llm.tables import broadcast_beside
 from starsift.llm.texts import lists_of, slices, text_function
 from starsift.llm.variants import latin_words
-from starsift.operators.joins import Lookup
+from starsift.operators.joins import Lookup, fits_broadcast, skew_join
 
 # One of the `latin_words`, in UTF-8 and in either case.
 _WORD = re.compile(rb"((?:[A-Za-z]++|\xC3[\x80-\xBF])++)")
@@ -26,16 +28,37 @@ def respell(docs: DataFrame, variants: DataFrame) -> DataFrame:
     A word in capitals stays so, as does a first capital, within A-Z. All other bytes, columns and
     rows are kept, null texts and repeated rows included. A word with several roots takes the first.
     """
-    word, root, text = F.col("word"), F.col("root"), F.col("row.text").cast("string")
+    word, root, text = F.col("word"), F.col("root"), F.col("row.text").cast("string").cast("binary")
     roots = variants.groupBy(word).agg(F.min(root).alias("root")).filter(word != root)
     roots = Lookup(roots.select(word.cast("binary"), root.cast("binary")))
-    rows = docs.select(F.struct("*").alias("row")).withColumn("digest", F.xxhash64(text))
-    words = text_function(lambda: _distinct_words, "array<binary>")(text.cast("binary"))
-    used = roots.join(rows.select("digest", F.explode(words).alias("word")), ["word"])
-    edits = used.distinct().groupBy("digest").agg(F.array_agg(F.struct(word, root)).alias("edits"))
-    rewritten = F.arrow_udf(_rewrite_all, "binary")(text.cast("binary"), "edits").cast("string")
-    respelt = F.col("row").withField("text", rewritten).alias("row")
-    return Lookup(edits).join(rows, ["digest"], "left").select(respelt).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"))
+    if fits_broadcast(docs.sparkSession, roots.size):
+        rewritten = _rewriter(roots.table)(text)
+    else:
+        rows = _with_edits(rows, text, roots.table)
+        rewritten = F.arrow_udf(_rewrite_all, "binary")(text, "edits.word", "edits.root")
+    respelt = F.col("row").withField("text", rewritten.cast("string"))
+    return rows.select(respelt.alias("row")).select("row.*")
+
+
+def _rewriter(roots: DataFrame) -> Callable[[Column], Column]:
+    shared = broadcast_beside(roots, roots.toArrow())
+
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        known = dict(zip(*shared.value.to_pydict().values()))
+        return lambda texts: pa.array([_rewrite(t, known) for t in texts.to_pylist()], pa.binary())
+
+    return text_function(prepare, "binary")
+
+
+def _with_edits(rows: DataFrame, text: Column, roots: DataFrame) -> DataFrame:
+    """Add the `edits` of each row: the roots of the words in its text."""
+    rows = rows.withColumn("digest", F.xxhash64(text))
+    words = text_function(lambda: _distinct_words, "array<binary>")(text).alias("words")
+    held = rows.select("digest", words).select("digest", F.explode("words").alias("word"))
+    used = skew_join(held, roots, ["word"]).distinct()
+    edits = used.groupBy("digest").agg(F.array_agg(F.struct("word", "root")).alias("edits"))
+    return skew_join(rows, edits, ["digest"], "left")
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
@@ -45,17 +68,18 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
     return lists_of(spellings.dictionary.take(pairs.astype(np.uint32)), pairs >> 32, len(texts))
 
 
-def _rewrite_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for texts, edits in batches:
-        for part in slices(texts):
-            rewritten = map(_rewrite, texts[part].to_pylist(), edits[part].to_pylist())
-            yield pa.array(rewritten, pa.binary())
+def _rewrite_all(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for columns in batches:
+        for part in slices(columns[0]):
+            rows = zip(*(cells[part].to_pylist() for cells in columns))
+            known = ((text, dict(zip(words or [], roots or []))) for text, words, roots in rows)
+            yield pa.array([_rewrite(*row) for row in known], pa.binary())
 
 
-def _rewrite(text: bytes | None, edits: list[dict] | None) -> bytes | None:
-    if not edits:
+def _rewrite(text: bytes | None, roots: dict[bytes, bytes]) -> bytes | None:
+    if not (text and roots):
         return text
-    roots, pieces = {edit["word"]: edit["root"] for edit in edits}, _WORD.split(text)
+    pieces = _WORD.split(text)
     for place in range(1, len(pieces), 2):
         if root := roots.get(pieces[place].lower()):
             pieces[place] = _in_case_of(pieces[place], root)
