@@ -12,7 +12,7 @@ from starsift.mining.spelling import variant_groups
 from starsift.mining.subtopics import leftover_themes
 from starsift.sources.landed import DataFolder
 from tests.builders import review, reviews_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, settings
 
 
 def words_of(text):
@@ -102,6 +102,18 @@ def test_glossary_equals_plain_iteration(spark, pairs_per_shard):
     assert ("bersama", 6, "always", 0.5) in learned
 
 
+def test_glossary_weights_never_pass_through_the_driver(spark):
+    draw = random.Random(5)
+    # One English word is in every sentence, so its links are split over many shards.
+    texts = [[random_word(draw, "abc", 1, 3) for _ in range(6)] for _ in range(60)]
+    translations = [(" ".join(text), "the " + " ".join(text[:3])) for text in texts]
+    rows = [review(content_original=text, content_english=reply) for text, reply in translations]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        learned = learn_glossary(reviews_of(spark, *rows), pairs_per_shard=40)
+        assert "Broadcast" not in plan_of(learned)
+        assert_same_rows(learned.collect(), glossary_by_brute_force(translations))
+
+
 def test_frequent_phrases_stay_within_their_error_despite_a_long_tail(spark):
     draw = random.Random(6)
     texts = [" ".join(random_word(draw, "abcdefgh", 3, 3) for _ in range(102)) for _ in range(900)]
