@@ -116,11 +116,17 @@ def _digest() -> Column:
 
 
 def _typed_documents(parts: Sequence[DataFrame]) -> DataFrame:
-    return materialize(from_documents(*parts).select("*", _digest()))
+    documents = from_documents(*parts).withColumn("place", F.monotonically_increasing_id())
+    return materialize(documents, compression="zstd")
 
 
 def _lacking(documents: DataFrame, store: ReviewStore) -> DataFrame:
-    return surplus(documents, store.read_as_written().select(_digest()), ["digest"], ["storage_id"])
+    stored = store.read_as_written()
+    if stored.isEmpty():
+        return documents
+    key = [F.hash("review_id").alias("id_hash"), _digest()]
+    given, held = documents.select("*", *key), stored.select(*key)
+    return surplus(given, held, held.columns, ["storage_id"], "place").drop(*held.columns)
 
 
 def _append_in_order(documents: DataFrame, store: ReviewStore) -> str | None:

@@ -6,17 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import Lookup
+from starsift.operators.lineage import materialize
 from starsift.operators.ranking import number_rows
 
 
 def surplus(
-    rows: DataFrame, held: DataFrame, key: Sequence[str], order: Sequence[str]
+    rows: DataFrame,
+    held: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    place: str | None = None,
 ) -> DataFrame:
     """Of the `n` rows with a key that `held` has `m` times, the last `n - m` in `order`, if any.
 
     Unlike `exceptAll`, this compares by a key and keeps the other columns. Both sides are counted
     before they meet, and only the rows of partly held keys are numbered. Keys must not be null.
+
+    Wide rows should name a `place`, a column with a different number in each. Then only keys and
+    places are shuffled, and the rows are picked by bit masks, which are few if places run in order.
     """
+    if place:
+        return _at_places(rows, _surplus_places(rows, held, key, order, place), place)
     given, taken = F.col("n_given"), F.col("n_held")
     sides = [side.select(*key, F.lit(is_held)) for side, is_held in ((rows, False), (held, True))]
     overlap = Lookup(
@@ -36,3 +46,39 @@ def surplus(
         return unheld
     further = number_rows(counted.filter(given > taken), key, order).filter(F.col("row_no") > taken)
     return unheld.union(further.select(*rows.columns))
+
+
+def _surplus_places(
+    rows: DataFrame, held: DataFrame, key: Sequence[str], order: Sequence[str], place: str
+) -> DataFrame:
+    """One count settles the keys that are given once. The rows of the others are numbered."""
+    given, taken, first = F.col("n_given"), F.col("n_held"), F.col("first_place")
+    counted = (
+        rows.select(*key, place)
+        .unionByName(held.select(*key), allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
+            F.count(place).alias("n_given"),
+            F.count_if(F.isnull(place)).alias("n_held"),
+            F.min(place).alias("first_place"),
+        )
+        .filter(given > taken)
+        .withColumns({name: F.when(given > 1, F.col(name)) for name in key})
+    )
+    lacking = materialize(counted)
+    places = lacking.filter(given == 1).select(first.alias(place))
+    repeated = Lookup(lacking.filter(given > 1).select(*key, taken))
+    if not repeated.size:
+        return places
+    # Matching the first key column alone spares most rows the computing of the others.
+    likely = repeated.keep_listed(rows.select(*dict.fromkeys([*key, *order, place])), key[:1])
+    numbered = number_rows(materialize(repeated.join(likely, key)), key, order)
+    return places.union(numbered.filter(F.col("row_no") > taken).select(place))
+
+
+def _at_places(rows: DataFrame, places: DataFrame, place: str) -> DataFrame:
+    block = F.shiftright(place, 6).alias("block")
+    bit = F.expr(f"shiftleft(1L, int(`{place}` & 63))")
+    masks = Lookup(places.groupBy(block).agg(F.bit_or(bit).alias("mask")))
+    masked = masks.join(rows.select("*", block), ["block"])
+    return masked.filter(F.col("mask").bitwiseAND(bit) != 0).select(*rows.columns)

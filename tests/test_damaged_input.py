@@ -1,6 +1,7 @@
 """Fetch files with broken lines, and dumps that overlap. All lines and damage are made up."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -8,14 +9,15 @@ from pyspark.sql import functions as F
 
 from starsift.ingest.backfill import merge_dump
 from starsift.ingest.daily import Ingest
+from starsift.operators.joins import BROADCAST_LIMIT_SETTING
 from starsift.sources.fetch_files import FetchQuarantine, read_lines, stream_lines
 from starsift.sources.legacy import read_dump
 from starsift.sources.marker import RefreshMarker
 from starsift.sources.store import ReviewStore
 from starsift.sources.tables import StagedBatches
 from starsift.streaming.ingest import follow_lines
-from tests.builders import at, sighting
-from tests.support import rows_of, stopping_at
+from tests.builders import at, review, reviews_of, sighting
+from tests.support import plan_of, rows_of, settings, stopping_at
 
 
 def line(review_id="r", day=1, **cells):
@@ -99,6 +101,31 @@ def test_a_dump_adds_only_what_the_store_lacks_and_true_repeats_survive(spark, t
     assert load("first again", old, deleted, deleted) is None
 
 
+def test_a_dump_is_compared_with_the_store_without_shuffling_texts(spark, tmp_path, monkeypatch):
+    store, stage, plans = ReviewStore(spark, str(tmp_path)), ReviewStore.stage, []
+
+    def dump(numbers):
+        # The documents' old ids repeat or are missing.
+        rows = [review(str(n), storage_id=n % 3 or None, content_original="x") for n in numbers]
+        return reviews_of(spark, *rows)
+
+    def watched(self, reviews, *args):
+        plans.append(plan_of(reviews))
+        return stage(self, reviews, *args)
+
+    merge_dump(store, dump([*range(300), 7]))
+    monkeypatch.setattr(ReviewStore, "stage", watched)
+    limits = {BROADCAST_LIMIT_SETTING: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits):
+        merge_dump(store, dump([*range(400), 5, 5, 399]))
+
+    stored = [number for (number,) in rows_of(store.read(), F.col("review_id").cast("int"))]
+    assert stored == sorted([*range(400), 5, 5, 7, 399])
+    # Only the added documents are shuffled whole, into their months.
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plans[0])
+    assert sum("content_original" in columns for columns in shuffled) == 1
+
+
 def test_a_dump_without_an_app_is_refused(spark, tmp_path):
     (tmp_path / "dump").write_text('{"reviewId": "a"}')
     with pytest.raises(Exception, match="no app_id"):
