@@ -14,11 +14,12 @@ from starsift.learning.classifiers import predict_sentiment, predict_topics
 from starsift.learning.forecast import forecast_complaints
 from starsift.learning.label_check import check_labels
 from starsift.learning.themes import discover_themes
+from starsift.operators.joins import BROADCAST_LIMIT_SETTING
 from starsift.reports.lists import labelled
 from starsift.sources.landed import DataFolder
 from starsift.vocabulary import TOPICS
 from tests.builders import at, review, reviews_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import NO_BROADCASTS, assert_same_rows, plan_of, rows_of, settings
 
 CUTOFF = date(2024, 7, 1)
 IS_LATER = "reviewed_at >= timestamp_ntz '2024-07-01'"
@@ -145,6 +146,25 @@ def test_a_mixed_review_is_split_into_its_points(spark, reviews):
     ]
 
 
+def test_common_terms_are_judged_in_place_when_the_vocabulary_outgrows_a_broadcast(spark):
+    # Made-up reviews: a few common words, and a rare one in each.
+    kinds = [("iklan video", "Advertisement"), ("sinyal", "Network")]
+    rows = [
+        review(score=score, topic=topic, content_original=f"{subject} {verdict} {rare}, {rare}")
+        for (subject, topic), (verdict, score) in product(kinds, [("jelek", 1), ("bagus", 5)])
+        for rare in map("".join, product(subject[0], verdict[0], "abcde", "abcde"))
+    ]
+    reviews = reviews_of(spark, *rows)
+    expected = rows_of(review_aspects(reviews))
+    assert ("iklan video", "Advertisement", "praise") in {row[-3:] for row in expected}
+    with settings(spark, NO_BROADCASTS | {BROADCAST_LIMIT_SETTING: "6000"}):
+        points = review_aspects(reviews)
+        assert "BroadcastHashJoin Inner" in plan_of(points)
+        assert rows_of(points) == expected
+    with settings(spark, NO_BROADCASTS):
+        assert rows_of(review_aspects(reviews)) == expected
+
+
 def test_points_agree_with_topics_and_stars_that_were_hidden(spark, reviews):
     is_held_out = F.pmod(F.xxhash64("review_id"), F.lit(4)) == 0
     hidden = {name: F.when(~is_held_out, F.col(name)) for name in ("topic", "score")}
