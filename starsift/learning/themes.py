@@ -2,15 +2,15 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
+import numpy as np
 from pyspark.ml.feature import IDF, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import is_low_score, known_topic
 from starsift.functions.numbers import percent
 from starsift.functions.text import has_word, words
+from starsift.learning.dirichlet import ThemeModel, fit_themes, infer_themes
 from starsift.operators.lineage import materialize, save_table
 from starsift.vocabulary import TOPICS
 
@@ -41,13 +41,13 @@ def discover_themes(
     blank = reviews.sparkSession.range(1, numPartitions=1).select(words(F.lit("")).alias("words"))
     documents = hashing.transform(complaints.select("words").union(blank))
     weighting = IDF(inputCol="hashed", outputCol="features").fit(documents)
-    lda = LDA(k=theme_count, maxIter=STEPS, subsamplingRate=1.0, learningOffset=0.01, seed=seed)
-    model = lda.fit(weighting.transform(documents))
+    vector = [F.unwrap_udt("features")[part].alias(part) for part in ("indices", "values")]
+    weighted = weighting.transform(hashing.transform(complaints))
+    weighted = materialize(weighted.select("storage_id", "stored_topic", *vector))
+    model = fit_themes(weighted, FEATURES, theme_count, STEPS, seed)
 
-    inferred = model.transform(weighting.transform(hashing.transform(complaints)))
-    rows = save_table(_theme_weights(inferred, theme_count), f"{path}/rows")
-    names = _feature_names(complaints, hashing)
-    leading_words = _leading_words(model.describeTopics(LEADING_WORDS), names)
+    rows = save_table(_theme_weights(infer_themes(weighted, model), theme_count), f"{path}/rows")
+    leading_words = _leading_words(model, _feature_names(complaints, hashing))
     return Themes(
         rows,
         save_table(leading_words, f"{path}/leading_words"),
@@ -67,7 +67,7 @@ def _complaint_words(reviews: DataFrame) -> DataFrame:
 
 
 def _theme_weights(inferred: DataFrame, theme_count: int) -> DataFrame:
-    weights, mixture = F.col("theme_weights"), vector_to_array(F.col("topicDistribution"))
+    weights, mixture = F.col("theme_weights"), F.col("mixture")
     # A complaint whose words occur in all others too leans to no theme.
     even = F.array_repeat(F.lit(1 / theme_count), theme_count)
     return (
@@ -88,18 +88,16 @@ def _feature_names(complaints: DataFrame, hashing: HashingTF) -> DataFrame:
     )
 
 
-def _leading_words(described: DataFrame, names: DataFrame) -> DataFrame:
-    terms = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("place", "term")
-    return (
-        described.select("topic", terms)
-        .join(names, F.col("term.termIndices") == F.col("feature"))
-        .select(
-            (F.col("topic") + 1).alias("theme_no"),
-            (F.col("place") + 1).alias("row_no"),
-            "word",
-            F.col("term.termWeights").alias("weight"),
-        )
-    )
+def _leading_words(model: ThemeModel, names: DataFrame) -> DataFrame:
+    shares = model.amounts / model.amounts.sum(axis=1, keepdims=True)
+    leading = [
+        (theme_no, row_no, int(feature), float(weights[feature]))
+        for theme_no, weights in enumerate(shares, 1)
+        for row_no, feature in enumerate(np.argsort(-weights, kind="stable")[:LEADING_WORDS], 1)
+    ]
+    layout = "theme_no int, row_no int, feature int, weight double"
+    described = names.sparkSession.createDataFrame(leading, layout)
+    return described.join(names, "feature").select("theme_no", "row_no", "word", "weight")
 
 
 def _against_topics(rows: DataFrame) -> DataFrame:
